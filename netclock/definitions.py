@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Milestone:
-    """Reached at a process's earliest event with this action and status."""
+    """Reached at a process's earliest event with this action and status. The name becomes a column."""
 
     name: str
     content: str
@@ -47,11 +48,17 @@ KPIS = (
     Kpi("kpi_t3_t0", T0, T3, target_minutes=1440),
     Kpi("kpi_t5_t4", T4, T5, target_minutes=480),
 )
+KPI_T1_T0, KPI_T2_T0, KPI_T3_T0, KPI_T5_T4 = KPIS
 
 MILESTONE_NAMES = tuple(milestone.name for milestone in MILESTONES)
 KPI_NAMES = tuple(kpi.name for kpi in KPIS)
 
 
+def milestones_of(kpis: Iterable[Kpi]) -> tuple[Milestone, ...]:
+    """The distinct milestones that bound these KPIs, in order of first use."""
+    return tuple(dict.fromkeys(milestone for kpi in kpis for milestone in (kpi.start, kpi.end)))
+
+
 def is_blocked() -> Column:
     """Whether a log row has the blocked status; false, not null, for a missing status."""
     return F.col("process_status").eqNullSafe(BLOCKED_STATUS)

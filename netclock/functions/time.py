@@ -19,13 +19,23 @@ DAY_US = 24 * HOUR_US
 
 
 def as_column(value: Column | str) -> Column:
-    """A column, given either itself or its name."""
-    return F.col(value) if isinstance(value, str) else value
+    """A column, given either itself or a SQL expression such as its name."""
+    return F.expr(value) if isinstance(value, str) else value
 
 
 def instant(value: date) -> Column:
     """A ``datetime``, or midnight at the start of a ``date``, as a wall-clock literal."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"timestamp_ntz '{value.isoformat()}'")
+
+
+def day_literal(day: date | None) -> Column:
+    """A date, or a missing one, as a literal."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def days_from_to(first: date | None, last: date | None) -> Column:
+    """An array of every date from ``first`` to ``last``; null without them."""
+    return F.sequence(day_literal(first), day_literal(last))
 
 
 def quotient(dividend: Column | str, divisor: Column | int) -> Column:
@@ -58,14 +68,20 @@ def hour_start(time: Column | str) -> Column:
     return at_hour(F.to_date(time), F.hour(time))
 
 
+def next_midnight(time: Column | str) -> Column:
+    """The end of the day that holds ``time``."""
+    return at_hour(F.to_date(time), 24)
+
+
 def month_start(time: Column | str) -> Column:
     """The first day of the month that holds ``time``."""
     return F.trunc(F.to_date(time), "month")
 
 
 def overlap(start: Column | str, end: Column | str, other_start: Column | str, other_end: Column | str) -> Column:
-    """The length that two half-open numeric periods share. No bound may be null."""
-    return F.greatest(F.least(end, other_end) - F.greatest(start, other_start), F.lit(0))
+    """The length that two half-open numeric periods share; null if either has no start."""
+    shared = F.greatest(F.least(end, other_end) - F.greatest(start, other_start), F.lit(0))
+    return F.when(F.isnotnull(start) & F.isnotnull(other_start), shared)
 
 
 def to_seconds(interval: Column | str) -> Column:
@@ -73,9 +89,9 @@ def to_seconds(interval: Column | str) -> Column:
     return as_column(interval).cast("decimal(20,6)")
 
 
-def to_minutes(micros: Column | str) -> Column:
+def to_minutes(micros: Column | str, sql_type: str = "int") -> Column:
     """A non-negative duration rounded half up to whole minutes."""
-    return quotient(as_column(micros) + MINUTE_US // 2, MINUTE_US).cast("int")
+    return quotient(as_column(micros) + MINUTE_US // 2, MINUTE_US).cast(sql_type)
 
 
 def or_zero(value: Column | str) -> Column:

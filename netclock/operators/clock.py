@@ -11,6 +11,7 @@ build them see at most 24 rows a day. They are broadcast when their known size a
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from functools import cached_property
 
@@ -23,104 +24,109 @@ from netclock.functions.time import (
     add_micros,
     as_column,
     at_hour,
-    hour_start,
+    day_literal,
     instant,
     micros_between,
-    or_zero,
     quotient,
 )
-from netclock.session import broadcast_if_small
+from netclock.operators.salting import join_null_safe
+from netclock.session import SLICE_ROWS, broadcast_if_small, setting
+
+# Expressions over an instant's `_offset` from the calendar's first midnight and the row of its day.
+_HOUR = f"int(_offset % {DAY_US} div {HOUR_US})"
+_IS_OPEN = f"getbit(_open, {_HOUR})"
+_WHOLE_HOURS = f"_hours_before + bit_count(_open & (shiftleft(1, {_HOUR}) - 1))"
+_READING = f"({_WHOLE_HOURS}) * {HOUR_US} + {_IS_OPEN} * (_offset % {HOUR_US})"
+_RANGES_OPENED = f"_ranges_before + bit_count(_opening & (shiftleft(2, {_HOUR}) - 1))"
 
 
 def has_valid_hours() -> Column:
-    """Whether a calendar row describes a real period of its day."""
-    opening, closing = F.col("valid_range_start_id"), F.col("valid_range_end")
-    return F.coalesce((opening >= 0) & (opening < closing) & (closing <= 24), F.lit(False))
+    """Whether a calendar row describes a real period of a day."""
+    return F.expr(
+        "(day_id is not null and 0 <= valid_range_start_id"
+        " and valid_range_start_id < valid_range_end and valid_range_end <= 24) is true"
+    )
 
 
 class WorkingClock:
     """Measures working time by a calendar. Invalid rows are ignored and overlaps count once.
 
-    With ``key``, the table holds one calendar per value of that column, and the rows to be measured
-    carry the same column to choose theirs.
+    With ``key``, the table holds one calendar per value of that column, null included, and the rows to
+    be measured carry the same column to choose theirs. Making a clock runs one small job, to learn its extent.
     """
 
     def __init__(self, calendar: DataFrame, key: str | None = None):
-        self._keys = [key] if key else []
-        self._rows = calendar.where(has_valid_hours() & F.col("day_id").isNotNull())
-        first_day, last_day, calendars = self._rows.agg(
-            F.min("day_id"), F.max("day_id"), F.count_distinct(key) if key else F.lit(1)
+        self.keys: tuple[str, ...] = (key,) if key else ()
+        rows = calendar.where(has_valid_hours())
+        first_day, last_day, row_count, calendars = rows.agg(
+            F.min("day_id"), F.max("day_id"), F.count("*"), F.count_distinct(key) + 1 if key else F.lit(1)
         ).first()
         self.first_day: date | None = first_day
         self.last_day: date | None = last_day
         self._origin = first_day or date(1970, 1, 1)
         self._day_count = (last_day - first_day).days + 1 if first_day else 0
-        self.day_bound: int = (self._day_count + 1) * calendars
-
-    @property
-    def keys(self) -> list[str]:
-        """The columns by which a row chooses its calendar."""
-        return list(self._keys)
+        self._day_bound = (self._day_count + 2) * calendars
+        self.hour_bound: int = 24 * min(row_count, self._day_bound)
+        # A calendar counted as small becomes a lookup table without any shuffle.
+        self._rows = rows.coalesce(1) if row_count <= setting(calendar.sparkSession, SLICE_ROWS) else rows
 
     def small(self, lookup: DataFrame) -> DataFrame:
-        """Mark a table with at most one row per calendar hour for broadcast, if that is few enough."""
-        return broadcast_if_small(lookup, self.day_bound * 24)
+        """Mark a table with at most one row per working hour for broadcast, if that is few enough."""
+        return broadcast_if_small(lookup, self.hour_bound)
 
     def read(self, rows: DataFrame, **instants: Column | str) -> DataFrame:
         """Add the clock's reading at each instant, under the keyword's name; null for a null instant."""
-        hour = f"int(_offset % {DAY_US} div {HOUR_US})"
-        reading = F.expr(
-            f"if(_offset is null, null, coalesce("
-            f"(_hours_before + bit_count(_open & (shiftleft(1, {hour}) - 1))) * {HOUR_US}"
-            f" + getbit(_open, {hour}) * (_offset % {HOUR_US}), 0))"
-        )
-        # Instants beyond the calendar look up the closed day on either side of it.
-        day_no = F.expr(f"if(_offset < 0, -1, least(_offset div {DAY_US}, {self._day_count}))")
-        for name, time in instants.items():
-            rows = (
-                rows.withColumn("_offset", micros_between(instant(self._origin), time))
-                .withColumns({"_day_no": day_no, "_offset": F.abs("_offset")})
-                .join(self._every_day, [*self._keys, "_day_no"], "left")
-                .select(*rows.columns, reading.alias(name))
-            )
-        return rows
+        return self._look_up(rows, instants, _READING)
+
+    def reading_at(self, time: date) -> int:
+        """The reading of a single calendar at one instant."""
+        passed = micros_between("range_start", F.least("range_end", instant(time)))
+        return self.ranges.where(passed > 0).agg(F.sum(passed)).first()[0] or 0
 
-    def locate(self, rows: DataFrame, time: Column | str, prefix: str = "") -> DataFrame:
+    def ranges_opened(self, rows: DataFrame, **instants: Column | str) -> DataFrame:
+        """Add the number of ranges that open at or before each instant."""
+        return self._look_up(rows, instants, _RANGES_OPENED)
+
+    def ranges_closed(self, rows: DataFrame, **instants: Column | str) -> DataFrame:
+        """Add the number of ranges that close at or before each instant."""
+        return self._look_up(rows, instants, f"{_RANGES_OPENED} - {_IS_OPEN}")
+
+    def locate(self, rows: DataFrame, time: Column | str) -> DataFrame:
         """Add ``range_start`` and ``range_end`` of the range holding ``time``; null in off hours."""
-        bounds = [f"{prefix}range_start", f"{prefix}range_end"]
-        hours = self.hours.select(*self._keys, "hour_start", "range_start", "range_end")
-        return (
-            rows.withColumn("_hour", hour_start(time))
-            .join(self.small(hours.toDF(*self._keys, "_hour", *bounds)), [*self._keys, "_hour"], "left")
-            .select(*rows.columns, *bounds)
+        hours = self.ranges.selectExpr(
+            *self.keys,
+            "day_id as _day",
+            "explode(sequence(hour(range_start), hour(range_start) + int(range_minutes div 60) - 1)) as _hour",
+            "range_start",
+            "range_end",
         )
-
-    def describe(self, rows: DataFrame, reading: Column | str, **columns: str) -> DataFrame:
-        """Add ``columns`` of ``hours`` for the working microsecond that begins at ``reading``."""
-        wanted = [F.col(column).alias(name) for name, column in columns.items()]
-        hours = self.hours.select(*self._keys, F.col("hour_no").alias("_hour_no"), *wanted)
-        return (
-            rows.withColumn("_hour_no", quotient(reading, HOUR_US))
-            .join(self.small(hours), [*self._keys, "_hour_no"], "left")
-            .select(*rows.columns, *columns)
+        timed = rows.withColumns({"_day": F.to_date(time), "_hour": F.hour(time)})
+        return self._attach(timed, self.small(hours), "_day", "_hour").drop("_day", "_hour")
+
+    def describe(self, rows: DataFrame, reading: Column | str, /, **columns: str) -> DataFrame:
+        """Add ``columns`` of the numbered range in which the working microsecond from ``reading`` passes."""
+        hours = self.numbered_ranges.selectExpr(
+            *self.keys,
+            f"explode(sequence(opening_reading div {HOUR_US}, closing_reading div {HOUR_US} - 1)) as _hour_no",
+            *[f"{column} as {name}" for name, column in columns.items()],
         )
+        timed = rows.withColumn("_hour_no", quotient(reading, HOUR_US))
+        return self._attach(timed, self.small(hours), "_hour_no").drop("_hour_no")
 
     def first_reached(self, rows: DataFrame, reading: Column | str, name: str) -> DataFrame:
         """Add the earliest instant with this positive reading; null if the calendar ends before it."""
-        last_tick = as_column(reading) - 1
-        return self.describe(rows, last_tick, **{name: "hour_start"}).withColumn(
-            name, add_micros(name, last_tick % HOUR_US + 1)
+        reading = as_column(reading)
+        return self.describe(rows, reading - 1, _start="range_start", _opening="opening_reading").select(
+            *rows.columns, add_micros("_start", reading - F.col("_opening")).alias(name)
         )
 
     @cached_property
     def open_days(self) -> DataFrame:
         """One row per open day, with ``open_hours`` and the ``opening_hours`` that begin a range, as masks."""
-        opening = F.expr("shiftleft(1, valid_range_start_id)")
-        closing = F.expr("shiftleft(1, valid_range_end)")
-        open_hours = F.bit_or(closing - opening)
-        carried_over = F.bit_or(closing - 2 * opening)
-        return self._rows.groupBy(*self._keys, "day_id").agg(
-            open_hours.alias("open_hours"), (open_hours - carried_over).alias("opening_hours")
+        open_hours = "bit_or(shiftleft(1, valid_range_end) - shiftleft(1, valid_range_start_id))"
+        carried_on = "bit_or(shiftleft(1, valid_range_end) - shiftleft(2, valid_range_start_id))"
+        return self._rows.groupBy(*self.keys, "day_id").agg(
+            F.expr(f"{open_hours} as open_hours"), F.expr(f"{open_hours} - {carried_on} as opening_hours")
         )
 
     @cached_property
@@ -128,10 +134,10 @@ class WorkingClock:
         """The working ranges. Overlapping calendar rows are one range; rows that only touch are not."""
         openings = F.expr("filter(sequence(0, 23), hour -> getbit(opening_hours, hour) = 1)")
         # x ^ (x + 1) has one bit more than x has trailing ones: the opening hour and those that carry on.
-        following = F.expr("shiftright(open_hours - opening_hours, opening + 1)")
-        hours = F.bit_count(following.bitwiseXOR(following + 1))
+        following = "shiftright(open_hours - opening_hours, opening + 1)"
+        hours = F.expr(f"bit_count({following} ^ ({following} + 1))")
         return self.open_days.withColumn("opening", F.explode(openings)).select(
-            *self._keys,
+            *self.keys,
             "day_id",
             at_hour("day_id", F.col("opening")).alias("range_start"),
             at_hour("day_id", F.col("opening") + hours).alias("range_end"),
@@ -140,49 +146,64 @@ class WorkingClock:
 
     @cached_property
     def numbered_ranges(self) -> DataFrame:
-        """``ranges`` with their ``range_no``, their readings, and a ``stretch_no`` that touching ranges share."""
+        """``ranges`` with a ``range_no`` from 1, their readings, and a ``stretch_no`` shared by ranges that touch."""
         in_order = self._in_order("range_start")
         length = micros_between("range_start", "range_end")
+        closing_reading = F.sum(length).over(in_order)
         after_pause = ~F.lag("range_end").over(in_order).eqNullSafe(F.col("range_start"))
         return self.ranges.select(
             "*",
-            F.row_number().over(in_order).alias("range_no"),
-            (F.sum(length).over(in_order) - length).alias("opening_reading"),
-            F.sum(length).over(in_order).alias("closing_reading"),
+            F.row_number().over(in_order).cast("long").alias("range_no"),
+            (closing_reading - length).alias("opening_reading"),
+            closing_reading.alias("closing_reading"),
             after_pause.cast("int").alias("stretch_no"),
         ).withColumn("stretch_no", F.sum("stretch_no").over(in_order))
 
-    @cached_property
-    def hours(self) -> DataFrame:
-        """One row per working hour: its ``hour_no`` from 0, its ``hour_start`` and its numbered range."""
-        first, last = quotient("opening_reading", HOUR_US), quotient("closing_reading", HOUR_US) - 1
-        return self.numbered_ranges.withColumn("hour_no", F.explode(F.sequence(first, last))).withColumn(
-            "hour_start", add_micros("range_start", F.col("hour_no") * HOUR_US - F.col("opening_reading"))
-        )
-
     @cached_property
     def _every_day(self) -> DataFrame:
-        """Each day's mask and the hours before it, closed days and one day on either side included."""
+        """Each day's masks and the hours and ranges before it, closed days and one day on either side included."""
         in_order = self._in_order("day_id")
-        day_no = F.datediff("day_id", F.lit(self._origin)).cast("long")
-        hours = F.bit_count("open_hours")
-        days = self.open_days.select(
-            *self._keys,
-            "open_hours",
-            day_no.alias("open_day"),
-            F.sum(hours).over(in_order).alias("hours_so_far"),
-            F.coalesce(F.lag(day_no).over(in_order) + 1, F.lit(-1)).alias("from_day"),
-            F.when(F.lead(day_no).over(in_order).isNull(), self._day_count).otherwise(day_no).alias("to_day"),
-        ).withColumn("_day_no", F.explode(F.sequence("from_day", "to_day")))
-        days = days.select(
-            *self._keys,
+        day_no = F.datediff("day_id", day_literal(self._origin)).cast("long")
+        open_days = self.open_days.withColumns(
+            {
+                "open_day": day_no,
+                "previous_day": F.lag(day_no).over(in_order),
+                "next_day": F.lead(day_no).over(in_order),
+                "hours_so_far": F.sum(F.bit_count("open_hours")).over(in_order),
+                "ranges_so_far": F.sum(F.bit_count("opening_hours")).over(in_order),
+            }
+        )
+        up_to_open_day = f"sequence(coalesce(previous_day + 1, -1), if(next_day is null, {self._day_count}, open_day))"
+        days = open_days.selectExpr("*", f"explode({up_to_open_day}) as _day_no").selectExpr(
+            *self.keys,
             "_day_no",
-            or_zero(F.when(F.col("_day_no") == F.col("open_day"), F.col("open_hours"))).alias("_open"),
-            (F.col("hours_so_far") - or_zero(F.when(F.col("_day_no") <= F.col("open_day"), hours))).alias(
-                "_hours_before"
-            ),
+            "if(_day_no = open_day, open_hours, 0) as _open",
+            "if(_day_no = open_day, opening_hours, 0) as _opening",
+            "hours_so_far - if(_day_no <= open_day, bit_count(open_hours), 0) as _hours_before",
+            "ranges_so_far - if(_day_no <= open_day, bit_count(opening_hours), 0) as _ranges_before",
         )
-        return broadcast_if_small(days, self.day_bound)
+        return broadcast_if_small(days, self._day_bound)
+
+    def _look_up(self, rows: DataFrame, instants: Mapping[str, Column | str], value: str) -> DataFrame:
+        # Instants beyond the calendar look up the closed day on either side of it.
+        day = {
+            "_day_no": F.expr(f"if(_offset < 0, -1, least(_offset div {DAY_US}, {self._day_count}))"),
+            "_offset": F.abs("_offset"),
+        }
+        found = F.expr(f"if(_offset is null, null, coalesce({value}, 0))")
+        for name, time in instants.items():
+            timed = rows.withColumn("_offset", micros_between(instant(self._origin), time)).withColumns(day)
+            rows = (
+                self._attach(timed, self._every_day, "_day_no")
+                .withColumn(name, found)
+                .drop("_offset", "_day_no", "_open", "_opening", "_hours_before", "_ranges_before")
+            )
+        return rows
+
+    def _attach(self, rows: DataFrame, lookup: DataFrame, *on: str) -> DataFrame:
+        if self.keys:
+            return join_null_safe(rows, lookup, [*self.keys, *on], "left")
+        return rows.join(lookup, list(on), "left")
 
     def _in_order(self, column: str) -> WindowSpec:
-        return Window.partitionBy(*self._keys).orderBy(column)
+        return Window.partitionBy(*self.keys).orderBy(column)

@@ -1,73 +1,163 @@
 """The KPIs: net working time between milestones, from one shuffle of the log.
 
-A process is blocked between two consecutive events that both have the blocked status. Summing those
-gaps in event order gives the working time lost so far at every event, so that
-
-    KPI = (reading at the end - reading at the start) - (lost by the end - lost by the start)
-
-Milestones are events themselves, and no join between spans, blocks and ranges is needed.
+Between two consecutive events a process is either blocked or not, so its history is a chain of gaps
+that count in full or not at all. The net time up to a milestone is the working time in the counted
+gaps before that milestone was first seen, and a KPI is the difference of two such sums. No join
+between spans, blocks and working ranges is needed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from netclock.definitions import BLOCKED_STATUS, KPIS, MILESTONES, Kpi, Milestone
-from netclock.functions.time import or_zero, to_minutes
+from netclock.definitions import KPIS, MILESTONES, Kpi, Milestone, milestones_of
+from netclock.functions.time import day_literal, to_minutes
+from netclock.operators.blocks import BLOCKED_RANK, status_rank
 from netclock.operators.clock import WorkingClock
+from netclock.operators.events import happened_before
+from netclock.operators.milestones import milestone_bits, per_kpi, span_bounds
 from netclock.operators.slices import Slices
 
-PauseRule = Callable[[Column, Column], Column]
+# When the gap between two consecutive events does not count, by whether each of them is blocked.
+BETWEEN_BLOCKED_EVENTS = "follows_blocked and opens_blocked"
+UNTIL_RELEASED = "follows_blocked"
+
+
+def measure_milestones(
+    log: DataFrame,
+    clock: WorkingClock,
+    milestones: Sequence[Milestone] = MILESTONES,
+    *,
+    tie_break: str | None = None,
+    pauses: Mapping[str, str] | None = None,
+    calendar_choice: DataFrame | None = None,
+    slices: Slices | None = None,
+) -> DataFrame:
+    """One row per process with each milestone ``m``, the net microseconds ``m_net`` up to it, and ``last_reading``.
+
+    Net time runs from the process's first event, and up to its last one for a milestone never reached.
+
+    :param tie_break: a column that orders events of equal time before their status does.
+    :param pauses: measures to take instead of ``net``, each with its rule for the gaps that do not count.
+    :param calendar_choice: for a clock of several calendars, the key of each process whose key is not null.
+    :param slices: cuts along the event order, if they were already chosen for this log or a larger one.
+    """
+    pauses = pauses or {"net": BETWEEN_BLOCKED_EVENTS}
+    order = ["event_datetime", tie_break] if tie_break else ["event_datetime"]
+    slices = slices or Slices.of(log, *order)
+    events = log.where("process_id is not null").select(
+        "process_id", *order, status_rank().alias("status_rank"), milestone_bits(milestones).alias("marks")
+    )
+    events = slices.assign(slices.fold_copies(events, *order), *order).repartition(*slices.partition)
+    if calendar_choice is not None:
+        events = events.join(slices.spread(calendar_choice), slices.partition, "left")
+        slices = slices.per(*clock.keys)
+
+    # An event is the smallest piece of history. Chained, a slice's events are again such a piece.
+    pieces = clock.read(events, first_reading="event_datetime").selectExpr(
+        "*",
+        "first_reading as last_reading",
+        f"status_rank = {BLOCKED_RANK} as opens_blocked",
+        f"status_rank = {BLOCKED_RANK} as closes_blocked",
+    )
+    linked = _link(pieces, slices.window(*order, "status_rank")).selectExpr(
+        "*",
+        *[f"if(getbit(marks, {bit}) = 1, event_datetime, null) as {m.name}" for bit, m in enumerate(milestones)],
+        *[f"0L as {milestone.name}_{measure}" for milestone in milestones for measure in pauses],
+    )
+    totals = _chain_totals(milestones, pauses)
+    pieces = linked.groupBy(*slices.partition).agg(*totals)
+    if slices.any_cut:
+        linked = _link(pieces, Window.partitionBy(*slices.group).orderBy("slice_no"))
+        pieces = linked.groupBy(*slices.group).agg(*totals)
+    return pieces.drop("marks", "first_reading", "opens_blocked", "closes_blocked")
+
+
+def net_minutes(kpi: Kpi, measure: str = "net") -> Column:
+    """A KPI from a row of ``measure_milestones``; null if a milestone is missing or the two are reversed."""
+    start, end = kpi.start.name, kpi.end.name
+    return to_minutes(f"if({end} >= {start}, {end}_{measure} - {start}_{measure}, null)")
 
 
-def measure_milestones(log, clock, *, slices=None, milestones=MILESTONES, tie_break=None, pauses=None, variant=0):
-    pauses = pauses or {"blocked": lambda a, b: a & b}
-    slices = slices or Slices.of(log, "event_datetime")
-    status = F.col("process_status")
-    timed = F.col("event_datetime").isNotNull()
-    ties = [tie_break] if tie_break else []
-    events = log.where(F.col("process_id").isNotNull()).select(
-        "process_id", "event_datetime", *ties, *clock.keys,
-        F.when(timed & (status == BLOCKED_STATUS), 0).when(status < BLOCKED_STATUS, -1).otherwise(1).alias("side"),
-        F.when(timed, F.coalesce(*[F.when(m.matches(), n) for n, m in enumerate(milestones)])).alias("milestone_no"),
+def measure_kpis(log: DataFrame, clock: WorkingClock, kpis: Sequence[Kpi] = KPIS, **options) -> DataFrame:
+    """One row per process with its milestones and KPIs. ``options`` are those of ``measure_milestones``."""
+    milestones = milestones_of(kpis)
+    return measure_milestones(log, clock, milestones, **options).select(
+        "process_id",
+        *clock.keys,
+        *[milestone.name for milestone in milestones],
+        *[net_minutes(kpi).alias(kpi.name) for kpi in kpis],
     )
-    events = slices.assign(slices.fold_copies(events), "event_datetime")
-    if variant & 1:
-        events = events.repartition("process_id", "slice_no")
-    events = clock.read(events, reading="event_datetime")
-    w = Window.partitionBy("process_id", "slice_no").orderBy("event_datetime", *ties, "side")
-    blocked = F.col("side") == 0
-    events = events.select("*", F.lag("side").over(w).alias("previous_side"), F.lead("side").over(w).alias("next_side"), (F.col("reading") - F.lag("reading").over(w)).alias("gap"))
-    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
-    if variant & 2:
-        events = events.where(blocked | F.col("milestone_no").isNotNull() | F.col("previous_side").isNull())
-    events = events.withColumns({p: or_zero(F.sum(F.when(rule(F.col("previous_side") == 0, blocked), F.col("gap"))).over(so_far)) for p, rule in pauses.items()})
-    aggs = [F.max(p).alias(p) for p in pauses]
-    for n, m in enumerate(milestones):
-        at = F.col("milestone_no") == n
-        aggs.append(F.min(F.when(at, F.col("event_datetime"))).alias(m.name))
-        aggs += [F.min(F.when(at, F.col(c))).alias(f"{m.name}_{c}") for c in ("reading", *pauses)]
-    if not slices.any_cut:
-        return events.groupBy("process_id").agg(*aggs)
-    parts = events.groupBy("process_id", "slice_no").agg(*aggs, F.min("reading").alias("first_reading"), F.max("reading").alias("last_reading"),
-        F.bool_or(blocked & F.col("previous_side").isNull()).alias("opens"), F.bool_or(blocked & F.col("next_side").isNull()).alias("closes"))
-    w = Window.partitionBy("process_id").orderBy("slice_no")
-    parts = parts.withColumns({f"b_{p}": or_zero(F.when(rule(F.lag("closes").over(w), F.col("opens")), F.col("first_reading") - F.lag("last_reading").over(w))) for p, rule in pauses.items()})
-    parts = parts.withColumns({f"o_{p}": F.sum(F.col(f"b_{p}") + F.col(p)).over(w) - F.col(p) for p in pauses})
-    aggs = [F.max(F.col(p) + F.col(f"o_{p}")).alias(p) for p in pauses]
-    for m in milestones:
-        aggs += [F.min(c).alias(c) for c in (m.name, f"{m.name}_reading")]
-        aggs += [F.min(F.col(f"{m.name}_{p}") + F.col(f"o_{p}")).alias(f"{m.name}_{p}") for p in pauses]
-    return parts.groupBy("process_id").agg(*aggs)
-
-
-def kpi_fact(log, clock, **kw):
-    m = measure_milestones(log, clock, **kw)
-    def net(k):
-        s, e = k.start.name, k.end.name
-        return to_minutes(F.expr(f"if({e} >= {s}, {e}_reading - {s}_reading - {e}_blocked + {s}_blocked, null)")).alias(k.name)
-    return m.select("process_id", *[x.name for x in MILESTONES], *map(net, KPIS))
+
+
+def stamp_load_date(rows: DataFrame, run_date: date | None = None) -> DataFrame:
+    """Add ``insert_date``: the run date, or today without one."""
+    return rows.withColumn("insert_date", day_literal(run_date) if run_date else F.current_date())
+
+
+def kpi_fact(log: DataFrame, clock: WorkingClock, run_date: date | None = None, **options) -> DataFrame:
+    """The fact rows of one load: the standard KPIs of every process, stamped with the run date."""
+    return stamp_load_date(measure_kpis(log, clock, **options), run_date)
+
+
+def kpi_values(fact: DataFrame, kpis: Sequence[Kpi] = KPIS, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per process and measured KPI, with its span, ``net_minutes`` and ``target_minutes``."""
+
+    def fields(kpi: Kpi) -> dict:
+        return {**span_bounds(kpi), "net_minutes": kpi.name, "target_minutes": F.lit(kpi.target_minutes)}
+
+    return fact.select("process_id", *keep, per_kpi(fields, kpis)).where("net_minutes is not null")
+
+
+def kpi_values_as_of(log: DataFrame, clock: WorkingClock, now: date, kpis: Sequence[Kpi] = KPIS, **options) -> DataFrame:
+    """``kpi_values`` from the events before ``now``, together with the spans that are still open then.
+
+    An open span has a null ``span_end``, and its ``net_minutes`` run up to ``now``.
+    """
+    measured = measure_milestones(happened_before(log, now), clock, milestones_of(kpis), **options)
+    reading_now = clock.reading_at(now)
+
+    def fields(kpi: Kpi) -> dict:
+        start, end = kpi.start.name, kpi.end.name
+        net_us = f"{end}_net - {start}_net + if({end} is null, {reading_now} - last_reading, 0)"
+        return {**span_bounds(kpi), "net_us": net_us, "target_minutes": F.lit(kpi.target_minutes)}
+
+    return (
+        measured.select("process_id", per_kpi(fields, kpis))
+        .where("span_start <= coalesce(span_end, span_start)")
+        .withColumn("net_minutes", to_minutes("net_us"))
+        .drop("net_us")
+    )
+
+
+def _link(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Tell each piece the working time since the one before, how that one closed, and the milestones seen so far."""
+    return pieces.withColumns(
+        {
+            "gap": F.col("first_reading") - F.lag("last_reading").over(in_order),
+            "follows_blocked": F.lag("closes_blocked").over(in_order),
+            "seen": F.bit_or("marks").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+        }
+    )
+
+
+def _chain_totals(milestones: Sequence[Milestone], pauses: Mapping[str, str]) -> list[Column]:
+    """The aggregates that turn linked pieces into one."""
+    totals = [
+        "bit_or(marks) as marks",
+        "min(first_reading) as first_reading",
+        "max(last_reading) as last_reading",
+        "bool_or(opens_blocked and follows_blocked is null) as opens_blocked",
+        # Every piece that closes blocked is followed by another, unless it is the last.
+        "count_if(closes_blocked) > count_if(follows_blocked) as closes_blocked",
+    ]
+    for bit, milestone in enumerate(milestones):
+        totals.append(f"min({milestone.name}) as {milestone.name}")
+        for measure, paused in pauses.items():
+            net = f"{milestone.name}_{measure}"
+            totals.append(f"sum(if(getbit(seen, {bit}) = 1, 0, if({paused}, 0, coalesce(gap, 0)) + {net})) as {net}")
+    return [F.expr(total) for total in totals]

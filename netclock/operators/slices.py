@@ -1,9 +1,9 @@
 """Ordered work per process that stays parallel when one process holds much of the data.
 
 A window partitioned by process sends a whole history to one task. ``Slices`` samples a table,
-finds the processes too large for that, and cuts their histories at sampled quantiles. Windows and
-joins then run per process *and slice*, and what crosses a cut is carried by one small row per
-slice. Every other process is a single slice, and with nothing to cut the plans are the plain ones.
+finds the keys too large for that, and cuts their rows at sampled quantiles of the order. Windows
+and joins then run per key *and slice*, and what crosses a cut is carried by one small row per
+slice. Every other key is a single slice, and with nothing to cut the plans are the plain ones.
 
 The cuts only decide where rows go. Results are the same wherever they fall.
 """
@@ -11,153 +11,191 @@ The cuts only decide where rows go. Results are the same wherever they fall.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from netclock.functions.time import as_column, or_zero
-from netclock.session import SLICE_ROWS, setting
+from netclock.session import SLICE_ROWS, pin, setting
 
 # Slices grow beyond the configured size rather than exceed this number. It bounds the sample, the
 # table of cuts and the rows carried between slices, whatever the size of the data.
 MAX_CUTS = 1 << 16
-_SAMPLES_PER_SLICE = 32
+SAMPLES_PER_SLICE = 32
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """A key as one number, null keys included. Keys that collide are merely spread alike."""
+    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+
+
+def sample_per_slice(rows: DataFrame, row_count: int) -> tuple[DataFrame, int] | None:
+    """A bounded sample and how many of its rows stand for one slice; None if all rows fit in one."""
+    slice_rows = max(setting(rows.sparkSession, SLICE_ROWS), row_count // MAX_CUTS)
+    if row_count <= slice_rows:
+        return None
+    stride = min(SAMPLES_PER_SLICE, slice_rows)
+    return rows.sample(fraction=stride / slice_rows, seed=0), stride
 
 
 @dataclass(frozen=True)
 class Slices:
-    """Where the histories of the largest processes are cut."""
+    """Where the rows of the largest keys are cut. Without keys, the whole table is one sequence."""
 
-    key: str = "process_id"
+    keys: tuple[str, ...]
+    row_count: int
     cuts: DataFrame | None = None
-    cut_keys: tuple = ()
     most_cuts: int = 0
-    has_piles: bool = False
+    order_width: int = 0
+    piles: DataFrame | None = None
+    subgroups: tuple[str, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, *order: Column | str, key: str = "process_id") -> Slices:
-        """Choose cuts along ``order`` from a sample of ``rows``. Runs two narrow scans."""
-        spark = rows.sparkSession
-        total = rows.count()
-        slice_rows = max(setting(spark, SLICE_ROWS), total // MAX_CUTS)
-        if total <= slice_rows:
-            return cls(key)
-        stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        cuts = (
-            rows.select(key, _position(order).alias("position"))
-            .sample(fraction=stride / slice_rows, seed=0)
-            .where(F.col(key).isNotNull())
-            .withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy("position")))
-            .where(F.col("rank") % stride == 0)
-            .groupBy(key)
-            .agg(F.sort_array(F.collect_set("position")).alias("_cuts"), F.count("*").alias("wanted"))
-            .select(key, "_cuts", F.size("_cuts").alias("size"), (F.size("_cuts") < F.col("wanted")).alias("piled"))
-            .toArrow()
+    def of(
+        cls, rows: DataFrame, *order: str, keys: Sequence[str] = ("process_id",), row_count: int | None = None
+    ) -> Slices:
+        """Choose cuts along ``order`` from one narrow scan. ``row_count``, or a bound on it, saves a count."""
+        uncut = cls(tuple(keys), rows.count() if row_count is None else row_count)
+        positions = rows.select(key_hash(keys).alias("_key_hash"), _position(order).alias("position"))
+        sampled = sample_per_slice(positions, uncut.row_count)
+        if not sampled:
+            return uncut
+        sample, stride = sampled
+        in_order = Window.partitionBy("_key_hash").orderBy("position")
+        chosen = (
+            sample.withColumn("rank", F.row_number().over(in_order))
+            .where(f"rank % {stride} = 0")
+            .withColumn("previous", F.lag("position").over(in_order))
+            .groupBy("_key_hash")
+            .agg(
+                F.expr("sort_array(collect_set(position)) as _cuts"),
+                F.expr("collect_set(if(position = previous, xxhash64(_key_hash, position), null)) as piles"),
+            )
         )
-        if not cuts.num_rows:
-            return cls(key)
+        found = chosen.toArrow()
+        if not found.num_rows:
+            return uncut
         # As a literal table the cuts cannot change when a lost task is run again.
-        return cls(
-            key,
-            spark.createDataFrame(cuts.select([key, "_cuts"])),
-            tuple(cuts[key].to_pylist()),
-            max(cuts["size"].to_pylist()),
-            any(cuts["piled"].to_pylist()),
+        table = rows.sparkSession.createDataFrame(found, chosen.schema)
+        return replace(
+            uncut,
+            cuts=table.select("_key_hash", "_cuts"),
+            most_cuts=max(len(cuts) for cuts in found["_cuts"]),
+            order_width=len(order),
+            piles=table.select(F.explode("piles").alias("_pile")) if any(map(len, found["piles"])) else None,
         )
 
     @property
     def any_cut(self) -> bool:
-        """Whether any process has more than one slice."""
+        """Whether any key has more than one slice."""
         return self.cuts is not None
 
-    def is_cut(self) -> Column:
-        """Whether a row's process has more than one slice. Parquet scans can push this down."""
-        return F.col(self.key).isin(*self.cut_keys)
+    @property
+    def group(self) -> list[str]:
+        """The columns that identify one ordered sequence."""
+        return [*self.keys, *self.subgroups]
+
+    @property
+    def partition(self) -> list[str]:
+        """The columns that identify one slice of a sequence."""
+        return [*self.group, "slice_no"] if self.any_cut else self.group
+
+    def per(self, *columns: str) -> Slices:
+        """The same cuts, for rows whose sequences are split further by columns with a handful of values."""
+        return replace(self, subgroups=columns)
 
-    def assign(self, rows: DataFrame, *order: Column | str) -> DataFrame:
-        """Add ``slice_no``, which never falls as ``order`` rises within a process.
+    def window(self, *order: Column | str) -> WindowSpec:
+        """The rows of one slice in order."""
+        return Window.partitionBy(*self.partition).orderBy(*order)
 
-        ``order`` needs the types that the cuts were chosen with, not the same table.
+    def assign(self, rows: DataFrame, *order: str) -> DataFrame:
+        """Add ``slice_no``, which never falls as ``order`` rises within a key, and the key's ``is_cut``.
+
+        ``order`` must begin with the types that the cuts were chosen with; the table may be another.
         """
-        rows = rows.withColumn("slice_no", F.lit(0))
         if not self.any_cut:
-            return rows
-        rows = rows.join(F.broadcast(self.cuts), self.key, "left").withColumn(
-            "_position", F.when(F.col("_cuts").isNotNull(), _position(order))
+            return rows.withColumns({"slice_no": F.lit(0), "is_cut": F.lit(False)})
+        rows = self._with_cuts(rows).withColumns(
+            {"slice_no": F.lit(0), "is_cut": F.isnotnull("_cuts"), "_position": _position(order[: self.order_width])}
         )
-        # A binary search, unrolled so that it stays in generated code.
+        # A binary search, unrolled so that it stays in generated code. A filter on slice_no would
+        # be pushed through every step and grow exponentially, so filter on is_cut instead.
         for bit in reversed(range(self.most_cuts.bit_length())):
             further = f"slice_no + {1 << bit}"
-            rows = rows.withColumn(
-                "slice_no", F.expr(f"if(try_element_at(_cuts, {further}) <= _position, {further}, slice_no)")
-            )
-        return rows.drop("_cuts", "_position")
+            step = f"if(try_element_at(_cuts, {further}) <= _position, {further}, slice_no)"
+            rows = rows.withColumn("slice_no", F.expr(step))
+        return rows.drop("_key_hash", "_cuts", "_position")
 
-    def fold_copies(self, rows: DataFrame) -> DataFrame:
-        """Add ``copies``, folding equal rows into one if the sample saw a pile of them.
+    def fold_copies(self, rows: DataFrame, *order: str) -> DataFrame:
+        """Add ``copies``, folding equal rows into one wherever the sample saw a pile of them.
 
         No cut can divide rows at the same position, so piles are aggregated before the shuffle.
         """
-        if self.has_piles:
-            return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-        return rows.withColumn("copies", F.lit(1).cast("long"))
-
-    def attach(self, sliced: DataFrame, per_process: DataFrame, how: str = "inner") -> DataFrame:
-        """Join assigned rows to a table with a few rows per process, salted by slice."""
+        once = F.expr("1L as copies")
+        if self.piles is None:
+            return rows.select("*", once)
+        in_pile = F.xxhash64(key_hash(self.keys), _position(order[: self.order_width])) == F.col("_pile")
+        piled, loose = (rows.join(F.broadcast(self.piles), in_pile, how) for how in ("left_semi", "left_anti"))
+        return loose.select("*", once).union(piled.groupBy(*rows.columns).count())
+
+    def pin_if_cut(self, rows: DataFrame) -> DataFrame:
+        """Pin costly rows that ``preceding`` would otherwise compute twice."""
+        return pin(rows) if self.any_cut else rows
+
+    def spread(self, per_key: DataFrame) -> DataFrame:
+        """Repeat each row for every slice of its key, so that a join on ``partition`` is salted."""
         if not self.any_cut:
-            return sliced.join(per_process, self.key, how)
-        last_slice = self.cuts.select(self.key, F.size("_cuts").alias("slice_no"))
-        spread = per_process.join(F.broadcast(last_slice), self.key, "left").withColumn(
-            "slice_no", F.explode(F.sequence(F.lit(0), or_zero("slice_no")))
-        )
-        return sliced.join(spread, [self.key, "slice_no"], how)
+            return per_key
+        every_slice = F.expr("explode(sequence(0, coalesce(array_size(_cuts), 0))) as slice_no")
+        return self._with_cuts(per_key).select(*per_key.columns, every_slice)
 
     def preceding(
         self,
         sliced: DataFrame,
-        order: Sequence[Column | str],
+        order: Sequence[str],
         *,
-        by: Sequence[str] = (),
-        sums: Mapping[str, Column] | None = None,
-        maxima: Mapping[str, Column] | None = None,
+        sums: Mapping[str, Column | str] | None = None,
+        maxima: Mapping[str, Column | str] | None = None,
     ) -> DataFrame:
-        """Add running ``sums`` and ``maxima`` over the process's rows before each assigned row.
+        """Add running ``sums`` and ``maxima`` over the rows of the sequence before each assigned row.
 
-        Before the first row a sum is 0 and a maximum null. ``order`` must agree with the order the
-        rows were assigned by. ``by`` splits a process further by columns with a handful of values.
-        Rows of cut processes are read twice, so pin an input that is costly to compute.
+        Before the first row a sum is 0 and a maximum null. ``order`` must agree with the order that
+        the rows were assigned by. If anything is cut, the rows are read twice.
         """
         sums, maxima = sums or {}, maxima or {}
-        group = [self.key, *by]
-        totals = {name: F.sum(value) for name, value in sums.items()}
-        totals |= {name: F.max(value) for name, value in maxima.items()}
-        earlier_rows = Window.partitionBy(*group, "slice_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        local = sliced.select("*", *[total.over(earlier_rows).alias(name) for name, total in totals.items()])
+        totals = {name: F.sum(as_column(value)) for name, value in sums.items()}
+        totals |= {name: F.max(as_column(value)) for name, value in maxima.items()}
+        earlier_rows = self.window(*order).rowsBetween(Window.unboundedPreceding, -1)
+        local = {name: total.over(earlier_rows) for name, total in totals.items()}
+        local = sliced.withColumns(local | {name: or_zero(local[name]) for name in sums})
         if not self.any_cut:
-            return local.withColumns({name: or_zero(name) for name in sums})
+            return local
 
-        earlier_slices = Window.partitionBy(*group).orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
+        this_slice = F.struct(*self.partition)
+        earlier_slices = Window.partitionBy(*self.group).orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            sliced.where(self.is_cut())
-            .groupBy(*group, "slice_no")
+            sliced.where("is_cut")
+            .groupBy(*self.partition)
             .agg(*[total.alias(name) for name, total in totals.items()])
             .select(
-                *group,
-                "slice_no",
-                *[F.sum(name).over(earlier_slices).alias(f"_{name}") for name in sums],
-                *[F.max(name).over(earlier_slices).alias(f"_{name}") for name in maxima],
+                this_slice.alias("_slice"),
+                *[F.sum(name).over(earlier_slices).alias(f"_carried_{name}") for name in sums],
+                *[F.max(name).over(earlier_slices).alias(f"_carried_{name}") for name in maxima],
             )
         )
-        combined = {name: or_zero(name) + or_zero(f"_{name}") for name in sums}
-        combined |= {name: F.greatest(name, f"_{name}") for name in maxima}
-        return (
-            local.join(F.broadcast(carried), [*group, "slice_no"], "left")
-            .withColumns(combined)
-            .drop(*[f"_{name}" for name in totals])
+        return local.join(F.broadcast(carried), this_slice == F.col("_slice"), "left").selectExpr(
+            *[f"`{column}`" for column in sliced.columns],
+            *[f"{name} + coalesce(_carried_{name}, 0) as {name}" for name in sums],
+            *[f"greatest({name}, _carried_{name}) as {name}" for name in maxima],
         )
 
+    def _with_cuts(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            return rows.withColumn("_cuts", self.cuts.select("_cuts").scalar())
+        return rows.join(F.broadcast(self.cuts), key_hash(self.keys) == F.col("_key_hash"), "left")
+
 
-def _position(order: Sequence[Column | str]) -> Column:
+def _position(order: Sequence[str]) -> Column:
     """The ordering columns as one comparable value, in which a null sorts first."""
-    return F.struct(*[as_column(column).alias(f"by_{number}") for number, column in enumerate(order)])
+    return F.struct(*[F.col(column).alias(f"by_{number}") for number, column in enumerate(order)])

@@ -4,16 +4,26 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A process with more rows than this is spread over several tasks.
+# A key with more rows than this is spread over several tasks.
 SLICE_ROWS = "spark.netclock.sliceRows"
 # A lookup table with more rows than this is shuffled instead of broadcast.
 BROADCAST_ROWS = "spark.netclock.broadcastRows"
+# A key with more periods than this has them matched by rank instead of compared directly.
+CROWDED_ROWS = "spark.netclock.crowdedRows"
+# A linear system with more unknowns than this is reduced by Spark before it is solved.
+DENSE_UNKNOWNS = "spark.netclock.denseUnknowns"
 
-_DEFAULTS = {SLICE_ROWS: 100_000, BROADCAST_ROWS: 1_000_000}
+_DEFAULTS = {SLICE_ROWS: 100_000, BROADCAST_ROWS: 500_000, CROWDED_ROWS: 2_048, DENSE_UNKNOWNS: 1_000}
+_CONCURRENT_ACTIONS = 4
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -24,6 +34,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Recording the Python call site of every column expression slows planning severalfold.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
@@ -40,14 +51,14 @@ def setting(spark: SparkSession, name: str) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may go without the setting; it gets a temporary folder.
+    Only a session on one machine may go without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="netclock-")
+        folder = _temporary_folder().name
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -64,6 +75,24 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fits_broadcast(spark: SparkSession, row_bound: int) -> bool:
+    """Whether a narrow table with at most this many rows may be broadcast."""
+    return row_bound <= setting(spark, BROADCAST_ROWS)
+
+
 def broadcast_if_small(rows: DataFrame, row_bound: int) -> DataFrame:
     """Mark ``rows`` for broadcast when the known bound on their number allows it."""
-    return F.broadcast(rows) if row_bound <= setting(rows.sparkSession, BROADCAST_ROWS) else rows
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, row_bound) else rows
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions side by side, wait for all of them, and return their results."""
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    """One folder per Python process, which lasts until that process ends."""
+    return tempfile.TemporaryDirectory(prefix="netclock-", ignore_cleanup_errors=True)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from netclock.functions.time import as_column
 from netclock.sources import schemas
 
 TABLE_SCHEMAS = {
@@ -27,9 +30,15 @@ class SchemaError(ValueError):
     """Rows do not fit the schema declared for them."""
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A Parquet file or folder, read with a declared schema instead of an inferred one."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table of no rows with these columns."""
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+
+
+def read_parquet(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
+    """Parquet files or folders, read with a declared schema instead of an inferred one."""
+    paths = [paths] if isinstance(paths, str) else paths
+    return spark.read.schema(schema).parquet(*paths).select(*schema.names) if paths else empty_table(spark, schema)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,8 +51,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
-def require_columns(rows: DataFrame, schema: StructType, what: str) -> None:
-    """Raise ``SchemaError`` unless ``rows`` has exactly the declared columns and types."""
+def as_event_log(rows: DataFrame, keep: Sequence[str] = (), **columns: Column | str) -> DataFrame:
+    """Another system's rows in the log's schema, given an expression for each log column that it has.
+
+    The other log columns are null. ``keep`` names columns to carry along, such as a tie-break.
+    """
+    unknown = sorted(set(columns) - set(schemas.EVENT_LOG.names))
+    if unknown:
+        raise SchemaError(f"The event log has no column {', '.join(unknown)}")
+    mapped = [as_column(columns.get(f.name, "null")).cast(f.dataType).alias(f.name) for f in schemas.EVENT_LOG]
+    return rows.select(*mapped, *keep)
+
+
+def require_columns(rows: DataFrame, schema: StructType, what: str) -> DataFrame:
+    """The rows in the declared column order. Raises ``SchemaError`` unless columns and types are as declared."""
     found = dict(rows.dtypes)
     declared = {field.name: field.dataType.simpleString() for field in schema}
     faults = [
@@ -53,12 +74,14 @@ def require_columns(rows: DataFrame, schema: StructType, what: str) -> None:
     ]
     if faults:
         raise SchemaError(f"{what} differs from its schema: {'; '.join(faults)}")
+    return rows.select(*schema.names)
 
 
-def require_values(rows: DataFrame, schema: StructType, what: str) -> None:
-    """Raise ``SchemaError`` if a required column holds a null, which Parquet itself allows."""
+def require_values(rows: DataFrame, schema: StructType, what: str) -> DataFrame:
+    """The same rows. Raises ``SchemaError`` if a required column holds a null, which Parquet itself allows."""
     required = [field.name for field in schema if not field.nullable]
     nulls = rows.agg(*[F.count_if(F.col(name).isNull()).alias(name) for name in required]).first()
     faults = [f"{name} ({nulls[name]} rows)" for name in required if nulls[name]]
     if faults:
         raise SchemaError(f"{what} has nulls in required columns: {', '.join(faults)}")
+    return rows

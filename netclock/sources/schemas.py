@@ -27,6 +27,11 @@ def declare(required: tuple[str, ...] = (), **columns: DataType) -> StructType:
     return StructType([StructField(name, kind, name not in required) for name, kind in columns.items()])
 
 
+def extend(schema: StructType, **columns: DataType) -> StructType:
+    """A schema with further columns."""
+    return StructType([*schema, *declare(**columns)])
+
+
 EVENT_LOG = declare(
     process_id=TEXT, event_datetime=TIME, content=TEXT, process_status=TEXT, update_date=TIME, insert_date=TIME
 )
