@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from netclock.functions.sql import quoted
+
 
 @dataclass(frozen=True)
 class Milestone:
@@ -17,9 +19,10 @@ class Milestone:
     content: str
     status: str
 
-    def matches(self) -> Column:
-        """Whether a log row carries this milestone's action and status."""
-        return (F.col("content") == self.content) & (F.col("process_status") == self.status)
+    @property
+    def condition(self) -> str:
+        """SQL for whether a log row carries this milestone's action and status."""
+        return f"(process_status = {quoted(self.status)} and content = {quoted(self.content)})"
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from netclock.functions.time import as_column
+from netclock.functions.sql import as_column
 
 
 def day_key(time: Column | str) -> Column:

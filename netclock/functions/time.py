@@ -12,17 +12,14 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from netclock.functions.sql import as_column
+
 SECOND_US = 1_000_000
 MINUTE_US = 60 * SECOND_US
 HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
 
 
-def as_column(value: Column | str) -> Column:
-    """A column, given either itself or a SQL expression such as its name."""
-    return F.expr(value) if isinstance(value, str) else value
-
-
 def instant(value: date) -> Column:
     """A ``datetime``, or midnight at the start of a ``date``, as a wall-clock literal."""
     return F.expr(f"timestamp_ntz '{value.isoformat()}'")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netclock.session import pin, together
+from netclock.session import pin
 from netclock.sources.feed import ACCEPTED, parse_csv_lines
 from netclock.sources.schemas import EVENT_LOG, FEED, LONG, TEXT, extend
-from netclock.sources.tables import AppendTable
+from netclock.sources.tables import AppendTable, append_together
 
 
 class IngestTarget:
@@ -22,11 +22,8 @@ class IngestTarget:
         """Append parsed lines to the table that their verdict calls for."""
         parsed = pin(parsed)
         accepted = F.col("verdict") == ACCEPTED
-        together(
-            parsed.sparkSession,
-            lambda: self.log.append(parsed.where(accepted).select(*self.log.schema.names), load_id),
-            lambda: self.quarantine.append(parsed.where(~accepted).select(*self.quarantine.schema.names), load_id),
-        )
+        routes = {self.log: accepted, self.quarantine: ~accepted}
+        append_together({table: parsed.where(fits).select(table.schema.names) for table, fits in routes.items()}, load_id)
 
     def outcomes(self) -> DataFrame:
         """Every stored line's ``line_id`` and ``verdict``, with the log's columns where it was accepted."""

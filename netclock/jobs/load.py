@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -18,7 +17,7 @@ from netclock.operators.kpis import kpi_fact
 from netclock.operators.slices import Slices
 from netclock.session import together
 from netclock.sources.schemas import CALENDAR, EVENT_LOG, KPI_FACT, TEXT, declare
-from netclock.sources.tables import AppendTable, BucketedTable, SnapshotTable, publish
+from netclock.sources.tables import AppendTable, BucketedTable, SnapshotTable, append_together, publish
 
 REJECTED_IDS = declare(process_id=TEXT, verdict=TEXT)
 
@@ -61,7 +60,6 @@ def load_kpi_fact(
     :param load_id: names the load so that a retry adds nothing. Without it, every run appends.
     """
     spark = log.sparkSession
-    load_id = load_id or uuid.uuid4().hex
     order = ["event_datetime", tie_break] if tie_break else ["event_datetime"]
     row_count = log.count()
     clock, slices, tables = together(
@@ -79,8 +77,8 @@ def load_kpi_fact(
         rejected = log.select("process_id", fault.alias("verdict")).where("verdict is not null")
         set_aside[tables.rejected_ids] = rejected.distinct()
         log = log.where(fault.isNull())
-    together(spark, *[partial(table.append, rows, load_id) for table, rows in set_aside.items()])
-    tables.fact.append(kpi_fact(log, clock, run_date, tie_break=tie_break, slices=slices), load_id)
+    fact = kpi_fact(log, clock, run_date, tie_break=tie_break, slices=slices)
+    append_together({tables.fact: fact, **set_aside}, load_id)
     return tables
 
 

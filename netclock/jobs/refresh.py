@@ -20,8 +20,8 @@ from netclock.operators.milestones import per_kpi
 from netclock.operators.salting import Lookup
 from netclock.operators.slices import Slices
 from netclock.session import pin
-from netclock.sources.schemas import EVENT_COLUMNS, KPI_FACT
-from netclock.sources.tables import KeyedTable, publish
+from netclock.sources.schemas import CALENDAR, EVENT_COLUMNS, KPI_FACT
+from netclock.sources.tables import KeyedTable, SnapshotTable
 
 # A version is the date up to which the log is loaded, as yyyymmdd, followed by a count of restatements.
 _VERSIONS_PER_LOAD = 1_000_000
@@ -31,7 +31,8 @@ class CurrentFact:
     """The fact table with one row per process. Every method can be repeated without changing it further."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, KPI_FACT, ["process_id"])
+        self._table = KeyedTable(spark, f"{path}/current", KPI_FACT, ["process_id"])
+        self.calendars = SnapshotTable(spark, f"{path}/calendars", CALENDAR)
 
     def read(self) -> DataFrame:
         """The current rows. ``insert_date`` is the run date of the load or restatement that wrote each."""
@@ -66,11 +67,9 @@ class CurrentFact:
         corrected = pin(apply_changes(named.matching(log), changes).select(*EVENT_COLUMNS))
         return self._restate(named, kpi_fact(corrected, WorkingClock(calendar), run_date))
 
-    def restate_calendar(
-        self, log: DataFrame, calendar: DataFrame, revisions: DataFrame, revised_path: str, run_date: date
-    ) -> DataFrame:
-        """Write the revised calendar to ``revised_path``, carry it into the table and return the KPIs that moved."""
-        revised = WorkingClock(publish(revise_calendar(calendar, revisions), revised_path))
+    def restate_calendar(self, log: DataFrame, calendar: DataFrame, revisions: DataFrame, run_date: date) -> DataFrame:
+        """Store the revised calendar in ``calendars``, carry it into the table and return the KPIs that moved."""
+        revised = WorkingClock(self.calendars.replace(run_date, revise_calendar(calendar, revisions)))
         # A span touches a revised day if a clock that runs only on those days advances during it.
         spans = WorkingClock(whole_days(revisions)).read(kpi_values(self.read()), opened="span_start", closed="span_end")
         touched = Lookup(process_ids(spans.where("opened < closed")))

@@ -14,6 +14,8 @@ from netclock.operators.milestones import milestone_events, milestone_readings
 from netclock.operators.salting import Lookup
 from netclock.session import pin
 
+_BROADCAST_JUMPS = 5
+
 
 def find_roots(registry: DataFrame) -> DataFrame:
     """Each process's ``root_process_id`` and the ``link_count`` to it; both null if its links never end.
@@ -22,29 +24,19 @@ def find_roots(registry: DataFrame) -> DataFrame:
     ancestor, so the passes grow with the logarithm of the longest chain. While any chain is unfinished,
     every pass finishes some process; those left when none does are on, or lead into, a circle.
     """
-    row_count = registry.count()
-    parents = registry.selectExpr("process_id as ancestor", "true as is_registered")
-    links = registry.where("previous_process_id is not null").selectExpr("process_id", "previous_process_id as ancestor")
-    pending = Lookup(parents, ["ancestor"], row_count).join(links).selectExpr("process_id", "ancestor", "1L as link_count")
-    pending = pin(pending.withColumn("at_root", F.lit(False)))
-    linked_count = pending_count = pending.count()
+    registered = Lookup(registry.selectExpr("process_id as ancestor"), ["ancestor"], stored=True)
+    links = registry.selectExpr("process_id", "previous_process_id as ancestor", "1L as link_count", "false as at_root")
+    pending = pin(registered.matching(links.dropna()))
+    pending_count = pending.count()
 
-    finished = [pending.limit(0)]
+    finished = []
     while pending_count:
-        known = reduce(DataFrame.union, finished, pending).selectExpr(
-            "process_id as ancestor", "ancestor as next_ancestor", "link_count as next_links", "at_root as next_at_root"
-        )
-        # An ancestor that is not known has no link of its own, and so is the root.
-        jumped = pin(
-            Lookup(known, ["ancestor"], linked_count)
-            .join(pending, "left")
-            .selectExpr(
-                "process_id",
-                "coalesce(next_ancestor, ancestor) as ancestor",
-                "link_count + coalesce(next_links, 0) as link_count",
-                "coalesce(next_at_root, true) as at_root",
-            )
-        )
+        known = reduce(DataFrame.union, finished, pending).toDF("ancestor", "next_ancestor", "next_links", "next_at_root")
+        onward = Lookup(known, ["ancestor"], stored=True)
+        # Against a broadcast table further jumps need no shuffle, and save whole passes.
+        for _ in range(_BROADCAST_JUMPS if onward.is_small else 1):
+            pending = _jump(pending, onward)
+        jumped = pin(pending)
         finished.append(jumped.where("at_root"))
         pending = jumped.where("not at_root")
         count_before, pending_count = pending_count, pending.count()
@@ -59,6 +51,16 @@ def find_roots(registry: DataFrame) -> DataFrame:
     )
 
 
+def _jump(pending: DataFrame, onward: Lookup) -> DataFrame:
+    """Move on to the ancestor's ancestor. An ancestor that has none is the root."""
+    return onward.join(pending, "left").selectExpr(
+        "process_id",
+        "coalesce(next_ancestor, ancestor) as ancestor",
+        "link_count + coalesce(next_links, 0) as link_count",
+        "coalesce(next_at_root, true) as at_root",
+    )
+
+
 def time_since_first_attempt(registry: DataFrame, log: DataFrame, clock: WorkingClock, kpi: Kpi = KPI_T3_T0) -> DataFrame:
     """``find_roots`` with the ``working_minutes`` from the root's start milestone to the process's own end milestone.
 
@@ -68,7 +70,7 @@ def time_since_first_attempt(registry: DataFrame, log: DataFrame, clock: Working
     events = clock.read(milestone_events(log, milestones), reading="event_datetime")
     reached = pin(milestone_readings(events, "reading", milestones=milestones))
     starts = reached.selectExpr("process_id as root_process_id", start, f"{start}_reading")
-    chains = Lookup(starts, ["root_process_id"], reached.count()).join(pin(find_roots(registry)), "left")
+    chains = Lookup(starts, ["root_process_id"], stored=True).join(pin(find_roots(registry)), "left")
     return chains.join(reached.select("process_id", end, f"{end}_reading"), "process_id", "left").select(
         "process_id",
         "root_process_id",

@@ -48,14 +48,13 @@ def train_next_status(stays: DataFrame, cutoff: date) -> DataFrame:
 
 def predict_next_status(stays: DataFrame, cutoff: date, rules: DataFrame) -> DataFrame:
     """Add ``predicted_status`` to the stays that begin from the cut-off on, by the most specific rule that fits."""
-    rule_count = rules.count()
     stays = stays.where(F.col("stay_start") >= instant(cutoff))
     columns, guesses = stays.columns, []
     for context_no, context in enumerate(_CONTEXTS):
         guess = f"guess_{context_no}"
         fitting = rules.where(F.col("context_no") == context_no).selectExpr(*context, f"predicted_status as {guess}")
         if context:
-            stays = Lookup(fitting, context, rule_count).join(stays, "left")
+            stays = Lookup(fitting, context, stored=True).join(stays, "left")
         guesses.append(F.col(guess) if context else fitting.scalar())
     return stays.select(*columns, F.coalesce(*guesses).alias("predicted_status"))
 

@@ -18,11 +18,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from netclock.functions.sql import as_column
 from netclock.functions.time import (
     DAY_US,
     HOUR_US,
     add_micros,
-    as_column,
     at_hour,
     day_literal,
     instant,

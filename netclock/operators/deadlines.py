@@ -28,7 +28,7 @@ def due_times(log: DataFrame, clock: WorkingClock, kpis: Sequence[Kpi] = KPIS) -
     events = clock.read(milestone_events(log, milestones), reading="event_datetime")
 
     def fields(kpi: Kpi) -> dict:
-        allowance = F.lit(kpi.target_minutes * MINUTE_US).cast("long")
+        allowance = f"{kpi.target_minutes * MINUTE_US}L"
         return {**span_bounds(kpi), "reading": f"{kpi.start.name}_reading", "allowance": allowance}
 
     starts = (

@@ -39,7 +39,7 @@ def solve(terms: DataFrame) -> DataFrame:
 
     solved = _solve_dense(terms)
     for definitions in reversed(eliminated):
-        pending = definitions.table.selectExpr("operand as unknown", "term.*")
+        pending = definitions.table.drop("is_constant").toDF(*solved.columns)
         solved = pin(solved.unionByName(_substitute(pending, _as_definitions(solved))))
     return solved
 
@@ -67,16 +67,17 @@ def _isolate(terms: DataFrame) -> DataFrame:
 
 
 def _as_definitions(terms: DataFrame) -> Lookup:
-    keyed = terms.selectExpr("unknown as operand", "false as is_constant", "struct(operand, is_constant, factor) as term")
-    return Lookup(keyed, ["operand", "is_constant"])
+    """The terms keyed by their unknown, as it appears among the operands of other equations."""
+    keyed = terms.toDF("operand", "inner_operand", "inner_is_constant", "inner_factor")
+    return Lookup(keyed.withColumn("is_constant", F.lit(False)), ["operand", "is_constant"])
 
 
 def _substitute(terms: DataFrame, definitions: Lookup) -> DataFrame:
     expanded = definitions.join(terms, "left").selectExpr(
         "unknown",
-        "coalesce(term.operand, operand) as operand",
-        "coalesce(term.is_constant, is_constant) as is_constant",
-        "factor * coalesce(term.factor, 1) as factor",
+        "coalesce(inner_operand, operand) as operand",
+        "coalesce(inner_is_constant, is_constant) as is_constant",
+        "factor * coalesce(inner_factor, 1) as factor",
     )
     return _collect_like_terms(expanded)
 

@@ -18,7 +18,7 @@ from netclock.operators.kpis import (
     UNTIL_RELEASED,
     measure_kpis,
     measure_milestones,
-    net_minutes,
+    net_micros,
 )
 from netclock.operators.ledger import blocks_and_holds
 from netclock.operators.milestones import milestone_events, milestone_readings, per_kpi
@@ -37,14 +37,25 @@ def kpis_by_rules(log: DataFrame, clock: WorkingClock, rules: DataFrame) -> Data
     """
     sides = Lookup(rules.where("span_side in ('start', 'end')").distinct(), ["content", "process_status"])
     spans = (
-        sides.join(timed_events(log))
+        clock.read(sides.join(timed_events(log)), reading="event_datetime")
         .groupBy("process_id", "kpi_name")
         .agg(
             F.expr("min(if(span_side = 'start', event_datetime, null)) as span_start"),
             F.expr("min(if(span_side = 'end', event_datetime, null)) as span_end"),
+            F.expr("min(if(span_side = 'start', reading, null)) as span_opened"),
+            F.expr("min(if(span_side = 'end', reading, null)) as span_closed"),
         )
     )
-    return _less_logged_blocks(spans, log, clock, Slices.of(log, "event_datetime"))
+    slices = Slices.of(log, "event_datetime")
+    blocks = clock.read(find_blocks(log, slices), opened="start_blocking", closed="end_blocking")
+    net_us = "if(span_start <= span_end, span_closed - span_opened - coalesce(blocked_us, 0), null)"
+    return (
+        slices.spread(spans)
+        .join(slices.assign(blocks, "start_blocking"), slices.partition, "left")
+        .groupBy(*spans.columns)
+        .agg(F.sum(overlap("span_opened", "span_closed", "opened", "closed")).alias("blocked_us"))
+        .select("process_id", "kpi_name", "span_start", "span_end", to_minutes(net_us).alias("net_minutes"))
+    )
 
 
 def incomplete_rules(rules: DataFrame) -> DataFrame:
@@ -65,13 +76,17 @@ def kpis_by_site(log: DataFrame, shared: DataFrame, site_calendars: DataFrame, r
 
 def kpis_until_release(log: DataFrame, clock: WorkingClock, kpis: Sequence[Kpi] = KPIS) -> DataFrame:
     """Each measured KPI beside its value if every blocked event held until the next event of another status."""
-    pauses = {"net": BETWEEN_BLOCKED_EVENTS, "released": UNTIL_RELEASED}
+    pauses = {"net": BETWEEN_BLOCKED_EVENTS, "until_release": UNTIL_RELEASED}
 
     def fields(kpi: Kpi) -> dict:
-        return {"net_minutes": net_minutes(kpi), "until_release_minutes": net_minutes(kpi, "released")}
+        return {measure: net_micros(kpi, measure) for measure in pauses}
 
     measured = measure_milestones(log, clock, milestones_of(kpis), pauses=pauses)
-    return measured.select("process_id", per_kpi(fields, kpis)).where("net_minutes is not null")
+    return (
+        measured.select("process_id", per_kpi(fields, kpis))
+        .where("net is not null")
+        .select("process_id", "kpi_name", *[to_minutes(measure).alias(f"{measure}_minutes") for measure in pauses])
+    )
 
 
 def kpis_less_holds_and_outages(
@@ -116,7 +131,7 @@ def kpi_cycles(log: DataFrame, clock: WorkingClock, kpis: Sequence[Kpi] = KPIS)
     """
 
     def fields(kpi: Kpi) -> dict:
-        return {"is_start": kpi.start.matches(), "is_end": kpi.end.matches()}
+        return {"is_start": kpi.start.condition, "is_end": kpi.end.condition}
 
     marks = (
         milestone_events(log, milestones_of(kpis))
@@ -130,11 +145,7 @@ def kpi_cycles(log: DataFrame, clock: WorkingClock, kpis: Sequence[Kpi] = KPIS)
     spans = by_kpi.preceding(cycles, ["first_at"], sums={"earlier": "1"}).selectExpr(
         "process_id", "kpi_name", "earlier + 1 as cycle_no", "first_at as span_start", "next_at as span_end"
     )
-    return _less_logged_blocks(spans, log, clock, slices)
-
-
-def _less_logged_blocks(spans: DataFrame, log: DataFrame, clock: WorkingClock, slices: Slices) -> DataFrame:
-    """Add ``net_minutes`` to spans whose bounds are events of the log, and so are spread as its cuts expect."""
+    # The cycles' bounds are events of the log, so its cuts spread them too.
     blocks = find_blocks(log, slices).select(*BLOCK_COLUMNS)
-    measured = measure_spans(slices.pin_if_cut(spans), slices.pin_if_cut(blocks), clock, slices)
+    measured = measure_spans(slices.pin_if_cut(spans), slices.pin_if_cut(blocks), clock, slices, disjoint=True)
     return measured.drop("working_us", "blocked_us")

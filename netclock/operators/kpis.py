@@ -77,10 +77,10 @@ def measure_milestones(
     return pieces.drop("marks", "first_reading", "opens_blocked", "closes_blocked")
 
 
-def net_minutes(kpi: Kpi, measure: str = "net") -> Column:
-    """A KPI from a row of ``measure_milestones``; null if a milestone is missing or the two are reversed."""
+def net_micros(kpi: Kpi, measure: str = "net") -> str:
+    """SQL for an unrounded KPI from ``measure_milestones``; null if a milestone is missing or the two are reversed."""
     start, end = kpi.start.name, kpi.end.name
-    return to_minutes(f"if({end} >= {start}, {end}_{measure} - {start}_{measure}, null)")
+    return f"if({end} >= {start}, {end}_{measure} - {start}_{measure}, null)"
 
 
 def measure_kpis(log: DataFrame, clock: WorkingClock, kpis: Sequence[Kpi] = KPIS, **options) -> DataFrame:
@@ -90,7 +90,7 @@ def measure_kpis(log: DataFrame, clock: WorkingClock, kpis: Sequence[Kpi] = KPIS
         "process_id",
         *clock.keys,
         *[milestone.name for milestone in milestones],
-        *[net_minutes(kpi).alias(kpi.name) for kpi in kpis],
+        *[to_minutes(net_micros(kpi)).alias(kpi.name) for kpi in kpis],
     )
 
 
@@ -108,7 +108,7 @@ def kpi_values(fact: DataFrame, kpis: Sequence[Kpi] = KPIS, keep: Sequence[str]
     """One row per process and measured KPI, with its span, ``net_minutes`` and ``target_minutes``."""
 
     def fields(kpi: Kpi) -> dict:
-        return {**span_bounds(kpi), "net_minutes": kpi.name, "target_minutes": F.lit(kpi.target_minutes)}
+        return {**span_bounds(kpi), "net_minutes": kpi.name, "target_minutes": kpi.target_minutes}
 
     return fact.select("process_id", *keep, per_kpi(fields, kpis)).where("net_minutes is not null")
 
@@ -124,7 +124,7 @@ def kpi_values_as_of(log: DataFrame, clock: WorkingClock, now: date, kpis: Seque
     def fields(kpi: Kpi) -> dict:
         start, end = kpi.start.name, kpi.end.name
         net_us = f"{end}_net - {start}_net + if({end} is null, {reading_now} - last_reading, 0)"
-        return {**span_bounds(kpi), "net_us": net_us, "target_minutes": F.lit(kpi.target_minutes)}
+        return {**span_bounds(kpi), "net_us": net_us, "target_minutes": kpi.target_minutes}
 
     return (
         measured.select("process_id", per_kpi(fields, kpis))

@@ -3,32 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netclock.definitions import KPIS, MILESTONES, Kpi, Milestone
-from netclock.functions.time import as_column
+from netclock.functions.sql import quoted
 from netclock.operators.clock import WorkingClock
 from netclock.operators.events import timed_events
 
 
 def earliest(milestone: Milestone, value: str = "event_datetime") -> Column:
     """The aggregate for a milestone's time, or for another ``value`` that never falls with time."""
-    return F.min(F.when(milestone.matches(), as_column(value)))
+    return F.expr(f"min(if({milestone.condition}, {value}, null))")
 
 
 def milestone_bits(milestones: Sequence[Milestone]) -> Column:
     """A mask with bit n set if a timed log row matches the n-th of at most 63 milestones."""
-    bits = [F.when(milestone.matches(), 1 << bit).otherwise(0) for bit, milestone in enumerate(milestones)]
-    return F.when(F.isnotnull("event_datetime"), sum(bits, F.expr("0L"))).otherwise(0)
+    bits = " + ".join(f"if({milestone.condition}, {1 << bit}L, 0)" for bit, milestone in enumerate(milestones))
+    return F.expr(f"if(event_datetime is null, 0, {bits})")
 
 
 def milestone_number(milestones: Sequence[Milestone] = MILESTONES) -> Column:
     """The position of the first milestone that a log row matches, from 0; null if it matches none."""
-    return F.coalesce(*[F.when(milestone.matches(), number) for number, milestone in enumerate(milestones)])
+    cases = " ".join(f"when {milestone.condition} then {number}" for number, milestone in enumerate(milestones))
+    return F.expr(f"case {cases} end")
 
 
 def extract_milestones(log: DataFrame, milestones: Sequence[Milestone] = MILESTONES) -> DataFrame:
@@ -39,8 +38,7 @@ def extract_milestones(log: DataFrame, milestones: Sequence[Milestone] = MILESTO
 
 def milestone_events(log: DataFrame, milestones: Sequence[Milestone] = MILESTONES) -> DataFrame:
     """The timed log rows of a process that match any milestone, later occurrences included."""
-    matches_any = reduce(or_, [milestone.matches() for milestone in milestones])
-    return timed_events(log).where(matches_any)
+    return timed_events(log).where(" or ".join(milestone.condition for milestone in milestones))
 
 
 def milestone_readings(events: DataFrame, *readings: str, milestones: Sequence[Milestone] = MILESTONES) -> DataFrame:
@@ -61,14 +59,14 @@ def locate_milestones(log: DataFrame, clock: WorkingClock, milestones: Sequence[
     return clock.locate(reached, "milestone_time")
 
 
-def per_kpi(fields: Callable[[Kpi], Mapping[str, Column | str]], kpis: Sequence[Kpi] = KPIS) -> Column:
-    """A generator of one row per KPI, with its ``kpi_name`` and the ``fields`` that belong to it."""
+def per_kpi(fields: Callable[[Kpi], Mapping[str, str | int]], kpis: Sequence[Kpi] = KPIS) -> Column:
+    """A generator of one row per KPI, with its ``kpi_name`` and the SQL ``fields`` that belong to it."""
 
-    def row(kpi: Kpi) -> Column:
-        values = [as_column(value).alias(name) for name, value in fields(kpi).items()]
-        return F.struct(F.lit(kpi.name).alias("kpi_name"), *values)
+    def row(kpi: Kpi) -> str:
+        values = {"kpi_name": quoted(kpi.name), **fields(kpi)}
+        return f"struct({', '.join(f'{value} as {name}' for name, value in values.items())})"
 
-    return F.inline(F.array(*map(row, kpis)))
+    return F.expr(f"inline(array({', '.join(map(row, kpis))}))")
 
 
 def span_bounds(kpi: Kpi) -> dict[str, str]:

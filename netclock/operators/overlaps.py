@@ -41,7 +41,7 @@ def overlap_join(
     crowded = Lookup(sizes.where(F.col("count") > setting(left.sparkSession, CROWDED_ROWS)), keys)
     how = "left" if keep_unmatched else "inner"
     overlapping = F.expr(f"{left_period[0]} < {right_period[1]} and {right_period[0]} < {left_period[1]}")
-    if not crowded.row_bound:
+    if not crowded.row_count:
         return _join_on(left, right, keys, overlapping, how)
 
     direct = _join_on(crowded.not_matching(left), crowded.not_matching(right), keys, overlapping, how)

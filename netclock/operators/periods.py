@@ -44,12 +44,15 @@ def merge_periods(
     )
 
 
-def measure_spans(spans: DataFrame, blocks: DataFrame, clock: WorkingClock, slices: Slices | None = None) -> DataFrame:
+def measure_spans(
+    spans: DataFrame, blocks: DataFrame, clock: WorkingClock, slices: Slices | None = None, disjoint: bool = False
+) -> DataFrame:
     """Add ``working_us``, the ``blocked_us`` among them, and ``net_minutes`` to each span.
 
     ``spans`` are distinct rows with ``process_id``, ``span_start`` and ``span_end``. ``blocks`` have the
-    ``BLOCK_COLUMNS``, and time that several cover counts once. All three results are null for a span
-    that is reversed or lacks a bound. Pin inputs that are costly to compute.
+    ``BLOCK_COLUMNS``, and time that several cover counts once; knowing that each process's are
+    ``disjoint`` saves a pass. All three results are null for a span that is reversed or lacks a bound.
+    Pin inputs that are costly to compute.
     """
     bounds = spans.select(
         "*", F.xxhash64(*spans.columns).alias("_tie"), F.expr("stack(2, span_start, -1, span_end, 1) as (_at, _sign)")
@@ -62,8 +65,11 @@ def measure_spans(spans: DataFrame, blocks: DataFrame, clock: WorkingClock, slic
     slices = slices or Slices.of(marks, *order)
     marks = slices.assign(slices.fold_copies(marks, *order), *order).repartition(*slices.partition)
     marks = clock.read(marks, _from="_at", _to="_until")
-    marks = slices.preceding(marks, order, maxima={"_reach": "_to"})
-    marks = slices.preceding(marks, order, sums={"_covered": newly_covered("_from", "_to", "_reach")})
+    if disjoint:
+        marks = slices.preceding(marks, order, maxima={"_reach": "_to"}, sums={"_covered": "_to - _from"})
+    else:
+        marks = slices.preceding(marks, order, maxima={"_reach": "_to"})
+        marks = slices.preceding(marks, order, sums={"_covered": newly_covered("_from", "_to", "_reach")})
 
     # The blocked time before a bound is all that earlier blocks cover, less what reaches beyond it.
     blocked_before = "_covered - greatest(_reach - _from, 0)"

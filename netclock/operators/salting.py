@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netclock.operators.slices import key_hash, sample_per_slice
-from netclock.session import SLICE_ROWS, fits_broadcast, pin, setting
+from netclock.session import SLICE_ROWS, broadcast_limit, pin, setting
+
+_FIELD_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -52,20 +54,23 @@ class Lanes:
 
 
 class Lookup:
-    """A narrow table with few rows per key, to be joined to rows whose keys may be skewed.
+    """A table of plain columns with few rows per key, to be joined to rows whose keys may be skewed.
 
-    It is pinned and counted unless a ``row_bound`` is known. If small it is broadcast; otherwise the
-    join is a shuffle in which hot keys are salted. Null is a key like any other.
+    It is pinned, unless it is ``stored`` already, and measured. Within the session's broadcast threshold it
+    is broadcast; beyond it the join is a shuffle in which hot keys are salted. Null is a key like any other.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str] = ("process_id",), row_bound: int | None = None):
+    def __init__(self, table: DataFrame, keys: Sequence[str] = ("process_id",), stored: bool = False):
         self.keys = tuple(keys)
-        self.table = pin(table) if row_bound is None else table
-        self.row_bound = self.table.count() if row_bound is None else row_bound
+        self.table = table if stored else pin(table)
+        texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
+        row_bytes = " + ".join([f"{_FIELD_BYTES * (len(table.columns) + 1)}L", *texts])
+        self.row_count, size = self.table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
+        self.is_small: bool = size <= broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join with ``rows`` on the left. Salting reads them more than once, so pin them if they are costly."""
-        if fits_broadcast(rows.sparkSession, self.row_bound):
+        if self.is_small:
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
         lanes = Lanes.of(rows, self.keys)
         return join_null_safe(lanes.assign(rows), lanes.spread(self.table), [*self.keys, "lane"], how).drop("lane")

@@ -16,7 +16,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from netclock.functions.time import as_column, or_zero
+from netclock.functions.sql import as_column
+from netclock.functions.time import or_zero
 from netclock.session import SLICE_ROWS, pin, setting
 
 # Slices grow beyond the configured size rather than exceed this number. It bounds the sample, the

@@ -68,8 +68,7 @@ def kpi_restate_after_calendar_revision(spark: SparkSession, data_dir: str, run_
     """The KPIs that move when the calendar's revisions are carried into a loaded fact table."""
     inputs, fact = Inputs(spark, data_dir), CurrentFact(spark, scratch_folder(spark, "fact"))
     fact.load(inputs.log, inputs.calendar, run_date)
-    revised_path = scratch_folder(spark, "calendar")
-    return fact.restate_calendar(inputs.log, inputs.calendar, inputs.revisions, revised_path, run_date)
+    return fact.restate_calendar(inputs.log, inputs.calendar, inputs.revisions, run_date)
 
 
 def configured_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

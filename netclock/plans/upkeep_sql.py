@@ -37,7 +37,7 @@ def _misspelt(column: str, codes: str) -> str:
 
 INGEST_EVENT_LOG = judged_lines(f"""
     select line_id, is_whole, struct_pack({", ".join(f"{name} := {_unquoted(f'raw.{name}')}" for name in _COLUMNS)}) as f,
-           {" and ".join(f"f.{name} = '{name}'" for name in _COLUMNS)} as is_header
+           {" and ".join(f"{_unquoted(f'raw.{name}')} = '{name}'" for name in _COLUMNS)} as is_header
     from (select line_id, regexp_full_match(line_text, '{",".join([_FIELD] * 6)}') as is_whole,
                  regexp_extract(line_text, '^{",".join([_FIELD] * 6)}$', {_COLUMNS}) as raw
           from tracking_feed where line_format = 'csv')""")
@@ -114,6 +114,17 @@ from process_tracking join finished using (process_id) group by done
 union all
 select 'live', null, count(distinct process_id), count(*) from process_tracking anti join finished using (process_id)"""
 
+LATE_ARRIVAL_PROFILE = """
+select insert_date::date as load_day, count(*) as row_count,
+       count(*) filter (insert_date > event_datetime + interval 24 hours) as late_rows,
+       max(epoch_us(insert_date) - epoch_us(event_datetime)) as max_delay_us,
+       count(process_id) filter (is_overtaken) as out_of_order_rows,
+       count(distinct process_id) filter (is_overtaken) as disturbed_processes
+from (select *, event_datetime < max(event_datetime) over (partition by process_id order by insert_date
+                                     range between unbounded preceding and current row exclude group) as is_overtaken
+      from process_tracking where event_datetime is not null and insert_date is not null)
+group by load_day"""
+
 APPROX_HEAVY_PROCESSES = """
 select process_id, count(*) as estimated_rows, (sum(count(*)) over ())::bigint as total_rows
 from process_tracking where process_id is not null group by process_id qualify estimated_rows * 200 >= total_rows"""

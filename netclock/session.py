@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 # A key with more rows than this is spread over several tasks.
 SLICE_ROWS = "spark.netclock.sliceRows"
-# A lookup table with more rows than this is shuffled instead of broadcast.
+# A table of calendar days or hours with more rows than this is shuffled instead of broadcast.
 BROADCAST_ROWS = "spark.netclock.broadcastRows"
 # A key with more periods than this has them matched by rank instead of compared directly.
 CROWDED_ROWS = "spark.netclock.crowdedRows"
@@ -24,6 +25,7 @@ DENSE_UNKNOWNS = "spark.netclock.denseUnknowns"
 
 _DEFAULTS = {SLICE_ROWS: 100_000, BROADCAST_ROWS: 500_000, CROWDED_ROWS: 2_048, DENSE_UNKNOWNS: 1_000}
 _CONCURRENT_ACTIONS = 4
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -34,6 +36,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Recording the Python call site of every column expression slows planning severalfold.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -75,14 +79,16 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def fits_broadcast(spark: SparkSession, row_bound: int) -> bool:
-    """Whether a narrow table with at most this many rows may be broadcast."""
-    return row_bound <= setting(spark, BROADCAST_ROWS)
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which the session allows a table to be broadcast; negative if it allows none."""
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def broadcast_if_small(rows: DataFrame, row_bound: int) -> DataFrame:
-    """Mark ``rows`` for broadcast when the known bound on their number allows it."""
-    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, row_bound) else rows
+    """Mark narrow ``rows`` for broadcast when the known bound on their number allows it."""
+    return F.broadcast(rows) if row_bound <= setting(rows.sparkSession, BROADCAST_ROWS) else rows
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from netclock.functions.time import as_column
+from netclock.functions.sql import as_column
 from netclock.sources import schemas
 
 TABLE_SCHEMAS = {
@@ -25,6 +25,12 @@ TABLE_SCHEMAS = {
     "process_registry": schemas.REGISTRY,
 }
 
+_FORMAT_OPTIONS = {
+    "orc": {},
+    "json": {"mode": "FAILFAST"},
+    "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "escape": '"'},
+}
+
 
 class SchemaError(ValueError):
     """Rows do not fit the schema declared for them."""
@@ -41,6 +47,20 @@ def read_parquet(spark: SparkSession, paths: str | Sequence[str], schema: Struct
     return spark.read.schema(schema).parquet(*paths).select(*schema.names) if paths else empty_table(spark, schema)
 
 
+def read_source(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """A Parquet path, or ``table:NAME``, ``orc:PATH``, ``json:PATH`` or ``csv:PATH`` with a header line.
+
+    A table may be in any catalog of the session, such as one for a JDBC database. A text line that does
+    not fit the schema fails the job; the feed's ingest is the way to set such lines aside instead.
+    """
+    kind, _, rest = location.partition(":")
+    if kind == "table":
+        return spark.table(rest).select(*[F.col(field.name).cast(field.dataType) for field in schema])
+    if kind in _FORMAT_OPTIONS:
+        return spark.read.load(rest, kind, schema, **_FORMAT_OPTIONS[kind]).select(*schema.names)
+    return read_parquet(spark, location, schema)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``."""
     return f"{data_dir}/{name}.parquet"

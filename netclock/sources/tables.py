@@ -9,13 +9,17 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from netclock.functions.sql import quoted
+from netclock.session import together
 from netclock.sources.folders import Folder
 from netclock.sources.inputs import SchemaError, read_parquet, require_columns
 from netclock.sources.schemas import extend
@@ -32,11 +36,11 @@ class AppendTable:
 
     def append(self, rows: DataFrame, load_id: str | int | None = None) -> None:
         """Add the rows, matching columns by name. A ``load_id`` that is already stored is not loaded again."""
-        load = self._load(uuid.uuid4().hex if load_id is None else load_id)
-        if not load.exists():
-            rows = require_columns(rows, self.schema, f"The load for {self.folder.path}")
-            with load.publishing() as staging:
-                self._write(rows, staging)
+        append_together({self: rows}, load_id)
+
+    def has(self, load_id: str | int) -> bool:
+        """Whether this load is stored."""
+        return self._load(load_id).exists()
 
     def read(self, load_id: str | int | None = None) -> DataFrame:
         """The rows stored by now, or those of one load."""
@@ -46,15 +50,34 @@ class AppendTable:
     def _load(self, load_id: str | int) -> Folder:
         return self.folder / f"load_id={load_id}"
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return require_columns(rows, self.schema, f"The load for {self.folder.path}")
+
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
+        self._conform(rows).write.parquet(path)
+
+
+def append_together(loads: Mapping[AppendTable, DataFrame], load_id: str | int | None = None) -> None:
+    """Append to several tables at once. Nothing appears until all is written, and the first table's rows last.
+
+    Tables that already hold ``load_id`` are skipped.
+    """
+    load_id = uuid.uuid4().hex if load_id is None else load_id
+    with ExitStack() as staged:
+        writes = [
+            partial(table._write, rows, staged.enter_context(table._load(load_id).publishing()))
+            for table, rows in loads.items()
+            if not table.has(load_id)
+        ]
+        together(next(iter(loads)).spark, *writes)
 
 
 class BucketedTable(AppendTable):
     """An append-only table in Spark buckets, so that joins and groupings on its keys need no shuffle.
 
     Opening it creates it if absent, with enough buckets for ``expected_rows`` a load. Its columns, keys
-    and number of buckets are stored beside the data and bind every later session.
+    and number of buckets are stored beside the data and bind every later session. Rows appended with a
+    ``lane`` from ``Lanes`` have a hot key's bucket written by several tasks.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], expected_rows: int = 0):
@@ -74,17 +97,11 @@ class BucketedTable(AppendTable):
             with definition.publishing() as staging:
                 spark.range(1, numPartitions=1).select(*values).write.json(staging)
 
-    def append(self, rows: DataFrame, load_id: str | int | None = None) -> None:
-        """Add the rows. Those with a ``lane`` from ``Lanes`` have a hot key's bucket written by several tasks."""
-        bucket = F.hash(*self.keys).cast("long")
-        task = F.pmod(bucket + F.col("lane") if "lane" in rows.columns else bucket, self.buckets).cast("int")
-        super().append(rows.repartitionById(self.buckets, task).drop("lane"), load_id)
-
     def read_bucketed(self) -> DataFrame:
         """The stored rows through the session's catalog, where the optimizer can see the buckets."""
         clauses = (
             f"({self.schema.toNullable().toDDL()}, load_id string) USING parquet PARTITIONED BY (load_id)"
-            f" CLUSTERED BY ({', '.join(self.keys)}) INTO {self.buckets} BUCKETS LOCATION {self.folder.path!r}"
+            f" CLUSTERED BY ({', '.join(self.keys)}) INTO {self.buckets} BUCKETS LOCATION {quoted(self.folder.path)}"
         )
         name = f"netclock_{hashlib.sha256(clauses.encode()).hexdigest()[:32]}"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {clauses}")
@@ -98,6 +115,9 @@ class BucketedTable(AppendTable):
         return per_file.groupBy(*self.keys, bucket_no).agg(F.sum("count").alias("row_count"))
 
     def _write(self, rows: DataFrame, path: str) -> None:
+        bucket = F.hash(*self.keys).cast("long")
+        task = F.pmod(bucket + F.col("lane") if "lane" in rows.columns else bucket, self.buckets).cast("int")
+        rows = self._conform(rows.repartitionById(self.buckets, task).drop("lane"))
         # Spark writes buckets only into a catalog table. This one is external, so its files outlive it.
         name = f"netclock_staging_{uuid.uuid4().hex}"
         rows.write.bucketBy(self.buckets, self.keys).sortBy(self.keys).saveAsTable(name, "parquet", path=path)
@@ -179,12 +199,12 @@ class SnapshotTable:
         """Whether a complete snapshot is stored for this date."""
         return bool((self.folder / day.isoformat()).names())
 
-    def replace(self, day: date, rows: DataFrame) -> None:
-        """Make ``rows`` the snapshot of this date, leaving all other dates alone."""
+    def replace(self, day: date, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the snapshot of this date, leaving all other dates alone, and return them as stored."""
         folder = self.folder / day.isoformat()
         build = max((int(name.removeprefix("build-")) for name in folder.names()), default=0) + 1
-        with (folder / f"build-{build:06d}").publishing() as staging:
-            require_columns(rows, self.schema, f"The snapshot for {folder.path}").write.parquet(staging)
+        rows = require_columns(rows, self.schema, f"The snapshot for {folder.path}")
+        return publish(rows, f"{folder.path}/build-{build:06d}")
 
     def read(self) -> DataFrame:
         """The rows of every date's latest build."""

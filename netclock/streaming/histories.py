@@ -11,6 +11,7 @@ from abc import abstractmethod
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from netclock.operators.blocks import find_blocks
@@ -22,7 +23,7 @@ from netclock.operators.salting import Lookup
 from netclock.operators.slices import Slices
 from netclock.session import together
 from netclock.sources.schemas import EVENT_LOG, INT, KPI_FACT, TEXT, TIME, declare
-from netclock.sources.tables import AppendTable, KeyedTable
+from netclock.sources.tables import AppendTable, KeyedTable, append_together
 from netclock.streaming.job import StreamJob
 
 
@@ -42,11 +43,8 @@ class HistoryJob(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.current.has(batch_id):
             return
-        together(
-            self.spark,
-            lambda: self.history.append(batch.where("process_id is not null"), batch_id),
-            lambda: self.quarantine.append(batch.where("process_id is null"), batch_id),
-        )
+        has_id = F.isnotnull("process_id")
+        append_together({self.history: batch.where(has_id), self.quarantine: batch.where(~has_id)}, batch_id)
         history = self.history.read()
         if self.current.version() is None:
             self.current.upsert(self.derive(history, Slices.of(history, "event_datetime")), batch_id)

@@ -15,9 +15,9 @@ from netclock.operators.events import timed_events
 from netclock.operators.overlaps import overlap_join
 from netclock.operators.periods import BLOCK_COLUMNS, usable_blocks
 from netclock.operators.salting import Lookup
-from netclock.session import pin, together
+from netclock.session import pin
 from netclock.sources.schemas import EVENT_COLUMNS, LONG, TEXT, TIME, declare
-from netclock.sources.tables import AppendTable
+from netclock.sources.tables import AppendTable, append_together
 from netclock.streaming.job import StreamJob
 
 _EVENT = {"process_id": TEXT, "event_datetime": TIME, "content": TEXT, "process_status": TEXT}
@@ -40,13 +40,12 @@ class EventsInHolds(StreamJob):
         self.matches = AppendTable(spark, f"{folder}/matches", declare(hold_id=LONG, **_EVENT))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        if self.matches.has(batch_id):
+            return
         batch = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         is_event = F.isnotnull("event_datetime")
-        together(
-            self.spark,
-            lambda: self.events.append(batch.where(is_event).select(*self.events.schema.names), batch_id),
-            lambda: self.holds.append(batch.where(~is_event).select(*self.holds.schema.names), batch_id),
-        )
+        routes = {self.events: is_event, self.holds: ~is_event}
+        append_together({table: batch.where(fits).select(table.schema.names) for table, fits in routes.items()}, batch_id)
         # New events meet every hold, while earlier events meet only the new holds.
         keys = ["process_id", "is_new_event"]
         events = self.events.read().selectExpr(*_EVENT, f"batch_id = {batch_id} as is_new_event")

@@ -15,7 +15,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect(config={"temp_directory": ""}) as connection:
         for table in Path(data_dir).glob("*.parquet"):
             connection.execute(f"create view {table.stem} as select * from '{table}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
