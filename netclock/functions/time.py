@@ -75,10 +75,10 @@ def month_start(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "month")
 
 
-def overlap(start: Column | str, end: Column | str, other_start: Column | str, other_end: Column | str) -> Column:
+def overlap(start: str, end: str, other_start: str, other_end: str) -> Column:
     """The length that two half-open numeric periods share; null if either has no start."""
-    shared = F.greatest(F.least(end, other_end) - F.greatest(start, other_start), F.lit(0))
-    return F.when(F.isnotnull(start) & F.isnotnull(other_start), shared)
+    shared = f"greatest(least({end}, {other_end}) - greatest({start}, {other_start}), 0)"
+    return F.expr(f"if({start} is null or {other_start} is null, null, {shared})")
 
 
 def to_seconds(interval: Column | str) -> Column:

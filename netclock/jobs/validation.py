@@ -14,10 +14,13 @@ from netclock.functions.time import day_literal
 from netclock.operators.calendars import judge_calendar_rows, stack_calendars
 from netclock.operators.events import timed_events
 from netclock.operators.salting import Lookup
+from netclock.session import pin
 from netclock.sources.inputs import require_columns, require_values
 from netclock.sources.schemas import CALENDAR, EVENT_LOG, FACT_ID_WIDTH, SITE_CALENDARS
 from netclock.sources.tables import publish
 
+_INSTANT = ("process_id", "event_datetime")
+
 
 def validate_log(log: DataFrame, calendar: DataFrame, failures_path: str) -> DataFrame:
     """One row per check with its ``bad_rows`` and ``bad_processes``; a row may fail several.
@@ -28,8 +31,11 @@ def validate_log(log: DataFrame, calendar: DataFrame, failures_path: str) -> Dat
     log = require_columns(log, EVENT_LOG, "The event log")
     row_checks = _row_checks(calendar)
     failed = F.concat_ws(",", *[F.when(fails, name) for name, fails in row_checks.items()])
-    found = [log.where(failed != "").selectExpr("*", "1L as copies").withColumn("check_name", F.explode(F.split(failed, ",")))]
-    group_checks = {"repeated_row": _surplus_copies(log), "tied_time": _tied_rows(log)}
+    found = [log.where(failed != "").select("*", F.expr("1L as copies"), F.explode(F.split(failed, ",")).alias("check_name"))]
+    # Only the few rows that share their process and time with another can be repeated or tied.
+    shared_instants = Lookup(log.groupBy(*_INSTANT).count().where("count > 1").drop("count"), _INSTANT)
+    sharing = pin(shared_instants.matching(log))
+    group_checks = {"repeated_row": _surplus_copies(sharing), "tied_time": _tied_rows(sharing)}
     found += [rows.withColumn("check_name", F.lit(name)) for name, rows in group_checks.items()]
     failures = publish(reduce(DataFrame.unionByName, found), failures_path)
 
@@ -85,6 +91,5 @@ def _surplus_copies(log: DataFrame) -> DataFrame:
 def _tied_rows(log: DataFrame) -> DataFrame:
     """The rows whose order within their process is decided by status alone."""
     events = timed_events(log).where("process_status is not null")
-    instant = ["process_id", "event_datetime"]
-    ties = events.groupBy(*instant).agg(F.count_distinct("process_status").alias("statuses")).where("statuses > 1")
-    return Lookup(ties, instant).matching(events).selectExpr("*", "1L as copies")
+    ties = events.groupBy(*_INSTANT).agg(F.count_distinct("process_status").alias("statuses")).where("statuses > 1")
+    return Lookup(ties, _INSTANT).matching(events).selectExpr("*", "1L as copies")

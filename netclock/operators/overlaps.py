@@ -92,7 +92,8 @@ def _join_by_rank(
         *right_columns, "_host", "_cell", "struct(_rank, _holds_from, _copies) as _right"
     )
     host_starts_later = F.expr(f"if(_host = {_LEFT}, _left._rank >= _right._holds_from, _right._rank >= _left._holds_from)")
-    pairs = _join_on(left, right, [*keys, "_host", "_cell"], overlapping & host_starts_later, how).where(
+    # Spark's size estimates do not know how many cells are visited, so it must not choose a broadcast.
+    pairs = _join_on(left, right.hint("merge"), [*keys, "_host", "_cell"], overlapping & host_starts_later, how).where(
         "_right is not null or _left._visit = 0 and not _left._has_match"
     )
     copies = "_left._copies * coalesce(_right._copies, 1)"

@@ -120,13 +120,14 @@ class Slices:
         rows = self._with_cuts(rows).withColumns(
             {"slice_no": F.lit(0), "is_cut": F.isnotnull("_cuts"), "_position": _position(order[: self.order_width])}
         )
-        # A binary search, unrolled so that it stays in generated code. A filter on slice_no would
-        # be pushed through every step and grow exponentially, so filter on is_cut instead.
+        # A binary search, unrolled so that it stays in generated code.
         for bit in reversed(range(self.most_cuts.bit_length())):
             further = f"slice_no + {1 << bit}"
             step = f"if(try_element_at(_cuts, {further}) <= _position, {further}, slice_no)"
             rows = rows.withColumn("slice_no", F.expr(step))
-        return rows.drop("_key_hash", "_cuts", "_position")
+        # For a join or filter on slice_no the optimizer would inline each step into the next, which grows
+        # exponentially. It does not look through a generator.
+        return rows.selectExpr("* except (slice_no, _key_hash, _cuts, _position)", "explode(array(slice_no)) as slice_no")
 
     def fold_copies(self, rows: DataFrame, *order: str) -> DataFrame:
         """Add ``copies``, folding equal rows into one wherever the sample saw a pile of them.

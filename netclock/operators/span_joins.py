@@ -62,7 +62,8 @@ def uncovered_ranges(spans: DataFrame, holds: DataFrame, clock: WorkingClock) ->
         .selectExpr("process_id", "explode(sequence(opened + 1, closed)) as range_no")
         .distinct()
     )
-    return contained_ranges(spans, clock).join(covered, ["process_id", "range_no"], "left_anti")
+    # Spark's size estimates do not know how many ranges a hold covers, so it must not choose a broadcast.
+    return contained_ranges(spans, clock).join(covered.hint("merge"), ["process_id", "range_no"], "left_anti")
 
 
 def holds_starting_in_ranges(spans: DataFrame, holds: DataFrame, clock: WorkingClock) -> DataFrame:

@@ -16,7 +16,7 @@ from netclock.plans.common_sql import (
     working,
 )
 
-_NAMES = "names as (select unnest(['kpi_t1_t0', 'kpi_t2_t0', 'kpi_t3_t0', 'kpi_t5_t4']) as kpi_name)"
+_EACH_KPI = "unnest(['kpi_t1_t0', 'kpi_t2_t0', 'kpi_t3_t0', 'kpi_t5_t4']) as kpi_name"
 _COUNTED = f"{KPIS}, followed as (select *, span_end as horizon from spans where span_start < span_end), {UNBLOCKED_PIECES}"
 _END_MONTH = "date_trunc('month', span_end)::date as end_month"
 
@@ -126,18 +126,18 @@ select date_trunc('month', t0)::date as cohort_month, 't' || step as milestone,
 from steps group by cohort_month, step"""
 
 BACKLOG_BY_DAY = f"""
-with {HISTORY}, {_NAMES},
+with {HISTORY},
 days as (select unnest(generate_series(min(day_id), max(day_id), interval 1 day))::date as day_id from working_calendar)
 select n.kpi_name, day_id, count(*) filter (span_start::date = day_id) as opened,
        count(*) filter (span_end::date = day_id) as closed,
        count(span_start) filter (span_end::date is distinct from day_id) as still_open
-from names n cross join days
+from (select day_id, {_EACH_KPI} from days) n
 left join spans s on s.kpi_name = n.kpi_name and span_start <= coalesce(span_end, span_start)
                  and day_id between span_start::date and coalesce(span_end::date, day_id)
 group by n.kpi_name, day_id"""
 
 NET_TIME_BY_DAY = f"""
-with {_COUNTED}, {_NAMES},
+with {_COUNTED},
 running as (
     select kpi_name, day_id, count(distinct process_id) as spans,
            sum({shared("span_start, range_start", "span_end, range_end")}) as open_time
@@ -146,14 +146,14 @@ running as (
 counted as (select kpi_name, day_id, sum({micros("piece_start", "piece_end")}) as net from pieces group by all)
 select kpi_name, day_id, coalesce(spans, 0) as span_count,
        (coalesce(open_time, 0) - coalesce(net, 0))::bigint as blocked_us, coalesce(net, 0)::bigint as net_us
-from (select distinct kpi_name, day_id from names, ranges)
+from (select distinct {_EACH_KPI}, day_id from ranges)
 left join running using (kpi_name, day_id) left join counted using (kpi_name, day_id)"""
 
 OUTAGE_IMPACT = f"""
-with {_COUNTED}, {_NAMES}
+with {_COUNTED}
 select outage_id, n.kpi_name, count(distinct process_id) as affected_spans,
        sum(if(process_id is null, 0, {shared("piece_start, outage_start", "piece_end, outage_end")}))::bigint as affected_us
-from system_outages cross join names n
+from (select *, {_EACH_KPI} from system_outages) n
 left join pieces p on p.kpi_name = n.kpi_name and piece_start < outage_end and outage_start < piece_end
 where outage_start < outage_end group by all"""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     IntegerType,
@@ -19,7 +20,8 @@ from netclock.definitions import KPI_NAMES, MILESTONE_NAMES
 LOG_TEXT_WIDTH = 50
 FACT_ID_WIDTH = 10
 
-TEXT, TIME, DAY, INT, LONG = StringType(), TimestampNTZType(), DateType(), IntegerType(), LongType()
+TEXT, TIME, DAY = StringType(), TimestampNTZType(), DateType()
+INT, LONG, FLAG = IntegerType(), LongType(), BooleanType()
 
 
 def declare(required: tuple[str, ...] = (), **columns: DataType) -> StructType:

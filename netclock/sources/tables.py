@@ -11,18 +11,18 @@ import hashlib
 import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from netclock.functions.sql import quoted
 from netclock.session import together
 from netclock.sources.folders import Folder
 from netclock.sources.inputs import SchemaError, read_parquet, require_columns
-from netclock.sources.schemas import extend
+from netclock.sources.schemas import FLAG, LONG, extend
 
 _ROWS_PER_BUCKET = 10_000_000
 _MAX_BUCKETS = 1 << 16
@@ -62,7 +62,8 @@ def append_together(loads: Mapping[AppendTable, DataFrame], load_id: str | int |
 
     Tables that already hold ``load_id`` are skipped.
     """
-    load_id = uuid.uuid4().hex if load_id is None else load_id
+    if load_id is None:
+        load_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
     with ExitStack() as staged:
         writes = [
             partial(table._write, rows, staged.enter_context(table._load(load_id).publishing()))
@@ -149,7 +150,12 @@ class KeyedTable:
         """The current rows. Later upserts do not change what the returned DataFrame holds."""
         full_copy, upserts = self._live_paths()
         rows = read_parquet(self.spark, full_copy, self.schema)
-        return self._overlay(rows, self._read_upserts(upserts)) if upserts else rows
+        if not upserts:
+            return rows
+        changes = read_parquet(self.spark, upserts, extend(self.schema, _removed=FLAG, _version=LONG))
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"), "_removed")
+        changed = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1 and not _removed")
+        return changed.select(*rows.columns).unionByName(rows.join(changes, self.keys, "left_anti"))
 
     def upsert(self, rows: DataFrame, version: int | None = None, remove: DataFrame | None = None) -> None:
         """Remove the keys in ``remove``, then add or replace ``rows``. A version already reached is skipped."""
@@ -158,21 +164,17 @@ class KeyedTable:
         elif self.has(version):
             return
         rows = require_columns(rows, self.schema, f"The upsert for {self.folder.path}")
+        prefix = f"{self.folder.path}/{version:018d}"
+        full_copy, upserts = self._live_paths()
+        if not full_copy:
+            publish(rows, f"{prefix}-full")
+            return
         changes = rows.withColumn("_removed", F.lit(False))
         if remove is not None:
             changes = changes.unionByName(remove.selectExpr(*self.keys, "true as _removed"), allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(version).cast("long"))
-
-        full_copy, upserts = self._live_paths()
-        if not full_copy:
-            kind, content = "full", rows
-        elif len(upserts) < self.max_upserts:
-            kind, content = "upsert", changes
-        else:
-            changes = self._read_upserts(upserts).unionByName(changes)
-            kind, content = "full", self._overlay(read_parquet(self.spark, full_copy, self.schema), changes)
-        with (self.folder / f"{version:018d}-{kind}").publishing() as staging:
-            content.write.parquet(staging)
+        publish(changes.withColumn("_version", F.lit(version).cast("long")), f"{prefix}-changes")
+        if len(upserts) >= self.max_upserts:
+            publish(self.read(), f"{prefix}-full")
 
     def _live_paths(self) -> tuple[list[str], list[str]]:
         """The last full copy, if any, and the upserts since."""
@@ -180,14 +182,6 @@ class KeyedTable:
         last_full = max((at for at, path in enumerate(paths) if path.endswith("-full")), default=0)
         return paths[last_full : last_full + 1], paths[last_full + 1 :]
 
-    def _read_upserts(self, paths: list[str]) -> DataFrame:
-        return read_parquet(self.spark, paths, extend(self.schema, _removed=BooleanType(), _version=LongType()))
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"), "_removed")
-        current = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1 and not _removed")
-        return rows.join(changes, self.keys, "left_anti").select(*self.schema.names).union(current.select(*rows.columns))
-
 
 class SnapshotTable:
     """A table with one folder per date. Building a date again supersedes its earlier builds."""

@@ -12,7 +12,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from netclock.operators.blocks import find_blocks
 from netclock.operators.clock import WorkingClock
@@ -22,7 +22,7 @@ from netclock.operators.kpis import kpi_fact
 from netclock.operators.salting import Lookup
 from netclock.operators.slices import Slices
 from netclock.session import together
-from netclock.sources.schemas import EVENT_LOG, INT, KPI_FACT, TEXT, TIME, declare
+from netclock.sources.schemas import EVENT_LOG, FLAG, INT, KPI_FACT, TEXT, TIME, declare
 from netclock.sources.tables import AppendTable, KeyedTable, append_together
 from netclock.streaming.job import StreamJob
 
@@ -88,7 +88,7 @@ class LiveAlerts(HistoryJob):
     """Raises, updates and withdraws alerts for the spans that are over their target at the fixed time ``now``."""
 
     def __init__(self, calendar: DataFrame, folder: str, now: date | datetime):
-        schema = declare(process_id=TEXT, kpi_name=TEXT, net_minutes=INT, is_open=BooleanType())
+        schema = declare(process_id=TEXT, kpi_name=TEXT, net_minutes=INT, is_open=FLAG)
         super().__init__(calendar.sparkSession, folder, schema, ["process_id", "kpi_name"])
         self.clock, self.now = WorkingClock(calendar), now
 

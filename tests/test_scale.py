@@ -49,7 +49,9 @@ def test_no_slice_is_large_whatever_the_hot_rows_look_like(session, hot_key, hot
     assert sliced.agg(F.sum("copies")).first()[0] == 60_000
 
 
-def test_running_totals_carry_across_cuts(session):
+@pytest.mark.parametrize("slice_rows", [1_000, 1])
+def test_running_totals_carry_across_few_cuts_or_thousands(session, slice_rows):
+    session.conf.set(SLICE_ROWS, slice_rows)
     rows = one_third_hot(session)
     slices = Slices.of(rows, "position")
     running = slices.preceding(slices.assign(rows, "position"), ["position"], sums={"n": "1"}, maxima={"last": "position"})
