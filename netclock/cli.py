@@ -46,7 +46,9 @@ def restate_events(log: DataFrame, calendar: DataFrame, changes: DataFrame, targ
     return CurrentFact(log.sparkSession, target).restate_corrections(log, calendar, changes, run_date)
 
 
-def restate_calendar(log: DataFrame, calendar: DataFrame, revisions: DataFrame, target: str, run_date: date) -> DataFrame:
+def restate_calendar(
+    log: DataFrame, calendar: DataFrame, revisions: DataFrame, target: str, run_date: date
+) -> DataFrame:
     """Carry revised working days into a refreshed fact table, and show the KPIs that moved."""
     return CurrentFact(log.sparkSession, target).restate_calendar(log, calendar, revisions, run_date)
 

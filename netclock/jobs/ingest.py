@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from netclock.session import pin
 from netclock.sources.feed import ACCEPTED, parse_csv_lines
 from netclock.sources.schemas import EVENT_LOG, FEED, LONG, TEXT, extend
-from netclock.sources.tables import AppendTable, append_together
+from netclock.sources.tables import AppendTable, append_routed
 
 
 class IngestTarget:
@@ -20,10 +20,8 @@ class IngestTarget:
 
     def store(self, parsed: DataFrame, load_id: str | int | None = None) -> None:
         """Append parsed lines to the table that their verdict calls for."""
-        parsed = pin(parsed)
         accepted = F.col("verdict") == ACCEPTED
-        routes = {self.log: accepted, self.quarantine: ~accepted}
-        append_together({table: parsed.where(fits).select(table.schema.names) for table, fits in routes.items()}, load_id)
+        append_routed(pin(parsed), {self.log: accepted, self.quarantine: ~accepted}, load_id)
 
     def outcomes(self) -> DataFrame:
         """Every stored line's ``line_id`` and ``verdict``, with the log's columns where it was accepted."""

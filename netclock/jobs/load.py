@@ -32,10 +32,11 @@ class LoadTarget:
     rejected_ids: AppendTable
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, expected_rows: int = 0) -> LoadTarget:
+    def open(cls, spark: SparkSession, path: str, expected_rows: int = 0, id_width: int | None = None) -> LoadTarget:
         """Open the tables, creating the fact table, distributed by process, if it is absent."""
+        check = "true" if id_width is None else f"length(process_id) <= {id_width}"
         return cls(
-            BucketedTable(spark, f"{path}/fact", KPI_FACT, ["process_id"], expected_rows),
+            BucketedTable(spark, f"{path}/fact", KPI_FACT, ["process_id"], expected_rows, check),
             AppendTable(spark, f"{path}/quarantine", EVENT_LOG),
             AppendTable(spark, f"{path}/invalid_calendar", CALENDAR),
             AppendTable(spark, f"{path}/rejected_ids", REJECTED_IDS),
@@ -56,7 +57,8 @@ def load_kpi_fact(
 
     Log rows without a process id are quarantined and invalid calendar rows are reported.
 
-    :param id_width: the longest id allowed. Longer ids, and the null id, are listed as rejected.
+    :param id_width: the longest id allowed. Longer ids, and the null id, are listed as rejected. It
+        becomes a constraint of the fact table if this load creates that.
     :param load_id: names the load so that a retry adds nothing. Without it, every run appends.
     """
     spark = log.sparkSession
@@ -66,7 +68,7 @@ def load_kpi_fact(
         spark,
         lambda: WorkingClock(calendar),
         lambda: Slices.of(log, *order, row_count=row_count),
-        lambda: LoadTarget.open(spark, target, row_count),
+        lambda: LoadTarget.open(spark, target, row_count, id_width),
     )
     set_aside = {
         tables.quarantine: log.where("process_id is null").select(*EVENT_LOG.names),

@@ -71,7 +71,8 @@ class CurrentFact:
         """Store the revised calendar in ``calendars``, carry it into the table and return the KPIs that moved."""
         revised = WorkingClock(self.calendars.replace(run_date, revise_calendar(calendar, revisions)))
         # A span touches a revised day if a clock that runs only on those days advances during it.
-        spans = WorkingClock(whole_days(revisions)).read(kpi_values(self.read()), opened="span_start", closed="span_end")
+        revised_days = WorkingClock(whole_days(revisions))
+        spans = revised_days.read(kpi_values(self.read()), opened="span_start", closed="span_end")
         touched = Lookup(process_ids(spans.where("opened < closed")))
         slices = Slices.of(log, "event_datetime")
         return self._restate(touched, kpi_fact(touched.matching(log), revised, run_date, slices=slices))

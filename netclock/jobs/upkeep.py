@@ -17,7 +17,7 @@ from netclock.operators.milestones import earliest
 from netclock.operators.salting import Lanes, Lookup
 from netclock.session import together
 from netclock.sources.folders import Folder
-from netclock.sources.inputs import read_parquet
+from netclock.sources.inputs import one_row, read_parquet
 from netclock.sources.schemas import DAY, EVENT_LOG, LONG, TEXT, extend
 from netclock.sources.tables import BucketedTable, publish
 
@@ -71,11 +71,11 @@ def archive_finished(log: DataFrame, quiet_since: date, target: str) -> DataFram
             .where(F.isnotnull("done_month") & (F.col("last_event") < instant(quiet_since)))
             .drop("last_event")
         )
-        routed = Lookup(finished).join(log, "left").selectExpr("*", "if(done_month is null, 'live', 'archive') as store")
-        publish(routed, target, folders)
+        store = F.expr("if(done_month is null, 'live', 'archive')")
+        publish(Lookup(finished).join(log, "left").withColumn("store", store), target, folders)
 
     stored = read_parquet(spark, target, extend(EVENT_LOG, store=TEXT, done_month=DAY))
-    always_live = spark.range(1, numPartitions=1).selectExpr("'live' as store", "0 as weight")
+    always_live = one_row(spark, "'live' as store", "0 as weight")
     return (
         stored.selectExpr(*folders, "process_id", "1 as weight")
         .unionByName(always_live, allowMissingColumns=True)

@@ -15,7 +15,7 @@ from netclock.operators.calendars import judge_calendar_rows, stack_calendars
 from netclock.operators.events import timed_events
 from netclock.operators.salting import Lookup
 from netclock.session import pin
-from netclock.sources.inputs import require_columns, require_values
+from netclock.sources.inputs import one_row, require_columns, require_values
 from netclock.sources.schemas import CALENDAR, EVENT_LOG, FACT_ID_WIDTH, SITE_CALENDARS
 from netclock.sources.tables import publish
 
@@ -31,7 +31,8 @@ def validate_log(log: DataFrame, calendar: DataFrame, failures_path: str) -> Dat
     log = require_columns(log, EVENT_LOG, "The event log")
     row_checks = _row_checks(calendar)
     failed = F.concat_ws(",", *[F.when(fails, name) for name, fails in row_checks.items()])
-    found = [log.where(failed != "").select("*", F.expr("1L as copies"), F.explode(F.split(failed, ",")).alias("check_name"))]
+    check_name = F.explode(F.split(failed, ",")).alias("check_name")
+    found = [log.where(failed != "").select("*", F.expr("1L as copies"), check_name)]
     # Only the few rows that share their process and time with another can be repeated or tied.
     shared_instants = Lookup(log.groupBy(*_INSTANT).count().where("count > 1").drop("count"), _INSTANT)
     sharing = pin(shared_instants.matching(log))
@@ -40,9 +41,8 @@ def validate_log(log: DataFrame, calendar: DataFrame, failures_path: str) -> Dat
     failures = publish(reduce(DataFrame.unionByName, found), failures_path)
 
     # A row of no copies for each check keeps those that nothing failed in the report.
-    every_check = log.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit([*row_checks, *group_checks])).alias("check_name"), F.expr("0L as copies")
-    )
+    names = F.explode(F.lit([*row_checks, *group_checks])).alias("check_name")
+    every_check = one_row(log.sparkSession, names, "0L as copies")
     return (
         failures.unionByName(every_check, allowMissingColumns=True)
         .groupBy("check_name")

@@ -31,8 +31,8 @@ def find_roots(registry: DataFrame) -> DataFrame:
 
     finished = []
     while pending_count:
-        known = reduce(DataFrame.union, finished, pending).toDF("ancestor", "next_ancestor", "next_links", "next_at_root")
-        onward = Lookup(known, ["ancestor"], stored=True)
+        known = reduce(DataFrame.union, finished, pending)
+        onward = Lookup(known.toDF("ancestor", "next_ancestor", "next_links", "next_root"), ["ancestor"], stored=True)
         # Against a broadcast table further jumps need no shuffle, and save whole passes.
         for _ in range(_BROADCAST_JUMPS if onward.is_small else 1):
             pending = _jump(pending, onward)
@@ -57,11 +57,13 @@ def _jump(pending: DataFrame, onward: Lookup) -> DataFrame:
         "process_id",
         "coalesce(next_ancestor, ancestor) as ancestor",
         "link_count + coalesce(next_links, 0) as link_count",
-        "coalesce(next_at_root, true) as at_root",
+        "coalesce(next_root, true) as at_root",
     )
 
 
-def time_since_first_attempt(registry: DataFrame, log: DataFrame, clock: WorkingClock, kpi: Kpi = KPI_T3_T0) -> DataFrame:
+def time_since_first_attempt(
+    registry: DataFrame, log: DataFrame, clock: WorkingClock, kpi: Kpi = KPI_T3_T0
+) -> DataFrame:
     """``find_roots`` with the ``working_minutes`` from the root's start milestone to the process's own end milestone.
 
     Blocks are not deducted, since they belong to single attempts.

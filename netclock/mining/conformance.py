@@ -26,7 +26,7 @@ def milestone_conformance(log: DataFrame) -> DataFrame:
     slices = Slices.of(log, "event_datetime")
     chunk_rows = min(_CHUNK_ROWS, setting(log.sparkSession, SLICE_ROWS))
     events = milestone_events(log).select("process_id", "event_datetime", milestone_number().alias("label"))
-    trace = slices.assign(slices.fold_copies(events, *order), *order).withColumn(
+    trace = slices.fold_and_assign(events, *order).withColumn(
         "step_no", F.dense_rank().over(slices.window(*order))
     )
     labels = F.sort_array(F.collect_list(F.struct("step_no", "label")))["label"]

@@ -87,7 +87,8 @@ def _steps(stays: DataFrame) -> DataFrame:
     """One step out of every stay, and one into the first stay of each history."""
     activity = _activity("process_status", "previous_status")
     leaves = F.col("leaves")
-    return stays.selectExpr("*", "explode(if(previous_status is null, array(false, true), array(true))) as leaves").select(
+    directions = F.expr("if(previous_status is null, array(false, true), array(true))")
+    return stays.withColumn("leaves", F.explode(directions)).select(
         "process_id",
         F.when(leaves, activity).alias("from_activity"),
         F.when(leaves, _activity("next_status", "process_status")).otherwise(activity).alias("to_activity"),

@@ -43,7 +43,8 @@ def score_histories(stays: DataFrame) -> DataFrame:
     leaving = F.sum("processes").over(Window.partitionBy("previous_status"))
     usual = usual.withColumn("surprise", F.log2((leaving + 1) / F.col("processes")))
 
-    blocked_stays, blocked_minutes = (F.sum(F.when(is_blocked(), F.col(name)).otherwise(0)) for name in ("stays", "minutes"))
+    blocked = is_blocked().cast("int")
+    blocked_stays, blocked_minutes = F.sum(blocked * F.col("stays")), F.sum(blocked * F.col("minutes"))
     squared_distance = "greatest(mean_square - 2 * mean * usual + usual * usual, 0) / variance"
     measured = pin(
         Lookup(usual, _STEP)
@@ -63,7 +64,8 @@ def score_histories(stays: DataFrame) -> DataFrame:
         for aspect, (mean, spread) in zip(_ASPECTS, norms, strict=True)
     }
     total = sum(scores.values())
-    strongest = F.greatest(*[F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items()])
+    named = [F.struct(score.alias("score"), F.lit(aspect).alias("name")) for aspect, score in scores.items()]
+    strongest = F.greatest(*named)
     return measured.select(
         "process_id",
         "stay_count",

@@ -21,12 +21,17 @@ from pyspark.sql import functions as F
 from netclock.definitions import KPI_T1_T0, KPI_T3_T0
 from netclock.functions.time import instant
 from netclock.session import pin
+from netclock.sources.inputs import one_row
 from netclock.sources.schemas import TRAITS
 
 _HASHED_FEATURES = 1 << 14
-_FITTING = {"weightCol": "weight", "regParam": 1e-3, "standardization": False, "tol": 1e-5}
+# The ridge penalty weighs as much as this many processes, so it restrains only the effects of rare values.
+_PENALTY = 4
 
-_KNOWN_AT_START = {**{trait: f"coalesce('=' || {trait}, 'unknown')" for trait in TRAITS}, "weekday": "dayname(date(t0))"}
+_KNOWN_AT_START = {
+    **{trait: f"coalesce('=' || {trait}, 'unknown')" for trait in TRAITS},
+    "weekday": "dayname(date(t0))",
+}
 # Rounded, so that processes which hardly differ are one weighted training row.
 _KNOWN_AT_T1 = {**_KNOWN_AT_START, "time_to_t1": f"round(ln(1 + {KPI_T1_T0.name}), 1)"}
 
@@ -37,7 +42,7 @@ _REMAINING = f"if(t3 >= t1, {KPI_T3_T0.name} - {KPI_T1_T0.name}, null)"
 def train_breach_model(processes: DataFrame, cutoff: date) -> LogisticRegressionModel:
     """A logistic regression for whether the net time from t0 to t3 exceeds its target."""
     examples = _examples(processes, cutoff, _KNOWN_AT_START, F.expr(_BREACHED), prior_labels=[0.0, 1.0])
-    return LogisticRegression(family="binomial", **_FITTING).fit(examples)
+    return LogisticRegression(family="binomial", **_fitting(examples)).fit(examples)
 
 
 def predict_breaches(processes: DataFrame, cutoff: date, model: LogisticRegressionModel) -> DataFrame:
@@ -52,7 +57,7 @@ def train_remaining_model(processes: DataFrame, cutoff: date) -> LinearRegressio
     """A linear regression for the logarithm of the net minutes from t1 to t3."""
     on_target = math.log1p(KPI_T3_T0.target_minutes - KPI_T1_T0.target_minutes)
     examples = _examples(processes, cutoff, _KNOWN_AT_T1, F.log1p(F.expr(_REMAINING)), prior_labels=[on_target])
-    return LinearRegression(**_FITTING).fit(examples)
+    return LinearRegression(**_fitting(examples)).fit(examples)
 
 
 def predict_remaining(processes: DataFrame, cutoff: date, model: LinearRegressionModel) -> DataFrame:
@@ -63,6 +68,11 @@ def predict_remaining(processes: DataFrame, cutoff: date, model: LinearRegressio
     )
 
 
+def _fitting(examples: DataFrame) -> dict:
+    process_count = examples.agg(F.sum("weight")).first()[0]
+    return {"weightCol": "weight", "regParam": _PENALTY / process_count, "standardization": False, "tol": 1e-5}
+
+
 def _described(processes: DataFrame, features: Mapping[str, str]) -> DataFrame:
     return processes.withColumns({name: F.expr(value) for name, value in features.items()})
 
@@ -77,6 +87,6 @@ def _examples(
     """Weighted training rows. A featureless row per prior label lets a model be fitted without any history."""
     finished = _described(processes.where(F.col("t3") < instant(cutoff)), features)
     observed = finished.select(*features, label.cast("double").alias("label")).where("label is not null")
-    prior = processes.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(prior_labels)).alias("label"))
+    prior = one_row(processes.sparkSession, F.explode(F.lit(prior_labels)).alias("label"))
     weighted = observed.unionByName(prior, allowMissingColumns=True).groupBy(*observed.columns).count()
     return pin(_hashed(weighted, features).selectExpr("features", "label", "count as weight"))

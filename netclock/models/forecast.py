@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from netclock.definitions import T0
 from netclock.functions.time import day_literal, days_from_to, or_zero
+from netclock.operators.calendars import every_day
 from netclock.operators.clock import has_valid_hours
 from netclock.operators.milestones import extract_milestones, milestone_events
 from netclock.session import broadcast_if_small, pin
@@ -29,7 +30,12 @@ def daily_starts(log: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def forecast_starts(
-    starts: DataFrame, calendar: DataFrame, first_day: date, last_day: date, history_days: int = 365, half_life: int = 42
+    starts: DataFrame,
+    calendar: DataFrame,
+    first_day: date,
+    last_day: date,
+    history_days: int = 365,
+    half_life: int = 42,
 ) -> DataFrame:
     """Forecast ``daily_starts`` from ``first_day`` to ``last_day`` for each site with a start in the history before.
 
@@ -43,8 +49,7 @@ def forecast_starts(
 
     open_days = calendar.where(has_valid_hours()).selectExpr("day_id", "dayname(day_id) as kind").distinct()
     days = pin(
-        starts.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(days_from_to(since, last_day)).alias("day_id"))
+        every_day(starts.sparkSession, since, last_day)
         .join(open_days, "day_id", "left")
         .join(history.groupBy("day_id").agg(F.sum("starts").alias("total")), "day_id", "left")
         .fillna({"kind": "closed", "total": 0})

@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 
 from netclock.functions.time import days_from_to
 from netclock.operators.salting import Lookup
+from netclock.sources.inputs import one_row
 from netclock.sources.schemas import CALENDAR
 
 MONDAY_TO_FRIDAY = range(5)
 
 
+def every_day(spark: SparkSession, first_day: date | None, last_day: date | None) -> DataFrame:
+    """One row per ``day_id`` from the first day to the last; none without them."""
+    return one_row(spark, F.explode(days_from_to(first_day, last_day)).alias("day_id"))
+
+
 def weekly_calendar(
     spark: SparkSession,
     first_day: date,
@@ -27,8 +33,7 @@ def weekly_calendar(
     periods = F.array(*[F.struct(F.lit(opening), F.lit(closing)) for opening, closing in hours])
     is_holiday = F.col("day_id").cast("string").isin([day.isoformat() for day in holidays])
     return (
-        spark.range(1, numPartitions=1)
-        .select(F.explode(days_from_to(first_day, last_day)).alias("day_id"))
+        every_day(spark, first_day, last_day)
         .where(F.weekday("day_id").isin(list(weekdays)) & ~is_holiday)
         .select("day_id", F.inline(periods))
         .toDF(*CALENDAR.names)
@@ -41,7 +46,8 @@ def judge_calendar_rows(calendars: DataFrame, keys: Sequence[str] = ()) -> DataF
     ``keys`` tell calendars apart. Only rows without the first two faults can overlap each other.
     """
     opening, closing = F.col("valid_range_start_id"), F.col("valid_range_end")
-    fault = F.when(~(opening.between(0, 24) & closing.between(0, 24)), "bad_hour").when(closing <= opening, "not_forward")
+    in_bounds = opening.between(0, 24) & closing.between(0, 24)
+    fault = F.when(~in_bounds, "bad_hour").when(closing <= opening, "not_forward")
     in_day = Window.partitionBy(*keys, "day_id", "verdict").orderBy(opening, closing)
     reach = F.max(closing).over(in_day.rowsBetween(Window.unboundedPreceding, -1))
     overlaps = (reach > opening) | (F.lead(opening).over(in_day) < closing)

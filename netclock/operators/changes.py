@@ -57,6 +57,8 @@ def apply_changes(log: DataFrame, changes: DataFrame) -> DataFrame:
     added = (
         final.table.where("change_type != 'D'")
         .join(present, list(EVENT_KEY), "left_anti")
-        .selectExpr(*EVENT_KEY, "new_status as process_status", "changed_at as update_date", "changed_at as insert_date")
+        .selectExpr(
+            *EVENT_KEY, "new_status as process_status", "changed_at as update_date", "changed_at as insert_date"
+        )
     )
     return kept.select(*EVENT_LOG.names).unionByName(added)

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from netclock.definitions import KPIS, Kpi, milestones_of
 from netclock.functions.time import MINUTE_US
@@ -59,7 +58,11 @@ def due_times(log: DataFrame, clock: WorkingClock, kpis: Sequence[Kpi] = KPIS) -
 
     spans = marks.groupBy("process_id").agg(per_kpi(totals, kpis)).where("span_start is not null")
     return clock.first_reached(spans, "due_reading", "due_at").selectExpr(
-        "process_id", "kpi_name", "span_start", "due_at", "if(span_end >= span_start, span_end > due_at, null) as ended_late"
+        "process_id",
+        "kpi_name",
+        "span_start",
+        "due_at",
+        "if(span_end >= span_start, span_end > due_at, null) as ended_late",
     )
 
 

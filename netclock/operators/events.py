@@ -44,5 +44,7 @@ def latest_event() -> Column:
 def fold_repeats(log: DataFrame) -> DataFrame:
     """One row per event, dated from its first arrival to its last update, with its number of ``copies``."""
     return log.groupBy(*EVENT_COLUMNS).agg(
-        F.max("update_date").alias("update_date"), F.min("insert_date").alias("insert_date"), F.count("*").alias("copies")
+        F.max("update_date").alias("update_date"),
+        F.min("insert_date").alias("insert_date"),
+        F.count("*").alias("copies"),
     )

@@ -52,7 +52,7 @@ def measure_milestones(
     events = log.where("process_id is not null").select(
         "process_id", *order, status_rank().alias("status_rank"), milestone_bits(milestones).alias("marks")
     )
-    events = slices.assign(slices.fold_copies(events, *order), *order).repartition(*slices.partition)
+    events = slices.fold_and_assign(events, *order).repartition(*slices.partition)
     if calendar_choice is not None:
         events = events.join(slices.spread(calendar_choice), slices.partition, "left")
         slices = slices.per(*clock.keys)
@@ -113,7 +113,9 @@ def kpi_values(fact: DataFrame, kpis: Sequence[Kpi] = KPIS, keep: Sequence[str]
     return fact.select("process_id", *keep, per_kpi(fields, kpis)).where("net_minutes is not null")
 
 
-def kpi_values_as_of(log: DataFrame, clock: WorkingClock, now: date, kpis: Sequence[Kpi] = KPIS, **options) -> DataFrame:
+def kpi_values_as_of(
+    log: DataFrame, clock: WorkingClock, now: date, kpis: Sequence[Kpi] = KPIS, **options
+) -> DataFrame:
     """``kpi_values`` from the events before ``now``, together with the spans that are still open then.
 
     An open span has a null ``span_end``, and its ``net_minutes`` run up to ``now``.

@@ -30,7 +30,8 @@ def span_ledger(
     reached = pin(milestone_readings(events, "reading", milestones=milestones))
 
     def fields(kpi: Kpi) -> dict:
-        return {**span_bounds(kpi), "span_opened": f"{kpi.start.name}_reading", "span_closed": f"{kpi.end.name}_reading"}
+        readings = {"span_opened": f"{kpi.start.name}_reading", "span_closed": f"{kpi.end.name}_reading"}
+        return span_bounds(kpi) | readings
 
     each_span = per_kpi(fields, kpis)
     span = ["process_id", "kpi_name", "span_start", "span_end", "span_opened"]
@@ -62,4 +63,4 @@ def blocks_and_holds(log: DataFrame, holds: DataFrame) -> tuple[DataFrame, Slice
     blocks = pin(find_blocks(log).selectExpr(*BLOCK_COLUMNS, "false as is_hold"))
     periods = blocks.union(usable_blocks(holds).selectExpr(*BLOCK_COLUMNS, "true as is_hold"))
     slices = Slices.of(periods, *order)
-    return slices.assign(slices.fold_copies(periods, *order), *order), slices
+    return slices.fold_and_assign(periods, *order), slices

@@ -10,6 +10,7 @@ from netclock.operators.clock import WorkingClock
 from netclock.operators.periods import newly_covered
 from netclock.operators.slices import Slices
 from netclock.session import broadcast_if_small, pin
+from netclock.sources.inputs import one_row
 
 
 def outage_readings(outages: DataFrame, clock: WorkingClock) -> DataFrame:
@@ -25,12 +26,12 @@ class PausedClock:
         outage_count = outages.count()
         # A last stop beyond the calendar ends the piece that holds every later reading.
         beyond = (clock.hour_bound + 1) * HOUR_US
-        last_stop = outages.sparkSession.range(1, numPartitions=1).selectExpr(f"{beyond}L", f"{beyond}L")
+        last_stop = one_row(outages.sparkSession, f"{beyond}L as stopped", f"{beyond}L as resumed")
         stops = outage_readings(outages, clock).select("stopped", "resumed").union(last_stop)
 
         order = ["stopped", "resumed"]
         slices = Slices.of(stops, *order, keys=(), row_count=outage_count)
-        stops = slices.assign(slices.fold_copies(stops, *order), *order)
+        stops = slices.fold_and_assign(stops, *order)
         stops = slices.preceding(stops, order, maxima={"reach": "resumed"})
         stops = slices.preceding(stops, order, sums={"lost": newly_covered("stopped", "resumed", "reach")})
         # Each outage that reaches further than those before it describes the readings it newly reaches.

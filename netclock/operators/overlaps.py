@@ -1,8 +1,8 @@
 """The overlap join, at a cost that follows its input and output rather than the pairs within a key.
 
 Keys with few periods are joined on the key and compared directly. For crowded keys that would be
-quadratic, so their periods are ranked by start instead. Of two overlapping periods one holds the
-other's start; the starts that a period holds are a range of ranks; and cutting the ranks into small
+quadratic, so their periods are ranked by start instead. Of two overlapping periods one contains the
+other's start, and the starts that a period contains are a range of ranks. Cutting the ranks into small
 cells turns the match into an equi-join in which every cell that a period visits has a partner for it.
 """
 
@@ -10,15 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netclock.operators.salting import Lookup, explode_range
+from netclock.operators.salting import Lanes, Lookup, explode_range
 from netclock.operators.slices import Slices
 from netclock.session import CROWDED_ROWS, pin, setting
 
 _CELL_RANKS = 32
-_LEFT, _RIGHT = 0, 1
+# At equal times ends sort before starts, so periods that only touch do not contain each other's start.
+_ORDER = ("at", "is_start", "is_left", "tie")
 
 
 def overlap_join(
@@ -37,82 +38,92 @@ def overlap_join(
     is a left outer join. Pin inputs that are costly to compute.
     """
     right = right.dropna(subset=list(keys)).where(F.col(right_period[0]) < F.col(right_period[1]))
+    overlapping = F.expr(f"{left_period[0]} < {right_period[1]} and {right_period[0]} < {left_period[1]}")
+
+    def join_directly(left: DataFrame, right: DataFrame) -> DataFrame:
+        renamed = {key: f"_right_{key}" for key in keys}
+        matching = [*(F.col(key) == F.col(other) for key, other in renamed.items()), overlapping]
+        joined = left.join(right.withColumnsRenamed(renamed), matching, "left" if keep_unmatched else "inner")
+        return joined.drop(*renamed.values())
+
     sizes = left.select(*keys).union(right.select(*keys)).groupBy(*keys).count()
     crowded = Lookup(sizes.where(F.col("count") > setting(left.sparkSession, CROWDED_ROWS)), keys)
-    how = "left" if keep_unmatched else "inner"
-    overlapping = F.expr(f"{left_period[0]} < {right_period[1]} and {right_period[0]} < {left_period[1]}")
     if not crowded.row_count:
-        return _join_on(left, right, keys, overlapping, how)
+        return join_directly(left, right)
 
-    direct = _join_on(crowded.not_matching(left), crowded.not_matching(right), keys, overlapping, how)
-    marks = _marks(crowded.matching(left), left_period, _LEFT).unionByName(
-        _marks(crowded.matching(right), right_period, _RIGHT), allowMissingColumns=True
+    marks = _marks(crowded.matching(left), keys, left_period, is_left=True).unionByName(
+        _marks(crowded.matching(right), keys, right_period, is_left=False), allowMissingColumns=True
     )
-    ranked = _join_by_rank(pin(marks), left.columns, right.columns, keys, overlapping, how)
-    return direct.unionByName(ranked.select(*direct.columns))
-
-
-def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column, how: str) -> DataFrame:
-    renamed = {key: f"_right_{key}" for key in keys}
-    same_key = [F.col(key) == F.col(other) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), [*same_key, condition], how).drop(*renamed.values())
+    # A left period that is empty or reversed can start inside a right one and yet not overlap it.
+    ranked = _join_by_rank(pin(marks), keys, keep_unmatched).where(overlapping | F.isnull(right_period[0]))
+    return join_directly(crowded.not_matching(left), crowded.not_matching(right)).unionByName(ranked)
 
 
-def _marks(rows: DataFrame, period: tuple[str, str], side: int) -> DataFrame:
+def _marks(rows: DataFrame, keys: Sequence[str], period: tuple[str, str], is_left: bool) -> DataFrame:
+    """A mark at the start and at the end of each row's period. Both carry the row."""
     start, end = period
-    return rows.withColumn("_tie", F.xxhash64(*rows.columns)).selectExpr(
-        "*",
-        f"{side} as _side",
-        f"{start} as _start",
-        f"{end} as _end",
-        f"stack(2, {start}, true, {end}, false) as (_at, _is_start)",
+    return rows.select(
+        *keys,
+        F.struct(*[name for name in rows.columns if name not in keys]).alias("left_row" if is_left else "right_row"),
+        F.xxhash64(*rows.columns).alias("tie"),
+        F.lit(is_left).alias("is_left"),
+        F.expr(f"stack(2, true, {start}, {end}, false, {end}, {start}) as (is_start, at, other_bound)"),
     )
 
 
-def _join_by_rank(
-    marks: DataFrame, left_columns: list[str], right_columns: list[str], keys: Sequence[str], overlapping: Column, how: str
-) -> DataFrame:
-    # At equal times ends sort before starts, so periods that only touch do not hold each other's start.
-    order = ["_at", "_is_start", "_side", "_tie"]
-    slices = Slices.of(marks, *order, keys=keys)
-    periods = pin(_rank(marks, list(dict.fromkeys(left_columns + right_columns)), slices, order))
-
-    # Visit 0 is a period's own cell; the others are the other side's cells whose starts it holds.
-    first_cell, last_cell = f"_holds_from div {_CELL_RANKS}", f"(_holds_to - 1) div {_CELL_RANKS}"
-    last_visit = f"if(_holds_from < _holds_to, {last_cell} - {first_cell} + 1, 0)"
-    visits = explode_range(periods, "0L", last_visit, "_visit", slices.row_count // _CELL_RANKS).selectExpr(
-        "*",
-        "if(_visit = 0, _side, 1 - _side) as _host",
-        f"if(_visit = 0, _rank div {_CELL_RANKS}, {first_cell} + _visit - 1) as _cell",
-    )
-    left = visits.where(f"_side = {_LEFT}").selectExpr(
-        *left_columns, "_host", "_cell", "struct(_rank, _holds_from, _copies, _visit, _has_match) as _left"
+def _join_by_rank(marks: DataFrame, keys: Sequence[str], keep_unmatched: bool) -> DataFrame:
+    """The pairs in which one period contains the other's start."""
+    slices = Slices.of(marks, *_ORDER, keys=keys)
+    periods = pin(_rank(marks, slices))
+
+    cell = [*keys, "cell_is_left", "cell"]
+    residents = periods.selectExpr(
+        *keys,
+        "is_left as cell_is_left",
+        f"rank div {_CELL_RANKS} as cell",
+        "struct(rank, left_row, right_row, copies) as resident",
     )
-    right = visits.where(f"_side = {_RIGHT}").selectExpr(
-        *right_columns, "_host", "_cell", "struct(_rank, _holds_from, _copies) as _right"
+    visitors = explode_range(
+        periods.where("contains_from < contains_to").withColumn("cell_is_left", ~F.col("is_left")),
+        f"contains_from div {_CELL_RANKS}",
+        f"(contains_to - 1) div {_CELL_RANKS}",
+        "cell",
+        longest=slices.row_count // _CELL_RANKS,
     )
-    host_starts_later = F.expr(f"if(_host = {_LEFT}, _left._rank >= _right._holds_from, _right._rank >= _left._holds_from)")
-    # Spark's size estimates do not know how many cells are visited, so it must not choose a broadcast.
-    pairs = _join_on(left, right.hint("merge"), [*keys, "_host", "_cell"], overlapping & host_starts_later, how).where(
-        "_right is not null or _left._visit = 0 and not _left._has_match"
+    # The shuffle is what spreads the output, so it is kept even where the residents would fit a broadcast.
+    lanes = Lanes.of(visitors, cell)
+    pairs = (
+        lanes.assign(visitors)
+        .join(lanes.spread(residents).hint("merge"), [*cell, "lane"])
+        .where("contains_from <= resident.rank and resident.rank < contains_to")
+        .selectExpr(
+            *keys,
+            "coalesce(left_row, resident.left_row) as left_row",
+            "coalesce(right_row, resident.right_row) as right_row",
+            "copies * resident.copies as copies",
+        )
     )
-    copies = "_left._copies * coalesce(_right._copies, 1)"
-    return explode_range(pairs, "1L", copies, "_copy", 0 if slices.piles is None else slices.row_count)
+    if keep_unmatched:
+        pairs = pairs.union(periods.where("is_left and not has_match").select(pairs.columns))
+    repeated = explode_range(pairs, "1L", "copies", "copy_no", longest=0 if slices.piles is None else slices.row_count)
+    return repeated.select(*keys, "left_row.*", "right_row.*")
 
 
-def _rank(marks: DataFrame, columns: list[str], slices: Slices, order: list[str]) -> DataFrame:
-    """One row per distinct period: its ``_rank`` on its side, and the other side's ranks that it holds."""
+def _rank(marks: DataFrame, slices: Slices) -> DataFrame:
+    """One row per distinct period: its ``rank`` on its side, and the other side's ranks that it contains.
+
+    A left period ``has_match`` if the right ones that start before its end reach beyond its start.
+    """
     counted = slices.preceding(
-        slices.assign(slices.fold_copies(marks, *order), *order),
-        order,
-        sums={"_lefts": f"int(_is_start and _side = {_LEFT})", "_rights": f"int(_is_start and _side = {_RIGHT})"},
-        maxima={"_reach": f"if(_is_start and _side = {_RIGHT}, _end, null)"},
+        slices.fold_and_assign(marks, *_ORDER),
+        _ORDER,
+        sums={"lefts": "int(is_start and is_left)", "rights": "int(is_start and not is_left)"},
+        maxima={"reach": "if(is_start and not is_left, other_bound, null)"},
     )
-    own, other = f"if(_side = {_LEFT}, _lefts, _rights)", f"if(_side = {_LEFT}, _rights, _lefts)"
-    return counted.groupBy(*columns, "_side").agg(
-        F.expr(f"min({own}) filter (where _is_start) as _rank"),
-        F.expr(f"min({other}) filter (where _is_start) as _holds_from"),
-        F.expr(f"min({other}) filter (where not _is_start and _start < _end) as _holds_to"),
-        F.expr("sum(copies) filter (where _is_start) as _copies"),
-        F.expr("bool_or(not _is_start and _reach > _start) is true as _has_match"),
+    return counted.groupBy(*slices.keys, "is_left", "left_row", "right_row").agg(
+        F.expr("min(if(is_left, lefts, rights)) filter (where is_start) as rank"),
+        F.expr("min(if(is_left, rights, lefts)) filter (where is_start) as contains_from"),
+        F.expr("min(if(is_left, rights, lefts)) filter (where not is_start and other_bound < at) as contains_to"),
+        F.expr("sum(copies) filter (where is_start) as copies"),
+        F.expr("bool_or(not is_start and reach > other_bound) is true as has_match"),
     )

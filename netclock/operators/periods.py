@@ -34,7 +34,7 @@ def merge_periods(
     """Merge each key's periods that overlap or touch, with their ``period_count``. Empty ones are ignored."""
     periods = periods.select(*keys, start, end).where(f"{start} < {end}")
     slices = slices or Slices.of(periods, start, end, keys=keys)
-    sliced = slices.assign(slices.fold_copies(periods, start, end), start, end)
+    sliced = slices.fold_and_assign(periods, start, end)
     reached = slices.preceding(sliced, [start, end], maxima={"reach": end})
     opening = f"if({start} <= reach, null, {start})"
     return (
@@ -63,7 +63,7 @@ def measure_spans(
     marks = bounds.unionByName(covers, allowMissingColumns=True)
     order = ["_at", "_tie", "_sign"]
     slices = slices or Slices.of(marks, *order)
-    marks = slices.assign(slices.fold_copies(marks, *order), *order).repartition(*slices.partition)
+    marks = slices.fold_and_assign(marks, *order).repartition(*slices.partition)
     marks = clock.read(marks, _from="_at", _to="_until")
     if disjoint:
         marks = slices.preceding(marks, order, maxima={"_reach": "_to"}, sums={"_covered": "_to - _from"})

@@ -23,7 +23,7 @@ def collapse_runs(events: DataFrame, slices: Slices, order: Sequence[str], keep:
     time, in_order = order[0], slices.window(*order)
     whole_slice = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     changes = (
-        slices.assign(slices.fold_copies(events, *order), *order)
+        slices.fold_and_assign(events, *order)
         .withColumns(
             {
                 "previous_value": F.lag("value").over(in_order),

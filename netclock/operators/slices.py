@@ -127,19 +127,20 @@ class Slices:
             rows = rows.withColumn("slice_no", F.expr(step))
         # For a join or filter on slice_no the optimizer would inline each step into the next, which grows
         # exponentially. It does not look through a generator.
-        return rows.selectExpr("* except (slice_no, _key_hash, _cuts, _position)", "explode(array(slice_no)) as slice_no")
+        return rows.drop("_key_hash", "_cuts", "_position").withColumn("slice_no", F.explode(F.array("slice_no")))
 
-    def fold_copies(self, rows: DataFrame, *order: str) -> DataFrame:
-        """Add ``copies``, folding equal rows into one wherever the sample saw a pile of them.
+    def fold_and_assign(self, rows: DataFrame, *order: str) -> DataFrame:
+        """``assign`` for rows that may repeat. Each row returned stands for its number of ``copies``.
 
-        No cut can divide rows at the same position, so piles are aggregated before the shuffle.
+        No cut can divide rows at the same position, so wherever the sample saw a pile of them, equal
+        rows are folded into one before the shuffle.
         """
         once = F.expr("1L as copies")
         if self.piles is None:
-            return rows.select("*", once)
+            return self.assign(rows.select("*", once), *order)
         in_pile = F.xxhash64(key_hash(self.keys), _position(order[: self.order_width])) == F.col("_pile")
         piled, loose = (rows.join(F.broadcast(self.piles), in_pile, how) for how in ("left_semi", "left_anti"))
-        return loose.select("*", once).union(piled.groupBy(*rows.columns).count())
+        return self.assign(loose.select("*", once).union(piled.groupBy(*rows.columns).count()), *order)
 
     def pin_if_cut(self, rows: DataFrame) -> DataFrame:
         """Pin costly rows that ``preceding`` would otherwise compute twice."""

@@ -50,7 +50,8 @@ def contained_ranges(spans: DataFrame, clock: WorkingClock, keep_unmatched: bool
     explode = F.explode_outer if keep_unmatched else F.explode
     ranges = clock.numbered_ranges.select("range_no", "range_start", "range_end", "range_minutes")
     inside = F.expr("if(opened < closed, sequence(opened + 1, closed), null)")
-    return counted.select(*spans.columns, explode(inside).alias("range_no")).join(clock.small(ranges), "range_no", "left")
+    numbers = counted.select(*spans.columns, explode(inside).alias("range_no"))
+    return numbers.join(clock.small(ranges), "range_no", "left")
 
 
 def uncovered_ranges(spans: DataFrame, holds: DataFrame, clock: WorkingClock) -> DataFrame:
@@ -89,7 +90,9 @@ def _same_day_holds(located: DataFrame, since: Column, until: Column, bound: str
     first_days = usable_blocks(holds).select(
         "process_id", *_HOLD, F.least("end_blocking", next_midnight("start_blocking")).alias("first_day_end")
     )
-    pairs = overlap_join(periods, first_days, ("since", "until"), ("start_blocking", "first_day_end"), keep_unmatched=True)
+    pairs = overlap_join(
+        periods, first_days, ("since", "until"), ("start_blocking", "first_day_end"), keep_unmatched=True
+    )
     return pairs.select("span_id", bound, *_HOLD)
 
 

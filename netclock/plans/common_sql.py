@@ -35,10 +35,12 @@ def ranges(calendar: str = "working_calendar") -> str:
 ranges as (
     select day_id, day_id + to_hours(min(opening)) as range_start, day_id + to_hours(max(closing)) as range_end,
            (max(closing) - min(opening)) * 60 as range_minutes
-    from (select *, count(*) filter (reach is null or reach <= opening) over (partition by day_id order by opening, closing) as range_no
+    from (select *, count(*) filter (reach is null or reach <= opening)
+                        over (partition by day_id order by opening, closing) as range_no
           from (select *, max(closing) over (partition by day_id order by opening, closing
                                              rows between unbounded preceding and 1 preceding) as reach
-                from (select distinct day_id, valid_range_start_id as opening, valid_range_end as closing from {calendar})
+                from (select distinct day_id, valid_range_start_id as opening, valid_range_end as closing
+                      from {calendar})
                 where 0 <= opening and opening < closing and closing <= 24))
     group by day_id, range_no
 )"""
@@ -70,8 +72,9 @@ milestones as (
     from {log} where process_id is not null group by process_id
 ),
 ordered as (
-    select *, row_number() over w as event_no, lag(process_status) over w as before, lead(process_status) over w as after,
-           lead(event_datetime) over w as next_at, count(*) filter (process_status is distinct from 'BLOCK') over w as run_no
+    select *, row_number() over w as event_no, lead(event_datetime) over w as next_at,
+           lag(process_status) over w as before, lead(process_status) over w as after,
+           count(*) filter (process_status is distinct from 'BLOCK') over w as run_no
     from (select distinct process_id, event_datetime, {tie_break} process_status
           from {log} where process_id is not null and event_datetime is not null)
     window w as (partition by process_id order by event_datetime, {tie_break} process_status nulls last)
@@ -137,7 +140,8 @@ so_far as ({measured(_SO_FAR)})"""
 # ``pieces``: the unblocked working time of each ``followed`` span, from its start to its ``horizon``.
 UNBLOCKED_PIECES = """
 unblocked as (
-    select process_id, coalesce(lag(end_blocking) over (partition by process_id order by start_blocking), '0001-01-01') as since,
+    select process_id,
+           lag(end_blocking, 1, '0001-01-01') over (partition by process_id order by start_blocking) as since,
            start_blocking as until
     from (select process_id, start_blocking, end_blocking from blocks
           union all select process_id, timestamp '9999-12-31 23:59:59', null from milestones)

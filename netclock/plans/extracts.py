@@ -35,7 +35,8 @@ def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_milestone_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with a milestone's action and status, and that milestone's number."""
-    return milestone_events(Inputs(spark, data_dir).log).select(*EVENT_COLUMNS, milestone_number().alias("milestone_no"))
+    events = milestone_events(Inputs(spark, data_dir).log)
+    return events.select(*EVENT_COLUMNS, milestone_number().alias("milestone_no"))
 
 
 def milestone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +135,7 @@ def rows_per_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_per_hour_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of log rows per hour of the day, labelled with two digits."""
-    return rows_per_hour_of_day(spark, data_dir).select(keys.padded_hour("hour_of_day").alias("hour_label"), "row_count")
+    return _rows_per(spark, data_dir, keys.padded_hour(F.hour("event_datetime")).alias("hour_label"))
 
 
 def rows_per_hour_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,8 @@ select hold_id, start_blocking + interval 2 days as review_at, end_blocking > re
 from holds"""
 
 HOLD_SHARES = f"""
-with {HOLDS} select hold_id, process_id, {_LENGTH} / sum({_LENGTH}) over (partition by process_id) as held_share from holds"""
+with {HOLDS}
+select hold_id, process_id, {_LENGTH} / sum({_LENGTH}) over (partition by process_id) as held_share from holds"""
 
 REGISTERED_HOLD_TOTALS = f"""
 with {_TOTALS}

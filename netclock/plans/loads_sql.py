@@ -7,7 +7,8 @@ from netclock.plans.upkeep_sql import MERGE_LOG_CHANGES
 
 
 def _load(condition: str, day: str) -> str:
-    return f"(with {kpis(f'(from process_tracking where {condition})')} select *, date '{day}' as insert_date from fact)"
+    log = f"(from process_tracking where {condition})"
+    return f"(with {kpis(log)} select *, date '{day}' as insert_date from fact)"
 
 
 def _moved(after: str) -> str:

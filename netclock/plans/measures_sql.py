@@ -34,7 +34,8 @@ from process_tracking left join ranges on range_start <= event_datetime and even
 
 BLOCKED_INTERVALS = f"""
 with {HISTORY}
-select * exclude (released_at), start_blocking::date as day_id, {micros("start_blocking", "end_blocking")} as blocking_us
+select * exclude (released_at), start_blocking::date as day_id,
+       {micros("start_blocking", "end_blocking")} as blocking_us
 from blocks"""
 
 SUM_INTERVALS = f"""
@@ -59,7 +60,8 @@ markers as (
           union all select *, 'end' from ordered where process_status = 'BLOCK' and after != 'BLOCK')
 )"""
 
-LAG_BLOCK_START = f"with {_MARKERS} select process_id, marker_time as start_blocking from markers where boundary = 'start'"
+LAG_BLOCK_START = f"""
+with {_MARKERS} select process_id, marker_time as start_blocking from markers where boundary = 'start'"""
 
 LEAD_BLOCK_END = f"with {_MARKERS} select process_id, marker_time as end_blocking from markers where boundary = 'end'"
 
@@ -71,7 +73,8 @@ select s.process_id, s.boundary_no, s.marker_time as start_blocking, e.marker_ti
        (e.marker_time > s.marker_time) is true as is_positive, b.process_id is not null as is_true_block
 from (from markers where boundary = 'start') s
 left join (from markers where boundary = 'end') e using (process_id, boundary_no)
-left join blocks b on b.process_id = s.process_id and b.start_blocking = s.marker_time and b.end_blocking = e.marker_time"""
+left join blocks b
+  on b.process_id = s.process_id and b.start_blocking = s.marker_time and b.end_blocking = e.marker_time"""
 
 KPI_T1_T0 = f"with {KPIS} select process_id, kpi_t1_t0 from fact"
 KPI_T2_T0 = f"with {KPIS} select process_id, kpi_t2_t0 from fact"
@@ -102,7 +105,8 @@ hours as (
     where 0 <= valid_range_start_id and valid_range_start_id < valid_range_end and valid_range_end <= 24
 ),
 signed as (
-    select process_id, kpi_name, span_start as since, span_end as until, 1 as sign from spans where span_start <= span_end
+    select process_id, kpi_name, span_start as since, span_end as until, 1 as sign
+    from spans where span_start <= span_end
     union all
     select process_id, kpi_name, greatest(span_start, start_blocking), least(span_end, end_blocking), -1
     from spans join blocks using (process_id) where span_start <= span_end

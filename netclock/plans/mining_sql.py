@@ -20,14 +20,15 @@ stays as (
 
 TIME_IN_STATUS = f"""
 with {STAYS}
-select process_id, process_status, count(*) as stay_count, sum({micros("stay_start", "stay_end")})::bigint as elapsed_us,
-       sum(working_us)::bigint as working_us
+select process_id, process_status, count(*) as stay_count,
+       sum({micros("stay_start", "stay_end")})::bigint as elapsed_us, sum(working_us)::bigint as working_us
 from stays group by process_id, process_status"""
 
 STATUS_TRANSITIONS = f"""
 with {STAYS}
 select process_status as from_status, next_status as to_status, count(*) as transition_count,
-       count(distinct process_id) as process_count, count(*) / sum(count(*)) over (partition by process_status) as from_share,
+       count(distinct process_id) as process_count,
+       count(*) / sum(count(*)) over (partition by process_status) as from_share,
        avg(working_us) / 60000000 as mean_working_minutes
 from stays where next_status is not null group by process_status, next_status"""
 
@@ -76,4 +77,5 @@ select r.process_id, root_process_id, link_count,
        if(root.t0 <= own.t3, {minutes(working("root.t0", "own.t3"))}, null) as working_minutes,
        root_process_id is null as is_circular
 from process_registry r left join chains c using (process_id)
-left join milestones root on root.process_id = root_process_id left join milestones own on own.process_id = r.process_id"""
+left join milestones root on root.process_id = root_process_id
+left join milestones own on own.process_id = r.process_id"""

@@ -17,7 +17,8 @@ from netclock.plans.common_sql import (
 )
 
 _EACH_KPI = "unnest(['kpi_t1_t0', 'kpi_t2_t0', 'kpi_t3_t0', 'kpi_t5_t4']) as kpi_name"
-_COUNTED = f"{KPIS}, followed as (select *, span_end as horizon from spans where span_start < span_end), {UNBLOCKED_PIECES}"
+_COUNTED = f"""{KPIS},
+followed as (select *, span_end as horizon from spans where span_start < span_end), {UNBLOCKED_PIECES}"""
 _END_MONTH = "date_trunc('month', span_end)::date as end_month"
 
 
@@ -37,7 +38,8 @@ from kpi_values v"""
 NET_WORKING_SEGMENTS = f"""
 with {_COUNTED},
 marked as (
-    select *, piece_start is distinct from lag(piece_end) over (partition by process_id, kpi_name order by piece_start) as is_new
+    select *, piece_start is distinct from
+              lag(piece_end) over (partition by process_id, kpi_name order by piece_start) as is_new
     from pieces
 )
 select process_id, kpi_name, segment_no, min(piece_start) as segment_start, max(piece_end) as segment_end
@@ -96,7 +98,9 @@ from kpi_values qualify rank_no <= 10"""
 
 KPI_OUTLIERS = f"""
 with {KPIS},
-by_product as (select process_id, kpi_name, product, net_minutes from kpi_values left join process_registry using (process_id)),
+by_product as (
+    select process_id, kpi_name, product, net_minutes from kpi_values left join process_registry using (process_id)
+),
 quartiles as (
     select kpi_name, product, {_percentile(25)} as q1_minutes, {_percentile(75)} as q3_minutes
     from by_product group by kpi_name, product
@@ -118,7 +122,8 @@ select *, product(1 - completed / at_risk) over (partition by kpi_name order by
 MILESTONE_FUNNEL = f"""
 with {HISTORY},
 steps as (
-    select t0, step, [t0, t1, t2, t3, t4, t5][1:step + 1] as times from milestones, range(6) r(step) where t0 is not null
+    select t0, step, [t0, t1, t2, t3, t4, t5][1:step + 1] as times
+    from (select *, unnest(range(6)) as step from milestones) where t0 is not null
 )
 select date_trunc('month', t0)::date as cohort_month, 't' || step as milestone, count(times[-1]) as reached,
        count(*) filter (list_count(times) = step + 1 and times = list_sort(times)) as reached_in_order,
@@ -152,7 +157,8 @@ left join running using (kpi_name, day_id) left join counted using (kpi_name, da
 OUTAGE_IMPACT = f"""
 with {_COUNTED}
 select outage_id, n.kpi_name, count(distinct process_id) as affected_spans,
-       sum(if(process_id is null, 0, {shared("piece_start, outage_start", "piece_end, outage_end")}))::bigint as affected_us
+       sum(if(process_id is null, 0, {shared("piece_start, outage_start", "piece_end, outage_end")}))::bigint
+           as affected_us
 from (select *, {_EACH_KPI} from system_outages) n
 left join pieces p on p.kpi_name = n.kpi_name and piece_start < outage_end and outage_start < piece_end
 where outage_start < outage_end group by all"""
@@ -167,7 +173,8 @@ peaks as (
     select i.range_start, i.since as peak_at, count(*) as blocked
     from (select distinct range_start, since from during) i
     join during d on d.range_start = i.range_start and d.since <= i.since and i.since < d.end_blocking
-    group by i.range_start, i.since qualify row_number() over (partition by i.range_start order by blocked desc, i.since) = 1
+    group by i.range_start, i.since
+    qualify row_number() over (partition by i.range_start order by blocked desc, i.since) = 1
 )
 select range_start, range_end,
        (select count(distinct process_id) from during d where d.range_start = r.range_start) as blocked_processes,

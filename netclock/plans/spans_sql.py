@@ -22,7 +22,8 @@ NET_WORKING_MINUTES = f"with {_HELD} select * exclude (span_start, span_end) fro
 
 HEAD_WORKING_TIME = f"""
 with {_LOCATED}, heads as (select * replace (coalesce(head_end, span_start) as span_end) from crossing)
-select span_id, head_end as range_end, blocked_us, working_us - blocked_us as head_us from ({measured("heads", "held")})"""
+select span_id, head_end as range_end, blocked_us, working_us - blocked_us as head_us
+from ({measured("heads", "held")})"""
 
 TAIL_WORKING_TIME = f"""
 with {_LOCATED}, tails as (select * replace (coalesce(tail_start, span_end) as span_start) from crossing)
@@ -74,11 +75,14 @@ ANTI_JOIN_COVERED_RANGES = f"""
 with {_CONTAINED}
 select span_id, process_id, range_start, range_end
 from contained c
-where not exists (from holds h where h.process_id = c.process_id and start_blocking < range_start and range_end < end_blocking)"""
+where not exists (
+    from holds h where h.process_id = c.process_id and start_blocking < range_start and range_end < end_blocking
+)"""
 
 JOIN_BLOCK_START_IN_RANGE = f"""
 with {_CONTAINED}
-select span_id, range_start, hold_id, start_blocking, coalesce({micros("start_blocking", "range_end")}, 0) as remaining_us
+select span_id, range_start, hold_id, start_blocking,
+       coalesce({micros("start_blocking", "range_end")}, 0) as remaining_us
 from contained c
 left join holds h on h.process_id = c.process_id and range_start < start_blocking and start_blocking < range_end"""
 

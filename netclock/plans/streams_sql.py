@@ -7,9 +7,10 @@ from netclock.plans.loads_sql import PROCESS_KPI_FACT
 from netclock.plans.upkeep_sql import judged_lines
 from netclock.sources.schemas import EVENT_LOG
 
+_MEMBERS = ", ".join(f"{name} := json_extract_string(message, '{name}')" for name in EVENT_LOG.names)
+
 STREAM_INGEST_EVENT_LOG = judged_lines(f"""
-    select line_id, json_type(message) = 'OBJECT' as is_whole, false as is_header,
-           struct_pack({", ".join(f"{name} := json_extract_string(message, '{name}')" for name in EVENT_LOG.names)}) as f
+    select line_id, json_type(message) = 'OBJECT' as is_whole, false as is_header, struct_pack({_MEMBERS}) as f
     from (select line_id, if(json_valid(line_text), line_text, null) as message
           from tracking_feed where line_format = 'json')""")
 
@@ -19,7 +20,7 @@ STREAM_PROCESS_STATE = f"""
 with {HISTORY}
 select process_id, event_datetime as last_event_at, process_status as last_status, t0, t1, t2, t3, t4, t5, row_count
 from ordered join milestones using (process_id)
-join (select process_id, count(event_datetime) as row_count from process_tracking group by process_id) using (process_id)
+join (select process_id, count(event_datetime) as row_count from process_tracking group by all) using (process_id)
 where next_at is null"""
 
 STREAM_BLOCKED_INTERVALS = f"with {HISTORY} from blocks"
@@ -28,7 +29,8 @@ STREAM_HOURLY_ACTIVITY = f"""
 with {RANGES}
 select hour_start, exists (from ranges where range_start <= hour_start and hour_start < range_end) as is_working,
        count(*) as event_count, count(*) filter (process_status = 'BLOCK') as block_events
-from (select distinct process_id, event_datetime, content, process_status, date_trunc('hour', event_datetime) as hour_start
+from (select distinct process_id, event_datetime, content, process_status,
+                      date_trunc('hour', event_datetime) as hour_start
       from process_tracking where process_id is not null and event_datetime is not null)
 group by hour_start"""
 

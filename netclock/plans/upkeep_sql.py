@@ -36,7 +36,8 @@ def _misspelt(column: str, codes: str) -> str:
 
 
 INGEST_EVENT_LOG = judged_lines(f"""
-    select line_id, is_whole, struct_pack({", ".join(f"{name} := {_unquoted(f'raw.{name}')}" for name in _COLUMNS)}) as f,
+    select line_id, is_whole,
+           struct_pack({", ".join(f"{name} := {_unquoted(f'raw.{name}')}" for name in _COLUMNS)}) as f,
            {" and ".join(f"{_unquoted(f'raw.{name}')} = '{name}'" for name in _COLUMNS)} as is_header
     from (select line_id, regexp_full_match(line_text, '{",".join([_FIELD] * 6)}') as is_whole,
                  regexp_extract(line_text, '^{",".join([_FIELD] * 6)}$', {_COLUMNS}) as raw
@@ -55,7 +56,8 @@ _CHECKS = {
     "misspelt_status": _misspelt("process_status", "BLOCK|STATUS_[1-6]"),
     "misspelt_content": _misspelt("content", "ACTION_[2-4]"),
     "repeated_row": "copy_no > 1",
-    "tied_time": "statuses > 1 and process_id is not null and event_datetime is not null and process_status is not null",
+    "tied_time": "statuses > 1 and process_id is not null and event_datetime is not null"
+    " and process_status is not null",
 }
 
 VALIDATE_EVENT_LOG = f"""
@@ -88,7 +90,8 @@ from periods p"""
 MERGE_LOG_CHANGES = """
 with final as (
     from tracking_changes
-    where change_type in ('I', 'U', 'D') and process_id is not null and event_datetime is not null and content is not null
+    where change_type in ('I', 'U', 'D')
+      and process_id is not null and event_datetime is not null and content is not null
     qualify row_number() over (partition by process_id, event_datetime, content
                                order by changed_at desc nulls last, change_id desc) = 1
 )
@@ -105,8 +108,8 @@ from process_tracking group by all"""
 
 ARCHIVE_FINISHED_PROCESSES = """
 with finished as (
-    select process_id,
-           date_trunc('month', min(event_datetime) filter (content = 'ACTION_4' and process_status = 'STATUS_6')) as done
+    select process_id, date_trunc('month', min(event_datetime)
+                                  filter (content = 'ACTION_4' and process_status = 'STATUS_6')) as done
     from process_tracking group by process_id having done is not null and max(event_datetime) < '2023-10-01'
 )
 select 'archive' as store, done::date as done_month, count(distinct process_id) as process_count, count(*) as row_count

@@ -33,7 +33,9 @@ def monthly_summary(values: DataFrame) -> DataFrame:
     )
 
 
-def approximate_percentiles(values: DataFrame, levels: Sequence[int] = (50, 90, 95, 99), accuracy: int = 1_000) -> DataFrame:
+def approximate_percentiles(
+    values: DataFrame, levels: Sequence[int] = (50, 90, 95, 99), accuracy: int = 1_000
+) -> DataFrame:
     """Percentiles per KPI and month, and overall under a null month, to within ``1 / accuracy`` of the positions."""
     sketched = F.percentile_approx("net_minutes", [level / 100 for level in levels], accuracy)
     return (

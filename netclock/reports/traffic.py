@@ -18,9 +18,9 @@ def arrival_profile(log: DataFrame) -> DataFrame:
     """Per day of insertion, how many rows came over a day late, and how many after a later event of their process."""
     order = ["insert_date", "event_datetime"]
     slices = Slices.of(log, *order)
-    arrivals = slices.fold_copies(log.select("process_id", *order).dropna(subset=order), *order)
+    arrivals = slices.fold_and_assign(log.select("process_id", *order).dropna(subset=order), *order)
     # Rows inserted at the same instant come in event order, so only earlier insertions can be ahead of a row.
-    arrivals = slices.preceding(slices.assign(arrivals, *order), order, maxima={"latest_event": "event_datetime"})
+    arrivals = slices.preceding(arrivals, order, maxima={"latest_event": "event_datetime"})
     delay = micros_between("event_datetime", "insert_date")
     return (
         arrivals.select(

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netclock.definitions import KPI_NAMES, MILESTONE_NAMES
-from netclock.functions.time import HOUR_US, add_micros, day_literal, days_from_to, month_start, overlap
+from netclock.functions.time import HOUR_US, add_micros, day_literal, month_start, overlap
 from netclock.operators.blocks import find_blocks
+from netclock.operators.calendars import every_day
 from netclock.operators.clock import WorkingClock
 from netclock.operators.ledger import span_ledger
 from netclock.operators.milestones import kpi_spans
@@ -33,10 +34,11 @@ def milestone_funnel(milestones: DataFrame) -> DataFrame:
         f"'{name}', count({name}), count_if({' and '.join(steps[: position + 1])}), count({name}) / count(*)"
         for position, name in enumerate(MILESTONE_NAMES)
     )
+    per_milestone = f"stack({len(steps)}, {stages}) as (milestone, reached, reached_in_order, reached_share)"
     return (
         milestones.where(F.isnotnull(MILESTONE_NAMES[0]))
         .groupBy(month_start(MILESTONE_NAMES[0]).alias("cohort_month"))
-        .agg(F.expr(f"stack({len(MILESTONE_NAMES)}, {stages}) as (milestone, reached, reached_in_order, reached_share)"))
+        .agg(F.expr(per_milestone))
     )
 
 
@@ -49,9 +51,7 @@ def daily_backlog(milestones: DataFrame, calendar: DataFrame) -> DataFrame:
         .selectExpr("kpi_name", "stack(2, date(span_start), 1, 0, date(span_end), 0, 1) as (day_id, opened, closed)")
         .where(F.col("day_id") <= day_literal(last_day))
     )
-    days = calendar.sparkSession.range(1, numPartitions=1).select(
-        F.explode(days_from_to(first_day, last_day)).alias("day_id")
-    )
+    days = every_day(calendar.sparkSession, first_day, last_day)
     return (
         moves.unionByName(_for_every_kpi(days).selectExpr("*", "0 as opened", "0 as closed"))
         .groupBy("kpi_name", "day_id")
@@ -64,11 +64,8 @@ def daily_backlog(milestones: DataFrame, calendar: DataFrame) -> DataFrame:
 def daily_net_time(log: DataFrame, clock: WorkingClock) -> DataFrame:
     """Per KPI and working day, the measured spans that ran on it and their blocked and net time that day."""
     # A bound belongs to the day of its period's first or last working microsecond.
-    bounds = (
-        span_ledger(log, clock)
-        .where("opened < closed")
-        .selectExpr("kpi_name", "is_block", "stack(2, 1, opened, opened, -1, closed, closed - 1) as (sign, reading, tick)")
-    )
+    both_ends = "stack(2, 1, opened, opened, -1, closed, closed - 1) as (sign, reading, tick)"
+    bounds = span_ledger(log, clock).where("opened < closed").selectExpr("kpi_name", "is_block", both_ends)
     bounds = clock.describe(bounds, "tick", day_id="day_id")
     days = clock.numbered_ranges.groupBy("day_id").agg(
         F.min("opening_reading").alias("opening"), F.max("closing_reading").alias("closing")
@@ -115,7 +112,8 @@ def outage_impact(log: DataFrame, outages: DataFrame, clock: WorkingClock) -> Da
 def blocked_concurrency(log: DataFrame, clock: WorkingClock) -> DataFrame:
     """Per working range, the processes blocked during it, the most blocked at once, and when that first was."""
     blocks = clock.read(find_blocks(log), opened="start_blocking", closed="end_blocking").where("opened < closed")
-    blocks = clock.describe(clock.describe(blocks, "opened", first_range="range_no"), "closed - 1", last_range="range_no")
+    blocks = clock.describe(blocks, "opened", first_range="range_no")
+    blocks = clock.describe(blocks, "closed - 1", last_range="range_no")
     blocks = pin(blocks.select("process_id", "opened", "closed", "first_range", "last_range"))
     ranges = pin(clock.numbered_ranges)
 
@@ -161,7 +159,6 @@ def _in_cells(periods: DataFrame, start: str, end: str) -> DataFrame:
     return (
         periods.where(f"{start} < {end}")
         .selectExpr("*", f"explode(sequence({start} div {_CELL_US}, ({end} - 1) div {_CELL_US})) as cell")
-        .withColumns(
-            {start: F.expr(f"greatest({start}, cell * {_CELL_US})"), end: F.expr(f"least({end}, (cell + 1) * {_CELL_US})")}
-        )
+        .withColumn(start, F.expr(f"greatest({start}, cell * {_CELL_US})"))
+        .withColumn(end, F.expr(f"least({end}, (cell + 1) * {_CELL_US})"))
     )

@@ -39,6 +39,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Loads and stream batches repeat the same plans, whose generated code outgrows the default cache.
+            "spark.sql.codegen.cache.maxEntries": "1000",
             # Recording the Python call site of every column expression slows planning severalfold.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),

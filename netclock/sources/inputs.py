@@ -41,6 +41,11 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 
 
+def one_row(spark: SparkSession, *values: Column | str) -> DataFrame:
+    """A single row of literal values, or the rows that a generator among them makes of it."""
+    return spark.range(1, numPartitions=1).select(*map(as_column, values))
+
+
 def read_parquet(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
     """Parquet files or folders, read with a declared schema instead of an inferred one."""
     paths = [paths] if isinstance(paths, str) else paths

@@ -13,21 +13,29 @@ from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from datetime import UTC, date, datetime
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from netclock.functions.sql import quoted
 from netclock.session import together
 from netclock.sources.folders import Folder
-from netclock.sources.inputs import SchemaError, read_parquet, require_columns
+from netclock.sources.inputs import SchemaError, one_row, read_parquet, require_columns
 from netclock.sources.schemas import FLAG, LONG, extend
 
 _ROWS_PER_BUCKET = 10_000_000
 _MAX_BUCKETS = 1 << 16
 
 
+class _Definition(NamedTuple):
+    columns: str
+    keys: str
+    buckets: int
+    check: str
+
+
 class AppendTable:
     """A table that only grows, by one ``load_id=`` folder per append."""
 
@@ -73,30 +81,37 @@ def append_together(loads: Mapping[AppendTable, DataFrame], load_id: str | int |
         together(next(iter(loads)).spark, *writes)
 
 
+def append_routed(rows: DataFrame, routes: Mapping[AppendTable, Column], load_id: str | int | None = None) -> None:
+    """``append_together``, giving each table its own columns of the rows that meet its condition."""
+    append_together({table: rows.where(fits).select(table.schema.names) for table, fits in routes.items()}, load_id)
+
+
 class BucketedTable(AppendTable):
     """An append-only table in Spark buckets, so that joins and groupings on its keys need no shuffle.
 
-    Opening it creates it if absent, with enough buckets for ``expected_rows`` a load. Its columns, keys
-    and number of buckets are stored beside the data and bind every later session. Rows appended with a
-    ``lane`` from ``Lanes`` have a hot key's bucket written by several tasks.
+    Opening it creates it if absent, with enough buckets for ``expected_rows`` a load. Its columns, keys,
+    buckets and SQL ``check`` are stored beside the data and bind every later session: a row that fails the
+    check, or lacks a required value, fails its load. Rows appended with a ``lane`` from ``Lanes`` have a
+    hot key's bucket written by several tasks.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], expected_rows: int = 0):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        expected_rows: int = 0,
+        check: str = "true",
+    ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        declared = {"columns": schema.toDDL(), "keys": ", ".join(keys)}
-        definition = self.folder / "_definition"
-        if definition.exists():
-            stored = spark.read.json(f"{definition.path}/*.json", "columns string, keys string, buckets int").first()
-            if any(stored[name] != value for name, value in declared.items()):
-                raise SchemaError(f"{path} was created as ({stored['columns']}), distributed by {stored['keys']}")
-            self.buckets: int = stored["buckets"]
-        else:
-            wanted = max(2, spark.sparkContext.defaultParallelism, expected_rows // _ROWS_PER_BUCKET)
-            self.buckets = min(wanted, _MAX_BUCKETS)
-            values = [F.lit(value).alias(name) for name, value in {**declared, "buckets": self.buckets}.items()]
-            with definition.publishing() as staging:
-                spark.range(1, numPartitions=1).select(*values).write.json(staging)
+        wanted = max(2, spark.sparkContext.defaultParallelism, expected_rows // _ROWS_PER_BUCKET)
+        declared = _Definition(schema.toDDL(), ", ".join(keys), min(wanted, _MAX_BUCKETS), check)
+        stored = self._define(declared)
+        if (stored.columns, stored.keys) != (declared.columns, declared.keys):
+            raise SchemaError(f"{path} was created as ({stored.columns}), distributed by {stored.keys}")
+        self.buckets, self.check = stored.buckets, stored.check
 
     def read_bucketed(self) -> DataFrame:
         """The stored rows through the session's catalog, where the optimizer can see the buckets."""
@@ -115,6 +130,24 @@ class BucketedTable(AppendTable):
         per_file = self.read_bucketed().groupBy(*self.keys, "_metadata.file_name").count()
         return per_file.groupBy(*self.keys, bucket_no).agg(F.sum("count").alias("row_count"))
 
+    def _define(self, declared: _Definition) -> _Definition:
+        """The stored definition, which is ``declared`` if there was none."""
+        folder = self.folder / "_definition"
+        if folder.exists():
+            columns = "columns string, keys string, buckets int, `check` string"
+            return _Definition(*self.spark.read.json(f"{folder.path}/*.json", columns).first())
+        values = [F.lit(value).alias(name) for name, value in declared._asdict().items()]
+        with folder.publishing() as staging:
+            one_row(self.spark, *values).write.json(staging)
+        return declared
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        required = [f"{field.name} is not null" for field in self.schema if not field.nullable]
+        rule = " and ".join([*required, f"({self.check})"])
+        broken = F.raise_error(f"A row for {self.folder.path} breaks its constraints: {rule}")
+        first = self.schema.names[0]
+        return super()._conform(rows).withColumn(first, F.when(F.expr(rule), F.col(first)).otherwise(broken))
+
     def _write(self, rows: DataFrame, path: str) -> None:
         bucket = F.hash(*self.keys).cast("long")
         task = F.pmod(bucket + F.col("lane") if "lane" in rows.columns else bucket, self.buckets).cast("int")

@@ -23,7 +23,7 @@ from netclock.operators.salting import Lookup
 from netclock.operators.slices import Slices
 from netclock.session import together
 from netclock.sources.schemas import EVENT_LOG, FLAG, INT, KPI_FACT, TEXT, TIME, declare
-from netclock.sources.tables import AppendTable, KeyedTable, append_together
+from netclock.sources.tables import AppendTable, KeyedTable, append_routed
 from netclock.streaming.job import StreamJob
 
 
@@ -44,7 +44,7 @@ class HistoryJob(StreamJob):
         if self.current.has(batch_id):
             return
         has_id = F.isnotnull("process_id")
-        append_together({self.history: batch.where(has_id), self.quarantine: batch.where(~has_id)}, batch_id)
+        append_routed(batch, {self.history: has_id, self.quarantine: ~has_id}, batch_id)
         history = self.history.read()
         if self.current.version() is None:
             self.current.upsert(self.derive(history, Slices.of(history, "event_datetime")), batch_id)

@@ -17,7 +17,7 @@ from netclock.operators.periods import BLOCK_COLUMNS, usable_blocks
 from netclock.operators.salting import Lookup
 from netclock.session import pin
 from netclock.sources.schemas import EVENT_COLUMNS, LONG, TEXT, TIME, declare
-from netclock.sources.tables import AppendTable, append_together
+from netclock.sources.tables import AppendTable, append_routed
 from netclock.streaming.job import StreamJob
 
 _EVENT = {"process_id": TEXT, "event_datetime": TIME, "content": TEXT, "process_status": TEXT}
@@ -44,8 +44,7 @@ class EventsInHolds(StreamJob):
             return
         batch = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         is_event = F.isnotnull("event_datetime")
-        routes = {self.events: is_event, self.holds: ~is_event}
-        append_together({table: batch.where(fits).select(table.schema.names) for table, fits in routes.items()}, batch_id)
+        append_routed(batch, {self.events: is_event, self.holds: ~is_event}, batch_id)
         # New events meet every hold, while earlier events meet only the new holds.
         keys = ["process_id", "is_new_event"]
         events = self.events.read().selectExpr(*_EVENT, f"batch_id = {batch_id} as is_new_event")
@@ -55,7 +54,9 @@ class EventsInHolds(StreamJob):
         extents = holds.groupBy(*keys).agg(F.min("start_blocking").alias("since"), F.max("end_blocking").alias("until"))
         candidates = Lookup(extents, keys).join(events).where("since <= event_datetime and event_datetime < until")
         instants = pin(candidates.select(*events.columns, add_micros("event_datetime", 1).alias("event_end")))
-        pairs = overlap_join(instants, holds, ("event_datetime", "event_end"), ("start_blocking", "end_blocking"), keys=keys)
+        pairs = overlap_join(
+            instants, holds, ("event_datetime", "event_end"), ("start_blocking", "end_blocking"), keys=keys
+        )
         self.matches.append(pairs.select(*self.matches.schema.names), batch_id)
 
     def result(self) -> DataFrame:

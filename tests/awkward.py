@@ -78,7 +78,10 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
     tables = {
         "process_tracking": log,
         "working_calendar": [*dice.calendar(), (_DAYS[-1], 22, 6)],
-        "site_calendars": [("closed", _DAYS[3], 9, 9), *((site, *row) for site in _SITES[:2] for row in dice.calendar())],
+        "site_calendars": [
+            ("closed", _DAYS[3], 9, 9),
+            *((site, *row) for site in _SITES[:2] for row in dice.calendar()),
+        ],
         "calendar_revisions": [
             (dice.choice(_DAYS), dice.randrange(2), *map(dice.or_null, dice.hours())) for _ in range(12)
         ],

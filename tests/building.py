@@ -63,7 +63,8 @@ def log_of(spark: SparkSession, events: Iterable[Sequence]) -> DataFrame:
 
 def office_hours(spark: SparkSession) -> DataFrame:
     """Monday to Friday from 9 to 13 and 14 to 18, except the holiday on the 15th."""
-    return weekly_calendar(spark, date(2024, 1, 1), date(2024, 1, 31), [(9, 13), (14, 18)], holidays=[date(2024, 1, 15)])
+    hours = [(9, 13), (14, 18)]
+    return weekly_calendar(spark, date(2024, 1, 1), date(2024, 1, 31), hours, holidays=[date(2024, 1, 15)])
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

@@ -45,7 +45,8 @@ def test_repeats_and_rows_without_id_or_time_change_nothing(any_spark):
 
 
 def test_one_unseen_start_shifts_every_pairing_by_number(any_spark):
-    pairs = pair_boundaries(number_boundaries(log_of(any_spark, history("p", "B B N B B N") + history("q", "N B B N B"))))
+    log = log_of(any_spark, history("p", "B B N B B N") + history("q", "N B B N B"))
+    pairs = pair_boundaries(number_boundaries(log))
     assert rows_of(pairs) == [
         ("p", 1, at("01 10:30"), at("01 10:10"), False, False),
         ("q", 1, at("01 10:10"), at("01 10:20"), True, True),

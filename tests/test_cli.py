@@ -24,7 +24,8 @@ def run(spark, awkward_dir, tmp_path):
     """Runs a command whose inputs are given by name alone, with ``target`` in the test's folder."""
 
     def run_command(command: str) -> None:
-        words = [f"--{word}={awkward_dir}/{TABLES[word]}.parquet" if word in TABLES else word for word in command.split()]
+        inputs = {option: f"--{option}={awkward_dir}/{table}.parquet" for option, table in TABLES.items()}
+        words = [inputs.get(word, word) for word in command.split()]
         main([*words, f"--target={tmp_path}/target"])
 
     return run_command
@@ -32,7 +33,8 @@ def run(spark, awkward_dir, tmp_path):
 
 def test_load(run, spark, awkward_dir, tmp_path):
     run("load log calendar --run-date 2024-02-01")
-    assert_matches_sql(LoadTarget.open(spark, f"{tmp_path}/target").fact.read(), awkward_dir, loads_sql.PROCESS_KPI_FACT)
+    fact = LoadTarget.open(spark, f"{tmp_path}/target").fact.read()
+    assert_matches_sql(fact, awkward_dir, loads_sql.PROCESS_KPI_FACT)
 
 
 def test_refresh_and_restate(run, spark, tmp_path, capsys):

@@ -44,7 +44,8 @@ def test_a_calendar_without_valid_rows_never_advances(spark):
 
 
 def test_the_clock_stands_still_in_off_hours_and_beyond_the_calendar(any_spark):
-    times = [datetime(1900, 1, 1, 10), *map(at, ["01 09:00", "01 09:30", "01 13:30", "06 12:00"]), datetime(9999, 12, 31)]
+    times = [*map(at, ["01 09:00", "01 09:30", "01 13:30", "06 12:00"])]
+    times += [datetime(1900, 1, 1, 10), datetime(9999, 12, 31)]
     clock = WorkingClock(office_hours(any_spark))
     assert minutes_read(clock, instants(any_spark, *times)) == [0, 0, 30, 240, 5 * 480, 22 * 480]
     assert clock.reading_at(at("02 09:01")) == 481 * MINUTE_US
@@ -58,7 +59,11 @@ def test_a_day_has_24_hours_when_clocks_change(strained):
 
 def test_opening_time_is_inside_a_range_and_closing_time_is_not(spark):
     located = clock_of(spark, (9, 13)).locate(instants(spark, None, at("01 09:00"), at("01 13:00")), "time")
-    assert rows_of(located) == [(None, None, None), (at("01 09:00"),) * 2 + (at("01 13:00"),), (at("01 13:00"), None, None)]
+    assert rows_of(located) == [
+        (None, None, None),
+        (at("01 09:00"), at("01 09:00"), at("01 13:00")),
+        (at("01 13:00"), None, None),
+    ]
 
 
 def test_a_reading_is_first_reached_at_closing_time_not_at_the_next_opening(spark):
@@ -70,7 +75,8 @@ def test_a_reading_is_first_reached_at_closing_time_not_at_the_next_opening(spar
 def test_rows_choose_their_calendar_by_key(any_spark):
     clock = WorkingClock(table(any_spark, SITE_CALENDARS, [("a", MONDAY, 0, 24), (None, TUESDAY, 9, 10)]), key="site")
     rows = table(any_spark, declare(site=TEXT, time=TIME), [(site, at("05 00:00")) for site in ("a", "b", None)])
-    assert rows_of(clock.read(rows, reading="time"), "site", "reading") == [(None, HOUR_US), ("a", 24 * HOUR_US), ("b", 0)]
+    readings = rows_of(clock.read(rows, reading="time"), "site", "reading")
+    assert readings == [(None, HOUR_US), ("a", 24 * HOUR_US), ("b", 0)]
 
 
 def test_overlapping_outages_stop_the_clock_once(any_spark):

@@ -40,11 +40,13 @@ CSV_LINES = {
     ",".join(EVENT_LOG.names): "header",
     ",".join(f'"{name}"' for name in EVENT_LOG.names): "header",
     **{f"p,{time},a,s,,": "bad_time" for time in BAD_TIMES},
-    **dict.fromkeys([None, "", ",,,,", ",,,,,,", "p;;;;;", 'p"q,,,,,', '"p"q,,,,,', ' "p",,,,,', '"p,,,,,'], "malformed"),
+    **dict.fromkeys([None, "", ",,,,", ",,,,,,", "p;;;;;"], "malformed"),
+    **dict.fromkeys(['p"q,,,,,', '"p"q,,,,,', ' "p",,,,,', '"p,,,,,'], "malformed"),
 }
 
 JSON_LINES = {
-    '{"content": "", "event_datetime": "2023-05-04 09:30:00", "process_id": "\\u00e9"}': ("é", datetime(2023, 5, 4, 9, 30), ""),
+    '{"content": "", "process_id": "\\u00e9"}': ("é", None, "", None),
+    '{"event_datetime": "2023-05-04 09:30:00", "content": null}': (None, datetime(2023, 5, 4, 9, 30), None),
     ' {"Process_Id": "p", "error": 1, "meta": {"content": "x"}, "meta": [1e3, null]}\t': (None,) * 6,
     "{}": (None,) * 6,
     '{"update_date": ""}': "bad_time",
@@ -87,4 +89,5 @@ def test_a_rerun_completes_a_load_that_stopped_between_its_tables(spark, tmp_pat
     with monkeypatch.context() as patch:
         patch.setattr(AppendTable, "append", lambda self, *args: "verdict" in self.schema.names or append(self, *args))
         assert ingest_csv_lines(feed, str(tmp_path)).outcomes().count() == 1
-    assert rows_of(ingest_csv_lines(feed, str(tmp_path)).outcomes(), "line_id", "verdict") == [(0, "ok"), (1, "malformed")]
+    outcomes = ingest_csv_lines(feed, str(tmp_path)).outcomes()
+    assert rows_of(outcomes, "line_id", "verdict") == [(0, "ok"), (1, "malformed")]

@@ -22,7 +22,8 @@ def january(day):
 
 
 def test_a_load_sets_aside_what_it_cannot_use(spark, tmp_path):
-    log = log_of(spark, history("p", "t0 t1") + history("ten chars!", "t0") + history("ten chars! ", "t0") + history(None, "B"))
+    long_ids = history("ten chars!", "t0") + history("ten chars! ", "t0")
+    log = log_of(spark, history("p", "t0 t1") + long_ids + history(None, "B"))
     calendar = office_hours(spark).union(table(spark, CALENDAR, [(january(1), 22, 6)]))
     tables = load_kpi_fact(log, calendar, str(tmp_path), RUN_DATE, id_width=10)
     assert rows_of(tables.fact.read(), "process_id", "kpi_t1_t0") == [("p", 10), ("ten chars!", None)]
@@ -61,7 +62,7 @@ def test_a_backfill_replaces_only_its_dates_and_can_resume(spark, tmp_path):
 
 
 def test_a_refresh_rewrites_only_processes_with_new_rows(spark, tmp_path):
-    late = [event("split", "01 10:15", "N", inserted="05 00:00"), event("future", "01 10:00", "t0", inserted="09 00:00")]
+    late = [event("split", "01 10:15", "N", inserted="05 00:00"), event("next", "01 10:00", "t0", inserted="09 00:00")]
     log = log_of(spark, history("quiet", "t0 B B t1") + history("split", "t0 B B t1") + late)
     for day in (5, 9, 9, 7):
         fact = CurrentFact(spark, str(tmp_path))
@@ -75,8 +76,8 @@ def test_a_refresh_rewrites_only_processes_with_new_rows(spark, tmp_path):
 
 def test_restating_corrections_equals_a_full_load_and_can_be_repeated(spark, tmp_path):
     log, calendar = log_of(spark, [row for name in "abc" for row in history(name, "t0 t1")]), office_hours(spark)
-    changes = [("I", *event("a", "01 10:04", "t1")), ("I", *event("new", "01 10:00", "N")), ("?", *history("c", "t0")[0])]
-    changes += [("D", *row) for row in history("b", "t0 t1")]
+    changes = [("I", *event("a", "01 10:04", "t1")), ("I", *event("new", "01 10:00", "N"))]
+    changes += [("D", *row) for row in history("b", "t0 t1")] + [("?", *row) for row in history("c", "t0")]
     changes = table(spark, CHANGES, [(number, *change) for number, change in enumerate(changes)])
     fact = CurrentFact(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -96,7 +97,8 @@ def test_a_calendar_revision_restates_the_spans_that_touch_it(spark, tmp_path):
     revisions = table(spark, CALENDAR_REVISIONS, [(january(2), 1, 9, 10)])
     fact = CurrentFact(spark, str(tmp_path))
     fact.load(log, office_hours(spark), january(20))
-    assert rows_of(fact.restate_calendar(log, office_hours(spark), revisions, RUN_DATE)) == [("across", "kpi_t1_t0", 960, 540)]
+    moved = fact.restate_calendar(log, office_hours(spark), revisions, RUN_DATE)
+    assert rows_of(moved) == [("across", "kpi_t1_t0", 960, 540)]
     assert rows_of(fact.read(), "process_id", "t0", "kpi_t1_t0", "insert_date") == [
         ("across", at("01 10:00"), 540, RUN_DATE),
         ("before", at("01 10:00"), 10, january(20)),

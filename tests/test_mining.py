@@ -67,7 +67,8 @@ def test_matched_steps_are_the_longest_increasing_subsequence(any_spark):
 def test_chains_of_any_length_reach_their_root_and_circles_never_do(any_spark):
     links = {f"c{n}": f"c{n - 1}" for n in range(70)} | {f"ring{n}": f"ring{(n + 1) % 3}" for n in range(3)}
     links |= {f"fan{n}": "c40" for n in range(30)} | {"self": "self", "doomed": "ring0", "alone": None}
-    expected = {f"c{n}": ("c0", n) for n in range(70)} | {f"fan{n}": ("c0", 41) for n in range(30)} | {"alone": ("alone", 0)}
+    expected = {f"c{n}": ("c0", n) for n in range(70)} | {f"fan{n}": ("c0", 41) for n in range(30)}
+    expected["alone"] = ("alone", 0)
     roots = find_roots(table(any_spark, declare(process_id=TEXT, previous_process_id=TEXT), links.items()))
     assert rows_of(roots) == sorted((name, *expected.get(name, (None, None))) for name in links)
 
@@ -106,7 +107,7 @@ def test_planted_oddities_score_highest_for_the_right_reasons(spark):
 
 
 def test_awkward_histories_are_all_modelled_and_scored(strained, awkward_dir):
-    counts = run_sql(awkward_dir, f"with {STAYS} select process_id, count(*) as stays from stays group by all order by all")
+    counts = run_sql(awkward_dir, f"with {STAYS} select process_id, count(*) from stays group by all order by all")
     counts = [tuple(row.values()) for row in counts.to_pylist()]
     scored = mining.score_unusual_histories(strained, awkward_dir).where("unusual_score between 0 and 100")
     assert rows_of(scored, "process_id", "stay_count") == counts

@@ -5,20 +5,19 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from netclock.definitions import KPI_NAMES
 from netclock.mining.stays import find_stays
-from netclock.models import durations, forecast, next_status
+from netclock.models import durations, forecast, next_status, profiles
 from netclock.operators.kpis import measure_kpis
 from netclock.plans import models, reports
 from netclock.plans.common_sql import HISTORY, KPIS
 from netclock.plans.inputs import Inputs
 from netclock.plans.mining_sql import STAYS
 from netclock.reports.distributions import with_traits
-from netclock.sources.schemas import DAY, LONG, TEXT, TRAITS, declare
+from netclock.sources.schemas import DAY, INT, LONG, TEXT, TIME, TRAITS, declare
 from tests.building import history, log_of, office_hours, rows_of, table
 from tests.comparing import run_sql
 
@@ -52,7 +51,8 @@ def test_remaining_minutes_beat_the_median(spark, medium_dir, processes):
     scored = models.predict_remaining_minutes(spark, medium_dir).toPandas()
     assert scored["predicted_minutes"].between(0, 1e9).all()
     known = scored.dropna().sort_values("process_id")
-    assert list(known["actual_minutes"]) == list(processes.query("t1 >= @CUTOFF").sort_values("process_id")["remaining"])
+    finished = processes.query("t1 >= @CUTOFF").sort_values("process_id")
+    assert list(known["actual_minutes"]) == list(finished["remaining"])
 
     actual, median = np.log1p(known["actual_minutes"]), processes.query("t3 < @CUTOFF")["remaining"].median()
     assert (np.log1p(known["predicted_minutes"]) - actual).abs().mean() < (np.log1p(median) - actual).abs().mean()
@@ -60,7 +60,10 @@ def test_remaining_minutes_beat_the_median(spark, medium_dir, processes):
 
 @pytest.mark.parametrize(
     ("train", "predict"),
-    [(durations.train_breach_model, durations.predict_breaches), (durations.train_remaining_model, durations.predict_remaining)],
+    [
+        (durations.train_breach_model, durations.predict_breaches),
+        (durations.train_remaining_model, durations.predict_remaining),
+    ],
 )
 def test_outcomes_after_the_cut_off_do_not_reach_the_predictions(spark, awkward_dir, train, predict):
     inputs = Inputs(spark, awkward_dir)
@@ -70,6 +73,36 @@ def test_outcomes_after_the_cut_off_do_not_reach_the_predictions(spark, awkward_
     assert first and first == pytest.approx(second, rel=1e-9)
 
 
+def made_up_processes(spark, count):
+    """Slow and quick processes that finished in June, and four more that start after the cut-off."""
+    june, november = [datetime(2023, 6, 1)] * 3, [datetime(2023, 11, 2)] * 2
+    rows = [(f"s{n}", *june, 60, 5_000 + n, None, "slow") for n in range(count)]
+    rows += [(f"q{n}", *june, 60, 100 + n, "", None) for n in range(count)]
+    rows += [("unmeasured", None, *june[1:]), ("reversed", *november, june[0], 60, None, "", "unseen")]
+    rows += [("slow", *november, None, 60, None, None, "slow"), ("quick", *november, None, 60, None, "", None)]
+    times = dict.fromkeys(["t0", "t1", "t3"], TIME)
+    schema = declare(process_id=TEXT, **times, kpi_t1_t0=INT, kpi_t3_t0=INT, **dict.fromkeys(TRAITS, TEXT))
+    return table(spark, schema, [*rows, ("just started", november[0])])
+
+
+def test_a_planted_slow_product_is_learnt(spark):
+    made_up = made_up_processes(spark, 60)
+    chances = durations.predict_breaches(made_up, CUTOFF, durations.train_breach_model(made_up, CUTOFF))
+    chances = dict(rows_of(chances, "process_id", "breach_probability"))
+    assert chances["quick"] < 0.2 < chances["reversed"] < 0.8 < chances["slow"] and len(chances) == 4
+
+    minutes = durations.predict_remaining(made_up, CUTOFF, durations.train_remaining_model(made_up, CUTOFF))
+    minutes = dict(rows_of(minutes.where("actual_minutes is null"), "process_id", "predicted_minutes"))
+    assert minutes["quick"] < 100 < minutes["reversed"] < 4_000 < minutes["slow"] and len(minutes) == 3
+
+
+def test_without_any_history_predictions_fall_back_on_the_targets(spark):
+    made_up = made_up_processes(spark, 0)
+    chances = durations.predict_breaches(made_up, CUTOFF, durations.train_breach_model(made_up, CUTOFF))
+    minutes = durations.predict_remaining(made_up, CUTOFF, durations.train_remaining_model(made_up, CUTOFF))
+    assert [row[-1] for row in rows_of(chances) + rows_of(minutes)] == pytest.approx([0.5] * 4 + [1_200] * 3)
+
+
 def test_the_next_status_beats_the_commonest_successor(spark, medium_dir):
     stays = run_sql(medium_dir, f"with {STAYS} from stays").to_pandas()
     training = stays[stays["stay_end"] < CUTOFF].dropna()
@@ -77,15 +110,17 @@ def test_the_next_status_beats_the_commonest_successor(spark, medium_dir):
     assert len(scored) == (stays["stay_start"] >= CUTOFF).sum()
     assert scored["predicted_status"].isin(training["next_status"]).all()
 
-    known, commonest = scored.dropna(), training.groupby("process_status")["next_status"].agg(lambda seen: seen.mode()[0])
+    known = scored.dropna()
+    commonest = training.groupby("process_status")["next_status"].agg(lambda seen: seen.mode()[0])
     plain_hits = (known["process_status"].map(commonest) == known["next_status"]).sum()
     assert (known["predicted_status"] == known["next_status"]).sum() > plain_hits
 
 
 def test_a_block_is_expected_to_return_to_what_it_interrupted(any_spark):
     log = [row for n in range(30) for kinds in ("t0 B t0", "t1 B t1") for row in history(f"{kinds} {n}", kinds)]
-    stays, cutoff = find_stays(log_of(any_spark, log + history("new", "t1 B t5", "03 10:00"))).checkpoint(), date(2024, 1, 2)
-    predicted = next_status.predict_next_status(stays, cutoff, next_status.train_next_status(stays, cutoff).checkpoint())
+    stays = find_stays(log_of(any_spark, log + history("new", "t1 B t5", "03 10:00"))).checkpoint()
+    rules = next_status.train_next_status(stays, date(2024, 1, 2)).checkpoint()
+    predicted = next_status.predict_next_status(stays, date(2024, 1, 2), rules)
     assert rows_of(predicted, "process_status", "predicted_status") == [
         ("BLOCK", "STATUS_2"),
         ("STATUS_2", "BLOCK"),
@@ -118,17 +153,29 @@ def test_profiles_are_settled_and_tighter_than_equal_groups(spark, medium_dir, p
     assert ((points - means[clusters]) ** 2).sum() <= equal_groups
 
 
+@pytest.mark.parametrize("distinct_points", [0, 1, 3])
+def test_equal_points_share_a_profile_even_when_there_are_few(spark, distinct_points):
+    rows = [(f"p{point} {copy}", *[10**point] * 4) for point in range(distinct_points) for copy in range(20)]
+    fact = table(spark, declare(process_id=TEXT, **dict.fromkeys(KPI_NAMES, INT)), [*rows, ("partial", 1, 2, 3)])
+    described = profiles.describe_profiles(profiles.assign_profiles(fact))
+    typical = rows_of(described, "typical_kpi_t3_t0", "process_count")
+    assert typical == [(pytest.approx(10**point), 20) for point in range(distinct_points)]
+
+
 def test_the_forecast_beats_the_yearly_mean(spark, medium_dir):
     starts = run_sql(
         medium_dir,
         f"""with {HISTORY}
-            select site, count(*) filter (year(t0) = 2023) / 365 as flat, count(*) filter (strftime(t0, '%Y%m') = '202401') as total
-            from milestones join process_registry using (process_id) where site is not null group by site having flat > 0""",
+            select site, count(*) filter (year(t0) = 2023) / 365 as flat,
+                   count(*) filter (strftime(t0, '%Y%m') = '202401') as total
+            from milestones join process_registry using (process_id)
+            where site is not null group by site having flat > 0""",
     ).to_pandas()
     days = models.forecast_daily_starts(spark, medium_dir).toPandas().merge(starts, on="site", how="outer")
     assert len(days) == 31 * len(starts) and days["actual_starts"].sum() == starts["total"].sum()
     assert days["forecast_starts"].between(0, 1e9).all()
-    assert (days["forecast_starts"] - days["actual_starts"]).abs().mean() < (days["flat"] - days["actual_starts"]).abs().mean()
+    errors = days[["forecast_starts", "flat"]].sub(days["actual_starts"], axis=0).abs().mean()
+    assert errors["forecast_starts"] < errors["flat"]
 
 
 def test_the_forecast_follows_the_calendar_and_not_the_actual_starts(spark):
@@ -145,7 +192,8 @@ def test_approximate_percentiles_lie_near_their_positions(spark, request, folder
     groups = run_sql(
         data_dir,
         f"""with {KPIS}
-            select kpi_name, date_trunc('month', span_end)::date as month, list(net_minutes order by net_minutes) as minutes
+            select kpi_name, date_trunc('month', span_end)::date as month,
+                   list(net_minutes order by net_minutes) as minutes
             from kpi_values group by kpi_name, rollup (month)""",
     )
     groups = {(group["kpi_name"], group["month"]): group["minutes"] for group in groups.to_pylist()}
@@ -154,4 +202,5 @@ def test_approximate_percentiles_lie_near_their_positions(spark, request, folder
     for kpi_name, month, level, count, estimate in estimates:
         minutes = groups[kpi_name, month]
         positions = [position for position, value in enumerate(minutes, start=1) if value == estimate]
-        assert count == len(minutes) and min(abs(position - level * count / 100) for position in positions) <= count / 100 + 1
+        assert count == len(minutes)
+        assert min(abs(position - level * count / 100) for position in positions) <= count / 100 + 1

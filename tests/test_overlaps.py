@@ -28,12 +28,11 @@ def test_matches_every_pair_compared_directly(any_spark, keep_unmatched):
     left, right = periods(dice, 220) + [("hot", 500, 600)] * 2, periods(dice, 220)
     expected = []
     for key, a, b in left:
-        partners = [(c, d) for k, c, d in right if None not in (key, a, b, c, d) and k == key and c < d and a < d and c < b]
+        partners = [(c, d) for k, c, d in right if k == key and None not in (k, a, b, c, d) and max(a, c) < d and c < b]
         expected += [(key, a, b, *partner) for partner in partners or [(None, None)] * keep_unmatched]
 
-    joined = overlap_join(
-        table(any_spark, LEFT, left), table(any_spark, RIGHT, right), ("a", "b"), ("c", "d"), keep_unmatched=keep_unmatched
-    )
+    sides = table(any_spark, LEFT, left), table(any_spark, RIGHT, right)
+    joined = overlap_join(*sides, ("a", "b"), ("c", "d"), keep_unmatched=keep_unmatched)
     assert sorted(rows_of(joined), key=str) == sorted(expected, key=str)
 
 

@@ -44,7 +44,7 @@ def plan_of(rows, capsys):
 def test_no_slice_is_large_whatever_the_hot_rows_look_like(session, hot_key, hot_position):
     rows = one_third_hot(session, hot_key, hot_position)
     slices = Slices.of(rows, "position")
-    sliced = slices.assign(slices.fold_copies(rows, "position"), "position")
+    sliced = slices.fold_and_assign(rows, "position")
     assert largest_group(sliced, *slices.partition) < 3_000
     assert sliced.agg(F.sum("copies")).first()[0] == 60_000
 
@@ -54,7 +54,8 @@ def test_running_totals_carry_across_few_cuts_or_thousands(session, slice_rows):
     session.conf.set(SLICE_ROWS, slice_rows)
     rows = one_third_hot(session)
     slices = Slices.of(rows, "position")
-    running = slices.preceding(slices.assign(rows, "position"), ["position"], sums={"n": "1"}, maxima={"last": "position"})
+    sliced = slices.assign(rows, "position")
+    running = slices.preceding(sliced, ["position"], sums={"n": "1"}, maxima={"last": "position"})
     wrong = running.where("process_id = 'hot' and (n * 3 != position or coalesce(last, -3) != position - 3)")
     assert slices.any_cut and wrong.isEmpty() and running.count() == 60_000
 
@@ -76,11 +77,13 @@ def test_lanes_spread_even_exact_copies(session):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_joins_the_same(strained, how):
     rows = one_third_hot(strained).limit(300)
-    lookup = rows.select("process_id").distinct().where("process_id not like '1%'").withColumn("size", F.length("process_id"))
+    lookup = rows.selectExpr("process_id", "length(process_id) as size").distinct().where("process_id not like '1%'")
     assert rows_of(Lookup(lookup).join(rows, how)) == rows_of(rows.join(lookup, "process_id", how))
 
 
-@pytest.mark.parametrize(("row_count", "id_length", "is_broadcast"), [(100, 10, True), (1_000, 10, False), (2, 10_000, False)])
+@pytest.mark.parametrize(
+    ("row_count", "id_length", "is_broadcast"), [(100, 10, True), (1_000, 10, False), (2, 10_000, False)]
+)
 def test_only_a_lookup_measured_as_small_is_broadcast(session, capsys, row_count, id_length, is_broadcast):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10KB")
     ids = session.range(10**4).selectExpr("id", f"lpad(string(id), {id_length}, '0') as process_id")
@@ -104,7 +107,8 @@ def test_the_kpis_take_one_narrow_scan_and_one_shuffle_of_the_log(spark, small_d
 
 
 @pytest.mark.parametrize(
-    "plan", [spans.net_working_minutes, spans.join_overlapping_blocks, spans.join_contained_ranges, reports.outage_impact]
+    "plan",
+    [spans.net_working_minutes, spans.join_overlapping_blocks, spans.join_contained_ranges, reports.outage_impact],
 )
 def test_range_conditions_never_become_nested_loops(any_spark, awkward_dir, plan, capsys):
     assert not re.search("NestedLoop|Cartesian|Python|Pandas", plan_of(plan(any_spark, awkward_dir), capsys))

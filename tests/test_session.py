@@ -11,7 +11,10 @@ from netclock.session import pin, scratch_folder, shared_folder, together
 
 
 def session_without_a_shared_folder(master):
-    return Mock(**{"conf.get.return_value": None, "sparkContext.master": master, "sparkContext.getCheckpointDir.return_value": None})
+    session = Mock()
+    session.sparkContext.master = master
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    return session
 
 
 def test_pins_and_scratch_tables_go_to_the_shared_folder(spark):

@@ -95,7 +95,8 @@ def test_an_older_event_never_overwrites_the_current_status(spark, inbox, folder
     drain_with_a_crash(job, inbox.receive(history("p", "t0 B")))
     drain_with_a_crash(job, inbox.receive([event("p", "01 09:00", "t0")]))
     state = job.drain(inbox.receive([event("p", "01 10:10", "A"), event("p", None, "N")]))
-    assert rows_of(state, "last_event_at", "last_status", "t0", "row_count") == [(at("01 10:10"), "BLOCK", at("01 09:00"), 4)]
+    assert rows_of(state, "last_event_at", "last_status") == [(at("01 10:10"), "BLOCK")]
+    assert rows_of(state, "t0", "row_count") == [(at("01 09:00"), 4)]
 
 
 def test_an_event_counts_once_however_late_its_copy_arrives(spark, inbox, folder):
@@ -120,7 +121,7 @@ def test_messages_are_stored_once(spark, tmp_path, folder):
     # The cut-off message is made up for this test.
     drain_with_a_crash(job, feed.receive([(1, "json", '{"process_id": "p"}'), (2, "json", '{"proc'), (3, "csv", "")]))
     outcomes = job.drain(feed.receive([(4, "json", '{"process_id": "p"}')]))
-    assert rows_of(outcomes, "line_id", "verdict", "process_id") == [(1, "ok", "p"), (2, "malformed", None), (4, "ok", "p")]
+    assert [row[:3] for row in rows_of(outcomes)] == [(1, "ok", "p"), (2, "malformed", None), (4, "ok", "p")]
     assert rows_of(job.tables.quarantine.read(), "line_text") == [('{"proc',)]
 
 
@@ -128,5 +129,6 @@ def test_messages_are_stored_once(spark, tmp_path, folder):
 def test_a_replay_delivers_every_row_in_several_batches(spark, folder, partitions):
     sizes = []
     writer = replay(spark.range(100, numPartitions=partitions)).writeStream.option("checkpointLocation", folder)
-    writer.foreachBatch(lambda batch, _: sizes.append(batch.count())).trigger(availableNow=True).start().awaitTermination()
+    writer = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.trigger(availableNow=True).start().awaitTermination()
     assert (len(sizes), sum(sizes)) == (3, 100)

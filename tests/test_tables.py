@@ -71,6 +71,16 @@ def test_a_bucketed_table_keeps_the_definition_it_was_created_with(spark, tmp_pa
         BucketedTable(spark, str(tmp_path), PAIRS, ["value"])
 
 
+@pytest.mark.parametrize("row", [(None, 1), ("a", 0)])
+def test_a_row_that_breaks_the_stored_constraints_fails_its_load(spark, tmp_path, row):
+    schema = declare(("name",), name=TEXT, value=LONG)
+    BucketedTable(spark, str(tmp_path), schema, ["name"], check="value > 0")
+    reopened = BucketedTable(spark, str(tmp_path), schema, ["name"])
+    with pytest.raises(PySparkException, match="breaks its constraints"):
+        reopened.append(table(spark, schema, [("fine", 1), row]))
+    assert reopened.read().isEmpty()
+
+
 @pytest.mark.parametrize("max_upserts", [1, 16])
 def test_upserts_replace_and_remove_rows_with_or_without_new_full_copies(spark, tmp_path, max_upserts):
     stored = KeyedTable(spark, str(tmp_path), PAIRS, ["name"], max_upserts)

@@ -94,7 +94,8 @@ def test_estimated_active_processes_are_close_to_the_true_counts(spark, request,
     exact = run_sql(
         data_dir,
         """select grain, date_trunc(grain, event_datetime)::date as period_start, count(*) as row_count,
-                  count(distinct process_id) as active, count(distinct process_id) filter (process_status = 'BLOCK') as blocked
+                  count(distinct process_id) as active,
+                  count(distinct process_id) filter (process_status = 'BLOCK') as blocked
            from process_tracking, unnest(['day', 'week', 'month']) grains (grain)
            where process_id is not null and event_datetime is not null group by all order by all""",
     )
