@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from netclock.definitions import KPI_T3_T0, Kpi
 from netclock.functions.time import to_minutes
 from netclock.operators.clock import WorkingClock
-from netclock.operators.milestones import milestone_events, milestone_readings
+from netclock.operators.milestones import read_milestones
 from netclock.operators.salting import Lookup
 from netclock.session import pin
 
@@ -68,9 +68,8 @@ def time_since_first_attempt(
 
     Blocks are not deducted, since they belong to single attempts.
     """
-    start, end, milestones = kpi.start.name, kpi.end.name, (kpi.start, kpi.end)
-    events = clock.read(milestone_events(log, milestones), reading="event_datetime")
-    reached = pin(milestone_readings(events, "reading", milestones=milestones))
+    start, end = kpi.start.name, kpi.end.name
+    reached = pin(read_milestones(log, clock, [kpi.start, kpi.end]))
     starts = reached.selectExpr("process_id as root_process_id", start, f"{start}_reading")
     chains = Lookup(starts, ["root_process_id"], stored=True).join(pin(find_roots(registry)), "left")
     return chains.join(reached.select("process_id", end, f"{end}_reading"), "process_id", "left").select(

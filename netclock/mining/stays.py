@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netclock.definitions import T5
-from netclock.functions.time import MINUTE_US, micros_between
+from netclock.functions.time import HOUR_US, MINUTE_US, micros_between
 from netclock.operators.clock import WorkingClock
 from netclock.operators.equations import solve
 from netclock.operators.events import timed_events
+from netclock.operators.ledger import clip_to_spans
+from netclock.operators.milestones import read_milestones
 from netclock.operators.runs import collapse_runs
 from netclock.operators.slices import Slices
 from netclock.session import pin
@@ -40,9 +42,9 @@ def find_stays(log: DataFrame, numbered: bool = False) -> DataFrame:
 
 
 def timed_stays(log: DataFrame, clock: WorkingClock) -> DataFrame:
-    """``find_stays`` with the ``working_us`` of each."""
+    """``find_stays`` with the clock's readings ``opened`` and ``closed``, and the ``working_us`` between them."""
     stays = clock.read(find_stays(log), opened="stay_start", closed="stay_end")
-    return stays.selectExpr("* except (opened, closed)", "closed - opened as working_us")
+    return stays.selectExpr("*", "closed - opened as working_us")
 
 
 def time_in_status(stays: DataFrame) -> DataFrame:
@@ -54,6 +56,24 @@ def time_in_status(stays: DataFrame) -> DataFrame:
     )
 
 
+def kpi_time_by_status(log: DataFrame, clock: WorkingClock) -> DataFrame:
+    """Per KPI, the working hours that its measured spans spent in each status, and their share of all.
+
+    Nothing is deducted: being blocked is one of the statuses.
+    """
+    reached, slices = read_milestones(log, clock), Slices.of(log, "event_datetime")
+    totals = (
+        clip_to_spans(timed_stays(log, clock), "stay_start", "stay_end", reached, slices)
+        .where("opened < closed")
+        .groupBy("kpi_name", "process_status")
+        .agg(
+            F.count_distinct("process_id").alias("span_count"),
+            F.expr(f"sum((closed - opened) / {HOUR_US}) as working_hours"),
+        )
+    )
+    return totals.selectExpr("*", "working_hours / sum(working_hours) over (partition by kpi_name) as time_share")
+
+
 def status_transitions(stays: DataFrame) -> DataFrame:
     """How often each status follows each other one in ``timed_stays``, and after how much working time."""
     transitions = (

@@ -13,7 +13,7 @@ from netclock.operators.blocks import find_blocks
 from netclock.operators.clock import WorkingClock
 from netclock.operators.events import happened_before, latest_event, timed_events
 from netclock.operators.kpis import kpi_values_as_of
-from netclock.operators.milestones import milestone_events, milestone_readings, per_kpi, span_bounds
+from netclock.operators.milestones import per_kpi, read_milestones, span_bounds
 from netclock.operators.slices import Slices
 
 
@@ -23,15 +23,13 @@ def due_times(log: DataFrame, clock: WorkingClock, kpis: Sequence[Kpi] = KPIS) -
     ``due_at`` is null if the calendar runs out first. Start milestones must not have the blocked status.
     """
     slices = Slices.of(log, "event_datetime")
-    milestones = milestones_of(kpis)
-    events = clock.read(milestone_events(log, milestones), reading="event_datetime")
 
     def fields(kpi: Kpi) -> dict:
         allowance = f"{kpi.target_minutes * MINUTE_US}L"
         return {**span_bounds(kpi), "reading": f"{kpi.start.name}_reading", "allowance": allowance}
 
     starts = (
-        milestone_readings(events, "reading", milestones=milestones)
+        read_milestones(log, clock, milestones_of(kpis))
         .select("process_id", per_kpi(fields, kpis))
         .where("span_start is not null")
         .selectExpr("*", "span_start as at")

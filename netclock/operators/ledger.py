@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from netclock.definitions import KPIS, Kpi, milestones_of
 from netclock.operators.blocks import find_blocks
 from netclock.operators.clock import WorkingClock
-from netclock.operators.milestones import milestone_events, milestone_readings, per_kpi, span_bounds
+from netclock.operators.milestones import per_kpi, read_milestones, span_bounds
 from netclock.operators.periods import BLOCK_COLUMNS, usable_blocks
 from netclock.operators.slices import Slices
 from netclock.session import pin
@@ -22,39 +23,31 @@ def span_ledger(
 
     ``opened`` and ``closed`` are the clock's readings at the row's own bounds, within the span. The
     span's net time is its own row less its block rows. Every row also has the span's ``process_id``,
-    ``kpi_name``, ``span_start``, ``span_end`` and first reading ``span_opened``.
+    ``kpi_name``, ``span_start``, ``span_end`` and their readings ``span_opened`` and ``span_closed``.
     """
     slices = slices or Slices.of(log, "event_datetime")
-    milestones = milestones_of(kpis)
-    events = clock.read(milestone_events(log, milestones), reading="event_datetime")
-    reached = pin(milestone_readings(events, "reading", milestones=milestones))
-
-    def fields(kpi: Kpi) -> dict:
-        readings = {"span_opened": f"{kpi.start.name}_reading", "span_closed": f"{kpi.end.name}_reading"}
-        return span_bounds(kpi) | readings
-
-    each_span = per_kpi(fields, kpis)
-    span = ["process_id", "kpi_name", "span_start", "span_end", "span_opened"]
-    spans = (
-        reached.select("process_id", each_span)
-        .where("span_start <= span_end")
-        .selectExpr(*span, "false as is_block", "span_opened as opened", "span_closed as closed")
+    reached = pin(read_milestones(log, clock, milestones_of(kpis)))
+    spans = _measured_spans(reached, ["process_id"], kpis).selectExpr(
+        "*", "false as is_block", "span_opened as opened", "span_closed as closed"
     )
     blocks = clock.read(find_blocks(log, slices), opened="start_blocking", closed="end_blocking")
-    inside = (
-        slices.assign(blocks, "start_blocking")
-        .join(slices.spread(reached), slices.partition)
-        .select(*blocks.columns, each_span)
-        .where("greatest(span_start, start_blocking) < least(span_end, end_blocking) and span_start < span_end")
-        .selectExpr(
-            *span,
-            "true as is_block",
-            "greatest(opened, span_opened) as opened",
-            "least(closed, span_closed) as closed",
-            "start_blocking",
-        )
+    inside = clip_to_spans(blocks, "start_blocking", "end_blocking", reached, slices, kpis)
+    return spans.unionByName(inside.selectExpr("*", "true as is_block"), allowMissingColumns=True)
+
+
+def clip_to_spans(
+    periods: DataFrame, start: str, end: str, reached: DataFrame, slices: Slices, kpis: Sequence[Kpi] = KPIS
+) -> DataFrame:
+    """Each period once per measured span of its process that it shares time with, its readings cut to the span.
+
+    ``periods`` have the readings ``opened`` and ``closed``, and ``reached`` comes from ``read_milestones``.
+    """
+    joined = slices.assign(periods, start).join(slices.spread(reached), slices.partition)
+    return (
+        _measured_spans(joined, periods.columns, kpis)
+        .where(f"greatest(span_start, {start}) < least(span_end, {end})")
+        .withColumns({"opened": F.greatest("opened", "span_opened"), "closed": F.least("closed", "span_closed")})
     )
-    return spans.unionByName(inside, allowMissingColumns=True)
 
 
 def blocks_and_holds(log: DataFrame, holds: DataFrame) -> tuple[DataFrame, Slices]:
@@ -64,3 +57,11 @@ def blocks_and_holds(log: DataFrame, holds: DataFrame) -> tuple[DataFrame, Slice
     periods = blocks.union(usable_blocks(holds).selectExpr(*BLOCK_COLUMNS, "true as is_hold"))
     slices = Slices.of(periods, *order)
     return slices.fold_and_assign(periods, *order), slices
+
+
+def _measured_spans(reached: DataFrame, keep: Sequence[str], kpis: Sequence[Kpi]) -> DataFrame:
+    def fields(kpi: Kpi) -> dict:
+        readings = {"span_opened": f"{kpi.start.name}_reading", "span_closed": f"{kpi.end.name}_reading"}
+        return span_bounds(kpi) | readings
+
+    return reached.select(*keep, per_kpi(fields, kpis)).where("span_start <= span_end")

@@ -48,6 +48,12 @@ def milestone_readings(events: DataFrame, *readings: str, milestones: Sequence[M
     return events.groupBy("process_id").agg(*times, *values)
 
 
+def read_milestones(log: DataFrame, clock: WorkingClock, milestones: Sequence[Milestone] = MILESTONES) -> DataFrame:
+    """Each process that reached any milestone, with every milestone ``m`` and the clock's ``m_reading`` then."""
+    events = clock.read(milestone_events(log, milestones), reading="event_datetime")
+    return milestone_readings(events, "reading", milestones=milestones)
+
+
 def locate_milestones(log: DataFrame, clock: WorkingClock, milestones: Sequence[Milestone] = MILESTONES) -> DataFrame:
     """One row per milestone reached, with the working range that holds it; null in off hours."""
     reached = (

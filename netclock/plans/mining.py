@@ -16,6 +16,12 @@ def time_in_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.time_in_status(_stays(Inputs(spark, data_dir)))
 
 
+def kpi_time_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which statuses the working time of each KPI is spent, to show where shortening it would pay."""
+    inputs = Inputs(spark, data_dir)
+    return stays.kpi_time_by_status(inputs.log, inputs.clock)
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which status follows which, how often and after how much working time."""
     return stays.status_transitions(_stays(Inputs(spark, data_dir)))

@@ -24,6 +24,17 @@ select process_id, process_status, count(*) as stay_count,
        sum({micros("stay_start", "stay_end")})::bigint as elapsed_us, sum(working_us)::bigint as working_us
 from stays group by process_id, process_status"""
 
+KPI_TIME_BY_STATUS = f"""
+with {STAYS}, {HISTORY},
+parts as (
+    select kpi_name, process_status, process_id,
+           {working("greatest(span_start, stay_start)", "least(span_end, stay_end)")} as amount
+    from spans join stays using (process_id) where span_start < span_end
+)
+select kpi_name, process_status, count(distinct process_id) as span_count, sum(amount) / 3600000000 as working_hours,
+       sum(amount) / sum(sum(amount)) over (partition by kpi_name) as time_share
+from parts where amount > 0 group by kpi_name, process_status"""
+
 STATUS_TRANSITIONS = f"""
 with {STAYS}
 select process_status as from_status, next_status as to_status, count(*) as transition_count,

@@ -79,6 +79,11 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.arrival_profile(Inputs(spark, data_dir).log)
 
 
+def kpi_settling_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For how many days after a span ends late rows can still move its KPI."""
+    return traffic.settling_profile(Inputs(spark, data_dir).log)
+
+
 def approx_active_processes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct active and blocked processes per day, week and month, estimated from stored daily sketches."""
     sketches = publish(traffic.daily_sketches(Inputs(spark, data_dir).log), scratch_folder(spark, "sketches"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from netclock.plans.common_sql import HISTORY
+
 _TEXTS, _TIMES = ("process_id", "content", "process_status"), ("event_datetime", "update_date", "insert_date")
 _COLUMNS = ["process_id", "event_datetime", "content", "process_status", "update_date", "insert_date"]
 _FIELD = '("(?:[^"]|"")*"|[^,"]*)'
@@ -128,6 +130,16 @@ from (select *, event_datetime < max(event_datetime) over (partition by process_
       from process_tracking where event_datetime is not null and insert_date is not null)
 group by load_day"""
 
+KPI_SETTLING_PROFILE = f"""
+with {HISTORY},
+settled as (
+    select kpi_name, greatest(max(insert_date)::date - span_end::date, 0)::int as days_to_settle
+    from spans join process_tracking using (process_id)
+    where event_datetime between span_start and span_end group by process_id, kpi_name, span_end
+)
+select kpi_name, days_to_settle, count(*) as span_count, max(share) as settled_share
+from (select *, cume_dist() over (partition by kpi_name order by days_to_settle) as share from settled) group by all"""
+
 APPROX_HEAVY_PROCESSES = """
 select process_id, count(*) as estimated_rows, (sum(count(*)) over ())::bigint as total_rows
 from process_tracking where process_id is not null group by process_id qualify estimated_rows * 200 >= total_rows"""

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netclock.definitions import is_blocked
+from netclock.definitions import Kpi, is_blocked
 from netclock.functions.time import DAY_US, micros_between
 from netclock.operators.events import timed_events
+from netclock.operators.milestones import extract_milestones, milestone_events, per_kpi
+from netclock.operators.quantiles import accumulate, tally
+from netclock.operators.salting import Lookup
 from netclock.operators.slices import Slices
 
 # A sketch has 2^14 registers: at most 16 KiB a day, for a standard error of 0.8%.
@@ -40,6 +43,25 @@ def arrival_profile(log: DataFrame) -> DataFrame:
     )
 
 
+def settling_profile(log: DataFrame) -> DataFrame:
+    """Per KPI, how many days after their end spans received their last row, and the share settled by each day.
+
+    Until then a KPI can still move, so this tells how long a published figure stays provisional.
+    """
+
+    def last_arrival(kpi: Kpi) -> dict:
+        start, end = kpi.start.name, kpi.end.name
+        days_late = f"greatest(datediff(date(insert_date), date({end})), 0)"
+        return {"days_to_settle": f"max(if(event_datetime between {start} and {end}, {days_late}, null))"}
+
+    arrivals = timed_events(log).select("process_id", "event_datetime", "insert_date")
+    events = Lookup(extract_milestones(milestone_events(log))).join(arrivals)
+    spans = events.groupBy("process_id").agg(per_kpi(last_arrival)).where("days_to_settle is not null")
+    return accumulate(tally(spans, ["kpi_name"], "days_to_settle"), ["kpi_name"], "days_to_settle").selectExpr(
+        "kpi_name", "days_to_settle", "frequency as span_count", "up_to / total as settled_share"
+    )
+
+
 def daily_sketches(log: DataFrame) -> DataFrame:
     """Per day, its ``row_count`` and HyperLogLog sketches of its ``active`` and ``blocked`` processes."""
     # Sketches skip empty strings, and the empty id is a process.

@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
+        # The tests run many tiny jobs, which the JVM's optimizing compiler only slows down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "4g",
         "spark.sql.maxPlanStringLength": "100000",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -85,9 +85,10 @@ def test_a_rerun_loads_only_new_lines_but_keeps_repeated_text(spark, tmp_path):
 
 
 def test_a_rerun_completes_a_load_that_stopped_between_its_tables(spark, tmp_path, monkeypatch):
-    feed, append = feed_of(spark, "csv", ["p,,,,,", "broken"]), AppendTable.append
+    feed = feed_of(spark, "csv", ["p,,,,,", "broken"])
     with monkeypatch.context() as patch:
-        patch.setattr(AppendTable, "append", lambda self, *args: "verdict" in self.schema.names or append(self, *args))
+        # Passing over the quarantine leaves the tables as a stop between their two renames would.
+        patch.setattr(AppendTable, "has", lambda table, load_id: "verdict" in table.schema.names)
         assert ingest_csv_lines(feed, str(tmp_path)).outcomes().count() == 1
     outcomes = ingest_csv_lines(feed, str(tmp_path)).outcomes()
     assert rows_of(outcomes, "line_id", "verdict") == [(0, "ok"), (1, "malformed")]
