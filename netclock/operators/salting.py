@@ -12,6 +12,7 @@ from netclock.operators.slices import key_hash, sample_per_slice
 from netclock.session import SLICE_ROWS, broadcast_limit, pin, setting
 
 _FIELD_BYTES = 8
+_MOST_KEYS_PER_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -73,6 +74,8 @@ class Lookup:
         if self.is_small:
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
         lanes = Lanes.of(rows, self.keys)
+        if how in ("inner", "left_semi"):
+            rows = self.possible_matches(rows)
         return join_null_safe(lanes.assign(rows), lanes.spread(self.table), [*self.keys, "lane"], how).drop("lane")
 
     def matching(self, rows: DataFrame) -> DataFrame:
@@ -83,6 +86,22 @@ class Lookup:
         """The rows whose key is not in this table."""
         return self.join(rows, "left_anti")
 
+    def possible_matches(self, rows: DataFrame) -> DataFrame:
+        """The ``matching`` rows and a few others, without a shuffle, by a Bloom filter of the keys.
+
+        The filter is a table of 64-bit words that stays within the broadcast threshold. If that leaves too
+        few bits per key for it to help, all rows are returned.
+        """
+        word_count = min(self.row_count // 4 + 1, broadcast_limit(rows.sparkSession) // (3 * _FIELD_BYTES))
+        if word_count * _MOST_KEYS_PER_WORD <= self.row_count:
+            return rows
+        hashed = f"xxhash64({', '.join(self.keys)})"
+        word_no = F.expr(f"pmod(shiftright({hashed}, 18), {word_count})")
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12)))
+        words = self.table.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_word"))
+        is_set = (word_no == F.col("_word_no")) & (bits.bitwiseAND(F.col("_word")) == bits)
+        return rows.join(F.broadcast(words), is_set, "left_semi")
+
 
 def explode_range(rows: DataFrame, first: str, last: str, name: str, longest: int) -> DataFrame:
     """Repeat each row for every number ``name`` from ``first`` to ``last``, which may not be less.

@@ -28,7 +28,8 @@ def stream_kpi_fact(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 
 def stream_process_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each process's current status and milestones as kept from a stream of the log."""
-    return ProcessState(spark, scratch_folder(spark, "state")).drain(replay(Inputs(spark, data_dir).log))
+    log = Inputs(spark, data_dir).log
+    return ProcessState(spark, scratch_folder(spark, "state"), log.count()).drain(replay(log))
 
 
 def stream_blocked_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,8 @@ def stream_blocked_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct events per hour in a stream of the log, and whether the hour is working time."""
     inputs = Inputs(spark, data_dir)
-    return HourlyActivity(inputs.calendar, scratch_folder(spark, "hourly")).drain(replay(inputs.log))
+    job = HourlyActivity(inputs.calendar, scratch_folder(spark, "hourly"), inputs.log.count())
+    return job.drain(replay(inputs.log))
 
 
 def stream_target_alerts(spark: SparkSession, data_dir: str, now: date = RUN_DATE) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
@@ -25,7 +27,7 @@ DENSE_UNKNOWNS = "spark.netclock.denseUnknowns"
 
 _DEFAULTS = {SLICE_ROWS: 100_000, BROADCAST_ROWS: 500_000, CROWDED_ROWS: 2_048, DENSE_UNKNOWNS: 1_000}
 _CONCURRENT_ACTIONS = 4
-_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_OVERRIDING = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -36,8 +38,6 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Loads and stream batches repeat the same plans, whose generated code outgrows the default cache.
             "spark.sql.codegen.cache.maxEntries": "1000",
@@ -54,6 +54,23 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings for a moment, such as while a stream starts and takes its copy of them."""
+    with _OVERRIDING:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

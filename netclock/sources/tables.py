@@ -62,7 +62,7 @@ class AppendTable:
         return require_columns(rows, self.schema, f"The load for {self.folder.path}")
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        self._conform(rows).write.parquet(path)
+        rows.write.parquet(path)
 
 
 def append_together(loads: Mapping[AppendTable, DataFrame], load_id: str | int | None = None) -> None:
@@ -74,7 +74,7 @@ def append_together(loads: Mapping[AppendTable, DataFrame], load_id: str | int |
         load_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
     with ExitStack() as staged:
         writes = [
-            partial(table._write, rows, staged.enter_context(table._load(load_id).publishing()))
+            partial(table._write, table._conform(rows), staged.enter_context(table._load(load_id).publishing()))
             for table, rows in loads.items()
             if not table.has(load_id)
         ]
@@ -142,16 +142,18 @@ class BucketedTable(AppendTable):
         return declared
 
     def _conform(self, rows: DataFrame) -> DataFrame:
+        bucket = F.hash(*self.keys).cast("long")
+        task = F.pmod(bucket + F.col("lane") if "lane" in rows.columns else bucket, self.buckets).cast("int")
+        return self._checked(super()._conform(rows.repartitionById(self.buckets, task).drop("lane")))
+
+    def _checked(self, rows: DataFrame) -> DataFrame:
         required = [f"{field.name} is not null" for field in self.schema if not field.nullable]
         rule = " and ".join([*required, f"({self.check})"])
         broken = F.raise_error(f"A row for {self.folder.path} breaks its constraints: {rule}")
         first = self.schema.names[0]
-        return super()._conform(rows).withColumn(first, F.when(F.expr(rule), F.col(first)).otherwise(broken))
+        return rows.withColumn(first, F.when(F.expr(rule), F.col(first)).otherwise(broken))
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        bucket = F.hash(*self.keys).cast("long")
-        task = F.pmod(bucket + F.col("lane") if "lane" in rows.columns else bucket, self.buckets).cast("int")
-        rows = self._conform(rows.repartitionById(self.buckets, task).drop("lane"))
         # Spark writes buckets only into a catalog table. This one is external, so its files outlive it.
         name = f"netclock_staging_{uuid.uuid4().hex}"
         rows.write.bucketBy(self.buckets, self.keys).sortBy(self.keys).saveAsTable(name, "parquet", path=path)

@@ -1,7 +1,6 @@
 """Streaming jobs whose results are aggregates that do not depend on the order of arrival.
 
-Their state has a fixed size per key and is never expired. On a cluster, keep it on disk by choosing
-RocksDB in ``spark.sql.streaming.stateStore.providerClass``, as ``build_session`` does.
+Their state has a fixed size per key, but is never expired and so grows with the log.
 """
 
 from __future__ import annotations
@@ -10,28 +9,56 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from netclock.definitions import MILESTONES, is_blocked
 from netclock.functions.time import hour_start
 from netclock.operators.clock import WorkingClock
 from netclock.operators.events import latest_event, timed_events
 from netclock.operators.milestones import earliest
+from netclock.session import overriding
 from netclock.sources.inputs import empty_table
 from netclock.sources.schemas import EVENT_COLUMNS, EVENT_LOG
 from netclock.sources.tables import KeyedTable
 from netclock.streaming.job import StreamJob
 
+_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_PARTITION_ROWS = 20_000_000
+_PARTITION_ROWS_IN_MEMORY = 250_000
+
 
 class AggregateJob(StreamJob):
-    """Upserts into ``current`` the rows of a streaming aggregate that each batch changed."""
+    """Upserts into ``current`` the rows of a streaming aggregate that each batch changed.
+
+    State is laid out for good at the first start: in RocksDB, unless the session has chosen a store, and
+    in as many partitions as the session shuffles into. Given the log's ``expected_rows``, the partitions
+    follow that number instead, and a small state stays in memory, which is faster.
+    """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, key: str):
+    def __init__(self, spark: SparkSession, folder: str, key: str, expected_rows: int | None):
         super().__init__(spark, folder)
+        self.expected_rows = expected_rows
         schema = self.prepare(empty_table(spark, EVENT_LOG)).schema
         self.current = KeyedTable(spark, f"{folder}/current", schema, [key])
 
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        settings = {name: value for name, value in _ON_DISK.items() if self.spark.conf.get(name, None) is None}
+        if self.expected_rows is not None:
+            partitions = max(self.spark.sparkContext.defaultParallelism, self.expected_rows // _PARTITION_ROWS)
+            if self.expected_rows <= partitions * _PARTITION_ROWS_IN_MEMORY:
+                settings = {}
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with overriding(self.spark, settings):
+            return super().start(stream, **trigger)
+
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The aggregate of a log, whether that is a stream or a table."""
@@ -50,8 +77,8 @@ class AggregateJob(StreamJob):
 class ProcessState(AggregateJob):
     """Keeps each process's latest status, milestones and number of rows."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, "process_id")
+    def __init__(self, spark: SparkSession, folder: str, expected_rows: int | None = None):
+        super().__init__(spark, folder, "process_id", expected_rows)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -69,9 +96,9 @@ class ProcessState(AggregateJob):
 class HourlyActivity(AggregateJob):
     """Counts distinct events per clock hour, however far apart their copies arrive, and marks working hours."""
 
-    def __init__(self, calendar: DataFrame, folder: str):
+    def __init__(self, calendar: DataFrame, folder: str, expected_rows: int | None = None):
         self.clock = WorkingClock(calendar)
-        super().__init__(calendar.sparkSession, folder, "hour_start")
+        super().__init__(calendar.sparkSession, folder, "hour_start", expected_rows)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         counts = (

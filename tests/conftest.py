@@ -9,17 +9,23 @@ import pytest
 from netclock.session import BROADCAST_ROWS, CROWDED_ROWS, DENSE_UNKNOWNS, SLICE_ROWS, build_session
 from tests.awkward import write_awkward_tables, write_empty_tables
 
+# The tests run thousands of tiny jobs, for which the JVM's optimizing compiler and many small files only cost time.
+_FOR_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+    "spark.driver.memory": "4g",
+    "spark.default.parallelism": "2",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        **_FOR_TINY_JOBS,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
-        # The tests run many tiny jobs, which the JVM's optimizing compiler only slows down.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.driver.memory": "4g",
-        "spark.sql.maxPlanStringLength": "100000",
-        "spark.sql.ui.retainedExecutions": "10",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

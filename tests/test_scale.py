@@ -91,6 +91,14 @@ def test_only_a_lookup_measured_as_small_is_broadcast(session, capsys, row_count
     assert ("Broadcast" in plan_of(lookup.matching(ids), capsys)) == is_broadcast
 
 
+def test_a_large_lookup_sheds_most_other_rows_before_the_shuffle(session):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10KB")
+    rows = session.range(100_000).selectExpr("id", "nullif(string(id), '0') as process_id")
+    lookup = Lookup(rows.where("id < 2000").drop("id"))
+    assert not lookup.is_small and lookup.possible_matches(rows).count() < 5_000
+    assert rows_of(lookup.matching(rows), "id") == [(number,) for number in range(2_000)]
+
+
 def test_a_long_range_is_expanded_by_several_tasks(session):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     numbers = explode_range(session.range(1), "1L", "50000L", "number", longest=50_000)

@@ -1,4 +1,4 @@
-"""Where intermediate results are kept."""
+"""Where intermediate results are kept, and how the caller's session is treated."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from netclock.session import pin, scratch_folder, shared_folder, together
+from netclock.session import overriding, pin, scratch_folder, shared_folder, together
 
 
 def session_without_a_shared_folder(master):
@@ -38,3 +38,11 @@ def test_actions_run_together_keep_their_order_and_their_errors(spark):
     assert together(spark, spark.range(2).count, spark.range(5).count) == [2, 5]
     with pytest.raises(ZeroDivisionError):
         together(spark, spark.range(2).count, lambda: 1 / 0)
+
+
+def test_overridden_settings_are_restored_even_after_an_error(spark):
+    before = spark.conf.getAll
+    with pytest.raises(KeyError), overriding(spark, {"spark.sql.shuffle.partitions": "3", "made.up": "1"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+        raise KeyError
+    assert spark.conf.getAll == before
