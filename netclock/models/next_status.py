@@ -1,64 +1,59 @@
 """Predicting, as a process enters a status, which one comes next.
 
-The model is a table of the likeliest next status by context. The status before the current one matters
-most after a block, which tends to return to what it interrupted. Counts for that longer context are
-blended with those for the status alone, so it overrides the plain guess only on enough evidence.
+The model is a table of rules. The plain guess for a status is its commonest successor. The status before
+the current one overrides that guess where the evidence is clear, as it is after a block, which tends to
+return to what it interrupted. A status never seen before gets the commonest successor of all.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netclock.functions.time import instant
 from netclock.operators.salting import Lookup
 from netclock.session import pin
 
-# From the most specific context to the least; the last stands in for a status never seen before.
-_CONTEXTS = (("process_status", "previous_status"), ("process_status",), ())
-# The shares for a status alone count as this many stays in the longer context.
-_PRIOR_STAYS = 20
+_STATUS, _STEP = ["process_status"], ["process_status", "previous_status"]
+_COMMONEST = "min(struct(-stays, next_status)).next_status as predicted_status"
+# By how many standard errors a successor must lead the plain guess to override it.
+_CLEAR_LEAD = 2
 
 
 def train_next_status(stays: DataFrame, cutoff: date) -> DataFrame:
-    """The rules learnt from stays left before the cut-off: a ``predicted_status`` per ``context_no`` and context."""
-    longest, plain, _ = _CONTEXTS
+    """The rules learnt from stays left before the cut-off. A rule's ``scope`` is a step, a status or any stay."""
     left = stays.where(F.isnotnull("next_status") & (F.col("stay_end") < instant(cutoff)))
-    counts = pin(left.groupBy(*longest, "next_status").count())
-
-    by_status = counts.groupBy(*plain, "next_status").agg(F.sum("count").alias("weight"))
-    prior = _PRIOR_STAYS * F.col("weight") / F.sum("weight").over(Window.partitionBy(*plain))
-    plain_guesses = _likeliest(by_status, plain)
-    # The plain guess competes in every context, even in one where it was never seen.
-    unseen = counts.select(*longest).distinct().join(plain_guesses, list(plain)).withColumn("count", F.lit(0))
-    blended = (
-        counts.unionByName(unseen.withColumnRenamed("predicted_status", "next_status"))
-        .join(by_status.withColumn("weight", prior), [*plain, "next_status"])
-        .withColumn("weight", F.col("count") + F.col("weight"))
+    counts = pin(left.groupBy(*_STEP, "next_status").agg(F.count("*").alias("stays")))
+    plain = Lookup(_commonest_successor(counts, _STATUS), _STATUS)
+    overrides = (
+        plain.join(counts)
+        .groupBy(*_STEP)
+        .agg(
+            F.expr("sum(if(next_status = predicted_status, stays, 0)) as plain_hits"),
+            F.expr("max(stays) as best_hits"),
+            F.expr(_COMMONEST),
+        )
+        .where(f"best_hits - plain_hits > {_CLEAR_LEAD} * sqrt(best_hits + plain_hits)")
+    )
+    return (
+        overrides.selectExpr("'step' as scope", *_STEP, "predicted_status")
+        .unionByName(plain.table.selectExpr("'status' as scope", "*"), allowMissingColumns=True)
+        .unionByName(_commonest_successor(counts, []).selectExpr("'any' as scope", "*"), allowMissingColumns=True)
     )
-    overall = counts.groupBy("next_status").agg(F.sum("count").alias("weight"))
-
-    rules = _likeliest(blended, longest).withColumn("context_no", F.lit(0))
-    for context_no, guesses in enumerate([plain_guesses, _likeliest(overall, ())], start=1):
-        rules = rules.unionByName(guesses.withColumn("context_no", F.lit(context_no)), allowMissingColumns=True)
-    return rules
 
 
 def predict_next_status(stays: DataFrame, cutoff: date, rules: DataFrame) -> DataFrame:
-    """Add ``predicted_status`` to the stays that begin from the cut-off on, by the most specific rule that fits."""
-    stays = stays.where(F.col("stay_start") >= instant(cutoff))
-    columns, guesses = stays.columns, []
-    for context_no, context in enumerate(_CONTEXTS):
-        guess = f"guess_{context_no}"
-        fitting = rules.where(F.col("context_no") == context_no).selectExpr(*context, f"predicted_status as {guess}")
-        if context:
-            stays = Lookup(fitting, context, stored=True).join(stays, "left")
-        guesses.append(F.col(guess) if context else fitting.scalar())
-    return stays.select(*columns, F.coalesce(*guesses).alias("predicted_status"))
-
-
-def _likeliest(weights: DataFrame, context: tuple[str, ...]) -> DataFrame:
-    best = F.min(F.struct(-F.col("weight"), "next_status"))["next_status"]
-    return weights.groupBy(*context).agg(best.alias("predicted_status"))
+    """Add ``predicted_status`` to the stays that begin from the cut-off on, by the narrowest stored rule that fits."""
+    guessed = stays.where(F.col("stay_start") >= instant(cutoff))
+    for scope, keys in {"step": _STEP, "status": _STATUS}.items():
+        fitting = rules.where(F.col("scope") == scope).selectExpr(*keys, f"predicted_status as by_{scope}")
+        guessed = Lookup(fitting, keys, stored=True).join(guessed, "left")
+    for_any = rules.where("scope = 'any'").select("predicted_status").scalar()
+    return guessed.select(*stays.columns, F.coalesce("by_step", "by_status", for_any).alias("predicted_status"))
+
+
+def _commonest_successor(counts: DataFrame, keys: list[str]) -> DataFrame:
+    totals = counts.groupBy(*keys, "next_status").agg(F.sum("stays").alias("stays"))
+    return totals.groupBy(*keys).agg(F.expr(_COMMONEST))

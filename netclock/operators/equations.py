@@ -15,11 +15,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from netclock.operators.salting import Lookup
 from netclock.session import DENSE_UNKNOWNS, pin, setting
+from netclock.sources.schemas import FLAG, TEXT, declare
 
-TERMS = "unknown string, operand string, is_constant boolean, factor double"
+TERMS = declare(unknown=TEXT, operand=TEXT, is_constant=FLAG, factor=DoubleType())
 _IS_OWN = "(not is_constant and operand = unknown)"
 
 
@@ -53,10 +55,10 @@ def _least_connected(terms: DataFrame, seed: int) -> DataFrame:
     links = terms.where("not is_constant and operand != unknown").selectExpr(
         "stack(2, unknown, operand, operand, unknown) as (unknown, neighbour)"
     )
-    priority = F.struct(F.count("*"), F.xxhash64("unknown", F.lit(seed)), "unknown").alias("priority")
-    priorities = Lookup(links.groupBy("unknown").agg(priority), ["unknown"])
-    rivals = priorities.join(links).groupBy(F.col("neighbour").alias("unknown")).agg(F.min("priority").alias("rival"))
-    beaten = priorities.join(rivals).where("rival < priority")
+    degrees = Lookup(links.groupBy("unknown").agg(F.count("*").alias("degree")), ["unknown"])
+    priority = F.struct("degree", F.xxhash64("unknown", F.lit(seed)).alias("luck"), "unknown")
+    rivals = degrees.join(links).groupBy("neighbour").agg(F.min(priority)).toDF("unknown", "rival")
+    beaten = degrees.join(rivals).where(F.col("rival") < priority)
     return terms.select("unknown").subtract(beaten.select("unknown"))
 
 

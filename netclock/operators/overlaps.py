@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from netclock.operators.salting import Lanes, Lookup, explode_range
 from netclock.operators.slices import Slices
-from netclock.session import CROWDED_ROWS, pin, setting
+from netclock.session import CROWDED_ROWS, SLICE_ROWS, pin, setting
 
 _CELL_RANKS = 32
 # At equal times ends sort before starts, so periods that only touch do not contain each other's start.
@@ -46,8 +46,7 @@ def overlap_join(
         joined = left.join(right.withColumnsRenamed(renamed), matching, "left" if keep_unmatched else "inner")
         return joined.drop(*renamed.values())
 
-    sizes = left.select(*keys).union(right.select(*keys)).groupBy(*keys).count()
-    crowded = Lookup(sizes.where(F.col("count") > setting(left.sparkSession, CROWDED_ROWS)), keys)
+    crowded = _crowded_keys(left, right, keys)
     if not crowded.row_count:
         return join_directly(left, right)
 
@@ -59,6 +58,15 @@ def overlap_join(
     return join_directly(crowded.not_matching(left), crowded.not_matching(right)).unionByName(ranked)
 
 
+def _crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Lookup:
+    """The keys with too many periods on both sides to compare them all, or too many in all for one task."""
+    spark = left.sparkSession
+    sides = left.selectExpr(*keys, "true as is_left").union(right.selectExpr(*keys, "false as is_left"))
+    sizes = sides.groupBy(*keys).agg(F.expr("count_if(is_left) as lefts"), F.expr("count_if(not is_left) as rights"))
+    too_many = f"least(lefts, rights) > {setting(spark, CROWDED_ROWS)} or lefts + rights > {setting(spark, SLICE_ROWS)}"
+    return Lookup(sizes.where(too_many), keys)
+
+
 def _marks(rows: DataFrame, keys: Sequence[str], period: tuple[str, str], is_left: bool) -> DataFrame:
     """A mark at the start and at the end of each row's period. Both carry the row."""
     start, end = period

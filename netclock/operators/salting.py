@@ -103,6 +103,20 @@ class Lookup:
         return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
+def skewed_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which either side may have hot keys. Null is a key like any other.
+
+    A hot key's right rows are split into parts, and each left row visits the parts that its key has.
+    """
+    right = pin(right)
+    lanes = Lanes.of(right, keys)
+    if lanes.hot is None:
+        return Lookup(right, keys, stored=True).join(left, "left")
+    parts = Lookup(lanes.assign(right).withColumnRenamed("lane", "_part"), [*keys, "_part"])
+    visits = Lookup(parts.table.select(*parts.keys).distinct(), keys).join(left, "left")
+    return parts.join(pin(visits.repartition(*visits.columns)), "left").drop("_part")
+
+
 def explode_range(rows: DataFrame, first: str, last: str, name: str, longest: int) -> DataFrame:
     """Repeat each row for every number ``name`` from ``first`` to ``last``, which may not be less.
 

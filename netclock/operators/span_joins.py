@@ -13,7 +13,9 @@ from netclock.functions.time import add_micros, micros_between, next_midnight, o
 from netclock.operators.clock import WorkingClock
 from netclock.operators.overlaps import overlap_join
 from netclock.operators.periods import BLOCK_COLUMNS, usable_blocks
+from netclock.operators.salting import Lookup, skewed_left_join
 
+_PROCESS_RANGE = ("process_id", "range_no")
 _HOLD = ("hold_id", "start_blocking", "end_blocking")
 
 
@@ -63,8 +65,7 @@ def uncovered_ranges(spans: DataFrame, holds: DataFrame, clock: WorkingClock) ->
         .selectExpr("process_id", "explode(sequence(opened + 1, closed)) as range_no")
         .distinct()
     )
-    # Spark's size estimates do not know how many ranges a hold covers, so it must not choose a broadcast.
-    return contained_ranges(spans, clock).join(covered.hint("merge"), ["process_id", "range_no"], "left_anti")
+    return Lookup(covered, _PROCESS_RANGE).not_matching(contained_ranges(spans, clock))
 
 
 def holds_starting_in_ranges(spans: DataFrame, holds: DataFrame, clock: WorkingClock) -> DataFrame:
@@ -100,6 +101,5 @@ def _bounds_in_ranges(spans: DataFrame, holds: DataFrame, bound: str, clock: Wor
     # An instant is strictly inside a range that opened before it and has not closed by it.
     holds = clock.ranges_opened(usable_blocks(holds), range_no=add_micros(bound, -1))
     inside = clock.ranges_closed(holds, closed=bound).where("closed < range_no")
-    return contained_ranges(spans, clock).join(
-        inside.select("process_id", "range_no", "hold_id", bound), ["process_id", "range_no"], "left"
-    )
+    bounds = inside.select(*_PROCESS_RANGE, "hold_id", bound)
+    return skewed_left_join(contained_ranges(spans, clock), bounds, _PROCESS_RANGE)

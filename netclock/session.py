@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 SLICE_ROWS = "spark.netclock.sliceRows"
 # A table of calendar days or hours with more rows than this is shuffled instead of broadcast.
 BROADCAST_ROWS = "spark.netclock.broadcastRows"
-# A key with more periods than this has them matched by rank instead of compared directly.
+# A key with more periods than this on each side of a join has them matched by rank, not compared directly.
 CROWDED_ROWS = "spark.netclock.crowdedRows"
 # A linear system with more unknowns than this is reduced by Spark before it is solved.
 DENSE_UNKNOWNS = "spark.netclock.denseUnknowns"
 
-_DEFAULTS = {SLICE_ROWS: 100_000, BROADCAST_ROWS: 500_000, CROWDED_ROWS: 2_048, DENSE_UNKNOWNS: 1_000}
+_DEFAULTS = {SLICE_ROWS: 100_000, BROADCAST_ROWS: 500_000, CROWDED_ROWS: 1_024, DENSE_UNKNOWNS: 1_000}
 _CONCURRENT_ACTIONS = 4
 _OVERRIDING = threading.Lock()
 

@@ -20,21 +20,21 @@ def _statement(name: str) -> str | None:
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, strained, small_dir, awkward_dir):
+def comparisons(request, spark, strained, small_dir, awkward_dir, empty_dir):
     """Starts the selected comparisons side by side, since one alone leaves most cores idle."""
-    setups = {"usual": (spark, small_dir), "awkward": (strained, awkward_dir)}
+    setups = {"usual": (spark, small_dir), "awkward": (strained, awkward_dir), "empty": (spark, empty_dir)}
 
     def compare(name: str, setup: str) -> None:
         session, data_dir = setups[setup]
         assert_matches_sql(PLANS[name](session, data_dir), data_dir, _statement(name))
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
     yield {(case["name"], case["setup"]): pool.submit(compare, case["name"], case["setup"]) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("setup", ["usual", "awkward"])
+@pytest.mark.parametrize("setup", ["usual", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in PLANS if _statement(name)])
 def test_plan_matches_its_statement(comparisons, name, setup):
     comparisons[name, setup].result()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from netclock.operators import slices as slicing
 from netclock.operators.kpis import kpi_fact
-from netclock.operators.salting import Lanes, Lookup, explode_range
+from netclock.operators.salting import Lanes, Lookup, explode_range, skewed_left_join
 from netclock.operators.slices import Slices
 from netclock.plans import reports, spans
 from netclock.plans.inputs import Inputs
@@ -99,6 +99,12 @@ def test_a_large_lookup_sheds_most_other_rows_before_the_shuffle(session):
     assert rows_of(lookup.matching(rows), "id") == [(number,) for number in range(2_000)]
 
 
+def test_a_join_with_hot_keys_on_both_sides_keeps_every_pair(strained):
+    left = strained.range(60).selectExpr("if(id < 30, 0, id) as key", "id as left_id")
+    right = strained.range(90).selectExpr("case when id < 30 then 0 when id < 60 then 40 else id - 10 end as key", "id")
+    assert rows_of(skewed_left_join(left, right, ["key"])) == rows_of(left.join(right, "key", "left"))
+
+
 def test_a_long_range_is_expanded_by_several_tasks(session):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     numbers = explode_range(session.range(1), "1L", "50000L", "number", longest=50_000)
