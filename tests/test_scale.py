@@ -88,7 +88,10 @@ def test_only_a_lookup_measured_as_small_is_broadcast(session, capsys, row_count
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10KB")
     ids = session.range(10**4).selectExpr("id", f"lpad(string(id), {id_length}, '0') as process_id")
     lookup = Lookup(ids.where(F.col("id") < row_count).drop("id"))
-    assert ("Broadcast" in plan_of(lookup.matching(ids), capsys)) == is_broadcast
+    assert ("Broadcast" in plan_of(lookup.join(ids, "left"), capsys)) == is_broadcast
+    # For a semi-join, the numeric words of a Bloom filter are broadcast in place of too many ids.
+    broadcast_keys = re.findall(r"BroadcastExchange .*?input\[0, (\w+)", plan_of(lookup.matching(ids), capsys))
+    assert broadcast_keys == ["string" if is_broadcast else "bigint"]
 
 
 def test_a_large_lookup_sheds_most_other_rows_before_the_shuffle(session):
