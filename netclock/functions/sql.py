@@ -14,3 +14,8 @@ def as_column(value: Column | str) -> Column:
 def quoted(text: str) -> str:
     """Any text as a SQL literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def identifier(name: str) -> str:
+    """Any column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from netclock.functions.sql import identifier
 from netclock.operators.slices import key_hash, sample_per_slice
 from netclock.session import SLICE_ROWS, broadcast_limit, pin, setting
 
@@ -32,16 +34,18 @@ class Lanes:
             return cls(tuple(keys), row_count)
         sample, stride = sampled
         hot = sample.groupBy("_key_hash").agg(F.expr(f"count(*) div {stride} + 1 as _lanes")).where("_lanes > 1")
-        found = hot.toArrow()
-        return cls(tuple(keys), row_count, rows.sparkSession.createDataFrame(found) if found.num_rows else None)
+        # Pinned, the lanes cannot change when a lost task is run again.
+        hot = pin(hot.coalesce(1))
+        return cls(tuple(keys), row_count, None if hot.isEmpty() else hot)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``lane``. It depends on a row's values and input partition, so a rerun task repeats it."""
         if self.hot is None:
             return rows.withColumn("lane", F.lit(0))
-        salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        hashable = [identifier(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        salt = F.xxhash64(F.spark_partition_id(), *hashable)
         lane = F.when(F.isnotnull("_lanes"), F.pmod(salt, "_lanes")).otherwise(0)
-        return self._with_lanes(rows).select(*rows.columns, lane.alias("lane"))
+        return self._with_lanes(rows).select(*map(identifier, rows.columns), lane.alias("lane"))
 
     def spread(self, per_key: DataFrame) -> DataFrame:
         """Repeat each row for every ``lane`` of its key."""
@@ -55,7 +59,7 @@ class Lanes:
 
 
 class Lookup:
-    """A table of plain columns with few rows per key, to be joined to rows whose keys may be skewed.
+    """A table with few rows per key, to be joined to rows whose keys may be skewed.
 
     It is pinned, unless it is ``stored`` already, and measured. Within the session's broadcast threshold it
     is broadcast; beyond it the join is a shuffle in which hot keys are salted. Null is a key like any other.
@@ -64,8 +68,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str] = ("process_id",), stored: bool = False):
         self.keys = tuple(keys)
         self.table = table if stored else pin(table)
-        texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
-        row_bytes = " + ".join([f"{_FIELD_BYTES * (len(table.columns) + 1)}L", *texts])
+        row_bytes = " + ".join([f"{_FIELD_BYTES}L", *[_value_bytes(name, kind) for name, kind in table.dtypes]])
         self.row_count, size = self.table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
         self.is_small: bool = size <= broadcast_limit(table.sparkSession)
 
@@ -73,10 +76,10 @@ class Lookup:
         """Join with ``rows`` on the left. Salting reads them more than once, so pin them if they are costly."""
         if self.is_small:
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
-        lanes = Lanes.of(rows, self.keys)
-        if how in ("inner", "left_semi"):
-            rows = self.possible_matches(rows)
-        return join_null_safe(lanes.assign(rows), lanes.spread(self.table), [*self.keys, "lane"], how).drop("lane")
+        # Under neutral names, the caller's columns cannot clash with those that the join works with.
+        neutral = [name if name in self.keys else f"_column_{at}" for at, name in enumerate(rows.columns)]
+        joined = self._shuffled_join(rows.toDF(*neutral), how)
+        return joined.toDF(*rows.columns, *joined.columns[len(neutral) :])
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in this table."""
@@ -92,15 +95,28 @@ class Lookup:
         The filter is a table of 64-bit words that stays within the broadcast threshold. If that leaves too
         few bits per key for it to help, all rows are returned.
         """
-        word_count = min(self.row_count // 4 + 1, broadcast_limit(rows.sparkSession) // (3 * _FIELD_BYTES))
+        return rows.join(*self._key_filter, "left_semi") if self._key_filter else rows
+
+    def _shuffled_join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Only possible matches are shuffled. Where the join keeps the other rows, they go around it."""
+        lanes = Lanes.of(rows, self.keys)
+        salted = lanes.assign(self.possible_matches(rows))
+        joined = join_null_safe(salted, lanes.spread(self.table), [*self.keys, "lane"], how).drop("lane")
+        if how in ("inner", "left_semi") or not self._key_filter:
+            return joined
+        return joined.unionByName(rows.join(*self._key_filter, "left_anti"), allowMissingColumns=True)
+
+    @cached_property
+    def _key_filter(self) -> tuple[DataFrame, Column] | None:
+        """The words of the Bloom filter, and the condition under which a row's key may be in it."""
+        word_count = min(self.row_count // 4 + 1, broadcast_limit(self.table.sparkSession) // (3 * _FIELD_BYTES))
         if word_count * _MOST_KEYS_PER_WORD <= self.row_count:
-            return rows
+            return None
         hashed = f"xxhash64({', '.join(self.keys)})"
         word_no = F.expr(f"pmod(shiftright({hashed}, 18), {word_count})")
         bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12)))
         words = self.table.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_word"))
-        is_set = (word_no == F.col("_word_no")) & (bits.bitwiseAND(F.col("_word")) == bits)
-        return rows.join(F.broadcast(words), is_set, "left_semi")
+        return F.broadcast(words), (word_no == F.col("_word_no")) & (bits.bitwiseAND(F.col("_word")) == bits)
 
 
 def skewed_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -136,3 +152,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def _value_bytes(name: str, kind: str) -> str:
+    """SQL for about the bytes that a column takes in a row. Nested values count as their JSON."""
+    if kind not in ("string", "binary") and "<" not in kind:
+        return str(_FIELD_BYTES)
+    content = f"to_json({identifier(name)})" if "<" in kind else identifier(name)
+    return f"{_FIELD_BYTES} + coalesce(octet_length({content}), 0)"
