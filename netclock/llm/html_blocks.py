@@ -1,5 +1,4 @@
-"""A web page as a flat list of text blocks, each with the shallow features that tell content from boilerplate
-(Kohlschütter, Fankhauser and Nejdl, "Boilerplate Detection using Shallow Text Features", 2010)."""
+"""A web page as a flat list of text blocks, with what the markup says about each."""
 
 from __future__ import annotations
 
@@ -8,24 +7,12 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-import numpy as np
-
-FEATURES = (
-    "in_furniture",
-    "in_article",
-    "beside_article",
-    "is_heading",
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-)
+# How plainly an element says that it holds the article: not at all, by its class or id, or by its tag.
+UNMARKED, NAMED, MAIN, ARTICLE = range(4)
 
 # HTML elements by their effect on text.
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BREAKING = _HEADINGS | frozenset(
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_BREAKING = frozenset(_HEADINGS) | frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td tfoot "
     "th thead tr ul".split()
@@ -34,15 +21,15 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNREAD = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
-_CLOSED_BY_SIBLING = frozenset("a dd dt li p td th tr".split())
+_CLOSED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
 
-# The elements, roles, and words in classes and ids, by which pages mark what surrounds an article.
+# The elements, roles, and words in classes and ids, by which pages mark an article and what surrounds it.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog foot footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply share sharing side sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget".split()
+    "complementary consent contentinfo cookie cookies copyright dialog discussion foot footer header masthead menu "
+    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply responses share "
+    "sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _ARTICLE_NAMES = frozenset(
     "article article-body article-content articlebody content entry entry-content main main-content post post-body "
@@ -59,41 +46,49 @@ class Place(NamedTuple):
 
     unread: bool = False
     in_link: bool = False
-    is_heading: bool = False
-    in_furniture: bool = False
-    # 0 outside any article; 1 in an element named as the content, 2 in ``main``, 3 in ``article``.
-    article_rank: int = 0
+    heading: str | None = None
+    # The number of menus, sidebars, forms and the like around the text.
+    furniture: int = 0
+    mark: int = UNMARKED
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags, and the share of its characters that are in links."""
+    """Text between two block-level tags, its number of words, and the share of its characters that are in links."""
 
     text: str
+    words: int
     link_density: float
     place: Place
 
 
-def text_blocks(html: str) -> list[Block]:
-    """The visible blocks of a page in order, with references decoded and each run of white space as one space."""
+class Element(NamedTuple):
+    """A block-level element, as the numbers of the blocks in it."""
+
+    blocks: range
+    mark: int
+
+
+class Page(NamedTuple):
+    """The blocks in page order, and the elements that hold any, each before those around it."""
+
+    blocks: list[Block]
+    elements: list[Element]
+
+
+def parse_page(html: str) -> Page:
+    """A page's visible text, with character references decoded and each run of white space as one space."""
     parser = _BlockParser()
     # The parser rejects marked sections that it does not know; to a browser they are comments.
     parser.feed(html.replace("<![", "<! ["))
     parser.close()
-    return parser.blocks
+    return parser.page
 
 
-def block_features(blocks: list[Block]) -> np.ndarray:
-    """One row per block of a page, one column for each of ``FEATURES``. Beyond the page's ends lie no words."""
-    best_rank = max((block.place.article_rank for block in blocks if not block.place.in_furniture), default=0)
-    own = [(0, 0.0), *[(block.text.count(" ") + 1, block.link_density) for block in blocks], (0, 0.0)]
-    rows = [
-        (place.in_furniture, 0 < best_rank <= place.article_rank, place.article_rank < best_rank, place.is_heading)
-        + own[at]
-        + own[at - 1]
-        + own[at + 1]
-        for at, (_, _, place) in enumerate(blocks, 1)
-    ]
-    return np.array(rows, float).reshape(-1, len(FEATURES))
+class _OpenElement(NamedTuple):
+    tag: str
+    place: Place
+    mark: int
+    first_block: int
 
 
 class _BlockParser(HTMLParser):
@@ -101,9 +96,9 @@ class _BlockParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[Block] = []
-        self._open: list[tuple[str, Place]] = [("", Place())]
-        self._open_counts: Counter[str] = Counter()
+        self.page = Page([], [])
+        self._open = [_OpenElement("", Place(), UNMARKED, 0)]
+        self._open_counts = Counter([""])
         self._pieces: list[str] = []
         self._link_chars = 0
         self._block_place = Place()
@@ -115,9 +110,10 @@ class _BlockParser(HTMLParser):
                 self._close("p")
         if tag in _VOID:
             return
-        if tag in _CLOSED_BY_SIBLING and self._open[-1][0] == tag:
+        if tag in _CLOSED_BY_SIBLING and self._open[-1].tag == tag:
             self._close(tag)
-        self._open.append((tag, _inside(self._open[-1][1], tag, {name: value or "" for name, value in attrs})))
+        place, mark = _inside(self._open[-1].place, tag, {name: value or "" for name, value in attrs})
+        self._open.append(_OpenElement(tag, place, mark, len(self.page.blocks)))
         self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -126,11 +122,11 @@ class _BlockParser(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        place = self._open[-1][1]
+        place = self._open[-1].place
         if place.unread:
             return
         if not data.isspace():
-            if place.in_furniture != self._block_place.in_furniture:
+            if place.furniture != self._block_place.furniture:
                 self._end_block()
             self._block_place = place
         self._pieces.append(data)
@@ -138,38 +134,46 @@ class _BlockParser(HTMLParser):
             self._link_chars += sum(map(len, data.split()))
 
     def close(self) -> None:
-        # A tag or comment that the page breaks off in is not text.
+        # A tag or comment in which the page breaks off is not text.
         if re.match("<[A-Za-z/!?]", self.rawdata):
             self.rawdata = ""
         super().close()
         self._end_block()
+        self._close("")
 
     def _close(self, tag: str) -> None:
-        closed = None
-        while self._open_counts[tag] and closed != tag:
-            closed, _ = self._open.pop()
-            self._open_counts[closed] -= 1
+        while self._open_counts[tag]:
+            closed = self._open.pop()
+            self._open_counts[closed.tag] -= 1
+            blocks = range(closed.first_block, len(self.page.blocks))
+            if blocks and (closed.tag in _BREAKING or closed.mark or not self._open):
+                self.page.elements.append(Element(blocks, closed.mark))
+            if closed.tag == tag:
+                break
 
     def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
             text = " ".join(words)
-            self.blocks.append(Block(text, self._link_chars / (len(text) - len(words) + 1), self._block_place))
+            link_density = self._link_chars / (len(text) - len(words) + 1)
+            self.page.blocks.append(Block(text, len(words), link_density, self._block_place))
         self._pieces, self._link_chars = [], 0
 
 
-def _inside(outer: Place, tag: str, attributes: dict[str, str]) -> Place:
+def _inside(outer: Place, tag: str, attributes: dict[str, str]) -> tuple[Place, int]:
+    """The place inside a new element, and that element's own mark."""
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
     names = [] if tag in ("html", "body") else [name for name in names if not _DESCRIPTIVE.match(name)]
+    mark = {"article": ARTICLE, "main": MAIN}.get(tag, NAMED * any(name.lower() in _ARTICLE_NAMES for name in names))
+    signs = {word.lower() for name in names for word in _NAME_WORDS.findall(name)} & _FURNITURE_NAMES
+    signs |= {tag} & _FURNITURE_TAGS
+    # An article's own header holds its title, while an article inside it is a reader's comment.
+    is_furniture = bool(signs - {"header"} or mark == ARTICLE if outer.mark == ARTICLE else signs)
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    # An article's own header holds its title.
-    is_furniture = tag in _FURNITURE_TAGS and not (tag == "header" and outer.article_rank == 3)
-    words = {word.lower() for name in names for word in _NAME_WORDS.findall(name)}
-    is_furniture |= bool((words - {"header"} if outer.article_rank == 3 else words) & _FURNITURE_NAMES)
-    rank = {"article": 3, "main": 2}.get(tag) or int(any(name.lower() in _ARTICLE_NAMES for name in names))
-    return Place(
+    place = Place(
         unread=outer.unread or tag in _UNREAD or hidden or bool(_HIDING_STYLE.search(attributes.get("style", ""))),
         in_link=outer.in_link or (tag == "a" and "href" in attributes),
-        is_heading=tag in _HEADINGS or (outer.is_heading and tag not in _BREAKING),
-        in_furniture=tag != "main" and (outer.in_furniture or is_furniture),
-        article_rank=max(outer.article_rank, rank),
+        heading=tag if tag in _HEADINGS else None if tag in _BREAKING else outer.heading,
+        furniture=0 if mark == MAIN else outer.furniture + is_furniture,
+        mark=max(outer.mark, mark),
     )
+    return place, mark

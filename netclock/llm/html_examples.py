@@ -9,7 +9,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from netclock.llm.html_blocks import text_blocks
+from netclock.llm.html_blocks import parse_page
 
 _NEWS = """
 - <header><a href="/">Harbour Times</a><p>News from the coast, every morning since the first ferry ran</p></header>
@@ -115,7 +115,22 @@ _LISTING = """
 - <h3>Follow us</h3><p><a href="/f">Feed</a></p><p>No more results</p><p>Back to top</p>
 """
 
-_PAGES = (_NEWS, _RECIPE, _BLOG, _PLAIN_REPORT, _TABLE_LAYOUT, _PLAIN_ESSAY, _LISTING)
+_PLAIN_NOTICE = """
+- <p>This site works best with scripts switched on.</p><p><a href="/">Town hall</a></p><p><a href="/b">Bins</a></p>
++ <h1>Collection days are changing</h1><p>From the first of March, garden waste will be fetched on Thursdays.</p>
++ <p>Other bins keep their days.</p><p>Please put everything out by seven in the morning, with the lid closed and the
++ handle towards the road, and take it in again the same evening.</p>
++ <p>Households that cannot move a bin themselves may ask for help.</p><p>There is no charge for this.</p>
+- <p><a href="/c">Find your day</a></p><p><a href="/r">Report a missed bin</a></p>
+- <p>Was this page of any use to you?</p><p><a href="/y">Yes</a> <a href="/n">No</a></p>
+"""
+
+_MISSING = """
+- <nav><a href="/">Home</a></nav><div class="notice">The page that you asked for has been moved or taken down, so
+- please check the address or try the search box above.</div><footer>A registered company, trading since 1990</footer>
+"""
+
+_PAGES = (_NEWS, _RECIPE, _BLOG, _PLAIN_REPORT, _TABLE_LAYOUT, _PLAIN_ESSAY, _LISTING, _PLAIN_NOTICE, _MISSING)
 
 
 def example_pages(spark: SparkSession) -> DataFrame:
@@ -123,6 +138,6 @@ def example_pages(spark: SparkSession) -> DataFrame:
     rows = []
     for page in _PAGES:
         lines = page.strip().split("\n")
-        content = text_blocks("\n".join(line[2:] if line[0] == "+" else "<hr>" for line in lines))
+        content = parse_page("\n".join(line[2:] if line[0] == "+" else "<hr>" for line in lines)).blocks
         rows.append({"html": "\n".join(line[2:] for line in lines), "text": "\n".join(block.text for block in content)})
     return spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1)

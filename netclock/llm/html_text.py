@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from netclock.llm.batches import bounds_of, ship_library, with_computed
 from netclock.llm.expressions import column, text_of
-from netclock.llm.html_blocks import FEATURES, block_features, text_blocks
+from netclock.llm.html_blocks import parse_page
+from netclock.llm.html_features import FEATURES, block_features
 
 _SLICE_BYTES = 2 << 20
 
@@ -39,10 +40,9 @@ def label_blocks(pages: DataFrame, html_col: str = "html", text_col: str = "text
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for html, text in zip(batch["html"].to_pylist(), batch["text"].to_pylist()):
-                if blocks := text_blocks(html):
-                    lines = set(text.split("\n"))
-                    labels = [block.text in lines for block in blocks]
-                    yield pa.record_batch({"features": block_features(blocks).tolist(), "is_content": labels})
+                page, lines = parse_page(html), set(text.split("\n"))
+                if labels := [block.text in lines for block in page.blocks]:
+                    yield pa.record_batch({"features": block_features(page).tolist(), "is_content": labels})
 
     known = pages.where(column(text_col).isNotNull())
     rows = known.select(text_of(html_col).alias("html"), text_of(text_col).alias("text"))
@@ -68,10 +68,10 @@ def extract_main_text(pages: DataFrame, tree: Tree, html_col: str = "html") -> D
     """
 
     def extract(htmls: pa.Array) -> dict:
-        parsed = [text_blocks(html) for html in htmls.to_pylist()]
-        is_content = classify(tree, np.concatenate([block_features(blocks) for blocks in parsed]))
-        places = pairwise(bounds_of([len(blocks) for blocks in parsed]))
-        kept = (compress(blocks, is_content[first:stop]) for blocks, (first, stop) in zip(parsed, places))
+        parsed = [parse_page(html) for html in htmls.to_pylist()]
+        is_content = classify(tree, np.concatenate([block_features(page) for page in parsed]))
+        places = pairwise(bounds_of([len(page.blocks) for page in parsed]))
+        kept = (compress(page.blocks, is_content[first:stop]) for page, (first, stop) in zip(parsed, places))
         return {"text": ["\n".join(block.text for block in blocks) for blocks in kept]}
 
     fields = pa.schema([("text", pa.string())])
