@@ -123,8 +123,8 @@ class TokenCounter:
     def _unknowns(self, word: str) -> list[tuple]:
         """Matches for the characters without a piece. Their tokens are None where neighbours share one."""
         return [
-            (at, (1, self._unknown_score, len(character.encode()) if self._byte_fallback else None))
-            for at, character in enumerate(word)
+            (at, (1, self._unknown_score, len(written.encode()) if self._byte_fallback else None))
+            for at, (character, written) in enumerate(zip(word, word.replace(" ", SPACE_SIGN)))
             if character not in self._known
         ]
 
