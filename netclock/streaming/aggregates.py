@@ -30,7 +30,6 @@ _ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _PARTITION_ROWS = 20_000_000
-_PARTITION_ROWS_IN_MEMORY = 250_000
 
 
 class AggregateJob(StreamJob):
@@ -38,7 +37,7 @@ class AggregateJob(StreamJob):
 
     State is laid out for good at the first start: in RocksDB, unless the session has chosen a store, and
     in as many partitions as the session shuffles into. Given the log's ``expected_rows``, the partitions
-    follow that number instead, and a small state stays in memory, which is faster.
+    follow that number instead.
     """
 
     output_mode = "update"
@@ -53,8 +52,6 @@ class AggregateJob(StreamJob):
         settings = {name: value for name, value in _ON_DISK.items() if self.spark.conf.get(name, None) is None}
         if self.expected_rows is not None:
             partitions = max(self.spark.sparkContext.defaultParallelism, self.expected_rows // _PARTITION_ROWS)
-            if self.expected_rows <= partitions * _PARTITION_ROWS_IN_MEMORY:
-                settings = {}
             settings["spark.sql.shuffle.partitions"] = str(partitions)
         with overriding(self.spark, settings):
             return super().start(stream, **trigger)
