@@ -18,8 +18,9 @@ def assign_profiles(fact: DataFrame, clusters: int = 5, seed: int = 0) -> DataFr
     if measured.isEmpty():
         return measured.withColumn("cluster_no", F.lit(0))
     points = measured.withColumn("features", point)
-    # The row solver copes with fewer distinct points than clusters; the block solver does not.
-    model = KMeans(k=clusters, seed=seed, solver="row", maxIter=100, tol=5e-3, predictionCol="cluster_no").fit(points)
+    # The row solver copes with fewer distinct points than clusters; the block solver does not. The tolerance allows
+    # for rounding only, so that the centres settle however tightly the points lie.
+    model = KMeans(k=clusters, seed=seed, solver="row", maxIter=500, tol=1e-12, predictionCol="cluster_no").fit(points)
     return model.transform(points).drop("features")
 
 

@@ -153,6 +153,15 @@ def test_profiles_are_settled_and_tighter_than_equal_groups(spark, medium_dir, p
     assert ((points - means[clusters]) ** 2).sum() <= equal_groups
 
 
+def test_profiles_settle_when_the_points_are_tightly_packed(spark):
+    minutes = np.random.default_rng(0).integers(2_400, 2_410, (2_000, 4)).tolist()
+    schema = declare(process_id=TEXT, **dict.fromkeys(KPI_NAMES, INT))
+    assigned = profiles.assign_profiles(table(spark, schema, [("p", *kpis) for kpis in minutes])).toPandas()
+    points, clusters = np.log1p(assigned[list(KPI_NAMES)].to_numpy(float)), assigned["cluster_no"].to_numpy()
+    means = np.array([points[clusters == number].mean(axis=0) for number in range(5)])
+    assert (np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == clusters).mean() >= 0.999
+
+
 @pytest.mark.parametrize("distinct_points", [0, 1, 3])
 def test_equal_points_share_a_profile_even_when_there_are_few(spark, distinct_points):
     rows = [(f"p{point} {copy}", *[10**point] * 4) for point in range(distinct_points) for copy in range(20)]
