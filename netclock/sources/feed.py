@@ -43,15 +43,17 @@ def parse_json_lines(feed: DataFrame) -> DataFrame:
     The verdict is the first of malformed, bad_time and too_long that applies, else ok. Absent members
     are null and unknown ones are ignored.
     """
-    # The line is parsed as the first of two items. The second is the line's own hash, which no line can
-    # contain, so finding it next proves that nothing trails the object.
+    # The line is parsed as the middle one of three items. The others hold the line's own hash, which no line can
+    # contain, so finding them on both sides proves that the line is one value and did not break out of the array.
     seal = F.md5("line_text")
-    wrapped = F.concat(F.lit('{"items":['), "line_text", F.lit(',{"content":"'), seal, F.lit('"}]}'))
+    sealed = F.concat(F.lit('{"content":"'), seal, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), sealed, F.lit(","), "line_text", F.lit(","), sealed, F.lit("]}"))
     members = ", ".join(f"{name} string" for name in EVENT_LOG.names)
     parsed = F.from_json(wrapped, f"items array<struct<{members}>>, error string", _STRICT_JSON)
-    is_whole = F.isnull("parsed.error") & (F.get("parsed.items", 1)["content"] == seal)
+    first, last = (F.get("parsed.items", place)["content"] for place in (0, 2))
+    is_whole = F.isnull("parsed.error") & (F.size("parsed.items") == 3) & (first == seal) & (last == seal)
     lines = feed.where("line_format = 'json'").withColumn("parsed", parsed)
-    return _judge(lines.withColumn("fields", F.when(is_whole, F.get("parsed.items", 0))).drop("parsed"), F.lit(False))
+    return _judge(lines.withColumn("fields", F.when(is_whole, F.get("parsed.items", 1))).drop("parsed"), F.lit(False))
 
 
 def _unquote(field: Column) -> Column:

@@ -54,6 +54,8 @@ JSON_LINES = {
     **{f'{{"insert_date": "{time}"}}': "bad_time" for time in BAD_TIMES},
     **dict.fromkeys([None, "", " ", "null", "1", '""', '"x"', "[]", "[{}]", "{", '{"content": "a'], "malformed"),
     **dict.fromkeys(["{}{}", "{},{}", "{} x", "{},", "{}]}", "{},{}]}", "{} // note"], "malformed"),
+    '{"process_id":"a"}],"items":[{"process_id":"b"}': "malformed",
+    **dict.fromkeys(['],"items":[{"process_id":"b"}', '{}],"items":[{},{}', '{},{}],"x":[{}'], "malformed"),
     **dict.fromkeys(["{'a': 1}", "{a: 1}", '{"a": 1,}', '{"a": NaN}', '{"a": 01}', '{"a": "\\q"}'], "malformed"),
     **dict.fromkeys(['{"content": "\\q"}', '{"content": "a\tb"}', '{"a": {"b": tru}}'], "malformed"),
 }
