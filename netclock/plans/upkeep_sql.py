@@ -132,9 +132,13 @@ group by load_day"""
 
 KPI_SETTLING_PROFILE = f"""
 with {HISTORY},
+first_arrivals as (
+    from process_tracking qualify 1 = row_number() over (
+        partition by process_id, event_datetime, content, process_status order by insert_date nulls first)
+),
 settled as (
     select kpi_name, greatest(max(insert_date)::date - span_end::date, 0)::int as days_to_settle
-    from spans join process_tracking using (process_id)
+    from spans join first_arrivals using (process_id)
     where event_datetime between span_start and span_end group by process_id, kpi_name, span_end
 )
 select kpi_name, days_to_settle, count(*) as span_count, max(share) as settled_share

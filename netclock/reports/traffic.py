@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netclock.definitions import Kpi, is_blocked
+from netclock.definitions import MILESTONE_NAMES, Kpi, is_blocked
 from netclock.functions.time import DAY_US, micros_between
 from netclock.operators.events import timed_events
 from netclock.operators.milestones import extract_milestones, milestone_events, per_kpi
 from netclock.operators.quantiles import accumulate, tally
 from netclock.operators.salting import Lookup
 from netclock.operators.slices import Slices
+from netclock.sources.schemas import EVENT_COLUMNS
 
 # A sketch has 2^14 registers: at most 16 KiB a day, for a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -44,9 +45,10 @@ def arrival_profile(log: DataFrame) -> DataFrame:
 
 
 def settling_profile(log: DataFrame) -> DataFrame:
-    """Per KPI, how many days after their end spans received their last row, and the share settled by each day.
+    """Per KPI, how many days after their end spans received their last event, and the share settled by each day.
 
-    Until then a KPI can still move, so this tells how long a published figure stays provisional.
+    Until then a KPI can still move, so this tells how long a published figure stays provisional. An event
+    counts from its first arrival, since a copy sent later moves nothing.
     """
 
     def last_arrival(kpi: Kpi) -> dict:
@@ -54,8 +56,10 @@ def settling_profile(log: DataFrame) -> DataFrame:
         days_late = f"greatest(datediff(date(insert_date), date({end})), 0)"
         return {"days_to_settle": f"max(if(event_datetime between {start} and {end}, {days_late}, null))"}
 
-    arrivals = timed_events(log).select("process_id", "event_datetime", "insert_date")
-    events = Lookup(extract_milestones(milestone_events(log))).join(arrivals)
+    rows = Lookup(extract_milestones(milestone_events(log))).join(timed_events(log).drop("update_date"))
+    # A row without an insert date was there from the start, and so sorts first.
+    first_arrival = F.min(F.struct("insert_date"))["insert_date"].alias("insert_date")
+    events = rows.groupBy(*EVENT_COLUMNS, *MILESTONE_NAMES).agg(first_arrival)
     spans = events.groupBy("process_id").agg(per_kpi(last_arrival)).where("days_to_settle is not null")
     return accumulate(tally(spans, ["kpi_name"], "days_to_settle"), ["kpi_name"], "days_to_settle").selectExpr(
         "kpi_name", "days_to_settle", "frequency as span_count", "up_to / total as settled_share"
