@@ -16,7 +16,8 @@ from netclock.functions.time import day_literal, days_from_to, or_zero
 from netclock.operators.calendars import every_day
 from netclock.operators.clock import has_valid_hours
 from netclock.operators.milestones import extract_milestones, milestone_events
-from netclock.session import broadcast_if_small, pin
+from netclock.operators.salting import join_bounded
+from netclock.session import pin
 
 
 def daily_starts(log: DataFrame, registry: DataFrame) -> DataFrame:
@@ -61,12 +62,13 @@ def forecast_starts(
         "day_id", F.coalesce("factor", unseen_kind).alias("factor"), weight.alias("weight")
     )
     exposure = days.agg(F.expr("sum(weight * factor)")).scalar()
-    days = broadcast_if_small(days, (last_day - since).days + 1)
 
-    levels = history.join(days, "day_id").groupBy("site").agg(F.expr("sum(weight * starts) as recent_starts"))
+    def with_days(rows: DataFrame) -> DataFrame:
+        return join_bounded(rows, days, (last_day - since).days + 1, "day_id")
+
+    levels = with_days(history).groupBy("site").agg(F.expr("sum(weight * starts) as recent_starts"))
     return (
-        levels.withColumn("day_id", F.explode(days_from_to(first_day, last_day)))
-        .join(days, "day_id")
+        with_days(levels.withColumn("day_id", F.explode(days_from_to(first_day, last_day))))
         .join(starts, ["site", "day_id"], "left")
         .select(
             "site",

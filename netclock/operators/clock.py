@@ -5,8 +5,8 @@ time in any period is the difference of two readings. That replaces a range join
 calendar with one lookup per instant, and a span of years costs the same as a span of minutes.
 
 Calendars open and close on whole hours, so a day is a 24-bit mask with one bit per open hour.
-Lookup tables grow with the days and calendars covered, never with the events, and the windows that
-build them see at most 24 rows a day. They are broadcast when their known size allows.
+Lookup tables grow with the open days and the calendars, never with the events, and the windows that
+build them see at most 24 rows a day. They are broadcast when their known size allows, and else joined with salt.
 """
 
 from __future__ import annotations
@@ -29,8 +29,12 @@ from netclock.functions.time import (
     micros_between,
     quotient,
 )
-from netclock.operators.salting import join_null_safe
-from netclock.session import SLICE_ROWS, broadcast_if_small, setting
+from netclock.operators.salting import is_broadcast, join_bounded
+from netclock.session import SLICE_ROWS, setting
+
+# In the table of days, a closure of more than this many days, such as up to a placeholder date, is a single row.
+_LONG_CLOSURE = 31
+_MOST_CLOSURES = 64
 
 # Expressions over an instant's `_offset` from the calendar's first midnight and the row of its day.
 _HOUR = f"int(_offset % {DAY_US} div {HOUR_US})"
@@ -61,18 +65,25 @@ class WorkingClock:
         first_day, last_day, row_count, calendars = rows.agg(
             F.min("day_id"), F.max("day_id"), F.count("*"), F.count_distinct(key) + 1 if key else F.lit(1)
         ).first()
+        # A calendar counted as small becomes a lookup table without any shuffle.
+        self._rows = rows.coalesce(1) if row_count <= setting(calendar.sparkSession, SLICE_ROWS) else rows
         self.first_day: date | None = first_day
         self.last_day: date | None = last_day
         self._origin = first_day or date(1970, 1, 1)
-        self._day_count = (last_day - first_day).days + 1 if first_day else 0
+        extent = (last_day - first_day).days + 1 if first_day else 0
+        self._closures = self._long_closures() if extent * calendars > 4 * row_count + 366 else []
+        self._day_count = extent - sum(skipped for _, skipped in self._closures)
         self._day_bound = (self._day_count + 2) * calendars
         self.hour_bound: int = 24 * min(row_count, self._day_bound)
-        # A calendar counted as small becomes a lookup table without any shuffle.
-        self._rows = rows.coalesce(1) if row_count <= setting(calendar.sparkSession, SLICE_ROWS) else rows
 
-    def small(self, lookup: DataFrame) -> DataFrame:
-        """Mark a table with at most one row per working hour for broadcast, if that is few enough."""
-        return broadcast_if_small(lookup, self.hour_bound)
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether reading the clock leaves the rows where they are."""
+        return is_broadcast(self._rows, self._day_bound)
+
+    def join(self, rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        """Join a table with at most one row per working hour."""
+        return join_bounded(rows, lookup, self.hour_bound, on, how)
 
     def read(self, rows: DataFrame, **instants: Column | str) -> DataFrame:
         """Add the clock's reading at each instant, under the keyword's name; null for a null instant."""
@@ -101,7 +112,7 @@ class WorkingClock:
             "range_end",
         )
         timed = rows.withColumns({"_day": F.to_date(time), "_hour": F.hour(time)})
-        return self._attach(timed, self.small(hours), "_day", "_hour").drop("_day", "_hour")
+        return self._attach(timed, hours, self.hour_bound, "_day", "_hour")
 
     def describe(self, rows: DataFrame, reading: Column | str, /, **columns: str) -> DataFrame:
         """Add ``columns`` of the numbered range in which the working microsecond from ``reading`` passes."""
@@ -111,7 +122,7 @@ class WorkingClock:
             *[f"{column} as {name}" for name, column in columns.items()],
         )
         timed = rows.withColumn("_hour_no", quotient(reading, HOUR_US))
-        return self._attach(timed, self.small(hours), "_hour_no").drop("_hour_no")
+        return self._attach(timed, hours, self.hour_bound, "_hour_no")
 
     def first_reached(self, rows: DataFrame, reading: Column | str, name: str) -> DataFrame:
         """Add the earliest instant with this positive reading; null if the calendar ends before it."""
@@ -163,7 +174,7 @@ class WorkingClock:
     def _every_day(self) -> DataFrame:
         """Each day's masks and the hours and ranges before it, closed days and one day on either side included."""
         in_order = self._in_order("day_id")
-        day_no = F.datediff("day_id", day_literal(self._origin)).cast("long")
+        day_no = F.expr(self._day_no(f"bigint(datediff(day_id, date '{self._origin.isoformat()}'))"))
         open_days = self.open_days.withColumns(
             {
                 "open_day": day_no,
@@ -174,7 +185,7 @@ class WorkingClock:
             }
         )
         up_to_open_day = f"sequence(coalesce(previous_day + 1, -1), if(next_day is null, {self._day_count}, open_day))"
-        days = open_days.selectExpr("*", f"explode({up_to_open_day}) as _day_no").selectExpr(
+        return open_days.selectExpr("*", f"explode({up_to_open_day}) as _day_no").selectExpr(
             *self.keys,
             "_day_no",
             "if(_day_no = open_day, open_hours, 0) as _open",
@@ -182,28 +193,40 @@ class WorkingClock:
             "hours_so_far - if(_day_no <= open_day, bit_count(open_hours), 0) as _hours_before",
             "ranges_so_far - if(_day_no <= open_day, bit_count(opening_hours), 0) as _ranges_before",
         )
-        return broadcast_if_small(days, self._day_bound)
+
+    def _long_closures(self) -> list[tuple[int, int]]:
+        """The longest times in which no calendar opens: the first closed day, and how many more follow it."""
+        days = self._rows.select(F.datediff("day_id", day_literal(self._origin)).alias("day")).distinct()
+        closures = days.selectExpr("day + 1 as first_closed", "lead(day) over (order by day) - day - 2 as skipped")
+        return closures.where(f"skipped >= {_LONG_CLOSURE}").orderBy(F.desc("skipped")).take(_MOST_CLOSURES)
+
+    def _day_no(self, day: str) -> str:
+        """SQL for the row of ``_every_day`` that describes a day, which is counted from the calendar's first."""
+        return " - ".join([day, *[f"least(greatest({day} - {first}, 0), {more})" for first, more in self._closures]])
 
     def _look_up(self, rows: DataFrame, instants: Mapping[str, Column | str], value: str) -> DataFrame:
         # Instants beyond the calendar look up the closed day on either side of it.
+        day_no = self._day_no(f"_offset div {DAY_US}")
         day = {
-            "_day_no": F.expr(f"if(_offset < 0, -1, least(_offset div {DAY_US}, {self._day_count}))"),
+            "_day_no": F.expr(f"if(_offset < 0, -1, least({day_no}, {self._day_count}))"),
             "_offset": F.abs("_offset"),
         }
         found = F.expr(f"if(_offset is null, null, coalesce({value}, 0))")
         for name, time in instants.items():
             timed = rows.withColumn("_offset", micros_between(instant(self._origin), time)).withColumns(day)
             rows = (
-                self._attach(timed, self._every_day, "_day_no")
+                self._attach(timed, self._every_day, self._day_bound, "_day_no")
                 .withColumn(name, found)
-                .drop("_offset", "_day_no", "_open", "_opening", "_hours_before", "_ranges_before")
+                .drop("_offset", "_open", "_opening", "_hours_before", "_ranges_before")
             )
         return rows
 
-    def _attach(self, rows: DataFrame, lookup: DataFrame, *on: str) -> DataFrame:
-        if self.keys:
-            return join_null_safe(rows, lookup, [*self.keys, *on], "left")
-        return rows.join(lookup, list(on), "left")
+    def _attach(self, rows: DataFrame, lookup: DataFrame, row_bound: int, *on: str) -> DataFrame:
+        """Left-join the lookup's rows of the same calendar, and drop the columns ``on`` which they match."""
+        renamed = {name: f"_lookup_{name}" for name in (*self.keys, *on)}
+        same = " and ".join(f"{name} {'=' if name in on else '<=>'} {other}" for name, other in renamed.items())
+        joined = join_bounded(rows, lookup.withColumnsRenamed(renamed), row_bound, F.expr(same), "left")
+        return joined.drop(*on, *renamed.values())
 
     def _in_order(self, column: str) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(column)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from netclock.functions.time import HOUR_US
 from netclock.operators.clock import WorkingClock
 from netclock.operators.periods import newly_covered
+from netclock.operators.salting import join_bounded
 from netclock.operators.slices import Slices
-from netclock.session import broadcast_if_small, pin
+from netclock.session import pin
 from netclock.sources.inputs import one_row
 
 
@@ -42,7 +43,7 @@ class PausedClock:
             "resumed as _resumed",
             "lost as _lost",
         )
-        self._pieces = broadcast_if_small(pin(pieces), clock.hour_bound + outage_count + 2)
+        self._pieces, self._piece_bound = pin(pieces), clock.hour_bound + outage_count + 2
 
     def read(self, rows: DataFrame, **instants: Column | str) -> DataFrame:
         """Add the working microseconds outside outages up to each instant, under the keyword's name."""
@@ -50,7 +51,7 @@ class PausedClock:
         for name in instants:
             in_piece = F.expr(f"{name} div {HOUR_US} = _hour_no and _since <= {name} and {name} < _resumed")
             rows = (
-                rows.join(self._pieces, in_piece, "left")
+                join_bounded(rows, self._pieces, self._piece_bound, in_piece, "left")
                 .withColumn(name, F.expr(f"least({name}, greatest(_stopped, _since)) - _lost"))
                 .drop(*self._pieces.columns)
             )

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from netclock.functions.sql import identifier
 from netclock.operators.slices import key_hash, sample_per_slice
-from netclock.session import SLICE_ROWS, broadcast_limit, pin, setting
+from netclock.session import BROADCAST_ROWS, SLICE_ROWS, broadcast_limit, pin, setting
 
 _FIELD_BYTES = 8
 _MOST_KEYS_PER_WORD = 32
+_FEWEST_SALTS = 8
+_MOST_SALTED_ROWS = 500_000_000
 
 
 @dataclass(frozen=True)
@@ -39,12 +41,10 @@ class Lanes:
         return cls(tuple(keys), row_count, None if hot.isEmpty() else hot)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``lane``. It depends on a row's values and input partition, so a rerun task repeats it."""
+        """Add ``lane``."""
         if self.hot is None:
             return rows.withColumn("lane", F.lit(0))
-        hashable = [identifier(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-        salt = F.xxhash64(F.spark_partition_id(), *hashable)
-        lane = F.when(F.isnotnull("_lanes"), F.pmod(salt, "_lanes")).otherwise(0)
+        lane = F.when(F.isnotnull("_lanes"), F.pmod(_salt(rows), "_lanes")).otherwise(0)
         return self._with_lanes(rows).select(*map(identifier, rows.columns), lane.alias("lane"))
 
     def spread(self, per_key: DataFrame) -> DataFrame:
@@ -89,6 +89,22 @@ class Lookup:
         """The rows whose key is not in this table."""
         return self.join(rows, "left_anti")
 
+    def extract(self, rows: DataFrame) -> DataFrame:
+        """The ``matching`` rows, pinned, for when they are few among ``rows`` and are needed several times."""
+        candidates, _ = self.split(rows)
+        return candidates if self.is_small else pin(self.matching(candidates))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may match, pinned after one pass without a shuffle, and those that cannot.
+
+        If this table is too large even for a Bloom filter, all rows may match, and are returned as they are.
+        """
+        if self.is_small:
+            return pin(self.matching(rows)), self.not_matching(rows)
+        if self._key_filter:
+            return pin(self.possible_matches(rows)), rows.join(*self._key_filter, "left_anti")
+        return rows, rows.limit(0)
+
     def possible_matches(self, rows: DataFrame) -> DataFrame:
         """The ``matching`` rows and a few others, without a shuffle, by a Bloom filter of the keys.
 
@@ -119,6 +135,30 @@ class Lookup:
         return F.broadcast(words), (word_no == F.col("_word_no")) & (bits.bitwiseAND(F.col("_word")) == bits)
 
 
+def is_broadcast(table: DataFrame, row_bound: int) -> bool:
+    """Whether ``join_bounded`` broadcasts a table with at most this many rows."""
+    return row_bound <= setting(table.sparkSession, BROADCAST_ROWS)
+
+
+def join_bounded(rows: DataFrame, table: DataFrame, row_bound: int, on: str | Column, how: str = "inner") -> DataFrame:
+    """Join a narrow table of at most ``row_bound`` rows, such as one per day, reading ``rows`` only once.
+
+    It is broadcast if that bound allows. Otherwise any of its keys may be hot, null included, so it is repeated for
+    a number of salts over which ``rows`` are spread. ``on`` is a shared column or an equi-join's condition.
+    """
+    if is_broadcast(table, row_bound):
+        return rows.join(F.broadcast(table), on, how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = max(_FEWEST_SALTS, min(partitions, _MOST_SALTED_ROWS // row_bound))
+    if isinstance(on, str):
+        table, on = table.withColumnRenamed(on, "_table_key"), F.col(on) == F.col("_table_key")
+    salted = rows.withColumn("_salt", F.pmod(_salt(rows), F.lit(salts)))
+    # Without the hint Spark would go by its own estimate, which ignores the rows that generators add.
+    repeated = table.selectExpr("*", f"explode(sequence(0L, {salts - 1})) as _table_salt").hint("merge")
+    joined = salted.join(repeated, on & (F.col("_salt") == F.col("_table_salt")), how)
+    return joined.drop("_salt", "_table_salt", "_table_key")
+
+
 def skewed_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which either side may have hot keys. Null is a key like any other.
 
@@ -154,6 +194,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def _salt(rows: DataFrame) -> Column:
+    """A hash of a row's values and input partition: it tells copies apart, and a task that is run again repeats it."""
+    hashable = [identifier(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(F.spark_partition_id(), *hashable)
+
+
 def _value_bytes(name: str, kind: str) -> str:
     """SQL for about the bytes that a column takes in a row. Nested values count as their JSON."""
     if kind not in ("string", "binary") and "<" not in kind:

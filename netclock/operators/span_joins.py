@@ -53,7 +53,7 @@ def contained_ranges(spans: DataFrame, clock: WorkingClock, keep_unmatched: bool
     ranges = clock.numbered_ranges.select("range_no", "range_start", "range_end", "range_minutes")
     inside = F.expr("if(opened < closed, sequence(opened + 1, closed), null)")
     numbers = counted.select(*spans.columns, explode(inside).alias("range_no"))
-    return numbers.join(clock.small(ranges), "range_no", "left")
+    return clock.join(numbers, ranges, "range_no", "left")
 
 
 def uncovered_ranges(spans: DataFrame, holds: DataFrame, clock: WorkingClock) -> DataFrame:

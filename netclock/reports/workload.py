@@ -71,7 +71,7 @@ def daily_net_time(log: DataFrame, clock: WorkingClock) -> DataFrame:
         F.min("opening_reading").alias("opening"), F.max("closing_reading").alias("closing")
     )
     moves = (
-        bounds.join(clock.small(days), "day_id")
+        clock.join(bounds, days, "day_id")
         .unionByName(_for_every_kpi(days), allowMissingColumns=True)
         .groupBy("kpi_name", "day_id", F.expr("closing - opening as day_us"))
         .agg(

@@ -14,7 +14,6 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # A key with more rows than this is spread over several tasks.
 SLICE_ROWS = "spark.netclock.sliceRows"
@@ -105,11 +104,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
-def broadcast_if_small(rows: DataFrame, row_bound: int) -> DataFrame:
-    """Mark narrow ``rows`` for broadcast when the known bound on their number allows it."""
-    return F.broadcast(rows) if row_bound <= setting(rows.sparkSession, BROADCAST_ROWS) else rows
-
-
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, wait for all of them, and return their results."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

@@ -104,3 +104,22 @@ def test_the_newest_revision_replaces_opens_or_closes_a_day(spark):
     calendar = table(spark, CALENDAR, [(MONDAY, 9, 17), (TUESDAY, 9, 17)])
     revisions = table(spark, CALENDAR_REVISIONS, [(MONDAY, 1, 0, 24), (MONDAY, 2, None, None), (WEDNESDAY, 1, 8, 9)])
     assert rows_of(revise_calendar(calendar, revisions)) == [(TUESDAY, 9, 17), (WEDNESDAY, 8, 9)]
+
+
+def test_placeholder_dates_leave_the_table_of_days_small(any_spark):
+    days = [date(1900, 1, 1), MONDAY, WEDNESDAY, date(9999, 12, 31)]
+    clock = WorkingClock(table(any_spark, CALENDAR, [(day, 9, 11) for day in days]))
+    assert clock._every_day.count() == 9
+    hours = {
+        datetime(1899, 12, 31, 10): 0,
+        datetime(1900, 1, 1, 10): 1,
+        datetime(1900, 1, 2, 10): 2,
+        datetime(2023, 12, 31, 10): 2,
+        at("01 10:00"): 3,
+        at("03 10:00"): 5,
+        at("04 10:00"): 6,
+        datetime(9999, 12, 30, 10): 6,
+        datetime(9999, 12, 31, 10): 7,
+    }
+    readings = clock.read(table(any_spark, declare(time=TIME), zip(hours)), reading="time")
+    assert rows_of(readings) == [(time, passed * HOUR_US) for time, passed in hours.items()]
