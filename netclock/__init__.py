@@ -3,6 +3,7 @@
 from netclock.definitions import KPIS, MILESTONES, Kpi, Milestone
 from netclock.jobs.load import backfill_kpi_fact, load_kpi_fact
 from netclock.jobs.refresh import CurrentFact
+from netclock.jobs.warehouse import Warehouse
 from netclock.operators.blocks import find_blocks
 from netclock.operators.calendars import weekly_calendar
 from netclock.operators.clock import WorkingClock
@@ -20,6 +21,7 @@ __all__ = [
     "Kpi",
     "Milestone",
     "SchemaError",
+    "Warehouse",
     "WorkingClock",
     "as_event_log",
     "backfill_kpi_fact",

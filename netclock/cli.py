@@ -8,32 +8,84 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from netclock.definitions import Milestone
+from netclock.functions.time import instant
 from netclock.jobs import upkeep
 from netclock.jobs.ingest import ingest_csv_lines
 from netclock.jobs.load import backfill_kpi_fact, load_kpi_fact
 from netclock.jobs.refresh import CurrentFact
 from netclock.jobs.validation import validate_log
+from netclock.jobs.versions import fold_fact_history
+from netclock.jobs.warehouse import Warehouse
 from netclock.plans.catalog import all_plans
 from netclock.session import build_session
 from netclock.sources import schemas
-from netclock.sources.inputs import read_source
+from netclock.sources.inputs import read_dated_log, read_source
 from netclock.sources.tables import publish
 from netclock.streaming.histories import LiveFact
 from netclock.streaming.job import read_stream
-
-
-def load(log: DataFrame, calendar: DataFrame, target: str, run_date=None, id_width=None, load_id=None) -> None:
+from netclock.streaming.journal import AlertJournal
+
+
+def load(
+    log: DataFrame,
+    calendar: DataFrame,
+    target: str,
+    run_date=None,
+    id_width=None,
+    load_id=None,
+    milestones=(),
+    fact_table=None,
+) -> None:
     """Measure every process and append its KPIs to the fact table."""
-    load_kpi_fact(log, calendar, target, run_date, id_width=id_width, load_id=load_id)
-
-
-def refresh(spark: SparkSession, log: DataFrame, calendar: DataFrame, target: str, run_date: date) -> None:
+    options = {"id_width": id_width, "load_id": load_id, "milestones": milestones, "fact_table": fact_table}
+    load_kpi_fact(log, calendar, target, run_date, **options)
+
+
+def distribute(
+    spark: SparkSession,
+    log: DataFrame,
+    target: str,
+    calendar=None,
+    load_id=None,
+    log_table=Warehouse.log_table,
+    calendar_table=Warehouse.calendar_table,
+) -> None:
+    """Append log rows, and any calendar rows, to named tables in buckets."""
+    warehouse = Warehouse(spark, target, log_table, calendar_table)
+    warehouse.store_log(log, load_id)
+    if calendar is not None:
+        warehouse.store_calendar(calendar, load_id)
+
+
+def load_distributed(
+    spark: SparkSession,
+    target: str,
+    run_date=None,
+    load_id=None,
+    milestones=(),
+    log_table=Warehouse.log_table,
+    calendar_table=Warehouse.calendar_table,
+    fact_table=Warehouse.fact_table,
+) -> None:
+    """Load the fact table from the distributed tables, measuring each process in its bucket."""
+    warehouse = Warehouse(spark, target, log_table, calendar_table, fact_table)
+    warehouse.load(run_date, load_id=load_id, milestones=milestones)
+
+
+def fold_history(fact: DataFrame, target: str) -> None:
+    """Fold the fact table's new loads into one row per version of each process's figures."""
+    fold_fact_history(fact, target)
+
+
+def refresh(spark: SparkSession, log: str, calendar: DataFrame, target: str, run_date: date) -> None:
     """Bring the table of one fact row per process up to the run date."""
-    CurrentFact(spark, target).refresh(log, calendar, run_date)
+    CurrentFact(spark, target).refresh(read_dated_log(spark, log), calendar, run_date)
 
 
 def backfill(log: DataFrame, calendar: DataFrame, target: str, dates: list[date], resume=False) -> None:
@@ -63,19 +115,32 @@ def validate(log: DataFrame, calendar: DataFrame, target: str) -> DataFrame:
     return validate_log(log, calendar, target)
 
 
-def merge(log: DataFrame, changes: DataFrame, target: str) -> None:
+def merge(log: DataFrame, changes: DataFrame, target: str, run_id=None) -> None:
     """Write a copy of the log with inserts, updates and deletes applied."""
-    upkeep.merge_changes(log, changes, target)
+    upkeep.merge_changes(log, changes, target, run_id)
 
 
-def compact(log: DataFrame, target: str) -> None:
+def compact(log: DataFrame, target: str, run_id=None) -> None:
     """Write a copy of the log with one row per event."""
-    upkeep.compact_log(log, target)
+    upkeep.compact_log(log, target, run_id)
+
 
+def store_by_arrival(log: DataFrame, target: str, run_id=None) -> None:
+    """Write a copy of the log with a folder per day of arrival, from which refreshes read less."""
+    upkeep.store_by_arrival(log, target, run_id)
 
-def archive(log: DataFrame, quiet_since: date, target: str) -> DataFrame:
+
+def archive(log: DataFrame, quiet_since: date, target: str, run_id=None) -> DataFrame:
     """Split the log into an archive of long-finished processes and a live part."""
-    return upkeep.archive_finished(log, quiet_since, target)
+    return upkeep.archive_finished(log, quiet_since, target, run_id)
+
+
+def check_alerts(spark: SparkSession, arrivals: str, calendar: DataFrame, target: str, now: datetime) -> DataFrame:
+    """Take in the log files that have arrived in a folder, move on to a time, and show the alerts that changed."""
+    journal = AlertJournal(calendar, target)
+    journal.drain(read_stream(spark, arrivals, schemas.EVENT_LOG))
+    journal.advance(now)
+    return journal.result().where(F.col("checked_at") == instant(now))
 
 
 def stream(spark: SparkSession, arrivals: str, calendar: DataFrame, target: str, every=None) -> None:
@@ -95,8 +160,17 @@ def plans() -> None:
         print(f"{name}: {inspect.getdoc(function)}")
 
 
+def _milestone(text: str) -> Milestone:
+    name, rule = text.split("=", 1)
+    content, statuses = rule.split(":", 1)
+    return Milestone(name, content, statuses.split(","))
+
+
 _COMMANDS = (
     load,
+    distribute,
+    load_distributed,
+    fold_history,
     refresh,
     backfill,
     restate_events,
@@ -105,19 +179,23 @@ _COMMANDS = (
     validate,
     merge,
     compact,
+    store_by_arrival,
     archive,
     stream,
+    check_alerts,
     plan,
     plans,
 )
 
-# Each parameter of a command is an option: one of these inputs, or one of the values below.
+# Each parameter of a command is an option: one of these inputs, or one of the values below. An input is read
+# for the command, unless that asks for its location as a string.
 _INPUTS = {
     "log": schemas.EVENT_LOG,
     "calendar": schemas.CALENDAR,
     "changes": schemas.CHANGES,
     "revisions": schemas.CALENDAR_REVISIONS,
     "feed": schemas.FEED,
+    "fact": schemas.KPI_FACT,
 }
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _VALUES = {
@@ -127,6 +205,10 @@ _VALUES = {
     "quiet_since": {**_DATE, "help": "archive finished processes that have no event from this date on"},
     "id_width": {"type": int, "help": "turn away process ids longer than this"},
     "load_id": {"help": "a name for this load, so that a retry adds nothing"},
+    "run_id": {"help": "a name for this run, which saves reading the inputs to recognise a retry"},
+    "milestones": {"type": _milestone, "nargs": "+", "metavar": "t1=ACTION:STATUS,STATUS", "help": "own definitions"},
+    **{f"{kind}_table": {"help": f"the {kind} table's name in the catalog"} for kind in ("log", "calendar", "fact")},
+    "now": {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DD[THH:MM]", "help": "the time to move on to"},
     "resume": {"action": "store_true", "help": "keep the snapshots that are already stored"},
     "arrivals": {"help": "the folder in which Parquet files of log rows arrive"},
     "every": {"help": "keep running at this interval, such as '5 minutes'; otherwise stop once drained"},
@@ -139,10 +221,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A report that it returns is written to ``--output``, or else its first rows are shown."""
     options = vars(_parser().parse_args(arguments))
     command, output = options.pop("command"), options.pop("output", None)
-    for name in inspect.signature(command).parameters:
+    for name, parameter in inspect.signature(command, eval_str=True).parameters.items():
         if name == "spark":
             options[name] = build_session()
-        elif name in _INPUTS:
+        elif name in _INPUTS and name in options and parameter.annotation is not str:
             options[name] = read_source(build_session(), options[name], _INPUTS[name])
     report = command(**options)
     if output:
@@ -156,7 +238,8 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in _COMMANDS:
         name = command.__name__.replace("_", "-")
-        _add_options(subparsers.add_parser(name, help=command.__doc__, description=command.__doc__), command)
+        texts = {"help": command.__doc__, "description": command.__doc__}
+        _add_options(subparsers.add_parser(name, argument_default=argparse.SUPPRESS, **texts), command)
     return parser
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,16 +13,30 @@ from netclock.functions.sql import quoted
 
 @dataclass(frozen=True)
 class Milestone:
-    """Reached at a process's earliest event with this action and status. The name becomes a column."""
+    """Reached at a process's earliest event with this action and this status, or any of these statuses.
+
+    The name becomes a column.
+    """
 
     name: str
     content: str
-    status: str
+    status: str | Collection[str]
+
+    def __post_init__(self) -> None:
+        if not isinstance(self.status, str):
+            object.__setattr__(self, "status", tuple(sorted(set(self.status))))
+        if not self.statuses:
+            raise ValueError(f"The milestone {self.name} needs at least one status.")
+
+    @property
+    def statuses(self) -> tuple[str, ...]:
+        """Every status that reaches it."""
+        return (self.status,) if isinstance(self.status, str) else tuple(self.status)
 
     @property
     def condition(self) -> str:
-        """SQL for whether a log row carries this milestone's action and status."""
-        return f"(process_status = {quoted(self.status)} and content = {quoted(self.content)})"
+        """SQL for whether a log row carries this milestone's action and one of its statuses."""
+        return f"(process_status in ({', '.join(map(quoted, self.statuses))}) and content = {quoted(self.content)})"
 
 
 @dataclass(frozen=True)
@@ -62,6 +76,14 @@ def milestones_of(kpis: Iterable[Kpi]) -> tuple[Milestone, ...]:
     return tuple(dict.fromkeys(milestone for kpi in kpis for milestone in (kpi.start, kpi.end)))
 
 
+def standard_kpis(milestones: Iterable[Milestone] = ()) -> tuple[Kpi, ...]:
+    """``KPIS`` with these milestones in place of the standard ones of the same names."""
+    own = {milestone.name: milestone for milestone in milestones}
+    if unknown := sorted(set(own) - set(MILESTONE_NAMES)):
+        raise ValueError(f"The fact table has no milestone {', '.join(unknown)}.")
+    return tuple(replace(k, start=own.get(k.start.name, k.start), end=own.get(k.end.name, k.end)) for k in KPIS)
+
+
 def is_blocked() -> Column:
     """Whether a log row has the blocked status; false, not null, for a missing status."""
     return F.col("process_status").eqNullSafe(BLOCKED_STATUS)

@@ -10,16 +10,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netclock.definitions import Milestone, standard_kpis
+from netclock.jobs.runs import fingerprint, run_once
 from netclock.operators.clock import WorkingClock, has_valid_hours
 from netclock.operators.events import happened_before
 from netclock.operators.kpi_variants import incomplete_rules, kpis_by_rules
 from netclock.operators.kpis import kpi_fact
 from netclock.operators.slices import Slices
 from netclock.session import together
-from netclock.sources.schemas import CALENDAR, EVENT_LOG, KPI_FACT, TEXT, declare
-from netclock.sources.tables import AppendTable, BucketedTable, SnapshotTable, append_together, publish
+from netclock.sources.folders import Folder
+from netclock.sources.inputs import read_parquet
+from netclock.sources.schemas import CALENDAR, EVENT_LOG, INT, KPI_FACT, TEXT, TIME, declare
+from netclock.sources.tables import (
+    ROWS_PER_BUCKET,
+    AppendTable,
+    BucketedTable,
+    SnapshotTable,
+    append_together,
+    is_bucketed_by,
+)
 
 REJECTED_IDS = declare(process_id=TEXT, verdict=TEXT)
+CONFIGURED_KPIS = declare(process_id=TEXT, kpi_name=TEXT, span_start=TIME, span_end=TIME, net_minutes=INT)
 
 
 @dataclass(frozen=True)
@@ -52,35 +64,46 @@ def load_kpi_fact(
     tie_break: str | None = None,
     id_width: int | None = None,
     load_id: str | None = None,
+    milestones: Iterable[Milestone] = (),
+    fact_table: str | None = None,
 ) -> LoadTarget:
     """Append one fact row per process, all or nothing, and set aside what could not be used.
 
-    Log rows without a process id are quarantined and invalid calendar rows are reported.
+    Log rows without a process id are quarantined and invalid calendar rows are reported. Of a log that is stored
+    in buckets by process, only the processes too large for one task are shuffled.
 
     :param id_width: the longest id allowed. Longer ids, and the null id, are listed as rejected. It
         becomes a constraint of the fact table if this load creates that.
     :param load_id: names the load so that a retry adds nothing. Without it, every run appends.
+    :param milestones: the caller's own definitions for any of ``t0`` to ``t5``.
+    :param fact_table: a name by which the fact table can be queried in the session's catalog.
     """
-    spark = log.sparkSession
+    spark, kpis = log.sparkSession, standard_kpis(milestones)
     order = ["event_datetime", tie_break] if tie_break else ["event_datetime"]
     row_count = log.count()
-    clock, slices, tables = together(
+    clock, slices, in_buckets, tables = together(
         spark,
         lambda: WorkingClock(calendar),
         lambda: Slices.of(log, *order, row_count=row_count),
-        lambda: LoadTarget.open(spark, target, row_count, id_width),
+        lambda: is_bucketed_by(log, "process_id"),
+        lambda: LoadTarget.open(spark, target, _expected_processes(log, row_count, target), id_width),
     )
+    if fact_table:
+        # A name that is taken must stop the load before it adds anything.
+        tables.fact.register(fact_table)
     set_aside = {
         tables.quarantine: log.where("process_id is null").select(*EVENT_LOG.names),
-        tables.invalid_calendar: calendar.where(~has_valid_hours()),
+        tables.invalid_calendar: calendar.where(~has_valid_hours()).select(*CALENDAR.names),
     }
     if id_width is not None:
         fault = F.when(F.isnull("process_id"), "null_id").when(F.length("process_id") > id_width, "id_too_long")
         rejected = log.select("process_id", fault.alias("verdict")).where("verdict is not null")
         set_aside[tables.rejected_ids] = rejected.distinct()
         log = log.where(fault.isNull())
-    fact = kpi_fact(log, clock, run_date, tie_break=tie_break, slices=slices)
+    fact = kpi_fact(log, clock, run_date, kpis=kpis, tie_break=tie_break, slices=slices, in_buckets=in_buckets)
     append_together({tables.fact: fact, **set_aside}, load_id)
+    if fact_table:
+        tables.fact.register(fact_table)
     return tables
 
 
@@ -102,11 +125,28 @@ def backfill_kpi_fact(
     return snapshots
 
 
-def load_configured_kpis(log: DataFrame, calendar: DataFrame, rules: DataFrame, target: str) -> DataFrame:
-    """Write the KPIs that ``rules`` define to ``kpis``, and those that lack a side to ``incomplete_rules``."""
-    _, stored = together(
-        log.sparkSession,
-        lambda: publish(incomplete_rules(rules), f"{target}/incomplete_rules"),
-        lambda: publish(kpis_by_rules(log, WorkingClock(calendar), rules), f"{target}/kpis"),
-    )
-    return stored
+def load_configured_kpis(
+    log: DataFrame, calendar: DataFrame, rules: DataFrame, target: str, run_id: str | None = None
+) -> DataFrame:
+    """Write the KPIs that ``rules`` define to ``kpis``, and those that lack a side to ``incomplete_rules``.
+
+    The same run, known by its ``run_id`` or else by its inputs, changes nothing; another raises ``FileExistsError``.
+    """
+    spark = log.sparkSession
+
+    def write(folder: str) -> None:
+        together(
+            spark,
+            lambda: incomplete_rules(rules).write.parquet(f"{folder}/incomplete_rules"),
+            lambda: kpis_by_rules(log, WorkingClock(calendar), rules).write.parquet(f"{folder}/kpis"),
+        )
+
+    run_once(spark, target, run_id or fingerprint(log, calendar, rules), write)
+    return read_parquet(spark, f"{target}/kpis", CONFIGURED_KPIS)
+
+
+def _expected_processes(log: DataFrame, row_count: int, target: str) -> int:
+    """About how many fact rows a load adds. They are counted only where that decides the number of buckets."""
+    if row_count <= ROWS_PER_BUCKET or Folder(log.sparkSession, f"{target}/fact").exists():
+        return row_count
+    return log.agg(F.approx_count_distinct("process_id")).first()[0]

@@ -11,17 +11,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netclock.jobs.runs import fingerprint
 from netclock.operators.calendars import revise_calendar, whole_days
 from netclock.operators.changes import apply_changes, valid_changes
 from netclock.operators.clock import WorkingClock
-from netclock.operators.events import process_ids, touched_before
+from netclock.operators.events import arrived, process_ids
 from netclock.operators.kpis import kpi_fact, kpi_values
 from netclock.operators.milestones import per_kpi
 from netclock.operators.salting import Lookup
-from netclock.operators.slices import Slices
 from netclock.session import pin
-from netclock.sources.schemas import CALENDAR, EVENT_COLUMNS, KPI_FACT
-from netclock.sources.tables import KeyedTable, SnapshotTable
+from netclock.sources.schemas import CALENDAR, CALENDAR_REVISIONS, EVENT_COLUMNS, KPI_FACT
+from netclock.sources.tables import AppendTable, KeyedTable, SnapshotTable
 
 # A version is the date up to which the log is loaded, as yyyymmdd, followed by a count of restatements.
 _VERSIONS_PER_LOAD = 1_000_000
@@ -32,6 +32,7 @@ class CurrentFact:
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, f"{path}/current", KPI_FACT, ["process_id"])
+        self._revisions = AppendTable(spark, f"{path}/revisions", CALENDAR_REVISIONS)
         self.calendars = SnapshotTable(spark, f"{path}/calendars", CALENDAR)
 
     def read(self) -> DataFrame:
@@ -44,19 +45,27 @@ class CurrentFact:
         return version and datetime.strptime(f"{version // _VERSIONS_PER_LOAD:08d}", "%Y%m%d").date()
 
     def refresh(self, log: DataFrame, calendar: DataFrame, run_date: date) -> None:
-        """Load the rows inserted or updated before ``run_date``, measuring the processes that have new ones."""
+        """Load the rows inserted or updated before ``run_date``, measuring the processes that have new ones.
+
+        These are found from just the new dates if the log stores its ``arrival_date``. One more pass then picks out
+        their histories, and nothing else reads the log.
+        """
         loaded_until = self.loaded_until()
         if loaded_until and loaded_until >= run_date:
             return
-        arrived = log.where(touched_before(run_date))
+        histories = arrived(log, None, run_date).select(*EVENT_COLUMNS)
         if loaded_until:
-            arrived = Lookup(process_ids(arrived.where(~touched_before(loaded_until)))).matching(arrived)
-        self.load(arrived, calendar, run_date, Slices.of(log, "event_datetime"))
+            histories = Lookup(process_ids(arrived(log, loaded_until, run_date))).extract(histories)
+        self.load(histories, calendar, run_date)
 
-    def load(self, log: DataFrame, calendar: DataFrame, run_date: date, slices: Slices | None = None) -> None:
+    def load(self, log: DataFrame, calendar: DataFrame, run_date: date) -> None:
         """Measure every process in ``log``, unless this run date or a later one was loaded already."""
         version = int(run_date.strftime("%Y%m%d")) * _VERSIONS_PER_LOAD
-        self._table.upsert(kpi_fact(log, WorkingClock(calendar), run_date, slices=slices), version)
+        self._table.upsert(kpi_fact(log, WorkingClock(self.revised(calendar)), run_date), version)
+
+    def revised(self, calendar: DataFrame) -> DataFrame:
+        """The calendar with every revision that was ever carried into the table, so that no later run undoes one."""
+        return revise_calendar(calendar, self._revisions.read()) if self._revisions.folder.names() else calendar
 
     def restate_corrections(self, log: DataFrame, calendar: DataFrame, changes: DataFrame, run_date: date) -> DataFrame:
         """Carry ``changes`` to the log into the table and return the KPIs that moved.
@@ -64,18 +73,18 @@ class CurrentFact:
         A process left without events loses its row.
         """
         named = Lookup(process_ids(valid_changes(changes)))
-        corrected = pin(apply_changes(named.matching(log), changes).select(*EVENT_COLUMNS))
-        return self._restate(named, kpi_fact(corrected, WorkingClock(calendar), run_date))
+        corrected = pin(apply_changes(named.extract(log), changes).select(*EVENT_COLUMNS))
+        return self._restate(named, kpi_fact(corrected, WorkingClock(self.revised(calendar)), run_date))
 
     def restate_calendar(self, log: DataFrame, calendar: DataFrame, revisions: DataFrame, run_date: date) -> DataFrame:
         """Store the revised calendar in ``calendars``, carry it into the table and return the KPIs that moved."""
-        revised = WorkingClock(self.calendars.replace(run_date, revise_calendar(calendar, revisions)))
+        self._revisions.append(revisions, fingerprint(revisions))
+        revised = WorkingClock(self.calendars.replace(run_date, self.revised(calendar)))
         # A span touches a revised day if a clock that runs only on those days advances during it.
         revised_days = WorkingClock(whole_days(revisions))
         spans = revised_days.read(kpi_values(self.read()), opened="span_start", closed="span_end")
         touched = Lookup(process_ids(spans.where("opened < closed")))
-        slices = Slices.of(log, "event_datetime")
-        return self._restate(touched, kpi_fact(touched.matching(log), revised, run_date, slices=slices))
+        return self._restate(touched, kpi_fact(touched.extract(log.select(*EVENT_COLUMNS)), revised, run_date))
 
     def _restate(self, processes: Lookup, fresh: DataFrame) -> DataFrame:
         """Make the processes' rows equal ``fresh``, writing only those that differ."""

@@ -1,4 +1,8 @@
-"""Upkeep of the stored event log. Each job writes a new table and leaves its input as it was."""
+"""Upkeep of the stored event log. Each job writes a new table and leaves its input as it was.
+
+A job with a ``run_id`` fills its target once. The same run again changes nothing, and any other run raises
+``FileExistsError``. Without a ``run_id``, a run is known by the content of its inputs, at the cost of one more scan.
+"""
 
 from __future__ import annotations
 
@@ -11,12 +15,12 @@ from pyspark.sql.types import StructType
 
 from netclock.definitions import T5
 from netclock.functions.time import instant, month_start
+from netclock.jobs.runs import another_run, fingerprint, run_once
 from netclock.operators.changes import apply_changes, change_fault
-from netclock.operators.events import fold_repeats, timed_events
+from netclock.operators.events import arrival_date, fold_repeats, timed_events
 from netclock.operators.milestones import earliest
 from netclock.operators.salting import Lanes, Lookup
 from netclock.session import together
-from netclock.sources.folders import Folder
 from netclock.sources.inputs import one_row, read_parquet
 from netclock.sources.schemas import DAY, EVENT_LOG, LONG, TEXT, extend
 from netclock.sources.tables import BucketedTable, publish
@@ -24,46 +28,62 @@ from netclock.sources.tables import BucketedTable, publish
 _SAMPLE_STEPS = 1_000_000
 
 
-def distribute(rows: DataFrame, schema: StructType, keys: Sequence[str], target: str) -> BucketedTable:
-    """Append the rows, unchanged, to a table that is bucketed by ``keys``."""
+def distribute(
+    rows: DataFrame, schema: StructType, keys: Sequence[str], target: str, load_id: str | None = None
+) -> BucketedTable:
+    """Append the rows, unchanged, to a table that is bucketed by ``keys``. A stored ``load_id`` is not added again."""
     lanes = Lanes.of(rows, keys)
     table = BucketedTable(rows.sparkSession, target, schema, keys, lanes.row_count)
-    table.append(lanes.assign(rows))
+    table.append(lanes.assign(rows), load_id)
     return table
 
 
-def compact_log(log: DataFrame, target: str) -> BucketedTable:
+def store_by_arrival(log: DataFrame, target: str, run_id: str | None = None) -> DataFrame:
+    """Write the log with a folder per ``arrival_date``, of which a refresh searches only the new ones."""
+    dated = log.withColumn("arrival_date", arrival_date()).hint("rebalance", "arrival_date")
+    run_once(log.sparkSession, target, run_id or fingerprint(log), dated.write.partitionBy("arrival_date").parquet)
+    return read_parquet(log.sparkSession, target, extend(EVENT_LOG, arrival_date=DAY))
+
+
+def compact_log(log: DataFrame, target: str, run_id: str | None = None) -> BucketedTable:
     """Store one row per event with its number of ``copies``, bucketed by process. No KPI changes by it."""
-    lanes = Lanes.of(log)
+    load_id, lanes = fingerprint(run_id or log), Lanes.of(log)
     table = BucketedTable(log.sparkSession, target, extend(EVENT_LOG, copies=LONG), ["process_id"], lanes.row_count)
-    table.append(lanes.assign(fold_repeats(log)), load_id="compacted")
+    if table.folder.names() and not table.has(load_id):
+        raise another_run(table.folder.path)
+    table.append(lanes.assign(fold_repeats(log)), load_id)
     return table
 
 
-def merge_changes(log: DataFrame, changes: DataFrame, target: str) -> DataFrame:
+def merge_changes(log: DataFrame, changes: DataFrame, target: str, run_id: str | None = None) -> DataFrame:
     """Write the log with the changes applied to ``log``, and the invalid changes to ``quarantine``.
 
     Both appear together or not at all. Returns the merged log as stored.
     """
+    spark = log.sparkSession
     invalid = changes.withColumn("fault", change_fault()).where("fault is not null")
-    with Folder(log.sparkSession, target).publishing() as staging:
+
+    def write(folder: str) -> None:
         together(
-            log.sparkSession,
-            lambda: invalid.write.parquet(f"{staging}/quarantine"),
-            lambda: apply_changes(log, changes).write.parquet(f"{staging}/log"),
+            spark,
+            lambda: invalid.write.parquet(f"{folder}/quarantine"),
+            lambda: apply_changes(log, changes).write.parquet(f"{folder}/log"),
         )
-    return read_parquet(log.sparkSession, f"{target}/log", EVENT_LOG)
+
+    run_once(spark, target, run_id or fingerprint(log, changes), write)
+    return read_parquet(spark, f"{target}/log", EVENT_LOG)
 
 
-def archive_finished(log: DataFrame, quiet_since: date, target: str) -> DataFrame:
+def archive_finished(log: DataFrame, quiet_since: date, target: str, run_id: str | None = None) -> DataFrame:
     """Split the log into ``store=archive``, with a folder per ``done_month``, and ``store=live``.
 
     A process is archived whole once it has reached its last milestone and has no event from
-    ``quiet_since`` on. A target that exists is complete and is kept. Returns the size of each folder.
+    ``quiet_since`` on. Returns the size of each folder.
     """
     spark = log.sparkSession
     folders = ["store", "done_month"]
-    if not Folder(spark, target).exists():
+
+    def write(folder: str) -> None:
         finished = (
             timed_events(log)
             .groupBy("process_id")
@@ -72,8 +92,9 @@ def archive_finished(log: DataFrame, quiet_since: date, target: str) -> DataFram
             .drop("last_event")
         )
         store = F.expr("if(done_month is null, 'live', 'archive')")
-        publish(Lookup(finished).join(log, "left").withColumn("store", store), target, folders)
+        Lookup(finished).join(log, "left").withColumn("store", store).write.partitionBy(*folders).parquet(folder)
 
+    run_once(spark, target, (run_id or fingerprint(log), quiet_since), write)
     stored = read_parquet(spark, target, extend(EVENT_LOG, store=TEXT, done_month=DAY))
     always_live = one_row(spark, "'live' as store", "0 as weight")
     return (

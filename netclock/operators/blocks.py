@@ -6,18 +6,22 @@ event that follows the run. Events are ordered by time, then by status with a mi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netclock.definitions import BLOCKED_STATUS
 from netclock.functions.time import micros_between, or_zero, to_interval, to_minutes, to_seconds
 from netclock.operators.clock import WorkingClock
-from netclock.operators.events import process_ids, timed_events
+from netclock.operators.events import timed_events
 from netclock.operators.runs import collapse_runs
 from netclock.operators.slices import Slices
 
 # All that matters about a status here is how it sorts against the blocked status.
-_BELOW_RANK, BLOCKED_RANK, _ABOVE_RANK, _MISSING_RANK = range(4)
+_UNTIMED_RANK, _BELOW_RANK, BLOCKED_RANK, _ABOVE_RANK, _MISSING_RANK = range(5)
+# Whether one of the ``status_runs`` is a block.
+IS_BLOCK = f"(value = {BLOCKED_RANK} and last_at > first_at)"
 
 
 def status_rank() -> Column:
@@ -32,8 +36,12 @@ def status_rank() -> Column:
 def find_blocks(log: DataFrame, slices: Slices | None = None, tie_break: str | None = None) -> DataFrame:
     """One row per block, with ``start_blocking``, ``end_blocking`` and the next event's time ``released_at``."""
     order = ["event_datetime", tie_break] if tie_break else ["event_datetime"]
-    runs = _blocked_runs(log, slices or Slices.of(log, *order), order, "last_at > first_at")
-    return runs.selectExpr(
+    return blocks_among(status_runs(log, slices or Slices.of(log, *order), IS_BLOCK, order))
+
+
+def blocks_among(runs: DataFrame) -> DataFrame:
+    """Those of the ``status_runs`` that are blocks, as ``find_blocks`` returns them."""
+    return runs.where(IS_BLOCK).selectExpr(
         "process_id", "first_at as start_blocking", "last_at as end_blocking", "next_at as released_at"
     )
 
@@ -51,19 +59,16 @@ def describe_blocks(blocks: DataFrame) -> DataFrame:
 
 def total_blocked_time(log: DataFrame, clock: WorkingClock) -> DataFrame:
     """Each process's number of blocks and their length, split into working time and off hours."""
-    totals = (
-        clock.read(find_blocks(log), opened="start_blocking", closed="end_blocking")
-        .groupBy("process_id")
-        .agg(
-            F.count("*").alias("block_count"),
-            F.sum(micros_between("start_blocking", "end_blocking")).alias("elapsed_us"),
-            F.expr("sum(closed - opened) as working_us"),
-        )
-    )
-    elapsed, working = or_zero("elapsed_us"), or_zero("working_us")
-    return process_ids(log).join(totals, "process_id", "left").select(
-        "process_id",
-        or_zero("block_count").alias("block_count"),
+    # Besides its blocks, every process keeps its first run, if only one of untimed events, so that it gets a row.
+    value = F.when(F.isnull("event_datetime"), _UNTIMED_RANK).otherwise(status_rank()).alias("value")
+    events = log.where("process_id is not null").select("process_id", "event_datetime", value)
+    slices = Slices.of(log, "event_datetime")
+    runs = collapse_runs(events, slices, ["event_datetime", "value"], f"{IS_BLOCK} or previous_value is null")
+    is_block = F.expr(IS_BLOCK)
+    elapsed = or_zero(F.sum(F.when(is_block, micros_between("first_at", "last_at"))))
+    working = or_zero(F.sum(F.when(is_block, F.expr("closed - opened"))))
+    return clock.read(runs, opened="first_at", closed="last_at").groupBy("process_id").agg(
+        F.count_if(is_block).alias("block_count"),
         to_seconds(to_interval(elapsed)).alias("blocked_seconds"),
         to_seconds(to_interval(working)).alias("working_seconds"),
         to_seconds(to_interval(elapsed - working)).alias("off_hours_seconds"),
@@ -77,7 +82,7 @@ def observed_runs(log: DataFrame, slices: Slices | None = None) -> DataFrame:
     ``entered`` and ``exited`` tell whether another known status comes directly before and after it.
     """
     known = f"in ({_BELOW_RANK}, {_ABOVE_RANK})"
-    return _blocked_runs(log, slices or Slices.of(log, "event_datetime"), ["event_datetime"], "true").selectExpr(
+    return status_runs(log, slices or Slices.of(log, "event_datetime"), f"value = {BLOCKED_RANK}").selectExpr(
         "* except (value, previous_value, next_value, next_at)",
         f"(previous_value {known}) is true as entered",
         f"(next_value {known}) is true as exited",
@@ -119,6 +124,7 @@ def pair_boundaries(boundaries: DataFrame) -> DataFrame:
     )
 
 
-def _blocked_runs(log: DataFrame, slices: Slices, order: list[str], keep: str) -> DataFrame:
-    events = timed_events(log).select("process_id", *order, status_rank().alias("value"))
-    return collapse_runs(events, slices, [*order, "value"], f"value = {BLOCKED_RANK} and {keep}")
+def status_runs(log: DataFrame, slices: Slices, keep: str, order: Sequence[str] = ("event_datetime",)) -> DataFrame:
+    """``collapse_runs`` of the timed events by their ``status_rank``."""
+    events = timed_events(log).select(*slices.group, *order, status_rank().alias("value"))
+    return collapse_runs(events, slices, [*order, "value"], keep)

@@ -43,8 +43,9 @@ def apply_changes(log: DataFrame, changes: DataFrame) -> DataFrame:
     update date of the event's rows, or add one row if it has none.
     """
     final = Lookup(final_changes(changes), EVENT_KEY)
+    named, others = final.split(log.select(*EVENT_LOG.names))
     kept = (
-        final.join(log, "left")
+        final.join(named, "left")
         .where("change_type is distinct from 'D'")
         .withColumns(
             {
@@ -53,7 +54,7 @@ def apply_changes(log: DataFrame, changes: DataFrame) -> DataFrame:
             }
         )
     )
-    present = final.matching(log.select(*EVENT_KEY)).distinct()
+    present = final.matching(named.select(*EVENT_KEY)).distinct()
     added = (
         final.table.where("change_type != 'D'")
         .join(present, list(EVENT_KEY), "left_anti")
@@ -61,4 +62,4 @@ def apply_changes(log: DataFrame, changes: DataFrame) -> DataFrame:
             *EVENT_KEY, "new_status as process_status", "changed_at as update_date", "changed_at as insert_date"
         )
     )
-    return kept.select(*EVENT_LOG.names).unionByName(added)
+    return others.unionByName(kept.select(*EVENT_LOG.names)).unionByName(added)

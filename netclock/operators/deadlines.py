@@ -11,8 +11,8 @@ from netclock.definitions import KPIS, Kpi, milestones_of
 from netclock.functions.time import MINUTE_US
 from netclock.operators.blocks import find_blocks
 from netclock.operators.clock import WorkingClock
-from netclock.operators.events import happened_before, latest_event, timed_events
-from netclock.operators.kpis import kpi_values_as_of
+from netclock.operators.events import happened_before, place_in_history
+from netclock.operators.kpis import Chain, measure_milestones, spans_until
 from netclock.operators.milestones import per_kpi, read_milestones, span_bounds
 from netclock.operators.slices import Slices
 
@@ -66,21 +66,19 @@ def due_times(log: DataFrame, clock: WorkingClock, kpis: Sequence[Kpi] = KPIS) -
 
 def open_spans(log: DataFrame, clock: WorkingClock, now: date, kpis: Sequence[Kpi] = KPIS) -> DataFrame:
     """The spans started but not ended before ``now``, with their ``age_minutes`` and the process's ``last_status``."""
-    latest = timed_events(happened_before(log, now)).groupBy("process_id").agg(latest_event().alias("latest"))
+    events = happened_before(log, now).withColumn("latest", place_in_history())
+    chain = Chain(milestones_of(kpis), maxima=["latest"])
+    measured = measure_milestones(events, clock, chain, slices=Slices.of(log, "event_datetime"))
     return (
-        kpi_values_as_of(log, clock, now, kpis)
+        spans_until(measured, clock, now, kpis, keep=["latest"])
         .where("span_end is null")
-        .join(latest, "process_id")
         .selectExpr(
             "process_id", "kpi_name", "span_start", "net_minutes as age_minutes", "latest.process_status as last_status"
         )
     )
 
 
-def target_alerts(log: DataFrame, clock: WorkingClock, now: date, kpis: Sequence[Kpi] = KPIS, **options) -> DataFrame:
-    """The spans over their target at ``now``, whether ended or still open."""
-    return (
-        kpi_values_as_of(log, clock, now, kpis, **options)
-        .where("net_minutes > target_minutes")
-        .selectExpr("process_id", "kpi_name", "net_minutes", "span_end is null as is_open")
-    )
+def target_alerts(spans: DataFrame) -> DataFrame:
+    """Those of ``spans_until`` that are over their target, whether ended or still open."""
+    over_target = spans.where("net_minutes > target_minutes")
+    return over_target.selectExpr("process_id", "kpi_name", "net_minutes", "span_end is null as is_open")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netclock.functions.time import instant
+from netclock.functions.time import day_literal, instant
 from netclock.sources.schemas import EVENT_COLUMNS
 
 
@@ -31,14 +31,34 @@ def inserted_before(log: DataFrame, cutoff: date) -> DataFrame:
     return log.where(F.isnull("insert_date") | (F.col("insert_date") < instant(cutoff)))
 
 
-def touched_before(cutoff: date) -> Column:
-    """Whether a row was neither inserted nor updated from the cut-off on."""
-    return F.coalesce(F.greatest("insert_date", "update_date") < instant(cutoff), F.lit(True))
+def inserted_since(log: DataFrame, cutoff: date) -> DataFrame:
+    """The rows that are not ``inserted_before`` the cut-off."""
+    return log.where(F.col("insert_date") >= instant(cutoff))
+
+
+def arrival_date() -> Column:
+    """The day on which a row was last inserted or updated; null for one that was there from the start."""
+    return F.to_date(F.greatest("insert_date", "update_date"))
+
+
+def arrived(log: DataFrame, since: date | None, before: date) -> DataFrame:
+    """The rows whose ``arrival_date`` lies from ``since``, or from the start, up to ``before``.
+
+    A log that stores that column, best as its partitions, is read only for those dates.
+    """
+    day = F.col("arrival_date") if "arrival_date" in log.columns else arrival_date()
+    in_time = day < day_literal(before)
+    return log.where(in_time & (day >= day_literal(since)) if since else in_time | day.isNull())
+
+
+def place_in_history() -> Column:
+    """A struct with an event's ``event_datetime`` and ``process_status`` that sorts as the events of a history do."""
+    return F.expr("struct(event_datetime, process_status is null as sorts_last, process_status)")
 
 
 def latest_event() -> Column:
-    """The aggregate for a history's last event, as a struct with its ``event_datetime`` and ``process_status``."""
-    return F.expr("max(struct(event_datetime, process_status is null as sorts_last, process_status))")
+    """The aggregate for the ``place_in_history`` of a history's last event."""
+    return F.max(place_in_history())
 
 
 def fold_repeats(log: DataFrame) -> DataFrame:

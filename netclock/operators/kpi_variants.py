@@ -16,6 +16,7 @@ from netclock.operators.events import timed_events
 from netclock.operators.kpis import (
     BETWEEN_BLOCKED_EVENTS,
     UNTIL_RELEASED,
+    Chain,
     measure_kpis,
     measure_milestones,
     net_micros,
@@ -81,7 +82,7 @@ def kpis_until_release(log: DataFrame, clock: WorkingClock, kpis: Sequence[Kpi]
     def fields(kpi: Kpi) -> dict:
         return {measure: net_micros(kpi, measure) for measure in pauses}
 
-    measured = measure_milestones(log, clock, milestones_of(kpis), pauses=pauses)
+    measured = measure_milestones(log, clock, Chain(milestones_of(kpis), pauses))
     return (
         measured.select("process_id", per_kpi(fields, kpis))
         .where("net is not null")

@@ -8,10 +8,11 @@ between spans, blocks and working ranges is needed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netclock.definitions import KPIS, MILESTONES, Kpi, Milestone, milestones_of
@@ -25,56 +26,129 @@ from netclock.operators.slices import Slices
 # When the gap between two consecutive events does not count, by whether each of them is blocked.
 BETWEEN_BLOCKED_EVENTS = "follows_blocked and opens_blocked"
 UNTIL_RELEASED = "follows_blocked"
+NEVER = "false"
+
+_BLOCKED_ONWARDS = "closes_blocked and precedes_blocked"
+
+
+@dataclass(frozen=True)
+class Chain:
+    """How consecutive pieces of a history become one. An event is the smallest piece.
+
+    A piece has each milestone ``m``, for each of the ``pauses`` the microseconds ``m_<measure>`` up to it, and its
+    ``last_reading``. Time runs from the piece's first event, and up to its last one for a milestone never reached.
+
+    :param pauses: the measures to take, each with its rule for the gaps that do not count.
+    :param counts_blocks: whether to add ``m_blocks``, the number of blocks before each milestone.
+    :param maxima: columns of the log whose greatest values to keep.
+    """
+
+    milestones: Sequence[Milestone] = MILESTONES
+    pauses: Mapping[str, str] = field(default_factory=lambda: {"net": BETWEEN_BLOCKED_EVENTS})
+    counts_blocks: bool = False
+    maxima: Sequence[str] = ()
+
+    def of_events(self, events: DataFrame, clock: WorkingClock) -> DataFrame:
+        """Events with a ``status_rank`` and the ``marks`` of their milestones, as pieces."""
+        if self.counts_blocks:
+            # Without copies, any two blocked events in a row make a block.
+            events = events.distinct()
+        return clock.read(events, first_reading="event_datetime").selectExpr(
+            "*",
+            "first_reading as last_reading",
+            f"status_rank = {BLOCKED_RANK} as opens_blocked",
+            f"status_rank = {BLOCKED_RANK} as closes_blocked",
+        )
+
+    def join(self, pieces: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """One piece for each value of ``keys``, from its pieces in this ``order``."""
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        links = {
+            "gap": F.col("first_reading") - F.lag("last_reading").over(in_order),
+            "follows_blocked": F.lag("closes_blocked").over(in_order),
+            "seen": F.bit_or("marks").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+        }
+        if self.counts_blocks:
+            ended_in_block = [F.lag("closes_in_block").over(in_order)] if "closes_in_block" in pieces.columns else []
+            links["follows_block"] = F.coalesce(*ended_in_block, F.lag("closes_blocked", 2).over(in_order))
+            links["precedes_blocked"] = F.lead("opens_blocked").over(in_order)
+        # What is trivial for a single event is added only now, so that it need not be sorted.
+        trivial = [f"{value} as {name}" for name, value in self._of_one_event() if name not in pieces.columns]
+        return pieces.withColumns(links).selectExpr("*", *trivial).groupBy(*keys).agg(*map(F.expr, self._totals()))
+
+    def _of_one_event(self) -> Iterator[tuple[str, str]]:
+        for bit, milestone in enumerate(self.milestones):
+            yield milestone.name, f"if(getbit(marks, {bit}) = 1, event_datetime, null)"
+            yield from ((f"{milestone.name}_{measure}", "0L") for measure in self._gains())
+        # Whether a piece's first two, or last two, events are blocked; unknown if it has only one.
+        yield from (("opens_in_block", "boolean(null)"), ("closes_in_block", "boolean(null)"))
+
+    def _gains(self) -> dict[str, str]:
+        """For each measure, what a piece adds to it by being linked to the one before."""
+        gains = {measure: f"if({paused}, 0, coalesce(gap, 0))" for measure, paused in self.pauses.items()}
+        if self.counts_blocks:
+            # A blocked gap is a new block, less those on either side that it merely extends.
+            extended = "if(follows_block, 1, 0) + if(opens_in_block, 1, 0)"
+            gains["blocks"] = f"if({BETWEEN_BLOCKED_EVENTS}, 1 - ({extended}), 0)"
+        return gains
+
+    def _totals(self) -> Iterator[str]:
+        yield "bit_or(marks) as marks"
+        yield "min(first_reading) as first_reading"
+        yield "max(last_reading) as last_reading"
+        yield "bool_or(opens_blocked and follows_blocked is null) as opens_blocked"
+        # Every piece that closes blocked is followed by another, unless it is the last.
+        yield "count_if(closes_blocked) > count_if(follows_blocked) as closes_blocked"
+        yield from (f"max({name}) as {name}" for name in self.maxima)
+        if self.counts_blocks:
+            opens, closes = f"opens_in_block, {_BLOCKED_ONWARDS}", f"closes_in_block, {BETWEEN_BLOCKED_EVENTS}"
+            yield f"max(if(follows_blocked is null, coalesce({opens}), null)) as opens_in_block"
+            yield f"max(if(precedes_blocked is null, coalesce({closes}), null)) as closes_in_block"
+        for bit, milestone in enumerate(self.milestones):
+            yield f"min({milestone.name}) as {milestone.name}"
+            for measure, gain in self._gains().items():
+                total = f"{milestone.name}_{measure}"
+                yield f"sum(if(getbit(seen, {bit}) = 1, 0, {gain} + {total})) as {total}"
 
 
 def measure_milestones(
     log: DataFrame,
     clock: WorkingClock,
-    milestones: Sequence[Milestone] = MILESTONES,
+    chain: Chain = Chain(),
     *,
     tie_break: str | None = None,
-    pauses: Mapping[str, str] | None = None,
     calendar_choice: DataFrame | None = None,
     slices: Slices | None = None,
+    in_buckets: bool = False,
 ) -> DataFrame:
-    """One row per process with each milestone ``m``, the net microseconds ``m_net`` up to it, and ``last_reading``.
-
-    Net time runs from the process's first event, and up to its last one for a milestone never reached.
+    """Each process's whole history as one piece of the ``chain``.
 
     :param tie_break: a column that orders events of equal time before their status does.
-    :param pauses: measures to take instead of ``net``, each with its rule for the gaps that do not count.
     :param calendar_choice: for a clock of several calendars, the key of each process whose key is not null.
-    :param slices: cuts along the event order, if they were already chosen for this log or a larger one.
+    :param slices: cuts along the event order, if they were already chosen for this log or a larger one. With
+        subgroups, there is one piece for each of those.
+    :param in_buckets: whether the log is stored in buckets by process. Only the processes that are cut then move.
     """
-    pauses = pauses or {"net": BETWEEN_BLOCKED_EVENTS}
     order = ["event_datetime", tie_break] if tie_break else ["event_datetime"]
     slices = slices or Slices.of(log, *order)
-    events = log.where("process_id is not null").select(
-        "process_id", *order, status_rank().alias("status_rank"), milestone_bits(milestones).alias("marks")
-    )
-    events = slices.fold_and_assign(events, *order).repartition(*slices.partition)
-    if calendar_choice is not None:
-        events = events.join(slices.spread(calendar_choice), slices.partition, "left")
-        slices = slices.per(*clock.keys)
-
-    # An event is the smallest piece of history. Chained, a slice's events are again such a piece.
-    pieces = clock.read(events, first_reading="event_datetime").selectExpr(
-        "*",
-        "first_reading as last_reading",
-        f"status_rank = {BLOCKED_RANK} as opens_blocked",
-        f"status_rank = {BLOCKED_RANK} as closes_blocked",
-    )
-    linked = _link(pieces, slices.window(*order, "status_rank")).selectExpr(
-        "*",
-        *[f"if(getbit(marks, {bit}) = 1, event_datetime, null) as {m.name}" for bit, m in enumerate(milestones)],
-        *[f"0L as {milestone.name}_{measure}" for milestone in milestones for measure in pauses],
-    )
-    totals = _chain_totals(milestones, pauses)
-    pieces = linked.groupBy(*slices.partition).agg(*totals)
-    if slices.any_cut:
-        linked = _link(pieces, Window.partitionBy(*slices.group).orderBy("slice_no"))
-        pieces = linked.groupBy(*slices.group).agg(*totals)
-    return pieces.drop("marks", "first_reading", "opens_blocked", "closes_blocked")
+    codes = status_rank().alias("status_rank"), milestone_bits(chain.milestones).alias("marks")
+    identified = log.where("process_id is not null").select(*slices.group, *order, *chain.maxima, *codes)
+
+    def measure(events: DataFrame, slices: Slices, moves: bool) -> DataFrame:
+        events = slices.fold_and_assign(events, *order).drop("copies")
+        if moves and clock.is_broadcast:
+            # Shuffled before the clock is read, the rows are narrower.
+            events = events.repartition(*slices.partition)
+        if calendar_choice is not None:
+            events = events.join(slices.spread(calendar_choice), slices.partition, "left")
+            slices = slices.per(*clock.keys)
+        pieces = chain.join(chain.of_events(events, clock), slices.partition, [*order, "status_rank"])
+        return chain.join(pieces, slices.group, ["slice_no"]) if slices.any_cut else pieces
+
+    if not (in_buckets and slices.any_cut):
+        return measure(identified, slices, moves=not in_buckets)
+    cut, whole = slices.separate(identified)
+    return measure(whole, slices.uncut, moves=False).union(measure(cut, slices, moves=True))
 
 
 def net_micros(kpi: Kpi, measure: str = "net") -> str:
@@ -85,11 +159,15 @@ def net_micros(kpi: Kpi, measure: str = "net") -> str:
 
 def measure_kpis(log: DataFrame, clock: WorkingClock, kpis: Sequence[Kpi] = KPIS, **options) -> DataFrame:
     """One row per process with its milestones and KPIs. ``options`` are those of ``measure_milestones``."""
-    milestones = milestones_of(kpis)
-    return measure_milestones(log, clock, milestones, **options).select(
+    return in_minutes(measure_milestones(log, clock, Chain(milestones_of(kpis)), **options), kpis, clock.keys)
+
+
+def in_minutes(measured: DataFrame, kpis: Sequence[Kpi] = KPIS, keep: Sequence[str] = ()) -> DataFrame:
+    """The milestones and rounded KPIs of ``measure_milestones``."""
+    return measured.select(
         "process_id",
-        *clock.keys,
-        *[milestone.name for milestone in milestones],
+        *keep,
+        *[milestone.name for milestone in milestones_of(kpis)],
         *[to_minutes(net_micros(kpi)).alias(kpi.name) for kpi in kpis],
     )
 
@@ -113,14 +191,19 @@ def kpi_values(fact: DataFrame, kpis: Sequence[Kpi] = KPIS, keep: Sequence[str]
     return fact.select("process_id", *keep, per_kpi(fields, kpis)).where("net_minutes is not null")
 
 
-def kpi_values_as_of(
-    log: DataFrame, clock: WorkingClock, now: date, kpis: Sequence[Kpi] = KPIS, **options
+def kpi_values_as_of(log: DataFrame, clock: WorkingClock, now: date, kpis: Sequence[Kpi] = KPIS) -> DataFrame:
+    """``kpi_values`` from the events before ``now``, together with the spans that are still open then."""
+    measured = measure_milestones(happened_before(log, now), clock, Chain(milestones_of(kpis)))
+    return spans_until(measured, clock, now, kpis)
+
+
+def spans_until(
+    measured: DataFrame, clock: WorkingClock, now: date, kpis: Sequence[Kpi] = KPIS, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """``kpi_values`` from the events before ``now``, together with the spans that are still open then.
+    """The started spans in ``measure_milestones`` of events before ``now``.
 
     An open span has a null ``span_end``, and its ``net_minutes`` run up to ``now``.
     """
-    measured = measure_milestones(happened_before(log, now), clock, milestones_of(kpis), **options)
     reading_now = clock.reading_at(now)
 
     def fields(kpi: Kpi) -> dict:
@@ -129,37 +212,8 @@ def kpi_values_as_of(
         return {**span_bounds(kpi), "net_us": net_us, "target_minutes": kpi.target_minutes}
 
     return (
-        measured.select("process_id", per_kpi(fields, kpis))
+        measured.select("process_id", *keep, per_kpi(fields, kpis))
         .where("span_start <= coalesce(span_end, span_start)")
         .withColumn("net_minutes", to_minutes("net_us"))
         .drop("net_us")
     )
-
-
-def _link(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Tell each piece the working time since the one before, how that one closed, and the milestones seen so far."""
-    return pieces.withColumns(
-        {
-            "gap": F.col("first_reading") - F.lag("last_reading").over(in_order),
-            "follows_blocked": F.lag("closes_blocked").over(in_order),
-            "seen": F.bit_or("marks").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-        }
-    )
-
-
-def _chain_totals(milestones: Sequence[Milestone], pauses: Mapping[str, str]) -> list[Column]:
-    """The aggregates that turn linked pieces into one."""
-    totals = [
-        "bit_or(marks) as marks",
-        "min(first_reading) as first_reading",
-        "max(last_reading) as last_reading",
-        "bool_or(opens_blocked and follows_blocked is null) as opens_blocked",
-        # Every piece that closes blocked is followed by another, unless it is the last.
-        "count_if(closes_blocked) > count_if(follows_blocked) as closes_blocked",
-    ]
-    for bit, milestone in enumerate(milestones):
-        totals.append(f"min({milestone.name}) as {milestone.name}")
-        for measure, paused in pauses.items():
-            net = f"{milestone.name}_{measure}"
-            totals.append(f"sum(if(getbit(seen, {bit}) = 1, 0, if({paused}, 0, coalesce(gap, 0)) + {net})) as {net}")
-    return [F.expr(total) for total in totals]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from netclock.operators.slices import Slices
 
-_AT_EDGE = "(previous_value is null or next_value is null)"
+# Whether a run is the first or last of its slice or sequence.
+AT_EDGE = "(previous_value is null or next_value is null)"
 
 
 def collapse_runs(events: DataFrame, slices: Slices, order: Sequence[str], keep: str = "true") -> DataFrame:
@@ -45,15 +46,15 @@ def collapse_runs(events: DataFrame, slices: Slices, order: Sequence[str], keep:
         F.lead(time).over(in_order).alias("next_at"),
     )
     if slices.any_cut:
-        runs = _rejoin(runs.where(f"({keep}) or is_cut and {_AT_EDGE}"), slices)
+        runs = rejoin_runs(runs.where(f"({keep}) or is_cut and {AT_EDGE}"), slices.group)
     return runs.where(keep)
 
 
-def _rejoin(runs: DataFrame, slices: Slices) -> DataFrame:
-    """Mend the runs that cuts divided. Only the first and last run of each slice meet in one group."""
-    in_order = Window.partitionBy(*slices.group, "lane").orderBy("slice_no", "place")
+def rejoin_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Mend runs that were found per ``slice_no``. Only the first and last run of each slice meet in one group."""
+    in_order = Window.partitionBy(*keys, "lane").orderBy("slice_no", "place")
     linked = runs.selectExpr(
-        "*", f"if({_AT_EDGE}, -1, slice_no) as lane", "previous_value is not null as place"
+        "*", f"if({AT_EDGE}, -1, slice_no) as lane", "previous_value is not null as place"
     ).withColumns(
         {
             "previous_value": F.coalesce("previous_value", F.lag("value").over(in_order)),

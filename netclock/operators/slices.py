@@ -102,8 +102,18 @@ class Slices:
         """The columns that identify one slice of a sequence."""
         return [*self.group, "slice_no"] if self.any_cut else self.group
 
+    @property
+    def uncut(self) -> Slices:
+        """The same sequences without any cuts."""
+        return Slices(self.keys, self.row_count, subgroups=self.subgroups)
+
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the keys that are cut, of which there must be some, and all other rows. Neither is shuffled."""
+        cut_keys, is_cut = F.broadcast(self.cuts.select("_key_hash")), key_hash(self.keys) == F.col("_key_hash")
+        return rows.join(cut_keys, is_cut, "left_semi"), rows.join(cut_keys, is_cut, "left_anti")
+
     def per(self, *columns: str) -> Slices:
-        """The same cuts, for rows whose sequences are split further by columns with a handful of values."""
+        """The same cuts, for rows whose sequences are split further by these columns."""
         return replace(self, subgroups=columns)
 
     def window(self, *order: Column | str) -> WindowSpec:

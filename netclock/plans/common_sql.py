@@ -58,17 +58,20 @@ def merged(periods: str) -> str:
     group by process_id, period_no"""
 
 
-def history(log: str = "process_tracking", tie_break: str = "") -> str:
+MILESTONE_TIMES = """
+    min(event_datetime) filter (content = 'ACTION_2' and process_status = 'STATUS_1') as t0,
+    min(event_datetime) filter (content = 'ACTION_2' and process_status = 'STATUS_2') as t1,
+    min(event_datetime) filter (content = 'ACTION_2' and process_status = 'STATUS_3') as t2,
+    min(event_datetime) filter (content = 'ACTION_2' and process_status = 'STATUS_4') as t3,
+    min(event_datetime) filter (content = 'ACTION_3' and process_status = 'STATUS_5') as t4,
+    min(event_datetime) filter (content = 'ACTION_4' and process_status = 'STATUS_6') as t5"""
+
+
+def history(log: str = "process_tracking", tie_break: str = "", times: str = MILESTONE_TIMES) -> str:
     """``milestones``, ``ordered`` events, blocked ``runs``, ``blocks`` and the four ``spans`` of each process."""
     return f"""
 milestones as (
-    select process_id,
-           min(event_datetime) filter (content = 'ACTION_2' and process_status = 'STATUS_1') as t0,
-           min(event_datetime) filter (content = 'ACTION_2' and process_status = 'STATUS_2') as t1,
-           min(event_datetime) filter (content = 'ACTION_2' and process_status = 'STATUS_3') as t2,
-           min(event_datetime) filter (content = 'ACTION_2' and process_status = 'STATUS_4') as t3,
-           min(event_datetime) filter (content = 'ACTION_3' and process_status = 'STATUS_5') as t4,
-           min(event_datetime) filter (content = 'ACTION_4' and process_status = 'STATUS_6') as t5
+    select process_id, {times}
     from {log} where process_id is not null group by process_id
 ),
 ordered as (
@@ -107,9 +110,11 @@ def measured(spans: str, blocks: str = "blocks") -> str:
           from {spans} s)"""
 
 
-def kpis(log: str = "process_tracking", calendar: str = "working_calendar", tie_break: str = "") -> str:
+def kpis(
+    log: str = "process_tracking", calendar: str = "working_calendar", tie_break: str = "", times: str = MILESTONE_TIMES
+) -> str:
     """``ranges`` and ``history``, the non-null ``kpi_values``, and the ``fact`` row of each process."""
-    return f"""{ranges(calendar)}, {history(log, tie_break)},
+    return f"""{ranges(calendar)}, {history(log, tie_break, times)},
 kpi_values as ({measured("(select * from spans where span_start <= span_end)")}),
 fact as (
     select * from milestones left join (
@@ -130,12 +135,15 @@ holds as (
     from process_holds where process_id is not null and start_blocking < end_blocking
 )"""
 
-_SO_FAR = f"""(select * replace (coalesce(span_end, {RUN_DATE}) as span_end), spans.span_end is null as is_open
-               from spans where span_start <= coalesce(spans.span_end, span_start))"""
 
-# ``so_far``: the spans that had started by the run date, measured up to it if they had not ended.
-KPIS_ON_RUN_DATE = f"""{RANGES}, {history(f"(from process_tracking where event_datetime < {RUN_DATE})")},
-so_far as ({measured(_SO_FAR)})"""
+def kpis_until(now: str, log: str = "process_tracking") -> str:
+    """``so_far``: the spans that had started before ``now``, measured up to then if they had not ended."""
+    started = f"""(select * replace (coalesce(span_end, {now}) as span_end), spans.span_end is null as is_open
+                   from spans where span_start <= coalesce(spans.span_end, span_start))"""
+    return f"{RANGES}, {history(f'(from {log} where event_datetime < {now})')}, so_far as ({measured(started)})"
+
+
+KPIS_ON_RUN_DATE = kpis_until(RUN_DATE)
 
 # ``pieces``: the unblocked working time of each ``followed`` span, from its start to its ``horizon``.
 UNBLOCKED_PIECES = """

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netclock.definitions import Milestone
 from netclock.jobs.load import backfill_kpi_fact, load_configured_kpis, load_kpi_fact
 from netclock.jobs.refresh import CurrentFact
-from netclock.operators.events import inserted_before
+from netclock.jobs.versions import fold_fact_history
+from netclock.jobs.warehouse import Warehouse
+from netclock.operators.events import inserted_before, inserted_since
 from netclock.plans.inputs import RUN_DATE, Inputs
 from netclock.session import scratch_folder
 from netclock.sources.schemas import FACT_ID_WIDTH
@@ -18,6 +22,14 @@ from netclock.sources.schemas import FACT_ID_WIDTH
 APPEND_DATES = (date(2024, 1, 1), RUN_DATE, RUN_DATE)
 REFRESH_DATES = (date(2024, 1, 1), date(2024, 1, 16), RUN_DATE)
 QUARTER_STARTS = (date(2023, 4, 1), date(2023, 7, 1), date(2023, 10, 1), date(2024, 1, 1))
+# The run dates of the loads before each fold of the history.
+FOLDED_RUNS = ((date(2023, 12, 1), date(2024, 1, 1), date(2024, 1, 1)), (RUN_DATE,))
+# Milestones that a later stage also reaches, and t3 also by being declined.
+LENIENT_MILESTONES = (
+    Milestone("t1", "ACTION_2", ["STATUS_2", "STATUS_3", "STATUS_4"]),
+    Milestone("t2", "ACTION_2", ["STATUS_3", "STATUS_4"]),
+    Milestone("t3", "ACTION_2", ["STATUS_4", "STATUS_7"]),
+)
 
 
 def process_kpi_fact(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -41,6 +53,37 @@ def append_kpis(spark: SparkSession, data_dir: str, run_dates: Sequence[date] =
     return loads[-1].fact.read()
 
 
+def kpi_fact_status_lists(
+    spark: SparkSession, data_dir: str, milestones: Sequence[Milestone] = LENIENT_MILESTONES, run_date: date = RUN_DATE
+) -> DataFrame:
+    """A load whose milestones accept several statuses, so that skipped stages and declined processes are measured."""
+    inputs, target = Inputs(spark, data_dir), scratch_folder(spark, "load")
+    return load_kpi_fact(inputs.log, inputs.calendar, target, run_date, milestones=milestones).fact.read()
+
+
+def kpi_warehouse_load(
+    spark: SparkSession, data_dir: str, first_run: date = APPEND_DATES[0], second_run: date = RUN_DATE
+) -> DataFrame:
+    """A named fact table after two deliveries to a log in buckets, each followed by a load from that table."""
+    inputs, suffix = Inputs(spark, data_dir), uuid.uuid4().hex
+    names = [f"{table}_{suffix}" for table in ("process_tracking", "working_calendar", "process_kpis")]
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), *names)
+    warehouse.store_calendar(inputs.calendar)
+    warehouse.store_log(inserted_before(inputs.log, first_run))
+    warehouse.load(first_run)
+    warehouse.store_log(inserted_since(inputs.log, first_run))
+    return warehouse.load(second_run)
+
+
+def compact_fact_history(spark: SparkSession, data_dir: str, runs: Sequence[Sequence[date]] = FOLDED_RUNS) -> DataFrame:
+    """The versions of each process's figures over several loads, with the dates on which each was valid."""
+    inputs, target = Inputs(spark, data_dir), scratch_folder(spark, "load")
+    for run_dates in runs:
+        loads = [load_kpi_fact(inserted_before(inputs.log, day), inputs.calendar, target, day) for day in run_dates]
+        history = fold_fact_history(loads[-1].fact.read(), f"{target}/history")
+    return history.read()
+
+
 def kpi_fact_incremental_upsert(
     spark: SparkSession, data_dir: str, run_dates: Sequence[date] = REFRESH_DATES
 ) -> DataFrame:

@@ -30,6 +30,31 @@ APPEND_KPIS = " union all ".join(
     _load(f"insert_date is null or insert_date < '{day}'", day) for day in ("2024-01-01", "2024-02-01", "2024-02-01")
 )
 
+_LENIENT_TIMES = """
+    min(event_datetime) filter (content = 'ACTION_2' and process_status = 'STATUS_1') as t0,
+    min(event_datetime) filter (content = 'ACTION_2' and process_status in ('STATUS_2', 'STATUS_3', 'STATUS_4')) as t1,
+    min(event_datetime) filter (content = 'ACTION_2' and process_status in ('STATUS_3', 'STATUS_4')) as t2,
+    min(event_datetime) filter (content = 'ACTION_2' and process_status in ('STATUS_4', 'STATUS_7')) as t3,
+    min(event_datetime) filter (content = 'ACTION_3' and process_status = 'STATUS_5') as t4,
+    min(event_datetime) filter (content = 'ACTION_4' and process_status = 'STATUS_6') as t5"""
+
+KPI_FACT_STATUS_LISTS = f"with {kpis(times=_LENIENT_TIMES)} select *, {RUN_DATE} as insert_date from fact"
+
+KPI_WAREHOUSE_LOAD = f"""{_load("insert_date is null or insert_date < '2024-01-01'", "2024-01-01")}
+union all {_load("true", "2024-02-01")}"""
+
+_FIGURES = "t0, t1, t2, t3, t4, t5, kpi_t1_t0, kpi_t2_t0, kpi_t3_t0, kpi_t5_t4"
+_MONTHLY_LOADS = " union all ".join(
+    _load(f"insert_date is null or insert_date < '{day}'", day) for day in ("2023-12-01", "2024-01-01", "2024-02-01")
+)
+
+COMPACT_FACT_HISTORY = f"""
+select process_id, (row_number() over w)::int as version_no, {_FIGURES},
+       insert_date as valid_from, lead(insert_date) over w as valid_to
+from (from ({_MONTHLY_LOADS})
+      qualify row({_FIGURES}) is distinct from lag(row({_FIGURES})) over (partition by process_id order by insert_date))
+window w as (partition by process_id order by insert_date)"""
+
 KPI_FACT_INCREMENTAL_UPSERT = f"""
 with arrived as (
     select *, coalesce(greatest(insert_date, update_date), '0001-01-01') as arrival

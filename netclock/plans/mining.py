@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from netclock.definitions import KPI_T3_T0
-from netclock.mining import chains, conformance, discovery, stays, unusual, variants
+from netclock.mining import chains, conformance, discovery, replay, stays, unusual, variants
 from netclock.operators.kpis import measure_kpis
 from netclock.plans.inputs import Inputs
-from netclock.session import pin
+from netclock.session import pin, scratch_folder
+from netclock.sources.tables import publish
+
+TRAINING_END = date(2023, 11, 1)
+STRICTNESS_PERCENTS = (0, 1, 5, 20, 50)
 
 
 def time_in_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +67,16 @@ def process_model_fitness(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.model_fitness(history, discovery.discover_model(history))
 
 
+def compare_process_models(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = STRICTNESS_PERCENTS, cutoff: date = TRAINING_END
+) -> DataFrame:
+    """The size, fitness and precision of models of rising strictness, on their training histories and later ones."""
+    traces = pin(replay.split_traces(stays.find_stays(Inputs(spark, data_dir).log), cutoff))
+    models = replay.frequent_steps(traces.where("trace_set = 'training'"), percents)
+    stored = publish(models, scratch_folder(spark, "models"))
+    return replay.score_models(traces, stored, percents).withColumnRenamed("model", "min_percent")
+
+
 def score_unusual_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each process's order of statuses, working times and blocks are."""
     return unusual.score_histories(_stays(Inputs(spark, data_dir)))

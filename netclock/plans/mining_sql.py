@@ -90,3 +90,35 @@ select r.process_id, root_process_id, link_count,
 from process_registry r left join chains c using (process_id)
 left join milestones root on root.process_id = root_process_id
 left join milestones own on own.process_id = r.process_id"""
+
+COMPARE_PROCESS_MODELS = f"""
+with {STAYS},
+traces as (
+    select process_id, if(min(stay_start) < date '2023-11-01', 'training', 'later') as trace_set,
+           ['start'] || list(':' || process_status order by stay_no) || ['end'] as trace
+    from stays group by process_id
+),
+steps as (
+    select process_id, trace_set, trace[n] as a, trace[n + 1] as b, trace[n + 2] as c
+    from (select *, unnest(range(1, len(trace))) as n from traces)
+),
+models as (select unnest([0, 1, 5, 20, 50]) as min_percent),
+allowed as (
+    select min_percent, a, b, true as fits from steps, models where trace_set = 'training' group by min_percent, a, b
+    having 100 * count(distinct process_id) >= min_percent * (select count(*) from traces where trace_set = 'training')
+),
+triples as (select min_percent, x.a, x.b, y.b as c from allowed x join allowed y using (min_percent) where x.b = y.a),
+scores as (
+    select min_percent, trace_set, count(*) as trace_count, count(*) filter (share = 1) as fitting_traces,
+           avg(share) as fitness
+    from (select min_percent, trace_set, process_id, count(fits) / count(*) as share
+          from (from steps, models) left join allowed using (min_percent, a, b) group by all)
+    group by all
+)
+select min_percent, trace_set, (select count(*) from allowed m where m.min_percent = s.min_percent) as model_steps,
+       trace_count, fitting_traces, fitness,
+       (select count(taken) / nullif(count(*), 0)
+        from triples t left join (select distinct a, b, c, true as taken from steps where trace_set = s.trace_set)
+            using (a, b, c)
+        where t.min_percent = s.min_percent) as model_precision
+from scores s"""

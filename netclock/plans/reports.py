@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from netclock.operators.kpis import kpi_values, kpi_values_as_of, measure_kpis
 from netclock.operators.milestones import extract_milestones, milestone_events
 from netclock.plans.inputs import RUN_DATE, Inputs
-from netclock.reports import audit, distributions, workload
+from netclock.reports import audit, distributions, queues, workload
 from netclock.sources.schemas import TRAITS
 
 
@@ -52,6 +52,16 @@ def target_compliance_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.compliance_cube(_values_with_traits(Inputs(spark, data_dir)))
 
 
+def kpi_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a KPI's monthly change is due to the mix of sites and products, and how much to their speed."""
+    return distributions.change_attribution(_values_with_traits(Inputs(spark, data_dir)))
+
+
+def queue_overtaking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each site serves processes in order: the spans ahead of each one, and those that it passed or let by."""
+    return queues.overtaking(_values_with_traits(Inputs(spark, data_dir)))
+
+
 def kpi_rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each KPI's mean and exact median over the last 28 days, day by day."""
     return distributions.rolling_trend(_values(Inputs(spark, data_dir)))

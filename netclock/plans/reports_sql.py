@@ -180,3 +180,30 @@ select range_start, range_end,
        (select count(distinct process_id) from during d where d.range_start = r.range_start) as blocked_processes,
        coalesce(blocked, 0) as peak_blocked, peak_at
 from ranges r left join peaks using (range_start)"""
+
+KPI_CHANGE_ATTRIBUTION = f"""
+with {KPIS},
+dated as (
+    select kpi_name, date_trunc('month', span_end)::date as own_month, site, product, net_minutes
+    from kpi_values left join process_registry using (process_id)
+),
+months as (select kpi_name, own_month, count(*) as total from dated group by all),
+compared as (
+    select d.kpi_name, b.own_month as end_month, site, product, a.total as total0, b.total as total1,
+           count(*) filter (d.own_month = a.own_month) as n0, avg(net_minutes) filter (d.own_month = a.own_month) as m0,
+           count(*) filter (d.own_month = b.own_month) as n1, avg(net_minutes) filter (d.own_month = b.own_month) as m1
+    from months a join months b on a.kpi_name = b.kpi_name and a.own_month + interval 1 month = b.own_month
+    join dated d on d.kpi_name = a.kpi_name and d.own_month in (a.own_month, b.own_month) group by all
+)
+select kpi_name, end_month, site, product, n0 as previous_count, n1 as span_count,
+       (n1 / total1 - n0 / total0) * (coalesce(m0, m1) + coalesce(m1, m0)) / 2 as mix_minutes,
+       (coalesce(m1, m0) - coalesce(m0, m1)) * (n0 / total0 + n1 / total1) / 2 as speed_minutes
+from compared"""
+
+QUEUE_OVERTAKING = f"""
+with {KPIS}, queued as (from kpi_values left join process_registry using (process_id))
+select s.process_id, s.kpi_name, s.site, s.net_minutes,
+       count(*) filter (o.span_start < s.span_start and o.span_end > s.span_start) as ahead_at_start,
+       count(*) filter (o.span_start < s.span_start and o.span_end > s.span_end) as overtook,
+       count(*) filter (o.span_start > s.span_start and o.span_end < s.span_end) as overtaken_by
+from queued s join queued o on s.kpi_name = o.kpi_name and s.site is not distinct from o.site group by all"""

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from netclock.operators.events import inserted_before, inserted_since
 from netclock.plans.inputs import RUN_DATE, Inputs
 from netclock.session import scratch_folder
 from netclock.streaming.aggregates import HourlyActivity, ProcessState
 from netclock.streaming.histories import LiveAlerts, LiveBlocks, LiveFact
 from netclock.streaming.holds import EventsInHolds, events_and_holds
 from netclock.streaming.ingest import MessageIngest
-from netclock.streaming.job import replay
+from netclock.streaming.job import read_stream, replay
+from netclock.streaming.journal import AlertJournal
+
+CHECK_TIMES = (datetime(2024, 1, 1), datetime(2024, 1, 16), datetime(2024, 2, 1), datetime(2024, 2, 8))
 
 
 def stream_ingest_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +55,20 @@ def stream_target_alerts(spark: SparkSession, data_dir: str, now: date = RUN_DAT
     return LiveAlerts(inputs.calendar, scratch_folder(spark, "alerts"), now).drain(replay(inputs.log))
 
 
+def stream_target_alerts_advancing(
+    spark: SparkSession, data_dir: str, check_times: Sequence[datetime] = CHECK_TIMES
+) -> DataFrame:
+    """The journal of alerts raised, closed and withdrawn as the log streams in and time moves on."""
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "journal")
+    job, undelivered = AlertJournal(inputs.calendar, f"{folder}/job"), inputs.log
+    for now in check_times:
+        inserted_before(undelivered, now).write.mode("append").parquet(f"{folder}/inbox")
+        undelivered = inserted_since(undelivered, now)
+        job.drain(read_stream(spark, f"{folder}/inbox", inputs.log.schema))
+        job.advance(now)
+    return job.result()
+
+
 def stream_events_in_holds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work logged while its process was on hold, from a stream of the log and one of the holds."""
     inputs = Inputs(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from netclock.plans.common_sql import HISTORY, KPIS_ON_RUN_DATE, RANGES
+from netclock.plans.common_sql import HISTORY, KPIS_ON_RUN_DATE, RANGES, kpis_until
 from netclock.plans.loads_sql import PROCESS_KPI_FACT
 from netclock.plans.upkeep_sql import judged_lines
 from netclock.sources.schemas import EVENT_LOG
@@ -37,6 +37,24 @@ group by hour_start"""
 STREAM_TARGET_ALERTS = f"""
 with {KPIS_ON_RUN_DATE} select process_id, kpi_name, net_minutes, is_open from so_far where net_minutes > target"""
 
+_CHECKS = [f"timestamp '{day}'" for day in ("2024-01-01", "2024-01-16", "2024-02-01", "2024-02-08")]
+_STANDING = " union all ".join(
+    f"""(with {kpis_until(now, f"(from process_tracking where insert_date is null or insert_date < {now})")}
+         select {number} as check_no, process_id, kpi_name, net_minutes, is_open
+         from so_far where net_minutes > target)"""
+    for number, now in enumerate(_CHECKS, 1)
+)
+
+STREAM_TARGET_ALERTS_ADVANCING = f"""
+with standing as ({_STANDING})
+select [{", ".join(_CHECKS)}][check_no] as checked_at, process_id, kpi_name,
+       case when was_open is null then 'raised' when is_open is null then 'withdrawn'
+            when was_open > is_open then 'closed' end as alert_change, net_minutes, is_open
+from standing
+full join (select check_no + 1 as check_no, process_id, kpi_name, is_open as was_open from standing)
+    using (check_no, process_id, kpi_name)
+where checked_at is not null and alert_change is not null"""
+
 STREAM_EVENTS_IN_HOLDS = """
 select hold_id, process_id, event_datetime, content, process_status
 from process_tracking join process_holds using (process_id)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from netclock.jobs import upkeep, validation
 from netclock.jobs.ingest import ingest_csv_lines
-from netclock.plans.inputs import Inputs
+from netclock.plans.inputs import RUN_DATE, Inputs
 from netclock.reports import traffic
 from netclock.session import scratch_folder, together
 from netclock.sources.inputs import TABLE_SCHEMAS, table_path
@@ -17,6 +17,8 @@ from netclock.sources.tables import publish
 
 QUIET_SINCE = date(2023, 10, 1)
 
+_RUN_ID = RUN_DATE.isoformat()
+
 
 def ingest_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's exported lines after loading: each one's verdict, and its typed values if accepted."""
@@ -56,17 +58,17 @@ def distribute_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_log_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the log with the pending inserts, updates and deletes applied."""
     inputs = Inputs(spark, data_dir)
-    return upkeep.merge_changes(inputs.log, inputs.changes, scratch_folder(spark, "merged"))
+    return upkeep.merge_changes(inputs.log, inputs.changes, scratch_folder(spark, "merged"), _RUN_ID)
 
 
 def dedupe_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log compacted to one row per event."""
-    return upkeep.compact_log(Inputs(spark, data_dir).log, scratch_folder(spark, "compacted")).read()
+    return upkeep.compact_log(Inputs(spark, data_dir).log, scratch_folder(spark, "compacted"), _RUN_ID).read()
 
 
 def archive_finished_processes(spark: SparkSession, data_dir: str, quiet_since: date = QUIET_SINCE) -> DataFrame:
     """The sizes of the live log and of each archive month once long-finished processes are moved out."""
-    return upkeep.archive_finished(Inputs(spark, data_dir).log, quiet_since, scratch_folder(spark, "archive"))
+    return upkeep.archive_finished(Inputs(spark, data_dir).log, quiet_since, scratch_folder(spark, "archive"), _RUN_ID)
 
 
 def sample_whole_processes(spark: SparkSession, data_dir: str, share: float = 0.05) -> DataFrame:

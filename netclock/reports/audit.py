@@ -5,32 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netclock.definitions import Kpi
 from netclock.functions.time import add_micros, day_literal, micros_between
 from netclock.operators.clock import WorkingClock
+from netclock.operators.events import timed_events
+from netclock.operators.kpis import BETWEEN_BLOCKED_EVENTS, NEVER, Chain, measure_milestones, net_micros
 from netclock.operators.ledger import blocks_and_holds, span_ledger
-from netclock.operators.milestones import extract_milestones, kpi_spans
+from netclock.operators.milestones import extract_milestones, kpi_spans, per_kpi, span_bounds
 from netclock.operators.periods import newly_covered
 from netclock.operators.slices import Slices
 
 
 def time_breakdown(log: DataFrame, clock: WorkingClock) -> DataFrame:
     """Each measured span's elapsed time, split into off hours, blocked time and net time, and its ``block_count``."""
-    totals = (
-        span_ledger(log, clock)
-        .groupBy("process_id", "kpi_name", "span_start", "span_end")
-        .agg(
-            F.expr("sum(if(is_block, 0, closed - opened)) as working_us"),
-            F.expr("sum(if(is_block, closed - opened, 0)) as blocked_us"),
-            F.expr("count_if(is_block) as block_count"),
+
+    def fields(kpi: Kpi) -> dict:
+        measures = {"working_us": "working", "net_us": "net", "block_count": "blocks"}
+        return span_bounds(kpi) | {name: net_micros(kpi, measure) for name, measure in measures.items()}
+
+    chain = Chain(pauses={"net": BETWEEN_BLOCKED_EVENTS, "working": NEVER}, counts_blocks=True)
+    spans = measure_milestones(timed_events(log), clock, chain, slices=Slices.of(log, "event_datetime"))
+    return (
+        spans.select("process_id", per_kpi(fields))
+        .where("span_start <= span_end")
+        .withColumn("elapsed_us", micros_between("span_start", "span_end"))
+        .selectExpr(
+            "* except (working_us, net_us, block_count)",
+            "elapsed_us - working_us as off_hours_us",
+            "working_us - net_us as blocked_us",
+            "net_us",
+            "block_count",
         )
     )
-    return totals.withColumn("elapsed_us", micros_between("span_start", "span_end")).selectExpr(
-        "* except (working_us, blocked_us, block_count)",
-        "elapsed_us - working_us as off_hours_us",
-        "blocked_us",
-        "working_us - blocked_us as net_us",
-        "block_count",
-    )
 
 
 def counted_segments(log: DataFrame, clock: WorkingClock) -> DataFrame:
@@ -58,16 +64,13 @@ def counted_segments(log: DataFrame, clock: WorkingClock) -> DataFrame:
         F.min("opening_reading").alias("opening"),
         F.max("closing_reading").alias("closing"),
     )
-    return (
-        unblocked.withColumn("stretch_no", F.explode(F.sequence("first_stretch", "last_stretch")))
-        .join(clock.small(stretches), "stretch_no")
-        .select(
-            "process_id",
-            "kpi_name",
-            F.expr("earlier + stretch_no - first_stretch + 1 as segment_no"),
-            add_micros("opens_at", F.expr("greatest(resumed, opening) - opening")).alias("segment_start"),
-            add_micros("opens_at", F.expr("least(stopped, closing) - opening")).alias("segment_end"),
-        )
+    segments = unblocked.withColumn("stretch_no", F.explode(F.sequence("first_stretch", "last_stretch")))
+    return clock.join(segments, stretches, "stretch_no").select(
+        "process_id",
+        "kpi_name",
+        F.expr("earlier + stretch_no - first_stretch + 1 as segment_no"),
+        add_micros("opens_at", F.expr("greatest(resumed, opening) - opening")).alias("segment_start"),
+        add_micros("opens_at", F.expr("least(stopped, closing) - opening")).alias("segment_end"),
     )
 
 

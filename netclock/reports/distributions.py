@@ -67,6 +67,32 @@ def compliance_cube(values: DataFrame) -> DataFrame:
     return cube.where("kpi_name is not null").selectExpr("kpi_name", "rolled_up", "* except (kpi_name, rolled_up)")
 
 
+def change_attribution(values: DataFrame, segment: Sequence[str] = ("site", "product")) -> DataFrame:
+    """Why each KPI's mean moved from one month to the next: per segment, the ``mix_minutes`` due to its changed
+    share of the spans and the ``speed_minutes`` due to its changed mean. Together they add up to the whole move."""
+    cells = values.groupBy("kpi_name", _end_month(), *segment).agg(
+        F.count("*").alias("spans"), F.avg("net_minutes").alias("mean")
+    )
+    # Each cell is the later side of its own month's comparison, and the earlier side of the next month's.
+    sides = "stack(2, end_month, 0L, null, spans, mean, add_months(end_month, 1), spans, mean, 0L, null)"
+    month = "over (partition by kpi_name, end_month)"
+    return (
+        cells.selectExpr("kpi_name", *segment, f"{sides} as (end_month, n0, m0, n1, m1)")
+        .groupBy(*_MONTHLY, *segment)
+        .agg(*[F.max(name).alias(name) for name in ("n0", "m0", "n1", "m1")])
+        .selectExpr("*", f"try_divide(n0, sum(n0) {month}) as w0", f"try_divide(n1, sum(n1) {month}) as w1")
+        .dropna(subset=["w0", "w1"])
+        .selectExpr(
+            *_MONTHLY,
+            *segment,
+            "n0 as previous_count",
+            "n1 as span_count",
+            "(w1 - w0) * coalesce((m0 + m1) / 2, m0, m1) as mix_minutes",
+            "coalesce(m1 - m0, 0) * (w0 + w1) / 2 as speed_minutes",
+        )
+    )
+
+
 def rolling_trend(values: DataFrame, days: int = 28) -> DataFrame:
     """Per KPI and day on which spans ended, the count, mean and exact median over that day and those before it.
 

@@ -25,6 +25,10 @@ class Folder:
         """Whether anything is stored at this path."""
         return self._files.exists(self._path)
 
+    def create(self) -> None:
+        """Make this folder, and those above it, if they are absent."""
+        self._files.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names inside, without those that Spark hides for a leading ``_`` or ``.``."""
         if not self.exists():
@@ -40,7 +44,7 @@ class Folder:
         renames folders atomically.
         """
         staging = Folder(self.spark, f"{self._path.getParent().toString()}/_staging-{uuid.uuid4().hex}")
-        self._files.mkdirs(staging._path)
+        staging.create()
         try:
             written = staging / "content"
             yield written.path

@@ -66,6 +66,16 @@ def read_source(spark: SparkSession, location: str, schema: StructType) -> DataF
     return read_parquet(spark, location, schema)
 
 
+def read_dated_log(spark: SparkSession, location: str) -> DataFrame:
+    """``read_source`` of an event log, with its ``arrival_date`` if it is a table or Parquet that stores one."""
+    kind, _, rest = location.partition(":")
+    if kind in _FORMAT_OPTIONS:
+        return read_source(spark, location, schemas.EVENT_LOG)
+    stored = spark.table(rest) if kind == "table" else spark.read.parquet(location)
+    dated = {"arrival_date": schemas.DAY} if "arrival_date" in stored.columns else {}
+    return read_source(spark, location, schemas.extend(schemas.EVENT_LOG, **dated))
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``."""
     return f"{data_dir}/{name}.parquet"

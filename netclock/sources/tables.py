@@ -25,7 +25,7 @@ from netclock.sources.folders import Folder
 from netclock.sources.inputs import SchemaError, one_row, read_parquet, require_columns
 from netclock.sources.schemas import FLAG, LONG, extend
 
-_ROWS_PER_BUCKET = 10_000_000
+ROWS_PER_BUCKET = 10_000_000
 _MAX_BUCKETS = 1 << 16
 
 
@@ -106,30 +106,41 @@ class BucketedTable(AppendTable):
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        wanted = max(2, spark.sparkContext.defaultParallelism, expected_rows // _ROWS_PER_BUCKET)
+        wanted = max(2, spark.sparkContext.defaultParallelism, expected_rows // ROWS_PER_BUCKET)
         declared = _Definition(schema.toDDL(), ", ".join(keys), min(wanted, _MAX_BUCKETS), check)
         stored = self._define(declared)
         if (stored.columns, stored.keys) != (declared.columns, declared.keys):
             raise SchemaError(f"{path} was created as ({stored.columns}), distributed by {stored.keys}")
         self.buckets, self.check = stored.buckets, stored.check
 
-    def read_bucketed(self) -> DataFrame:
-        """The stored rows through the session's catalog, where the optimizer can see the buckets."""
-        clauses = (
-            f"({self.schema.toNullable().toDDL()}, load_id string) USING parquet PARTITIONED BY (load_id)"
-            f" CLUSTERED BY ({', '.join(self.keys)}) INTO {self.buckets} BUCKETS LOCATION {quoted(self.folder.path)}"
-        )
-        name = f"netclock_{hashlib.sha256(clauses.encode()).hexdigest()[:32]}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {clauses}")
+    def register(self, name: str) -> DataFrame:
+        """Make the rows stored by now a table of this name in the session's catalog, and return them from there.
+
+        The catalog's table also has the column ``load_id``. A name that another table has raises ``SchemaError``.
+        """
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {self._clauses()}")
+        details = dict(row[:2] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect())
+        if Folder(self.spark, details.get("Location", "/")).path != self.folder.path:
+            raise SchemaError(f"{name} is taken by a table other than {self.folder.path}")
         self.spark.catalog.recoverPartitions(name)
         return self.spark.table(name).drop("load_id")
 
+    def read_bucketed(self) -> DataFrame:
+        """The stored rows through the session's catalog, where the optimizer can see the buckets."""
+        return self.register(f"netclock_{hashlib.sha256(self._clauses().encode()).hexdigest()[:32]}")
+
     def key_counts(self) -> DataFrame:
         """Each stored key with its ``row_count`` and the ``bucket_no`` of the files that hold it."""
         bucket_no = F.regexp_extract("file_name", r"_(\d+)\.[^_]*$", 1).cast("int").alias("bucket_no")
         per_file = self.read_bucketed().groupBy(*self.keys, "_metadata.file_name").count()
         return per_file.groupBy(*self.keys, bucket_no).agg(F.sum("count").alias("row_count"))
 
+    def _clauses(self) -> str:
+        return (
+            f"({self.schema.toNullable().toDDL()}, load_id string) USING parquet PARTITIONED BY (load_id)"
+            f" CLUSTERED BY ({', '.join(self.keys)}) INTO {self.buckets} BUCKETS LOCATION {quoted(self.folder.path)}"
+        )
+
     def _define(self, declared: _Definition) -> _Definition:
         """The stored definition, which is ``declared`` if there was none."""
         folder = self.folder / "_definition"
@@ -171,9 +182,9 @@ class KeyedTable:
         self.spark, self.schema, self.folder = spark, schema, Folder(spark, path)
         self.keys, self.max_upserts = list(keys), max_upserts
 
-    def version(self) -> int | None:
+    def version(self, up_to: int | None = None) -> int | None:
         """The number of the last upsert, which is stored together with its rows; None for a new table."""
-        names = self.folder.names()
+        names = self._names(up_to)
         return int(names[-1].split("-")[0]) if names else None
 
     def has(self, version: int) -> bool:
@@ -181,9 +192,9 @@ class KeyedTable:
         current = self.version()
         return current is not None and current >= version
 
-    def read(self) -> DataFrame:
-        """The current rows. Later upserts do not change what the returned DataFrame holds."""
-        full_copy, upserts = self._live_paths()
+    def read(self, up_to: int | None = None) -> DataFrame:
+        """The current rows, or those as of a version. Later upserts do not change what the returned DataFrame holds."""
+        full_copy, upserts = self._live_paths(up_to)
         rows = read_parquet(self.spark, full_copy, self.schema)
         if not upserts:
             return rows
@@ -211,9 +222,12 @@ class KeyedTable:
         if len(upserts) >= self.max_upserts:
             publish(self.read(), f"{prefix}-full")
 
-    def _live_paths(self) -> tuple[list[str], list[str]]:
+    def _names(self, up_to: int | None) -> list[str]:
+        return [name for name in self.folder.names() if up_to is None or int(name.split("-")[0]) <= up_to]
+
+    def _live_paths(self, up_to: int | None = None) -> tuple[list[str], list[str]]:
         """The last full copy, if any, and the upserts since."""
-        paths = [f"{self.folder.path}/{name}" for name in self.folder.names()]
+        paths = [f"{self.folder.path}/{name}" for name in self._names(up_to)]
         last_full = max((at for at, path in enumerate(paths) if path.endswith("-full")), default=0)
         return paths[last_full : last_full + 1], paths[last_full + 1 :]
 
@@ -242,6 +256,12 @@ class SnapshotTable:
         return read_parquet(self.spark, latest, self.schema)
 
 
+def is_bucketed_by(rows: DataFrame, key: str) -> bool:
+    """Whether the rows come from buckets in such a way that grouping them by ``key`` needs no shuffle."""
+    plan = rows.groupBy(key).count()._jdf.queryExecution().executedPlan().toString()
+    return "Bucketed: true" in plan and "Exchange hashpartitioning" not in plan
+
+
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows as a new Parquet folder, all or nothing, and return them as stored."""
     with Folder(rows.sparkSession, path).publishing() as staging:

@@ -1,8 +1,8 @@
 """Streaming jobs whose results depend on the order of a process's whole history.
 
-A late event can split a block found months ago, so no bounded summary can stand in for the history, and
-as keyed state a large process would have to fit in one task. These jobs append each batch to a history
-table and run the batch operators again for just the processes that the batch touched.
+A late event can split a block found months ago, so the events must be kept, and as keyed state a large process
+would have to fit in one task. These jobs store the events by week instead, with a summary for each process and week.
+A batch summarises anew only the weeks of the processes that it has events for, and chains those processes' summaries.
 """
 
 from __future__ import annotations
@@ -12,85 +12,149 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from netclock.operators.blocks import find_blocks
+from netclock.jobs.runs import fingerprint
+from netclock.operators.blocks import IS_BLOCK, blocks_among, status_runs
 from netclock.operators.clock import WorkingClock
 from netclock.operators.deadlines import target_alerts
-from netclock.operators.events import process_ids
-from netclock.operators.kpis import kpi_fact
+from netclock.operators.events import happened_before, process_ids
+from netclock.operators.kpis import Chain, in_minutes, measure_milestones, spans_until, stamp_load_date
+from netclock.operators.runs import AT_EDGE, rejoin_runs
 from netclock.operators.salting import Lookup
 from netclock.operators.slices import Slices
 from netclock.session import together
-from netclock.sources.schemas import EVENT_LOG, FLAG, INT, KPI_FACT, TEXT, TIME, declare
+from netclock.sources.inputs import empty_table
+from netclock.sources.schemas import EVENT_COLUMNS, EVENT_LOG, INT, extend
 from netclock.sources.tables import AppendTable, KeyedTable, append_routed
 from netclock.streaming.job import StreamJob
+from netclock.streaming.periods import PeriodTable, period_of
+
+_PROCESS = ("process_id",)
+_PROCESS_PERIOD = ("process_id", "period")
 
 
 class HistoryJob(StreamJob):
-    """Keeps ``current`` equal to ``derive`` of all events so far. Rows without an id go to ``quarantine``."""
+    """Keeps ``current`` equal to ``derive`` of the summaries of all events. Rows without an id go to ``quarantine``.
+
+    Summaries hold for one ``basis``, such as a calendar. Started with another, the job's next batch makes all anew.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: list[str]):
+    # What tells apart the rows of one summary, and those of one process in ``current``, where there are several.
+    summary_keys: tuple[str, ...] = ()
+    current_keys: tuple[str, ...] = ()
+
+    def __init__(self, spark: SparkSession, folder: str, *basis: object):
         super().__init__(spark, folder)
-        self.history = AppendTable(spark, f"{folder}/history", EVENT_LOG)
+        self.history = PeriodTable(spark, f"{folder}/history", EVENT_LOG, "event_datetime")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", EVENT_LOG)
-        self.current = KeyedTable(spark, f"{folder}/current", schema, keys)
+        blank = self.summarize(empty_table(spark, extend(EVENT_LOG, period=INT)), Slices(_PROCESS_PERIOD, 0))
+        summary_folder = f"{folder}/summaries-{fingerprint(*basis)}"
+        self.summaries = KeyedTable(spark, summary_folder, blank.schema, _PROCESS_PERIOD + self.summary_keys)
+        self.current = KeyedTable(spark, f"{folder}/current", self.derive(blank).schema, _PROCESS + self.current_keys)
 
     @abstractmethod
-    def derive(self, log: DataFrame, slices: Slices) -> DataFrame:
-        """The job's rows for the whole histories in ``log``."""
+    def summarize(self, events: DataFrame, slices: Slices) -> DataFrame:
+        """The summaries of the processes and periods whose every event is given."""
+
+    @abstractmethod
+    def derive(self, summaries: DataFrame) -> DataFrame:
+        """The job's rows for the processes whose every summary is given."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.current.has(batch_id):
             return
         has_id = F.isnotnull("process_id")
         append_routed(batch, {self.history: has_id, self.quarantine: ~has_id}, batch_id)
-        history = self.history.read()
-        if self.current.version() is None:
-            self.current.upsert(self.derive(history, Slices.of(history, "event_datetime")), batch_id)
-            return
-        touched, slices = together(
-            self.spark,
-            lambda: Lookup(process_ids(self.history.read(batch_id))),
-            lambda: Slices.of(history, "event_datetime"),
-        )
-        # Where a process can have several rows, those that it no longer has must go.
-        outdated = touched.matching(self.current.read()) if self.current.keys != ["process_id"] else None
-        self.current.upsert(self.derive(touched.matching(history), slices), batch_id, remove=outdated)
+        previous = self.current.version()
+        if previous is not None and previous == self.summaries.version(up_to=batch_id - 1):
+            self._update(batch_id)
+        else:
+            self._rebuild(batch_id)
 
     def result(self) -> DataFrame:
         return self.current.read()
 
+    def _update(self, batch_id: int) -> None:
+        arrived = self.history.read(batch_id).select("process_id", period_of("event_datetime").alias("period"))
+        touched = Lookup(arrived.distinct(), _PROCESS_PERIOD)
 
-class LiveFact(HistoryJob):
-    """Keeps one fact row per process, dated ``run_date`` or, without one, the day it was last written."""
+        def summarize_touched() -> None:
+            nearby = self.history.read_where(F.col("period").isin(self.history.periods(batch_id)))
+            fresh = self._summaries_of(touched.extract(nearby.select(*EVENT_COLUMNS, "period")))
+            outdated = touched.matching(self.summaries.read()) if self.summary_keys else None
+            self.summaries.upsert(fresh, batch_id, remove=outdated)
 
-    def __init__(self, calendar: DataFrame, folder: str, run_date: date | None = None):
-        super().__init__(calendar.sparkSession, folder, KPI_FACT, ["process_id"])
-        self.clock, self.run_date = WorkingClock(calendar), run_date
+        processes, _ = together(self.spark, lambda: Lookup(process_ids(touched.table)), summarize_touched)
+        outdated = processes.matching(self.current.read()) if self.current_keys else None
+        self.current.upsert(self.derive(processes.matching(self.summaries.read())), batch_id, remove=outdated)
 
-    def derive(self, log: DataFrame, slices: Slices) -> DataFrame:
-        return kpi_fact(log, self.clock, self.run_date, slices=slices)
+    def _rebuild(self, batch_id: int) -> None:
+        self.summaries.upsert(self._summaries_of(self.history.read_where(F.lit(True))), batch_id, self.summaries.read())
+        self.current.upsert(self.derive(self.summaries.read()), batch_id, remove=self.current.read())
 
+    def _summaries_of(self, events: DataFrame) -> DataFrame:
+        return self.summarize(events, Slices.of(events, "event_datetime", keys=_PROCESS_PERIOD))
+
+
+class LiveMeasures(HistoryJob):
+    """Keeps every process's row of ``measure_milestones``. A summary is that row for the events of one period."""
+
+    def __init__(self, calendar: DataFrame, folder: str, *basis: object):
+        self.clock = WorkingClock(calendar)
+        super().__init__(calendar.sparkSession, folder, self.clock.open_days, *basis)
+
+    def summarize(self, events: DataFrame, slices: Slices) -> DataFrame:
+        return measure_milestones(events, self.clock, slices=slices)
+
+    def derive(self, summaries: DataFrame) -> DataFrame:
+        return Chain().join(summaries, _PROCESS, ["period"])
 
-class LiveBlocks(HistoryJob):
-    """Keeps every process's blocks, correcting those that late events lengthen, split or dissolve."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = declare(process_id=TEXT, start_blocking=TIME, end_blocking=TIME, released_at=TIME)
-        super().__init__(spark, folder, schema, ["process_id", "start_blocking"])
+class LiveFact(LiveMeasures):
+    """Keeps one fact row per process, dated ``run_date`` or, without one, the day it was last written."""
+
+    def __init__(self, calendar: DataFrame, folder: str, run_date: date | None = None):
+        self.run_date = run_date
+        super().__init__(calendar, folder)
 
-    def derive(self, log: DataFrame, slices: Slices) -> DataFrame:
-        return find_blocks(log, slices)
+    def derive(self, summaries: DataFrame) -> DataFrame:
+        return stamp_load_date(in_minutes(super().derive(summaries)), self.run_date)
 
 
-class LiveAlerts(HistoryJob):
+class LiveAlerts(LiveMeasures):
     """Raises, updates and withdraws alerts for the spans that are over their target at the fixed time ``now``."""
 
+    current_keys = ("kpi_name",)
+
     def __init__(self, calendar: DataFrame, folder: str, now: date | datetime):
-        schema = declare(process_id=TEXT, kpi_name=TEXT, net_minutes=INT, is_open=FLAG)
-        super().__init__(calendar.sparkSession, folder, schema, ["process_id", "kpi_name"])
-        self.clock, self.now = WorkingClock(calendar), now
+        self.now = now
+        super().__init__(calendar, folder, now)
+
+    def summarize(self, events: DataFrame, slices: Slices) -> DataFrame:
+        return super().summarize(happened_before(events, self.now), slices)
+
+    def derive(self, summaries: DataFrame) -> DataFrame:
+        return target_alerts(spans_until(super().derive(summaries), self.clock, self.now))
+
 
-    def derive(self, log: DataFrame, slices: Slices) -> DataFrame:
-        return target_alerts(log, self.clock, self.now, slices=slices)
+class LiveBlocks(HistoryJob):
+    """Keeps every process's blocks, correcting those that late events lengthen, split or dissolve.
+
+    A summary is a period's first and last run of events and the blocks between them. Those blocks depend on no other
+    period, so ``current`` need only hold the ones that come from joining the first and last runs.
+    """
+
+    summary_keys = ("first_at", "value")
+    current_keys = ("start_blocking",)
+
+    def summarize(self, events: DataFrame, slices: Slices) -> DataFrame:
+        return status_runs(events, slices, f"{IS_BLOCK} or {AT_EDGE}").drop("slice_no", "is_cut")
+
+    def derive(self, summaries: DataFrame) -> DataFrame:
+        return blocks_among(rejoin_runs(summaries.where(AT_EDGE).withColumnRenamed("period", "slice_no"), _PROCESS))
+
+    def result(self) -> DataFrame:
+        version = self.current.version()
+        if version is None:
+            return self.current.read()
+        return self.current.read(version).union(blocks_among(self.summaries.read(version).where(f"not {AT_EDGE}")))

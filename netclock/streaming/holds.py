@@ -1,12 +1,12 @@
 """Matching a stream of events with a stream of holds, to find work logged while its process was on hold.
 
 Spark's stream-stream join would keep all of a process's rows under one state key and compare every event
-with every hold. Here both sides are stored, and each batch adds its matches through ``overlap_join``.
+with every hold. Here both sides are stored by week, and a batch is joined to just the weeks that it can match.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netclock.definitions import is_blocked
@@ -15,10 +15,12 @@ from netclock.operators.events import timed_events
 from netclock.operators.overlaps import overlap_join
 from netclock.operators.periods import BLOCK_COLUMNS, usable_blocks
 from netclock.operators.salting import Lookup
-from netclock.session import pin
+from netclock.session import pin, together
+from netclock.sources.inputs import empty_table
 from netclock.sources.schemas import EVENT_COLUMNS, LONG, TEXT, TIME, declare
 from netclock.sources.tables import AppendTable, append_routed
 from netclock.streaming.job import StreamJob
+from netclock.streaming.periods import PeriodTable, period_of
 
 _EVENT = {"process_id": TEXT, "event_datetime": TIME, "content": TEXT, "process_status": TEXT}
 _HOLD = {"hold_id": LONG, "process_id": TEXT, "start_blocking": TIME, "end_blocking": TIME}
@@ -35,29 +37,55 @@ class EventsInHolds(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = AppendTable(spark, f"{folder}/events", declare(**_EVENT, batch_id=LONG))
-        self.holds = AppendTable(spark, f"{folder}/holds", declare(**_HOLD, batch_id=LONG))
+        self.events = PeriodTable(spark, f"{folder}/events", declare(**_EVENT), "event_datetime")
+        self.holds = PeriodTable(spark, f"{folder}/holds", declare(**_HOLD), "end_blocking")
         self.matches = AppendTable(spark, f"{folder}/matches", declare(hold_id=LONG, **_EVENT))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.matches.has(batch_id):
             return
-        batch = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         is_event = F.isnotnull("event_datetime")
         append_routed(batch, {self.events: is_event, self.holds: ~is_event}, batch_id)
-        # New events meet every hold, while earlier events meet only the new holds.
-        keys = ["process_id", "is_new_event"]
-        events = self.events.read().selectExpr(*_EVENT, f"batch_id = {batch_id} as is_new_event")
-        holds = self.holds.read().selectExpr(
-            *_HOLD, f"explode(if(batch_id = {batch_id}, array(true, false), array(true))) as is_new_event"
+        of_events, of_holds = together(
+            self.spark, lambda: self._match_new_events(batch_id), lambda: self._match_new_holds(batch_id)
         )
-        extents = holds.groupBy(*keys).agg(F.min("start_blocking").alias("since"), F.max("end_blocking").alias("until"))
-        candidates = Lookup(extents, keys).join(events).where("since <= event_datetime and event_datetime < until")
-        instants = pin(candidates.select(*events.columns, add_micros("event_datetime", 1).alias("event_end")))
-        pairs = overlap_join(
-            instants, holds, ("event_datetime", "event_end"), ("start_blocking", "end_blocking"), keys=keys
-        )
-        self.matches.append(pairs.select(*self.matches.schema.names), batch_id)
+        self.matches.append(of_events.union(of_holds), batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read()
+
+    def _match_new_events(self, batch_id: int) -> DataFrame:
+        """With all holds, the new ones too, except those that ended in periods before the first event's."""
+        periods = self.events.periods(batch_id)
+        if not periods:
+            return empty_table(self.spark, self.matches.schema)
+        return self._pairs(self.events.read(batch_id), self.holds.read_where(F.col("period") >= periods[0]))
+
+    def _match_new_holds(self, batch_id: int) -> DataFrame:
+        """With the earlier events of the periods that the holds cover."""
+        if not (self.holds.periods(batch_id) and self.matches.folder.names()):
+            return empty_table(self.spark, self.matches.schema)
+        holds = self.holds.read(batch_id)
+        return self._pairs(self.events.read_where((F.col("load_id") < batch_id) & _covered_periods(holds)), holds)
+
+    def _pairs(self, events: DataFrame, holds: DataFrame) -> DataFrame:
+        bounds = F.min("start_blocking").alias("since"), F.max("end_blocking").alias("until")
+        extents = Lookup(holds.groupBy("process_id").agg(*bounds))
+        candidates = extents.join(events).where("since <= event_datetime and event_datetime < until")
+        instants = pin(candidates.select(*_EVENT, add_micros("event_datetime", 1).alias("event_end")))
+        pairs = overlap_join(
+            instants, holds.select(*_HOLD), ("event_datetime", "event_end"), ("start_blocking", "end_blocking")
+        )
+        return pairs.select(*self.matches.schema.names)
+
+
+def _covered_periods(holds: DataFrame) -> Column:
+    """Whether any of the holds reaches into a ``period``. At most one row per period leaves the executors."""
+    reaches = holds.groupBy(period_of("start_blocking")).agg(F.max(period_of("end_blocking"))).collect()
+    ranges: list[list[int]] = []
+    for first, last in sorted(reaches):
+        if ranges and first <= ranges[-1][1] + 1:
+            ranges[-1][1] = max(ranges[-1][1], last)
+        else:
+            ranges.append([first, last])
+    return F.expr(f"case {' '.join(f'when period between {a} and {b} then true' for a, b in ranges)} else false end")
