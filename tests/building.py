@@ -57,6 +57,14 @@ def write_table(path: Path, schema: StructType, rows: Iterable[Sequence]) -> str
     return str(path)
 
 
+def damage(folder: Path, pattern: str) -> None:
+    """Fill a test's own files with made-up bytes, so that any job that opens one of them fails."""
+    files = list(folder.glob(pattern))
+    assert files
+    for file in files:
+        file.write_bytes(b"?" * file.stat().st_size)
+
+
 def log_of(spark: SparkSession, events: Iterable[Sequence]) -> DataFrame:
     return table(spark, EVENT_LOG, events)
 

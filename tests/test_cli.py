@@ -8,6 +8,8 @@ from netclock.cli import main
 from netclock.jobs.load import LoadTarget
 from netclock.jobs.refresh import CurrentFact
 from netclock.plans import loads_sql, measures_sql
+from netclock.sources.schemas import EVENT_LOG
+from tests.building import history, write_table
 from tests.comparing import assert_matches_sql
 
 TABLES = {
@@ -37,6 +39,22 @@ def test_load(run, spark, awkward_dir, tmp_path):
     assert_matches_sql(fact, awkward_dir, loads_sql.PROCESS_KPI_FACT)
 
 
+def test_distribute_and_load_from_the_buckets_with_own_milestones(run, spark, awkward_dir, tmp_path):
+    run("distribute log calendar --log-table cli_log --calendar-table cli_calendar")
+    lists = "t1=ACTION_2:STATUS_2,STATUS_3,STATUS_4 t2=ACTION_2:STATUS_3,STATUS_4 t3=ACTION_2:STATUS_4,STATUS_7"
+    tables = "--log-table cli_log --calendar-table cli_calendar --fact-table cli_kpis"
+    run(f"load-distributed {tables} --milestones {lists} --run-date 2024-02-01")
+    assert_matches_sql(spark.table("cli_kpis").drop("load_id"), awkward_dir, loads_sql.KPI_FACT_STATUS_LISTS)
+    main(["fold-history", "--fact", "table:cli_kpis", "--target", f"{tmp_path}/history"])
+    assert spark.read.parquet(f"{tmp_path}/history/*").count() == spark.table("cli_kpis").count()
+
+
+def test_check_alerts(run, tmp_path, capsys):
+    write_table(tmp_path / "inbox" / "first.parquet", EVENT_LOG, history("idle", "t0"))
+    run(f"check-alerts calendar --arrivals {tmp_path}/inbox --now 2024-02-01")
+    assert "raised" in capsys.readouterr().out
+
+
 def test_refresh_and_restate(run, spark, tmp_path, capsys):
     run("refresh log calendar --run-date 2024-02-01")
     run("restate-calendar log calendar revisions --run-date 2024-02-02")

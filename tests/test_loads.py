@@ -8,13 +8,20 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from netclock.definitions import Milestone
 from netclock.jobs.load import LoadTarget, backfill_kpi_fact, load_kpi_fact
 from netclock.jobs.refresh import CurrentFact
+from netclock.jobs.upkeep import store_by_arrival
+from netclock.jobs.versions import fold_fact_history
+from netclock.jobs.warehouse import Warehouse
 from netclock.operators.changes import apply_changes
 from netclock.operators.clock import WorkingClock
+from netclock.operators.events import arrived
 from netclock.operators.kpis import kpi_fact
-from netclock.sources.schemas import CALENDAR, CALENDAR_REVISIONS, CHANGES
-from tests.building import RUN_DATE, at, event, history, log_of, office_hours, rows_of, table
+from netclock.session import SLICE_ROWS
+from netclock.sources.inputs import SchemaError, read_dated_log
+from netclock.sources.schemas import CALENDAR, CALENDAR_REVISIONS, CHANGES, KPI_FACT
+from tests.building import RUN_DATE, at, damage, event, history, log_of, office_hours, rows_of, table
 
 
 def january(day):
@@ -104,3 +111,78 @@ def test_a_calendar_revision_restates_the_spans_that_touch_it(spark, tmp_path):
         ("before", at("01 10:00"), 10, january(20)),
     ]
     assert rows_of(fact.calendars.read().where("day_id = '2024-01-02'")) == [(january(2), 9, 10)]
+
+
+def test_no_later_run_undoes_a_calendar_revision(spark, tmp_path):
+    log = log_of(spark, history("p", "t0 t1", minutes=120) + [event("p", "02 10:00", "N", inserted="10 00:00")])
+    calendar, fact = office_hours(spark), CurrentFact(spark, str(tmp_path))
+    revisions = table(spark, CALENDAR_REVISIONS, [(january(1), 1, 9, 11)])
+    changes = table(spark, CHANGES, [(1, "I", *event("p", "03 10:00", "N"))])
+    runs = [
+        lambda: fact.refresh(log, calendar, january(5)),
+        lambda: fact.restate_calendar(log, calendar, revisions, RUN_DATE),
+        lambda: fact.refresh(log, calendar, january(11)),
+        lambda: fact.restate_corrections(log, calendar, changes, RUN_DATE),
+    ]
+    for run, minutes in zip(runs, (120, 60, 60, 60)):
+        run()
+        assert rows_of(fact.read(), "kpi_t1_t0") == [(minutes,)]
+
+
+def test_a_refresh_searches_only_new_dates_and_samples_only_touched_histories(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS, 2)
+    old = [event(f"{n}", "01 10:00", "t0", inserted="02 00:00") for n in range(50)] + history("p", "t0 B B t1")
+    plain = log_of(session, [*old, event("p", "01 10:15", "N", inserted="06 08:00")])
+    store_by_arrival(plain, str(tmp_path / "log"))
+    dated, fact = read_dated_log(session, str(tmp_path / "log")), CurrentFact(session, str(tmp_path / "fact"))
+    fact.refresh(dated, office_hours(session), january(5))
+
+    sampled, sample = [], type(dated).sample
+    monkeypatch.setattr(type(dated), "sample", lambda rows, **how: sampled.append(rows.count()) or sample(rows, **how))
+    fact.refresh(dated, office_hours(session), january(7))
+    assert sampled == [5]
+    whole = kpi_fact(plain, WorkingClock(office_hours(session))).drop("insert_date")
+    assert rows_of(fact.read().drop("insert_date")) == rows_of(whole)
+
+    damage(tmp_path, "log/arrival_date=2024-01-02/*.parquet")
+    assert rows_of(arrived(dated, january(5), january(7)), "process_id") == [("p",)]
+
+
+def test_a_load_takes_several_statuses_for_a_milestone(spark, tmp_path):
+    skipping = Milestone("t1", "ACTION_2", ["STATUS_3", "STATUS_2", "STATUS_3"])
+    log = log_of(spark, history("skipped", "t0 N t2") + history("usual", "t0 t1 t2"))
+    fact = load_kpi_fact(log, office_hours(spark), str(tmp_path), milestones=[skipping]).fact.read()
+    assert rows_of(fact, "process_id", "kpi_t1_t0", "kpi_t2_t0") == [("skipped", 20, 20), ("usual", 10, 20)]
+    with pytest.raises(ValueError, match="no milestone t9"):
+        load_kpi_fact(log, office_hours(spark), str(tmp_path), milestones=[Milestone("t9", "ACTION_2", "STATUS_2")])
+
+
+def test_named_tables_show_each_load_and_keep_their_names(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "ours"), "our_log", "our_calendar", "our_kpis")
+    with pytest.raises(FileNotFoundError):
+        warehouse.load()
+    warehouse.store_calendar(office_hours(spark))
+    for day, row in enumerate(history("p", "t0 t1"), 1):
+        warehouse.store_log(log_of(spark, [row]))
+        warehouse.load(january(day))
+        assert spark.sql("select count(*) from our_kpis").first()[0] == spark.table("our_log").count() == day
+    assert rows_of(spark.table("our_kpis"), "insert_date", "kpi_t1_t0") == [(january(1), None), (january(2), 10)]
+    with pytest.raises(SchemaError, match="our_kpis is taken"):
+        load_kpi_fact(log_of(spark, []), office_hours(spark), str(tmp_path / "theirs"), fact_table="our_kpis")
+
+
+def test_figures_that_return_are_a_new_version_and_folding_again_changes_nothing(spark, tmp_path):
+    def loaded(process_id, minutes_by_day):
+        return [(process_id, *[None] * 9, minutes, january(day)) for day, minutes in minutes_by_day.items()]
+
+    fact = table(spark, KPI_FACT, 2 * loaded("p", {1: None, 2: 5, 3: 5, 4: None}) + loaded("q", {2: 7, 3: 7, 4: 7}))
+    for last_day in (2, 4, 4):
+        versions = fold_fact_history(fact.where(F.col("insert_date") <= january(last_day)), str(tmp_path))
+    assert len(versions.folder.names()) == 2
+    assert rows_of(versions.read(), "process_id", "version_no", "kpi_t5_t4", "valid_from", "valid_to") == [
+        ("p", 1, None, january(1), january(2)),
+        ("p", 2, 5, january(2), january(4)),
+        ("p", 3, None, january(4), None),
+        ("q", 1, 7, january(2), None),
+    ]

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from netclock.jobs.upkeep import distribute
 from netclock.operators import slices as slicing
+from netclock.operators.changes import apply_changes
+from netclock.operators.clock import WorkingClock
 from netclock.operators.kpis import kpi_fact
 from netclock.operators.salting import Lanes, Lookup, explode_range, skewed_left_join
 from netclock.operators.slices import Slices
-from netclock.plans import reports, spans
+from netclock.plans import measures, reports, spans
 from netclock.plans.inputs import Inputs
-from netclock.session import SLICE_ROWS
-from tests.building import rows_of
+from netclock.session import BROADCAST_ROWS, SLICE_ROWS
+from netclock.sources.schemas import CALENDAR, EVENT_LOG
+from netclock.sources.tables import is_bucketed_by
+from tests.building import RUN_DATE, history, log_of, office_hours, rows_of, table
 
 
 @pytest.fixture
@@ -39,6 +45,24 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
+def shuffled_rows(result):
+    """Run a query that is not planned adaptively, and return how many rows each of its shuffles moved."""
+
+    def below(node):
+        written = node.metrics().get("shuffleRecordsWritten")
+        if written.isDefined():
+            yield written.get().value()
+        for child in range(node.children().size()):
+            yield from below(node.children().apply(child))
+
+    result.collect()
+    return list(below(result._jdf.queryExecution().executedPlan()))
+
+
+def log_scans(plan):
+    return len(re.findall(r"FileScan parquet \[process_id", plan))
+
+
 @pytest.mark.parametrize("hot_key", ["'hot'", "null"])
 @pytest.mark.parametrize("hot_position", ["id", "bigint(pow(1.0005, id))", "7", "null"])
 def test_no_slice_is_large_whatever_the_hot_rows_look_like(session, hot_key, hot_position):
@@ -88,10 +112,10 @@ def test_only_a_lookup_measured_as_small_is_broadcast(session, capsys, row_count
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10KB")
     ids = session.range(10**4).selectExpr("id", f"lpad(string(id), {id_length}, '0') as process_id")
     lookup = Lookup(ids.where(F.col("id") < row_count).drop("id"))
-    assert ("Broadcast" in plan_of(lookup.join(ids, "left"), capsys)) == is_broadcast
-    # For a semi-join, the numeric words of a Bloom filter are broadcast in place of too many ids.
-    broadcast_keys = re.findall(r"BroadcastExchange .*?input\[0, (\w+)", plan_of(lookup.matching(ids), capsys))
-    assert broadcast_keys == ["string" if is_broadcast else "bigint"]
+    # In place of too many ids, the numeric words of a Bloom filter are broadcast: for a left join, to two branches.
+    for joined, branches in ((lookup.matching(ids), 1), (lookup.join(ids, "left"), 2)):
+        broadcast_keys = re.findall(r"BroadcastExchange .*?input\[0, (\w+)", plan_of(joined, capsys))
+        assert broadcast_keys == (["string"] if is_broadcast else ["bigint"] * branches)
 
 
 def test_a_large_lookup_sheds_most_other_rows_before_the_shuffle(session):
@@ -123,6 +147,50 @@ def test_the_kpis_take_one_narrow_scan_and_one_shuffle_of_the_log(spark, small_d
     assert len(re.findall(r"\bExchange ", plan)) == 1
 
 
+def test_a_placeholder_date_in_the_calendar_adds_no_shuffle(session, small_dir, capsys):
+    session.conf.unset(SLICE_ROWS)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    inputs = Inputs(session, small_dir)
+    clock = WorkingClock(inputs.calendar.union(table(session, CALENDAR, [(date(9999, 12, 31), 9, 17)])))
+    assert len(re.findall(r"\bExchange ", plan_of(kpi_fact(inputs.log, clock), capsys))) == 1
+
+
+def test_a_clock_too_large_to_broadcast_spreads_a_hot_day(session, capsys):
+    session.conf.set(BROADCAST_ROWS, 0)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    times = session.range(8_000).selectExpr("id", "timestamp_ntz '2024-01-02 10:00:00' as time")
+    read = WorkingClock(office_hours(session)).read(times, reading="time")
+    assert "Broadcast" not in plan_of(read, capsys)
+    assert largest_group(read, F.spark_partition_id(), "reading") <= 4_000
+
+
+@pytest.mark.parametrize("plan", [reports.kpi_time_breakdown, measures.open_span_aging, measures.sum_intervals])
+def test_reports_on_whole_histories_take_one_scan_and_one_shuffle(spark, small_dir, plan, capsys):
+    physical = plan_of(plan(spark, small_dir), capsys)
+    assert (log_scans(physical), len(re.findall(r"\bExchange ", physical))) == (1, 1) and "RDD" not in physical
+
+
+def test_merging_many_changes_shuffles_little_more_than_the_rows_they_name(session, small_dir, capsys):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2KB")
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    inputs = Inputs(session, small_dir)
+    merged = apply_changes(inputs.log, inputs.changes)
+    assert log_scans(plan_of(merged, capsys)) == 1
+    assert 0 < max(shuffled_rows(merged)) < 2 * inputs.changes.count() < inputs.log.count() / 5
+
+
+def test_of_a_log_in_buckets_only_the_hot_process_is_shuffled(session, tmp_path):
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = history("hot", "t0 B B N " * 1_000 + "t1") + [row for n in range(2_000) for row in history(f"{n}", "t0 t1")]
+    log, clock = log_of(session, rows), WorkingClock(office_hours(session))
+    stored = distribute(log, EVENT_LOG, ["process_id"], str(tmp_path)).read_bucketed()
+    assert is_bucketed_by(stored, "process_id") and not is_bucketed_by(log, "process_id")
+    fact = kpi_fact(stored, clock, RUN_DATE, in_buckets=True)
+    slice_count, events = sorted(shuffled_rows(fact))
+    assert events == 4_001 and 1 < slice_count < 10
+    assert rows_of(fact) == rows_of(kpi_fact(log, clock, RUN_DATE))
+
+
 @pytest.mark.parametrize(
     "plan",
     [spans.net_working_minutes, spans.join_overlapping_blocks, spans.join_contained_ranges, reports.outage_impact],

@@ -14,7 +14,9 @@ from netclock.streaming.histories import LiveAlerts, LiveBlocks, LiveFact
 from netclock.streaming.holds import EventsInHolds, events_and_holds
 from netclock.streaming.ingest import MessageIngest
 from netclock.streaming.job import read_stream, replay
-from tests.building import RUN_DATE, at, event, history, office_hours, rows_of, write_table
+from netclock.streaming.journal import AlertJournal
+from netclock.streaming.periods import PERIOD_DAYS
+from tests.building import RUN_DATE, at, damage, event, history, log_of, office_hours, rows_of, table, write_table
 
 
 class Inbox:
@@ -40,6 +42,11 @@ def folder(tmp_path):
     return str(tmp_path / "job")
 
 
+def period_files(day: int) -> str:
+    """The pattern for a table's files of the period that holds a day of January."""
+    return f"*/period={(date(2024, 1, day) - date(1970, 1, 1)).days // PERIOD_DAYS}/*.parquet"
+
+
 def drain_with_a_crash(job, stream):
     """Stop once the batch is stored but before Spark records that, then resume, which delivers it again."""
 
@@ -90,6 +97,76 @@ def test_alerts_are_raised_updated_and_withdrawn(spark, inbox, folder):
     assert rows_of(standing) == [("q", "kpi_t1_t0", 241, False)]
 
 
+def test_a_batch_reads_no_history_outside_its_own_periods(any_spark, tmp_path, folder):
+    # The process is blocked from the 1st to the 21st, with an event every six hours.
+    huge, late = history("p", "t0 " + "B " * 81 + "t1", minutes=360), [event("p", "12 11:00", "N")]
+    jobs = LiveFact(office_hours(any_spark), f"{folder}/fact", RUN_DATE), LiveBlocks(any_spark, f"{folder}/blocks")
+    for job in jobs:
+        job.store(log_of(any_spark, huge), 0)
+    assert rows_of(jobs[0].result(), "kpi_t1_t0") == [(300,)]
+    for day in (1, 5, 19):
+        damage(tmp_path, f"job/*/history/{period_files(day)}")
+    for job in jobs:
+        job.store(log_of(any_spark, late), 1)
+    assert rows_of(jobs[0].result(), "kpi_t1_t0") == [(600,)]
+    assert rows_of(jobs[1].result()) == [
+        ("p", at("01 16:00"), at("12 10:00"), at("12 11:00")),
+        ("p", at("12 16:00"), at("21 16:00"), at("21 22:00")),
+    ]
+
+
+def test_a_stop_between_summaries_and_result_shows_the_earlier_blocks(spark, folder):
+    job, late = LiveBlocks(spark, folder), log_of(spark, [event("p", "01 10:15", "N")])
+    job.store(log_of(spark, history("p", "N B B N")), 0)
+    job.derive = None
+    with pytest.raises(TypeError):
+        job.store(late, 1)
+    assert job.result().count() == 1
+    del job.derive
+    job.store(late, 1)
+    assert job.result().isEmpty()
+
+
+def test_a_job_started_with_another_calendar_measures_everything_anew(spark, folder):
+    calendars = [office_hours(spark), office_hours(spark).where("valid_range_start_id = 9"), office_hours(spark)]
+    batches = [history("p", "t0 t1", minutes=300), history("q", "N"), []]
+    for batch_id, (calendar, batch, minutes) in enumerate(zip(calendars, batches, (240, 180, 240))):
+        job = LiveFact(calendar, folder, RUN_DATE)
+        job.store(log_of(spark, batch), batch_id)
+        assert rows_of(job.result().where("process_id = 'p'"), "kpi_t1_t0") == [(minutes,)]
+
+
+def test_the_journal_follows_time_and_late_rows_and_survives_a_stop(spark, folder):
+    job = AlertJournal(office_hours(spark), folder)
+    job.store(log_of(spark, [event("p", "01 17:00", "t0"), event("q", "01 17:00", "t0")]), 0)
+    job.advance(at("02 12:00"))
+    job.advance(at("02 12:01"))
+    job.store(log_of(spark, [event("p", "01 17:30", "t1", "02 09:00"), event("q", "02 12:30", "t1", "02 14:00")]), 1)
+    job.measures.derive = None
+    with pytest.raises(TypeError):
+        job.advance(at("02 14:00"))
+    job = AlertJournal(office_hours(spark), folder)
+    for now in ("02 15:00", "02 15:00", "02 13:00"):
+        job.advance(at(now))
+    assert rows_of(job.result().drop("kpi_name")) == [
+        (at("02 12:01"), "p", "raised", 241, True),
+        (at("02 12:01"), "q", "raised", 241, True),
+        (at("02 14:00"), "p", "withdrawn", None, None),
+        (at("02 15:00"), "q", "closed", 270, False),
+    ]
+
+
+@pytest.mark.parametrize("expected_rows", [None, 1])
+def test_state_is_kept_on_disk_however_small_it_starts(spark, inbox, folder, expected_rows):
+    stream = inbox.receive(history("p", "t0"))
+    hourly = HourlyActivity(office_hours(spark), f"{folder}/hourly", expected_rows)
+    for job in (ProcessState(spark, f"{folder}/state", expected_rows), hourly):
+        query = job.start(stream, availableNow=True)
+        query.awaitTermination()
+        operators = query.lastProgress.stateOperators
+        assert operators and all("rocksdbPutCount" in operator.customMetrics for operator in operators)
+
+
 def test_an_older_event_never_overwrites_the_current_status(spark, inbox, folder):
     job = ProcessState(spark, folder)
     drain_with_a_crash(job, inbox.receive(history("p", "t0 B")))
@@ -116,6 +193,19 @@ def test_events_meet_holds_whichever_arrives_first(spark, inbox, tmp_path, folde
     assert rows_of(job.drain(stream), "hold_id", "event_datetime") == [(7, at("01 10:00"))] * 2 + [(7, at("01 10:10"))]
 
 
+def test_events_and_holds_meet_only_the_periods_that_they_can_match(spark, tmp_path, folder):
+    def batch(events, holds):
+        return events_and_holds(log_of(spark, events), table(spark, HOLDS, holds))
+
+    job, events = EventsInHolds(spark, folder), [event("p", f"{day:02d} 10:00", "N") for day in (1, 12, 26)]
+    job.store(batch(events, [(1, "p", at("02 00:00"), at("03 00:00")), (2, "p", at("13 00:00"), at("20 00:00"))]), 0)
+    for files in (f"events/{period_files(1)}", f"events/{period_files(26)}", f"holds/{period_files(3)}"):
+        damage(tmp_path / "job", files)
+    job.store(batch([event("p", "14 10:00", "N")], [(3, "p", at("05 00:00"), at("19 00:00"))]), 1)
+    matches = [(2, at("14 10:00")), (3, at("12 10:00")), (3, at("14 10:00"))]
+    assert rows_of(job.result(), "hold_id", "event_datetime") == matches
+
+
 def test_messages_are_stored_once(spark, tmp_path, folder):
     feed, job = Inbox(spark, tmp_path / "feed", FEED), MessageIngest(spark, folder)
     # The cut-off message is made up for this test.
