@@ -61,43 +61,48 @@ def compress(documents: list[np.ndarray], min_uses: int = 4) -> tuple[Grammar, n
     bounds = bounds_of([len(ids) for ids in documents])
     first_rule = int(symbols.max()) + 1
     rules, lengths = [np.empty((0, 2), np.uint32)], np.ones(first_rule, np.uint32)
-    # A pair that is too rare stays so, which leaves fewer and fewer places to look at.
-    may_repeat = np.ones(len(symbols), bool)
+    # Replaced pairs leave holes, so each place points to its neighbours; -1 is the end of a document.
+    before, after = np.arange(-1, len(symbols)), np.arange(1, len(symbols) + 2)
+    before[bounds] = after[bounds - 1] = -1
+    is_hole, places = np.zeros(len(symbols), bool), np.flatnonzero(after >= 0)
     while True:
-        may_repeat[bounds[1:] - 1] = False
-        places = np.flatnonzero(may_repeat)
-        pairs = pa.array(symbols[places].astype(np.uint64) << 32 | symbols[1:][places]).dictionary_encode()
+        pairs = pa.array(symbols[places].astype(np.uint64) << 32 | symbols[after[places]]).dictionary_encode()
         pair_nos = pairs.indices.to_numpy().astype(np.int64)
         counts = np.bincount(pair_nos)
         frequent = np.flatnonzero((counts >= min_uses)[pair_nos])
         places, pair_nos = places[frequent], pair_nos[frequent]
-        chosen = _without_overlaps(places, (counts << 32 | np.arange(len(counts)) * _SCRAMBLE % (1 << 32))[pair_nos])
+        ranks = counts << 32 | np.arange(len(counts)) * _SCRAMBLE & 0xFFFFFFFF
+        chosen = _without_overlaps(after[places[:-1]] == places[1:], ranks[pair_nos])
         becomes_rule = np.bincount(pair_nos[chosen], minlength=len(counts)) >= min_uses
         chosen = chosen[becomes_rule[pair_nos[chosen]]]
         if not len(chosen):
-            return Grammar(first_rule, np.concatenate(rules), lengths[first_rule:], symbols), bounds
+            left = np.flatnonzero(~is_hole)
+            grammar = Grammar(first_rule, np.concatenate(rules), lengths[first_rule:], symbols[left])
+            return grammar, np.searchsorted(left, bounds)
 
-        replaced = places[chosen]
-        symbols[replaced] = (len(lengths) - 1 + np.cumsum(becomes_rule))[pair_nos[chosen]]
+        firsts = places[chosen]
+        symbols[firsts] = (len(lengths) - 1 + np.cumsum(becomes_rule))[pair_nos[chosen]]
         keys = pairs.dictionary.to_numpy()[becomes_rule]
         rules.append(np.stack([keys >> 32, keys & 0xFFFFFFFF], axis=1).astype(np.uint32))
         lengths = np.concatenate([lengths, lengths[rules[-1]].sum(axis=1, dtype=np.uint32)])
 
-        may_repeat = np.zeros(len(symbols), bool)
-        may_repeat[places] = may_repeat[replaced - 1] = True
-        stays = np.ones(len(symbols), bool)
-        stays[replaced + 1] = False
-        staying = np.flatnonzero(stays)
-        symbols, may_repeat, bounds = symbols[staying], may_repeat[staying], np.searchsorted(staying, bounds)
-
-
-def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Which of the pairs at ``places`` outrank those that they overlap; in a run of one symbol, every other pair."""
-    overlaps, rise = np.diff(places) == 1, np.diff(ranks)
-    wins = np.ones(len(places), bool)
-    wins[1:] &= ~(overlaps & (rise < 0))
-    wins[:-1] &= ~(overlaps & (rise > 0))
-    repeats = np.flatnonzero(overlaps & (rise == 0)) + 1
+        seconds = after[firsts]
+        is_hole[seconds], after[firsts] = True, after[seconds]
+        before[after[firsts]], after[seconds] = firsts, -1
+        # A pair that is too rare stays so. Only frequent pairs and those with a new symbol are counted again.
+        may_repeat = np.zeros(len(after), bool)
+        may_repeat[places] = may_repeat[before[firsts]] = True
+        places = np.flatnonzero(may_repeat)
+        places = places.compress(after[places] >= 0)
+
+
+def _without_overlaps(overlaps_next: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Which pairs outrank those that they overlap; in a run of one symbol, every other pair."""
+    rise = np.diff(ranks)
+    wins = np.ones(len(ranks), bool)
+    wins[1:] &= ~(overlaps_next & (rise < 0))
+    wins[:-1] &= ~(overlaps_next & (rise > 0))
+    repeats = np.flatnonzero(overlaps_next & (rise == 0)) + 1
     first_repeat = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
     wins[repeats[(repeats - first_repeat) % 2 == 0]] = False
     return np.flatnonzero(wins)

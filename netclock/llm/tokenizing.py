@@ -13,11 +13,12 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from netclock.llm.batches import bounds_of, byte_set, flat_bytes, text_slices
+from netclock.llm.batches import bounds_of, byte_set, flat_bytes, slices, text_slices
 from netclock.llm.words import WordCache, split_words
 
 _SLICE_BYTES = 20 << 20
 _WORDS_PER_TEXT = 200
+_WORDS_PER_GATHER = 10_000
 
 _BLANK = byte_set(b" \n")
 # Control codes, the space, and the lead bytes of all white space beyond ASCII.
@@ -26,7 +27,7 @@ _LETTER = byte_set(string.ascii_letters.encode())
 _STOP = byte_set(b".,;:!?")
 
 # Text on which a tokenizer shows whether its tokens ever reach across the cuts between words.
-_PROBE = "It's one of the best.\nIn the end,  e.g. at example.com: 12 345 (é é)!\n\n \tNew York?  a \n"
+_PROBE = "It's one of the best.\nIn the end,  e.g. at example.com: 12 345 (é e\u0301)!\n\n \tNew York?\u00a0 a \n"
 # A rare word that is put between others, so that many are encoded in one call and can be told apart afterwards.
 _DIVIDER = " ^"
 
@@ -73,8 +74,8 @@ class Encoder:
         for part in text_slices(texts, _SLICE_BYTES):
             words, bounds = _words_of(texts[part])
             ids, places = self._cache.look_up(words)
-            for first, stop in pairwise(bounds):
-                yield ids.take(places[first:stop]).flatten().to_numpy()
+            for few in slices(np.diff(bounds), _WORDS_PER_GATHER):
+                yield from _gathered(ids, places, bounds[few.start : few.stop + 1])
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -100,6 +101,16 @@ class Encoder:
         return pa.array(self._encode(words), pa.list_(pa.uint32()))
 
 
+def _gathered(ids: pa.ListArray, places: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """For each text, whose words' ``places`` lie between two ``bounds``, those words' ids end to end."""
+    offsets, places = ids.offsets.to_numpy(), places[bounds[0] : bounds[-1]].astype(np.int64)
+    starts = offsets[places]
+    sizes = offsets[1:][places] - starts
+    targets = bounds_of(sizes)
+    gathered = ids.values.to_numpy()[np.repeat(starts - targets[:-1], sizes) + np.arange(targets[-1])]
+    return (gathered[first:stop] for first, stop in pairwise(targets[bounds - bounds[0]].tolist()))
+
+
 def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Texts cut before the last blank of each run of white space, and before the punctuation after a letter."""
     data, bounds = flat_bytes(texts)
