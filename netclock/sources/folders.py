@@ -29,6 +29,16 @@ class Folder:
         """Make this folder, and those above it, if they are absent."""
         self._files.mkdirs(self._path)
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Put a new, small file into this folder, and return its path."""
+        file = self / name
+        stream = self._files.create(file._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return file.path
+
     def names(self) -> list[str]:
         """The sorted names inside, without those that Spark hides for a leading ``_`` or ``.``."""
         if not self.exists():
