@@ -125,12 +125,38 @@ _PLAIN_NOTICE = """
 - <p>Was this page of any use to you?</p><p><a href="/y">Yes</a> <a href="/n">No</a></p>
 """
 
+_PLAIN_LETTER = """
++ <p>Dear neighbours, the lane will be closed next week while the drain under it is replaced, and we are sorry for it.
+- <p><a href="/m">Map</a></p>
++ <p>Cars can be left in the yard behind the mill, whose owner has kindly agreed to keep the gate open until dark.
++ <p>Walkers may pass.</p>
+- <p><a href="/p">Photographs</a></p>
++ <p>If the weather holds, the work should be over by Friday, and we shall put up a note here as soon as we know.
+"""
+
 _MISSING = """
 - <nav><a href="/">Home</a></nav><div class="notice">The page that you asked for has been moved or taken down, so
 - please check the address or try the search box above.</div><footer>A registered company, trading since 1990</footer>
 """
 
-_PAGES = (_NEWS, _RECIPE, _BLOG, _PLAIN_REPORT, _TABLE_LAYOUT, _PLAIN_ESSAY, _LISTING, _PLAIN_NOTICE, _MISSING)
+_VERSE = """
++ <article><p>Frost.</p><p>The gate sticks,<br>the dog will not wait,<br>and the field is all one colour.</p>
++ <p>Later<br>there will be tracks.</p><p>Not yet.</p></article>
+"""
+
+_QUESTIONS = """
+- <nav><a href="/">Help</a></nav>
++ <main><h1>Questions</h1><h2>Can I pay by cheque?</h2><p>No.</p>
+- <p><a href="#top">Top</a></p>
++ <h2>Returns</h2><p>Within <a href="/r">thirty days</a> of delivery.</p>
+- <p><a href="#top">Top</a></p>
++ <p>Prices include tax.</p>
+- <p><a href="#top">Top</a></p>
++ <p>We answer every letter, though in the weeks before the holidays it may take us a few days to do so.</p></main>
+"""
+
+_MARKED_PAGES = (_NEWS, _RECIPE, _BLOG, _MISSING, _VERSE, _QUESTIONS)
+_PAGES = (*_MARKED_PAGES, _PLAIN_REPORT, _TABLE_LAYOUT, _PLAIN_ESSAY, _LISTING, _PLAIN_NOTICE, _PLAIN_LETTER)
 
 
 def example_pages(spark: SparkSession) -> DataFrame:

@@ -50,7 +50,7 @@ def label_blocks(pages: DataFrame, html_col: str = "html", text_col: str = "text
 
 
 def train_block_tree(blocks: DataFrame, max_depth: int = 8, max_blocks: int = 100_000) -> Tree:
-    """A tree grown by Gini impurity (CART) on ``label_blocks``, or on ``max_blocks`` of them chosen by a hash.
+    """A tree grown by information gain on ``label_blocks``, or on ``max_blocks`` of them chosen by a hash.
 
     Of equally good splits, that on the earlier of ``FEATURES`` wins. A leaf that is evenly divided is content, and
     so without any blocks the tree keeps everything.
@@ -95,8 +95,8 @@ def _grow(features: np.ndarray, labels: np.ndarray, depth: int) -> Tree:
         return majority
     cuts = [_best_cut(values, labels) for values in features.T]
     best = min(range(len(cuts)), key=lambda number: cuts[number][0])
-    impurity, threshold = cuts[best]
-    if impurity == np.inf:
+    entropy, threshold = cuts[best]
+    if entropy == np.inf:
         return majority
     is_above = features[:, best] > threshold
     at_most, above = (_grow(features[side], labels[side], depth - 1) for side in (~is_above, is_above))
@@ -104,12 +104,17 @@ def _grow(features: np.ndarray, labels: np.ndarray, depth: int) -> Tree:
 
 
 def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The least impurity that a threshold on these values leaves, and that threshold."""
+    """The least entropy that a threshold on these values leaves, and that threshold."""
     levels, places = np.unique(values, return_inverse=True)
     if len(levels) < 2:
         return np.inf, 0.0
     below, content_below = np.cumsum(np.bincount(places))[:-1], np.cumsum(np.bincount(places, labels))[:-1]
     above, content_above = len(labels) - below, labels.sum() - content_below
-    impurity = content_below * (1 - content_below / below) + content_above * (1 - content_above / above)
-    best = impurity.argmin()
-    return round(float(impurity[best]), 9), float(levels[best : best + 2].mean())
+    entropy = _bits(content_below, below) + _bits(content_above, above)
+    best = entropy.argmin()
+    return round(float(entropy[best]), 9), float(levels[best : best + 2].mean())
+
+
+def _bits(content: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """The bits that it takes to say which of so many blocks are content."""
+    return sum(count * np.log2(blocks / np.maximum(count, 1)) for count in (content, blocks - content))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from netclock.llm import plans
 from netclock.llm.html_blocks import parse_page
 from netclock.llm.html_examples import example_pages
 from netclock.llm.html_features import FEATURES, block_features
-from netclock.llm.html_text import Split, extract_main_text, label_blocks, train_block_tree
+from netclock.llm.html_text import Split, classify, extract_main_text, label_blocks, train_block_tree
 from netclock.sources.schemas import LONG, TEXT, declare
 from tests.building import rows_of, table
 from tests.llm.texts import prose, stored_rows, with_clutter
@@ -71,7 +72,7 @@ def test_a_block_knows_its_neighbours():
 
 
 def test_the_tree_follows_its_labels(spark):
-    rows = [("<p>a b c d e f</p><p>a b</p><p>c d</p><p>g h i j k l</p><p>m n o p q r</p>", "a b\nc d"), ("<p>x</p>", None)]
+    rows = [("<p>a b c d e f</p><p>a b</p><p>c d</p><p>g h i j k l</p><p>m n o p q r</p>", "a b\nc d"), ("x", None)]
     assert train_block_tree(label_blocks(pages(spark, rows))) == Split("words", 4.0, True, False)
     assert train_block_tree(label_blocks(pages(spark, [("<p>x</p>", "x"), ("<p>x</p>", ""), (None, "")]))) is True
     assert train_block_tree(label_blocks(pages(spark, []))) is True
@@ -81,6 +82,15 @@ def test_layouts_that_are_not_among_the_examples(spark, tree):
     assert extracted(spark, tree, LAYOUTS) == ["\n".join(BODY)] * len(LAYOUTS)
 
 
+def test_plain_text_in_an_article_is_kept_whatever_its_length_and_neighbours(tree):
+    words, links = (1, 2, 5, 9, 14, 20, 300), (0, 0.3, 1)
+    blocks = np.array(list(product([0], [1], [0], [0, 1], words, [0, 0.3], (0, *words), links, (0, *words), links)))
+    assert classify(tree, blocks).all()
+    for layout in ((1, 1, 0), (1, 0, 1), (0, 0, 1)):
+        blocks[:, :3] = layout
+        assert not classify(tree, blocks).any()
+
+
 def test_odd_long_and_repeated_pages(spark, tree):
     deep, long = "<article>" + "<div><span>" * 20_000 + "deep", "<article>" + "<p>again</p>" * 30_000
     htmls = [None, "", "<", f"<nav>{MENU}</nav><article></article><footer>{CHATTER}", deep, deep, long]
