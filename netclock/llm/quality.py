@@ -138,8 +138,9 @@ def score_quality(
 def keep_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, that ``score_quality`` keeps. The texts are measured twice and never shuffled."""
-    measured = with_measures(docs.select(F.struct("*").alias("row"), column(text_col).alias("text")))
+    """The rows, unchanged, that ``score_quality`` keeps. They are measured once, pinned, and never shuffled."""
+    rows = docs.select(F.struct("*").alias("row"), column(text_col).alias("text"))
+    measured = pin(with_measures(rows).drop("text"))
     return fit_label_model(measured, rules).judge(measured, threshold).where("kept").select("row.*")
 
 
