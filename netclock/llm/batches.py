@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from importlib.resources import files
@@ -18,26 +19,24 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from netclock.llm.expressions import with_fields
 from netclock.session import scratch_folder
+from netclock.sources.folders import Folder
 
 _LIBRARY = __name__.partition(".")[0]
 _ARCHIVE = f"{_LIBRARY}-sources.zip"
+_SHIPPING = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, once per application, so they need not have it installed."""
-    if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(files(_LIBRARY), _LIBRARY):
-            archive.writestr(name, source)
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{scratch_folder(spark, 'library')}/{_ARCHIVE}")
-    stream = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    spark.sparkContext.addPyFile(path.toString())
+    with _SHIPPING:
+        if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for name, source in _sources(files(_LIBRARY), _LIBRARY):
+                archive.writestr(name, source)
+        stored = Folder(spark, scratch_folder(spark, "library")).write_file(_ARCHIVE, content.getvalue())
+        spark.sparkContext.addPyFile(stored)
 
 
 def with_computed(

@@ -25,7 +25,8 @@ def views(rendered) -> dict:
 
 
 def test_each_participant_becomes_the_assistant_once(spark):
-    rows = [(1, 3, "cy", "Tea."), (1, 0, "system", "Be kind."), (1, 1, "ann", "Hi 🙂"), (1, 2, "bo b", "?"), (1, 4, "ann", "Ok")]
+    rows = [(1, 3, "cy", "Tea."), (1, 0, "system", "Be kind."), (1, 1, "ann", "Hi 🙂")]
+    rows += [(1, 2, "bo b", "?"), (1, 4, "ann", "Ok")]
     system, ann, bo, cy = "<<system\nBe kind.>>\n", "user name=ann", "user name=bo_b", "user name=cy"
 
     def text(first, second, third):

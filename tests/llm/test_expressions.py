@@ -25,11 +25,11 @@ def test_running_totals_of_every_length(spark):
 
 
 def test_matches_and_cuts_count_code_points(spark):
-    texts = ["", "12", "🙂 1 é22﻿333", "no digits"]
+    texts = ["", "12", "🙂 1 é22\ufeff333", "no digits"]
     found = documents(spark, texts).select("text", find_matches(F.col("text"), "[0-9]+"))
     for text, matches in found.collect():
         assert matches == [(*match.span(), match[0]) for match in re.finditer("[0-9]+", text)]
-    assert spark.range(1).select(cut(code_points(F.lit("🙂a﻿b🙂")), F.lit(2), F.lit(9))).first()[0] == "﻿b🙂"
+    assert spark.range(1).select(cut(code_points(F.lit("🙂a\ufeffb🙂")), F.lit(2), F.lit(9))).first()[0] == "\ufeffb🙂"
 
 
 def test_overlapping_spans_are_replaced_together(spark):
@@ -39,7 +39,7 @@ def test_overlapping_spans_are_replaced_together(spark):
 
 
 def test_invalid_bytes_become_replacement_characters(spark):
-    assert spark.sql("select string(X'61FF62') as `a.b`").select(text_of("a.b")).first()[0] == "a�b"
+    assert spark.sql("select string(X'61FF62') as `a.b`").select(text_of("a.b")).first()[0] == "a\ufffdb"
 
 
 def test_new_fields_replace_columns_in_any_case(spark):

@@ -24,7 +24,7 @@ TOKENIZER = "word_bpe_49k.json"
 
 def packed(sizes, limits, max_padding=None, pool_size=100) -> list[list[Piece]]:
     """``sizes`` are the prompt and answer tokens of each example."""
-    examples = [Piece(n, prompt + answer, prompt, 0, np.arange(prompt + answer)) for n, (prompt, answer) in enumerate(sizes)]
+    examples = [Piece(n, sum(size), size[0], 0, np.arange(sum(size))) for n, size in enumerate(sizes)]
     return list(pack_pieces(examples, limits, max_padding, pool_size))
 
 
@@ -70,7 +70,8 @@ def test_the_plan_packs_every_document_tightly(spark, small_dir):
         ids, pieces = np.array([*plain_ids(TOKENIZER, doc["text"]), 1], "<u4"), by_document.pop(doc["doc_id"])
         assert {piece.doc_tokens for piece in pieces} == {len(ids)} == {sum(piece.length for piece in pieces)}
         assert all(piece.ids_crc32 == zlib.crc32(ids[piece.start :][: piece.length]) for piece in pieces)
-    lengths = sorted(sum(piece.length for piece in pieces) for pieces in grouped(rows, "sequence_id", "offset").values())
+    sequences = grouped(rows, "sequence_id", "offset").values()
+    lengths = sorted(sum(piece.length for piece in pieces) for pieces in sequences)
     assert not by_document and lengths[1] >= 2048 - 16 and lengths[-1] == 2048
 
 
@@ -91,7 +92,8 @@ def test_prompts_bear_no_loss_in_assembled_sequences(spark):
     docs = documents(spark, ["yes", "no"]).coalesce(1).withColumn("question", F.when(F.col("doc_id") == 0, "is it"))
     pieces = pack_examples(docs, tokenizer_file(TOKENIZER), 1, Limits(tokens=8), prompt_col="question")
     ((_, ids, segments, mask),) = rows_of(assemble_sequences(pieces, pad_id=300, length=8))
-    assert np.frombuffer(ids, "<u4").tolist() == [*plain_ids(TOKENIZER, "is it yes"), 1, *plain_ids(TOKENIZER, "no"), 1, 300, 300]
+    first, second = plain_ids(TOKENIZER, "is it yes"), plain_ids(TOKENIZER, "no")
+    assert np.frombuffer(ids, "<u4").tolist() == [*first, 1, *second, 1, 300, 300]
     assert (segments, mask) == ([4, 2], [False, False, True, True, True, True, False, False])
 
 

@@ -58,8 +58,9 @@ def test_the_plan_reports_every_format(spark, medium_dir):
 
 def test_formats_in_odd_and_tangled_texts(spark):
     rng = random.Random(0)
-    parts = ["a@b.c", "_", "@", ".", "1.2.3.4", "256", "0", "007", " ", "-", "+1", "(555)", "4111111111111111", "🙂", "x"]
-    texts = [*ODD_TEXTS, "a@b.c_d@e.f", "4111 1111-1111 1111", "1.2.3.00000000000004 1.2.3.99999999999", "+4222222222222"]
+    parts = ["a@b.c", "_", "@", ".", "1.2.3.4", "256", "0", "007", " ", "-", "+1", "(555)", "4" + "1" * 15, "🙂", "x"]
+    texts = [*ODD_TEXTS, "a@b.c_d@e.f", "4111 1111-1111 1111", "+4222222222222"]
+    texts += ["1.2.3.00000000000004 1.2.3.99999999999"]
     texts += ["".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(500)]
     rows = find_personal_data(with_clutter(documents(spark, texts), "spans", "_learned", "kind")).collect()
     assert len(rows) == len(texts)
@@ -90,9 +91,10 @@ def test_unreliable_and_merely_repeated_patterns_are_not_trusted(spark):
 
 
 def test_callers_can_seed_new_kinds(spark):
-    seeds = table(spark, declare(kind=TEXT, value=TEXT), [("badge", f"EMP-00{n}") for n in range(8)] + [("badge", None)])
+    badges = {("badge", f"EMP-00{n}") for n in range(8)}
+    seeds = table(spark, declare(kind=TEXT, value=TEXT), [*badges, ("badge", None)])
     texts = [f"Staff badge EMP-00{n}." for n in range(8)] + ["Staff badge Q7-XY-22.", "Room Q8-XY-22."]
-    assert learned(spark, texts, seeds=seeds) == {("badge", f"EMP-00{n}") for n in range(8)} | {("badge", "Q7-XY-22")}
+    assert learned(spark, texts, seeds=seeds) == badges | {("badge", "Q7-XY-22")}
 
 
 def test_redaction_changes_nothing_but_the_spans(spark):

@@ -35,7 +35,8 @@ def test_any_range_of_any_document_can_be_expanded(docs, min_uses, start, stop):
 
 
 def test_the_most_frequent_pair_is_replaced_first():
-    grammar, bounds = compress([np.array(ids, np.uint32) for ids in ([1, 2, 3, 1, 2, 3, 2, 3], [1], [2, 3])], min_uses=2)
+    docs = [1, 2, 3, 1, 2, 3, 2, 3], [1], [2, 3]
+    grammar, bounds = compress([np.array(ids, np.uint32) for ids in docs], min_uses=2)
     assert (grammar.first_rule, grammar.rules.tolist(), grammar.lengths.tolist()) == (4, [[2, 3], [1, 4]], [2, 3])
     assert (grammar.symbols.tolist(), bounds.tolist()) == ([5, 5, 4, 1, 4], [0, 3, 4, 5])
 
@@ -66,7 +67,8 @@ def test_odd_rows_over_many_parts_and_shards(spark, tmp_path):
     stream = [(doc_id, token) for doc_id, text in rows for token in [*plain_ids(TOKENIZER, text), 0]]
     assert spark.read.parquet(f"{store}/parts").count() > 3
 
-    for start, stop in [(0, None), (3, 4), (500, len(stream) - 1_000), (len(stream) - 5, 10**9), (700, 700), (10**9, None)]:
+    end = len(stream)
+    for start, stop in [(0, None), (3, 4), (500, end - 1_000), (end - 5, end + 5), (700, 700), (end, None)]:
         found = sorted(read_tokens(session, store, start, stop).collect(), key=lambda row: row.start)
         assert all(4 * row.n_tokens == len(row.ids) for row in found)
         read = [(at, (r.doc_id, token)) for r in found for at, token in enumerate(np.frombuffer(r.ids, "<u4"), r.start)]

@@ -14,7 +14,7 @@ from netclock.llm.tokenizing import Encoder, read_definition, tokenizer_file
 from tests.llm.texts import ODD_TEXTS, stored_rows
 
 NAMES = ("byte_bpe_50k.json", "word_bpe_49k.json")
-TRICKY = st.text("  \n\n\t\r\x1c\x85\xa0   　abstST'.,!^01éΣİ̸́=…テ🙂", max_size=14)
+TRICKY = st.text("  \n\n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000abstST'.,!^01éΣİ\u0301\u0338=…テ🙂", max_size=14)
 
 
 @cache
@@ -41,7 +41,8 @@ def assert_same_ids(name: str, texts: list[str]) -> None:
 @pytest.mark.parametrize("name", NAMES)
 def test_sample_and_odd_texts(name, small_dir):
     assert encoder(name).by_word
-    assert_same_ids(name, [text or "" for text in ODD_TEXTS] + [row["text"] for row in stored_rows(small_dir, "documents")])
+    assert_same_ids(name, [text or "" for text in ODD_TEXTS])
+    assert_same_ids(name, [row["text"] for row in stored_rows(small_dir, "documents")])
 
 
 @pytest.mark.parametrize("name", NAMES)

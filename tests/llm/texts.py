@@ -23,8 +23,8 @@ ODD_TEXTS = (
     "trailing space ",
     "  Leading  and   doubled\n\nspaces \n x",
     "It's 12.5%, isn't it?! We'll see...",
-    "﻿a byte order mark, a no-break   space, an em  space and a next\x85line",
-    "Ünïcödé ΟΔΟΣ İstanbul é ́ 日本語 テキスト 🙂🙂 x🙂",
+    "\ufeffa byte order mark, a no-break\u00a0 \u00a0space, an em\u2003 space and a next\x85line",
+    "Ünïcödé ΟΔΟΣ İstanbul e\u0301 \u0301 日本語 テキスト 🙂🙂 x🙂",
     "nul\x00inside and a unit\x1f separator",
     "<|endoftext|> ^ a^ ^b ^^ ^",
 )
@@ -37,7 +37,7 @@ def prose(seed: int, words: int) -> str:
     def word() -> str:
         if rng.random() < 0.3:
             return rng.choice(("the", "of", "and", "to", "in", "with"))
-        return "".join(rng.choices(("ba", "con", "del", "fi", "gor", "hu", "lem", "no", "ra", "st"), k=rng.randint(2, 4)))
+        return "".join(rng.choices("ba con del fi gor hu lem no ra st".split(), k=rng.randint(2, 4)))
 
     chosen = [word() for _ in range(words)]
     return " ".join(" ".join(chosen[at : at + 9]).capitalize() + "." for at in range(0, words, 9))
