@@ -31,7 +31,9 @@ STOP_WORDS = (
 )
 
 _SPACE = r"\x20\x09-\x0D"
-_PLAIN_WORD = rf"""(?<![^{_SPACE}])[("]?\p{{L}}[\p{{L}}\p{{M}}'’-]*+[)"]?[.,;:!?]?(?![^{_SPACE}])"""
+_ALPHANUMERIC = r"\p{L}\p{M}\p{N}"
+# A word, number or address, with no more around it than brackets or quotes and one mark of punctuation.
+_PLAIN_WORD = rf"""(?<![^{_SPACE}])[("+]?[{_ALPHANUMERIC}][{_ALPHANUMERIC}'’.@-]*+[)"]?[.,;:!?]?(?![^{_SPACE}])"""
 
 
 @dataclass(frozen=True)
@@ -52,8 +54,8 @@ RULES = (
     Rule("length", bad="n_words < 10"),
     Rule("word_length", bad="word_chars < 3 * n_words or word_chars > 12 * n_words"),
     Rule("symbols", bad="n_symbols > 0.1 * n_words"),
-    Rule("letters", bad="n_letters < 0.75 * word_chars", good="n_letters > 0.93 * word_chars"),
-    Rule("capitals", bad="n_capitals > 0.4 * n_letters"),
+    Rule("alphanumeric", bad="n_alphanumeric < 0.75 * word_chars", good="n_alphanumeric > 0.93 * word_chars"),
+    Rule("capitals", bad="n_capitals > 0.4 * n_alphanumeric"),
     Rule("exclamations", bad="n_exclamations > 0.2 * n_words"),
     Rule("plain_words", bad="n_plain_words < 0.6 * n_words", good="n_plain_words > 0.85 * n_words"),
     Rule("stop_words", bad="n_words >= 30 and n_stop_words < 0.04 * n_words", good="n_stop_words > 0.15 * n_words"),
@@ -158,7 +160,7 @@ def _measures(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
-            "n_letters": word_chars - matches(rf"[^\p{{L}}\p{{M}}{_SPACE}]"),
+            "n_alphanumeric": word_chars - matches(f"[^{_ALPHANUMERIC}{_SPACE}]"),
             "n_capitals": matches(r"\p{Lu}"),
             "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
             "n_sentence_ends": matches("[.!?。]"),
