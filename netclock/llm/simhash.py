@@ -18,7 +18,7 @@ from itertools import pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netclock.llm.batches import ship_library, with_computed
@@ -107,15 +107,18 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 4, bucket_limit: in
         covers = [covering_masks(radius, mask) for mask in encoded.dictionary.to_pylist()]
         return pa.array(covers, pa.list_(pa.int64())).take(encoded.indices)
 
-    searchable, masks = [], F.lit(covering_masks(radius)).cast("array<long>")
+    searchable = []
+    entries = fingerprints.withColumn("mask", F.explode(F.lit(covering_masks(radius)).cast("array<long>")))
     while True:
-        members = _in_shared_buckets(fingerprints, masks)
+        members = _in_shared_buckets(entries)
         buckets = members.where(F.col("members") <= bucket_limit).groupBy(*_BUCKET)
         searchable.append(buckets.agg(F.sort_array(F.collect_set("fingerprint")).alias("fingerprints")))
         crowded = members.where(F.col("members") > bucket_limit)
         if not crowded.count():
             break
-        fingerprints, masks = crowded.repartition("fingerprint"), finer_masks("mask")
+        finer = crowded.repartition("fingerprint").select("fingerprint", F.explode(finer_masks("mask")).alias("mask"))
+        # Two coarser masks may lead to the same finer one.
+        entries = pin(finer.distinct())
     # Close fingerprints meet in many tables, often in the same company.
     companies = reduce(DataFrame.union, searchable).select("fingerprints").distinct()
     return companies.mapInArrow(lambda batches: _links_within(batches, radius), "fingerprint long, other long")
@@ -136,12 +139,8 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     return sorted((mask + 2 ** (BITS - 1)) % 2**BITS - 2 ** (BITS - 1) for mask in masks)
 
 
-def _in_shared_buckets(fingerprints: DataFrame, masks: Column) -> DataFrame:
-    """Each fingerprint under each of its masks for which it is not alone, with the bucket's number of ``members``."""
-    entries = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
-    if "mask" in fingerprints.columns:
-        # Two coarser masks may lead to the same finer one.
-        entries = pin(entries.distinct())
+def _in_shared_buckets(entries: DataFrame) -> DataFrame:
+    """Each ``fingerprint`` under each ``mask`` for which it is not alone, with its bucket's number of ``members``."""
     entries = entries.withColumn("key", F.expr("fingerprint & mask"))
     shared = entries.groupBy(*_BUCKET).agg(F.count("*").alias("members")).where("members > 1")
     return pin(Lookup(shared, _BUCKET).join(entries))
