@@ -139,9 +139,8 @@ def train_languages(
         .agg(F.sum("count").alias("count"))
     )
     sizes = Lookup(longest.groupBy("lang").agg(F.sum("count").alias("lang_bytes")), ["lang"])
-    # A suffix is at least as frequent as its n-gram and wins ties, so pruning leaves a tree.
-    kept = sizes.join(nodes).orderBy(F.expr("count / lang_bytes").desc(), "depth", "lang", "gram").limit(max_nodes)
-    table, trees = kept.toArrow(), {}
+    shares = pin(sizes.join(nodes).withColumn("share", F.expr("count / lang_bytes")))
+    table, trees = _most_frequent(shares, max_nodes).select(*nodes.columns).toArrow(), {}
     for lang in sorted(table["lang"].unique().to_pylist()):
         own = table.filter(pc.field("lang") == lang)
         trees[lang] = ContextTree.of(*[own[name].to_numpy() for name in ("depth", "gram", "count")], order)
@@ -161,6 +160,21 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     return with_computed(docs, model.predict, fields, text, text.rlike(r"\p{L}"), slice_bytes=_SLICE_BYTES)
 
 
+def _most_frequent(nodes: DataFrame, limit: int) -> DataFrame:
+    """The nodes with the greatest ``share``. A suffix is no rarer than its n-gram and wins ties, so they are a tree.
+
+    A histogram first rules out the rare ones, or every task would send its own best ``limit`` to be merged.
+    """
+    rarity = F.floor(-4 * F.log2("share"))
+    so_far = 0
+    for band, size in sorted(nodes.groupBy(rarity).count().collect()):
+        so_far += size
+        if so_far >= limit:
+            nodes = nodes.where(rarity <= band)
+            break
+    return nodes.orderBy(F.desc("share"), "depth", "lang", "gram").limit(limit)
+
+
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each byte of the texts, and the places that bound those of each text."""
     data, bounds = flat_bytes(texts)
