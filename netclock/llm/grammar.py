@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 
 from netclock.llm.batches import bounds_of
 
@@ -66,8 +66,8 @@ def compress(documents: list[np.ndarray], min_uses: int = 4) -> tuple[Grammar, n
     before[bounds] = after[bounds - 1] = -1
     is_hole, places = np.zeros(len(symbols), bool), np.flatnonzero(after >= 0)
     while True:
-        pairs = pa.array(symbols[places].astype(np.uint64) << 32 | symbols[after[places]]).dictionary_encode()
-        pair_nos = pairs.indices.to_numpy().astype(np.int64)
+        found = symbols[places].astype(np.uint64) * len(lengths) + symbols[after[places]]
+        pair_nos, pairs = pd.factorize(found, size_hint=len(found) // 4)
         counts = np.bincount(pair_nos)
         frequent = np.flatnonzero((counts >= min_uses)[pair_nos])
         places, pair_nos = places[frequent], pair_nos[frequent]
@@ -82,8 +82,7 @@ def compress(documents: list[np.ndarray], min_uses: int = 4) -> tuple[Grammar, n
 
         firsts = places[chosen]
         symbols[firsts] = (len(lengths) - 1 + np.cumsum(becomes_rule))[pair_nos[chosen]]
-        keys = pairs.dictionary.to_numpy()[becomes_rule]
-        rules.append(np.stack([keys >> 32, keys & 0xFFFFFFFF], axis=1).astype(np.uint32))
+        rules.append(np.stack(np.divmod(pairs[becomes_rule], len(lengths)), axis=1).astype(np.uint32))
         lengths = np.concatenate([lengths, lengths[rules[-1]].sum(axis=1, dtype=np.uint32)])
 
         seconds = after[firsts]

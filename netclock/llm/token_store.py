@@ -28,6 +28,7 @@ from netclock.llm.tokenizing import encoder_for, read_definition
 from netclock.operators.salting import Lookup
 from netclock.sources.folders import Folder
 
+_PLANE_SHIFTS = (0, 8, 16, 24)
 _NUMBERS = pa.list_(pa.int64())
 _SHARD = pa.schema(
     [
@@ -167,8 +168,9 @@ def _documents_of(shard: dict, start: int, stop: int) -> pa.RecordBatch:
 
 def _to_planes(values: np.ndarray) -> bytes:
     """Unsigned 32-bit integers with like bytes together, so that the high, nearly empty ones take no room."""
-    return np.ascontiguousarray(values, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return b"".join((values >> shift).astype(np.uint8).tobytes() for shift in _PLANE_SHIFTS)
 
 
 def _from_planes(content: bytes) -> np.ndarray:
-    return np.frombuffer(np.frombuffer(content, np.uint8).reshape(4, -1).T.tobytes(), "<u4")
+    planes = np.frombuffer(content, np.uint8).reshape(len(_PLANE_SHIFTS), -1)
+    return sum(plane.astype(np.uint32) << shift for plane, shift in zip(planes, _PLANE_SHIFTS))

@@ -6,7 +6,7 @@ import os
 import string
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import batched, chain, compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -82,15 +82,14 @@ class Encoder:
 
     def _encode_words(self, words: list[str]) -> pa.Array:
         """The ids of each word. Those that begin with a blank cannot merge with a divider, and share calls."""
-        joinable = np.array([word[0] in " \n" and not word[-1].isspace() for word in words], bool)
-        order = np.argsort(~joinable, kind="stable")
-        ordered, count = [words[at] for at in order], int(joinable.sum())
-        groups = (ordered[first : min(first + _WORDS_PER_TEXT, count)] for first in range(0, count, _WORDS_PER_TEXT))
-        ids = pa.concat_arrays([*map(self._encode_together, groups), self._encode_apart(ordered[count:])])
-        return ids.take(np.argsort(order))
+        joinable = np.array([w[0] in " \n" and not w[-1].isspace() and _DIVIDER[1] not in w for w in words], bool)
+        together, apart = (list(compress(words, chosen.tolist())) for chosen in (joinable, ~joinable))
+        ids = pa.concat_arrays([self._encode_together(together), self._encode_apart(apart)])
+        return ids.take(np.argsort(np.argsort(~joinable, kind="stable")))
 
     def _encode_together(self, words: list[str]) -> pa.Array:
-        ids = np.array(self._encode([_DIVIDER.join([*words, ""])])[0], np.uint32)
+        texts = (_DIVIDER.join([*group, ""]) for group in batched(words, _WORDS_PER_TEXT))
+        ids = np.fromiter(chain.from_iterable(self._encode([text])[0] for text in texts), np.uint32)
         divides = ids == self._divider[0]
         if divides.sum() != len(words):
             return self._encode_apart(words)
