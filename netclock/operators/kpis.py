@@ -39,7 +39,8 @@ class Chain:
     ``last_reading``. Time runs from the piece's first event, and up to its last one for a milestone never reached.
 
     :param pauses: the measures to take, each with its rule for the gaps that do not count.
-    :param counts_blocks: whether to add ``m_blocks``, the number of blocks before each milestone.
+    :param counts_blocks: whether to add ``m_blocks``, the number of blocks before each milestone. It needs events
+        that all have a time, and no tie-break.
     :param maxima: columns of the log whose greatest values to keep.
     """
 

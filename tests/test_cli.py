@@ -9,7 +9,7 @@ from netclock.jobs.load import LoadTarget
 from netclock.jobs.refresh import CurrentFact
 from netclock.plans import loads_sql, measures_sql
 from netclock.sources.schemas import EVENT_LOG
-from tests.building import history, write_table
+from tests.building import event, history, write_table
 from tests.comparing import assert_matches_sql
 
 TABLES = {
@@ -49,6 +49,15 @@ def test_distribute_and_load_from_the_buckets_with_own_milestones(run, spark, aw
     assert spark.read.parquet(f"{tmp_path}/history/*").count() == spark.table("cli_kpis").count()
 
 
+def test_refresh_from_a_log_stored_by_arrival(run, spark, tmp_path):
+    rows = [*history("p", "t0"), event("p", "01 11:00", "t1", inserted="03 08:00")]
+    plain = write_table(tmp_path / "log.parquet", EVENT_LOG, rows)
+    main(["store-by-arrival", "--log", plain, "--target", f"{tmp_path}/dated"])
+    for day in ("2024-01-02", "2024-01-04"):
+        run(f"refresh calendar --log {tmp_path}/dated --run-date {day}")
+    assert CurrentFact(spark, f"{tmp_path}/target").read().first().kpi_t1_t0 == 60
+
+
 def test_check_alerts(run, tmp_path, capsys):
     write_table(tmp_path / "inbox" / "first.parquet", EVENT_LOG, history("idle", "t0"))
     run(f"check-alerts calendar --arrivals {tmp_path}/inbox --now 2024-02-01")

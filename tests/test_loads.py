@@ -45,6 +45,13 @@ def test_every_run_appends_unless_it_retries_a_named_load(spark, tmp_path):
     assert tables.fact.read().count() == 2
 
 
+def test_the_fact_table_gets_buckets_for_its_processes_and_not_for_their_events(spark, tmp_path, monkeypatch):
+    for module in ("netclock.jobs.load", "netclock.sources.tables"):
+        monkeypatch.setattr(f"{module}.ROWS_PER_BUCKET", 2)
+    log = log_of(spark, [row for name in "abcdef" for row in history(name, "N " * 10)])
+    assert load_kpi_fact(log, office_hours(spark), str(tmp_path)).fact.buckets == 3
+
+
 def test_a_failed_load_stores_nothing(spark, tmp_path):
     log = log_of(spark, history("p", "t0 t1") + history(None, "N")).checkpoint()
     failing = log.withColumn("content", F.expr("if(process_id = 'p', raise_error('stopped'), content)"))
