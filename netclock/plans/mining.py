@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from netclock.definitions import KPI_T3_T0
-from netclock.mining import chains, conformance, discovery, replay, stays, unusual, variants
+from netclock.mining import chains, conformance, discovery, patterns, replay, stays, unusual, variants
 from netclock.operators.kpis import measure_kpis
 from netclock.plans.inputs import Inputs
 from netclock.session import pin, scratch_folder
@@ -45,6 +45,12 @@ def process_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.compare_variants(inputs.log, measure_kpis(inputs.log, inputs.clock, [KPI_T3_T0]), KPI_T3_T0.name)
 
 
+def breach_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent sequences of statuses on the way to t3, and how much more often they miss its target."""
+    inputs = Inputs(spark, data_dir)
+    return patterns.breach_patterns(inputs.log, inputs.clock)
+
+
 def milestone_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each process's milestone events depart from the order t0 to t5."""
     return conformance.milestone_conformance(Inputs(spark, data_dir).log)
