@@ -1,35 +1,52 @@
 """Personal data, found by format and then by context, in Spark's own functions.
 
-E-mail addresses, IP addresses, card numbers and phone numbers with a valid format are the seeds. The words next to
-them are patterns, and every identifier in the corpus is an instance, linked to the patterns that it occurs in.
+E-mail addresses, IP addresses, card numbers and phone numbers with a valid format are the seeds, with the access
+keys that cannot be mistaken. The words next to them are patterns, and so are their spellings without regard to digits
+(Collins and Singer, 1999). Every identifier in the corpus is an instance, linked to the patterns that it has.
 Confidence then flows through that graph (Brin, 1998; Agichtein and Gravano, 2000): a pattern is as reliable as its
 instances, and an instance as its best pattern. So "call me on" comes to find a number in a format that no rule
-knows, and the other places where that number stands can become patterns in their turn.
+knows, and that format and the other places where the number stands can become patterns in their turn.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netclock.llm.expressions import code_points, column, cut, let, text_of, unused_name, with_fields
-from netclock.llm.spans import filter_alone, find_matches, replace_spans
+from netclock.llm.spans import blank_spans, find_matches, replace_spans
 from netclock.operators.salting import Lookup
 from netclock.session import pin
 
 MIN_IDENTIFIER_LENGTH = 6
+SECRET = "secret"
 
 _CONTEXT_LENGTH = 48
 # Every format and every identifier has one of these characters.
 _TELLTALE = "[0-9@_]"
-# Letters and digits with a telltale near the start, in parts joined by punctuation or, between digits, by a space.
+# A space between groups of digits. Twelve digits in a row are a number of their own.
+_GROUP_SPACE = r"(?<=[0-9])(?<![0-9]{12})\)? \(?(?=[0-9])(?![0-9]{12})"
+# Letters and digits with a telltale near the start, in parts joined by punctuation or by such a space.
 _IDENTIFIER = (
-    rf"(?<![\p{{L}}\p{{N}}@_])(?=[\p{{L}}.+/-]{{0,64}}+{_TELLTALE})[\p{{L}}\p{{N}}@_]++"
-    r"(?:(?:[.+/-]|(?<=[0-9])\)? \(?(?=[0-9]))[\p{L}\p{N}@_]++)*+"
+    rf"(?<![\p{{L}}\p{{N}}@_])(?=[\p{{L}}.+/-]{{0,64}}+{_TELLTALE})(?:\+(?=[0-9]))?[\p{{L}}\p{{N}}@_]++"
+    rf"(?:(?:[.+/-]|{_GROUP_SPACE})[\p{{L}}\p{{N}}@_]++)*+"
 )
+# The published formats of AWS key ids, of GitHub, Slack and Stripe tokens, and of JSON web tokens.
+_KEY_FORMATS = (
+    r"(?:AKIA|ASIA)[0-9A-Z]{16}",
+    r"gh[opsru]_[0-9A-Za-z]{36,}+",
+    r"xox[abprs]-[0-9A-Za-z-]{10,}+",
+    r"[rs]k_(?:live|test)_[0-9A-Za-z]{16,}+",
+    r"eyJ[\w-]++\.eyJ[\w-]++\.[\w-]++",
+)
+# What leads up to a quoted credential in code and settings, and what a generated one looks like.
+_KEY_ASSIGNMENT = r"""(?i)(?:api[_-]?key|token|secret|password)["']? *+[=:] *+["']\z"""
+_GENERATED = r"\A(?=.*[0-9])(?=.*[A-Za-z])[0-9A-Za-z+/]{20,}+\z"
 
 
 @dataclass(frozen=True)
@@ -71,6 +88,7 @@ FORMATS = (
     Format("card", r"[0-9](?:[ -]?[0-9]){12}", r"[0-9](?:[ -]?[0-9])++", _is_card),
     Format("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)),
 )
+KINDS = (*(form.kind for form in FORMATS), SECRET)
 
 
 @dataclass(frozen=True)
@@ -86,13 +104,16 @@ class Bootstrap:
 
 
 def find_mentions(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Every valid format and every other identifier of each distinct text: the text's ``digest``, ``start``,
-    ``end``, the format's ``kind`` or null, the lower-case ``instance``, and the ``patterns`` that it stands in."""
+    """Every valid format of each distinct text, and every identifier between those: the text's ``digest``,
+    ``start``, ``end``, the format's ``kind`` or null, the lower-case ``instance``, its ``patterns``, and whether it
+    unmistakably ``is_key``."""
+
+    def identifiers(rest: Column) -> Column:
+        matches = find_matches(rest, _IDENTIFIER)
+        return _as_spans(F.filter(matches, lambda match: F.length(match["value"]) >= MIN_IDENTIFIER_LENGTH), None)
 
     def of_text(text: Column) -> Column:
-        identifiers = F.filter(find_matches(text, _IDENTIFIER), lambda m: F.length(m["value"]) >= MIN_IDENTIFIER_LENGTH)
-        candidates = F.concat(_format_spans(text), _as_spans(identifiers, None))
-        spans = filter_alone(candidates, exempt=lambda span: span["kind"].isNotNull())
+        spans = let(_format_spans(text), lambda valid: F.concat(valid, let(blank_spans(text, valid), identifiers)))
         return let(code_points(text), lambda points: F.transform(spans, lambda span: _in_context(span, points)))
 
     texts = docs.select(text_of(text_col).alias("text")).where(F.col("text").rlike(_TELLTALE))
@@ -106,7 +127,7 @@ def score_instances(mentions: DataFrame, seeds: DataFrame | None = None, options
     ``mentions`` are read several times. ``seeds`` adds known identifiers of any kinds, as ``kind`` and ``value``.
     Of two equally likely kinds, that whose name sorts last is taken.
     """
-    certain = mentions.select("instance", "kind")
+    certain = mentions.select("instance", F.coalesce("kind", F.when(F.col("is_key"), SECRET)).alias("kind"))
     if seeds is not None:
         certain = certain.union(seeds.select(F.lower("value"), "kind"))
     known = pin(_most_likely(certain.dropna().withColumn("confidence", F.lit(1.0)), "instance"))
@@ -138,7 +159,8 @@ def find_personal_data(
     """Add ``spans``, an array of ``start``, ``end``, ``kind``, ``learned`` and ``confidence`` in the order of the text.
 
     Spans that are not ``learned`` are the valid ones among each format's leftmost matches; those of different kinds
-    may overlap. Learned spans are all other mentions of the instances that ``score_instances`` finds in the corpus.
+    may overlap. Learned spans are all other mentions of the instances that ``score_instances`` finds in the corpus,
+    access keys among them as the kind ``secret``. They overlap no other span.
 
     A null or empty text has no spans, and long texts are searched whole. Ids play no part. Copies of a text get the
     same spans and lend a pattern no more support than one. No rows give none. A column ``spans`` is replaced.
@@ -148,7 +170,7 @@ def find_personal_data(
     digest, learned = unused_name(docs, "_digest"), unused_name(docs, "_learned")
     span = F.struct("start", "end", "kind", F.lit(True).alias("learned"), "confidence")
     discoveries = (
-        instances.join(mentions.where("kind is null").drop("kind", "patterns"))
+        instances.join(mentions.where("kind is null").select("digest", "start", "end", "instance"))
         .groupBy(F.col("digest").alias(digest))
         .agg(F.collect_list(span).alias(learned))
     )
@@ -189,11 +211,13 @@ def _as_spans(matches: Column, kind: str | None) -> Column:
 
 
 def _in_context(span: Column, points: Column) -> Column:
-    """A span with its patterns: the word before it, the two before it, the two after it, and one on either side."""
+    """A span with its patterns: the word before it, the two before, the two after, one on either side, and its
+    own spelling."""
     start, end = span["start"], span["end"]
+    value, lead = cut(points, start, end), cut(points, F.greatest(start - _CONTEXT_LENGTH, F.lit(0)), start)
 
-    def words(first: Column, stop: Column) -> Column:
-        return F.regexp_extract_all(F.lower(cut(points, first, stop)), F.lit(r"[\p{L}\p{N}]+"), 0)
+    def words(context: Column) -> Column:
+        return F.regexp_extract_all(F.lower(context), F.lit(r"[\p{L}\p{N}]+"), 0)
 
     def patterns(around: Column) -> Column:
         last, last_but_one = (F.try_element_at(around["before"], F.lit(n)) for n in (-1, -2))
@@ -203,21 +227,30 @@ def _in_context(span: Column, points: Column) -> Column:
             F.concat(last_but_one, F.lit(" "), last, F.lit(" _")),
             F.concat(F.lit("_ "), first, F.lit(" "), second),
             F.concat(last, F.lit(" _ "), first),
+            let(value, _spelling),
         )
         # A pattern that lacks a word is null.
         return F.filter(shapes, lambda pattern: pattern.isNotNull())
 
-    around = F.struct(
-        words(F.greatest(start - _CONTEXT_LENGTH, F.lit(0)), start).alias("before"),
-        words(end, end + _CONTEXT_LENGTH).alias("after"),
-    )
+    around = F.struct(words(lead).alias("before"), words(cut(points, end, end + _CONTEXT_LENGTH)).alias("after"))
     return F.struct(
         *[span[name].alias(name) for name in ("start", "end", "kind")],
-        F.lower(cut(points, start, end)).alias("instance"),
+        F.lower(value).alias("instance"),
         let(around, patterns).alias("patterns"),
+        _is_key(value, lead).alias("is_key"),
     )
 
 
+def _spelling(value: Column) -> Column:
+    """A pattern such as ``=emp-0000``. A value that fails a format's test has none: its looks prove nothing."""
+    fails = reduce(or_, [value.rlike(rf"\A(?:{form.pattern})\z") & ~form.is_valid(value) for form in FORMATS])
+    return F.when(~fails, F.concat(F.lit("="), F.regexp_replace(F.lower(value), "[0-9]", "0")))
+
+
+def _is_key(value: Column, lead: Column) -> Column:
+    return value.rlike(rf"\A(?:{'|'.join(_KEY_FORMATS)})\z") | (value.rlike(_GENERATED) & lead.rlike(_KEY_ASSIGNMENT))
+
+
 def _most_likely(scored: DataFrame, key: str) -> DataFrame:
     best = scored.groupBy(key).agg(F.max(F.struct("confidence", "kind")).alias("best"))
     return best.select(key, "best.kind", "best.confidence")

@@ -29,20 +29,21 @@ def find_matches(text: Column, pattern: str) -> Column:
     return let(found, lambda values: F.when(F.size(values) > 0, located(values)).otherwise(F.array()))
 
 
-def filter_alone(spans: Column, exempt: Callable[[Column], Column]) -> Column:
-    """In order, the spans that overlap no other, and those that are ``exempt``."""
+def blank_spans(text: Column, spans: Column) -> Column:
+    """The text with a line break for each character inside a span, so that all others keep their places."""
 
-    def of_ordered(ordered: Column) -> Column:
+    def without_overlaps(ordered: Column) -> Column:
         def of_reach(reach: Column) -> Column:
-            def stays(span: Column, at: Column) -> Column:
-                overlaps = (F.get(reach, at - 1) > span["start"]) | (F.get(ordered, at + 1)["start"] < span["end"])
-                return exempt(span) | ~F.coalesce(overlaps, F.lit(False))
+            def clipped(span: Column, at: Column) -> Column:
+                start = F.greatest(span["start"], F.get(reach, at - 1))
+                return F.struct(start.alias("start"), span["end"].alias("end"))
 
-            return F.filter(ordered, stays)
+            return F.filter(F.transform(ordered, clipped), lambda span: span["start"] < span["end"])
 
         return let(running(ordered["end"], F.greatest), of_reach)
 
-    return let(F.sort_array(spans), of_ordered)
+    apart = let(F.sort_array(spans), without_overlaps)
+    return let(apart, lambda parts: replace_spans(text, parts, lambda s: F.repeat(F.lit("\n"), s["end"] - s["start"])))
 
 
 def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:

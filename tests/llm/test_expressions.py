@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from netclock.llm.batches import slices, sums_between
 from netclock.llm.expressions import code_points, cut, running, text_of, with_fields
-from netclock.llm.spans import find_matches, replace_spans
+from netclock.llm.spans import blank_spans, find_matches, replace_spans
 from netclock.llm.words import WordCache
 from tests.building import rows_of
 from tests.llm.texts import documents
@@ -38,6 +38,11 @@ def test_overlapping_spans_are_replaced_together(spark):
     assert spark.range(1).select(replaced).first()[0] == "0<1><6><7>89"
 
 
+def test_blanking_overlapping_spans_moves_no_character(spark):
+    spans = F.array(*[F.expr(f"struct({a} as start, {b} as end)") for a, b in [(7, 8), (1, 4), (2, 3), (3, 6), (1, 4)]])
+    assert spark.range(1).select(blank_spans(F.lit("0🙂2345é789"), spans)).first()[0] == "0\n\n\n\n\né\n89"
+
+
 def test_invalid_bytes_become_replacement_characters(spark):
     assert spark.sql("select string(X'61FF62') as `a.b`").select(text_of("a.b")).first()[0] == "a\ufffdb"
 

@@ -1,6 +1,6 @@
 """Formats against Python's regular expressions, and discovery by context.
 
-All addresses, numbers and other identifiers are made up for the tests.
+All addresses, numbers, keys and other identifiers are made up for the tests.
 """
 
 from __future__ import annotations
@@ -97,6 +97,31 @@ def test_callers_can_seed_new_kinds(spark):
     assert learned(spark, texts, seeds=seeds) == badges | {("badge", "Q7-XY-22")}
 
 
+def test_plain_keys_lead_to_keys_of_no_known_format(spark):
+    keys = [hashlib.sha1(bytes([n])).hexdigest() for n in range(8)]
+    prefixed, checksum = "ghp_" + "made0up" * 6, hashlib.sha1(b"a file").hexdigest()
+    texts = [f'token = "{key}"' for key in keys] + [f"Pasted {keys[0]} by mistake", f"Use {prefixed}."]
+    texts += ["My token: kq7-zz19", f'checksum = "{checksum}"', 'token = "placeholder"']
+    assert learned(spark, texts) == {("secret", key) for key in [*keys, prefixed, "kq7-zz19"]}
+
+
+def test_a_spelling_finds_identifiers_without_any_context(spark):
+    badges = {("badge", f"EMP-00{n}") for n in range(8)}
+    texts = [value for _, value in badges] + ["emp-731", "EMP-7310", "ROOM-731"]
+    found = learned(spark, texts, seeds=table(spark, declare(kind=TEXT, value=TEXT), badges))
+    assert found == badges | {("badge", "emp-731")}
+
+
+def test_a_number_is_found_beside_another_that_spoils_its_format(spark):
+    texts = [*CALLS, "🙂 +1 555 010 0777 192.0.2.144", "+1 555 010 0888 1234567890123456"]
+    assert not any(kind == "phone" for text in texts[-2:] for kind, *_ in plain_spans(text))
+    assert learned(spark, texts) == {("phone", "+1 555 010 0777"), ("phone", "+1 555 010 0888")}
+
+
+def test_a_familiar_spelling_does_not_outweigh_a_failed_test(spark):
+    assert learned(spark, [f"192.0.2.1{n:02d}" for n in range(40)] + ["192.0.2.999"]) == set()
+
+
 def test_redaction_changes_nothing_but_the_spans(spark):
     cases = {
         None: None,
