@@ -2,12 +2,17 @@
 
 An Aho-Corasick automaton lists the vocabulary's pieces that end at each position. Each position then keeps only
 the best score of the text so far and the number of pieces that gave it: no lattice and no back pointers.
+
+The same matches give the count of a BPE tokenizer with these pieces. Its segmentation is the only one in which any
+two neighbours, merged on their own, come out as they are (van Antwerpen and Neubeck, 2024), so each position need
+only keep its last piece and its count.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 from math import inf
 
 import ahocorasick
@@ -26,6 +31,8 @@ SPACE_SIGN = "▁"
 UNKNOWN_PENALTY = 10.0
 
 _SLICE_BYTES = 20 << 20
+_REMEMBERED_PAIRS = 1 << 19
+_RESULTS = pa.schema([("n_tokens", pa.int64()), ("score", pa.float64()), ("n_bpe_tokens", pa.int64())])
 
 
 @dataclass(frozen=True)
@@ -42,11 +49,7 @@ class Vocabulary:
 
     @classmethod
     def from_sentencepiece(cls, path: str) -> Vocabulary:
-        """The ordinary pieces and scores of a SentencePiece model.
-
-        They are read as a unigram model whatever trained them, so for a file made by BPE the counts are those of
-        its best-scoring segmentation, not those of its merges. The file's normalisation rules are not applied.
-        """
+        """The ordinary pieces and scores of a SentencePiece model. Its normalisation rules are not applied."""
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         ids = range(model.vocab_size())
         special = (model.is_unknown, model.is_control, model.is_unused, model.is_byte)
@@ -55,11 +58,13 @@ class Vocabulary:
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
-    """Add ``n_tokens`` and ``score``: the length and total score of each text's best segmentation.
+    """Add ``n_tokens`` and ``score``, the length and total score of each text's best segmentation, and
+    ``n_bpe_tokens``, the length of the one that merging the best-scoring neighbours again and again leads to.
+    The first count is that of a unigram tokenizer with this vocabulary, the second that of a BPE tokenizer.
 
     As in SentencePiece, a text gets a leading space. As in the unigram model of the ``tokenizers`` library, scores
     add up in double precision, and of two equally good ways to reach a position the one with the longer last
-    piece stays.
+    piece stays. Of two equally good merges, the left one comes first.
 
     A null or empty text has no tokens and score 0. Every row is counted whole and on its own, repeats included.
     Columns with the names of the results are replaced.
@@ -70,8 +75,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
 
     text = F.replace(text_of(text_col), F.lit(SPACE_SIGN), F.lit(" "))
     spaced = F.when(text != "", F.concat(F.lit(" "), text)).otherwise("")
-    fields = pa.schema([("n_tokens", pa.int64()), ("score", pa.float64())])
-    return with_computed(docs, count, fields, spaced, slice_bytes=_SLICE_BYTES)
+    return with_computed(docs, count, _RESULTS, spaced, slice_bytes=_SLICE_BYTES)
 
 
 class TokenCounter:
@@ -81,8 +85,10 @@ class TokenCounter:
         scores = {piece.replace(SPACE_SIGN, " "): score for piece, score in vocabulary.pieces}
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
-            self._automaton.add_word(piece, (len(piece), score, 1))
+            self._automaton.add_word(piece, (len(piece), score, 1, piece))
         self._automaton.make_automaton()
+        self._scores = scores
+        self._stay_apart = lru_cache(_REMEMBERED_PAIRS)(self._merge_into)
         self._known = frozenset(piece for piece in scores if len(piece) == 1)
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._byte_fallback = vocabulary.byte_fallback
@@ -92,38 +98,62 @@ class TokenCounter:
         self._cache = WordCache(self._search_all)
 
     def count(self, texts: pa.Array) -> dict:
-        """``n_tokens`` and ``score`` for each text."""
+        """``n_tokens``, ``score`` and ``n_bpe_tokens`` for each text."""
         data, bounds = flat_bytes(texts)
         starts_word = (data == ord(" ")) & self._by_word
         starts_word[1:] &= data[:-1] != ord(" ")
         words, word_bounds = split_words(data, bounds, starts_word)
         best, places = self._cache.look_up(words) if self._by_word else (self._search_all(words.to_pylist()), ...)
-        return {name: sums_between(best.field(name).to_numpy()[places], word_bounds) for name in ("n_tokens", "score")}
+        return {name: sums_between(best.field(name).to_numpy()[places], word_bounds) for name in _RESULTS.names}
 
     def _search_all(self, words: list[str]) -> pa.Array:
-        counts, scores = np.array([self._search(word) for word in words], float).reshape(-1, 2).T
-        return pa.StructArray.from_arrays([counts.astype(np.int32), scores], ["n_tokens", "score"])
+        counts, scores, merged = np.array([self._search(word) for word in words], float).reshape(-1, 3).T
+        return pa.StructArray.from_arrays([counts.astype(np.int32), scores, merged.astype(np.int32)], _RESULTS.names)
 
-    def _search(self, word: str) -> tuple[int, float]:
-        # Entry n is about the text up to and including character n; the last entry, -1, is about none of it.
-        scores, counts = [-inf] * len(word) + [0.0], [0] * (len(word) + 1)
-        matches = self._automaton.iter(word)
+    def _search(self, word: str) -> tuple[int, float, int]:
+        # The automaton reports matches by their last character, and of those the longest first.
+        matches = list(self._automaton.iter(word))
         if not self._known.issuperset(word):
             matches = sorted([*matches, *self._unknowns(word)], key=lambda match: match[0])
-        last_unknown = None
-        # The automaton reports matches by their last character, and of those the longest first.
-        for last, (length, score, tokens) in matches:
+        return *self._best_path(matches, len(word)), self._merged_path(matches, len(word))
+
+    @staticmethod
+    def _best_path(matches: list[tuple], size: int) -> tuple[int, float]:
+        # Entry n is about the text up to and including character n; the last entry, -1, is about none of it.
+        scores, counts, last_unknown = [-inf] * size + [0.0], [0] * (size + 1), None
+        for last, (length, score, tokens, _) in matches:
             score += scores[last - length]
             if score > scores[last]:
                 if tokens is None:
                     tokens, last_unknown = int(last_unknown != last - 1), last
                 scores[last], counts[last] = score, counts[last - length] + tokens
-        return counts[len(word) - 1], scores[len(word) - 1]
+        return counts[size - 1], scores[size - 1]
+
+    def _merged_path(self, matches: list[tuple], size: int) -> int:
+        pieces, counts, last_unknown = [None] * size + [""], [0] * (size + 1), None
+        for last, (length, _, tokens, piece) in matches:
+            # A single character is the last candidate of its position, and so is right if no other was.
+            if pieces[last] is None and (length == 1 or self._stay_apart(pieces[last - length], piece)):
+                if tokens is None:
+                    tokens, last_unknown = int(last_unknown != last - 1), last
+                pieces[last], counts[last] = piece, counts[last - length] + tokens
+        return counts[size - 1]
+
+    def _merge_into(self, left: str, right: str) -> bool:
+        """Whether the characters of two pieces, of which ``left`` may be empty, merge into just these."""
+        parts = list(left + right)
+        while len(parts) > 1:
+            gains = [self._scores.get(first + second, -inf) for first, second in pairwise(parts)]
+            if (best := max(gains)) == -inf:
+                break
+            at = gains.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts == ([left, right] if left else [right])
 
     def _unknowns(self, word: str) -> list[tuple]:
         """Matches for the characters without a piece. Their tokens are None where neighbours share one."""
         return [
-            (at, (1, self._unknown_score, len(written.encode()) if self._byte_fallback else None))
+            (at, (1, self._unknown_score, len(written.encode()) if self._byte_fallback else None, character))
             for at, (character, written) in enumerate(zip(word, word.replace(" ", SPACE_SIGN)))
             if character not in self._known
         ]

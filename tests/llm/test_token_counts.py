@@ -1,9 +1,10 @@
-"""Counts equal the lengths of the segmentations that a real unigram tokenizer builds."""
+"""Counts equal the lengths of the segmentations that real unigram and BPE tokenizers build."""
 
 from __future__ import annotations
 
 import pyarrow as pa
 import pytest
+import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
@@ -42,6 +43,21 @@ def test_odd_long_and_repeated_texts(spark, vocabulary):
     assert rows_of(counted.where("text is null"), "n_tokens", "score", "row") == [(0, 0.0, "clutter")]
 
 
+def test_merged_counts_are_those_of_the_model_file(spark, small_dir, vocabulary):
+    texts = [*ODD_TEXTS, f"x{SPACE_SIGN}y", "z" * 5_001, " " * 77, "=" * 99]
+    texts += [doc["text"] for doc in stored_rows(small_dir, "documents")]
+    model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    expected = [len(model.encode(text or "")) for text in texts]
+    counted = count_tokens(documents(spark, texts), vocabulary)
+    assert rows_of(counted, "doc_id", "n_bpe_tokens") == list(enumerate(expected))
+
+
+@pytest.mark.parametrize(("score", "count"), [(-1.0, 2), (-0.5, 3)])
+def test_a_tie_between_merges_goes_to_the_left_one(score, count):
+    pieces = (*[(letter, -9.0) for letter in "abcd"], ("ab", -1.0), ("bc", score), ("cd", -2.0))
+    assert TokenCounter(Vocabulary(pieces)).count(pa.array(["abcd"]))["n_bpe_tokens"].tolist() == [count]
+
+
 def test_no_rows_give_none(spark, vocabulary):
     assert count_tokens(documents(spark, []), vocabulary).collect() == []
 
@@ -52,6 +68,7 @@ def test_a_tie_goes_to_the_longer_last_piece(score, count):
     assert {name: values.tolist() for name, values in counter.count(pa.array(["ab"])).items()} == {
         "n_tokens": [count],
         "score": [-2.0],
+        "n_bpe_tokens": [1],
     }
 
 
