@@ -11,7 +11,7 @@ from netclock.llm.html_examples import example_pages
 from netclock.llm.html_text import extract_main_text, label_blocks, train_block_tree
 from netclock.llm.language import identify_language, train_languages
 from netclock.llm.packing import Limits, pack_examples
-from netclock.llm.pii import FORMATS, find_personal_data
+from netclock.llm.pii import FORMATS, KINDS, find_personal_data
 from netclock.llm.quality import score_quality
 from netclock.llm.simhash import near_duplicates
 from netclock.llm.token_counts import Vocabulary, count_tokens
@@ -22,9 +22,10 @@ from netclock.sources.inputs import table_path
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The number of tokens in each document's best unigram segmentation, and its score."""
+    """The number of tokens in each document's best unigram segmentation, its score, and the number under BPE."""
     vocabulary = Vocabulary.from_sentencepiece(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    return count_tokens(_table(spark, data_dir, "documents"), vocabulary).select("doc_id", "n_tokens", "score")
+    counted = count_tokens(_table(spark, data_dir, "documents"), vocabulary)
+    return counted.select("doc_id", "n_tokens", "score", "n_bpe_tokens")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +118,6 @@ def _of_kind(spans: Column, kind: str) -> Column:
 
 
 def _listed(spans: Column) -> Column:
-    by_kind = F.concat(*[_of_kind(spans, form.kind) for form in FORMATS])
+    by_kind = F.concat(*[_of_kind(spans, kind) for kind in KINDS])
     labels = F.transform(by_kind, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
     return F.concat_ws(",", labels)
