@@ -12,7 +12,7 @@ from netclock.functions.time import to_minutes
 from netclock.operators.clock import WorkingClock
 from netclock.operators.milestones import read_milestones
 from netclock.operators.salting import Lookup
-from netclock.session import pin
+from netclock.session import pin, pin_as_table
 
 _BROADCAST_JUMPS = 5
 
@@ -36,7 +36,7 @@ def find_roots(registry: DataFrame) -> DataFrame:
         # Against a broadcast table further jumps need no shuffle, and save whole passes.
         for _ in range(_BROADCAST_JUMPS if onward.is_small else 1):
             pending = _jump(pending, onward)
-        jumped = pin(pending)
+        jumped = pin_as_table(pending)
         finished.append(jumped.where("at_root"))
         pending = jumped.where("not at_root")
         count_before, pending_count = pending_count, pending.count()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from netclock.operators.salting import Lookup
-from netclock.session import DENSE_UNKNOWNS, pin, setting
+from netclock.session import DENSE_UNKNOWNS, pin, pin_as_table, setting
 from netclock.sources.schemas import FLAG, TEXT, declare
 
 TERMS = declare(unknown=TEXT, operand=TEXT, is_constant=FLAG, factor=DoubleType())
@@ -37,12 +37,12 @@ def solve(terms: DataFrame) -> DataFrame:
     while terms.select("unknown").distinct().count() > limit:
         pivots = Lookup(_least_connected(terms, len(eliminated)), ["unknown"])
         eliminated.append(_as_definitions(_isolate(pivots.matching(terms))))
-        terms = pin(_substitute(pivots.not_matching(terms), eliminated[-1]))
+        terms = pin_as_table(_substitute(pivots.not_matching(terms), eliminated[-1]))
 
     solved = _solve_dense(terms)
     for definitions in reversed(eliminated):
         pending = definitions.table.drop("is_constant").toDF(*solved.columns)
-        solved = pin(solved.unionByName(_substitute(pending, _as_definitions(solved))))
+        solved = pin_as_table(solved.unionByName(_substitute(pending, _as_definitions(solved))))
     return solved
 
 

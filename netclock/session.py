@@ -97,6 +97,17 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``pin``, but as Parquet, for the state that a loop of joins carries from one pass to the next.
+
+    A checkpoint keeps the planner's size estimate, which for a join is the product of its sides. In a loop the
+    digits of that number multiply with every pass, until planning stalls. A table is measured by its files.
+    """
+    path = scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The bytes up to which the session allows a table to be broadcast; negative if it allows none."""
     size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
