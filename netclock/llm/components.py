@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netclock.operators.salting import Lookup
-from netclock.session import pin
+from netclock.session import pin, pin_as_table
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def component_roots(links: DataFrame) -> DataFrame:
         tied = _smallest_neighbours(edges, "high").join(edges)
         if not tied.where("moves > 0 or low != smallest").count():
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
-        edges = pin(tied.selectExpr("if(low = smallest, high, low) as high", "smallest as low"))
+        edges = pin_as_table(tied.selectExpr("if(low = smallest, high, low) as high", "smallest as low"))
 
 
 def _smallest_neighbours(edges: DataFrame, key: str) -> Lookup:
