@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Iterable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,12 @@ def text_of(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
 
+def terms_of(text: Column) -> Column:
+    """The runs of ASCII letters, digits and characters beyond ASCII, with A-Z lowered, as in ``words.split_terms``."""
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0)
+
+
 def other_columns(rows: DataFrame, names: Iterable[str]) -> list[Column]:
     """The columns of ``rows`` except these, in whatever case they are spelt."""
     taken = {name.lower() for name in names}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netclock.llm.best_fit import assign_sequences, cut_documents
 from netclock.llm.chat import rotate_perspectives
 from netclock.llm.decontamination import find_contamination
 from netclock.llm.html_examples import example_pages
@@ -13,6 +14,7 @@ from netclock.llm.language import identify_language, train_languages
 from netclock.llm.packing import Limits, pack_examples
 from netclock.llm.pii import FORMATS, KINDS, find_personal_data
 from netclock.llm.quality import score_quality
+from netclock.llm.search import build_index, search
 from netclock.llm.simhash import near_duplicates
 from netclock.llm.token_counts import Vocabulary, count_tokens
 from netclock.llm.token_store import read_tokens, write_tokens
@@ -101,6 +103,19 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tightly_packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document lies in the fewest sequences of 4,096 tokens, if only longer ones may be cut."""
+    tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    pieces = cut_documents(_table(spark, data_dir, "documents"), tokenizer, end_id=1, capacity=4096)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return assign_sequences(pieces.select("doc_id", "piece", "start", "length", checksum), capacity=4096)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, which finds paraphrases as well as quotations."""
+    return search(build_index(_table(spark, data_dir, "documents")), _table(spark, data_dir, "benchmark"), top=10)
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Plain documents as pieces of sequences of 2,048 tokens. Without prompts, all of their tokens bear loss."""
     tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)

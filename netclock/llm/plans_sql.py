@@ -35,6 +35,23 @@ select doc_id, len(words) as n_words, coalesce(hits.n_hit, 0) as n_hit, coalesce
        sha256(coalesce(array_to_string(item_ids, ','), '')) as items_sha256, hits.n_hit is not null as contaminated
 from docs left join hits using (doc_id)"""
 
+BENCHMARK_MATCHES = f"""
+with docs as (select doc_id, {_WORDS} as words, len(words) as n from documents),
+totals as (select count(*) as all_docs, sum(n)::bigint as all_terms from docs where n > 0),
+postings as (
+    select *, count(*) as tf, count(*) over (partition by term) as df
+    from (select doc_id, n, unnest(words) as term from docs) group by doc_id, n, term
+),
+scores as (
+    select item_id, doc_id,
+           sum(floor(1000 * ln((2 * all_docs + 2) / (2 * df + 1)))::bigint
+               * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * all_docs // all_terms))))::bigint as score
+    from (select distinct item_id, unnest({_WORDS}) as term from benchmark) join postings using (term), totals
+    group by item_id, doc_id
+)
+select item_id, (row_number() over (partition by item_id order by score desc, doc_id))::int as rank, doc_id, score
+from scores where score > 0 qualify rank <= 10"""
+
 CHAT_PERSPECTIVES = r"""
 with messages as (select distinct conv_id, turn, role, coalesce(text, '') as text from conversations),
 numbered as (

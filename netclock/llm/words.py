@@ -1,4 +1,4 @@
-"""Doing costly work once per distinct word instead of once per occurrence."""
+"""Splitting batches of texts into words, and doing costly work once per distinct word."""
 
 from __future__ import annotations
 
@@ -7,9 +7,30 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
+from netclock.llm.batches import flat_bytes
+
+# For ``bytes.translate``: each byte of UTF-8 with A-Z lowered, or zero if it is ASCII but no letter or digit.
+TERM_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0 for byte in range(256)).lower()
+
 _WORDS_PER_CALL = 20_000
 
 
+def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The terms of texts without nulls, and the term numbers that bound each text.
+
+    A term is a run of ASCII letters, digits and characters beyond ASCII, with A-Z lowered.
+    """
+    data, bounds = flat_bytes(texts)
+    data = np.frombuffer(data.tobytes().translate(TERM_BYTES), np.uint8)
+    is_inside = data != 0
+    follows_gap = np.append(True, ~is_inside)
+    follows_gap[bounds] = True
+    starts_term = is_inside & follows_gap[:-1]
+    cuts = np.flatnonzero(np.append(starts_term[is_inside], True)).astype(np.int32)
+    terms = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data[is_inside]))
+    return terms, np.searchsorted(np.flatnonzero(starts_term), bounds)
+
+
 def split_words(data: np.ndarray, bounds: np.ndarray, starts_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The texts of ``flat_bytes`` cut before every marked byte, and the word numbers that bound each text."""
     marks = np.append(starts_word, True)

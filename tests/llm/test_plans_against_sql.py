@@ -8,6 +8,6 @@ from netclock.llm import plans, plans_sql
 from tests.comparing import assert_matches_sql
 
 
-@pytest.mark.parametrize("plan", [plans.benchmark_overlap, plans.chat_perspectives])
+@pytest.mark.parametrize("plan", [plans.benchmark_overlap, plans.benchmark_matches, plans.chat_perspectives])
 def test_plan_matches_its_statement(spark, small_dir, plan):
     assert_matches_sql(plan(spark, small_dir), small_dir, getattr(plans_sql, plan.__name__.upper()))
