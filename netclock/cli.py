@@ -41,41 +41,38 @@ def load(
     load_id=None,
     milestones=(),
     fact_table=None,
+    in_buckets=False,
 ) -> None:
     """Measure every process and append its KPIs to the fact table."""
     options = {"id_width": id_width, "load_id": load_id, "milestones": milestones, "fact_table": fact_table}
-    load_kpi_fact(log, calendar, target, run_date, **options)
+    load_kpi_fact(log, calendar, target, run_date, in_buckets=in_buckets, **options)
 
 
-def distribute(
-    spark: SparkSession,
-    log: DataFrame,
-    target: str,
-    calendar=None,
-    load_id=None,
-    log_table=Warehouse.log_table,
-    calendar_table=Warehouse.calendar_table,
-) -> None:
+def create_tables(warehouse: Warehouse, log_buckets, calendar_buckets, fact_buckets, id_width=None) -> None:
+    """Create log, calendar and fact table empty, as named tables with these numbers of buckets."""
+    warehouse.create(log_buckets, calendar_buckets, fact_buckets, id_width)
+
+
+def distribute(warehouse: Warehouse, log: DataFrame, calendar=None, load_id=None) -> None:
     """Append log rows, and any calendar rows, to named tables in buckets."""
-    warehouse = Warehouse(spark, target, log_table, calendar_table)
     warehouse.store_log(log, load_id)
     if calendar is not None:
         warehouse.store_calendar(calendar, load_id)
 
 
-def load_distributed(
-    spark: SparkSession,
-    target: str,
-    run_date=None,
-    load_id=None,
-    milestones=(),
-    log_table=Warehouse.log_table,
-    calendar_table=Warehouse.calendar_table,
-    fact_table=Warehouse.fact_table,
-) -> None:
+def load_distributed(warehouse: Warehouse, run_date=None, id_width=None, load_id=None, milestones=()) -> None:
     """Load the fact table from the distributed tables, measuring each process in its bucket."""
-    warehouse = Warehouse(spark, target, log_table, calendar_table, fact_table)
-    warehouse.load(run_date, load_id=load_id, milestones=milestones)
+    warehouse.load(run_date, id_width=id_width, load_id=load_id, milestones=milestones)
+
+
+def describe_tables(warehouse: Warehouse) -> DataFrame:
+    """Show the rows, keys and buckets of the distributed tables, and how many buckets they should have."""
+    return warehouse.describe()
+
+
+def resize_table(warehouse: Warehouse, table: str, buckets=None) -> None:
+    """Give one of the distributed tables more or fewer buckets."""
+    warehouse.resize(table, buckets)
 
 
 def fold_history(fact: DataFrame, target: str) -> None:
@@ -168,8 +165,11 @@ def _milestone(text: str) -> Milestone:
 
 _COMMANDS = (
     load,
+    create_tables,
     distribute,
     load_distributed,
+    describe_tables,
+    resize_table,
     fold_history,
     refresh,
     backfill,
@@ -188,7 +188,7 @@ _COMMANDS = (
 )
 
 # Each parameter of a command is an option: one of these inputs, or one of the values below. An input is read
-# for the command, unless that asks for its location as a string.
+# for the command, unless that asks for its location as a string. A warehouse is given by its folder and table names.
 _INPUTS = {
     "log": schemas.EVENT_LOG,
     "calendar": schemas.CALENDAR,
@@ -197,6 +197,7 @@ _INPUTS = {
     "feed": schemas.FEED,
     "fact": schemas.KPI_FACT,
 }
+_ROLES = ("log", "calendar", "fact")
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _VALUES = {
     "target": {"help": "the folder that holds the job's tables"},
@@ -207,7 +208,11 @@ _VALUES = {
     "load_id": {"help": "a name for this load, so that a retry adds nothing"},
     "run_id": {"help": "a name for this run, which saves reading the inputs to recognise a retry"},
     "milestones": {"type": _milestone, "nargs": "+", "metavar": "t1=ACTION:STATUS,STATUS", "help": "own definitions"},
-    **{f"{kind}_table": {"help": f"the {kind} table's name in the catalog"} for kind in ("log", "calendar", "fact")},
+    **{f"{role}_table": {"help": f"the {role} table's name in the catalog"} for role in _ROLES},
+    **{f"{role}_buckets": {"type": int, "help": f"the {role} table's number of buckets"} for role in _ROLES},
+    "in_buckets": {"action": "store_true", "help": "the log is a table in buckets by process, and need not move"},
+    "table": {"help": "the name of the table"},
+    "buckets": {"type": int, "help": "the new number of buckets; by default as many as suit the table's rows"},
     "now": {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DD[THH:MM]", "help": "the time to move on to"},
     "resume": {"action": "store_true", "help": "keep the snapshots that are already stored"},
     "arrivals": {"help": "the folder in which Parquet files of log rows arrive"},
@@ -224,6 +229,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for name, parameter in inspect.signature(command, eval_str=True).parameters.items():
         if name == "spark":
             options[name] = build_session()
+        elif name == "warehouse":
+            names = {key: options.pop(key) for role in _ROLES if (key := f"{role}_table") in options}
+            options[name] = Warehouse(build_session(), options.pop("target"), **names)
         elif name in _INPUTS and name in options and parameter.annotation is not str:
             options[name] = read_source(build_session(), options[name], _INPUTS[name])
     report = command(**options)
@@ -246,9 +254,11 @@ def _parser() -> argparse.ArgumentParser:
 def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     parser.set_defaults(command=command)
     signature = inspect.signature(command, eval_str=True)
-    for name, parameter in signature.parameters.items():
-        if name != "spark":
-            details = {"help": f"where to read the {name}"} if name in _INPUTS else _VALUES[name]
-            parser.add_argument(f"--{name.replace('_', '-')}", required=parameter.default is parameter.empty, **details)
+    required = {name: given.default is given.empty for name, given in signature.parameters.items() if name != "spark"}
+    if required.pop("warehouse", False):
+        required = {"target": True, **required, **{f"{role}_table": False for role in _ROLES}}
+    for name, is_required in required.items():
+        details = {"help": f"where to read the {name}"} if name in _INPUTS else _VALUES[name]
+        parser.add_argument(f"--{name.replace('_', '-')}", required=is_required, **details)
     if signature.return_annotation is DataFrame:
         parser.add_argument("--output", help="a new folder for the result, as Parquet")

@@ -21,14 +21,7 @@ from netclock.session import together
 from netclock.sources.folders import Folder
 from netclock.sources.inputs import read_parquet
 from netclock.sources.schemas import CALENDAR, EVENT_LOG, INT, KPI_FACT, TEXT, TIME, declare
-from netclock.sources.tables import (
-    ROWS_PER_BUCKET,
-    AppendTable,
-    BucketedTable,
-    SnapshotTable,
-    append_together,
-    is_bucketed_by,
-)
+from netclock.sources.tables import ROWS_PER_BUCKET, AppendTable, BucketedTable, SnapshotTable, append_together
 
 REJECTED_IDS = declare(process_id=TEXT, verdict=TEXT)
 CONFIGURED_KPIS = declare(process_id=TEXT, kpi_name=TEXT, span_start=TIME, span_end=TIME, net_minutes=INT)
@@ -46,15 +39,19 @@ class LoadTarget:
     @classmethod
     def open(cls, spark: SparkSession, path: str, expected_rows: int = 0, id_width: int | None = None) -> LoadTarget:
         """Open the tables, creating the fact table, distributed by process, if it is absent."""
-        check = "true" if id_width is None else f"length(process_id) <= {id_width}"
         return cls(
-            BucketedTable(spark, f"{path}/fact", KPI_FACT, ["process_id"], expected_rows, check),
+            BucketedTable(spark, f"{path}/fact", KPI_FACT, ["process_id"], expected_rows, id_check(id_width)),
             AppendTable(spark, f"{path}/quarantine", EVENT_LOG),
             AppendTable(spark, f"{path}/invalid_calendar", CALENDAR),
             AppendTable(spark, f"{path}/rejected_ids", REJECTED_IDS),
         )
 
 
+def id_check(id_width: int | None) -> str:
+    """The constraint of a fact table whose process ids have at most this many characters, or any number."""
+    return "true" if id_width is None else f"length(process_id) <= {id_width}"
+
+
 def load_kpi_fact(
     log: DataFrame,
     calendar: DataFrame,
@@ -66,26 +63,27 @@ def load_kpi_fact(
     load_id: str | None = None,
     milestones: Iterable[Milestone] = (),
     fact_table: str | None = None,
+    in_buckets: bool = False,
 ) -> LoadTarget:
     """Append one fact row per process, all or nothing, and set aside what could not be used.
 
-    Log rows without a process id are quarantined and invalid calendar rows are reported. Of a log that is stored
-    in buckets by process, only the processes too large for one task are shuffled.
+    Log rows without a process id are quarantined and invalid calendar rows are reported.
 
     :param id_width: the longest id allowed. Longer ids, and the null id, are listed as rejected. It
         becomes a constraint of the fact table if this load creates that.
     :param load_id: names the load so that a retry adds nothing. Without it, every run appends.
     :param milestones: the caller's own definitions for any of ``t0`` to ``t5``.
     :param fact_table: a name by which the fact table can be queried in the session's catalog.
+    :param in_buckets: whether the log is a table in buckets by process. Only the processes too large for one task are
+        then shuffled. It changes no result.
     """
     spark, kpis = log.sparkSession, standard_kpis(milestones)
     order = ["event_datetime", tie_break] if tie_break else ["event_datetime"]
     row_count = log.count()
-    clock, slices, in_buckets, tables = together(
+    clock, slices, tables = together(
         spark,
         lambda: WorkingClock(calendar),
         lambda: Slices.of(log, *order, row_count=row_count),
-        lambda: is_bucketed_by(log, "process_id"),
         lambda: LoadTarget.open(spark, target, _expected_processes(log, row_count, target), id_width),
     )
     if fact_table:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,24 @@ def distribute(
     return table
 
 
+def redistribute(table: BucketedTable, buckets: int) -> None:
+    """Give a table another number of buckets, with the same rows in the same loads.
+
+    It is copied load by load and changes over in one step. A stopped run leaves it as it was, and the next run
+    copies only the loads that are missing. The earlier files stay, for the queries that are still reading them.
+    """
+    if buckets == table.buckets:
+        return
+
+    def copy_load(load_id: str, successor: BucketedTable) -> None:
+        rows = table.read(load_id)
+        successor.append(Lanes.of(rows, table.keys).assign(rows), load_id)
+
+    with table.resizing(buckets) as successor:
+        while missing := [load_id for load_id in table.load_ids() if not successor.has(load_id)]:
+            together(table.spark, *[partial(copy_load, load_id, successor) for load_id in missing])
+
+
 def store_by_arrival(log: DataFrame, target: str, run_id: str | None = None) -> DataFrame:
     """Write the log with a folder per ``arrival_date``, of which a refresh searches only the new ones."""
     dated = log.withColumn("arrival_date", arrival_date()).hint("rebalance", "arrival_date")

@@ -1,19 +1,37 @@
-"""Log, calendar and fact table as named tables in buckets, so that loads measure each process where its events lie."""
+"""Log, calendar and fact table as named tables in buckets, so that loads measure each process where its events lie.
+
+A load has as many tasks as the log has buckets. ``describe`` tells when a table has outgrown them, and ``resize``
+gives it more.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from netclock.jobs.load import load_kpi_fact
-from netclock.jobs.upkeep import distribute
+from netclock.definitions import KPI_NAMES
+from netclock.functions.time import or_zero
+from netclock.jobs.load import id_check, load_kpi_fact
+from netclock.jobs.upkeep import distribute, redistribute
+from netclock.session import together
 from netclock.sources.folders import Folder
-from netclock.sources.schemas import CALENDAR, EVENT_LOG, KPI_FACT
-from netclock.sources.tables import BucketedTable
+from netclock.sources.inputs import SchemaError, one_row
+from netclock.sources.schemas import CALENDAR, EVENT_LOG, INT, KPI_FACT, LONG, TEXT, declare
+from netclock.sources.tables import BucketedTable, buckets_for
+
+TABLE_SIZES = declare(
+    table_role=TEXT, bucket_count=INT, row_count=LONG, key_count=LONG, kpi_minutes=LONG, advised_buckets=INT
+)
 
-_LAYOUTS = {"log": (EVENT_LOG, ["process_id"]), "calendar": (CALENDAR, ["day_id", "valid_range_start_id"])}
+_LAYOUTS = {
+    "log": (EVENT_LOG, ["process_id"]),
+    "calendar": (CALENDAR, ["day_id", "valid_range_start_id"]),
+    "fact": (KPI_FACT, ["process_id"]),
+}
 
 
 @dataclass(frozen=True)
@@ -26,6 +44,27 @@ class Warehouse:
     calendar_table: str = "working_calendar"
     fact_table: str = "process_kpis"
 
+    def create(self, log_buckets: int, calendar_buckets: int, fact_buckets: int, id_width: int | None = None) -> None:
+        """Create the tables empty. Without this, the first rows that each gets decide its buckets.
+
+        A table that exists is left as it is, and raises ``SchemaError`` if it is defined otherwise.
+
+        :param id_width: the longest process id that the fact table will take.
+        """
+
+        def create_table(role: str, buckets: int, check: str = "true") -> None:
+            table = BucketedTable(self.spark, f"{self.folder}/{role}", *_LAYOUTS[role], check=check, buckets=buckets)
+            if (table.buckets, table.check) != (buckets, check):
+                raise SchemaError(f"The {role} table exists with {table.buckets} buckets and the check {table.check}.")
+            table.register(self._names[role])
+
+        together(
+            self.spark,
+            lambda: create_table("log", log_buckets),
+            lambda: create_table("calendar", calendar_buckets),
+            lambda: create_table("fact", fact_buckets, id_check(id_width)),
+        )
+
     def store_log(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Append log rows, unchanged, each to the bucket of its process. A stored ``load_id`` is not added again."""
         distribute(rows, *_LAYOUTS["log"], f"{self.folder}/log", load_id).register(self.log_table)
@@ -36,12 +75,52 @@ class Warehouse:
 
     def load(self, run_date: date | None = None, **options) -> DataFrame:
         """Run ``load_kpi_fact`` on what is stored, and return the whole fact table as queried by its name."""
-        log, calendar = self._read("log", self.log_table), self._read("calendar", self.calendar_table)
-        load_kpi_fact(log, calendar, self.folder, run_date, fact_table=self.fact_table, **options)
+        log, calendar = (self._open(role).register(self._names[role]) for role in ("log", "calendar"))
+        load_kpi_fact(log, calendar, self.folder, run_date, fact_table=self.fact_table, in_buckets=True, **options)
         return self.spark.table(self.fact_table).select(*KPI_FACT.names)
 
-    def _read(self, kind: str, name: str) -> DataFrame:
-        folder = Folder(self.spark, self.folder) / kind
-        if not folder.exists():
-            raise FileNotFoundError(f"No {kind} has been stored in {folder.path} yet.")
-        return BucketedTable(self.spark, folder.path, *_LAYOUTS[kind]).register(name)
+    def resize(self, name: str, buckets: int | None = None) -> None:
+        """``redistribute`` the table of this name into more or fewer buckets, by default its ``advised_buckets``.
+
+        It keeps its name, columns, keys and constraints, and later appends go to the new buckets.
+        """
+        role = next((role for role, own in self._names.items() if own.lower() == name.lower()), None)
+        if role is None:
+            raise ValueError(f"{name} is none of the tables {', '.join(self._names.values())}.")
+        table = self._open(role)
+        table.register(name)
+        redistribute(table, self._sizes(role)[-1] if buckets is None else buckets)
+        table.register(name)
+
+    def describe(self) -> DataFrame:
+        """The ``TABLE_SIZES`` of each table that exists, as it is now. Only the fact table has ``kpi_minutes``."""
+        roles = [role for role in _LAYOUTS if self._exists(role)]
+        if not roles:
+            raise FileNotFoundError(f"{self.folder} holds no table yet.")
+        rows = [
+            one_row(self.spark, *[F.lit(value).cast(f.dataType).alias(f.name) for f, value in zip(TABLE_SIZES, sizes)])
+            for sizes in together(self.spark, *[partial(self._sizes, role) for role in roles])
+        ]
+        return reduce(DataFrame.union, rows)
+
+    @property
+    def _names(self) -> dict[str, str]:
+        return {"log": self.log_table, "calendar": self.calendar_table, "fact": self.fact_table}
+
+    def _exists(self, role: str) -> bool:
+        return Folder(self.spark, f"{self.folder}/{role}").exists()
+
+    def _open(self, role: str) -> BucketedTable:
+        if not self._exists(role):
+            raise FileNotFoundError(f"{self.folder} holds no {role} table yet.")
+        return BucketedTable(self.spark, f"{self.folder}/{role}", *_LAYOUTS[role])
+
+    def _sizes(self, role: str) -> tuple:
+        table, is_fact = self._open(role), role == "fact"
+        minutes = sum(or_zero(name).cast("long") for name in KPI_NAMES) if is_fact else F.lit(0)
+        # Read as plain files, a table with too few buckets is still counted by many tasks.
+        per_key = table.read().groupBy(*table.keys).agg(F.count("*").alias("rows"), F.sum(minutes).alias("minutes"))
+        rows, keys, minutes = per_key.agg(or_zero("sum(rows)"), F.count("*"), or_zero("sum(minutes)")).first()
+        # A load goes over the whole log, but adds to the fact table just one row per process.
+        advised = buckets_for(self.spark, keys if is_fact else rows)
+        return role, table.buckets, rows, keys, minutes if is_fact else None, advised

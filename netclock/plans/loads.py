@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,9 +66,7 @@ def kpi_warehouse_load(
     spark: SparkSession, data_dir: str, first_run: date = APPEND_DATES[0], second_run: date = RUN_DATE
 ) -> DataFrame:
     """A named fact table after two deliveries to a log in buckets, each followed by a load from that table."""
-    inputs, suffix = Inputs(spark, data_dir), uuid.uuid4().hex
-    names = [f"{table}_{suffix}" for table in ("process_tracking", "working_calendar", "process_kpis")]
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), *names)
+    inputs, warehouse = Inputs(spark, data_dir), _new_warehouse(spark)
     warehouse.store_calendar(inputs.calendar)
     warehouse.store_log(inserted_before(inputs.log, first_run))
     warehouse.load(first_run)
@@ -75,6 +74,30 @@ def kpi_warehouse_load(
     return warehouse.load(second_run)
 
 
+def resize_kpi_warehouse(
+    spark: SparkSession, data_dir: str, first_run: date = APPEND_DATES[0], second_run: date = RUN_DATE
+) -> DataFrame:
+    """The sizes of the three named tables as they are created empty, loaded, given more buckets and loaded again."""
+    inputs, warehouse, stages = Inputs(spark, data_dir), _new_warehouse(spark), []
+
+    def end_stage() -> None:
+        stages.append(warehouse.describe().select(F.lit(len(stages) + 1).alias("stage_no"), "*"))
+
+    warehouse.create(log_buckets=4, calendar_buckets=4, fact_buckets=4)
+    end_stage()
+    warehouse.store_calendar(inputs.calendar)
+    warehouse.store_log(inserted_before(inputs.log, first_run))
+    warehouse.load(first_run)
+    end_stage()
+    warehouse.resize(warehouse.log_table, 32)
+    warehouse.resize(warehouse.fact_table, 10)
+    end_stage()
+    warehouse.store_log(inserted_since(inputs.log, first_run))
+    warehouse.load(second_run)
+    end_stage()
+    return reduce(DataFrame.union, stages).drop("advised_buckets")
+
+
 def compact_fact_history(spark: SparkSession, data_dir: str, runs: Sequence[Sequence[date]] = FOLDED_RUNS) -> DataFrame:
     """The versions of each process's figures over several loads, with the dates on which each was valid."""
     inputs, target = Inputs(spark, data_dir), scratch_folder(spark, "load")
@@ -118,3 +141,9 @@ def configured_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPIs that the rule table defines, one row per process and KPI."""
     inputs = Inputs(spark, data_dir)
     return load_configured_kpis(inputs.log, inputs.calendar, inputs.rules, scratch_folder(spark, "configured"))
+
+
+def _new_warehouse(spark: SparkSession) -> Warehouse:
+    suffix = uuid.uuid4().hex
+    names = [f"{table}_{suffix}" for table in (Warehouse.log_table, Warehouse.calendar_table, Warehouse.fact_table)]
+    return Warehouse(spark, scratch_folder(spark, "warehouse"), *names)

@@ -43,6 +43,25 @@ KPI_FACT_STATUS_LISTS = f"with {kpis(times=_LENIENT_TIMES)} select *, {RUN_DATE}
 KPI_WAREHOUSE_LOAD = f"""{_load("insert_date is null or insert_date < '2024-01-01'", "2024-01-01")}
 union all {_load("true", "2024-02-01")}"""
 
+RESIZE_KPI_WAREHOUSE = f"""
+with stored as (
+    select 'log' as table_role, if(insert_date >= '2024-01-01', 4, 2) as since_stage, [process_id] as key, 0 as minutes
+    from process_tracking
+    union all
+    select 'calendar', 2, [day_id::varchar, valid_range_start_id::varchar], 0 from working_calendar
+    union all
+    select 'fact', if(insert_date > '2024-01-01', 4, 2), [process_id],
+           list_sum([kpi_t1_t0, kpi_t2_t0, kpi_t3_t0, kpi_t5_t4])
+    from ({KPI_WAREHOUSE_LOAD})
+)
+select stage_no, t.table_role, if(stage_no < 3, 4, resized) as bucket_count,
+       count(key) as row_count, count(distinct key) as key_count,
+       if(t.table_role = 'fact', coalesce(sum(minutes), 0), null)::bigint as kpi_minutes
+from (values (1), (2), (3), (4)) stages(stage_no)
+cross join (values ('log', 32), ('calendar', 4), ('fact', 10)) t(table_role, resized)
+left join stored s on s.table_role = t.table_role and since_stage <= stage_no
+group by stage_no, t.table_role, resized"""
+
 _FIGURES = "t0, t1, t2, t3, t4, t5, kpi_t1_t0, kpi_t2_t0, kpi_t3_t0, kpi_t5_t4"
 _MONTHLY_LOADS = " union all ".join(
     _load(f"insert_date is null or insert_date < '{day}'", day) for day in ("2023-12-01", "2024-01-01", "2024-02-01")

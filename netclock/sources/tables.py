@@ -7,10 +7,11 @@ table expects one writer at a time.
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import uuid
-from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, date, datetime
 from functools import partial
 from typing import NamedTuple
@@ -26,7 +27,7 @@ from netclock.sources.inputs import SchemaError, one_row, read_parquet, require_
 from netclock.sources.schemas import FLAG, LONG, extend
 
 ROWS_PER_BUCKET = 10_000_000
-_MAX_BUCKETS = 1 << 16
+MAX_BUCKETS = 1 << 16
 
 
 class _Definition(NamedTuple):
@@ -50,6 +51,10 @@ class AppendTable:
         """Whether this load is stored."""
         return self._load(load_id).exists()
 
+    def load_ids(self) -> list[str]:
+        """The names of the stored loads."""
+        return [name.removeprefix("load_id=") for name in self.folder.names()]
+
     def read(self, load_id: str | int | None = None) -> DataFrame:
         """The rows stored by now, or those of one load."""
         folder = self.folder if load_id is None else self._load(load_id)
@@ -86,13 +91,20 @@ def append_routed(rows: DataFrame, routes: Mapping[AppendTable, Column], load_id
     append_together({table: rows.where(fits).select(table.schema.names) for table, fits in routes.items()}, load_id)
 
 
+def buckets_for(spark: SparkSession, row_count: int) -> int:
+    """How many buckets keep the cluster busy, and each small enough for one task, when jobs go over so many rows."""
+    return min(max(2, spark.sparkContext.defaultParallelism, row_count // ROWS_PER_BUCKET), MAX_BUCKETS)
+
+
 class BucketedTable(AppendTable):
     """An append-only table in Spark buckets, so that joins and groupings on its keys need no shuffle.
 
-    Opening it creates it if absent, with enough buckets for ``expected_rows`` a load. Its columns, keys,
+    Opening it creates it if absent, with so many ``buckets`` or else enough for ``expected_rows``. Its columns, keys,
     buckets and SQL ``check`` are stored beside the data and bind every later session: a row that fails the
     check, or lacks a required value, fails its load. Rows appended with a ``lane`` from ``Lanes`` have a
     hot key's bucket written by several tasks.
+
+    Its rows lie in ``folder``. That is ``path`` until the table is resized, and then one under ``path/_resized``.
     """
 
     def __init__(
@@ -103,26 +115,43 @@ class BucketedTable(AppendTable):
         keys: Sequence[str],
         expected_rows: int = 0,
         check: str = "true",
+        buckets: int | None = None,
     ):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
-        wanted = max(2, spark.sparkContext.defaultParallelism, expected_rows // ROWS_PER_BUCKET)
-        declared = _Definition(schema.toDDL(), ", ".join(keys), min(wanted, _MAX_BUCKETS), check)
-        stored = self._define(declared)
-        if (stored.columns, stored.keys) != (declared.columns, declared.keys):
-            raise SchemaError(f"{path} was created as ({stored.columns}), distributed by {stored.keys}")
-        self.buckets, self.check = stored.buckets, stored.check
+        self._home, self.keys = Folder(spark, path), list(keys)
+        super().__init__(spark, self._layouts()[-1].path, schema)
+        self._define(buckets_for(spark, expected_rows) if buckets is None else _allowed(buckets), check)
+
+    @contextmanager
+    def resizing(self, buckets: int) -> Iterator[BucketedTable]:
+        """Yield a table like this one but for its buckets, which takes this one's place if nothing fails.
+
+        Until then this table is as it was. The new one keeps what a stopped attempt at the same size had stored.
+        """
+        successor = copy.copy(self)
+        successor.buckets = _allowed(buckets)
+        successor.folder = self._home / "_resized" / f"{len(self._layouts()):06d}-{buckets}"
+        yield successor
+        successor._define(buckets, self.check)
+        self.folder, self.buckets = successor.folder, buckets
 
     def register(self, name: str) -> DataFrame:
         """Make the rows stored by now a table of this name in the session's catalog, and return them from there.
 
         The catalog's table also has the column ``load_id``. A name that another table has raises ``SchemaError``.
         """
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {self._clauses()}")
-        details = dict(row[:2] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect())
-        if Folder(self.spark, details.get("Location", "/")).path != self.folder.path:
-            raise SchemaError(f"{name} is taken by a table other than {self.folder.path}")
-        self.spark.catalog.recoverPartitions(name)
+        location = self._location_of(name)
+        if location not in (None, *(layout.path for layout in self._layouts())):
+            raise SchemaError(f"{name} is taken by a table other than {self._home.path}")
+        if location == self.folder.path:
+            self.spark.catalog.recoverPartitions(name)
+        else:
+            # The entry gets its loads under another name, so that no query finds the table empty.
+            database, dot, _ = name.rpartition(".")
+            staged = f"{database}{dot}{_staging_name()}"
+            self.spark.sql(f"CREATE TABLE {staged} {self._clauses()}")
+            self.spark.catalog.recoverPartitions(staged)
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
         return self.spark.table(name).drop("load_id")
 
     def read_bucketed(self) -> DataFrame:
@@ -141,16 +170,32 @@ class BucketedTable(AppendTable):
             f" CLUSTERED BY ({', '.join(self.keys)}) INTO {self.buckets} BUCKETS LOCATION {quoted(self.folder.path)}"
         )
 
-    def _define(self, declared: _Definition) -> _Definition:
-        """The stored definition, which is ``declared`` if there was none."""
+    def _layouts(self) -> list[Folder]:
+        """The folders that have held the table, in order. That of a resizing counts once it has a definition."""
+        resized = self._home / "_resized"
+        return [self._home, *(resized / name for name in resized.names() if (resized / name / "_definition").exists())]
+
+    def _location_of(self, name: str) -> str | None:
+        """The folder of an external table; empty for a view or a table that owns its files; None for a free name."""
+        if not self.spark.catalog.tableExists(name):
+            return None
+        details = dict(row[:2] for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect())
+        return Folder(self.spark, details["Location"]).path if details.get("Type") == "EXTERNAL" else ""
+
+    def _define(self, buckets: int, check: str) -> None:
+        """Take on the stored definition, after storing this one if there is none."""
         folder = self.folder / "_definition"
+        stored = declared = _Definition(self.schema.toDDL(), ", ".join(self.keys), buckets, check)
         if folder.exists():
             columns = "columns string, keys string, buckets int, `check` string"
-            return _Definition(*self.spark.read.json(f"{folder.path}/*.json", columns).first())
-        values = [F.lit(value).alias(name) for name, value in declared._asdict().items()]
-        with folder.publishing() as staging:
-            one_row(self.spark, *values).write.json(staging)
-        return declared
+            stored = _Definition(*self.spark.read.json(f"{folder.path}/*.json", columns).first())
+        else:
+            values = [F.lit(value).alias(name) for name, value in declared._asdict().items()]
+            with folder.publishing() as staging:
+                one_row(self.spark, *values).write.json(staging)
+        if (stored.columns, stored.keys) != (declared.columns, declared.keys):
+            raise SchemaError(f"{self._home.path} was created as ({stored.columns}), distributed by {stored.keys}")
+        self.buckets, self.check = stored.buckets, stored.check
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         bucket = F.hash(*self.keys).cast("long")
@@ -166,7 +211,7 @@ class BucketedTable(AppendTable):
 
     def _write(self, rows: DataFrame, path: str) -> None:
         # Spark writes buckets only into a catalog table. This one is external, so its files outlive it.
-        name = f"netclock_staging_{uuid.uuid4().hex}"
+        name = _staging_name()
         rows.write.bucketBy(self.buckets, self.keys).sortBy(self.keys).saveAsTable(name, "parquet", path=path)
         self.spark.sql(f"DROP TABLE {name}")
 
@@ -203,6 +248,12 @@ class KeyedTable:
         changed = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1 and not _removed")
         return changed.select(*rows.columns).unionByName(rows.join(changes, self.keys, "left_anti"))
 
+    def written(self, version: int) -> DataFrame:
+        """Just the rows that a stored upsert added or replaced."""
+        first = next(name for name in self._names(version) if name.startswith(f"{version:018d}"))
+        rows = read_parquet(self.spark, f"{self.folder.path}/{first}", extend(self.schema, _removed=FLAG))
+        return rows.where("_removed is not true").drop("_removed")
+
     def upsert(self, rows: DataFrame, version: int | None = None, remove: DataFrame | None = None) -> None:
         """Remove the keys in ``remove``, then add or replace ``rows``. A version already reached is skipped."""
         if version is None:
@@ -256,14 +307,18 @@ class SnapshotTable:
         return read_parquet(self.spark, latest, self.schema)
 
 
-def is_bucketed_by(rows: DataFrame, key: str) -> bool:
-    """Whether the rows come from buckets in such a way that grouping them by ``key`` needs no shuffle."""
-    plan = rows.groupBy(key).count()._jdf.queryExecution().executedPlan().toString()
-    return "Bucketed: true" in plan and "Exchange hashpartitioning" not in plan
-
-
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows as a new Parquet folder, all or nothing, and return them as stored."""
     with Folder(rows.sparkSession, path).publishing() as staging:
         rows.write.partitionBy(*partition_by).parquet(staging)
     return read_parquet(rows.sparkSession, path, rows.schema)
+
+
+def _allowed(buckets: int) -> int:
+    if not 1 <= buckets <= MAX_BUCKETS:
+        raise ValueError(f"A table has between 1 and {MAX_BUCKETS} buckets, not {buckets}.")
+    return buckets
+
+
+def _staging_name() -> str:
+    return f"netclock_staging_{uuid.uuid4().hex}"

@@ -9,7 +9,7 @@ from netclock.jobs.load import LoadTarget
 from netclock.jobs.refresh import CurrentFact
 from netclock.plans import loads_sql, measures_sql
 from netclock.sources.schemas import EVENT_LOG
-from tests.building import event, history, write_table
+from tests.building import event, history, rows_of, write_table
 from tests.comparing import assert_matches_sql
 
 TABLES = {
@@ -49,6 +49,15 @@ def test_distribute_and_load_from_the_buckets_with_own_milestones(run, spark, aw
     assert spark.read.parquet(f"{tmp_path}/history/*").count() == spark.table("cli_kpis").count()
 
 
+def test_create_resize_and_describe_named_tables(run, spark, tmp_path):
+    tables = "--log-table sized_log --calendar-table sized_calendar --fact-table sized_kpis"
+    run(f"create-tables {tables} --log-buckets 2 --calendar-buckets 1 --fact-buckets 3")
+    run(f"resize-table {tables} --table sized_log --buckets 5")
+    run(f"describe-tables --output {tmp_path}/sizes")
+    sizes = rows_of(spark.read.parquet(f"{tmp_path}/sizes"), "table_role", "bucket_count", "row_count")
+    assert sizes == [("calendar", 1, 0), ("fact", 3, 0), ("log", 5, 0)] and spark.table("sized_log").isEmpty()
+
+
 def test_refresh_from_a_log_stored_by_arrival(run, spark, tmp_path):
     rows = [*history("p", "t0"), event("p", "01 11:00", "t1", inserted="03 08:00")]
     plain = write_table(tmp_path / "log.parquet", EVENT_LOG, rows)

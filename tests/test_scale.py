@@ -19,7 +19,6 @@ from netclock.plans import measures, reports, spans
 from netclock.plans.inputs import Inputs
 from netclock.session import BROADCAST_ROWS, SLICE_ROWS
 from netclock.sources.schemas import CALENDAR, EVENT_LOG
-from netclock.sources.tables import is_bucketed_by
 from tests.building import RUN_DATE, history, log_of, office_hours, rows_of, table
 
 
@@ -184,7 +183,6 @@ def test_of_a_log_in_buckets_only_the_hot_process_is_shuffled(session, tmp_path)
     rows = history("hot", "t0 B B N " * 1_000 + "t1") + [row for n in range(2_000) for row in history(f"{n}", "t0 t1")]
     log, clock = log_of(session, rows), WorkingClock(office_hours(session))
     stored = distribute(log, EVENT_LOG, ["process_id"], str(tmp_path)).read_bucketed()
-    assert is_bucketed_by(stored, "process_id") and not is_bucketed_by(log, "process_id")
     fact = kpi_fact(stored, clock, RUN_DATE, in_buckets=True)
     slice_count, events = sorted(shuffled_rows(fact))
     assert events == 4_001 and 1 < slice_count < 10
