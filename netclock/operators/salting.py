@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from netclock.functions.sql import identifier
 from netclock.operators.slices import key_hash, sample_per_slice
-from netclock.session import BROADCAST_ROWS, SLICE_ROWS, broadcast_limit, pin, setting
+from netclock.session import BROADCAST_ROWS, SLICE_ROWS, broadcast_limit, pin, setting, shuffle_partitions
 
 _FIELD_BYTES = 8
 _MOST_KEYS_PER_WORD = 32
@@ -72,13 +72,13 @@ class Lookup:
         self.row_count, size = self.table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
         self.is_small: bool = size <= broadcast_limit(table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join with ``rows`` on the left. Salting reads them more than once, so pin them if they are costly."""
+    def join(self, rows: DataFrame, how: str = "inner", lanes: Lanes | None = None) -> DataFrame:
+        """Join with ``rows`` on the left. Salting reads them twice more, unless their ``lanes`` are known."""
         if self.is_small:
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
         # Under neutral names, the caller's columns cannot clash with those that the join works with.
         neutral = [name if name in self.keys else f"_column_{at}" for at, name in enumerate(rows.columns)]
-        joined = self._shuffled_join(rows.toDF(*neutral), how)
+        joined = self._shuffled_join(rows.toDF(*neutral), how, lanes or Lanes.of(rows, self.keys))
         return joined.toDF(*rows.columns, *joined.columns[len(neutral) :])
 
     def matching(self, rows: DataFrame) -> DataFrame:
@@ -113,9 +113,8 @@ class Lookup:
         """
         return rows.join(*self._key_filter, "left_semi") if self._key_filter else rows
 
-    def _shuffled_join(self, rows: DataFrame, how: str) -> DataFrame:
+    def _shuffled_join(self, rows: DataFrame, how: str, lanes: Lanes) -> DataFrame:
         """Only possible matches are shuffled. Where the join keeps the other rows, they go around it."""
-        lanes = Lanes.of(rows, self.keys)
         salted = lanes.assign(self.possible_matches(rows))
         joined = join_null_safe(salted, lanes.spread(self.table), [*self.keys, "lane"], how).drop("lane")
         if how in ("inner", "left_semi") or not self._key_filter:
@@ -148,8 +147,7 @@ def join_bounded(rows: DataFrame, table: DataFrame, row_bound: int, on: str | Co
     """
     if is_broadcast(table, row_bound):
         return rows.join(F.broadcast(table), on, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = max(_FEWEST_SALTS, min(partitions, _MOST_SALTED_ROWS // row_bound))
+    salts = max(_FEWEST_SALTS, min(shuffle_partitions(rows.sparkSession), _MOST_SALTED_ROWS // row_bound))
     if isinstance(on, str):
         table, on = table.withColumnRenamed(on, "_table_key"), F.col(on) == F.col("_table_key")
     salted = rows.withColumn("_salt", F.pmod(_salt(rows), F.lit(salts)))

@@ -115,6 +115,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, wait for all of them, and return their results."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
