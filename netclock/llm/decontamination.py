@@ -1,34 +1,26 @@
 """Finding benchmark passages in documents, with one Aho-Corasick automaton and one scan of each text.
 
 Both sides are normalised alike: A-Z is lowered, and words are the runs of ASCII letters, digits and characters
-beyond ASCII. The automaton holds every window of consecutive words of every benchmark text.
+beyond ASCII. The automaton holds every window of consecutive words of every benchmark text, and is sent to each
+executor once.
 """
 
 from __future__ import annotations
 
-import math
-import string
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import cached_property
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
+from netclock.llm.automaton import STATE_BYTES, UNKNOWN_WORD, WordAutomaton
 from netclock.llm.batches import bounds_of, with_computed
-from netclock.llm.expressions import column, let, text_of, unused_name
-from netclock.operators.salting import Lookup
-from netclock.session import pin
+from netclock.llm.expressions import column, terms_of, text_of
+from netclock.llm.words import TERM_BYTES, split_terms
 
 _SLICE_BYTES = 4 << 20
-_SPACE = ord(" ")
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# The same words for UTF-8: each byte lowered, or a space if it separates words.
-_NORMALISED = bytes(byte if byte > 0x7F or chr(byte).isalnum() else _SPACE for byte in range(256)).lower()
 _RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -40,38 +32,32 @@ def find_contamination(
     text_col: str = "text",
     item_col: str = "item_id",
     item_text_cols: Sequence[str] = ("text",),
-    automaton_bytes: int = 4 << 20,
+    max_bytes: int = 1 << 30,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit`` (words inside an occurrence of a window), ``contaminated``, the sorted ``item_ids``
     that occur, and the runs of hit words as ``word_spans`` and as ``spans`` of code points in the original text.
 
     Each of ``item_text_cols``, such as a question and its answer, gives its own windows; a text of fewer words is
-    one window, and a null or wordless one none. An automaton takes some fifty times the memory of its windows, so
-    a benchmark with more than ``automaton_bytes`` of them is split, and the texts are scanned once for each part.
+    one window, and a null or wordless one none. Every Python worker holds the automaton, which takes up to 16 bytes
+    per word of each window. The benchmark is measured first, and raises ``ValueError`` if that could exceed
+    ``max_bytes``; the default admits some 250,000 items of 32 words.
 
-    A null text has no words. Every row is scanned whole and returned, whatever its id, repeats included. Items
-    without an id hit words but are not listed, and an empty benchmark hits nothing. Columns with the names of
-    the results are replaced.
+    A null text has no words. Every row is scanned whole and returned, whatever its id, repeats included, and no rows
+    give none. Items without an id hit words but are not listed, and an empty benchmark hits nothing. Columns with the
+    names of the results are replaced.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
-    windows = pin(_windows(benchmark, item_col, item_text_cols, window_words))
-    size = windows.agg(F.sum(F.octet_length("window"))).first()[0] or 1
-    part_count = math.ceil(size / automaton_bytes)
-    part_no = F.pmod(F.xxhash64("window", "item_id"), F.lit(part_count))
-    *earlier_parts, last_part = (windows.where(part_no == number) for number in range(part_count))
-    if not earlier_parts:
-        return _scan(docs, text_of(text_col), last_part)
-
-    digest, found = unused_name(docs, "_digest"), unused_name(docs, "_found")
-    digested = docs.withColumn(digest, F.sha2(text_of(text_col), 256))
-    hits = None
-    for part in earlier_parts:
-        scanned = _scan(digested, text_of(text_col), part).where("contaminated")
-        more = pin(scanned.select(digest, F.struct("word_spans", "item_ids").alias(found)).dropDuplicates([digest]))
-        hits = more if hits is None else hits.union(more)
-    earlier = Lookup(hits.groupBy(digest).agg(F.collect_list(found).alias(found)), [digest])
-    return _scan(earlier.join(digested, "left"), text_of(text_col), last_part, F.col(found)).drop(digest, found)
+    texts = F.explode(F.array(*map(text_of, item_text_cols))).alias("text")
+    items = benchmark.select(column(item_col).alias("item_id"), texts).distinct()
+    windows = F.greatest(F.size(terms_of(F.col("text"))) - window_words + 1, F.lit(1)).cast("long")
+    needed = items.agg(F.sum(windows * window_words * STATE_BYTES + F.octet_length("text"))).first()[0] or 0
+    if needed > max_bytes:
+        raise ValueError(f"The benchmark's automaton may take {needed} bytes. Raise max_bytes, or check it in parts.")
+    scanner = Scanner(items.toArrow(), window_words)
+    shared = docs.sparkSession.sparkContext.broadcast(scanner)
+    text = text_of(text_col)
+    return with_computed(docs, lambda texts: shared.value.scan(texts), scanner.fields, text, slice_bytes=_SLICE_BYTES)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
@@ -81,83 +67,57 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
 
 
 class Scanner:
-    """Scans texts for windows, given as ``window`` and ``item_id``. The automaton is built where it is first used."""
-
-    def __init__(self, windows: pa.Table):
-        self._windows = windows
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        items = defaultdict(set)
-        for window, item in zip(self._windows["window"].to_pylist(), self._windows["item_id"].to_pylist()):
-            items[window].add(item)
-        automaton = ahocorasick.Automaton()
-        for window, owners in items.items():
-            # One character per byte, with a space on either side so that only whole words match.
-            automaton.add_word(f" {window} ".encode().decode("latin-1"), (window.count(" ") + 1, owners - {None}))
-        automaton.make_automaton()
-        return automaton
-
-    def __call__(self, texts: pa.Array, earlier: pa.Array) -> dict:
-        results = map(self._scan, texts.cast(pa.binary()).to_pylist(), earlier.to_pylist())
-        return dict(zip(("n_words", "n_hit", "contaminated", "item_ids", "word_spans", "spans"), zip(*results)))
-
-    def _scan(self, text: bytes, earlier: list[dict] | None) -> tuple:
-        normalised = text.translate(_NORMALISED)
-        words = normalised.split()
-        spaced = b" ".join([b"", *words, b""])
-        matches = list(self._automaton.iter(spaced.decode("latin-1"))) if len(self._windows) else []
-        if not matches and not earlier:
-            return len(words), 0, False, [], [], []
-
-        spaces = np.flatnonzero(np.frombuffer(spaced, np.uint8) == _SPACE)
-        words_so_far = np.searchsorted(spaces, [last_byte for last_byte, _ in matches])
-        ranges = [(end - length, end) for end, (_, (length, _)) in zip(words_so_far.tolist(), matches)]
-        items = set().union(*(owners for _, (_, owners) in matches))
-        for found in earlier or ():
-            ranges += [(span["start"], span["end"]) for span in found["word_spans"]]
-            items.update(found["item_ids"])
-        runs = _merged(ranges)
-        n_hit = sum(end - start for start, end in runs)
-        return len(words), n_hit, True, sorted(items), runs, _in_code_points(runs, normalised)
-
-
-def _windows(benchmark: DataFrame, item_col: str, text_cols: Sequence[str], size: int) -> DataFrame:
-    def of_words(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - size, F.lit(0)))
-        return F.transform(starts, lambda at: F.concat_ws(" ", *[F.get(words, at + n) for n in range(size)]))
-
-    texts = F.explode(F.array(*map(text_of, text_cols))).alias("text")
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    return (
-        benchmark.select(column(item_col).alias("item_id"), texts)
-        .select("item_id", F.explode(let(F.regexp_extract_all(lowered, F.lit(_WORD), 0), of_words)).alias("window"))
-        .where("window != ''")
-        .distinct()
-    )
-
-
-def _scan(docs: DataFrame, text: Column, windows: DataFrame, earlier: Column | None = None) -> DataFrame:
-    items = pa.list_(to_arrow_type(windows.schema["item_id"].dataType))
-    counts = [("n_words", pa.int64()), ("n_hit", pa.int64()), ("contaminated", pa.bool_())]
-    fields = pa.schema([*counts, ("item_ids", items), ("word_spans", _RANGES), ("spans", _RANGES)])
-    earlier = F.lit(None).cast("boolean") if earlier is None else earlier
-    return with_computed(docs, Scanner(windows.toArrow()), fields, text, earlier, slice_bytes=_SLICE_BYTES)
-
-
-def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    runs = []
-    for start, end in sorted(ranges):
-        if runs and start <= runs[-1][1]:
-            runs[-1] = runs[-1][0], max(runs[-1][1], end)
-        else:
-            runs.append((start, end))
-    return runs
-
-
-def _in_code_points(runs: list[tuple[int, int]], normalised: bytes) -> list[tuple[int, int]]:
-    """Where runs of words lie in the text. Normalising left every byte in its place."""
-    data = np.frombuffer(normalised, np.uint8)
-    word_edges = np.flatnonzero(np.diff(data != _SPACE, prepend=False, append=False))
+    """Scans texts for the windows of items, which are given as ``item_id`` and ``text``."""
+
+    def __init__(self, items: pa.Table, window_words: int):
+        terms, bounds = split_terms(items["text"].combine_chunks())
+        words, sizes = terms.dictionary_encode(), np.diff(bounds)
+        lengths = np.minimum(sizes, window_words)
+        starts = np.flatnonzero(np.arange(len(words)) <= np.repeat(bounds[1:] - lengths, sizes))
+        rows = np.repeat(np.arange(len(items)), sizes)[starts]
+        self._vocabulary = words.dictionary
+        self._automaton = WordAutomaton(words.indices.to_numpy(), starts, lengths[rows])
+
+        self._item_ids = items["item_id"].drop_null().unique().sort()
+        owners = pc.index_in(items["item_id"], self._item_ids).fill_null(-1).to_numpy()[rows]
+        # Each window's final state and the number of its item, as one sorted key.
+        self._owners = np.unique((self._automaton.final_states.astype(np.int64) << 32 | owners)[owners >= 0])
+        counts = [("n_words", pa.int64()), ("n_hit", pa.int64()), ("contaminated", pa.bool_())]
+        found = [("item_ids", pa.list_(self._item_ids.type)), ("word_spans", _RANGES), ("spans", _RANGES)]
+        self.fields = pa.schema(counts + found)
+
+    def scan(self, texts: pa.Array) -> dict:
+        """The ``fields`` for texts without nulls."""
+        terms, bounds = split_terms(texts)
+        matches = self._automaton.find(pc.index_in(terms, self._vocabulary).fill_null(UNKNOWN_WORD).to_numpy())
+        matches = matches[:, np.argsort(matches[0])]
+        text_nos = np.searchsorted(bounds, matches[0], "right") - 1
+        in_one_text = matches[1] <= bounds[text_nos + 1]
+        hit_texts, firsts = np.unique(text_nos[in_one_text], return_index=True)
+
+        results = [(size, 0, False, [], [], []) for size in np.diff(bounds).tolist()]
+        for at, (starts, ends, states) in zip(hit_texts, np.hsplit(matches[:, in_one_text], firsts[1:])):
+            runs = _merged(starts - bounds[at], ends - bounds[at])
+            n_hit, spans = sum(end - start for start, end in runs), _in_code_points(runs, texts[at].as_buffer())
+            results[at] = results[at][0], n_hit, True, self._items_ending_in(states), runs, spans
+        return dict(zip(self.fields.names, zip(*results)))
+
+    def _items_ending_in(self, states: np.ndarray) -> list:
+        ranges = np.searchsorted(self._owners, (np.unique(states)[:, None] + [0, 1]) << 32)
+        owners = np.concatenate([self._owners[first:stop] for first, stop in ranges.tolist()]) & 0xFFFFFFFF
+        return self._item_ids.take(np.unique(owners)).to_pylist()
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+    """The runs that ranges cover, given in the order of their starts."""
+    reach = np.maximum.accumulate(ends)
+    is_apart = starts[1:] > reach[:-1]
+    return list(zip(starts[np.append(True, is_apart)].tolist(), reach[np.append(is_apart, True)].tolist()))
+
+
+def _in_code_points(runs: list[tuple[int, int]], text: pa.Buffer) -> list[tuple[int, int]]:
+    """Where runs of words lie in a text, given as UTF-8. Normalising leaves every byte in its place."""
+    data = np.frombuffer(text.to_pybytes().translate(TERM_BYTES), np.uint8)
+    word_edges = np.flatnonzero(np.diff(data != 0, prepend=False, append=False))
     points = bounds_of(data & 0xC0 != 0x80)[word_edges].tolist()
     return [(points[2 * start], points[2 * end - 1]) for start, end in runs]

@@ -7,6 +7,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from netclock.llm import plans
 from netclock.llm.decontamination import drop_contaminated, find_contamination
@@ -45,8 +46,8 @@ def test_the_plan_reports_every_overlap(spark, medium_dir):
     assert rows_of(plans.benchmark_overlap(spark, medium_dir)) == sorted(expected) and any(row[-1] for row in expected)
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 150])
-def test_overlapping_windows_and_odd_rows_in_one_automaton_or_several(spark, automaton_bytes):
+@pytest.mark.parametrize("window_words", [1, 4, 7])
+def test_overlapping_windows_and_odd_rows(spark, window_words):
     rng = random.Random(0)
 
     def babble(most: int) -> str:
@@ -55,9 +56,22 @@ def test_overlapping_windows_and_odd_rows_in_one_automaton_or_several(spark, aut
     items = [*enumerate(babble(8) for _ in range(12)), (3, "x🙂"), (3, "x🙂"), (None, "leading"), (20, None), (21, "?!")]
     texts = [*ODD_TEXTS, *(babble(40) for _ in range(150)), "a", babble(100_000)]
     docs = with_clutter(documents(spark, texts), "n_hit", "spans", "_found")
-    found = find_contamination(docs, benchmark(spark, items), 4, automaton_bytes=automaton_bytes)
+    found = find_contamination(docs, benchmark(spark, items), window_words)
     rows = rows_of(found, "doc_id", "n_words", "n_hit", "item_ids")
-    assert [row[1:] for row in rows] == plain_overlaps(texts, items, 4)
+    assert [row[1:] for row in rows] == plain_overlaps(texts, items, window_words)
+
+
+def test_twenty_thousand_items_take_one_scan_and_too_many_are_refused(spark):
+    rng, vocabulary = random.Random(0), prose(0, 5_000).split()
+    items = [(n, " ".join(rng.choices(vocabulary, k=32))) for n in range(20_000)]
+    texts = [f"{prose(n, 200)} {items[n * 400][1][n * 6 :]} {prose(n, 200)}" for n in range(50)]
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: rows_read.add(1) or text).asNondeterministic()
+    docs = documents(spark, texts).withColumn("text", counted("text"))
+    found = rows_of(find_contamination(docs, benchmark(spark, items)), "doc_id", "n_words", "n_hit", "item_ids")
+    assert [row[1:] for row in found] == plain_overlaps(texts, items) and rows_read.value == len(texts)
+    with pytest.raises(ValueError, match="Raise max_bytes"):
+        find_contamination(docs, benchmark(spark, items), max_bytes=64 << 20)
 
 
 def test_spans_point_into_the_original_text(spark):
