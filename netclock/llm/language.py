@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netclock.llm.batches import flat_bytes, ship_library, sums_between, text_slices, with_computed
@@ -115,32 +115,28 @@ class LanguageModel:
 
 
 def train_languages(
-    docs: DataFrame, order: int = 3, max_nodes: int = 500_000, text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, order: int = 3, sample_bytes: int = 32 << 20, text_col: str = "text", lang_col: str = "lang"
 ) -> LanguageModel:
-    """Count the byte n-grams of all whole texts that have a language, and build a context tree for each language.
+    """Build a context tree for each language from every byte n-gram of a sample of whole texts.
 
-    ``max_nodes`` bounds the model, which every executor holds. Beyond it, the n-grams that are rarest within their
-    language are pruned, and coded in shorter contexts. Rows with a null language or a null or empty text teach
-    nothing, repeated rows count again, other columns are ignored, and no rows give a model without languages.
+    The sample bounds the model, which every executor holds. Each language has an equal share of ``sample_bytes``, and
+    fills it with its texts in the order of their hashes; one with less text is learned from all of it.
+
+    Rows with a null language or a null or empty text teach nothing, copies of a text in one language count once,
+    other columns are ignored, and no rows give a model without languages.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must lie between 0 and {MAX_ORDER}.")
     ship_library(docs.sparkSession)
     labelled = docs.select(column(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
-    longest = pin(
-        labelled.where("lang is not null")
-        .mapInArrow(lambda batches: _count_grams(batches, order), "lang string, gram long, count long")
-        .groupBy("lang", "gram")
-        .agg(F.sum("count").alias("count"))
-    )
     nodes = (
-        longest.select("*", F.explode(F.sequence(F.lit(0), F.lit(order))).alias("depth"))
+        _sample(labelled.where("lang is not null and text != ''"), sample_bytes)
+        .mapInArrow(lambda batches: _count_grams(batches, order), "lang string, gram long, count long")
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(order))).alias("depth"))
         .groupBy("lang", "depth", F.expr(f"shiftright(gram, 8 * ({order} - depth)) as gram"))
         .agg(F.sum("count").alias("count"))
     )
-    sizes = Lookup(longest.groupBy("lang").agg(F.sum("count").alias("lang_bytes")), ["lang"])
-    shares = pin(sizes.join(nodes).withColumn("share", F.expr("count / lang_bytes")))
-    table, trees = _most_frequent(shares, max_nodes).select(*nodes.columns).toArrow(), {}
+    table, trees = nodes.toArrow(), {}
     for lang in sorted(table["lang"].unique().to_pylist()):
         own = table.filter(pc.field("lang") == lang)
         trees[lang] = ContextTree.of(*[own[name].to_numpy() for name in ("depth", "gram", "count")], order)
@@ -152,27 +148,26 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     ``score``, the language's probability if all were equally likely beforehand.
 
     A tie goes to the language whose name sorts first. A text that is null or has no letter, and any text if the
-    model has no languages, is ``und`` with score 0 and null bits. Every row is judged on its own, repeats included.
-    Columns with the names of the results are replaced.
+    model has no languages, is ``und`` with score 0 and null bits. Every row is judged on its own, repeats included,
+    and no rows give none. Columns with the names of the results are replaced.
     """
     fields = pa.schema([("lang_pred", pa.string()), ("score", pa.float64()), ("code_bits", pa.float64())])
     text = text_of(text_col)
     return with_computed(docs, model.predict, fields, text, text.rlike(r"\p{L}"), slice_bytes=_SLICE_BYTES)
 
 
-def _most_frequent(nodes: DataFrame, limit: int) -> DataFrame:
-    """The nodes with the greatest ``share``. A suffix is no rarer than its n-gram and wins ties, so they are a tree.
-
-    A histogram first rules out the rare ones, or every task would send its own best ``limit`` to be merged.
-    """
-    rarity = F.floor(-4 * F.log2("share"))
-    so_far = 0
-    for band, size in sorted(nodes.groupBy(rarity).count().collect()):
-        so_far += size
-        if so_far >= limit:
-            nodes = nodes.where(rarity <= band)
-            break
-    return nodes.orderBy(F.desc("share"), "depth", "lang", "gram").limit(limit)
+def _sample(labelled: DataFrame, sample_bytes: int) -> DataFrame:
+    """The distinct texts of each language, up to the band of hashes in which they reach its share of the bytes."""
+    hashed = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    # Bands narrow towards zero. Each adds about 4% to those before it, however small a part of the texts they are.
+    band = F.floor(16 * F.log2(hashed + 1.0))
+    texts = labelled.select("lang", hashed, band.alias("band"), F.octet_length("text").alias("bytes")).distinct()
+    bands = pin(texts.groupBy("lang", "band").agg(F.sum("bytes").alias("bytes")))
+    share = sample_bytes / max(1, bands.select("lang").distinct().count())
+    before = F.sum("bytes").over(Window.partitionBy("lang").orderBy("band")) - F.col("bytes")
+    last_bands = bands.withColumn("before", before).where(F.col("before") < share).groupBy("lang").max("band")
+    chosen = Lookup(last_bands.toDF("lang", "last_band"), ["lang"]).join(labelled).where(band <= F.col("last_band"))
+    return chosen.drop("last_band").distinct()
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
