@@ -1,7 +1,8 @@
 """Training examples from dialogues of any number of speakers, by rotating the perspective, in Spark's own functions.
 
 A dialogue is rendered once for each participant, who takes the assistant's part while all others become named
-users. Only that participant's words bear loss, so every message is learned exactly once.
+users. Only that participant's words bear loss, so every message is learned exactly once. A rendering is held as one
+row per message, with offsets from a running sum, so that no dialogue is too long for it.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netclock.llm.expressions import column, let, running, text_of, with_fields
+from netclock.llm.expressions import column, text_of
 from netclock.operators.salting import Lookup
-from netclock.session import pin
+from netclock.session import SLICE_ROWS, pin, setting, shuffle_partitions
 
 UNKNOWN_SPEAKER = "unknown"
 
-_ORDER = ("unnumbered", "turn", "speaker", "text")
+_ORDER = ("unnumbered", "turn", "author", "text")
+# Consecutive messages that one task renders. The dialogue's id is held in a struct, in which null equals null.
+_RANGE = ["dialogue", "range_no"]
 
 
 @dataclass(frozen=True)
@@ -40,90 +43,102 @@ def rotate_perspectives(
     template: Template = Template(),
     *,
     system_speakers: Sequence[str] = ("system",),
-    max_messages: int = 1024,
     id_col: str = "conv_id",
     turn_col: str = "turn",
     speaker_col: str = "role",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per dialogue and participant: ``conv_id``, ``part``, ``speaker``, ``n_messages``, the rendered
-    ``text``, and ``loss_spans``, the code points of that speaker's messages with their end markers.
-
-    ``system_speakers`` stay system messages in every perspective. A dialogue of more than ``max_messages`` is
-    rendered in consecutive parts, each for those who speak in it; no message is dropped or shortened.
+    """Each whole dialogue from the side of each participant, as one row per ``conv_id``, ``speaker`` and
+    ``message_no``: the message's ``role`` from that side, its rendered ``text``, and the ``start`` of that in the
+    whole rendering. The speaker's own words and end marker bear loss, from ``loss_start`` up to ``loss_end`` there.
+    Offsets are code points. ``system_speakers`` stay system messages in every perspective.
 
     Messages are ordered by turn, those without one last, and ties by speaker and text. A row repeated in all four
     columns is one message. A null text is empty. A message without a speaker is context from a user named
     ``unknown``, and rows without an id form one dialogue. A dialogue without participants, like an empty table,
     gives no rows. Other columns are ignored.
     """
-    if max_messages < 1:
-        raise ValueError("A part must hold at least one message.")
     rows = messages.select(
-        column(id_col).alias("conv_id"),
+        F.struct(column(id_col).alias("id")).alias("dialogue"),
+        F.lit(0).alias("range_no"),
         column(turn_col).isNull().alias("unnumbered"),
         column(turn_col).alias("turn"),
-        column(speaker_col).cast("string").alias("speaker"),
+        column(speaker_col).cast("string").alias("author"),
         text_of(text_col).alias("text"),
     )
-    dialogues = (
-        _in_parts(rows, max_messages)
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_set(F.struct(*_ORDER))).alias("messages"))
+    author, rendering = F.col("author"), _rendering(template, system_speakers)
+    authors = pin(rows.groupBy("dialogue", "author").count())
+    participants = authors.where(author.isNotNull() & ~author.isin(*system_speakers))
+    participants = participants.select("dialogue", author.alias("speaker"))
+    views = participants.selectExpr("*", "0 as range_no", "0L as messages_before", "0L as chars_before")
+
+    # Only a dialogue with too many rows for one task has more than one range.
+    sizes = authors.groupBy("dialogue").agg(F.expr("sum(count) * count(*) as size"))
+    large = Lookup(sizes.where(F.col("size") > setting(messages.sparkSession, SLICE_ROWS)).drop("size"), ["dialogue"])
+    if large.row_count:
+        ranges, range_views = _in_ranges(large.matching(rows), participants, F.length(rendering["segment"]))
+        rows, views = large.not_matching(rows).unionByName(ranges), large.not_matching(views).unionByName(range_views)
+
+    in_order = Window.partitionBy(*_RANGE, "speaker").orderBy(*_ORDER)
+    end = F.col("chars_before") + F.sum(F.length("segment")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    segments = rows.repartition(*_RANGE).distinct().join(views, _RANGE).withColumns(rendering)
+    return segments.withColumns({"place": F.row_number().over(in_order), "stop": end}).selectExpr(
+        "dialogue.id as conv_id",
+        "speaker",
+        "messages_before + place - 1 as message_no",
+        "role",
+        "stop - length(segment) as start",
+        "segment as text",
+        "if(role = 'assistant', stop - length(segment) + length(header), null) as loss_start",
+        "if(role = 'assistant', stop - 1, null) as loss_end",
     )
-    participants = F.filter(
-        F.array_distinct("messages.speaker"), lambda speaker: speaker.isNotNull() & ~speaker.isin(*system_speakers)
+
+
+def assemble_examples(segments: DataFrame, part_chars: int) -> DataFrame:
+    """Join the rows of ``rotate_perspectives`` into examples for a model with a limited context: ``conv_id``,
+    ``speaker``, ``part``, its ``text`` and the ``loss_spans`` in that.
+
+    Part n has the whole messages that start in the n-th ``part_chars`` code points of the rendering. Later parts
+    begin with the system messages of the first. Other columns are ignored, and no rows give none.
+    """
+    if part_chars < 1:
+        raise ValueError("A part must have room for at least one character.")
+    view, part = F.struct("conv_id", "speaker").alias("view"), F.expr(f"start div {part_chars} as part")
+    parted = segments.select(view, part, "role", "start", "text", "loss_start", "loss_end")
+    joined = F.concat_ws("", F.sort_array(F.collect_set(F.struct("start", "text")))["text"])
+    loss = F.when(F.isnotnull("loss_start"), F.struct("loss_start", "loss_end"))
+    parts = parted.groupBy("view", "part").agg(
+        F.min("start").alias("first"), joined.alias("text"), F.sort_array(F.collect_set(loss)).alias("losses")
     )
-    perspectives = dialogues.select("*", F.explode(participants).alias("speaker"))
-    return with_fields(perspectives, _rendered(template, system_speakers)).drop("messages")
-
-
-def _rendered(template: Template, system_speakers: Sequence[str]) -> Column:
-    def segment(message: Column) -> Column:
-        speaker, is_own = message["speaker"], message["speaker"].eqNullSafe(F.col("speaker"))
-        name = template.defused(F.regexp_replace(F.coalesce(speaker, F.lit(UNKNOWN_SPEAKER)), r"\s", "_"))
-        role = (
-            F.when(is_own, "assistant")
-            .when(speaker.isin(*system_speakers), "system")
-            .otherwise(F.concat(F.lit("user name="), name))
-        )
-        header = F.concat(F.lit(template.start), role, F.lit("\n"))
-        body = F.concat(template.defused(message["text"]), F.lit(template.end))
-        return F.struct(header.alias("header"), body.alias("body"), is_own.alias("is_own"))
-
-    def of_segments(segments: Column) -> Column:
-        texts = F.transform(segments, lambda part: F.concat(part["header"], part["body"], F.lit("\n")))
-        ends = running(F.transform(texts, lambda text: F.length(text)), lambda a, b: a + b)
-
-        def loss_span(part: Column, end: Column) -> Column:
-            start = end - 1 - F.length(part["body"])
-            return F.when(part["is_own"], F.struct(start.alias("start"), (end - 1).alias("end")))
-
-        return F.struct(
-            F.size(segments).alias("n_messages"),
-            F.concat_ws("", texts).alias("text"),
-            F.filter(F.zip_with(segments, ends, loss_span), lambda span: span.isNotNull()).alias("loss_spans"),
-        )
-
-    return let(F.transform("messages", segment), of_segments)
-
-
-def _in_parts(rows: DataFrame, max_messages: int) -> DataFrame:
-    """Add ``part``. Only the messages of dialogues that need several are numbered."""
-    whole = F.lit(0).cast("long")
-    long_ones = Lookup(rows.groupBy("conv_id").count().where(F.col("count") > max_messages).drop("count"), ["conv_id"])
-    if not long_ones.row_count:
-        return rows.withColumn("part", whole)
-    numbered = _numbered(long_ones.matching(rows).distinct())
-    parted = numbered.select(*rows.columns, F.expr(f"message_no div {max_messages}").alias("part"))
-    return long_ones.not_matching(rows).withColumn("part", whole).unionByName(parted)
-
-
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Add ``message_no``, from 0 in each dialogue. A dialogue is spread over ranges that are numbered in parallel."""
-    ranged = pin(rows.repartitionByRange("conv_id", *_ORDER).withColumn("range_no", F.spark_partition_id()))
-    keys = ["conv_id", "range_no"]
-    before = F.sum("count").over(Window.partitionBy("conv_id").orderBy("range_no")) - F.col("count")
-    offsets = Lookup(ranged.groupBy(*keys).count().select(*keys, before.alias("before")), keys)
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*_ORDER))
-    return offsets.join(ranged).withColumn("message_no", F.col("before") + place - 1)
+    prompts = parted.where("part = 0 and role = 'system'").groupBy("view").agg(joined.alias("prompt"))
+    prompt = F.expr("if(part > 0, coalesce(prompt, ''), '')")
+
+    def in_part(span: Column) -> Column:
+        bounds = {side: span[f"loss_{side}"] - F.col("first") + F.length(prompt) for side in ("start", "end")}
+        return F.struct(*[bound.alias(side) for side, bound in bounds.items()])
+
+    text, spans = F.concat(prompt, "text").alias("text"), F.transform("losses", in_part).alias("loss_spans")
+    return parts.join(prompts, "view", "left").select("view.*", "part", text, spans)
+
+
+def _rendering(template: Template, system_speakers: Sequence[str]) -> dict[str, Column]:
+    """The ``role``, ``header`` and whole ``segment`` of an author's message from the side of a speaker."""
+    author = F.col("author")
+    role = F.when(author == F.col("speaker"), "assistant").when(author.isin(*system_speakers), "system")
+    name = template.defused(F.regexp_replace(F.coalesce(author, F.lit(UNKNOWN_SPEAKER)), r"\s", "_"))
+    header = F.concat(F.lit(template.start), role.otherwise(F.concat(F.lit("user name="), name)), F.lit("\n"))
+    segment = F.concat(header, template.defused(F.col("text")), F.lit(f"{template.end}\n"))
+    return {"role": role.otherwise("user"), "header": header, "segment": segment}
+
+
+def _in_ranges(rows: DataFrame, participants: DataFrame, chars: Column) -> tuple[DataFrame, DataFrame]:
+    """The messages spread over ranges, and for each range and participant what precedes it in that one's rendering."""
+    ordered = rows.distinct().repartitionByRange(shuffle_partitions(rows.sparkSession), "dialogue", *_ORDER)
+    # Pinned, the ranges cannot change when a lost task is run again.
+    ranges = pin(ordered.withColumn("range_no", F.spark_partition_id()))
+    views = ranges.select(*_RANGE).distinct().join(participants, "dialogue")
+    sizes = ranges.join(views, _RANGE).groupBy(*_RANGE, "speaker")
+    sizes = sizes.agg(F.count("*").alias("messages"), F.sum(chars).alias("chars"))
+    so_far = Window.partitionBy("dialogue", "speaker").orderBy("range_no")
+    before = [(F.sum(name).over(so_far) - F.col(name)).alias(f"{name}_before") for name in ("messages", "chars")]
+    return ranges, sizes.select(*_RANGE, "speaker", *before)

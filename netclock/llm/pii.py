@@ -10,32 +10,32 @@ knows, and that format and the other places where the number stands can become p
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import count, islice
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netclock.llm.expressions import code_points, column, cut, let, text_of, unused_name, with_fields
+from netclock.llm.expressions import code_points, column, cut, let, other_columns, text_of, with_fields
 from netclock.llm.spans import blank_spans, find_matches, replace_spans
-from netclock.operators.salting import Lookup
+from netclock.operators.salting import Lanes, Lookup
 from netclock.session import pin
 
-MIN_IDENTIFIER_LENGTH = 6
 SECRET = "secret"
 
 _CONTEXT_LENGTH = 48
-# Every format and every identifier has one of these characters.
+# Every format has one of these characters, and a plain word has none.
 _TELLTALE = "[0-9@_]"
 # A space between groups of digits. Twelve digits in a row are a number of their own.
 _GROUP_SPACE = r"(?<=[0-9])(?<![0-9]{12})\)? \(?(?=[0-9])(?![0-9]{12})"
-# Letters and digits with a telltale near the start, in parts joined by punctuation or by such a space.
-_IDENTIFIER = (
-    rf"(?<![\p{{L}}\p{{N}}@_])(?=[\p{{L}}.+/-]{{0,64}}+{_TELLTALE})(?:\+(?=[0-9]))?[\p{{L}}\p{{N}}@_]++"
-    rf"(?:(?:[.+/-]|{_GROUP_SPACE})[\p{{L}}\p{{N}}@_]++)*+"
-)
+# Letters and digits, in parts joined by punctuation or by such a space.
+_PART = r"[\p{L}\p{N}@_]"
+_TOKEN = rf"(?:\+(?=[0-9]))?{_PART}++(?:(?:[.+/-]|{_GROUP_SPACE}){_PART}++)*+"
+_TOKEN_START = rf"(?<!{_PART})(?<!{_PART}[.+/-])"
+_TELLTALE_AHEAD = rf"(?=\+?(?:\p{{L}}++[.+/-]?)*+{_TELLTALE})"
 # The published formats of AWS key ids, of GitHub, Slack and Stripe tokens, and of JSON web tokens.
 _KEY_FORMATS = (
     r"(?:AKIA|ASIA)[0-9A-Z]{16}",
@@ -95,47 +95,71 @@ KINDS = (*(form.kind for form in FORMATS), SECRET)
 class Bootstrap:
     """A pattern is trusted for a kind once ``min_support`` of its distinct instances are known to be of that kind
     and their confidences, divided by the number of all its instances plus ``doubt``, reach ``min_confidence``.
-    Patterns and instances are scored in turn ``iterations`` times, or until nothing changes."""
+    Patterns and instances are scored in turn until no new instance is found, or at most ``iterations`` times.
+
+    Identifiers are letters and digits, in parts joined by ``.+/-`` or by a space between digits. They have at least
+    ``min_length`` characters and, unless ``plain_words`` count too, a digit, ``@`` or ``_``.
+    """
 
     min_confidence: float = 0.6
     min_support: int = 5
     doubt: float = 2.0
-    iterations: int = 3
-
-
-def find_mentions(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Every valid format of each distinct text, and every identifier between those: the text's ``digest``,
-    ``start``, ``end``, the format's ``kind`` or null, the lower-case ``instance``, its ``patterns``, and whether it
-    unmistakably ``is_key``."""
+    iterations: int | None = None
+    min_length: int = 6
+    plain_words: bool = False
+
+    def admitting(self, seeds: DataFrame) -> Bootstrap:
+        """These options, with the limits on identifiers eased until every seed's ``value`` is one.
+
+        Raises ``ValueError`` for a value that no text could be found to hold, such as one of several words.
+        """
+        value = F.col("value")
+        unformatted = seeds.dropna(subset="kind").where((value != "") & ~_has_format(value, is_valid=True))
+        lacks = [F.max(~value.rlike(pattern)) for pattern in (rf"\A{_TOKEN}\z", _TELLTALE)]
+        shortest, any_stray, any_plain = unformatted.agg(F.min(F.length(value)), *lacks).first()
+        if any_stray:
+            raise ValueError("Every seed must have a known format, or be letters and digits joined by . + / or -")
+        shortest = min(self.min_length, shortest or self.min_length)
+        return replace(self, min_length=shortest, plain_words=self.plain_words or bool(any_plain))
+
+    @property
+    def identifier(self) -> str:
+        """The regular expression for identifiers of any length."""
+        return _TOKEN_START + ("" if self.plain_words else _TELLTALE_AHEAD) + _TOKEN
+
+
+def mentions_in(text: Column, options: Bootstrap = Bootstrap()) -> Column:
+    """An array of every valid format in a text, and every identifier between those: ``start``, ``end``, the format's
+    ``kind`` or null, the lower-case ``instance``, its ``patterns``, and whether it unmistakably ``is_key``."""
 
     def identifiers(rest: Column) -> Column:
-        matches = find_matches(rest, _IDENTIFIER)
-        return _as_spans(F.filter(matches, lambda match: F.length(match["value"]) >= MIN_IDENTIFIER_LENGTH), None)
+        matches = find_matches(rest, options.identifier)
+        return _as_spans(F.filter(matches, lambda match: F.length(match["value"]) >= options.min_length), None)
 
     def of_text(text: Column) -> Column:
         spans = let(_format_spans(text), lambda valid: F.concat(valid, let(blank_spans(text, valid), identifiers)))
         return let(code_points(text), lambda points: F.transform(spans, lambda span: _in_context(span, points)))
 
-    texts = docs.select(text_of(text_col).alias("text")).where(F.col("text").rlike(_TELLTALE))
-    described = F.struct(F.sha2("text", 256).alias("digest"), let(F.col("text"), of_text).alias("mentions"))
-    return with_fields(texts, described).select("digest", F.inline("mentions")).distinct()
+    return let(text, of_text)
 
 
 def score_instances(mentions: DataFrame, seeds: DataFrame | None = None, options: Bootstrap = Bootstrap()) -> DataFrame:
-    """``instance``, ``kind`` and ``confidence`` of the seeds and of all that trusted patterns lead to.
+    """``instance``, ``kind``, ``confidence`` and ``source`` of every ``seed`` and of all that a ``pattern`` leads to.
 
-    ``mentions`` are read several times. ``seeds`` adds known identifiers of any kinds, as ``kind`` and ``value``.
-    Of two equally likely kinds, that whose name sorts last is taken.
+    ``mentions``, the rows of ``mentions_in``, are read twice. ``seeds`` adds known identifiers of any kinds, as
+    ``kind`` and ``value``. An instance keeps the confidence with which it was found, so that it cannot vouch for
+    itself. Of two equally likely kinds, that whose name sorts last is taken.
     """
     certain = mentions.select("instance", F.coalesce("kind", F.when(F.col("is_key"), SECRET)).alias("kind"))
     if seeds is not None:
         certain = certain.union(seeds.select(F.lower("value"), "kind"))
-    known = pin(_most_likely(certain.dropna().withColumn("confidence", F.lit(1.0)), "instance"))
+    certain = _most_likely(certain.dropna().withColumn("confidence", F.lit(1.0)), "instance")
+    known = pin(certain.withColumn("source", F.lit("seed")))
 
     edges = pin(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("size")).where(F.col("size") > options.min_support)
     edges = pin(Lookup(sizes, ["pattern"]).join(edges))
-    for _ in range(options.iterations):
+    for _ in islice(count(), options.iterations):
         confidence = F.round(F.sum("confidence") / (F.max("size") + options.doubt), 9)
         trusted = (
             Lookup(known, ["instance"], stored=True)
@@ -144,40 +168,56 @@ def score_instances(mentions: DataFrame, seeds: DataFrame | None = None, options
             .agg(confidence.alias("confidence"), F.count("*").alias("support"))
             .where((F.col("confidence") >= options.min_confidence) & (F.col("support") >= options.min_support))
         )
-        patterns = Lookup(_most_likely(trusted, "pattern"), ["pattern"])
-        if not patterns.row_count:
-            break
-        before, known = known, pin(_most_likely(known.union(patterns.join(edges).select(*known.columns)), "instance"))
-        if known.exceptAll(before).isEmpty():
+        reached = _most_likely(Lookup(_most_likely(trusted, "pattern"), ["pattern"]).join(edges), "instance")
+        found = pin(reached.join(known, "instance", "left_anti").withColumn("source", F.lit("pattern")))
+        if not found.count():
             break
+        known = known.union(found)
     return known
 
 
 def find_personal_data(
-    docs: DataFrame, seeds: DataFrame | None = None, options: Bootstrap = Bootstrap(), text_col: str = "text"
+    docs: DataFrame,
+    seeds: DataFrame | None = None,
+    options: Bootstrap = Bootstrap(),
+    text_col: str = "text",
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Add ``spans``, an array of ``start``, ``end``, ``kind``, ``learned`` and ``confidence`` in the order of the text.
+    """The columns to ``keep``, by default all, and ``spans``: an array of ``start``, ``end``, ``kind``, ``source``
+    and ``confidence`` in the order of the text.
 
-    Spans that are not ``learned`` are the valid ones among each format's leftmost matches; those of different kinds
-    may overlap. Learned spans are all other mentions of the instances that ``score_instances`` finds in the corpus,
-    access keys among them as the kind ``secret``. They overlap no other span.
+    Spans of the source ``format`` are the valid ones among each format's leftmost matches; those of different kinds
+    may overlap. The others are all further mentions of the instances that ``score_instances`` finds in the corpus,
+    access keys among them as seeds of the kind ``secret``. They overlap no other span.
+
+    The corpus is read twice: for the rows that may hold an identifier, which are pinned, and for all others.
 
     A null or empty text has no spans, and long texts are searched whole. Ids play no part. Copies of a text get the
     same spans and lend a pattern no more support than one. No rows give none. A column ``spans`` is replaced.
     """
-    mentions = pin(find_mentions(docs, text_col))
+    options = options if seeds is None else options.admitting(seeds)
+    kept = other_columns(docs if keep is None else docs.select(*map(column, keep)), ["spans"])
+    rows, text = docs.select(F.struct(*kept).alias("row"), text_of(text_col).alias("text")), F.col("text")
+    is_suspect = let(text, lambda text: _may_have_mentions(text, options))
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    suspects = pin(rows.where(is_suspect).select("row", row_no, mentions_in(text, options).alias("mentions")))
+
+    mentions = suspects.select("row_no", F.inline("mentions"))
     instances = Lookup(score_instances(mentions, seeds, options), ["instance"], stored=True)
-    digest, learned = unused_name(docs, "_digest"), unused_name(docs, "_learned")
-    span = F.struct("start", "end", "kind", F.lit(True).alias("learned"), "confidence")
     discoveries = (
-        instances.join(mentions.where("kind is null").select("digest", "start", "end", "instance"))
-        .groupBy(F.col("digest").alias(digest))
-        .agg(F.collect_list(span).alias(learned))
+        instances.join(pin(mentions.where("kind is null").select("row_no", "start", "end", "instance")))
+        .groupBy("row_no")
+        .agg(F.collect_list(F.struct("start", "end", "kind", "source", "confidence")).alias("further"))
+    )
+    by_format = F.expr(
+        "transform(filter(mentions, m -> m.kind is not null),"
+        " m -> struct(m.start, m.end, m.kind, 'format' as source, 1D as confidence))"
     )
-    text = text_of(text_col)
-    joined = Lookup(discoveries, [digest]).join(docs.withColumn(digest, F.sha2(text, 256)), "left")
-    spans = F.sort_array(F.concat(let(text, _format_spans), F.coalesce(learned, F.array())))
-    return with_fields(joined, F.struct(spans.alias("spans"))).drop(digest, learned)
+    spans = F.sort_array(F.concat(by_format, F.coalesce("further", F.array()))).alias("spans")
+    # Row numbers are distinct, so none needs lanes.
+    joined = Lookup(discoveries, ["row_no"]).join(suspects, "left", Lanes(("row_no",), 0))
+    searched = with_fields(joined, F.struct(spans)).select("row.*", "spans")
+    return searched.union(rows.where(~is_suspect).select("row.*", F.array()))
 
 
 def redact_personal_data(
@@ -188,13 +228,29 @@ def redact_personal_data(
     Overlapping spans are replaced together. A text without spans, null included, stays as it is.
     """
     rows = docs.select(F.struct("*").alias("row"), column(text_col).alias("text"))
+    found = find_personal_data(rows, seeds, options, keep=["row"]).withColumn("text", F.col("row")[text_col])
     redacted = let(
         text_of("text"),
         lambda text: replace_spans(text, F.col("spans"), lambda span: F.format_string("[%s]", F.upper(span["kind"]))),
     )
     text = F.when(F.size("spans") > 0, redacted).otherwise(F.col("text"))
-    found = find_personal_data(rows, seeds, options)
-    return found.select(*[(text if name == text_col else F.col("row")[name]).alias(name) for name in docs.columns])
+    # Spark decides which column the name means, in whatever case that is spelt.
+    unchanged = docs.drop(column(text_col)).columns
+    return found.select(*[(F.col("row")[name] if name in unchanged else text).alias(name) for name in docs.columns])
+
+
+def _may_have_mentions(text: Column, options: Bootstrap) -> Column:
+    """A test that is cheaper than ``mentions_in``, and that no text with a mention fails."""
+    tokens = F.regexp_extract_all(text, F.lit(options.identifier), 0)
+    hints = [text.rlike(form.hint) for form in FORMATS]
+    has_any = reduce(or_, [*hints, F.exists(tokens, lambda token: F.length(token) >= options.min_length)])
+    return has_any if options.plain_words else text.rlike(_TELLTALE) & has_any
+
+
+def _has_format(value: Column, is_valid: bool) -> Column:
+    """Whether a whole value looks like some format, and passes its test or else fails it."""
+    alike = [value.rlike(rf"\A(?:{form.pattern})\z") & (form.is_valid(value) == is_valid) for form in FORMATS]
+    return reduce(or_, alike)
 
 
 def _format_spans(text: Column) -> Column:
@@ -206,8 +262,8 @@ def _format_spans(text: Column) -> Column:
 
 
 def _as_spans(matches: Column, kind: str | None) -> Column:
-    rest = [F.lit(kind).cast("string").alias("kind"), F.lit(False).alias("learned"), F.lit(1.0).alias("confidence")]
-    return F.transform(matches, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), *rest))
+    of_kind = F.lit(kind).cast("string").alias("kind")
+    return F.transform(matches, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), of_kind))
 
 
 def _in_context(span: Column, points: Column) -> Column:
@@ -243,8 +299,8 @@ def _in_context(span: Column, points: Column) -> Column:
 
 def _spelling(value: Column) -> Column:
     """A pattern such as ``=emp-0000``. A value that fails a format's test has none: its looks prove nothing."""
-    fails = reduce(or_, [value.rlike(rf"\A(?:{form.pattern})\z") & ~form.is_valid(value) for form in FORMATS])
-    return F.when(~fails, F.concat(F.lit("="), F.regexp_replace(F.lower(value), "[0-9]", "0")))
+    spelling = F.concat(F.lit("="), F.regexp_replace(F.lower(value), "[0-9]", "0"))
+    return F.when(~_has_format(value, is_valid=False), spelling)
 
 
 def _is_key(value: Column, lead: Column) -> Column:

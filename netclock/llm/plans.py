@@ -53,21 +53,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data as ``kind:start:end``, with counts and a digest of those of a format."""
-    by_format = F.filter("spans", lambda span: ~span["learned"])
-    return find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    by_format, seeded, learned = (_having(F.col("spans"), "source", source) for source in ("format", "seed", "pattern"))
+    return find_personal_data(_table(spark, data_dir, "documents"), keep=["doc_id"]).select(
         "doc_id",
-        *[F.size(_of_kind(by_format, form.kind)).cast("long").alias(f"n_{form.kind}") for form in FORMATS],
+        *[F.size(_having(by_format, "kind", form.kind)).cast("long").alias(f"n_{form.kind}") for form in FORMATS],
         F.sha2(_listed(by_format), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"),
-        (F.size("spans") - F.size(by_format)).cast("long").alias("n_learned"),
+        F.size(seeded).cast("long").alias("n_seeded"),
+        F.size(learned).cast("long").alias("n_learned"),
     )
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each conversation from the side of each participant, with the spans that bear loss as ``start:end``."""
-    spans = F.transform("loss_spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
-    rendered = rotate_perspectives(_table(spark, data_dir, "conversations"))
-    return rendered.withColumn("loss_spans", F.concat_ws(",", spans))
+    """Each conversation from the side of each participant, message by message, with the spans that bear loss."""
+    return rotate_perspectives(_table(spark, data_dir, "conversations"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -128,11 +127,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _of_kind(spans: Column, kind: str) -> Column:
-    return F.filter(spans, lambda span: span["kind"] == kind)
+def _having(spans: Column, field: str, value: str) -> Column:
+    return F.filter(spans, lambda span: span[field] == value)
 
 
 def _listed(spans: Column) -> Column:
-    by_kind = F.concat(*[_of_kind(spans, kind) for kind in KINDS])
+    by_kind = F.concat(*[_having(spans, "kind", kind) for kind in KINDS])
     labels = F.transform(by_kind, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
     return F.concat_ws(",", labels)

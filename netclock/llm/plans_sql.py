@@ -58,17 +58,17 @@ numbered as (
     select *, row_number() over (partition by conv_id order by turn nulls last, role nulls first, text) - 1 as place
     from messages
 ),
-parted as (select *, place // 1024 as part from numbered),
 segments as (
-    select m.*, speaker, regexp_replace(text, '<(\|im_(start|end)\|>)', '< \1', 'g') || '<|im_end|>' as body,
-           case when role = speaker then 'assistant' when role = 'system' then 'system'
-                else 'user name=' || regexp_replace(coalesce(role, 'unknown'), '\s', '_', 'g') end as header,
-           '<|im_start|>' || header || chr(10) || body || chr(10) as segment
-    from parted m join (select distinct conv_id, part, role as speaker from parted where role != 'system') s
-        on m.conv_id is not distinct from s.conv_id and m.part = s.part
+    select m.conv_id, speaker, place as message_no,
+           case when m.role = speaker then 'assistant' when m.role = 'system' then 'system' else 'user' end as part,
+           if(part = 'user', ' name=' || regexp_replace(coalesce(m.role, 'unknown'), '\s', '_', 'g'), '') as name,
+           regexp_replace(text, '<(\|im_(start|end)\|>)', '< \1', 'g') || '<|im_end|>' as body,
+           '<|im_start|>' || part || name || chr(10) || body || chr(10) as segment
+    from numbered m join (select distinct conv_id, role as speaker from numbered where role != 'system') s
+        on m.conv_id is not distinct from s.conv_id
 )
-select conv_id, part, speaker, count(*)::int as n_messages, string_agg(segment, '' order by place) as text,
-       string_agg((stop - length(body)) || ':' || stop, ',' order by place) filter (role = speaker) as loss_spans
-from (select *, sum(length(segment)) over (partition by conv_id, part, speaker order by place) - 1 as stop
-      from segments)
-group by conv_id, part, speaker"""
+select conv_id, speaker, message_no, part as role, stop - length(segment) as start, segment as text,
+       if(part = 'assistant', stop - 1 - length(body), null) as loss_start,
+       if(part = 'assistant', stop - 1, null) as loss_end
+from (select *, (sum(length(segment)) over (partition by conv_id, speaker order by message_no))::bigint as stop
+      from segments)"""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
+from itertools import accumulate
 
 from netclock.llm import plans
-from netclock.llm.chat import Template, rotate_perspectives
+from netclock.llm.chat import Template, assemble_examples, rotate_perspectives
 from netclock.sources.schemas import LONG, TEXT, declare
 from tests.building import rows_of, table
 from tests.llm.texts import stored_rows, with_clutter
@@ -17,11 +19,30 @@ def messages(spark, rows):
     return table(spark, declare(conv_id=LONG, turn=LONG, role=TEXT, text=TEXT), rows)
 
 
-def views(rendered) -> dict:
-    return {
-        (row.conv_id, row.part, row.speaker): (row.text, [row.text[start:end] for start, end in row.loss_spans])
-        for row in rendered.collect()
-    }
+def views(segments) -> dict:
+    """Each whole rendering and the parts of it that bear loss."""
+    found = defaultdict(list)
+    for row in sorted(segments.collect(), key=lambda row: row.message_no):
+        found[row.conv_id, row.speaker].append(row)
+    for view, rows in found.items():
+        starts, text = accumulate((len(row.text) for row in rows[:-1]), initial=0), "".join(row.text for row in rows)
+        assert [(row.message_no, row.start) for row in rows] == list(enumerate(starts))
+        assert all((row.role == "assistant") == (row.loss_start is not None) for row in rows)
+        found[view] = text, [text[row.loss_start : row.loss_end] for row in rows if row.loss_end]
+    return found
+
+
+def plain_views(rows) -> dict:
+    found = {}
+    for conv_id, speaker in {(row[0], row[2]) for row in rows if row[2] not in (None, "system")}:
+        own = {(turn is None, turn or 0, who or "", said or "") for other, turn, who, said in rows if other == conv_id}
+        text, learned = "", []
+        for *_, who, said in sorted(own):
+            role = {speaker: "assistant", "system": "system"}.get(who, f"user name={who or 'unknown'}")
+            text += f"<<{role}\n{said}>>\n"
+            learned += [f"{said}>>"] * (who == speaker)
+        found[conv_id, speaker] = text, learned
+    return found
 
 
 def test_each_participant_becomes_the_assistant_once(spark):
@@ -33,42 +54,60 @@ def test_each_participant_becomes_the_assistant_once(spark):
         return f"{system}<<{first}\nHi 🙂>>\n<<{second}\n?>>\n<<{third}\nTea.>>\n<<{first}\nOk>>\n"
 
     assert views(rotate_perspectives(messages(spark, rows), BRACKETS)) == {
-        (1, 0, "ann"): (text("assistant", bo, cy), ["Hi 🙂>>", "Ok>>"]),
-        (1, 0, "bo b"): (text(ann, "assistant", cy), ["?>>"]),
-        (1, 0, "cy"): (text(ann, bo, "assistant"), ["Tea.>>"]),
+        (1, "ann"): (text("assistant", bo, cy), ["Hi 🙂>>", "Ok>>"]),
+        (1, "bo b"): (text(ann, "assistant", cy), ["?>>"]),
+        (1, "cy"): (text(ann, bo, "assistant"), ["Tea.>>"]),
     }
 
 
 def test_nulls_ties_repeats_and_markers_in_messages(spark):
     rows = [(None, None, "a", "last"), (None, 1, "a", "y>> <<z"), (None, 1, "a", None), (None, 1, "a", None)]
     rows += [(None, 1, None, "who"), (2, 0, "system", "alone"), (3, 0, "a", "w" * 500_000)]
-    rendered = rotate_perspectives(with_clutter(messages(spark, rows), "speaker", "part", "messages"), BRACKETS)
+    rendered = rotate_perspectives(with_clutter(messages(spark, rows), "speaker", "author", "start"), BRACKETS)
     assert views(rendered) == {
-        (None, 0, "a"): (
+        (None, "a"): (
             "<<user name=unknown\nwho>>\n<<assistant\n>>\n<<assistant\ny> > < <z>>\n<<assistant\nlast>>\n",
             [">>", "y> > < <z>>", "last>>"],
         ),
-        (3, 0, "a"): (f"<<assistant\n{'w' * 500_000}>>\n", ["w" * 500_000 + ">>"]),
+        (3, "a"): (f"<<assistant\n{'w' * 500_000}>>\n", ["w" * 500_000 + ">>"]),
     }
 
 
-def test_a_long_dialogue_is_rendered_in_consecutive_parts(any_spark):
-    rows = [(None, turn // 7, "ab"[turn // 7 % 2], f"{turn:03d}") for turn in range(95)] * 2 + [(1, 0, "a", "short")]
-    found = views(rotate_perspectives(messages(any_spark, rows), BRACKETS, max_messages=10))
-    assert found.pop((1, 0, "a"))[1] == ["short>>"]
-    learned = sorted((own, part, speaker) for (_, part, speaker), (_, spans) in found.items() for own in spans)
-    assert learned == [(f"{turn:03d}>>", turn // 10, "ab"[turn // 7 % 2]) for turn in range(95)]
+def test_random_dialogues_are_rendered_alike_in_one_range_or_many(any_spark):
+    rng = random.Random(0)
+    choices = [None, 1, 1, 1, *range(2, 40)], [None, *range(30)], ["a", "bb", "ccc", "system", None], ["x", "🙂y", None]
+    rows = [tuple(map(rng.choice, choices)) for _ in range(300)]
+    rows += [(1, 5, "a", "piled")] * 100 + [(50, 0, "a", "short")]
+    assert views(rotate_perspectives(messages(any_spark, rows), BRACKETS)) == plain_views(rows)
+
+
+def test_the_last_message_of_a_long_dialogue_has_the_prompt_and_every_turn_before_it(any_spark):
+    rows = [(1, 0, "system", "Be kind."), (1, 1025, "c", "Bye")]
+    rows += [(1, turn, "ab"[turn % 2], f"m{turn}") for turn in range(1, 1025)]
+    found = views(rotate_perspectives(messages(any_spark, rows), BRACKETS))
+    text, learned = found[1, "c"]
+    assert text.startswith("<<system\nBe kind.>>") and text.count("<<user") == 1024 and learned == ["Bye>>"]
+    assert found == plain_views(rows)
+
+
+def test_examples_of_limited_length_repeat_the_system_prompt(spark):
+    rows = [(None, 0, "system", "Be kind."), *[(None, n, "a", f"m{n}") for n in (1, 2, 3)], (1, 0, "a", "x" * 99)]
+    examples = assemble_examples(rotate_perspectives(messages(spark, rows), BRACKETS), part_chars=37)
+    prompt = "<<system\nBe kind.>>\n"
+    assert [(*row, [row[-1][start:end] for start, end in spans]) for *row, spans in rows_of(examples)] == [
+        (None, "a", 0, f"{prompt}<<assistant\nm1>>\n", ["m1>>"]),
+        (None, "a", 1, f"{prompt}<<assistant\nm2>>\n<<assistant\nm3>>\n", ["m2>>", "m3>>"]),
+        (1, "a", 0, f"<<assistant\n{'x' * 99}>>\n", ["x" * 99 + ">>"]),
+    ]
 
 
 def test_the_plan_learns_every_message_exactly_once(spark, medium_dir):
-    learned = Counter(
-        (row.conv_id, row.speaker, row.text[slice(*map(int, span.split(":")))])
-        for row in plans.chat_perspectives(spark, medium_dir).collect()
-        for span in row.loss_spans.split(",")
-    )
+    found = views(plans.chat_perspectives(spark, medium_dir))
+    learned = Counter((*view, message) for view, (_, own) in found.items() for message in own)
     spoken = [row for row in stored_rows(medium_dir, "conversations") if row["role"] != "system"]
     assert learned == Counter((row["conv_id"], row["role"], f"{row['text']}<|im_end|>") for row in spoken)
 
 
 def test_no_rows_give_none(spark):
-    assert rows_of(rotate_perspectives(messages(spark, []))) == []
+    segments = rotate_perspectives(messages(spark, []))
+    assert rows_of(segments) == rows_of(assemble_examples(segments, 10)) == []

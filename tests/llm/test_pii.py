@@ -8,9 +8,13 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import defaultdict
+from itertools import product
+
+import pytest
 
 from netclock.llm import plans
-from netclock.llm.pii import Bootstrap, find_personal_data, redact_personal_data
+from netclock.llm.pii import Bootstrap, find_personal_data, redact_personal_data, score_instances
 from netclock.sources.schemas import TEXT, declare
 from tests.building import rows_of, table
 from tests.llm.texts import ODD_TEXTS, documents, stored_rows, with_clutter
@@ -41,7 +45,24 @@ def plain_spans(text: str | None) -> list[tuple]:
 
 def learned(spark, texts, **options) -> set[tuple]:
     rows = find_personal_data(documents(spark, texts), **options).collect()
-    return {(span.kind, row.text[span.start : span.end]) for row in rows for span in row.spans if span.learned}
+    return {(s.kind, row.text[s.start : s.end]) for row in rows for s in row.spans if s.source != "format"}
+
+
+def plain_bootstrap(edges: set[tuple], seeds: dict[str, str], options: Bootstrap) -> dict[str, tuple]:
+    known, members = {instance: (1.0, kind) for instance, kind in seeds.items()}, defaultdict(list)
+    for instance, pattern in edges:
+        members[pattern].append(instance)
+    while True:
+        offers = defaultdict(list)
+        for instances, kind in product(members.values(), set(seeds.values())):
+            support = [known[instance][0] for instance in instances if known.get(instance, (0, None))[1] == kind]
+            confidence = round(sum(support) / (len(instances) + options.doubt), 9)
+            if len(support) >= options.min_support and confidence >= options.min_confidence:
+                for instance in set(instances) - set(known):
+                    offers[instance].append((confidence, kind))
+        if not offers:
+            return known
+        known |= {instance: max(offered) for instance, offered in offers.items()}
 
 
 def test_the_plan_reports_every_format(spark, medium_dir):
@@ -54,6 +75,8 @@ def test_the_plan_reports_every_format(spark, medium_dir):
         assert [row[f"n_{kind}"] for kind in PATTERNS] == [sum(span[0] == kind for span in spans) for kind in PATTERNS]
         assert row.base_sha256 == hashlib.sha256(",".join(labels).encode()).hexdigest()
         assert [label for label in row.spans.split(",") if label in labels] == labels
+        assert row.spans.count(":") == 2 * (len(labels) + row.n_seeded + row.n_learned)
+        assert row.n_seeded >= row.spans.count("secret")
 
 
 def test_formats_in_odd_and_tangled_texts(spark):
@@ -62,10 +85,10 @@ def test_formats_in_odd_and_tangled_texts(spark):
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", "4111 1111-1111 1111", "+4222222222222"]
     texts += ["1.2.3.00000000000004 1.2.3.99999999999"]
     texts += ["".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(500)]
-    rows = find_personal_data(with_clutter(documents(spark, texts), "spans", "_learned", "kind")).collect()
+    rows = find_personal_data(with_clutter(documents(spark, texts), "spans", "mentions", "kind")).collect()
     assert len(rows) == len(texts)
     for row in rows:
-        spans = [(span.kind, span.start, span.end) for span in row.spans if not span.learned]
+        spans = [(span.kind, span.start, span.end) for span in row.spans if span.source == "format"]
         assert sorted(spans) == sorted(plain_spans(row.text)), row.text
 
 
@@ -85,6 +108,29 @@ def test_patterns_find_unseen_identifiers_and_these_further_patterns(any_spark):
     assert learned(any_spark, texts, options=Bootstrap(iterations=1, **options)) == first
 
 
+def test_scoring_goes_on_until_it_settles_as_a_plain_loop_does(spark):
+    rng, options = random.Random(0), Bootstrap(min_confidence=0.2, min_support=3, doubt=0.5)
+    seeds = {f"r{n}": "ab"[n % 2] for n in range(16)} | {f"c{n}": "a" for n in range(4)}
+    edges = {(f"r{rng.randrange(60)}", f"random {n % 25}") for n in range(220)}
+    # In this chain, each pattern leads to one instance, without which the next pattern lacks support.
+    edges |= {(f"c{n}", f"chain {link}") for link in range(6) for n in (0, 1, link + 3, link + 4)}
+    rows = [(instance, seeds.get(instance), False, [pattern]) for instance, pattern in edges]
+    mentions = spark.createDataFrame(rows * 2, "instance string, kind string, is_key boolean, patterns array<string>")
+    found = score_instances(mentions, options=options).collect()
+    expected = plain_bootstrap(edges, {instance: kind for instance, kind, *_ in rows if kind}, options)
+    assert {row.instance: (pytest.approx(row.confidence), row.kind) for row in found} == expected and "c9" in expected
+    assert all((row.source == "seed") == (row.instance in seeds) for row in found)
+
+
+def test_a_seed_is_found_however_short_or_plain_and_one_that_never_could_be_is_refused(spark):
+    known = {("room", "B7"), ("login", "kimlee"), ("path", "a/" * 50 + "x9"), ("email", "50%@example.com")}
+    seeds = table(spark, declare(kind=TEXT, value=TEXT), [*known, ("room", ""), (None, "two words")])
+    texts = [f"Ask about {value}, not about B8 or kimleeds." for _, value in known]
+    assert learned(spark, texts, seeds=seeds) == {seed for seed in known if seed[0] != "email"}
+    with pytest.raises(ValueError, match="Every seed"):
+        learned(spark, texts, seeds=table(spark, declare(kind=TEXT, value=TEXT), [("name", "Kim Lee")]))
+
+
 def test_unreliable_and_merely_repeated_patterns_are_not_trusted(spark):
     mixed = [f"See +1 555 010 01{n:02d}" for n in range(6)] + [f"See ref-90{n:02d}" for n in range(10)]
     assert learned(spark, mixed + ["Dial +1 555 010 0199"] * 50 + ["Dial 555-0123"]) == set()
@@ -138,5 +184,12 @@ def test_redaction_changes_nothing_but_the_spans(spark):
     assert rows_of(redacted, "doc_id", "text", "spans") == [(*row, "clutter") for row in expected]
 
 
+@pytest.mark.parametrize(("name", "text_col"), [("Text", "text"), ("the.body", "THE.BODY"), ("spans", "spans")])
+def test_the_text_column_is_redacted_however_it_is_spelt(spark, name, text_col):
+    docs = documents(spark, ["mail ann@example.com now"]).toDF("doc_id", name)
+    redacted = redact_personal_data(docs, text_col=text_col)
+    assert redacted.columns == docs.columns and redacted.collect() == [(0, "mail [EMAIL] now")]
+
+
 def test_no_rows_give_none(spark):
     assert redact_personal_data(documents(spark, [])).collect() == []
