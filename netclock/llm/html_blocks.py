@@ -1,4 +1,4 @@
-"""A web page as a flat list of text blocks, with what the markup says about each."""
+"""A web page as a flat list of text blocks, with the kind of element that each stands in."""
 
 from __future__ import annotations
 
@@ -7,49 +7,48 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# How plainly an element says that it holds the article: not at all, by its class or id, or by its tag.
-UNMARKED, NAMED, MAIN, ARTICLE = range(4)
-
-# HTML elements by their effect on text.
-_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
-_BREAKING = frozenset(_HEADINGS) | frozenset(
-    "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td tfoot "
-    "th thead tr ul".split()
-)
+# HTML elements by their effect on text. Containers are those that say nothing about the text in them.
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+CONTAINERS = frozenset("article body center div html main section".split())
+_FURNITURE = frozenset("aside dialog footer header menu nav search".split())
+_BREAKING = frozenset(
+    "address blockquote br caption dd details dl dt fieldset figcaption figure form hgroup hr legend li ol p pre "
+    "summary table tbody td tfoot th thead tr ul".split()
+).union(HEADINGS, CONTAINERS, _FURNITURE)
+_GROUPING = (CONTAINERS - {"section"}) | {"td"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
 _CLOSED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
-
-# The elements, roles, and words in classes and ids, by which pages mark an article and what surrounds it.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion foot footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply responses share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-_ARTICLE_NAMES = frozenset(
-    "article article-body article-content articlebody content entry entry-content main main-content post post-body "
-    "post-content story".split()
-)
-# A class that starts like this describes the layout or the topic, not the element: "has-sidebar", "tag-social".
-_DESCRIPTIVE = re.compile("(has|with|no|is|tag|category|layout)[-_]")
-_NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# The ARIA roles that make any element count as one of the above.
+_ROLES = {
+    "alert": "dialog",
+    "alertdialog": "dialog",
+    "article": "article",
+    "banner": "header",
+    "complementary": "aside",
+    "contentinfo": "footer",
+    "dialog": "dialog",
+    "main": "main",
+    "navigation": "nav",
+    "search": "search",
+}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Place(NamedTuple):
     """What the open elements say about the text inside them."""
 
+    # The innermost block-level element.
+    tag: str = "body"
     unread: bool = False
     in_link: bool = False
-    heading: str | None = None
-    # The number of menus, sidebars, forms and the like around the text.
-    furniture: int = 0
-    mark: int = UNMARKED
+    # Inside a menu, header, footer, sidebar, dialog or reader's comment.
+    in_furniture: bool = False
+    in_form: bool = False
+    in_main: bool = False
+    in_article: bool = False
 
 
 class Block(NamedTuple):
@@ -61,18 +60,13 @@ class Block(NamedTuple):
     place: Place
 
 
-class Element(NamedTuple):
-    """A block-level element, as the numbers of the blocks in it."""
-
-    blocks: range
-    mark: int
-
-
 class Page(NamedTuple):
-    """The blocks in page order, and the elements that hold any, each before those around it."""
+    """The blocks in page order. Blocks with the same number in ``groups`` are siblings: the innermost container
+    that holds several blocks is the same for them. ``is_furniture`` marks those in elements that never hold content."""
 
     blocks: list[Block]
-    elements: list[Element]
+    groups: list[int]
+    is_furniture: list[bool]
 
 
 def parse_page(html: str) -> Page:
@@ -81,13 +75,14 @@ def parse_page(html: str) -> Page:
     # The parser rejects marked sections that it does not know; to a browser they are comments.
     parser.feed(html.replace("<![", "<! ["))
     parser.close()
-    return parser.page
+    places = [block.place for block in parser.blocks]
+    is_furniture = [place.in_furniture or (place.in_form and not parser.form_wraps_page) for place in places]
+    return Page(parser.blocks, parser.groups, is_furniture)
 
 
 class _OpenElement(NamedTuple):
     tag: str
     place: Place
-    mark: int
     first_block: int
 
 
@@ -96,9 +91,12 @@ class _BlockParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self.page = Page([], [])
-        self._open = [_OpenElement("", Place(), UNMARKED, 0)]
+        self.blocks: list[Block] = []
+        self.groups: list[int] = []
+        self.form_wraps_page = False
+        self._open = [_OpenElement("", Place(), 0)]
         self._open_counts = Counter([""])
+        self._ungrouped: list[int] = []
         self._pieces: list[str] = []
         self._link_chars = 0
         self._block_place = Place()
@@ -112,8 +110,9 @@ class _BlockParser(HTMLParser):
             return
         if tag in _CLOSED_BY_SIBLING and self._open[-1].tag == tag:
             self._close(tag)
-        place, mark = _inside(self._open[-1].place, tag, {name: value or "" for name, value in attrs})
-        self._open.append(_OpenElement(tag, place, mark, len(self.page.blocks)))
+        place = _inside(self._open[-1].place, tag, {name: value or "" for name, value in attrs})
+        self.form_wraps_page |= place.in_form and place.tag in ("article", "main", "h1")
+        self._open.append(_OpenElement(tag, place, len(self.blocks)))
         self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -126,8 +125,6 @@ class _BlockParser(HTMLParser):
         if place.unread:
             return
         if not data.isspace():
-            if place.furniture != self._block_place.furniture:
-                self._end_block()
             self._block_place = place
         self._pieces.append(data)
         if place.in_link:
@@ -145,35 +142,46 @@ class _BlockParser(HTMLParser):
         while self._open_counts[tag]:
             closed = self._open.pop()
             self._open_counts[closed.tag] -= 1
-            blocks = range(closed.first_block, len(self.page.blocks))
-            if blocks and (closed.tag in _BREAKING or closed.mark or not self._open):
-                self.page.elements.append(Element(blocks, closed.mark))
+            if not self._open or (closed.tag in _GROUPING and len(self.blocks) > closed.first_block + 1):
+                self._group_from(closed.first_block)
             if closed.tag == tag:
                 break
 
+    def _group_from(self, first_block: int) -> None:
+        members = []
+        while self._ungrouped and self._ungrouped[-1] >= first_block:
+            members.append(self._ungrouped.pop())
+        for member in members:
+            self.groups[member] = members[-1]
+
     def _end_block(self) -> None:
         if words := "".join(self._pieces).split():
             text = " ".join(words)
+            self._ungrouped.append(len(self.blocks))
+            self.groups.append(len(self.blocks))
             link_density = self._link_chars / (len(text) - len(words) + 1)
-            self.page.blocks.append(Block(text, len(words), link_density, self._block_place))
+            self.blocks.append(Block(text, len(words), link_density, self._block_place))
         self._pieces, self._link_chars = [], 0
 
 
-def _inside(outer: Place, tag: str, attributes: dict[str, str]) -> tuple[Place, int]:
-    """The place inside a new element, and that element's own mark."""
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
-    names = [] if tag in ("html", "body") else [name for name in names if not _DESCRIPTIVE.match(name)]
-    mark = {"article": ARTICLE, "main": MAIN}.get(tag, NAMED * any(name.lower() in _ARTICLE_NAMES for name in names))
-    signs = {word.lower() for name in names for word in _NAME_WORDS.findall(name)} & _FURNITURE_NAMES
-    signs |= {tag} & _FURNITURE_TAGS
-    # An article's own header holds its title, while an article inside it is a reader's comment.
-    is_furniture = bool(signs - {"header"} or mark == ARTICLE if outer.mark == ARTICLE else signs)
+def _inside(outer: Place, tag: str, attributes: dict[str, str]) -> Place:
+    """The place inside a new element. An inline one can hide or link its text, but never sets it apart."""
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    place = Place(
-        unread=outer.unread or tag in _UNREAD or hidden or bool(_HIDING_STYLE.search(attributes.get("style", ""))),
-        in_link=outer.in_link or (tag == "a" and "href" in attributes),
-        heading=tag if tag in _HEADINGS else None if tag in _BREAKING else outer.heading,
-        furniture=0 if mark == MAIN else outer.furniture + is_furniture,
-        mark=max(outer.mark, mark),
+    unread = outer.unread or tag in _UNREAD or hidden or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    in_link = outer.in_link or (tag == "a" and "href" in attributes)
+    if tag not in _BREAKING:
+        return outer._replace(unread=unread, in_link=in_link)
+    tag = _ROLES.get(attributes.get("role"), tag)
+    # HTML has no element for readers' comments. They are articles inside the article, or are called just that.
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")).lower().split()
+    is_comment = (outer.in_article and tag == "article") or (tag != "body" and bool({"comment", "comments"} & {*names}))
+    holds_title = outer.in_article and tag == "header"
+    return Place(
+        tag,
+        unread,
+        in_link,
+        in_furniture=tag != "main" and (outer.in_furniture or is_comment or (tag in _FURNITURE and not holds_title)),
+        in_form=outer.in_form or tag == "form",
+        in_main=outer.in_main or tag == "main",
+        in_article=outer.in_article or tag == "article",
     )
-    return place, mark

@@ -1,90 +1,57 @@
-"""The shallow features that tell content from boilerplate: the words and link density of a block and its neighbours
-(Kohlschütter, Fankhauser and Nejdl, 2010), and where in the page's layout the block lies."""
+"""The shallow features that tell content from boilerplate: the word count and link density of a block and of its
+neighbours (Kohlschütter, Fankhauser and Nejdl, 2010), and the kind of element that it stands in."""
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Hashable, Sequence
+from itertools import accumulate
 
 import numpy as np
 
-from netclock.llm.html_blocks import ARTICLE, Page
+from netclock.llm.html_blocks import CONTAINERS, HEADINGS, Page
 
 FEATURES = (
-    "in_furniture",
-    "in_article",
-    "beside_article",
-    "is_heading",
     "words",
     "link_density",
     "previous_words",
     "previous_link_density",
     "next_words",
     "next_link_density",
+    # The words outside links of the block's siblings, and of those with its own tag, against the page's wordiest.
+    "sibling_words",
+    "peer_words",
+    # 1 to 6, and 7 for any other text.
+    "heading_level",
+    "is_bare",
+    "in_article",
+    "after_article",
 )
 
-# How much more the text right after the page's title counts than text elsewhere, such as comments.
-_TITLE_WEIGHT = 4
-
 
 def block_features(page: Page) -> np.ndarray:
     """One row per block, one column for each of ``FEATURES``. Beyond the page's ends lie no words."""
-    wrappers = _wrappers(page)
-    free = [at for at, block in enumerate(page.blocks) if block.place.furniture <= wrappers]
-    article = _likely_article(page, free) if free else range(len(page.blocks))
-    if len(article) == len(page.blocks) and not any(place.mark or place.furniture for *_, place in page.blocks):
-        # The layout of a flat page without any marks says nothing.
-        article = range(0)
-    layout = [
-        (place.furniture > wrappers, at in article, bool(article) and at not in article, bool(place.heading))
-        for at, (*_, place) in enumerate(page.blocks)
+    counts = np.array([(0, 0), *[(block.words, block.link_density) for block in page.blocks], (0, 0)], float)
+    places, is_free = [block.place for block in page.blocks], ~np.array(page.is_furniture, bool)
+    prose = (counts[1:-1, 0] * (1 - counts[1:-1, 1]) * is_free).tolist()
+    peers = [(group, place.tag) for group, place in zip(page.groups, places)]
+    article_seen = accumulate((place.in_article and not place.in_furniture for place in places), max)
+    elements = [
+        (
+            HEADINGS.index(place.tag) + 1 if place.tag in HEADINGS else len(HEADINGS) + 1,
+            place.tag in CONTAINERS,
+            place.in_article or (place.in_main and not seen),
+            seen and not place.in_article,
+        )
+        for place, seen in zip(places, article_seen)
     ]
-    texts = np.array([(0, 0), *[(block.words, block.link_density) for block in page.blocks], (0, 0)], float)
-    return np.hstack([np.array(layout, float).reshape(-1, 4), texts[1:-1], texts[:-2], texts[2:]])
-
-
-def _wrappers(page: Page) -> int:
-    """How many elements that look like furniture merely wrap everything, such as a form around the whole page."""
-    texts = [block.place for block in page.blocks if block.link_density < 0.5]
-    return min((place.furniture for place in texts if place.mark or not place.furniture), default=0)
-
-
-def _likely_article(page: Page, free: list[int]) -> range:
-    """The blocks of the element that seems to hold the article, with a heading directly before it.
-
-    Of the ``free`` blocks, which are outside furniture, only those under the plainest mark are considered. Their
-    densest group of siblings is widened to the article element around it, else to the title, else to a marked element.
-    """
-    blocks = page.blocks
-    mark = max(blocks[at].place.mark for at in free)
-    marked = [at for at in free if blocks[at].place.mark == mark]
-    title = next((at for at in marked if blocks[at].place.heading == "h1" and blocks[at].link_density < 1), None)
-    siblings, sizes = _siblings(page), Counter()
-    for at in marked:
-        sizes[siblings[at]] += blocks[at].words * (1 - blocks[at].link_density)
-    lead = None if title is None else siblings[next((at for at in marked if at > title), title)]
-    core = max(sizes, key=lambda group: sizes[group] * (_TITLE_WEIGHT if group == lead else 1))
-    if mark == ARTICLE and title is not None:
-        core = siblings[title]
-
-    around = [(held, own_mark) for held, own_mark in page.elements if core[0] in held and core[-1] in held]
-    choices = (
-        [held for held, own_mark in around if own_mark == ARTICLE]
-        + [held for held, _ in around if title is not None and title in held and len(held) < len(blocks)]
-        + [held for held, own_mark in around if own_mark]
-    )
-    article = choices[0] if choices else core
-    is_headed = article[0] and blocks[article[0] - 1].place.heading and not blocks[article[0]].place.heading
-    return range(article[0] - bool(is_headed), article.stop)
+    around = [counts[1:-1], counts[:-2], counts[2:], _shares(page.groups, prose), _shares(peers, prose)]
+    return np.column_stack([*around, np.array(elements, float).reshape(-1, 4)])
 
 
-def _siblings(page: Page) -> list[range]:
-    """For each block, the blocks of the innermost element around it that is marked or holds more than it."""
-    siblings = [range(len(page.blocks))] * len(page.blocks)
-    waiting, seen = [], 0
-    for element in page.elements:
-        if element.mark or len(element.blocks) > 1:
-            waiting += range(seen, element.blocks.stop)
-            seen = element.blocks.stop
-            while waiting and waiting[-1] in element.blocks:
-                siblings[waiting.pop()] = element.blocks
-    return siblings
+def _shares(groups: Sequence[Hashable], words: Sequence[float]) -> np.ndarray:
+    """For each block, the words of its group as a share of those of the wordiest group."""
+    totals = Counter()
+    for group, count in zip(groups, words):
+        totals[group] += count
+    return np.array([totals[group] for group in groups], float) / max([1, *totals.values()])

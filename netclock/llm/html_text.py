@@ -1,10 +1,14 @@
-"""The main text of web pages: a decision tree says which of a page's text blocks are content."""
+"""The main text of web pages: a decision tree says which of a page's text blocks are content.
+
+Blocks in the elements for menus, headers, footers, sidebars and forms are never content, but are still the neighbours
+of those that the tree judges.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress, pairwise
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -33,31 +37,32 @@ Tree = Split | bool
 
 
 def label_blocks(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
-    """The ``features`` of every block of pages whose main text is known, and ``is_content``: whether the block is a
+    """The ``features`` of the blocks to judge in pages whose main text is known, and ``is_content``: whether each is a
     line of that text. Pages with a null text are not labelled, and give no rows."""
     ship_library(pages.sparkSession)
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for html, text in zip(batch["html"].to_pylist(), batch["text"].to_pylist()):
-                page, lines = parse_page(html), set(text.split("\n"))
-                if labels := [block.text in lines for block in page.blocks]:
-                    yield pa.record_batch({"features": block_features(page).tolist(), "is_content": labels})
+                (blocks, features), lines = _candidates(html), set(text.split("\n"))
+                if labels := [block in lines for block in blocks]:
+                    yield pa.record_batch({"features": features.tolist(), "is_content": labels})
 
     known = pages.where(column(text_col).isNotNull())
     rows = known.select(text_of(html_col).alias("html"), text_of(text_col).alias("text"))
     return rows.mapInArrow(labelled, "features array<double>, is_content boolean")
 
 
-def train_block_tree(blocks: DataFrame, max_depth: int = 8, max_blocks: int = 100_000) -> Tree:
+def train_block_tree(blocks: DataFrame, max_depth: int = 12, min_gain: int = 2, max_blocks: int = 100_000) -> Tree:
     """A tree grown by information gain on ``label_blocks``, or on ``max_blocks`` of them chosen by a hash.
 
-    Of equally good splits, that on the earlier of ``FEATURES`` wins. A leaf that is evenly divided is content, and
-    so without any blocks the tree keeps everything.
+    Branches are pruned unless they set ``min_gain`` blocks right for each of their splits. Of equally good splits,
+    that on the earlier of ``FEATURES`` wins. A leaf that is evenly divided is content, and so without any blocks the
+    tree keeps everything.
     """
     table = blocks.orderBy(F.xxhash64("features", "is_content")).limit(max_blocks).toArrow()
     features = np.array(table["features"].to_pylist(), float).reshape(-1, len(FEATURES))
-    return _grow(features, table["is_content"].to_numpy(), max_depth)
+    return _grow(features, table["is_content"].to_numpy(), max_depth, min_gain)[0]
 
 
 def extract_main_text(pages: DataFrame, tree: Tree, html_col: str = "html") -> DataFrame:
@@ -68,11 +73,9 @@ def extract_main_text(pages: DataFrame, tree: Tree, html_col: str = "html") -> D
     """
 
     def extract(htmls: pa.Array) -> dict:
-        parsed = [parse_page(html) for html in htmls.to_pylist()]
-        is_content = classify(tree, np.concatenate([block_features(page) for page in parsed]))
-        places = pairwise(bounds_of([len(page.blocks) for page in parsed]))
-        kept = (compress(page.blocks, is_content[first:stop]) for page, (first, stop) in zip(parsed, places))
-        return {"text": ["\n".join(block.text for block in blocks) for blocks in kept]}
+        blocks, features = zip(*map(_candidates, htmls.to_pylist()))
+        verdicts = np.split(classify(tree, np.concatenate(features)), bounds_of(list(map(len, blocks)))[1:-1])
+        return {"text": ["\n".join(compress(own, is_content)) for own, is_content in zip(blocks, verdicts)]}
 
     fields = pa.schema([("text", pa.string())])
     return with_computed(pages, extract, fields, text_of(html_col), slice_bytes=_SLICE_BYTES)
@@ -89,18 +92,28 @@ def classify(tree: Tree, features: np.ndarray) -> np.ndarray:
     return verdicts
 
 
-def _grow(features: np.ndarray, labels: np.ndarray, depth: int) -> Tree:
+def _candidates(html: str) -> tuple[list[str], np.ndarray]:
+    """The texts and features of a page's blocks outside its furniture."""
+    page = parse_page(html)
+    is_free = ~np.array(page.is_furniture, bool)
+    return [block.text for block in compress(page.blocks, is_free)], block_features(page)[is_free]
+
+
+def _grow(features: np.ndarray, labels: np.ndarray, depth: int, min_gain: int) -> tuple[Tree, int]:
+    """A pruned tree and its cost: the blocks that it gets wrong, and ``min_gain`` for each split."""
     majority = bool(2 * labels.sum() >= len(labels))
-    if not depth or labels.all() or not labels.any():
-        return majority
+    errors = int((labels != majority).sum())
+    if not depth or errors < max(1, min_gain):
+        return majority, errors
     cuts = [_best_cut(values, labels) for values in features.T]
     best = min(range(len(cuts)), key=lambda number: cuts[number][0])
     entropy, threshold = cuts[best]
     if entropy == np.inf:
-        return majority
+        return majority, errors
     is_above = features[:, best] > threshold
-    at_most, above = (_grow(features[side], labels[side], depth - 1) for side in (~is_above, is_above))
-    return at_most if at_most == above else Split(FEATURES[best], threshold, at_most, above)
+    sides, costs = zip(*[_grow(features[side], labels[side], depth - 1, min_gain) for side in (~is_above, is_above)])
+    cost = sum(costs) + min_gain
+    return (Split(FEATURES[best], threshold, *sides), cost) if cost <= errors else (majority, errors)
 
 
 def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

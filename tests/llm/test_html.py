@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import html
+import math
 import re
-from itertools import product
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from netclock.llm.html_text import Split, classify, extract_main_text, label_blo
 from netclock.sources.schemas import LONG, TEXT, declare
 from tests.building import rows_of, table
 from tests.llm.texts import prose, stored_rows, with_clutter
+from tests.llm.written_pages import written_pages
 
 BODY = [prose(1, 40), "A short aside.", prose(2, 25), prose(3, 60)]
 PARAGRAPHS = "".join(f"<p>{text}</p>" for text in BODY)
@@ -32,6 +34,7 @@ LAYOUTS = [
     f'<form id="page"><div class="sidebar-left"><ul>{MENU}</ul><article>{PARAGRAPHS}</article></div></form>',
     f"<ul>{MENU}</ul><div><div>{PARAGRAPHS}</div><div><h3>1 response</h3><div><b>Kim</b><p>{CHATTER}</p></div></div>",
     f"<nav>{MENU}</nav>{PARAGRAPHS}<footer>{CHATTER}</footer>",
+    f'<article>{PARAGRAPHS}<section id="comments"><p>{CHATTER}</p></section><article>{CHATTER}</article></article>',
     f"{MENU}<p>Sign in</p>{MENU}{PARAGRAPHS}{MENU}<p>&copy; Someone</p>",
 ]
 
@@ -67,7 +70,7 @@ def test_blocks_of_awkward_markup(markup, texts):
 def test_a_block_knows_its_neighbours():
     features = block_features(parse_page('<p><a href="/">abc</a> d</p><article><h1>one two three</h1></article>'))
     heading = dict(zip(FEATURES, features[1]))
-    assert (heading["words"], heading["link_density"], heading["is_heading"], heading["in_article"]) == (3, 0, 1, 1)
+    assert (heading["words"], heading["link_density"], heading["heading_level"], heading["in_article"]) == (3, 0, 1, 1)
     assert (heading["previous_words"], heading["previous_link_density"], heading["next_words"]) == (2, 0.75, 0)
 
 
@@ -82,19 +85,59 @@ def test_layouts_that_are_not_among_the_examples(spark, tree):
     assert extracted(spark, tree, LAYOUTS) == ["\n".join(BODY)] * len(LAYOUTS)
 
 
-def test_plain_text_in_an_article_is_kept_whatever_its_length_and_neighbours(tree):
-    words, links = (1, 2, 5, 9, 14, 20, 300), (0, 0.3, 1)
-    blocks = np.array(list(product([0], [1], [0], [0, 1], words, [0, 0.3], (0, *words), links, (0, *words), links)))
-    assert classify(tree, blocks).all()
-    for layout in ((1, 1, 0), (1, 0, 1), (0, 0, 1)):
-        blocks[:, :3] = layout
-        assert not classify(tree, blocks).any()
+def test_no_name_inline_element_link_or_brevity_loses_article_text(spark, tree):
+    first, last, report = BODY[0], BODY[-1], "the full report of the committee"
+    cases = {
+        f'<article><p>{first}</p><section id="side-effects"><h2 id="related-work">Related work</h2><p>{last}</p>': (
+            f"{first}\nRelated work\n{last}"
+        ),
+        '<p>Its <span class="share-price comment">12 euro</span> price rose.</p>': "Its 12 euro price rose.",
+        f'<p>{first}</p><p>See <a href="/x">{report}</a> here.</p><p>{last}': f"{first}\nSee {report} here.\n{last}",
+        "<body><p>Hello world, this is a short page.</p></body>": "Hello world, this is a short page.",
+        f"<ul>{MENU}</ul><div><h1>A title</h1><div>{PARAGRAPHS}</div></div>": "\n".join(["A title", *BODY]),
+    }
+    assert extracted(spark, tree, cases) == list(cases.values())
+
+
+@pytest.mark.parametrize("block", ["Not yet.", 'See <a href="/x">the full report of the committee</a> here.'])
+def test_its_neighbours_decide_whether_the_same_block_is_content(spark, tree, block):
+    among_prose, among_links = (f"{PARAGRAPHS}{side}<p>{block}</p>{side}{PARAGRAPHS}" for side in ("", MENU))
+    assert [text.count("\n") + 1 for text in extracted(spark, tree, [among_prose, among_links])] == [9, 8]
+
+
+def test_precision_and_recall_on_pages_that_the_tree_was_not_trained_on(spark, tree):
+    for held_out, least in ((written_pages(spark), (0.9, 0.98)), (example_pages(spark, 300, seed=1), (0.99, 0.99))):
+        features, labels = map(np.array, zip(*label_blocks(held_out).collect()))
+        verdicts = classify(tree, features)
+        assert labels[verdicts].mean() > least[0] and verdicts[labels].mean() > least[1]
+
+
+def test_each_split_is_the_one_that_trying_every_threshold_finds(spark):
+    def plain_tree(rows: list[tuple], depth: int):
+        labels = [label for _, label in rows]
+        if not depth or len(set(labels)) == 1:
+            return 2 * sum(labels) >= len(labels)
+        splits = []
+        for number in range(len(FEATURES)):
+            for low, high in pairwise(sorted({values[number] for values, _ in rows})):
+                sides = [[row for row in rows if (row[0][number] > low) == above] for above in (False, True)]
+                shares = [sum(other == label for _, other in side) / len(side) for side in sides for _, label in side]
+                splits.append((round(-sum(map(math.log2, shares)), 9), number, (low + high) / 2, sides))
+        _, number, threshold, sides = min(splits)
+        return Split(FEATURES[number], threshold, *[plain_tree(side, depth - 1) for side in sides])
+
+    rng = np.random.default_rng(0)
+    features = rng.integers(0, 6, (80, len(FEATURES))).astype(float)
+    rows = list(zip(features.tolist(), (features[:, 2] + features[:, 5] > rng.integers(2, 9, 80)).tolist()))
+    blocks = spark.createDataFrame(rows, "features array<double>, is_content boolean")
+    assert train_block_tree(blocks, max_depth=3, min_gain=0) == plain_tree(rows, 3)
+    assert isinstance(train_block_tree(blocks, min_gain=40), bool)
 
 
 def test_odd_long_and_repeated_pages(spark, tree):
     deep, long = "<article>" + "<div><span>" * 20_000 + "deep", "<article>" + "<p>again</p>" * 30_000
     htmls = [None, "", "<", f"<nav>{MENU}</nav><article></article><footer>{CHATTER}", deep, deep, long]
-    assert extracted(spark, tree, htmls) == ["", "", "", "", "deep", "deep", "\n".join(["again"] * 30_000)]
+    assert extracted(spark, tree, htmls) == ["", "", "<", "", "deep", "deep", "\n".join(["again"] * 30_000)]
     assert extracted(spark, tree, []) == []
 
 
