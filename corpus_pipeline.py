@@ -40,8 +40,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and bring ``n_chars`` up to date."""
-    return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by the name of its kind, and bring ``n_chars`` up to date if there is such a column."""
+    lengths = {name: F.length("text").try_cast(kind) for name, kind in docs.dtypes if name.lower() == "n_chars"}
+    return redact_personal_data(docs).withColumns(lengths)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netclock.llm.expressions import column, let, text_of, with_fields
+from netclock.llm.expressions import column, let, text_of, unused_name, with_fields
+from netclock.operators.salting import Lanes, Lookup
 from netclock.session import pin
 
 # The combinations of votes, which are all that leaves the executors, are at most 3 to the power of this.
@@ -140,10 +141,16 @@ def score_quality(
 def keep_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, that ``score_quality`` keeps. They are measured once, pinned, and never shuffled."""
-    rows = docs.select(F.struct("*").alias("row"), column(text_col).alias("text"))
-    measured = pin(with_measures(rows).drop("text"))
-    return fit_label_model(measured, rules).judge(measured, threshold).where("kept").select("row.*")
+    """The rows, unchanged, that ``score_quality`` keeps.
+
+    Texts are measured once, and only their digests are pinned with the measures. The rejected digests are then
+    looked up, so that little more than the rows to be dropped is ever shuffled.
+    """
+    digest = unused_name(docs, "_digest")
+    keyed = with_fields(docs, F.struct(F.unhex(F.sha2(text_of(text_col), 256)).alias(digest)))
+    measured = pin(with_measures(keyed.select(digest, column(text_col).alias("text"))).drop("text"))
+    rejected = fit_label_model(measured, rules).judge(measured, threshold).where("not kept").select(digest).distinct()
+    return Lookup(rejected, [digest]).join(keyed, "left_anti", Lanes.of(measured, [digest])).drop(digest)
 
 
 def _measures(text: Column) -> Column:

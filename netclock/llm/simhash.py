@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from netclock.llm.batches import ship_library, with_computed
 from netclock.llm.components import component_roots
-from netclock.llm.expressions import column, text_of
-from netclock.operators.salting import Lookup
-from netclock.session import pin
+from netclock.llm.expressions import column, text_of, unused_name, with_fields
+from netclock.operators.salting import Lanes, Lookup
+from netclock.session import pin, shuffle_partitions
 
 BITS = 64
 HASH_SEED = 42
@@ -86,13 +86,21 @@ def drop_near_duplicates(
     """Exactly one row, unchanged, of each component of ``near_duplicates``: that with the smallest id.
 
     Null ids come last, equal ids are told apart by a hash of their texts, and of rows that agree in both any one stays.
+    The rows to be dropped are looked up by id and hash, so that little more than those is ever shuffled.
     """
     doc_id, text_hash = column(id_col), F.xxhash64(text_of(text_col))
     identity = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), text_hash.alias("text_hash"))
-    identified = docs.select(identity.alias("doc_id"), column(text_col).alias("text"), F.struct("*").alias("row"))
-    firsts = near_duplicates(identified, shingle_words, radius).where("doc_id = component_id").select("doc_id")
-    rows = identified.drop("text").dropDuplicates(["doc_id"])
-    return rows.join(firsts.distinct(), "doc_id", "left_semi").select("row.*")
+    key = unused_name(docs, "_identity")
+    identified = with_fields(docs, F.struct(identity.alias(key)))
+    groups = near_duplicates(identified, shingle_words, radius, id_col=key, text_col=text_col)
+    verdicts = pin(groups.select(F.col("doc_id").alias(key), F.expr("doc_id = component_id as is_first")))
+    surplus = pin(verdicts.groupBy(key, "is_first").count().where("count > 1 or not is_first"))
+    lanes = Lanes.of(verdicts, [key])
+    kept = Lookup(surplus.select(key), [key], stored=True).join(identified, "left_anti", lanes)
+    repeated = Lookup(surplus.where("is_first").select(key), [key], stored=True)
+    if repeated.row_count:
+        kept = kept.union(repeated.join(identified, "left_semi", lanes).dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def link_fingerprints(fingerprints: DataFrame, radius: int = 4, bucket_limit: int = 2048) -> DataFrame:
@@ -108,7 +116,9 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 4, bucket_limit: in
         return pa.array(covers, pa.list_(pa.int64())).take(encoded.indices)
 
     searchable = []
-    entries = fingerprints.withColumn("mask", F.explode(F.lit(covering_masks(radius)).cast("array<long>")))
+    # Judged by their bytes, the fingerprints would get too few tasks for the many entries that each becomes.
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
+    entries = spread.withColumn("mask", F.explode(F.lit(covering_masks(radius)).cast("array<long>")))
     while True:
         members = _in_shared_buckets(entries)
         buckets = members.where(F.col("members") <= bucket_limit).groupBy(*_BUCKET)

@@ -13,6 +13,7 @@ from netclock.sources.schemas import LONG, TEXT, declare
 from tests.building import rows_of, table, write_table
 from tests.llm.test_tokenizing import plain_ids
 from tests.llm.texts import prose, with_clutter
+from tests.test_scale import shuffled_rows
 
 DOCUMENTS = declare(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG)
 ITEM, LONG_TEXT, LETTER, UNNAMED = prose(1, 20), prose(2, 20_000), prose(3, 60), prose(6, 60)
@@ -59,6 +60,28 @@ def test_each_stage_takes_raw_rows_and_keeps_their_columns(spark, data_dir, name
     assert result.dtypes == docs.dtypes and [doc_id for (doc_id,) in rows_of(result, "doc_id")] == kept
 
 
+def test_packing_takes_raw_rows_too_and_redacting_adds_no_column(spark, data_dir):
+    docs = with_clutter(table(spark, DOCUMENTS, ROWS), "ids", "length").withColumnRenamed("text", "Text")
+    first_pieces = corpus_pipeline.pack(spark, docs, data_dir).where("start = 0")
+    assert [doc_id for (doc_id,) in rows_of(first_pieces, "doc_id")] == [None, 1, *range(1, 8)]
+    letter, redacted = docs.where("doc_id = 4"), f"{LETTER} [EMAIL]"
+    assert rows_of(corpus_pipeline.redact(spark, letter.select("Text"), data_dir)) == [(redacted,)]
+    assert rows_of(corpus_pipeline.redact(spark, letter, data_dir), "Text", "n_chars") == [(redacted, len(redacted))]
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.filter_quality, corpus_pipeline.deduplicate])
+def test_a_filter_pins_no_text_and_shuffles_little_more_than_it_drops(spark, medium_dir, stage, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1KB")
+    docs = session.read.parquet(f"{medium_dir}/documents.parquet")
+    pinned, checkpoint = [], type(docs).checkpoint
+    monkeypatch.setattr(type(docs), "checkpoint", lambda rows: pinned.append(rows.schema) or checkpoint(rows))
+    kept = stage(session, docs, medium_dir)
+    assert pinned and not any("string" in schema.simpleString() for schema in pinned)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    assert 0 < max(shuffled_rows(kept)) < 1.5 * (docs.count() - kept.count()) < docs.count() / 3
+
+
 def test_an_empty_corpus_passes_through(spark, data_dir, tmp_path):
     write_table(tmp_path / "documents.parquet", DOCUMENTS, [])
     assert corpus_pipeline.run(spark, data_dir).collect() == []
