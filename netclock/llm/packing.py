@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
@@ -24,7 +24,7 @@ from netclock.llm.batches import ship_library
 from netclock.llm.expressions import column, text_of
 from netclock.llm.tokenizing import encoder_for, read_definition
 
-_SEQUENCES_PER_TASK = 1 << 32
+_SEQUENCES_PER_PARTITION = 1 << 32
 _PIECES_PER_BATCH = 1_000
 _COUNTS = ("start", "length", "doc_tokens", "sequence_id", "offset", "loss_tokens")
 
@@ -115,18 +115,25 @@ def pack_examples(
                 yield Piece(doc_id, len(ids), len(prompt_ids), 0, ids)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
-        return _as_batches(pack_pieces(tokenized(batches), limits, max_padding, pool_size), first_id, schema)
+        for first in batches:
+            sequences = pack_pieces(tokenized(chain([first], batches)), limits, max_padding, pool_size)
+            yield from _as_batches(sequences, first["partition"][0].as_py() * _SEQUENCES_PER_PARTITION, schema)
 
     # The order makes a task that is run again repeat its sequences, even after a shuffle.
-    return rows.sortWithinPartitions(*rows.columns).mapInArrow(pack, from_arrow_schema(schema))
+    ordered = rows.sortWithinPartitions(*rows.columns).withColumn("partition", F.spark_partition_id())
+    return ordered.mapInArrow(pack, from_arrow_schema(schema))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = 2048) -> DataFrame:
     """One row per ``sequence_id`` of ``pack_examples``: its ``ids`` padded to ``length``, with the
-    ``segment_lengths`` that reset attention and the ``loss_mask``."""
-    parts = F.col("parts")
-    padding = length - F.aggregate(parts["length"], F.lit(0), lambda used, more: used + more.cast("int"))
+    ``segment_lengths`` that reset attention and the ``loss_mask``.
+
+    A sequence that was packed to more than ``length`` fails the job. A repeated piece counts once and one with a null
+    not at all, other columns are ignored, and no rows give none.
+    """
+    parts, used = F.col("parts"), ("sequence_id", "offset", "length", "loss_tokens", "ids")
+    room = length - F.aggregate(parts["length"], F.lit(0), lambda taken, more: taken + more.cast("int"))
+    padding = F.when(room >= 0, room).otherwise(F.raise_error(f"A sequence has more than {length} tokens."))
     joined = F.aggregate(parts["ids"], F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     masks = F.transform(
         parts,
@@ -136,8 +143,9 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = 2048) -> Da
         ),
     )
     return (
-        pieces.groupBy("sequence_id")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "length", "loss_tokens", "ids"))).alias("parts"))
+        pieces.dropna(subset=used)
+        .groupBy("sequence_id")
+        .agg(F.array_distinct(F.sort_array(F.collect_list(F.struct(*used[1:])))).alias("parts"))
         .select(
             "sequence_id",
             F.concat(joined, F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), padding))).alias("ids"),

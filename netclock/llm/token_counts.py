@@ -66,8 +66,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
     add up in double precision, and of two equally good ways to reach a position the one with the longer last
     piece stays. Of two equally good merges, the left one comes first.
 
-    A null or empty text has no tokens and score 0. Every row is counted whole and on its own, repeats included.
-    Columns with the names of the results are replaced.
+    A null or empty text has no tokens and score 0. Every row is counted whole and on its own, repeats included,
+    and no rows give none. Columns with the names of the results are replaced.
     """
 
     def count(texts: pa.Array) -> dict:

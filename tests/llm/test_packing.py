@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from netclock.llm import plans
@@ -28,6 +29,19 @@ def packed(sizes, limits, max_padding=None, pool_size=100) -> list[list[Piece]]:
     return list(pack_pieces(examples, limits, max_padding, pool_size))
 
 
+def plain_dot_product_packing(sizes, limits: Limits) -> list[list[int]]:
+    """The numbers of the examples in each sequence, if every one fits a sequence and none fills one."""
+    needs = {n: np.array([sum(size), 1, size[1]]) / limits.vector for n, size in enumerate(sizes)}
+    demand, sequences = sum(needs.values()), []
+    while needs:
+        room = np.ones(3)
+        sequences.append([])
+        while fitting := [n for n in needs if all(needs[n] <= room)]:
+            sequences[-1].append(max(fitting, key=lambda n: sum(demand * needs[n] * room)))
+            room -= needs.pop(sequences[-1][-1])
+    return sequences
+
+
 def grouped(rows, key, order) -> dict:
     groups = defaultdict(list)
     for row in sorted(rows, key=lambda row: row[order]):
@@ -43,6 +57,14 @@ def test_examples_with_opposite_needs_are_put_together():
     assert [[piece.doc_id for piece in sequence] for sequence in sequences] == [[0, 2], [1, 3]]
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_every_choice_is_that_of_the_largest_dot_product(seed):
+    # With powers of two, both sides compute without rounding.
+    sizes, limits = np.random.default_rng(seed).integers((0, 1), (90, 33), (64, 2)).tolist(), Limits(128, 4, 32)
+    chosen = [[piece.doc_id for piece in sequence] for sequence in packed(sizes, limits)]
+    assert chosen == plain_dot_product_packing(sizes, limits)
+
+
 @settings(max_examples=300, deadline=None, derandomize=True)
 @given(
     st.lists(st.tuples(st.integers(0, 20), st.integers(1, 20)), max_size=25),
@@ -85,7 +107,7 @@ def test_odd_long_and_repeated_rows(spark):
     wanted = [(n, *token) for n, text in zip(ids, texts) for token in enumerate([*plain_ids(TOKENIZER, text), 1])]
     assert placed == Counter(wanted)
     assert max(map(len, grouped(rows, "sequence_id", "offset").values())) <= 4
-    assert pieces.collect() == rows
+    assert pieces.collect() == pieces.coalesce(1).collect() == rows
 
 
 def test_prompts_bear_no_loss_in_assembled_sequences(spark):
@@ -97,7 +119,16 @@ def test_prompts_bear_no_loss_in_assembled_sequences(spark):
     assert (segments, mask) == ([4, 2], [False, False, True, True, True, True, False, False])
 
 
+def test_assembling_ignores_repeated_pieces_and_never_gives_an_overlong_row(spark):
+    pieces = pack_examples(documents(spark, ["one two three"]), tokenizer_file(TOKENIZER), 1, Limits(8)).checkpoint()
+    repeated = with_clutter(pieces.union(pieces).union(pieces.withColumn("ids", F.lit(None))), "parts")
+    assert rows_of(assemble_sequences(repeated, 0, 4)) == rows_of(assemble_sequences(pieces, 0, 4))
+    with pytest.raises(PySparkException, match="more than 3 tokens"):
+        assemble_sequences(pieces, 0, 3).collect()
+
+
 def test_no_rows_give_none_and_limits_must_leave_room(spark):
-    assert pack_examples(documents(spark, []), tokenizer_file(TOKENIZER), 1).collect() == []
+    pieces = pack_examples(documents(spark, []), tokenizer_file(TOKENIZER), 1)
+    assert pieces.collect() == assemble_sequences(pieces, 0).collect() == []
     with pytest.raises(ValueError, match="at least 1"):
         Limits(loss_tokens=0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -41,6 +42,18 @@ def test_the_most_frequent_pair_is_replaced_first():
     assert (grammar.symbols.tolist(), bounds.tolist()) == ([5, 5, 4, 1, 4], [0, 3, 4, 5])
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_grammar_is_nearly_as_small_as_that_of_replacing_one_pair_at_a_time(seed):
+    ids = list(prose(seed, 400).encode())
+    symbols, rule_count = "".join(map(chr, ids)), 0
+    while symbols.count(pair := max(sorted(set(map("".join, pairwise(symbols)))), key=symbols.count)) >= 2:
+        symbols, rule_count = symbols.replace(pair, chr(256 + rule_count)), rule_count + 1
+    grammar, _ = compress([np.array(ids, np.uint32)], min_uses=2)
+    assert len(grammar.symbols) + 2 * len(grammar.rules) < 1.1 * (len(symbols) + 2 * rule_count)
+    left = "".join(map(chr, grammar.symbols))
+    assert max(left.count("".join(pair)) for pair in pairwise(left)) == 1
+
+
 def test_runs_and_copies_shrink_to_a_few_symbols():
     passage = np.random.default_rng(0).permutation(5_000).astype(np.uint32)
     grammar, _ = compress([np.zeros(100_001, np.uint32), *[passage] * 8])
