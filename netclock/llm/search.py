@@ -9,14 +9,14 @@ by ``intervals.PostingLists``, and those few are ranked across shards.
 from __future__ import annotations
 
 import math
+import secrets
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema, to_arrow_type
@@ -33,7 +33,6 @@ from netclock.sources.schemas import LONG, declare
 ANY_TERM = ""
 
 _POSTING = np.dtype([("doc", "<u2"), ("count", "<u4")])
-_SHARDS_PER_TASK = 1 << 32
 
 
 @dataclass(frozen=True)
@@ -59,23 +58,25 @@ def build_index(
     """One row per ``shard`` and ``term``, with its ``postings``, their number ``n_docs`` and their ``n_uses``.
 
     Terms are the runs of ASCII letters, digits and characters beyond ASCII, with A-Z lowered. A shard has about
-    ``shard_bytes`` of text, which changes no result. Write the index as a table to search it more than once.
+    ``shard_bytes`` of text, which changes no result. Write the index as a table to search it more than once; the
+    index of further documents can be appended to it.
 
     Texts are indexed whole. One that is null or has no term is left out, and counts for nothing. Every other row is a
     document, even if it is repeated or has no id. Other columns are ignored, and no rows give an empty index.
     """
     ship_library(docs.sparkSession)
-    texts = docs.select(column(id_col).alias("doc_id"), text_of(text_col).alias("text"))
+    # A shard takes the number of its first row. The random start keeps apart the shards of different builds.
+    row_no = F.monotonically_increasing_id() + secrets.randbits(62)
+    texts = docs.select(row_no.alias("row_no"), column(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     sizes = [(name, pa.int64()) for name in ("shard", "n_docs", "n_uses")]
     doc_ids = pa.list_(to_arrow_type(texts.schema["doc_id"].dataType))
     schema = pa.schema([*sizes, ("term", pa.string()), ("postings", pa.binary()), ("doc_ids", doc_ids)])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard_nos = count(TaskContext.get().partitionId() * _SHARDS_PER_TASK)
         for batch in batches:
             for rows in (batch.slice(first, 1 << DOC_BITS) for first in range(0, len(batch), 1 << DOC_BITS)):
                 for part in text_slices(rows["text"], shard_bytes):
-                    yield pa.RecordBatch.from_pydict(_invert(rows[part], next(shard_nos)), schema)
+                    yield pa.RecordBatch.from_pydict(_invert(rows[part]), schema)
 
     return texts.mapInArrow(index, from_arrow_schema(schema))
 
@@ -135,7 +136,7 @@ def _in_blocks(asked: DataFrame, block_size: int) -> DataFrame:
     return uses.groupBy("block", "term").agg(F.collect_list("item").alias("items"))
 
 
-def _invert(docs: pa.RecordBatch, shard_no: int) -> dict:
+def _invert(docs: pa.RecordBatch) -> dict:
     """The columns of one shard's rows. Its documents are numbered in the order of their ids."""
     terms, bounds = split_terms(docs["text"])
     encoded, lengths = terms.dictionary_encode(), np.diff(bounds)
@@ -154,7 +155,7 @@ def _invert(docs: pa.RecordBatch, shard_no: int) -> dict:
     buffers = [None, pa.py_buffer((lists * _POSTING.itemsize).astype(np.int32)), pa.py_buffer(postings.tobytes())]
     id_bounds = np.append(0, np.full(list_count, len(order))).astype(np.int32)
     return {
-        "shard": np.full(list_count, shard_no),
+        "shard": np.full(list_count, docs["row_no"][0].as_py()),
         "n_docs": np.diff(lists),
         "n_uses": sums_between(counts, lists),
         "term": pa.concat_arrays([pa.array([ANY_TERM]), encoded.dictionary]),

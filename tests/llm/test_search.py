@@ -93,9 +93,11 @@ def test_odd_long_tied_and_repeated_rows_over_many_shards_and_blocks(any_spark):
     assert Counter(rows_of(found)) == plain_search(docs, items, top=5)
 
 
-def test_a_stored_index_serves_other_parameters_and_ids(spark, tmp_path):
+def test_a_stored_index_can_grow_and_serves_other_parameters_and_ids(spark, tmp_path):
     docs, items = [(f"doc-{n}", prose(n, 5 + 3 * n)) for n in range(30)], [("question", prose(99, 20))]
-    build_index(spark.createDataFrame(docs, "Doc_Id string, Text string")).write.parquet(str(tmp_path / "index"))
+    for delivery in (docs[:20], docs[20:]):
+        index = build_index(spark.createDataFrame(delivery, "Doc_Id string, Text string"))
+        index.coalesce(1).write.parquet(str(tmp_path / "index"), mode="append")
     queries = spark.createDataFrame(items, "name string, text string")
     found = search(spark.read.parquet(str(tmp_path / "index")), queries, 3, Bm25(12, 75), id_col="name")
     assert Counter(rows_of(found)) == plain_search(docs, items, top=3, k1=12, b=75)
