@@ -79,11 +79,13 @@ def rotate_perspectives(
         ranges, range_views = _in_ranges(large.matching(rows), participants, F.length(rendering["segment"]))
         rows, views = large.not_matching(rows).unionByName(ranges), large.not_matching(views).unionByName(range_views)
 
-    in_order = Window.partitionBy(*_RANGE, "speaker").orderBy(*_ORDER)
+    # As one column the range stays the key of a single shuffle, even where its number is a constant.
+    rows, views = (side.withColumn("range", F.struct(*_RANGE)).drop(*_RANGE) for side in (rows, views))
+    in_order = Window.partitionBy("range", "speaker").orderBy(*_ORDER)
     end = F.col("chars_before") + F.sum(F.length("segment")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    segments = rows.repartition(*_RANGE).distinct().join(views, _RANGE).withColumns(rendering)
+    segments = rows.repartition("range").distinct().join(views, "range").withColumns(rendering)
     return segments.withColumns({"place": F.row_number().over(in_order), "stop": end}).selectExpr(
-        "dialogue.id as conv_id",
+        "range.dialogue.id as conv_id",
         "speaker",
         "messages_before + place - 1 as message_no",
         "role",

@@ -11,6 +11,7 @@ from netclock.llm.chat import Template, assemble_examples, rotate_perspectives
 from netclock.sources.schemas import LONG, TEXT, declare
 from tests.building import rows_of, table
 from tests.llm.texts import stored_rows, with_clutter
+from tests.test_scale import shuffled_rows
 
 BRACKETS = Template("<<", ">>")
 
@@ -108,6 +109,14 @@ def test_the_plan_learns_every_message_exactly_once(spark, medium_dir):
     assert learned == Counter((row["conv_id"], row["role"], f"{row['text']}<|im_end|>") for row in spoken)
 
 
+def test_the_messages_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(turn % 5, turn, "a", "hello") for turn in range(100)]
+    assert sorted(shuffled_rows(rotate_perspectives(messages(session, rows)))) == [5, 100]
+
+
 def test_no_rows_give_none(spark):
     segments = rotate_perspectives(messages(spark, []))
     assert rows_of(segments) == rows_of(assemble_examples(segments, 10)) == []
