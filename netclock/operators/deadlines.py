@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from netclock.definitions import KPIS, Kpi, milestones_of
-from netclock.functions.time import MINUTE_US
+from netclock.functions.time import MINUTE_US, to_minutes
 from netclock.operators.blocks import find_blocks
 from netclock.operators.clock import WorkingClock
 from netclock.operators.events import happened_before, place_in_history
@@ -82,3 +83,26 @@ def target_alerts(spans: DataFrame) -> DataFrame:
     """Those of ``spans_until`` that are over their target, whether ended or still open."""
     over_target = spans.where("net_minutes > target_minutes")
     return over_target.selectExpr("process_id", "kpi_name", "net_minutes", "span_end is null as is_open")
+
+
+def spans_within_target(measured: DataFrame, reading: int, kpis: Sequence[Kpi] = KPIS) -> DataFrame:
+    """The open spans in ``measure_milestones`` that are not over their target at this reading of the clock.
+
+    Until its process has another event, such a span has used the working time since the reading ``origin``, and it
+    is over its target from ``due_reading`` on.
+    """
+
+    def fields(kpi: Kpi) -> dict:
+        origin = f"last_reading - ({kpi.end.name}_net - {kpi.start.name}_net)"
+        # Half a minute more is rounded up.
+        allowance = kpi.target_minutes * MINUTE_US + MINUTE_US // 2
+        return {**span_bounds(kpi), "origin": origin, "due_reading": f"{origin} + {allowance}L"}
+
+    spans = measured.select("process_id", per_kpi(fields, kpis)).where("span_start is not null and span_end is null")
+    return spans.where(f"due_reading > {reading}L").drop("span_start", "span_end")
+
+
+def fallen_due(waiting: DataFrame, reading: int) -> DataFrame:
+    """The ``target_alerts`` of those ``spans_within_target`` that, left idle, are over it at a later reading."""
+    net_minutes, is_open = to_minutes(f"{reading}L - origin").alias("net_minutes"), F.lit(True).alias("is_open")
+    return waiting.where(f"due_reading <= {reading}L").select("process_id", "kpi_name", net_minutes, is_open)

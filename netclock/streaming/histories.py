@@ -74,6 +74,10 @@ class HistoryJob(StreamJob):
     def result(self) -> DataFrame:
         return self.current.read()
 
+    def is_outdated(self) -> bool:
+        """Whether ``current`` was made on another basis, so that even a batch without rows has work to do."""
+        return self.current.version() != self.summaries.version()
+
     def _update(self, batch_id: int) -> None:
         arrived = self.history.read(batch_id).select("process_id", period_of("event_datetime").alias("period"))
         touched = Lookup(arrived.distinct(), _PROCESS_PERIOD)

@@ -1,4 +1,9 @@
-"""A journal of target alerts under a moving "now", in which an idle span raises an alert without any new event."""
+"""A journal of target alerts under a moving "now", in which an idle span raises an alert without any new event.
+
+Without a new event for its process, a standing alert cannot change, and a span can only use up its target. When it will
+is known in advance, as a reading of the working clock. So a check looks at just the processes with new events and at
+the spans whose reading has come, however many others the job has seen.
+"""
 
 from __future__ import annotations
 
@@ -8,25 +13,26 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from netclock.functions.time import instant
-from netclock.operators.deadlines import target_alerts
+from netclock.operators.deadlines import fallen_due, spans_within_target, target_alerts
 from netclock.operators.events import timed_events
 from netclock.operators.kpis import spans_until
+from netclock.operators.salting import Lookup
 from netclock.sources.inputs import one_row
 from netclock.sources.schemas import EVENT_LOG, FLAG, INT, LONG, TEXT, TIME, declare
-from netclock.sources.tables import AppendTable
+from netclock.sources.tables import AppendTable, KeyedTable
 from netclock.streaming.histories import LiveMeasures
 from netclock.streaming.job import StreamJob
 from netclock.streaming.periods import PeriodTable, period_of
 
 _SPAN = {"process_id": TEXT, "kpi_name": TEXT}
-_STATE = {"net_minutes": INT, "is_open": FLAG}
 # A row counts once it has both happened and arrived.
 _KNOWN_AT = "greatest(event_datetime, insert_date)"
 
 
 class AlertJournal(StreamJob):
     """The stream only stores the rows. Each ``advance`` takes in those that have come to count, and appends to
-    ``journal`` the alerts that were ``raised``, ``withdrawn`` or, while still standing, ``closed`` since the last."""
+    ``journal`` the alerts that were ``raised``, ``withdrawn`` or, while still standing, ``closed`` since the last.
+    ``waiting`` has the open spans that are still within their target."""
 
     def __init__(self, calendar: DataFrame, folder: str):
         spark = calendar.sparkSession
@@ -34,8 +40,8 @@ class AlertJournal(StreamJob):
         self.arrivals = PeriodTable(spark, f"{folder}/arrivals", EVENT_LOG, _KNOWN_AT)
         self.measures = LiveMeasures(calendar, f"{folder}/measures")
         self.checks = AppendTable(spark, f"{folder}/checks", declare(check_no=LONG, checked_at=TIME, last_batch=LONG))
-        self.standing = AppendTable(spark, f"{folder}/standing", declare(**_SPAN, **_STATE))
-        entry = declare(checked_at=TIME, **_SPAN, alert_change=TEXT, **_STATE)
+        self.waiting = KeyedTable(spark, f"{folder}/waiting", declare(**_SPAN, origin=LONG, due_reading=LONG), _SPAN)
+        entry = declare(checked_at=TIME, **_SPAN, alert_change=TEXT, net_minutes=INT, is_open=FLAG)
         self.journal = AppendTable(spark, f"{folder}/journal", entry)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -46,37 +52,54 @@ class AlertJournal(StreamJob):
 
     def advance(self, now: datetime) -> None:
         """Move on to ``now``, after finishing any check that was stopped. A time already reached changes nothing."""
-        last = self._finish_last_check()
+        last, previous = [*self.checks.read().orderBy(F.desc("check_no")).take(2), None, None][:2]
+        if last and not self.journal.has(last.check_no):
+            self._check(last, previous)
         if last is None or last.checked_at < now:
-            number = last.check_no + 1 if last else 0
+            check = Row(check_no=last.check_no + 1 if last else 0, checked_at=now, last_batch=self.arrivals.last_load())
             # The check is recorded first, so that after a stop it is finished with the same rows.
-            values = f"{number}L as check_no", f"{self.arrivals.last_load()}L as last_batch"
-            self.checks.append(one_row(self.spark, instant(now).alias("checked_at"), *values), number)
-            self._finish_last_check()
+            values = f"{check.check_no}L as check_no", f"{check.last_batch}L as last_batch"
+            self.checks.append(one_row(self.spark, instant(now).alias("checked_at"), *values), check.check_no)
+            self._check(check, last)
 
     def result(self) -> DataFrame:
         return self.journal.read()
 
-    def _finish_last_check(self) -> Row | None:
-        check, previous = [*self.checks.read().orderBy(F.desc("check_no")).take(2), None, None][:2]
-        if check is None or self.journal.has(check.check_no):
-            return check
-        self.measures.store(self.arrivals.read_where(_newly_known(check, previous)), check.check_no)
-        spans = spans_until(self.measures.result(), self.measures.clock, check.checked_at)
-        self.standing.append(target_alerts(spans), check.check_no)
-
-        before = self.standing.read(check.check_no - 1).selectExpr(*_SPAN, "is_open as was_open")
-        change = F.expr(
-            "case when was_open is null then 'raised' when is_open is null then 'withdrawn'"
-            " when was_open and not is_open then 'closed' end"
-        )
-        entries = (
-            self.standing.read(check.check_no)
-            .join(before, list(_SPAN), "full")
-            .withColumns({"checked_at": instant(check.checked_at), "alert_change": change})
-        )
-        self.journal.append(entries.where("alert_change is not null").drop("was_open"), check.check_no)
-        return check
+    def standing(self) -> DataFrame:
+        """The alerts that stood at the last check, and whether each span ``is_open``."""
+        return _standing(self.journal.read())
+
+    def _check(self, check: Row, previous: Row | None) -> None:
+        number, known = check.check_no, self.arrivals.read_where(_newly_known(check, previous))
+        if self.measures.is_outdated() or not known.isEmpty():
+            self.measures.store(known, number)
+        reading, waiting = self.measures.clock.reading_at(check.checked_at), self.waiting.read(number - 1)
+        entries = fallen_due(waiting, reading).withColumn("alert_change", F.lit("raised"))
+        joining, leaving = waiting.limit(0), entries.select(*_SPAN)
+        if self.measures.current.has(number):
+            measured = self.measures.current.written(number)
+            touched = Lookup(measured.select("process_id"), stored=True)
+            joining = spans_within_target(measured, reading)
+            leaving = leaving.union(touched.matching(waiting.select(*_SPAN)))
+            alerts = target_alerts(spans_until(measured, self.measures.clock, check.checked_at))
+            changes = _changes(_standing(touched.matching(self.journal.read())), alerts)
+            entries = touched.not_matching(entries).unionByName(changes)
+        self.waiting.upsert(joining, number, remove=leaving)
+        self.journal.append(entries.withColumn("checked_at", instant(check.checked_at)), number)
+
+
+def _standing(entries: DataFrame) -> DataFrame:
+    """The spans whose last entry is no withdrawal."""
+    return entries.groupBy(*_SPAN).agg(F.max_by("is_open", "checked_at").alias("is_open")).dropna()
+
+
+def _changes(before: DataFrame, alerts: DataFrame) -> DataFrame:
+    change = (
+        "case when was_open is null then 'raised' when is_open is null then 'withdrawn'"
+        " when was_open and not is_open then 'closed' end as alert_change"
+    )
+    compared = alerts.join(before.withColumnRenamed("is_open", "was_open"), list(_SPAN), "full")
+    return compared.selectExpr(*alerts.columns, change).where("alert_change is not null")
 
 
 def _newly_known(check: Row, previous: Row | None) -> Column:

@@ -156,6 +156,39 @@ def test_the_journal_follows_time_and_late_rows_and_survives_a_stop(spark, folde
     ]
 
 
+def test_a_check_without_arrivals_touches_only_the_spans_that_fall_due(spark, tmp_path, folder):
+    job = AlertJournal(office_hours(spark), folder)
+    closed = [row for n in range(20) for row in history(f"{n}", "t4 t5", minutes=2 * 24 * 60)]
+    idle = history("idle", "t4 B B N", "03 10:00", minutes=30)
+    job.store(log_of(spark, [*closed, *idle, event("recent", "03 17:00", "t4")]), 0)
+    job.advance(at("04 09:00"))
+    earlier_files = set(tmp_path.rglob("*.parquet"))
+    for table_files in ("measures/**/*.parquet", "journal/*/*.parquet"):
+        damage(tmp_path / "job", table_files)
+
+    # The half hour for which the idle process was blocked puts off its alert.
+    for now in ("04 10:30:29", "04 10:30:30"):
+        job.advance(at(now))
+    assert job.journal.read(1).isEmpty()
+    assert rows_of(job.journal.read(2)) == [(at("04 10:30:30"), "idle", "kpi_t5_t4", "raised", 481, True)]
+    assert rows_of(job.waiting.read(), "process_id") == [("recent",)]
+    new_files = map(str, set(tmp_path.rglob("*.parquet")) - earlier_files)
+    assert rows_of(spark.read.schema("process_id string").parquet(*new_files).dropna().distinct()) == [("idle",)]
+
+
+def test_a_withdrawn_alert_can_return_and_another_calendar_needs_no_arrival(spark, folder):
+    job = AlertJournal(office_hours(spark), folder)
+    late_block = [event("p", time, "B", inserted="02 11:00") for time in ("01 11:00", "01 17:00")]
+    job.store(log_of(spark, [event("p", "01 09:00", "t4"), *late_block]), 0)
+    for now in ("02 10:00", "02 12:00", "02 16:00"):
+        job.advance(at(now))
+    assert rows_of(job.standing()) == [("p", "kpi_t5_t4", True)]
+    job = AlertJournal(office_hours(spark).where("valid_range_start_id = 9"), folder)
+    job.advance(at("02 17:00"))
+    changes = [row[1:] for row in rows_of(job.result(), "checked_at", "alert_change", "net_minutes")]
+    assert changes == [("raised", 540), ("withdrawn", None)] * 2 and job.standing().isEmpty()
+
+
 @pytest.mark.parametrize("expected_rows", [None, 1])
 def test_state_is_kept_on_disk_however_small_it_starts(spark, inbox, folder, expected_rows):
     stream = inbox.receive(history("p", "t0"))
