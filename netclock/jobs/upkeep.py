@@ -20,6 +20,7 @@ from netclock.jobs.runs import another_run, fingerprint, run_once
 from netclock.operators.changes import apply_changes, change_fault
 from netclock.operators.events import arrival_date, fold_repeats, timed_events
 from netclock.operators.milestones import earliest
+from netclock.operators.repairs import REPAIR_FLAGS, repair_rows
 from netclock.operators.salting import Lanes, Lookup
 from netclock.session import together
 from netclock.sources.inputs import one_row, read_parquet
@@ -93,6 +94,24 @@ def merge_changes(log: DataFrame, changes: DataFrame, target: str, run_id: str |
     return read_parquet(spark, f"{target}/log", EVENT_LOG)
 
 
+def repair_log(log: DataFrame, registry: DataFrame, target: str, run_id: str | None = None) -> DataFrame:
+    """Write the log as ``repair_rows`` mends it to ``log``, and each changed row, old and new, to ``repairs``.
+
+    Both appear together or not at all. Returns every mended row with the flags that tell what changed.
+    """
+    spark, mended = log.sparkSession, repair_rows(log, registry)
+
+    def write(folder: str) -> None:
+        together(
+            spark,
+            lambda: mended.select(*EVENT_LOG.names).write.parquet(f"{folder}/log"),
+            lambda: mended.where(" or ".join(REPAIR_FLAGS.values())).write.parquet(f"{folder}/repairs"),
+        )
+
+    run_once(spark, target, run_id or fingerprint(log, registry.select("process_id")), write)
+    return mended.select(*EVENT_LOG.names, *REPAIR_FLAGS.values())
+
+
 def archive_finished(log: DataFrame, quiet_since: date, target: str, run_id: str | None = None) -> DataFrame:
     """Split the log into ``store=archive``, with a folder per ``done_month``, and ``store=live``.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Collection
 from functools import reduce
 
@@ -13,6 +12,7 @@ from netclock.definitions import BLOCKED_STATUS, MILESTONES
 from netclock.functions.time import day_literal
 from netclock.operators.calendars import judge_calendar_rows, stack_calendars
 from netclock.operators.events import timed_events
+from netclock.operators.repairs import respelt
 from netclock.operators.salting import Lookup
 from netclock.session import pin
 from netclock.sources.inputs import one_row, require_columns, require_values
@@ -80,8 +80,7 @@ def _row_checks(calendar: DataFrame) -> dict[str, Column]:
 
 def _misspelt(column: str, codes: Collection[str]) -> Column:
     """Whether a value misses a code only by outer spaces or the case of ASCII letters."""
-    tidied = F.translate(F.trim(column), string.ascii_lowercase, string.ascii_uppercase)
-    return ~F.col(column).isin(sorted(codes)) & tidied.isin(sorted(codes))
+    return respelt(column, codes) != F.col(column)
 
 
 def _surplus_copies(log: DataFrame) -> DataFrame:
