@@ -2,6 +2,7 @@
 
 from netclock.definitions import KPIS, MILESTONES, Kpi, Milestone
 from netclock.jobs.load import backfill_kpi_fact, load_kpi_fact
+from netclock.jobs.nightly import NightlyWarehouse
 from netclock.jobs.refresh import CurrentFact
 from netclock.jobs.warehouse import Warehouse
 from netclock.operators.blocks import find_blocks
@@ -20,6 +21,7 @@ __all__ = [
     "CurrentFact",
     "Kpi",
     "Milestone",
+    "NightlyWarehouse",
     "SchemaError",
     "Warehouse",
     "WorkingClock",

@@ -80,10 +80,7 @@ class CurrentFact:
         """Store the revised calendar in ``calendars``, carry it into the table and return the KPIs that moved."""
         self._revisions.append(revisions, fingerprint(revisions))
         revised = WorkingClock(self.calendars.replace(run_date, self.revised(calendar)))
-        # A span touches a revised day if a clock that runs only on those days advances during it.
-        revised_days = WorkingClock(whole_days(revisions))
-        spans = revised_days.read(kpi_values(self.read()), opened="span_start", closed="span_end")
-        touched = Lookup(process_ids(spans.where("opened < closed")))
+        touched = Lookup(processes_open_on(self.read(), revisions))
         return self._restate(touched, kpi_fact(touched.extract(log.select(*EVENT_COLUMNS)), revised, run_date))
 
     def _restate(self, processes: Lookup, fresh: DataFrame) -> DataFrame:
@@ -99,3 +96,10 @@ class CurrentFact:
             self._table.upsert(replacements, remove=differing.where("new is null"))
         values = per_kpi(lambda kpi: {"old_minutes": f"old.{kpi.name}", "new_minutes": f"new.{kpi.name}"})
         return differing.select("process_id", values).where("old_minutes is distinct from new_minutes")
+
+
+def processes_open_on(fact: DataFrame, days: DataFrame) -> DataFrame:
+    """The processes with a measured span that touches any ``day_id`` given."""
+    # A clock that runs only on those days advances during such a span.
+    spans = WorkingClock(whole_days(days)).read(kpi_values(fact), opened="span_start", closed="span_end")
+    return process_ids(spans.where("opened < closed"))

@@ -23,6 +23,12 @@ _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
+def parse_lines(feed: DataFrame) -> DataFrame:
+    """Every line as parsed for its format. One that is neither ``csv`` nor ``json`` has the verdict unknown_format."""
+    others = feed.where("(line_format in ('csv', 'json')) is not true").withColumn("verdict", F.lit("unknown_format"))
+    return parse_csv_lines(feed).unionByName(parse_json_lines(feed)).unionByName(others, allowMissingColumns=True)
+
+
 def parse_csv_lines(feed: DataFrame) -> DataFrame:
     """Add ``verdict`` and the log's columns to each ``csv`` line, whose fields come in the log's order.
 
