@@ -4,15 +4,9 @@ from __future__ import annotations
 
 from netclock.plans.common_sql import HISTORY, KPIS_ON_RUN_DATE, RANGES, kpis_until
 from netclock.plans.loads_sql import PROCESS_KPI_FACT
-from netclock.plans.upkeep_sql import judged_lines
-from netclock.sources.schemas import EVENT_LOG
+from netclock.plans.upkeep_sql import JUDGED_MESSAGES
 
-_MEMBERS = ", ".join(f"{name} := json_extract_string(message, '{name}')" for name in EVENT_LOG.names)
-
-STREAM_INGEST_EVENT_LOG = judged_lines(f"""
-    select line_id, json_type(message) = 'OBJECT' as is_whole, false as is_header, struct_pack({_MEMBERS}) as f
-    from (select line_id, if(json_valid(line_text), line_text, null) as message
-          from tracking_feed where line_format = 'json')""")
+STREAM_INGEST_EVENT_LOG = JUDGED_MESSAGES
 
 STREAM_KPI_FACT = PROCESS_KPI_FACT
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netclock.jobs import upkeep, validation
+from netclock.jobs.drafting import draft_calendar
 from netclock.jobs.ingest import ingest_csv_lines
 from netclock.plans.inputs import RUN_DATE, Inputs
 from netclock.reports import traffic
@@ -16,6 +17,7 @@ from netclock.sources.inputs import TABLE_SCHEMAS, table_path
 from netclock.sources.tables import publish
 
 QUIET_SINCE = date(2023, 10, 1)
+DRAFTED_DAYS = (date(2023, 1, 2), date(2024, 1, 31))
 
 _RUN_ID = RUN_DATE.isoformat()
 
@@ -61,6 +63,18 @@ def merge_log_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.merge_changes(inputs.log, inputs.changes, scratch_folder(spark, "merged"), _RUN_ID)
 
 
+def repair_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log with its misspelt ids and codes and its impossible times mended, and flags for what was."""
+    inputs = Inputs(spark, data_dir)
+    return upkeep.repair_log(inputs.log, inputs.registry, scratch_folder(spark, "repaired"), _RUN_ID)
+
+
+def infer_working_calendar(spark: SparkSession, data_dir: str, period: tuple[date, date] = DRAFTED_DAYS) -> DataFrame:
+    """Each hour's activity, whether the calendar has it as working time, and whether the log shows it to be."""
+    inputs = Inputs(spark, data_dir)
+    return draft_calendar(inputs.log, *period, scratch_folder(spark, "draft"), inputs.calendar).hours
+
+
 def dedupe_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log compacted to one row per event."""
     return upkeep.compact_log(Inputs(spark, data_dir).log, scratch_folder(spark, "compacted"), _RUN_ID).read()

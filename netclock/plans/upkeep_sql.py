@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from netclock.plans.common_sql import HISTORY
+from netclock.plans.common_sql import HISTORY, RANGES
 
 _TEXTS, _TIMES = ("process_id", "content", "process_status"), ("event_datetime", "update_date", "insert_date")
 _COLUMNS = ["process_id", "event_datetime", "content", "process_status", "update_date", "insert_date"]
@@ -10,7 +10,7 @@ _FIELD = '("(?:[^"]|"")*"|[^,"]*)'
 _TIME = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
 
 
-def judged_lines(lines: str) -> str:
+def _judged_lines(lines: str) -> str:
     """A query for the verdict and values of lines that have ``is_whole``, ``is_header`` and a struct ``f`` of text."""
     bad_time = " or ".join(
         f"f.{name} is not null and not (regexp_full_match(f.{name}, '{_TIME}') and f.{name} >= '0001'"
@@ -32,12 +32,15 @@ def _unquoted(field: str) -> str:
     return f"""nullif(if({field} like '"%', replace({field}[2:-2], '""', '"'), {field}), '')"""
 
 
+def _plain(column: str) -> str:
+    return f"translate(trim({column}, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+
+
 def _misspelt(column: str, codes: str) -> str:
-    tidied = f"translate(trim({column}, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
-    return f"not regexp_full_match({column}, '{codes}') and regexp_full_match({tidied}, '{codes}')"
+    return f"not regexp_full_match({column}, '{codes}') and regexp_full_match({_plain(column)}, '{codes}')"
 
 
-INGEST_EVENT_LOG = judged_lines(f"""
+INGEST_EVENT_LOG = _judged_lines(f"""
     select line_id, is_whole,
            struct_pack({", ".join(f"{name} := {_unquoted(f'raw.{name}')}" for name in _COLUMNS)}) as f,
            {" and ".join(f"{_unquoted(f'raw.{name}')} = '{name}'" for name in _COLUMNS)} as is_header
@@ -45,6 +48,13 @@ INGEST_EVENT_LOG = judged_lines(f"""
                  regexp_extract(line_text, '^{",".join([_FIELD] * 6)}$', {_COLUMNS}) as raw
           from tracking_feed where line_format = 'csv')""")
 
+_MEMBERS = ", ".join(f"{name} := json_extract_string(message, '{name}')" for name in _COLUMNS)
+
+JUDGED_MESSAGES = _judged_lines(f"""
+    select line_id, json_type(message) = 'OBJECT' as is_whole, false as is_header, struct_pack({_MEMBERS}) as f
+    from (select line_id, if(json_valid(line_text), line_text, null) as message
+          from tracking_feed where line_format = 'json')""")
+
 _CHECKS = {
     "null_id": "process_id is null",
     "null_time": "event_datetime is null",
@@ -103,6 +113,34 @@ select f.process_id, f.event_datetime, f.content, f.process_status, f.changed_at
        if(l.process_id is null, f.changed_at, l.insert_date)
 from final f left join process_tracking l using (process_id, event_datetime, content) where f.change_type != 'D'"""
 
+REPAIR_EVENT_LOG = f"""
+with registered as (
+    select {_plain("process_id")} as plain, min(process_id) as registered_id
+    from process_registry group by plain having count(*) = 1
+),
+flagged as (
+    select *, coalesce(registered_id != process_id, false) as id_repaired,
+           coalesce(insert_date is not null and event_datetime is null or event_datetime > insert_date
+                    or event_datetime = '1970-01-01' and event_datetime != insert_date, false) as time_repaired,
+           coalesce({_CHECKS["misspelt_content"]}, false) as content_repaired,
+           coalesce({_CHECKS["misspelt_status"]}, false) as status_repaired
+    from process_tracking left join registered on plain = {_plain("process_id")}
+)
+select * exclude (plain, registered_id) replace (
+    if(id_repaired, registered_id, process_id) as process_id,
+    if(time_repaired, insert_date, event_datetime) as event_datetime,
+    if(content_repaired, {_plain("content")}, content) as content,
+    if(status_repaired, {_plain("process_status")}, process_status) as process_status
+) from flagged"""
+
+# The columns of ``infer_working_calendar`` that are not inferred.
+HOURLY_ACTIVITY = f"""
+with {RANGES}
+select hour_start, count(distinct process_id) as process_count,
+       exists (from ranges where range_start <= hour_start and hour_start < range_end) as in_calendar
+from range(timestamp '2023-01-02', timestamp '2024-02-01', interval 1 hour) hours(hour_start)
+left join process_tracking on date_trunc('hour', event_datetime) = hour_start group by hour_start"""
+
 DEDUPE_EVENT_LOG = """
 select process_id, event_datetime, content, process_status,
        max(update_date) as update_date, min(insert_date) as insert_date, count(*) as copies
