@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from netclock.definitions import Milestone
 from netclock.functions.time import instant
 from netclock.jobs import upkeep
+from netclock.jobs.drafting import draft_calendar
 from netclock.jobs.ingest import ingest_csv_lines
 from netclock.jobs.load import backfill_kpi_fact, load_kpi_fact
+from netclock.jobs.nightly import NightlyWarehouse
 from netclock.jobs.refresh import CurrentFact
+from netclock.jobs.states import TABLES
 from netclock.jobs.validation import validate_log
 from netclock.jobs.versions import fold_fact_history
 from netclock.jobs.warehouse import Warehouse
@@ -75,6 +78,26 @@ def resize_table(warehouse: Warehouse, table: str, buckets=None) -> None:
     warehouse.resize(table, buckets)
 
 
+def start_nightly(log: DataFrame, calendar: DataFrame, target: str, run_date: date) -> None:
+    """Store a log, a calendar and their fact table as the first state for nightly runs."""
+    NightlyWarehouse(log.sparkSession, target).start(log, calendar, run_date)
+
+
+def nightly(feed: DataFrame, changes: DataFrame, revisions: DataFrame, target: str, run_date: date) -> None:
+    """Take in new feed lines, corrections and calendar revisions, and publish all tables together."""
+    warehouse = NightlyWarehouse(feed.sparkSession, target)
+    before, after = warehouse.current(), warehouse.run(feed, changes, revisions, run_date)
+    for table in TABLES:
+        print(f"{table}: {0 if after == before else after.added(table).count()} rows written")
+
+
+def read_nightly(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """Show or export a table of the last nightly state, such as log, calendar, fact or rejected_lines."""
+    if table not in TABLES:
+        raise SystemExit(f"The table must be one of {', '.join(TABLES)}.")
+    return NightlyWarehouse(spark, target).current().read(table)
+
+
 def fold_history(fact: DataFrame, target: str) -> None:
     """Fold the fact table's new loads into one row per version of each process's figures."""
     fold_fact_history(fact, target)
@@ -117,6 +140,18 @@ def merge(log: DataFrame, changes: DataFrame, target: str, run_id=None) -> None:
     upkeep.merge_changes(log, changes, target, run_id)
 
 
+def repair(log: DataFrame, registry: DataFrame, target: str, run_id=None) -> None:
+    """Write a copy of the log with misspelt ids and codes and impossible times mended, and a record of each repair."""
+    upkeep.repair_log(log, registry, target, run_id)
+
+
+def infer_calendar(log: DataFrame, first_day: date, last_day: date, target: str, calendar=None) -> DataFrame:
+    """Draft a calendar from when the log shows work. Show it or, given a calendar, the days on which they differ."""
+    draft = draft_calendar(log, first_day, last_day, target, calendar)
+    shown = draft.calendar if calendar is None else draft.disagreements
+    return shown.orderBy(*shown.columns)
+
+
 def compact(log: DataFrame, target: str, run_id=None) -> None:
     """Write a copy of the log with one row per event."""
     upkeep.compact_log(log, target, run_id)
@@ -170,6 +205,9 @@ _COMMANDS = (
     load_distributed,
     describe_tables,
     resize_table,
+    start_nightly,
+    nightly,
+    read_nightly,
     fold_history,
     refresh,
     backfill,
@@ -178,6 +216,8 @@ _COMMANDS = (
     ingest,
     validate,
     merge,
+    repair,
+    infer_calendar,
     compact,
     store_by_arrival,
     archive,
@@ -195,6 +235,7 @@ _INPUTS = {
     "changes": schemas.CHANGES,
     "revisions": schemas.CALENDAR_REVISIONS,
     "feed": schemas.FEED,
+    "registry": schemas.REGISTRY,
     "fact": schemas.KPI_FACT,
 }
 _ROLES = ("log", "calendar", "fact")
@@ -203,6 +244,7 @@ _VALUES = {
     "target": {"help": "the folder that holds the job's tables"},
     "run_date": {**_DATE, "help": "the date to stamp on the rows written"},
     "dates": {**_DATE, "nargs": "+", "help": "the dates of the snapshots"},
+    **{f"{end}_day": {**_DATE, "help": f"the {end} day of the period"} for end in ("first", "last")},
     "quiet_since": {**_DATE, "help": "archive finished processes that have no event from this date on"},
     "id_width": {"type": int, "help": "turn away process ids longer than this"},
     "load_id": {"help": "a name for this load, so that a retry adds nothing"},

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from netclock.definitions import Milestone
 from netclock.jobs.load import backfill_kpi_fact, load_configured_kpis, load_kpi_fact
+from netclock.jobs.nightly import NightlyWarehouse, compare_states
 from netclock.jobs.refresh import CurrentFact
 from netclock.jobs.versions import fold_fact_history
 from netclock.jobs.warehouse import Warehouse
@@ -137,6 +138,14 @@ def kpi_restate_after_calendar_revision(spark: SparkSession, data_dir: str, run_
     return fact.restate_calendar(inputs.log, inputs.calendar, inputs.revisions, run_date)
 
 
+def nightly_warehouse_run(spark: SparkSession, data_dir: str, start_date: date = RUN_DATE) -> DataFrame:
+    """What becomes of each process's fact row when a night's lines, corrections and revisions are taken in together."""
+    inputs, warehouse = Inputs(spark, data_dir), NightlyWarehouse(spark, scratch_folder(spark, "nightly"))
+    before = warehouse.start(inputs.log, inputs.calendar, start_date)
+    after = warehouse.run(inputs.feed, inputs.changes, inputs.revisions, start_date + timedelta(days=1))
+    return compare_states(before, after)
+
+
 def configured_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPIs that the rule table defines, one row per process and KPI."""
     inputs = Inputs(spark, data_dir)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from netclock.plans.common_sql import HISTORY, KPIS, RANGES, RUN_DATE, kpis, measured
-from netclock.plans.upkeep_sql import MERGE_LOG_CHANGES
+from netclock.plans.upkeep_sql import INGEST_EVENT_LOG, JUDGED_MESSAGES, MERGE_LOG_CHANGES
 
 
 def _load(condition: str, day: str) -> str:
@@ -89,13 +89,32 @@ KPI_FACT_BACKFILL = " union all ".join(
 
 KPI_RESTATE_AFTER_CORRECTIONS = f"with corrected as ({MERGE_LOG_CHANGES}) {_moved(kpis(log='corrected'))}"
 
-KPI_RESTATE_AFTER_CALENDAR_REVISION = f"""
-with revised as (
+_REVISED = """
+revised as (
     from working_calendar anti join calendar_revisions using (day_id)
     union all
     select day_id, valid_range_start_id, valid_range_end
     from calendar_revisions qualify revision_no = max(revision_no) over (partition by day_id)
-) {_moved(kpis(calendar="revised"))}"""
+)"""
+
+KPI_RESTATE_AFTER_CALENDAR_REVISION = f"with {_REVISED} {_moved(kpis(calendar='revised'))}"
+
+NIGHTLY_WAREHOUSE_RUN = f"""
+with appended as (
+    from process_tracking
+    union all
+    select * exclude (line_id, verdict) from ({INGEST_EVENT_LOG} union all {JUDGED_MESSAGES}) where verdict = 'ok'
+),
+corrected as (with process_tracking as (from appended) from ({MERGE_LOG_CHANGES})), {_REVISED},
+earlier as (with {KPIS} select process_id, row({_FIGURES})::varchar as was from fact),
+later as (with {kpis("corrected", "revised")} select *, row({_FIGURES})::varchar as is_now from fact)
+select process_id,
+       case when was is null then 'added' when is_now is null then 'removed'
+            when was = is_now then 'unchanged' else 'changed' end as outcome, {_FIGURES},
+       case outcome when 'removed' then null when 'unchanged' then {RUN_DATE} else {RUN_DATE} + 1 end as insert_date,
+       coalesce(row_count, 0) as log_rows
+from earlier full join later using (process_id)
+left join (select process_id, count(*) as row_count from corrected group by all) using (process_id)"""
 
 CONFIGURED_KPIS = f"""
 with {RANGES}, {HISTORY},

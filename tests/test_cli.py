@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from netclock.cli import main
@@ -18,6 +20,7 @@ TABLES = {
     "changes": "tracking_changes",
     "revisions": "calendar_revisions",
     "feed": "tracking_feed",
+    "registry": "process_registry",
 }
 
 
@@ -67,6 +70,16 @@ def test_refresh_from_a_log_stored_by_arrival(run, spark, tmp_path):
     assert CurrentFact(spark, f"{tmp_path}/target").read().first().kpi_t1_t0 == 60
 
 
+def test_a_nightly_run_and_reading_its_state(run, capsys):
+    run("start-nightly log calendar --run-date 2024-02-01")
+    for _ in range(2):
+        run("nightly feed changes revisions --run-date 2024-02-02")
+    first, second = re.findall(r"^fact: (\d+) rows", capsys.readouterr().out, re.MULTILINE)
+    assert int(first) > int(second) == 0
+    run("read-nightly --table rejected_lines")
+    assert "malformed" in capsys.readouterr().out
+
+
 def test_check_alerts(run, tmp_path, capsys):
     write_table(tmp_path / "inbox" / "first.parquet", EVENT_LOG, history("idle", "t0"))
     run(f"check-alerts calendar --arrivals {tmp_path}/inbox --now 2024-02-01")
@@ -89,6 +102,8 @@ def test_refresh_and_restate(run, spark, tmp_path, capsys):
         "ingest feed",
         "validate log calendar",
         "merge log changes",
+        "repair log registry",
+        "infer-calendar log --first-day 2024-01-01 --last-day 2024-01-31",
         "compact log",
         "archive log --quiet-since 2024-01-01",
         "stream calendar --arrivals {data_dir}/process_tracking*",
