@@ -48,7 +48,7 @@ def load(
 ) -> None:
     """Measure every process and append its KPIs to the fact table."""
     options = {"id_width": id_width, "load_id": load_id, "milestones": milestones, "fact_table": fact_table}
-    load_kpi_fact(log, calendar, target, run_date, in_buckets=in_buckets, **options)
+    load_kpi_fact(log, calendar, target, run_date, in_buckets=log if in_buckets else None, **options)
 
 
 def create_tables(warehouse: Warehouse, log_buckets, calendar_buckets, fact_buckets, id_width=None) -> None:

@@ -63,7 +63,7 @@ def load_kpi_fact(
     load_id: str | None = None,
     milestones: Iterable[Milestone] = (),
     fact_table: str | None = None,
-    in_buckets: bool = False,
+    in_buckets: DataFrame | None = None,
 ) -> LoadTarget:
     """Append one fact row per process, all or nothing, and set aside what could not be used.
 
@@ -74,8 +74,8 @@ def load_kpi_fact(
     :param load_id: names the load so that a retry adds nothing. Without it, every run appends.
     :param milestones: the caller's own definitions for any of ``t0`` to ``t5``.
     :param fact_table: a name by which the fact table can be queried in the session's catalog.
-    :param in_buckets: whether the log is a table in buckets by process. Only the processes too large for one task are
-        then shuffled. It changes no result.
+    :param in_buckets: the same log as a table in buckets by process. Only the processes too large for one task are
+        then shuffled, from ``log``, which is best read as plain files. It changes no result.
     """
     spark, kpis = log.sparkSession, standard_kpis(milestones)
     order = ["event_datetime", tie_break] if tie_break else ["event_datetime"]

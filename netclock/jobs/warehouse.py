@@ -75,8 +75,9 @@ class Warehouse:
 
     def load(self, run_date: date | None = None, **options) -> DataFrame:
         """Run ``load_kpi_fact`` on what is stored, and return the whole fact table as queried by its name."""
-        log, calendar = (self._open(role).register(self._names[role]) for role in ("log", "calendar"))
-        load_kpi_fact(log, calendar, self.folder, run_date, fact_table=self.fact_table, in_buckets=True, **options)
+        log, calendar = self._open("log"), self._open("calendar").register(self.calendar_table)
+        options |= {"fact_table": self.fact_table, "in_buckets": log.register(self.log_table)}
+        load_kpi_fact(log.read(), calendar, self.folder, run_date, **options)
         return self.spark.table(self.fact_table).select(*KPI_FACT.names)
 
     def resize(self, name: str, buckets: int | None = None) -> None:

@@ -120,7 +120,7 @@ def measure_milestones(
     tie_break: str | None = None,
     calendar_choice: DataFrame | None = None,
     slices: Slices | None = None,
-    in_buckets: bool = False,
+    in_buckets: DataFrame | None = None,
 ) -> DataFrame:
     """Each process's whole history as one piece of the ``chain``.
 
@@ -128,12 +128,15 @@ def measure_milestones(
     :param calendar_choice: for a clock of several calendars, the key of each process whose key is not null.
     :param slices: cuts along the event order, if they were already chosen for this log or a larger one. With
         subgroups, there is one piece for each of those.
-    :param in_buckets: whether the log is stored in buckets by process. Only the processes that are cut then move.
+    :param in_buckets: the same log as a table in buckets by process, from which processes are measured where they lie.
+        A bucket is read by one task, so those that are cut are still taken from ``log``, and only they move.
     """
     order = ["event_datetime", tie_break] if tie_break else ["event_datetime"]
     slices = slices or Slices.of(log, *order)
     codes = status_rank().alias("status_rank"), milestone_bits(chain.milestones).alias("marks")
-    identified = log.where("process_id is not null").select(*slices.group, *order, *chain.maxima, *codes)
+
+    def identified(rows: DataFrame) -> DataFrame:
+        return rows.where("process_id is not null").select(*slices.group, *order, *chain.maxima, *codes)
 
     def measure(events: DataFrame, slices: Slices, moves: bool) -> DataFrame:
         events = slices.fold_and_assign(events, *order).drop("copies")
@@ -146,10 +149,12 @@ def measure_milestones(
         pieces = chain.join(chain.of_events(events, clock), slices.partition, [*order, "status_rank"])
         return chain.join(pieces, slices.group, ["slice_no"]) if slices.any_cut else pieces
 
-    if not (in_buckets and slices.any_cut):
-        return measure(identified, slices, moves=not in_buckets)
-    cut, whole = slices.separate(identified)
-    return measure(whole, slices.uncut, moves=False).union(measure(cut, slices, moves=True))
+    if in_buckets is None:
+        return measure(identified(log), slices, moves=True)
+    in_place = measure(slices.of_whole_keys(identified(in_buckets)), slices.uncut, moves=False)
+    if not slices.any_cut:
+        return in_place
+    return in_place.union(measure(slices.of_cut_keys(identified(log)), slices, moves=True))
 
 
 def net_micros(kpi: Kpi, measure: str = "net") -> str:

@@ -25,6 +25,8 @@ from netclock.session import SLICE_ROWS, pin, setting
 MAX_CUTS = 1 << 16
 SAMPLES_PER_SLICE = 32
 
+_MOST_NAMED_KEYS = 32
+
 
 def key_hash(keys: Sequence[str]) -> Column:
     """A key as one number, null keys included. Keys that collide are merely spread alike."""
@@ -51,6 +53,8 @@ class Slices:
     order_width: int = 0
     piles: DataFrame | None = None
     subgroups: tuple[str, ...] = ()
+    # With a single key column, the values that have the most cuts, as text.
+    largest: tuple[str, ...] = ()
 
     @classmethod
     def of(
@@ -58,7 +62,8 @@ class Slices:
     ) -> Slices:
         """Choose cuts along ``order`` from one narrow scan. ``row_count``, or a bound on it, saves a count."""
         uncut = cls(tuple(keys), rows.count() if row_count is None else row_count)
-        positions = rows.select(key_hash(keys).alias("_key_hash"), _position(order).alias("position"))
+        name = (F.col(keys[0]) if len(keys) == 1 else F.lit(None)).cast("string").alias("name")
+        positions = rows.select(key_hash(keys).alias("_key_hash"), name, _position(order).alias("position"))
         sampled = sample_per_slice(positions, uncut.row_count)
         if not sampled:
             return uncut
@@ -72,6 +77,7 @@ class Slices:
             .agg(
                 F.expr("sort_array(collect_set(position)) as _cuts"),
                 F.expr("collect_set(if(position = previous, xxhash64(_key_hash, position), null)) as piles"),
+                F.min("name").alias("name"),
             )
         )
         found = chosen.toArrow()
@@ -79,10 +85,12 @@ class Slices:
             return uncut
         # As a literal table the cuts cannot change when a lost task is run again.
         table = rows.sparkSession.createDataFrame(found, chosen.schema)
+        by_size = sorted(zip(map(len, found["_cuts"]), found["name"].to_pylist()), key=lambda key: -key[0])
         return replace(
             uncut,
             cuts=table.select("_key_hash", "_cuts"),
-            most_cuts=max(len(cuts) for cuts in found["_cuts"]),
+            most_cuts=by_size[0][0],
+            largest=tuple(name for _, name in by_size[:_MOST_NAMED_KEYS] if name is not None),
             order_width=len(order),
             piles=table.select(F.explode("piles").alias("_pile")) if any(map(len, found["piles"])) else None,
         )
@@ -107,10 +115,16 @@ class Slices:
         """The same sequences without any cuts."""
         return Slices(self.keys, self.row_count, subgroups=self.subgroups)
 
-    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of the keys that are cut, of which there must be some, and all other rows. Neither is shuffled."""
-        cut_keys, is_cut = F.broadcast(self.cuts.select("_key_hash")), key_hash(self.keys) == F.col("_key_hash")
-        return rows.join(cut_keys, is_cut, "left_semi"), rows.join(cut_keys, is_cut, "left_anti")
+    def of_cut_keys(self, rows: DataFrame) -> DataFrame:
+        """The rows of the keys that are cut, of which there must be some, without a shuffle."""
+        return self._by_cut_keys(rows, "left_semi")
+
+    def of_whole_keys(self, rows: DataFrame) -> DataFrame:
+        """The rows of the keys that are not cut, without a shuffle."""
+        # Ruled out by name as well, the largest keys' row groups are skipped, and not read by their bucket's one task.
+        for name in self.largest:
+            rows = rows.where(~F.col(self.keys[0]).cast("string").eqNullSafe(name))
+        return self._by_cut_keys(rows, "left_anti") if self.any_cut else rows
 
     def per(self, *columns: str) -> Slices:
         """The same cuts, for rows whose sequences are split further by these columns."""
@@ -203,6 +217,9 @@ class Slices:
             *[f"greatest({name}, _carried_{name}) as {name}" for name in maxima],
         )
 
+    def _by_cut_keys(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self.cuts.select("_key_hash")), key_hash(self.keys) == F.col("_key_hash"), how)
+
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
         if not self.keys:
             return rows.withColumn("_cuts", self.cuts.select("_cuts").scalar())

@@ -11,7 +11,7 @@ from netclock.operators.repairs import PLACEHOLDER_TIME, REPAIR_FLAGS, repair_ro
 from netclock.plans.inputs import Inputs
 from netclock.sources.schemas import EVENT_LOG, REGISTRY
 from tests.building import at, event, log_of, office_hours, rows_of, table
-from tests.test_scale import shuffled_rows
+from tests.measuring import shuffled_rows
 
 
 def mended(spark, column: str, rows: list[dict], registered=()) -> set[tuple]:

@@ -20,6 +20,7 @@ from netclock.plans.inputs import Inputs
 from netclock.session import BROADCAST_ROWS, SLICE_ROWS
 from netclock.sources.schemas import CALENDAR, EVENT_LOG
 from tests.building import RUN_DATE, history, log_of, office_hours, rows_of, table
+from tests.measuring import shuffled_rows
 
 
 @pytest.fixture
@@ -44,20 +45,6 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
-def shuffled_rows(result):
-    """Run a query that is not planned adaptively, and return how many rows each of its shuffles moved."""
-
-    def below(node):
-        written = node.metrics().get("shuffleRecordsWritten")
-        if written.isDefined():
-            yield written.get().value()
-        for child in range(node.children().size()):
-            yield from below(node.children().apply(child))
-
-    result.collect()
-    return list(below(result._jdf.queryExecution().executedPlan()))
-
-
 def log_scans(plan):
     return len(re.findall(r"FileScan parquet \[process_id", plan))
 
@@ -183,7 +170,7 @@ def test_of_a_log_in_buckets_only_the_hot_process_is_shuffled(session, tmp_path)
     rows = history("hot", "t0 B B N " * 1_000 + "t1") + [row for n in range(2_000) for row in history(f"{n}", "t0 t1")]
     log, clock = log_of(session, rows), WorkingClock(office_hours(session))
     stored = distribute(log, EVENT_LOG, ["process_id"], str(tmp_path)).read_bucketed()
-    fact = kpi_fact(stored, clock, RUN_DATE, in_buckets=True)
+    fact = kpi_fact(log, clock, RUN_DATE, in_buckets=stored)
     slice_count, events = sorted(shuffled_rows(fact))
     assert events == 4_001 and 1 < slice_count < 10
     assert rows_of(fact) == rows_of(kpi_fact(log, clock, RUN_DATE))

@@ -18,7 +18,7 @@ from netclock.sources.inputs import SchemaError
 from netclock.sources.schemas import CALENDAR, EVENT_LOG, KPI_FACT
 from netclock.sources.tables import BucketedTable
 from tests.building import RUN_DATE, history, log_of, office_hours, rows_of
-from tests.test_scale import shuffled_rows
+from tests.measuring import rows_read_by_bucket, shuffled_rows
 
 FIRST = [row for n in range(40) for row in history(f"{n}", "t0 t1")] + history(None, "N") * 3
 SECOND = [row for n in range(30, 50) for row in history(f"{n}", "t2", "01 11:00")]
@@ -86,6 +86,8 @@ def test_a_log_that_starts_empty_and_grows_is_still_loaded_where_it_lies(spark,
     assert rows_of(fact.where("process_id != 'hot'").groupBy("kpi_t1_t0").count()) == [(10, 1_500)]
     slice_count, events = sorted(shuffled_rows(planned[0]))
     assert events == 4_001 and 1 < slice_count < 10
+    # The hot process is read by many tasks. That of its bucket skips the files that hold nothing else.
+    assert 3_000 <= rows_read_by_bucket(planned[0]) < 3_000 + 0.6 * events
 
 
 def test_more_and_then_fewer_buckets_keep_every_row_in_its_load(spark, filled):
