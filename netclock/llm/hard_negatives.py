@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from netclock.functions.sql import as_column
 from netclock.llm.batches import ship_library
 from netclock.llm.expressions import column
-from netclock.session import pin
+from netclock.session import pin, shuffle_partitions
 
 _SCORES_AT_ONCE = 1 << 20
 _LARGEST = np.iinfo(np.int64).max
@@ -37,7 +37,7 @@ _Slotting = Callable[[pa.Table, np.ndarray, np.ndarray], tuple[np.ndarray, np.nd
 
 def mine_hard_negatives(
     rows: DataFrame,
-    is_anchor: Column | str = "true",
+    is_anchor: Column | str,
     *,
     positives: int = 5,
     negatives: int = 5,
@@ -50,10 +50,11 @@ def mine_hard_negatives(
 ) -> DataFrame:
     """``anchor_id``, ``positive_id``, ``rank`` from 1, ``negative_id``, ``positive_score`` and ``negative_score``.
 
-    A component x counts as ``floor(scale * x)``, and a row's score is its inner product with the anchor. An anchor's
-    ``positives`` are its best other rows of the same label. Each of them gets the best ``negatives`` rows of other
-    labels whose scores lie between the two ``percents`` of its own, ends included; or all, if there are fewer. Equal
-    scores go by the smaller id. ``block_values`` is the number of components in a block, and changes no result.
+    Anchors are the rows that meet the condition ``is_anchor``. A component x counts as ``floor(scale * x)``, and a
+    row's score is its inner product with the anchor. An anchor's ``positives`` are its best other rows of the same
+    label. Each of them gets the best ``negatives`` rows of other labels whose scores lie between the two ``percents``
+    of its own, ends included; or all, if there are fewer. Equal scores go by the smaller id. ``block_values`` is the
+    number of components in a block, and changes no result.
 
     A row takes no part if its id, label or vector is null, or a component is null or not finite. Of rows that share
     an id, only the first by label and vector does. Short vectors are padded with zeros, and numbers beyond 64 bits
@@ -94,7 +95,7 @@ class _Grid:
         point_count, anchor_count, width = (size or 1 for size in sizes)
         per_block = max(1, block_values // width)
         anchor_blocks = math.ceil(anchor_count / per_block)
-        tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(points.sparkSession)
         return cls(points, width, anchor_blocks, math.ceil(max(point_count / per_block, tasks / anchor_blocks)))
 
     def best_per_slot(self, anchors: DataFrame, slotting: _Slotting, count: int) -> DataFrame:
@@ -116,6 +117,7 @@ class _Grid:
     def _in_tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
         blocked = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int"))
         tiled = blocked.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
+        # Under fresh names, Spark does not take the columns of the two sides for the same ones.
         return tiled.toDF(*tiled.columns).groupBy("anchor_block", "point_block")
 
 

@@ -74,7 +74,7 @@ def test_odd_rows_take_no_part_and_large_or_uneven_vectors_are_exact(spark):
     unusable = [(20 + n, [1.0, bad], "b") for n, bad in enumerate([None, math.nan, math.inf, -math.inf])]
     unusable += [(None, [1.0], "b"), (30, None, "b"), (31, [1.0], None), *[rows[0]] * 50, (1, [1.0], "b")]
     points = with_clutter(embeddings(spark, rows + unusable), "id", "point", "vector", "is_anchor", "score")
-    assert rows_of(mine_hard_negatives(points)) == plain_negatives(rows)
+    assert rows_of(mine_hard_negatives(points, "true")) == plain_negatives(rows)
 
 
 def test_ids_may_be_text(spark):
@@ -84,6 +84,6 @@ def test_ids_may_be_text(spark):
 
 
 def test_no_rows_give_none_and_a_window_must_not_be_reversed(spark):
-    assert mine_hard_negatives(embeddings(spark, [])).collect() == []
+    assert mine_hard_negatives(embeddings(spark, []), "true").collect() == []
     with pytest.raises(ValueError, match="percents"):
-        mine_hard_negatives(embeddings(spark, []), percents=(90, 80))
+        mine_hard_negatives(embeddings(spark, []), "true", percents=(90, 80))
