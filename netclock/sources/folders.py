@@ -39,6 +39,14 @@ class Folder:
             stream.close()
         return file.path
 
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file in this folder."""
+        stream = self._files.open((self / name)._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def names(self) -> list[str]:
         """The sorted names inside, without those that Spark hides for a leading ``_`` or ``.``."""
         if not self.exists():

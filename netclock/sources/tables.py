@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import copy
 import hashlib
+import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 from netclock.functions.sql import quoted
 from netclock.session import together
 from netclock.sources.folders import Folder
-from netclock.sources.inputs import SchemaError, one_row, read_parquet, require_columns
+from netclock.sources.inputs import SchemaError, read_parquet, require_columns
 from netclock.sources.schemas import FLAG, LONG, extend
 
 ROWS_PER_BUCKET = 10_000_000
@@ -187,12 +188,10 @@ class BucketedTable(AppendTable):
         folder = self.folder / "_definition"
         stored = declared = _Definition(self.schema.toDDL(), ", ".join(self.keys), buckets, check)
         if folder.exists():
-            columns = "columns string, keys string, buckets int, `check` string"
-            stored = _Definition(*self.spark.read.json(f"{folder.path}/*.json", columns).first())
+            stored = _Definition(**json.loads(folder.read_file(folder.names()[0])))
         else:
-            values = [F.lit(value).alias(name) for name, value in declared._asdict().items()]
             with folder.publishing() as staging:
-                one_row(self.spark, *values).write.json(staging)
+                Folder(self.spark, staging).write_file("table.json", json.dumps(declared._asdict()).encode())
         if (stored.columns, stored.keys) != (declared.columns, declared.keys):
             raise SchemaError(f"{self._home.path} was created as ({stored.columns}), distributed by {stored.keys}")
         self.buckets, self.check = stored.buckets, stored.check
