@@ -25,7 +25,9 @@ from netclock.jobs.states import TABLES
 from netclock.jobs.validation import validate_log
 from netclock.jobs.versions import fold_fact_history
 from netclock.jobs.warehouse import Warehouse
+from netclock.operators.clock import WorkingClock
 from netclock.plans.catalog import all_plans
+from netclock.reports.audit import repair_impact
 from netclock.session import build_session
 from netclock.sources import schemas
 from netclock.sources.inputs import read_dated_log, read_source
@@ -145,6 +147,11 @@ def repair(log: DataFrame, registry: DataFrame, target: str, run_id=None) -> Non
     upkeep.repair_log(log, registry, target, run_id)
 
 
+def preview_repair(log: DataFrame, registry: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Show the KPIs that repairing the log would bring in, move or take away."""
+    return repair_impact(log, registry, WorkingClock(calendar))
+
+
 def infer_calendar(log: DataFrame, first_day: date, last_day: date, target: str, calendar=None) -> DataFrame:
     """Draft a calendar from when the log shows work. Show it or, given a calendar, the days on which they differ."""
     draft = draft_calendar(log, first_day, last_day, target, calendar)
@@ -217,6 +224,7 @@ _COMMANDS = (
     validate,
     merge,
     repair,
+    preview_repair,
     infer_calendar,
     compact,
     store_by_arrival,

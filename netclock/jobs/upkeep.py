@@ -20,7 +20,7 @@ from netclock.jobs.runs import another_run, fingerprint, run_once
 from netclock.operators.changes import apply_changes, change_fault
 from netclock.operators.events import arrival_date, fold_repeats, timed_events
 from netclock.operators.milestones import earliest
-from netclock.operators.repairs import REPAIR_FLAGS, repair_rows
+from netclock.operators.repairs import IS_REPAIRED, REPAIR_FLAGS, repair_rows
 from netclock.operators.salting import Lanes, Lookup
 from netclock.session import together
 from netclock.sources.inputs import one_row, read_parquet
@@ -105,7 +105,7 @@ def repair_log(log: DataFrame, registry: DataFrame, target: str, run_id: str | N
         together(
             spark,
             lambda: mended.select(*EVENT_LOG.names).write.parquet(f"{folder}/log"),
-            lambda: mended.where(" or ".join(REPAIR_FLAGS.values())).write.parquet(f"{folder}/repairs"),
+            lambda: mended.where(IS_REPAIRED).write.parquet(f"{folder}/repairs"),
         )
 
     run_once(spark, target, run_id or fingerprint(log, registry.select("process_id")), write)

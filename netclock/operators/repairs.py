@@ -24,6 +24,7 @@ REPAIR_FLAGS = {
     "content": "content_repaired",
     "process_status": "status_repaired",
 }
+IS_REPAIRED = " or ".join(REPAIR_FLAGS.values())
 
 
 def plain_form(column: str) -> Column:

@@ -136,6 +136,14 @@ holds as (
 )"""
 
 
+def moved(after: str) -> str:
+    """A query for the KPIs that differ between the input tables and these other ``kpis``."""
+    return f"""
+select process_id, kpi_name, o.net_minutes as old_minutes, n.net_minutes as new_minutes
+from (with {KPIS} from kpi_values) o full join (with {after} from kpi_values) n using (process_id, kpi_name)
+where o.net_minutes is distinct from n.net_minutes"""
+
+
 def kpis_until(now: str, log: str = "process_tracking") -> str:
     """``so_far``: the spans that had started before ``now``, measured up to then if they had not ended."""
     started = f"""(select * replace (coalesce(span_end, {now}) as span_end), spans.span_end is null as is_open

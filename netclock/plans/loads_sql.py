@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from netclock.plans.common_sql import HISTORY, KPIS, RANGES, RUN_DATE, kpis, measured
+from netclock.plans.common_sql import HISTORY, KPIS, RANGES, RUN_DATE, kpis, measured, moved
 from netclock.plans.upkeep_sql import INGEST_EVENT_LOG, JUDGED_MESSAGES, MERGE_LOG_CHANGES
 
 
@@ -11,13 +11,6 @@ def _load(condition: str, day: str) -> str:
     return f"(with {kpis(log)} select *, date '{day}' as insert_date from fact)"
 
 
-def _moved(after: str) -> str:
-    return f"""
-select process_id, kpi_name, o.net_minutes as old_minutes, n.net_minutes as new_minutes
-from (with {KPIS} from kpi_values) o full join (with {after} from kpi_values) n using (process_id, kpi_name)
-where o.net_minutes is distinct from n.net_minutes"""
-
-
 PROCESS_KPI_FACT = f"with {KPIS} select *, {RUN_DATE} as insert_date from fact"
 
 CREATE_KPI_TABLE = f"""
@@ -87,7 +80,7 @@ KPI_FACT_BACKFILL = " union all ".join(
     _load(f"event_datetime < '{day}'", day) for day in ("2023-04-01", "2023-07-01", "2023-10-01", "2024-01-01")
 )
 
-KPI_RESTATE_AFTER_CORRECTIONS = f"with corrected as ({MERGE_LOG_CHANGES}) {_moved(kpis(log='corrected'))}"
+KPI_RESTATE_AFTER_CORRECTIONS = f"with corrected as ({MERGE_LOG_CHANGES}) {moved(kpis(log='corrected'))}"
 
 _REVISED = """
 revised as (
@@ -97,7 +90,7 @@ revised as (
     from calendar_revisions qualify revision_no = max(revision_no) over (partition by day_id)
 )"""
 
-KPI_RESTATE_AFTER_CALENDAR_REVISION = f"with {_REVISED} {_moved(kpis(calendar='revised'))}"
+KPI_RESTATE_AFTER_CALENDAR_REVISION = f"with {_REVISED} {moved(kpis(calendar='revised'))}"
 
 NIGHTLY_WAREHOUSE_RUN = f"""
 with appended as (

@@ -31,6 +31,12 @@ def kpi_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.gap_audit(inputs.log, inputs.clock)
 
 
+def kpi_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPIs that repairing the log would bring in, move or take away, to be seen before the repairs are adopted."""
+    inputs = Inputs(spark, data_dir)
+    return audit.repair_impact(inputs.log, inputs.registry, inputs.clock)
+
+
 def reconcile_holds_with_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each process's hand-recorded holds agree with the blocks in its log."""
     inputs = Inputs(spark, data_dir)

@@ -9,12 +9,15 @@ from netclock.plans.common_sql import (
     KPIS_ON_RUN_DATE,
     RANGES,
     UNBLOCKED_PIECES,
+    kpis,
     measured,
     merged,
     micros,
+    moved,
     shared,
     working,
 )
+from netclock.plans.upkeep_sql import REPAIR_EVENT_LOG
 
 _EACH_KPI = "unnest(['kpi_t1_t0', 'kpi_t2_t0', 'kpi_t3_t0', 'kpi_t5_t4']) as kpi_name"
 _COUNTED = f"""{KPIS},
@@ -57,6 +60,8 @@ select * exclude (target),
               or span_end::date > (select max(day_id) from ranges) then 'outside_calendar' end as reason
 from spans where reason is not null"""
 
+KPI_REPAIR_IMPACT = f"with repaired as ({REPAIR_EVENT_LOG}) {moved(kpis(log='repaired'))}"
+
 RECONCILE_HOLDS_WITH_BLOCKS = f"""
 with {RANGES}, {HISTORY}, {HOLDS}, held as ({merged("holds")}),
 logged as (select process_id, start_blocking as span_start, end_blocking as span_end from blocks),

@@ -8,12 +8,23 @@ from pyspark.sql import functions as F
 from netclock.definitions import Kpi
 from netclock.functions.time import add_micros, day_literal, micros_between
 from netclock.operators.clock import WorkingClock
-from netclock.operators.events import timed_events
-from netclock.operators.kpis import BETWEEN_BLOCKED_EVENTS, NEVER, Chain, measure_milestones, net_micros
+from netclock.operators.events import process_ids, timed_events
+from netclock.operators.kpis import (
+    BETWEEN_BLOCKED_EVENTS,
+    NEVER,
+    Chain,
+    kpi_values,
+    measure_kpis,
+    measure_milestones,
+    net_micros,
+)
 from netclock.operators.ledger import blocks_and_holds, span_ledger
 from netclock.operators.milestones import extract_milestones, kpi_spans, per_kpi, span_bounds
 from netclock.operators.periods import newly_covered
+from netclock.operators.repairs import IS_REPAIRED, repair_rows
+from netclock.operators.salting import Lookup
 from netclock.operators.slices import Slices
+from netclock.sources.schemas import EVENT_COLUMNS
 
 
 def time_breakdown(log: DataFrame, clock: WorkingClock) -> DataFrame:
@@ -89,6 +100,23 @@ def gap_audit(log: DataFrame, clock: WorkingClock) -> DataFrame:
     return kpi_spans(extract_milestones(log)).withColumn("reason", reason).where("reason is not null")
 
 
+def repair_impact(log: DataFrame, registry: DataFrame, clock: WorkingClock) -> DataFrame:
+    """The KPIs that ``repair_rows`` would bring in, move or take away, with ``old_minutes`` and ``new_minutes``.
+
+    Only the histories that have a repair are measured.
+    """
+    mended = repair_rows(log, registry)
+    # A misspelt id loses all of its rows to the registered one, so these hold the old histories whole as well.
+    rows = Lookup(process_ids(mended.where(IS_REPAIRED))).extract(mended)
+
+    def values(prefix: str, name: str) -> DataFrame:
+        events = rows.select(*[F.col(prefix + column).alias(column) for column in EVENT_COLUMNS])
+        return kpi_values(measure_kpis(events, clock)).selectExpr("process_id", "kpi_name", f"net_minutes as {name}")
+
+    compared = values("old_", "old_minutes").join(values("", "new_minutes"), ["process_id", "kpi_name"], "full")
+    return compared.where("old_minutes is distinct from new_minutes")
+
+
 def reconcile_holds(log: DataFrame, holds: DataFrame, clock: WorkingClock) -> DataFrame:
     """Each process's working time that logged blocks and recorded holds both cover, and that only one of them does."""
     periods, slices = blocks_and_holds(log, holds)

@@ -9,8 +9,9 @@ from netclock.operators.clock import WorkingClock
 from netclock.operators.kpis import kpi_fact
 from netclock.operators.repairs import PLACEHOLDER_TIME, REPAIR_FLAGS, repair_rows
 from netclock.plans.inputs import Inputs
+from netclock.reports.audit import repair_impact
 from netclock.sources.schemas import EVENT_LOG, REGISTRY
-from tests.building import at, event, log_of, office_hours, rows_of, table
+from tests.building import at, event, history, log_of, office_hours, rows_of, table
 from tests.measuring import shuffled_rows
 
 
@@ -59,6 +60,14 @@ def test_the_stored_log_rejoins_a_history_and_each_repair_is_on_record(spark, tm
     assert spark.read.parquet(f"{tmp_path}/second/repairs").isEmpty()
 
 
+def test_the_impact_has_the_kpis_that_appear_move_and_vanish(spark):
+    rows = [*history("P1", "t0 t1", minutes=30), *history("p1", "t1 t4 t5", "01 10:20"), *history("P2", "t0 t1")]
+    rows += [event("P2", None, "N", inserted="02 10:00"), *history("P3", "t0 t1")]
+    impact = repair_impact(log_of(spark, rows), table(spark, REGISTRY, [("P1",)]), WorkingClock(office_hours(spark)))
+    moved, appears, vanishes = ("kpi_t1_t0", 30, 20), ("kpi_t5_t4", None, 10), ("kpi_t5_t4", 10, None)
+    assert rows_of(impact) == [("P1", *moved), ("P1", *appears), ("p1", *vanishes)]
+
+
 def test_the_log_itself_is_not_shuffled(spark, small_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
