@@ -34,8 +34,8 @@ def plain_form(column: str) -> Column:
 
 def respelt(column: str, codes: Collection[str]) -> Column:
     """A value's plain form if that is one of the codes, and else the value."""
-    # Most values are codes already, and need not be translated.
-    is_misspelt = ~F.col(column).isin(sorted(codes)) & plain_form(column).isin(sorted(codes))
+    # Most values are plain already, and this test for that is far cheaper than translating them.
+    is_misspelt = (F.upper(F.trim(column)) != F.col(column)) & plain_form(column).isin(sorted(codes))
     return F.when(is_misspelt, plain_form(column)).otherwise(F.col(column))
 
 
