@@ -72,6 +72,11 @@ class Lookup:
         self.row_count, size = self.table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
         self.is_small: bool = size <= broadcast_limit(table.sparkSession)
 
+    @property
+    def spares_others(self) -> bool:
+        """Whether a join leaves most rows without a match where they are, since this table or its filter is small."""
+        return self.is_small or self._key_filter is not None
+
     def join(self, rows: DataFrame, how: str = "inner", lanes: Lanes | None = None) -> DataFrame:
         """Join with ``rows`` on the left. Salting reads them twice more, unless their ``lanes`` are known."""
         if self.is_small:
