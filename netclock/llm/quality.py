@@ -143,14 +143,18 @@ def keep_quality(
 ) -> DataFrame:
     """The rows, unchanged, that ``score_quality`` keeps.
 
-    Texts are measured once, and only their digests are pinned with the measures. The rejected digests are then
-    looked up, so that little more than the rows to be dropped is ever shuffled.
+    Only the digests of the texts are pinned with their measures. The rejected ones are then looked up, so that little
+    more than the rows to be dropped is shuffled. If they are too many for that, the texts are measured again instead.
     """
     digest = unused_name(docs, "_digest")
     keyed = with_fields(docs, F.struct(F.unhex(F.sha2(text_of(text_col), 256)).alias(digest)))
     measured = pin(with_measures(keyed.select(digest, column(text_col).alias("text"))).drop("text"))
-    rejected = fit_label_model(measured, rules).judge(measured, threshold).where("not kept").select(digest).distinct()
-    return Lookup(rejected, [digest]).join(keyed, "left_anti", Lanes.of(measured, [digest])).drop(digest)
+    model = fit_label_model(measured, rules)
+    rejected = Lookup(model.judge(measured, threshold).where("not kept").select(digest).distinct(), [digest])
+    if rejected.spares_others:
+        return rejected.join(keyed, "left_anti", Lanes.of(measured, [digest])).drop(digest)
+    rows = docs.select(F.struct("*").alias("row"), column(text_col).alias("text"))
+    return model.judge(with_measures(rows), threshold).where("kept").select("row.*")
 
 
 def _measures(text: Column) -> Column:
