@@ -2,13 +2,15 @@
 Truncations Improve Language Modeling", 2024).
 
 Documents are tokenized where they lie. Only the lengths of their pieces are dealt into pools of bounded size, at
-random, so that each pool has the corpus's mix of long and short. A task packs a pool by ``complete_bins``.
+random, so that each pool has the corpus's mix of long and short. A task packs a pool by ``complete_bins``. The
+emptiest sequences of all pools then form pools of their own, so that next to nothing is lost by dividing the work.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -24,7 +26,7 @@ from netclock.llm.tokenizing import encoder_for, read_definition
 from netclock.session import pin
 
 _TOKENS_PER_BATCH = 4 << 20
-_PLACES = "piece_no long, sequence_id long, offset long"
+_PLACES = "piece_no long, length long, sequence_id long, offset long, is_emptiest boolean"
 
 
 def cut_documents(
@@ -87,20 +89,37 @@ def assign_sequences(
     # Pinned, the numbers cannot change when a lost task is run again.
     numbered = pin(pieces.select(F.monotonically_increasing_id().alias("piece_no"), F.col("length").cast("long"), row))
     can_share = F.coalesce(F.col("length").between(1, capacity - 1), F.lit(False))
-    sharing = numbered.where(can_share)
-    pool_count = max(1, math.ceil(sharing.count() / pool_size))
-    pools = sharing.select("piece_no", "length", F.pmod(F.xxhash64("piece_no"), F.lit(pool_count)).alias("pool"))
-    places = pools.groupBy("pool").applyInArrow(lambda pool: _pack_pool(pool, capacity, max_steps), _PLACES)
-    alone = numbered.where(~can_share).selectExpr("row.*", "piece_no as sequence_id", "0L as offset")
-    return sharing.join(places.hint("merge"), "piece_no").select("row.*", "sequence_id", "offset").union(alone)
-
-
-def _pack_pool(pool: pa.Table, capacity: int, max_steps: int) -> pa.Table:
-    """The place of each piece. A sequence takes its id from its first piece."""
+    unpacked = numbered.selectExpr("*", "piece_no as sequence_id", "0L as offset")
+    places = _repacked(unpacked.where(can_share).drop("row"), pool_size, partial(_pack_pool, capacity, max_steps))
+    shared = numbered.where(can_share).join(places.hint("merge"), "piece_no")
+    result = ["row.*", "sequence_id", "offset"]
+    return shared.select(result).union(unpacked.where(~can_share).select(result))
+
+
+def _repacked(places: DataFrame, pool_size: int, pack: Callable, most_pools: float = math.inf) -> DataFrame:
+    """Deal the sequences into pools and pack each anew, then do the same with the emptiest sequence of every pool."""
+    pool_count = max(1, math.ceil(places.count() / pool_size))
+    if pool_count > most_pools:
+        return places
+    pools = places.withColumn("pool", F.pmod(F.xxhash64("sequence_id"), F.lit(pool_count))).groupBy("pool")
+    packed = pools.applyInArrow(lambda pool: pack(pool), _PLACES)
+    if pool_count == 1:
+        return packed
+    packed = pin(packed)
+    leftovers = _repacked(packed.where("is_emptiest"), pool_size, pack, most_pools=pool_count / 2)
+    return packed.where("not is_emptiest").union(leftovers)
+
+
+def _pack_pool(capacity: int, max_steps: int, pool: pa.Table) -> pa.Table:
+    """The ``_PLACES`` of a pool's pieces, new if that saves a sequence. A sequence has the number of its first."""
     pool = pool.sort_by([("length", "ascending"), ("piece_no", "ascending")])
+    places = {name: pool[name].to_numpy() for name in ("piece_no", "length", "sequence_id", "offset")}
     bins = complete_bins(pool["length"].to_pylist(), capacity, max_steps)
-    lengths, sizes = np.concatenate(bins), list(map(len, bins))
-    piece_nos = np.empty(len(pool), np.int64)
-    piece_nos[np.argsort(lengths, kind="stable")] = pool["piece_no"].to_numpy()
-    firsts, before = np.repeat(bounds_of(sizes)[:-1], sizes), bounds_of(lengths)[:-1]
-    return pa.table({"piece_no": piece_nos, "sequence_id": piece_nos[firsts], "offset": before - before[firsts]})
+    if len(bins) < len(pool["sequence_id"].unique()):
+        lengths, sizes = np.concatenate(bins), list(map(len, bins))
+        piece_nos = np.empty(len(pool), np.int64)
+        piece_nos[np.argsort(lengths, kind="stable")] = places["piece_no"]
+        firsts, before = np.repeat(bounds_of(sizes)[:-1], sizes), bounds_of(lengths)[:-1]
+        places = dict(zip(places, (piece_nos, lengths, piece_nos[firsts], before - before[firsts])))
+    sequence_nos = np.unique(places["sequence_id"], return_inverse=True)[1]
+    return pa.table(places | {"is_emptiest": sequence_nos == np.bincount(sequence_nos, places["length"]).argmin()})

@@ -110,6 +110,14 @@ def test_odd_long_and_repeated_documents_in_several_pools(any_spark):
     assert sorted(sum(row.loss_mask) for row in assemble_sequences(pieces, 0, 32).collect()) == sorted(lengths)
 
 
+def test_the_room_left_in_many_pools_is_used_up(spark):
+    rng = random.Random(0)
+    lengths = [1 + int(rng.expovariate(1 / 15)) % 64 for _ in range(3_000)]
+    placed = assign_sequences(table(spark, declare(length=LONG), zip(lengths)), 64, pool_size=150).collect()
+    assert sorted(row.length for row in placed) == sorted(lengths) and max(sequence_lengths(placed)) == 64
+    assert len(sequence_lengths(placed)) <= math.ceil(sum(lengths) / 64) + 1
+
+
 def test_pieces_without_a_usable_length_stay_alone_and_other_columns_stay(spark):
     lengths = [5, 4, 3, 3, 3, 2, None, 0, -1, 10, 11]
     pieces = with_clutter(table(spark, declare(length=LONG), zip(lengths)), "Sequence_Id", "piece_no", "pool")
