@@ -97,7 +97,8 @@ def load_kpi_fact(
         fault = F.when(F.isnull("process_id"), "null_id").when(F.length("process_id") > id_width, "id_too_long")
         rejected = log.select("process_id", fault.alias("verdict")).where("verdict is not null")
         set_aside[tables.rejected_ids] = rejected.distinct()
-        log, in_buckets = log.where(fault.isNull()), in_buckets and in_buckets.where(fault.isNull())
+        log = log.where(fault.isNull())
+        in_buckets = None if in_buckets is None else in_buckets.where(fault.isNull())
     fact = kpi_fact(log, clock, run_date, kpis=kpis, tie_break=tie_break, slices=slices, in_buckets=in_buckets)
     append_together({tables.fact: fact, **set_aside}, load_id)
     if fact_table:

@@ -24,6 +24,7 @@ from netclock.operators.kpis import kpi_fact
 from netclock.operators.salting import Lookup
 from netclock.session import pin, together
 from netclock.sources.feed import ACCEPTED, parse_lines
+from netclock.sources.inputs import empty_table
 from netclock.sources.schemas import CALENDAR_REVISIONS, CHANGES, EVENT_LOG, FEED, KPI_FACT
 
 _FIGURES = [name for name in KPI_FACT.names if name not in ("process_id", "insert_date")]
@@ -155,7 +156,7 @@ def _revise(before: State, revisions: DataFrame, draft: Draft) -> tuple[WorkingC
     """Write the revised days. Returns the new clock, and the processes with a span on such a day."""
     calendar = pin(revise_calendar(before.read("calendar"), before.read("revisions").union(revisions)))
     draft.write("calendar", calendar.join(revisions, "day_id", "left_semi"), replacing=revisions)
-    fact = before.added("fact").limit(0) if revisions.isEmpty() else before.read("fact")
+    fact = empty_table(before.spark, KPI_FACT) if revisions.isEmpty() else before.read("fact")
     return WorkingClock(calendar), processes_open_on(fact, revisions)
 
 

@@ -74,10 +74,12 @@ class Draft:
     def write(self, table: str, rows: DataFrame | None = None, replacing: DataFrame | None = None) -> DataFrame:
         """Add these rows, or none, in place of earlier ones with the keys of ``replacing``. Returns them as stored."""
         path, schema = f"{self.folder}/{table}", TABLES[table]
-        rows = empty_table(self.spark, schema) if rows is None else rows
-        require_columns(rows, schema, f"The table {table}").write.parquet(path)
+        rows = empty_table(self.spark, schema) if rows is None else require_columns(rows, schema, f"The table {table}")
         if replacing is not None:
-            replacing.select(*_REPLACED_BY[table]).write.parquet(f"{path}_replaced")
+            # A night's few rows come from many tasks. Gathered first, they make few files for every later reader.
+            rows = rows.hint("rebalance")
+            replacing.select(*_REPLACED_BY[table]).hint("rebalance").write.parquet(f"{path}_replaced")
+        rows.write.parquet(path)
         return read_parquet(self.spark, path, schema)
 
 
