@@ -9,13 +9,13 @@ from typing import NamedTuple
 
 # HTML elements by their effect on text. Containers are those that say nothing about the text in them.
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
-CONTAINERS = frozenset("article body center div html main section".split())
+CONTAINERS = frozenset("body center div html".split())
 _FURNITURE = frozenset("aside dialog footer header menu nav search".split())
 _BREAKING = frozenset(
-    "address blockquote br caption dd details dl dt fieldset figcaption figure form hgroup hr legend li ol p pre "
-    "summary table tbody td tfoot th thead tr ul".split()
+    "address article blockquote br caption dd details dl dt fieldset figcaption figure form hgroup hr legend li main "
+    "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 ).union(HEADINGS, CONTAINERS, _FURNITURE)
-_GROUPING = (CONTAINERS - {"section"}) | {"td"}
+_GROUPING = CONTAINERS | {"article", "main", "td"}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()

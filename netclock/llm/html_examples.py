@@ -64,24 +64,29 @@ class _Page:
         return f"{before} {_link(linked)} {after}"
 
     def story(self, wrapper: str) -> str:
-        title = _element(self.rng.choice(["h1"] * 3 + ["h2"]), self.content(1, 20)) if self.sometimes(0.7) else ""
         # Only an element that says so can mark a few words, or several chapters, as the page's story.
         is_marked = wrapper in ("article", "main")
         is_brief = is_marked and self.sometimes(0.4)
+        title = self.heading(self.rng.choice(["h1"] * 3 + ["h2"]), 20, is_marked) if self.sometimes(0.6) else ""
         body = self.chapter(self.rng.randint(0, 2), 15) if is_brief else self.chapter(self.rng.randint(3, 7), 200)
         if is_marked and self.sometimes(0.3):
-            body = _element("div", body) + _element("div", self.chapter(self.rng.randint(1, 3), 60))
+            second = self.heading("h2", 9, is_marked) + self.chapter(self.rng.randint(1, 3), 60)
+            body = _element("div", body) + _element(self.rng.choice(["div", "section"]), second)
         elif title.startswith("<h1>") and self.sometimes(0.3):
             body = _element("div", body)
-        return _element(wrapper, title, body)
+        return _element(wrapper, title, self.insertion("p") if is_marked and self.sometimes(0.3) else "", body)
+
+    def heading(self, tag: str, most: int, may_link: bool) -> str:
+        text = self.content(1, most)
+        return _element(tag, _link(text) if may_link and self.sometimes(0.2) else text)
 
     def chapter(self, paragraphs: int, longest: int) -> str:
-        tag, parts = self.rng.choice(["p"] * 5 + ["div"]), []
+        tag, parts = self.rng.choice(["p"] * 4 + ["div"]), []
         for number in range(paragraphs):
             if number and longest > 20 and self.sometimes(0.5):
-                parts.append(_element(tag, self.content_with_link(3)) if self.sometimes(0.3) else self.insertion(tag))
-            # Long paragraphs alternate with those of any length.
-            fewest = 1 if number % 2 or (number == 0 and self.sometimes(0.2)) else 1 + longest // 5
+                parts.append(_element(tag, self.content_with_link(2)) if self.sometimes(0.3) else self.insertion(tag))
+            # Longer paragraphs alternate with those of any length.
+            fewest = 1 if number % 2 or (number == 0 and self.sometimes(0.2)) else 1 + longest // 10
             text = self.content_with_link(longest // 3) if self.sometimes(0.1) else self.content(fewest, longest)
             parts.append(_element(tag, text))
         if tag == "p" and longest > 20 and self.sometimes(0.3):
@@ -89,11 +94,11 @@ class _Page:
         return "".join(parts)
 
     def insertion(self, tag: str) -> str:
-        """What may stand between or after paragraphs. The last three are not part of the story."""
+        """What may stand among paragraphs. The last three are not part of the story."""
         several = range(self.rng.randint(2, 4))
         return self.rng.choice(
             [
-                lambda: _element(self.rng.choice(["h2", "h3"]), self.content(1, 9)),
+                lambda: self.heading(self.rng.choice(["h2", "h3"]), 9, may_link=False),
                 lambda: _element("ul", *[_element("li", self.content(1, 20)) for _ in several]),
                 lambda: _element("table", _element("tr", *[_element("td", self.content(1, 4)) for _ in several])),
                 lambda: _element(self.rng.choice(["blockquote", "pre"]), self.content(2, 40)),
