@@ -109,9 +109,12 @@ class _Grid:
 
         anchor_tiles = self._in_tiles(anchors, "anchor_block", self.anchor_blocks, "point_block", self.point_blocks)
         point_tiles = self._in_tiles(self.points, "point_block", self.point_blocks, "anchor_block", self.anchor_blocks)
-        place = F.row_number().over(Window.partitionBy("anchor_id", "slot").orderBy(F.desc("score"), "id"))
-        combined = anchor_tiles.cogroup(point_tiles).applyInArrow(combine, schema)
-        return combined.withColumn("place", place).where(F.col("place") <= count)
+        best = anchor_tiles.cogroup(point_tiles).applyInArrow(combine, schema)
+        # A slot may get candidates from every tile, so they are merged in two steps.
+        for salt in ([F.pmod(F.xxhash64("id"), F.lit(math.isqrt(self.point_blocks)))], []):
+            place = F.row_number().over(Window.partitionBy("anchor_id", "slot", *salt).orderBy(F.desc("score"), "id"))
+            best = best.withColumn("place", place).where(F.col("place") <= count)
+        return best
 
     @staticmethod
     def _in_tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
