@@ -81,7 +81,7 @@ class Warehouse:
         return self.spark.table(self.fact_table).select(*KPI_FACT.names)
 
     def resize(self, name: str, buckets: int | None = None) -> None:
-        """``redistribute`` the table of this name into more or fewer buckets, by default its ``advised_buckets``.
+        """``redistribute`` the table of this name into more or fewer buckets; by default, up to those advised.
 
         It keeps its name, columns, keys and constraints, and later appends go to the new buckets.
         """
@@ -90,7 +90,7 @@ class Warehouse:
             raise ValueError(f"{name} is none of the tables {', '.join(self._names.values())}.")
         table = self._open(role)
         table.register(name)
-        redistribute(table, self._sizes(role)[-1] if buckets is None else buckets)
+        redistribute(table, max(table.buckets, self._sizes(role)[-1]) if buckets is None else buckets)
         table.register(name)
 
     def describe(self) -> DataFrame:
