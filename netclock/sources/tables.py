@@ -128,9 +128,10 @@ class BucketedTable(AppendTable):
 
         Until then this table is as it was. The new one keeps what a stopped attempt at the same size had stored.
         """
+        number = 0 if self.folder.path == self._home.path else int(self.folder.path.rpartition("/")[2].split("-")[0])
         successor = copy.copy(self)
         successor.buckets = _allowed(buckets)
-        successor.folder = self._home / "_resized" / f"{len(self._layouts()):06d}-{buckets}"
+        successor.folder = self._home / "_resized" / f"{number + 1:06d}-{buckets}"
         yield successor
         successor._define(buckets, self.check)
         self.folder, self.buckets = successor.folder, buckets

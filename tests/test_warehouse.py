@@ -92,7 +92,7 @@ def test_a_log_that_starts_empty_and_grows_is_still_loaded_where_it_lies(spark,
 
 def test_more_and_then_fewer_buckets_keep_every_row_in_its_load(spark, filled):
     before = rows_of(spark.table(filled.log_table))
-    for buckets in (9, 9, 3):
+    for buckets in (9, 9, 10, 3):
         filled.resize(filled.log_table.upper(), buckets)
         filled.store_log(log_of(spark, SECOND), "second")
         assert_distributed(spark, filled.log_table, buckets)
