@@ -31,11 +31,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    _keep_batches_small(spark)
     return drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words with a benchmark item, or hold all of a shorter one."""
+    _keep_batches_small(spark)
     return drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
@@ -47,9 +49,19 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them: one row per piece, with its ids and its place in a sequence."""
+    _keep_batches_small(spark)
     return pack_documents(docs)
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, hand Python 2 MB of text at a time from now on, and not Spark's 64 MB.
+
+    The stages without Python fill the executors' heaps, which leaves little memory for buffers beside them.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, "2m"))
+
+
 STAGES = [
     ("quality_rules", filter_quality),
     ("simhash_near_dedup", deduplicate),

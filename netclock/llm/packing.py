@@ -25,7 +25,9 @@ from netclock.llm.expressions import column, text_of
 from netclock.llm.tokenizing import encoder_for, read_definition
 
 _SEQUENCES_PER_PARTITION = 1 << 32
-_PIECES_PER_BATCH = 1_000
+_PIECES_PER_BATCH = 256
+# A worker holds a pool of pieces too, so it remembers fewer words than usual.
+_CACHED_WORDS = 250_000
 _COUNTS = ("start", "length", "doc_tokens", "sequence_id", "offset", "loss_tokens")
 
 
@@ -107,7 +109,7 @@ def pack_examples(
     schema = pa.schema([id_field, *[(name, pa.int64()) for name in _COUNTS], ("ids", pa.binary())])
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder, end = encoder_for(definition), np.array([end_id], np.uint32)
+        encoder, end = encoder_for(definition, _CACHED_WORDS), np.array([end_id], np.uint32)
         for batch in batches:
             encoded = zip(batch["doc_id"].to_pylist(), encoder.encode(batch["prompt"]), encoder.encode(batch["text"]))
             for doc_id, prompt_ids, text_ids in encoded:

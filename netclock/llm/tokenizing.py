@@ -17,6 +17,7 @@ from netclock.llm.batches import bounds_of, byte_set, flat_bytes, slices, text_s
 from netclock.llm.words import WordCache, split_words
 
 _SLICE_BYTES = 20 << 20
+_CACHED_WORDS = 750_000
 _WORDS_PER_TEXT = 200
 _WORDS_PER_GATHER = 10_000
 
@@ -43,9 +44,9 @@ def read_definition(path: str) -> str:
 
 
 @lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
+def encoder_for(definition: str, cached_words: int = _CACHED_WORDS) -> Encoder:
     """The Python worker's encoder, whose words are remembered from task to task."""
-    return Encoder(definition)
+    return Encoder(definition, cached_words)
 
 
 class Encoder:
@@ -55,7 +56,7 @@ class Encoder:
     the punctuation after a letter is asked for each distinct word only once; any other gets the whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = _CACHED_WORDS):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -64,7 +65,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         whole, self._divider, *words = self._encode([_PROBE, _DIVIDER, *_words_of(pa.array([_PROBE]))[0].to_pylist()])
         self.by_word: bool = whole == list(chain(*words)) and len(self._divider) == 1
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, cached_words)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn, as unsigned 32-bit integers. No text may be null."""
