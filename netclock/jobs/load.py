@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netclock.definitions import Milestone, standard_kpis
@@ -64,6 +64,7 @@ def load_kpi_fact(
     milestones: Iterable[Milestone] = (),
     fact_table: str | None = None,
     in_buckets: DataFrame | None = None,
+    id_ranges: Sequence[Column] = (),
 ) -> LoadTarget:
     """Append one fact row per process, all or nothing, and set aside what could not be used.
 
@@ -76,6 +77,7 @@ def load_kpi_fact(
     :param fact_table: a name by which the fact table can be queried in the session's catalog.
     :param in_buckets: the same log as a table in buckets by process. Only the processes too large for one task are
         then shuffled, from ``log``, which is best read as plain files. It changes no result.
+    :param id_ranges: that table's ``key_ranges``, by which several tasks share a large bucket.
     """
     spark, kpis = log.sparkSession, standard_kpis(milestones)
     order = ["event_datetime", tie_break] if tie_break else ["event_datetime"]
@@ -99,7 +101,8 @@ def load_kpi_fact(
         set_aside[tables.rejected_ids] = rejected.distinct()
         log = log.where(fault.isNull())
         in_buckets = None if in_buckets is None else in_buckets.where(fault.isNull())
-    fact = kpi_fact(log, clock, run_date, kpis=kpis, tie_break=tie_break, slices=slices, in_buckets=in_buckets)
+    placement = {"slices": slices, "in_buckets": in_buckets, "id_ranges": id_ranges}
+    fact = kpi_fact(log, clock, run_date, kpis=kpis, tie_break=tie_break, **placement)
     append_together({tables.fact: fact, **set_aside}, load_id)
     if fact_table:
         tables.fact.register(fact_table)

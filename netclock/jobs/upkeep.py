@@ -51,7 +51,8 @@ def redistribute(table: BucketedTable, buckets: int) -> None:
 
     def copy_load(load_id: str, successor: BucketedTable) -> None:
         rows = table.read(load_id)
-        successor.append(Lanes.of(rows, table.keys).assign(rows), load_id)
+        lanes = Lanes.of(rows, table.keys)
+        successor.expecting(lanes.row_count).append(lanes.assign(rows), load_id)
 
     with table.resizing(buckets) as successor:
         while missing := [load_id for load_id in table.load_ids() if not successor.has(load_id)]:

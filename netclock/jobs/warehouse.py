@@ -1,7 +1,7 @@
 """Log, calendar and fact table as named tables in buckets, so that loads measure each process where its events lie.
 
-A load has as many tasks as the log has buckets. ``describe`` tells when a table has outgrown them, and ``resize``
-gives it more.
+A load has a task for each bucket of the log, or for each range of ids in a large one. ``describe`` tells when a table
+has outgrown its buckets, and ``resize`` gives it more.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ class Warehouse:
         """Run ``load_kpi_fact`` on what is stored, and return the whole fact table as queried by its name."""
         log, calendar = self._open("log"), self._open("calendar").register(self.calendar_table)
         options |= {"fact_table": self.fact_table, "in_buckets": log.register(self.log_table)}
-        load_kpi_fact(log.read(), calendar, self.folder, run_date, **options)
+        load_kpi_fact(log.read(), calendar, self.folder, run_date, id_ranges=log.key_ranges(), **options)
         return self.spark.table(self.fact_table).select(*KPI_FACT.names)
 
     def resize(self, name: str, buckets: int | None = None) -> None:

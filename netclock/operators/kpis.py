@@ -11,8 +11,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netclock.definitions import KPIS, MILESTONES, Kpi, Milestone, milestones_of
@@ -22,6 +23,7 @@ from netclock.operators.clock import WorkingClock
 from netclock.operators.events import happened_before
 from netclock.operators.milestones import milestone_bits, per_kpi, span_bounds
 from netclock.operators.slices import Slices
+from netclock.sources.tables import MAX_BUCKETS
 
 # When the gap between two consecutive events does not count, by whether each of them is blocked.
 BETWEEN_BLOCKED_EVENTS = "follows_blocked and opens_blocked"
@@ -121,6 +123,7 @@ def measure_milestones(
     calendar_choice: DataFrame | None = None,
     slices: Slices | None = None,
     in_buckets: DataFrame | None = None,
+    id_ranges: Sequence[Column] = (),
 ) -> DataFrame:
     """Each process's whole history as one piece of the ``chain``.
 
@@ -130,6 +133,7 @@ def measure_milestones(
         subgroups, there is one piece for each of those.
     :param in_buckets: the same log as a table in buckets by process, from which processes are measured where they lie.
         A bucket is read by one task, so those that are cut are still taken from ``log``, and only they move.
+    :param id_ranges: conditions of which each process meets exactly one. Every bucket then has a task for each.
     """
     order = ["event_datetime", tie_break] if tie_break else ["event_datetime"]
     slices = slices or Slices.of(log, *order)
@@ -151,7 +155,10 @@ def measure_milestones(
 
     if in_buckets is None:
         return measure(identified(log), slices, moves=True)
-    in_place = measure(slices.of_whole_keys(identified(in_buckets)), slices.uncut, moves=False)
+    stored = slices.of_whole_keys(identified(in_buckets))
+    # This coalesce merges nothing. It hides the buckets from the union, which would give each to one task again.
+    parts = [measure(stored.where(ids), slices.uncut, moves=False).coalesce(MAX_BUCKETS) for ids in id_ranges]
+    in_place = reduce(DataFrame.union, parts) if parts else measure(stored, slices.uncut, moves=False)
     if not slices.any_cut:
         return in_place
     return in_place.union(measure(slices.of_cut_keys(identified(log)), slices, moves=True))

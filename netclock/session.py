@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # A key with more rows than this is spread over several tasks.
 SLICE_ROWS = "spark.netclock.sliceRows"
+# About how many events one task puts in order. A larger log is given more tasks, not larger ones.
+TASK_ROWS = "spark.netclock.taskRows"
 # A table of calendar days or hours with more rows than this is shuffled instead of broadcast.
 BROADCAST_ROWS = "spark.netclock.broadcastRows"
 # A key with more periods than this on each side of a join has them matched by rank, not compared directly.
@@ -24,7 +26,13 @@ CROWDED_ROWS = "spark.netclock.crowdedRows"
 # A linear system with more unknowns than this is reduced by Spark before it is solved.
 DENSE_UNKNOWNS = "spark.netclock.denseUnknowns"
 
-_DEFAULTS = {SLICE_ROWS: 100_000, BROADCAST_ROWS: 500_000, CROWDED_ROWS: 1_024, DENSE_UNKNOWNS: 1_000}
+_DEFAULTS = {
+    SLICE_ROWS: 100_000,
+    TASK_ROWS: 500_000,
+    BROADCAST_ROWS: 500_000,
+    CROWDED_ROWS: 1_024,
+    DENSE_UNKNOWNS: 1_000,
+}
 _CONCURRENT_ACTIONS = 4
 _OVERRIDING = threading.Lock()
 

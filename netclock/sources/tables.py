@@ -10,11 +10,13 @@ from __future__ import annotations
 import copy
 import hashlib
 import json
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import UTC, date, datetime
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from netclock.functions.sql import quoted
-from netclock.session import together
+from netclock.session import TASK_ROWS, setting, together
 from netclock.sources.folders import Folder
 from netclock.sources.inputs import SchemaError, read_parquet, require_columns
 from netclock.sources.schemas import FLAG, LONG, extend
@@ -30,6 +32,12 @@ from netclock.sources.schemas import FLAG, LONG, extend
 ROWS_PER_BUCKET = 10_000_000
 MAX_BUCKETS = 1 << 16
 
+# Every part of a bucket costs a file or a scan, so it holds the rows of several ordinary tasks.
+_TASKS_PER_PART = 4
+# Every range of keys is a branch of the plan. Ranges grow rather than exceed this number.
+_MOST_RANGES = 64
+_SAMPLES_PER_RANGE = 200
+
 
 class _Definition(NamedTuple):
     columns: str
@@ -103,7 +111,7 @@ class BucketedTable(AppendTable):
     Opening it creates it if absent, with so many ``buckets`` or else enough for ``expected_rows``. Its columns, keys,
     buckets and SQL ``check`` are stored beside the data and bind every later session: a row that fails the
     check, or lacks a required value, fails its load. Rows appended with a ``lane`` from ``Lanes`` have a
-    hot key's bucket written by several tasks.
+    hot key's bucket written by several tasks, as is every bucket if ``expected_rows`` are too many for one task each.
 
     Its rows lie in ``folder``. That is ``path`` until the table is resized, and then one under ``path/_resized``.
     """
@@ -118,10 +126,34 @@ class BucketedTable(AppendTable):
         check: str = "true",
         buckets: int | None = None,
     ):
-        self._home, self.keys = Folder(spark, path), list(keys)
+        self._home, self.keys, self.expected_rows = Folder(spark, path), list(keys), expected_rows
         super().__init__(spark, self._layouts()[-1].path, schema)
         self._define(buckets_for(spark, expected_rows) if buckets is None else _allowed(buckets), check)
 
+    def expecting(self, row_count: int) -> BucketedTable:
+        """This table, for an append of about so many rows."""
+        table = copy.copy(self)
+        table.expected_rows = row_count
+        return table
+
+    def key_ranges(self) -> list[Column]:
+        """Conditions on the first key that divide each bucket into parts for one task; none if the buckets are small.
+
+        Every row meets exactly one. Files are sorted by key, so the scan of one range skips the pages of the others.
+        """
+        key, rows = F.col(self.keys[0]), self.read()
+        row_count = rows.count()
+        parts = min(self._parts(row_count), _MOST_RANGES)
+        if parts == 1:
+            return []
+        sample = rows.select(key).sample(fraction=min(1.0, parts * _SAMPLES_PER_RANGE / row_count), seed=0)
+        values = sample.agg(F.sort_array(F.collect_list(key))).first()[0]
+        if not values:
+            return []
+        bounds = list(dict.fromkeys(values[len(values) * part // parts] for part in range(1, parts)))
+        between = [(key >= low) & (key < high) for low, high in pairwise(bounds)]
+        return [key.isNull() | (key < bounds[0]), *between, key >= bounds[-1]]
+
     @contextmanager
     def resizing(self, buckets: int) -> Iterator[BucketedTable]:
         """Yield a table like this one but for its buckets, which takes this one's place if nothing fails.
@@ -166,6 +198,10 @@ class BucketedTable(AppendTable):
         per_file = self.read_bucketed().groupBy(*self.keys, "_metadata.file_name").count()
         return per_file.groupBy(*self.keys, bucket_no).agg(F.sum("count").alias("row_count"))
 
+    def _parts(self, row_count: int) -> int:
+        """Among how many tasks each bucket's share of so many rows is divided."""
+        return max(1, math.ceil(row_count / (self.buckets * _TASKS_PER_PART * setting(self.spark, TASK_ROWS))))
+
     def _clauses(self) -> str:
         return (
             f"({self.schema.toNullable().toDDL()}, load_id string) USING parquet PARTITIONED BY (load_id)"
@@ -198,9 +234,10 @@ class BucketedTable(AppendTable):
         self.buckets, self.check = stored.buckets, stored.check
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        bucket = F.hash(*self.keys).cast("long")
-        task = F.pmod(bucket + F.col("lane") if "lane" in rows.columns else bucket, self.buckets).cast("int")
-        return self._checked(super()._conform(rows.repartitionById(self.buckets, task).drop("lane")))
+        # With a multiple of the buckets as tasks, each task still writes to one bucket, hot keys aside.
+        bucket, tasks = F.hash(*self.keys).cast("long"), self.buckets * self._parts(self.expected_rows)
+        task = F.pmod(bucket + F.col("lane") if "lane" in rows.columns else bucket, tasks).cast("int")
+        return self._checked(super()._conform(rows.repartitionById(tasks, task).drop("lane")))
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         required = [f"{field.name} is not null" for field in self.schema if not field.nullable]

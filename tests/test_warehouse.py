@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from netclock.jobs import load
 from netclock.jobs.warehouse import Warehouse
 from netclock.operators.kpis import kpi_fact
-from netclock.session import SLICE_ROWS
+from netclock.session import SLICE_ROWS, TASK_ROWS
 from netclock.sources.inputs import SchemaError
 from netclock.sources.schemas import CALENDAR, EVENT_LOG, KPI_FACT
 from netclock.sources.tables import BucketedTable
@@ -136,3 +136,26 @@ def test_a_resized_fact_table_keeps_its_constraint_and_its_database(spark, tmp_p
     assert warehouse.load(RUN_DATE, id_width=2).count() == 80
     assert_distributed(spark, warehouse.fact_table, 5)
     assert rows_of(warehouse.describe().where("table_role = 'fact'"), "key_count", "kpi_minutes") == [(40, 800)]
+
+
+def test_large_buckets_are_written_resized_and_loaded_by_several_tasks_each(spark, tmp_path, monkeypatch):
+    def most_rows(rows, per) -> int:
+        return rows.groupBy(per).count().agg(F.max("count")).first()[0]
+
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, 50)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    warehouse = new_warehouse(session, tmp_path)
+    warehouse.create(1, 1, 1)
+    warehouse.store_calendar(office_hours(session))
+    rows = [row for n in range(590) for row in history(f"{n}", "t0 t1")] + history(None, "N")
+    warehouse.store_log(log_of(session, rows))
+    for buckets in (1, 2):
+        warehouse.resize(warehouse.log_table, buckets)
+        assert_distributed(session, warehouse.log_table, buckets)
+        assert most_rows(session.table(warehouse.log_table), "_metadata.file_name") < 300
+
+    planned = []
+    monkeypatch.setattr(load, "kpi_fact", lambda *inputs, **how: planned.append(kpi_fact(*inputs, **how)) or planned[0])
+    assert rows_of(warehouse.load(RUN_DATE), "process_id", "kpi_t1_t0") == sorted((f"{n}", 10) for n in range(590))
+    assert most_rows(planned[0], F.spark_partition_id()) < 150 and not shuffled_rows(planned[0])
