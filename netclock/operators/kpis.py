@@ -146,12 +146,15 @@ def measure_milestones(
         events = slices.fold_and_assign(events, *order).drop("copies")
         if moves and clock.is_broadcast:
             # Shuffled before the clock is read, the rows are narrower.
-            events = events.repartition(*slices.partition)
+            events = slices.shuffle(events)
         if calendar_choice is not None:
             events = events.join(slices.spread(calendar_choice), slices.partition, "left")
             slices = slices.per(*clock.keys)
-        pieces = chain.join(chain.of_events(events, clock), slices.partition, [*order, "status_rank"])
-        return chain.join(pieces, slices.group, ["slice_no"]) if slices.any_cut else pieces
+        pieces = chain.of_events(events, clock)
+        if not clock.is_broadcast:
+            pieces = slices.shuffle(pieces)
+        pieces = chain.join(pieces, slices.partition, [*order, "status_rank"])
+        return chain.join(slices.uncut.shuffle(pieces), slices.group, ["slice_no"]) if slices.any_cut else pieces
 
     if in_buckets is None:
         return measure(identified(log), slices, moves=True)
@@ -161,7 +164,7 @@ def measure_milestones(
     in_place = reduce(DataFrame.union, parts) if parts else measure(stored, slices.uncut, moves=False)
     if not slices.any_cut:
         return in_place
-    return in_place.union(measure(slices.of_cut_keys(identified(log)), slices, moves=True))
+    return in_place.union(measure(slices.of_cut_keys(identified(log)), slices.only_cut, moves=True))
 
 
 def net_micros(kpi: Kpi, measure: str = "net") -> str:

@@ -10,15 +10,16 @@ The cuts only decide where rows go. Results are the same wherever they fall.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from netclock.functions.sql import as_column
 from netclock.functions.time import or_zero
-from netclock.session import SLICE_ROWS, pin, setting
+from netclock.session import SLICE_ROWS, TASK_ROWS, pin, setting
 
 # Slices grow beyond the configured size rather than exceed this number. It bounds the sample, the
 # table of cuts and the rows carried between slices, whatever the size of the data.
@@ -35,7 +36,7 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 def sample_per_slice(rows: DataFrame, row_count: int) -> tuple[DataFrame, int] | None:
     """A bounded sample and how many of its rows stand for one slice; None if all rows fit in one."""
-    slice_rows = max(setting(rows.sparkSession, SLICE_ROWS), row_count // MAX_CUTS)
+    slice_rows = _slice_rows(rows.sparkSession, row_count)
     if row_count <= slice_rows:
         return None
     stride = min(SAMPLES_PER_SLICE, slice_rows)
@@ -55,6 +56,8 @@ class Slices:
     subgroups: tuple[str, ...] = ()
     # With a single key column, the values that have the most cuts, as text.
     largest: tuple[str, ...] = ()
+    # How many slices the keys that are cut have between them.
+    cut_slices: int = 0
 
     @classmethod
     def of(
@@ -90,6 +93,7 @@ class Slices:
             uncut,
             cuts=table.select("_key_hash", "_cuts"),
             most_cuts=by_size[0][0],
+            cut_slices=sum(cuts + 1 for cuts, _ in by_size),
             largest=tuple(name for _, name in by_size[:_MOST_NAMED_KEYS] if name is not None),
             order_width=len(order),
             piles=table.select(F.explode("piles").alias("_pile")) if any(map(len, found["piles"])) else None,
@@ -115,6 +119,12 @@ class Slices:
         """The same sequences without any cuts."""
         return Slices(self.keys, self.row_count, subgroups=self.subgroups)
 
+    @property
+    def only_cut(self) -> Slices:
+        """The same cuts, with an estimate of the rows ``of_cut_keys`` as the ``row_count``."""
+        estimate = self.cut_slices * _slice_rows(self.cuts.sparkSession, self.row_count)
+        return replace(self, row_count=min(self.row_count, estimate))
+
     def of_cut_keys(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys that are cut, of which there must be some, without a shuffle."""
         return self._by_cut_keys(rows, "left_semi")
@@ -166,6 +176,15 @@ class Slices:
         piled, loose = (rows.join(F.broadcast(self.piles), in_pile, how) for how in ("left_semi", "left_anti"))
         return self.assign(loose.select("*", once).union(piled.groupBy(*rows.columns).count()), *order)
 
+    def shuffle(self, assigned: DataFrame) -> DataFrame:
+        """Bring each slice's rows together, in tasks that do not grow with the table."""
+        spark = assigned.sparkSession
+        tasks, cores = math.ceil(self.row_count / setting(spark, TASK_ROWS)), spark.sparkContext.defaultParallelism
+        if tasks <= 1:
+            return assigned.repartition(*self.partition)
+        # Left to itself, Spark sizes tasks by compressed bytes, and never makes more than the session's partitions.
+        return assigned.repartition(math.ceil(tasks / cores) * cores, *self.partition)
+
     def pin_if_cut(self, rows: DataFrame) -> DataFrame:
         """Pin costly rows that ``preceding`` would otherwise compute twice."""
         return pin(rows) if self.any_cut else rows
@@ -226,6 +245,10 @@ class Slices:
         return rows.join(F.broadcast(self.cuts), key_hash(self.keys) == F.col("_key_hash"), "left")
 
 
+def _slice_rows(spark: SparkSession, row_count: int) -> int:
+    return max(setting(spark, SLICE_ROWS), row_count // MAX_CUTS)
+
+
 def _position(order: Sequence[str]) -> Column:
     """The ordering columns as one comparable value, in which a null sorts first."""
     return F.struct(*[F.col(column).alias(f"by_{number}") for number, column in enumerate(order)])

@@ -17,7 +17,8 @@ from netclock.operators.salting import Lanes, Lookup, explode_range, skewed_left
 from netclock.operators.slices import Slices
 from netclock.plans import measures, reports, spans
 from netclock.plans.inputs import Inputs
-from netclock.session import BROADCAST_ROWS, SLICE_ROWS
+from netclock.reports.audit import time_breakdown
+from netclock.session import BROADCAST_ROWS, SLICE_ROWS, TASK_ROWS
 from netclock.sources.schemas import CALENDAR, EVENT_LOG
 from tests.building import RUN_DATE, history, log_of, office_hours, rows_of, table
 from tests.measuring import shuffled_rows
@@ -182,3 +183,13 @@ def test_of_a_log_in_buckets_only_the_hot_process_is_shuffled(session, tmp_path)
 )
 def test_range_conditions_never_become_nested_loops(any_spark, awkward_dir, plan, capsys):
     assert not re.search("NestedLoop|Cartesian|Python|Pandas", plan_of(plan(any_spark, awkward_dir), capsys))
+
+
+@pytest.mark.parametrize("hot_events", [1, 3_000])
+def test_a_larger_log_is_broken_down_by_more_tasks(session, hot_events):
+    session.conf.set(TASK_ROWS, 400)
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    rows = history("hot", "N " * hot_events) + [row for n in range(1_000) for row in history(f"{n}", "t0 B B t1")]
+    breakdown = time_breakdown(log_of(session, rows), WorkingClock(office_hours(session)))
+    assert rows_of(breakdown, "blocked_us", "net_us", "block_count") == [(600 * 10**6, 1_200 * 10**6, 1)] * 1_000
+    assert largest_group(breakdown, F.spark_partition_id()) <= 200
