@@ -320,6 +320,31 @@ class KeyedTable:
         return paths[last_full : last_full + 1], paths[last_full + 1 :]
 
 
+class GroupedTable(KeyedTable):
+    """A ``KeyedTable`` with any number of rows per key. An upsert replaces all rows of each key that it names."""
+
+    def read(self, up_to: int | None = None) -> DataFrame:
+        full_copy, upserts = self._live_paths(up_to)
+        return self._newest(self._layers(up_to)) if upserts else read_parquet(self.spark, full_copy, self.schema)
+
+    def read_among(self, wanted: DataFrame, condition: str = "true") -> DataFrame:
+        """The current rows that match ``wanted``, which has some of the key columns, after one shuffle by those.
+
+        Only rows that meet the SQL ``condition`` are moved and returned. Every version of a key must have such a row.
+        """
+        layers = self._layers().where(f"_removed or ({condition})")
+        return self._newest(layers.join(wanted, wanted.columns, "left_semi").repartition(*wanted.columns))
+
+    def _layers(self, up_to: int | None = None) -> DataFrame:
+        full_copy, upserts = self._live_paths(up_to)
+        return read_parquet(self.spark, full_copy + upserts, extend(self.schema, _removed=FLAG, _version=LONG))
+
+    def _newest(self, layers: DataFrame) -> DataFrame:
+        # The rows of the full copy have no version.
+        layers = layers.withColumn("_newest", F.max("_version").over(Window.partitionBy(*self.keys)))
+        return layers.where("_version <=> _newest and _removed is not true").select(*self.schema.names)
+
+
 class SnapshotTable:
     """A table with one folder per date. Building a date again supersedes its earlier builds."""
 

@@ -22,10 +22,9 @@ from netclock.operators.kpis import Chain, in_minutes, measure_milestones, spans
 from netclock.operators.runs import AT_EDGE, rejoin_runs
 from netclock.operators.salting import Lookup
 from netclock.operators.slices import Slices
-from netclock.session import together
 from netclock.sources.inputs import empty_table
 from netclock.sources.schemas import EVENT_COLUMNS, EVENT_LOG, INT, extend
-from netclock.sources.tables import AppendTable, KeyedTable, append_routed
+from netclock.sources.tables import AppendTable, GroupedTable, append_routed
 from netclock.streaming.job import StreamJob
 from netclock.streaming.periods import PeriodTable, period_of
 
@@ -39,9 +38,10 @@ class HistoryJob(StreamJob):
     Summaries hold for one ``basis``, such as a calendar. Started with another, the job's next batch makes all anew.
     """
 
-    # What tells apart the rows of one summary, and those of one process in ``current``, where there are several.
-    summary_keys: tuple[str, ...] = ()
-    current_keys: tuple[str, ...] = ()
+    # SQL for the rows of a summary that ``derive`` needs. Every summary has at least one.
+    chained = "true"
+    # Whether new events can leave a process that had rows in ``current`` without any.
+    withdraws = False
 
     def __init__(self, spark: SparkSession, folder: str, *basis: object):
         super().__init__(spark, folder)
@@ -49,8 +49,8 @@ class HistoryJob(StreamJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", EVENT_LOG)
         blank = self.summarize(empty_table(spark, extend(EVENT_LOG, period=INT)), Slices(_PROCESS_PERIOD, 0))
         summary_folder = f"{folder}/summaries-{fingerprint(*basis)}"
-        self.summaries = KeyedTable(spark, summary_folder, blank.schema, _PROCESS_PERIOD + self.summary_keys)
-        self.current = KeyedTable(spark, f"{folder}/current", self.derive(blank).schema, _PROCESS + self.current_keys)
+        self.summaries = GroupedTable(spark, summary_folder, blank.schema, _PROCESS_PERIOD)
+        self.current = GroupedTable(spark, f"{folder}/current", self.derive(blank).schema, _PROCESS)
 
     @abstractmethod
     def summarize(self, events: DataFrame, slices: Slices) -> DataFrame:
@@ -81,16 +81,11 @@ class HistoryJob(StreamJob):
     def _update(self, batch_id: int) -> None:
         arrived = self.history.read(batch_id).select("process_id", period_of("event_datetime").alias("period"))
         touched = Lookup(arrived.distinct(), _PROCESS_PERIOD)
-
-        def summarize_touched() -> None:
-            nearby = self.history.read_where(F.col("period").isin(self.history.periods(batch_id)))
-            fresh = self._summaries_of(touched.extract(nearby.select(*EVENT_COLUMNS, "period")))
-            outdated = touched.matching(self.summaries.read()) if self.summary_keys else None
-            self.summaries.upsert(fresh, batch_id, remove=outdated)
-
-        processes, _ = together(self.spark, lambda: Lookup(process_ids(touched.table)), summarize_touched)
-        outdated = processes.matching(self.current.read()) if self.current_keys else None
-        self.current.upsert(self.derive(processes.matching(self.summaries.read())), batch_id, remove=outdated)
+        nearby = self.history.read_where(F.col("period").isin(self.history.periods(batch_id)))
+        self.summaries.upsert(self._summaries_of(touched.extract(nearby.select(*EVENT_COLUMNS, "period"))), batch_id)
+        processes = process_ids(self.summaries.written(batch_id))
+        derived = self.derive(self.summaries.read_among(processes, self.chained))
+        self.current.upsert(derived, batch_id, remove=processes if self.withdraws else None)
 
     def _rebuild(self, batch_id: int) -> None:
         self.summaries.upsert(self._summaries_of(self.history.read_where(F.lit(True))), batch_id, self.summaries.read())
@@ -128,7 +123,7 @@ class LiveFact(LiveMeasures):
 class LiveAlerts(LiveMeasures):
     """Raises, updates and withdraws alerts for the spans that are over their target at the fixed time ``now``."""
 
-    current_keys = ("kpi_name",)
+    withdraws = True
 
     def __init__(self, calendar: DataFrame, folder: str, now: date | datetime):
         self.now = now
@@ -148,8 +143,8 @@ class LiveBlocks(HistoryJob):
     period, so ``current`` need only hold the ones that come from joining the first and last runs.
     """
 
-    summary_keys = ("first_at", "value")
-    current_keys = ("start_blocking",)
+    chained = AT_EDGE
+    withdraws = True
 
     def summarize(self, events: DataFrame, slices: Slices) -> DataFrame:
         return status_runs(events, slices, f"{IS_BLOCK} or {AT_EDGE}").drop("slice_no", "is_cut")

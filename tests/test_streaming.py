@@ -255,3 +255,11 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, folder, partition
     writer = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     writer.trigger(availableNow=True).start().awaitTermination()
     assert (len(sizes), sum(sizes)) == (3, 100)
+
+
+def test_a_batch_replaces_blocks_without_reading_the_earlier_ones(spark, tmp_path, folder):
+    job = LiveBlocks(spark, folder)
+    job.store(log_of(spark, history("p", "B B")), 0)
+    damage(tmp_path, "job/current/*/*.parquet")
+    job.store(log_of(spark, [event("p", "01 09:00", "B")]), 1)
+    assert rows_of(job.current.written(1)) == [("p", at("01 09:00"), at("01 10:10"), None)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from netclock.sources.inputs import SchemaError, as_event_log, read_source, require_columns, require_values
 from netclock.sources.schemas import CALENDAR, EVENT_LOG, LONG, TEXT, declare
-from netclock.sources.tables import AppendTable, BucketedTable, KeyedTable, SnapshotTable, publish
+from netclock.sources.tables import AppendTable, BucketedTable, GroupedTable, KeyedTable, SnapshotTable, publish
 from tests.building import event, log_of, rows_of, table
 
 PAIRS = declare(name=TEXT, value=LONG)
@@ -124,3 +124,14 @@ def test_foreign_rows_are_mapped_onto_the_log(spark):
 def test_a_null_in_a_required_column_is_named(spark):
     with pytest.raises(SchemaError, match=r"valid_range_end \(1 rows\)"):
         require_values(table(spark, CALENDAR, [(date(2024, 1, 1), 9, None)]), CALENDAR, "The calendar")
+
+
+@pytest.mark.parametrize("max_upserts", [1, 16])
+def test_an_upsert_replaces_all_rows_of_its_groups(spark, tmp_path, max_upserts):
+    stored = GroupedTable(spark, str(tmp_path), PAIRS, ["name"], max_upserts)
+    stored.upsert(table(spark, PAIRS, [(name, value) for name in "abc" for value in (1, 2)]), version=0)
+    stored.upsert(pairs(spark, a=3), remove=pairs(spark, a=0, b=0))
+    assert rows_of(stored.read_among(pairs(spark, a=0, b=0).select("name"), "value > 1")) == [("a", 3)]
+    stored.upsert(table(spark, PAIRS, [("b", 4), ("b", 4)]))
+    assert rows_of(stored.read()) == [("a", 3), ("b", 4), ("b", 4), ("c", 1), ("c", 2)]
+    assert rows_of(stored.read(1)) == [("a", 3), ("c", 1), ("c", 2)]
