@@ -335,6 +335,10 @@ class GroupedTable(KeyedTable):
         layers = self._layers().where(f"_removed or ({condition})")
         return self._newest(layers.join(wanted, wanted.columns, "left_semi").repartition(*wanted.columns))
 
+    def stored_keys(self, up_to: int | None = None) -> DataFrame:
+        """The current keys without a shuffle, and so with repeats and perhaps with some that were removed."""
+        return self._layers(up_to).select(*self.keys)
+
     def _layers(self, up_to: int | None = None) -> DataFrame:
         full_copy, upserts = self._live_paths(up_to)
         return read_parquet(self.spark, full_copy + upserts, extend(self.schema, _removed=FLAG, _version=LONG))

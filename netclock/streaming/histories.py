@@ -26,7 +26,7 @@ from netclock.sources.inputs import empty_table
 from netclock.sources.schemas import EVENT_COLUMNS, EVENT_LOG, INT, extend
 from netclock.sources.tables import AppendTable, GroupedTable, append_routed
 from netclock.streaming.job import StreamJob
-from netclock.streaming.periods import PeriodTable, period_of
+from netclock.streaming.periods import PeriodTable
 
 _PROCESS = ("process_id",)
 _PROCESS_PERIOD = ("process_id", "period")
@@ -79,14 +79,25 @@ class HistoryJob(StreamJob):
         return self.current.version() != self.summaries.version()
 
     def _update(self, batch_id: int) -> None:
-        arrived = self.history.read(batch_id).select("process_id", period_of("event_datetime").alias("period"))
-        touched = Lookup(arrived.distinct(), _PROCESS_PERIOD)
-        nearby = self.history.read_where(F.col("period").isin(self.history.periods(batch_id)))
-        self.summaries.upsert(self._summaries_of(touched.extract(nearby.select(*EVENT_COLUMNS, "period"))), batch_id)
+        if not self.summaries.has(batch_id):
+            self.summaries.upsert(self._summaries_of(self._touched_events(batch_id)), batch_id)
         processes = process_ids(self.summaries.written(batch_id))
         derived = self.derive(self.summaries.read_among(processes, self.chained))
         self.current.upsert(derived, batch_id, remove=processes if self.withdraws else None)
 
+    def _touched_events(self, batch_id: int) -> DataFrame:
+        """A batch's events, and the earlier ones of the summaries that it reopens. Only those need looking up."""
+        load, period, columns = F.col("load_id"), F.col("period"), [*EVENT_COLUMNS, "period"]
+        arrived = self.history.read_where(load == batch_id).select(*columns)
+        known = self.summaries.stored_keys(batch_id - 1).where(period.isin(self.history.periods(batch_id)))
+        touched = arrived.select(*_PROCESS_PERIOD).distinct()
+        reopened = Lookup(known.join(touched, list(_PROCESS_PERIOD), "left_semi").distinct(), _PROCESS_PERIOD)
+        if not reopened.row_count:
+            return arrived
+        periods = reopened.table.agg(F.collect_set("period")).first()[0]
+        earlier = self.history.read_where((load < batch_id) & period.isin(periods))
+        return arrived.unionByName(reopened.extract(earlier.select(*columns)))
+
     def _rebuild(self, batch_id: int) -> None:
         self.summaries.upsert(self._summaries_of(self.history.read_where(F.lit(True))), batch_id, self.summaries.read())
         self.current.upsert(self.derive(self.summaries.read()), batch_id, remove=self.current.read())

@@ -263,3 +263,12 @@ def test_a_batch_replaces_blocks_without_reading_the_earlier_ones(spark, tmp_pat
     damage(tmp_path, "job/current/*/*.parquet")
     job.store(log_of(spark, [event("p", "01 09:00", "B")]), 1)
     assert rows_of(job.current.written(1)) == [("p", at("01 09:00"), at("01 10:10"), None)]
+
+
+def test_earlier_events_are_read_only_where_a_batch_reopens_a_summary(any_spark, tmp_path, folder):
+    job = LiveAlerts(office_hours(any_spark), folder, now=date(2024, 1, 13))
+    job.store(log_of(any_spark, [*history("done", "t4 t5"), event("reopened", "11 09:00", "t4")]), 0)
+    damage(tmp_path, f"job/history/{period_files(1)}")
+    new = [event("new", "01 09:00", "t4"), event("new", "02 11:00", "t5")]
+    job.store(log_of(any_spark, [*new, event("reopened", "12 10:00", "t5")]), 1)
+    assert rows_of(job.result()) == [("new", "kpi_t5_t4", 600, False), ("reopened", "kpi_t5_t4", 540, False)]
