@@ -1,8 +1,9 @@
 """The nightly run: take in feed lines, corrections and calendar revisions, and publish all tables as one state.
 
 Every line, change and revision is recorded in the state that it went into. So the feeds may hold just the night's
-deliveries or all so far, and a run that is repeated, or started again after a stop, takes in nothing twice. A run makes
-one pass over the stored log, and measures only the processes that its deliveries can affect.
+deliveries or all so far, and a run that is repeated, or started again after a stop, takes in nothing twice. A run
+restates only the processes that its deliveries can affect. If they are few, one pass over the stored log sets their
+histories aside; if they are many, the log is filtered each time it is read, which costs less than copying it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from netclock.operators.clock import WorkingClock
 from netclock.operators.events import process_ids
 from netclock.operators.kpis import kpi_fact
 from netclock.operators.salting import Lookup
+from netclock.operators.slices import Slices
 from netclock.session import pin, together
 from netclock.sources.feed import ACCEPTED, parse_lines
 from netclock.sources.inputs import empty_table
@@ -70,9 +72,10 @@ class NightlyWarehouse(States):
             )
             named = delivery.arrivals.select(*EVENT_KEY).union(delivery.corrections.select(*EVENT_KEY))
             affected = Lookup(process_ids(named.select("process_id").union(on_revised_days)))
-            histories = _merge(before, delivery, Lookup(named.distinct(), EVENT_KEY), affected, draft)
-            outcomes = fact_outcomes(before.read("fact", affected), kpi_fact(histories, clock, run_date))
-            moved = pin(outcomes.where("outcome != 'unchanged'"))
+            histories, slices = _merge(before, delivery, Lookup(named.distinct(), EVENT_KEY), affected, draft)
+            facts = before.read("fact"), kpi_fact(histories, clock, run_date, slices=slices)
+            outcomes = fact_outcomes(*map(affected.narrow, facts))
+            moved = pin(outcomes.where("outcome != 'unchanged'").join(affected.table, "process_id", "left_semi"))
             draft.write("fact", moved.where("outcome != 'removed'").drop("outcome"), replacing=moved)
         return self.current()
 
@@ -160,14 +163,24 @@ def _revise(before: State, revisions: DataFrame, draft: Draft) -> tuple[WorkingC
     return WorkingClock(calendar), processes_open_on(fact, revisions)
 
 
-def _merge(before: State, delivery: _Delivery, events: Lookup, affected: Lookup, draft: Draft) -> DataFrame:
-    """Write the log's rows for the delivery's ``events``. Returns the new histories of the ``affected`` processes."""
+def _merge(
+    before: State, delivery: _Delivery, events: Lookup, affected: Lookup, draft: Draft
+) -> tuple[DataFrame, Slices]:
+    """Write the log's rows for the delivery's ``events``.
+
+    Returns the whole new histories of the processes to which ``affected`` narrows the log, and their slices.
+    """
     stored, changes = together(
         before.spark,
-        lambda: before.read("log", affected),
+        lambda: before.read("log", affected) if affected.is_small else affected.narrow(before.read("log")),
         lambda: before.read("accepted_changes", events).union(delivery.corrections),
     )
     changed = Lookup(changes.select(*EVENT_KEY).distinct(), EVENT_KEY)
-    corrected = apply_changes(changed.matching(stored.union(delivery.arrivals)), changes)
+    (named, others), slices = together(
+        before.spark,
+        lambda: changed.split(stored),
+        lambda: Slices.of(stored.union(delivery.arrivals).select(*EVENT_KEY).union(changed.table), "event_datetime"),
+    )
+    corrected = apply_changes(pin(changed.matching(named.union(delivery.arrivals))), changes)
     added = draft.write("log", corrected.unionByName(changed.not_matching(delivery.arrivals)), changed.table)
-    return changed.not_matching(stored).union(added)
+    return others.union(changed.not_matching(named)).union(added), slices

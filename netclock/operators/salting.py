@@ -110,6 +110,10 @@ class Lookup:
             return pin(self.possible_matches(rows)), rows.join(*self._key_filter, "left_anti")
         return rows, rows.limit(0)
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The ``matching`` rows if that takes no shuffle, and else the ``possible_matches``. Keys are kept whole."""
+        return self.matching(rows) if self.is_small else self.possible_matches(rows)
+
     def possible_matches(self, rows: DataFrame) -> DataFrame:
         """The ``matching`` rows and a few others, without a shuffle, by a Bloom filter of the keys.
 
@@ -136,7 +140,8 @@ class Lookup:
         word_no = F.expr(f"pmod(shiftright({hashed}, 18), {word_count})")
         bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12)))
         words = self.table.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_word"))
-        return F.broadcast(words), (word_no == F.col("_word_no")) & (bits.bitwiseAND(F.col("_word")) == bits)
+        # Pinned, the words are worked out once, however many joins use them.
+        return F.broadcast(pin(words)), (word_no == F.col("_word_no")) & (bits.bitwiseAND(F.col("_word")) == bits)
 
 
 def is_broadcast(table: DataFrame, row_bound: int) -> bool:

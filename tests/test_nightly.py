@@ -10,8 +10,10 @@ import pytest
 from netclock.jobs import nightly
 from netclock.jobs.nightly import NightlyWarehouse, compare_states
 from netclock.jobs.states import TABLES
+from netclock.operators import salting
 from netclock.operators.clock import WorkingClock
 from netclock.operators.kpis import kpi_fact
+from netclock.session import pin
 from netclock.sources.schemas import CALENDAR_REVISIONS, CHANGES, EVENT_LOG, FEED
 from tests.building import RUN_DATE, at, event, history, log_of, office_hours, rows_of, table
 
@@ -115,3 +117,17 @@ def test_later_nights_undo_no_correction_or_revision_and_consolidating_changes_n
     assert {name: rows_of(whole.added(name)) for name in TABLES} == tables
     measured = kpi_fact(whole.read("log"), WorkingClock(whole.read("calendar")))
     assert [row[:-1] for row in tables["fact"]] == rows_of(measured.drop("insert_date"))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["200", "-1"])
+def test_a_run_that_affects_many_processes_does_not_copy_their_histories(spark, tmp_path, monkeypatch, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    warehouse, pinned = NightlyWarehouse(session, str(tmp_path)), []
+    log = [row for n in range(100) for row in history(f"{n}", "t0 t1" + " N" * 18)]
+    before = warehouse.start(log_of(session, log), office_hours(session), RUN_DATE)
+    monkeypatch.setattr(salting, "pin", lambda rows: pinned.append(kept := pin(rows)) or kept)
+    after = run(warehouse, changes=[change(n, "I", event(f"{n}", "01 10:04", "t1")) for n in range(50)])
+    assert max(rows.count() for rows in pinned) < 500
+    outcomes = compare_states(before, after).groupBy("outcome", "kpi_t1_t0", "insert_date", "log_rows").count()
+    assert rows_of(outcomes) == [("changed", 4, NEXT_DAY, 21, 50), ("unchanged", 10, RUN_DATE, 20, 50)]
