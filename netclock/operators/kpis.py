@@ -9,7 +9,7 @@ between spans, blocks and working ranges is needed.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import reduce
 
@@ -137,6 +137,8 @@ def measure_milestones(
     """
     order = ["event_datetime", tie_break] if tie_break else ["event_datetime"]
     slices = slices or Slices.of(log, *order)
+    if calendar_choice is not None:
+        slices = replace(slices, row_count=max(slices.row_count, calendar_choice.count()))
     codes = status_rank().alias("status_rank"), milestone_bits(chain.milestones).alias("marks")
 
     def identified(rows: DataFrame) -> DataFrame:
@@ -148,7 +150,9 @@ def measure_milestones(
             # Shuffled before the clock is read, the rows are narrower.
             events = slices.shuffle(events)
         if calendar_choice is not None:
-            events = events.join(slices.spread(calendar_choice), slices.partition, "left")
+            choice = slices.shuffle(slices.spread(calendar_choice))
+            # Hashing a task's share of the choices spares it a second sorted copy of its events.
+            events = events.join(choice.hint("shuffle_hash"), slices.partition, "left")
             slices = slices.per(*clock.keys)
         pieces = chain.of_events(events, clock)
         if not clock.is_broadcast:

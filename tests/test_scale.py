@@ -12,6 +12,7 @@ from netclock.jobs.upkeep import distribute
 from netclock.operators import slices as slicing
 from netclock.operators.changes import apply_changes
 from netclock.operators.clock import WorkingClock
+from netclock.operators.kpi_variants import kpis_by_site
 from netclock.operators.kpis import kpi_fact
 from netclock.operators.salting import Lanes, Lookup, explode_range, skewed_left_join
 from netclock.operators.slices import Slices
@@ -19,7 +20,7 @@ from netclock.plans import measures, reports, spans
 from netclock.plans.inputs import Inputs
 from netclock.reports.audit import time_breakdown
 from netclock.session import BROADCAST_ROWS, SLICE_ROWS, TASK_ROWS
-from netclock.sources.schemas import CALENDAR, EVENT_LOG
+from netclock.sources.schemas import CALENDAR, EVENT_LOG, REGISTRY, SITE_CALENDARS
 from tests.building import RUN_DATE, history, log_of, office_hours, rows_of, table
 from tests.measuring import shuffled_rows
 
@@ -193,3 +194,16 @@ def test_a_larger_log_is_broken_down_by_more_tasks(session, hot_events):
     breakdown = time_breakdown(log_of(session, rows), WorkingClock(office_hours(session)))
     assert rows_of(breakdown, "blocked_us", "net_us", "block_count") == [(600 * 10**6, 1_200 * 10**6, 1)] * 1_000
     assert largest_group(breakdown, F.spark_partition_id()) <= 200
+
+
+def test_site_calendars_are_chosen_in_small_tasks_without_sorting_the_events_twice(session, capsys):
+    session.conf.set(TASK_ROWS, 400)
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = history("0", "t0 t1" + " N" * 3_000) + [row for n in range(1, 1_000) for row in history(f"{n}", "t0 t1")]
+    sites = table(session, SITE_CALENDARS, [("late", date(2024, 1, 1), 12, 20)])
+    registry = table(session, REGISTRY, [(f"{n}", "late") for n in range(400)])
+    kpis = kpis_by_site(log_of(session, rows), office_hours(session), sites, registry)
+    assert rows_of(kpis, "calendar_site", "kpi_t1_t0") == [(None, 10)] * 600 + [("late", 0)] * 400
+    assert largest_group(kpis, F.spark_partition_id()) <= 200
+    assert "SortMergeJoin [process_id" not in plan_of(kpis, capsys)
