@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from netclock.session import scratch_folder
 
+# A row group is read by one task. Small ones let all cores share a batch of only a few files.
+_ROW_GROUP_BYTES = 8 << 20
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint together in one folder, and resumes from there."""
@@ -54,6 +57,7 @@ def replay(table: DataFrame, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about this many batches, for building up a job's tables from history."""
     spark = table.sparkSession
     folder = scratch_folder(spark, "replay")
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
+    writer = table.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
     file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return read_stream(spark, folder, table.schema, math.ceil(file_count / batches))

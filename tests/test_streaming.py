@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from netclock.sources.schemas import EVENT_LOG, FEED, HOLDS
 from netclock.streaming.aggregates import HourlyActivity, ProcessState
@@ -272,3 +273,11 @@ def test_earlier_events_are_read_only_where_a_batch_reopens_a_summary(any_spark,
     new = [event("new", "01 09:00", "t4"), event("new", "02 11:00", "t5")]
     job.store(log_of(any_spark, [*new, event("reopened", "12 10:00", "t5")]), 1)
     assert rows_of(job.result()) == [("new", "kpi_t5_t4", 600, False), ("reopened", "kpi_t5_t4", 540, False)]
+
+
+def test_a_replayed_batch_of_one_large_file_is_read_by_several_tasks(spark, folder):
+    rows, sizes = spark.range(3_000_000, numPartitions=1).selectExpr("xxhash64(id) as value"), []
+    writer = replay(rows, batches=1).writeStream.option("checkpointLocation", folder)
+    writer = writer.foreachBatch(lambda batch, _: sizes.extend(rows_of(batch.groupBy(F.spark_partition_id()).count())))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert len(sizes) > 1 and sum(size for _, size in sizes) == 3_000_000
