@@ -16,7 +16,6 @@ from netclock.functions.time import instant
 from netclock.operators.deadlines import fallen_due, spans_within_target, target_alerts
 from netclock.operators.events import timed_events
 from netclock.operators.kpis import spans_until
-from netclock.operators.salting import Lookup
 from netclock.sources.inputs import one_row
 from netclock.sources.schemas import EVENT_LOG, FLAG, INT, LONG, TEXT, TIME, declare
 from netclock.sources.tables import AppendTable, KeyedTable
@@ -78,12 +77,13 @@ class AlertJournal(StreamJob):
         joining, leaving = waiting.limit(0), entries.select(*_SPAN)
         if self.measures.current.has(number):
             measured = self.measures.current.written(number)
-            touched = Lookup(measured.select("process_id"), stored=True)
+            # A process has at most one row per KPI and check, so none of these joins can be skewed.
+            touched = measured.select("process_id")
             joining = spans_within_target(measured, reading)
-            leaving = leaving.union(touched.matching(waiting.select(*_SPAN)))
+            leaving = leaving.union(waiting.select(*_SPAN).join(touched, "process_id", "left_semi"))
             alerts = target_alerts(spans_until(measured, self.measures.clock, check.checked_at))
-            changes = _changes(_standing(touched.matching(self.journal.read())), alerts)
-            entries = touched.not_matching(entries).unionByName(changes)
+            changes = _changes(_standing(self.journal.read().join(touched, "process_id", "left_semi")), alerts)
+            entries = entries.join(touched, "process_id", "left_anti").unionByName(changes)
         self.waiting.upsert(joining, number, remove=leaving)
         self.journal.append(entries.withColumn("checked_at", instant(check.checked_at)), number)
 

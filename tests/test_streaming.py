@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from netclock.operators.salting import Lanes
 from netclock.sources.schemas import EVENT_LOG, FEED, HOLDS
 from netclock.streaming.aggregates import HourlyActivity, ProcessState
 from netclock.streaming.histories import LiveAlerts, LiveBlocks, LiveFact
@@ -281,3 +282,12 @@ def test_a_replayed_batch_of_one_large_file_is_read_by_several_tasks(spark, fold
     writer = writer.foreachBatch(lambda batch, _: sizes.extend(rows_of(batch.groupBy(F.spark_partition_id()).count())))
     writer.trigger(availableNow=True).start().awaitTermination()
     assert len(sizes) > 1 and sum(size for _, size in sizes) == 3_000_000
+
+
+def test_a_check_does_not_search_the_journal_for_hot_processes(strained, folder, monkeypatch):
+    monkeypatch.delattr(Lanes, "of")
+    job = AlertJournal(office_hours(strained), folder)
+    job.store(log_of(strained, [event("p", "01 09:00", "t4"), event("p", "05 09:00", "t5")]), 0)
+    for now in ("02 10:00", "05 10:00"):
+        job.advance(at(now))
+    assert rows_of(job.result(), "alert_change", "net_minutes") == [("closed", 1_920), ("raised", 540)]
