@@ -21,7 +21,14 @@ from netclock.session import together
 from netclock.sources.folders import Folder
 from netclock.sources.inputs import read_parquet
 from netclock.sources.schemas import CALENDAR, EVENT_LOG, INT, KPI_FACT, TEXT, TIME, declare
-from netclock.sources.tables import ROWS_PER_BUCKET, AppendTable, BucketedTable, SnapshotTable, append_together
+from netclock.sources.tables import (
+    ROWS_PER_BUCKET,
+    AppendTable,
+    BucketedTable,
+    SnapshotTable,
+    append_together,
+    buckets_for,
+)
 
 REJECTED_IDS = declare(process_id=TEXT, verdict=TEXT)
 CONFIGURED_KPIS = declare(process_id=TEXT, kpi_name=TEXT, span_start=TIME, span_end=TIME, net_minutes=INT)
@@ -65,6 +72,7 @@ def load_kpi_fact(
     fact_table: str | None = None,
     in_buckets: DataFrame | None = None,
     id_ranges: Sequence[Column] = (),
+    slices: Slices | None = None,
 ) -> LoadTarget:
     """Append one fact row per process, all or nothing, and set aside what could not be used.
 
@@ -78,14 +86,16 @@ def load_kpi_fact(
     :param in_buckets: the same log as a table in buckets by process. Only the processes too large for one task are
         then shuffled, from ``log``, which is best read as plain files. It changes no result.
     :param id_ranges: that table's ``key_ranges``, by which several tasks share a large bucket.
+    :param slices: cuts along the event order, if they were already chosen for this log or a larger one. They save
+        a count and a sample of the log, and change no result.
     """
     spark, kpis = log.sparkSession, standard_kpis(milestones)
     order = ["event_datetime", tie_break] if tie_break else ["event_datetime"]
-    row_count = log.count()
-    clock, slices, tables = together(
+    row_count = slices.row_count if slices else log.count()
+    clock, cuts, tables = together(
         spark,
         lambda: WorkingClock(calendar),
-        lambda: Slices.of(log, *order, row_count=row_count),
+        lambda: slices or Slices.of(log, *order, row_count=row_count),
         lambda: LoadTarget.open(spark, target, _expected_processes(log, row_count, target), id_width),
     )
     if fact_table:
@@ -101,7 +111,7 @@ def load_kpi_fact(
         set_aside[tables.rejected_ids] = rejected.distinct()
         log = log.where(fault.isNull())
         in_buckets = None if in_buckets is None else in_buckets.where(fault.isNull())
-    placement = {"slices": slices, "in_buckets": in_buckets, "id_ranges": id_ranges}
+    placement = {"slices": cuts, "in_buckets": in_buckets, "id_ranges": id_ranges}
     fact = kpi_fact(log, clock, run_date, kpis=kpis, tie_break=tie_break, **placement)
     append_together({tables.fact: fact, **set_aside}, load_id)
     if fact_table:
@@ -149,6 +159,7 @@ def load_configured_kpis(
 
 def _expected_processes(log: DataFrame, row_count: int, target: str) -> int:
     """About how many fact rows a load adds. They are counted only where that decides the number of buckets."""
-    if row_count <= ROWS_PER_BUCKET or Folder(log.sparkSession, f"{target}/fact").exists():
+    fewest_buckets = buckets_for(log.sparkSession, 0)
+    if row_count <= fewest_buckets * ROWS_PER_BUCKET or Folder(log.sparkSession, f"{target}/fact").exists():
         return row_count
     return log.agg(F.approx_count_distinct("process_id")).first()[0]

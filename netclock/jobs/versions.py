@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from netclock.definitions import KPI_NAMES, MILESTONE_NAMES
 from netclock.functions.time import day_literal
+from netclock.operators.slices import Slices
 from netclock.sources.schemas import DAY, INT, TEXT, TIME, declare
 from netclock.sources.tables import KeyedTable
 
@@ -26,16 +27,20 @@ def fold_fact_history(fact: DataFrame, target: str) -> KeyedTable:
     history = KeyedTable(fact.sparkSession, target, FACT_HISTORY, ["process_id", "version_no"])
     if folded := history.version():
         fact = fact.where(F.col("insert_date") > day_literal(date.fromordinal(folded)))
-    last_run = fact.agg(F.max("insert_date")).first()[0]
+    last_run, row_count = fact.agg(F.max("insert_date"), F.count("*")).first()
     if last_run is None:
         return history
 
     figures = F.struct(*_FIGURES).alias("figures")
-    loads = fact.groupBy("process_id", F.col("insert_date").alias("valid_from")).agg(F.max(figures).alias("figures"))
+    loads = fact.select("process_id", F.col("insert_date").alias("valid_from"), figures)
     latest = history.read().where("valid_to is null").select("process_id", "valid_from", figures, "version_no")
+    by_process = Slices(("process_id",), row_count + history.row_bound())
     by_date = Window.partitionBy("process_id").orderBy("valid_from")
     versions = (
-        latest.unionByName(loads, allowMissingColumns=True)
+        # One shuffle and one sort serve both the folding of copies and the windows.
+        by_process.shuffle(latest.unionByName(loads, allowMissingColumns=True))
+        .groupBy("process_id", "valid_from")
+        .agg(F.max("figures").alias("figures"), F.max("version_no").alias("version_no"))
         .withColumn("earlier", F.lag("figures").over(by_date))
         .where("figures is distinct from earlier")
         .select(

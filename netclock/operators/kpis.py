@@ -31,6 +31,8 @@ UNTIL_RELEASED = "follows_blocked"
 NEVER = "false"
 
 _BLOCKED_ONWARDS = "closes_blocked and precedes_blocked"
+_AT_AN_END = "time_before is null or rank_after is null"
+_REACHES_MILESTONE = "(marks & ~seen) != 0"
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,29 @@ class Chain:
     counts_blocks: bool = False
     maxima: Sequence[str] = ()
 
+    def condense(self, events: DataFrame, keys: Sequence[str], order: Sequence[str], clock: WorkingClock) -> DataFrame:
+        """``join`` of ``of_events``, for a chain that counts no blocks and a clock that leaves rows where they are.
+
+        In a run of gaps that count, the readings between its ends cancel out. So the clock is read, and the totals
+        are updated, only where a history begins or ends, first reaches a milestone, pauses or resumes.
+        """
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        events = events.withColumns(
+            {
+                "time_before": F.lag("event_datetime").over(in_order),
+                "rank_before": F.lag("status_rank").over(in_order),
+                "rank_after": F.lead("status_rank").over(in_order),
+                "seen": F.bit_or("marks").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+            }
+        )
+        events = self._judge_gap(events, "before", "time_before is not null", "rank_before", "status_rank")
+        events = self._judge_gap(events, "after", "rank_after is not null", "status_rank", "rank_after")
+        if not self.maxima:
+            turns = [f"{measure}_before != {measure}_after" for measure in self.pauses]
+            events = events.where(" or ".join([_AT_AN_END, _REACHES_MILESTONE, *turns]))
+        read = clock.read(events, reading="event_datetime")
+        return read.groupBy(*keys).agg(*map(F.expr, self._condensed_totals()))
+
     def of_events(self, events: DataFrame, clock: WorkingClock) -> DataFrame:
         """Events with a ``status_rank`` and the ``marks`` of their milestones, as pieces."""
         if self.counts_blocks:
@@ -79,6 +104,32 @@ class Chain:
         trivial = [f"{value} as {name}" for name, value in self._of_one_event() if name not in pieces.columns]
         return pieces.withColumns(links).selectExpr("*", *trivial).groupBy(*keys).agg(*map(F.expr, self._totals()))
 
+    def _judge_gap(self, events: DataFrame, side: str, exists: str, earlier_rank: str, later_rank: str) -> DataFrame:
+        """Add ``<measure>_<side>``: whether there is a gap on that side of an event, and the measure counts it."""
+        ranks = {"follows_blocked": earlier_rank, "opens_blocked": later_rank}
+        blocked = {name: F.col(rank) == BLOCKED_RANK for name, rank in ranks.items()}
+        counts = {f"{name}_{side}": F.expr(f"{exists} and not ({paused})") for name, paused in self.pauses.items()}
+        return events.withColumns(blocked).withColumns(counts).drop(*ranks)
+
+    def _condensed_totals(self) -> Iterator[str]:
+        yield "bit_or(marks) as marks"
+        yield "min(reading) as first_reading"
+        yield "max(reading) as last_reading"
+        yield f"bool_or(status_rank = {BLOCKED_RANK} and rank_before is null) as opens_blocked"
+        yield f"bool_or(status_rank = {BLOCKED_RANK} and rank_after is null) is true as closes_blocked"
+        yield from (f"max({name}) as {name}" for name in self.maxima)
+        for bit, milestone in enumerate(self.milestones):
+            is_at, is_past = f"(marks & {1 << bit}L) != 0", f"(seen & {1 << bit}L) != 0"
+            yield f"min(if({is_at}, event_datetime, null)) as {milestone.name}"
+            for measure in self.pauses:
+                # A run adds the reading at which it ends, and takes away the one at which it begins.
+                term = (
+                    f"case when {is_past} then null"
+                    f" when {is_at} or not {measure}_after then if({measure}_before, reading, null)"
+                    f" when not {measure}_before then -reading end"
+                )
+                yield f"coalesce(sum({term}), 0) as {milestone.name}_{measure}"
+
     def _of_one_event(self) -> Iterator[tuple[str, str]]:
         for bit, milestone in enumerate(self.milestones):
             yield milestone.name, f"if(getbit(marks, {bit}) = 1, event_datetime, null)"
@@ -154,10 +205,13 @@ def measure_milestones(
             # Hashing a task's share of the choices spares it a second sorted copy of its events.
             events = events.join(choice.hint("shuffle_hash"), slices.partition, "left")
             slices = slices.per(*clock.keys)
-        pieces = chain.of_events(events, clock)
-        if not clock.is_broadcast:
-            pieces = slices.shuffle(pieces)
-        pieces = chain.join(pieces, slices.partition, [*order, "status_rank"])
+        if clock.is_broadcast and not chain.counts_blocks:
+            pieces = chain.condense(events, slices.partition, [*order, "status_rank"], clock)
+        else:
+            pieces = chain.of_events(events, clock)
+            if not clock.is_broadcast:
+                pieces = slices.shuffle(pieces)
+            pieces = chain.join(pieces, slices.partition, [*order, "status_rank"])
         return chain.join(slices.uncut.shuffle(pieces), slices.group, ["slice_no"]) if slices.any_cut else pieces
 
     if in_buckets is None:

@@ -20,7 +20,7 @@ def earliest(milestone: Milestone, value: str = "event_datetime") -> Column:
 
 def milestone_bits(milestones: Sequence[Milestone]) -> Column:
     """A mask with bit n set if a timed log row matches the n-th of at most 63 milestones."""
-    bits = " + ".join(f"if({milestone.condition}, {1 << bit}L, 0)" for bit, milestone in enumerate(milestones))
+    bits = " | ".join(f"if({milestone.condition}, {1 << bit}L, 0)" for bit, milestone in enumerate(milestones))
     return F.expr(f"if(event_datetime is null, 0, {bits})")
 
 

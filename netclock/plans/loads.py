@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from netclock.jobs.refresh import CurrentFact
 from netclock.jobs.versions import fold_fact_history
 from netclock.jobs.warehouse import Warehouse
 from netclock.operators.events import inserted_before, inserted_since
+from netclock.operators.slices import Slices
 from netclock.plans.inputs import RUN_DATE, Inputs
 from netclock.session import scratch_folder
 from netclock.sources.schemas import FACT_ID_WIDTH
@@ -51,7 +52,8 @@ def create_kpi_table(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 def append_kpis(spark: SparkSession, data_dir: str, run_dates: Sequence[date] = APPEND_DATES) -> DataFrame:
     """The fact table after a load on each run date, of the log as it then stood. Every run's rows are kept."""
     inputs, target = Inputs(spark, data_dir), scratch_folder(spark, "load")
-    loads = [load_kpi_fact(inserted_before(inputs.log, day), inputs.calendar, target, day) for day in run_dates]
+    load = partial(load_kpi_fact, slices=Slices.of(inputs.log, "event_datetime"))
+    loads = [load(inserted_before(inputs.log, day), inputs.calendar, target, day) for day in run_dates]
     return loads[-1].fact.read()
 
 
@@ -102,8 +104,9 @@ def resize_kpi_warehouse(
 def compact_fact_history(spark: SparkSession, data_dir: str, runs: Sequence[Sequence[date]] = FOLDED_RUNS) -> DataFrame:
     """The versions of each process's figures over several loads, with the dates on which each was valid."""
     inputs, target = Inputs(spark, data_dir), scratch_folder(spark, "load")
+    load = partial(load_kpi_fact, slices=Slices.of(inputs.log, "event_datetime"))
     for run_dates in runs:
-        loads = [load_kpi_fact(inserted_before(inputs.log, day), inputs.calendar, target, day) for day in run_dates]
+        loads = [load(inserted_before(inputs.log, day), inputs.calendar, target, day) for day in run_dates]
         history = fold_fact_history(loads[-1].fact.read(), f"{target}/history")
     return history.read()
 

@@ -285,6 +285,11 @@ class KeyedTable:
         changed = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1 and not _removed")
         return changed.select(*rows.columns).unionByName(rows.join(changes, self.keys, "left_anti"))
 
+    def row_bound(self) -> int:
+        """A bound on the current rows that takes no shuffle, since superseded and removed ones count too."""
+        full_copy, upserts = self._live_paths()
+        return read_parquet(self.spark, full_copy + upserts, self.schema).count()
+
     def written(self, version: int) -> DataFrame:
         """Just the rows that a stored upsert added or replaced."""
         first = next(name for name in self._names(version) if name.startswith(f"{version:018d}"))

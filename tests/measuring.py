@@ -19,6 +19,13 @@ def rows_read_by_bucket(result: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if scan.bucketedScan())
 
 
+def rows_looked_up(result: DataFrame) -> int:
+    """Run a query, and return how many rows came out of its broadcast joins."""
+    nodes = _nodes_after_running(result)
+    joins = (node for node in nodes if node.getClass().getSimpleName() == "BroadcastHashJoinExec")
+    return sum(join.metrics().apply("numOutputRows").value() for join in joins)
+
+
 def _nodes_after_running(result: DataFrame) -> Iterator:
     def below(node) -> Iterator:
         yield node

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from netclock.jobs.upkeep import distribute
+from netclock.jobs.versions import fold_fact_history
 from netclock.operators import slices as slicing
 from netclock.operators.changes import apply_changes
 from netclock.operators.clock import WorkingClock
@@ -16,13 +17,13 @@ from netclock.operators.kpi_variants import kpis_by_site
 from netclock.operators.kpis import kpi_fact
 from netclock.operators.salting import Lanes, Lookup, explode_range, skewed_left_join
 from netclock.operators.slices import Slices
-from netclock.plans import measures, reports, spans
+from netclock.plans import loads, measures, reports, spans
 from netclock.plans.inputs import Inputs
 from netclock.reports.audit import time_breakdown
 from netclock.session import BROADCAST_ROWS, SLICE_ROWS, TASK_ROWS
-from netclock.sources.schemas import CALENDAR, EVENT_LOG, REGISTRY, SITE_CALENDARS
-from tests.building import RUN_DATE, history, log_of, office_hours, rows_of, table
-from tests.measuring import shuffled_rows
+from netclock.sources.schemas import CALENDAR, EVENT_LOG, KPI_FACT, REGISTRY, SITE_CALENDARS
+from tests.building import RUN_DATE, event, history, log_of, office_hours, rows_of, table, write_table
+from tests.measuring import rows_looked_up, shuffled_rows
 
 
 @pytest.fixture
@@ -207,3 +208,36 @@ def test_site_calendars_are_chosen_in_small_tasks_without_sorting_the_events_twi
     assert rows_of(kpis, "calendar_site", "kpi_t1_t0") == [(None, 10)] * 600 + [("late", 0)] * 400
     assert largest_group(kpis, F.spark_partition_id()) <= 200
     assert "SortMergeJoin [process_id" not in plan_of(kpis, capsys)
+
+
+def test_the_clock_is_read_only_at_ends_milestones_and_the_bounds_of_blocks(session):
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    log = log_of(session, history("p", "N N t0 " + "N t0 " * 20 + "B " * 31 + "N " * 20 + "t1 t1 N", minutes=1))
+    fact = kpi_fact(log, WorkingClock(office_hours(session)), RUN_DATE)
+    assert rows_of(fact, "kpi_t1_t0") == [(62,)]
+    assert rows_looked_up(fact) == 6
+
+
+def test_a_larger_fact_table_is_folded_by_more_tasks(session, tmp_path):
+    session.conf.set(TASK_ROWS, 400)
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    rows = [(f"{n}", *[None] * 9, n, date(2024, 1, day)) for n in range(1_000) for day in (1, 2, 2)]
+    versions = fold_fact_history(table(session, KPI_FACT, rows), str(tmp_path)).read()
+    assert rows_of(versions, "kpi_t5_t4", "version_no", "valid_to") == [(n, 1, None) for n in range(1_000)]
+    assert largest_group(versions, F.input_file_name()) <= 200
+
+
+def test_loads_of_one_log_on_several_dates_share_one_sample(session, tmp_path, monkeypatch):
+    rows = history("hot", "t0 B B " + "N " * 3_000) + [event("hot", "01 11:00", "t1", inserted="02 09:00")]
+    write_table(tmp_path / "process_tracking.parquet", EVENT_LOG, rows)
+    write_table(tmp_path / "working_calendar.parquet", CALENDAR, [(date(2024, 1, 1), 9, 17)])
+    sampled, sample = [], slicing.sample_per_slice
+
+    def recording(rows, row_count):
+        sampled.append(row_count)
+        return sample(rows, row_count)
+
+    monkeypatch.setattr(slicing, "sample_per_slice", recording)
+    versions = loads.compact_fact_history(session, str(tmp_path))
+    assert rows_of(versions, "version_no", "kpi_t1_t0", "valid_to") == [(1, None, RUN_DATE), (2, 50, None)]
+    assert sampled == [3_004]
