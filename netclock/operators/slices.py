Sort half as many rows per task in queue_overtaking

Symptom: The step that counts who passed whom spilled to disk, and its tasks grew with the number of spans.
Evidence: On 5.3 million log rows it sorted every span twice per digit of its rank, 8,679,920 rows in all, with 436 MB in one task and 2 MB of spill.
Fix: Get both counts from one ordering, take the number of digits from the longest queue, and give the sort more tasks as its rows grow.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1992 -> 1443 s, shuffle 7.84 -> 4.72 GB, spill 0.28 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 1007 -> 573 MB; at 6 GB of input CPU 9907 -> 6408 s, shuffle 54.41 -> 31.91 GB, spill 20.91 -> 9.93 GB, read 5.59 -> 5.59 GB, longest task 45 -> 26 s, peak JVM execution memory of a task 1913 -> 906 MB; with hot keys, at 1 GB of input CPU 1519 -> 1146 s, shuffle 5.91 -> 3.67 GB, spill 1.15 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 973 -> 573 MB.

@@ -203,18 +203,21 @@ class Slices:
         *,
         sums: Mapping[str, Column | str] | None = None,
         maxima: Mapping[str, Column | str] | None = None,
+        sizes_tasks: bool = False,
     ) -> DataFrame:
         """Add running ``sums`` and ``maxima`` over the rows of the sequence before each assigned row.
 
         Before the first row a sum is 0 and a maximum null. ``order`` must agree with the order that
-        the rows were assigned by. If anything is cut, the rows are read twice.
+        the rows were assigned by. If anything is cut, the rows are read twice. With ``sizes_tasks`` they
+        are brought together by ``shuffle``, so that a task sorts no more of them as the table grows.
         """
         sums, maxima = sums or {}, maxima or {}
         totals = {name: F.sum(as_column(value)) for name, value in sums.items()}
         totals |= {name: F.max(as_column(value)) for name, value in maxima.items()}
         earlier_rows = self.window(*order).rowsBetween(Window.unboundedPreceding, -1)
         local = {name: total.over(earlier_rows) for name, total in totals.items()}
-        local = sliced.withColumns(local | {name: or_zero(local[name]) for name in sums})
+        gathered = self.shuffle(sliced) if sizes_tasks else sliced
+        local = gathered.withColumns(local | {name: or_zero(local[name]) for name in sums})
         if not self.any_cut:
             return local
 

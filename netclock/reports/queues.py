@@ -23,37 +23,43 @@ def overtaking(values: DataFrame, queue: Sequence[str] = ("kpi_name", "site")) -
     by starting later and ending earlier, and those that it was ``overtaken_by``. Equal times count for nothing."""
     spans = pin(values.select("process_id", *queue, "net_minutes", "span_start", "span_end"))
     instants = Lookup(_instants(spans, queue), [*queue, "span_start"])
-    levels = math.ceil(max(1, instants.row_count.bit_length()) / _DIGIT_BITS)
     ranked = pin(instants.join(spans).withColumn("ends", micros_between(instant(date(1970, 1, 1)), "span_end")))
+    span_count, last_rank = ranked.selectExpr("count(*)", "coalesce(max(start_rank), 0)").first()
+    levels = math.ceil(max(1, last_rank.bit_length()) / _DIGIT_BITS)
     own = ["process_id", *queue, "net_minutes", "ahead_at_start"]
 
-    # An earlier start has a rank that agrees with this one up to some digit, and is smaller there. So for each digit,
-    # the spans that agree above it are put in order of their ends, and each counts the smaller digits before it.
-    # With the ranks and ends reversed, the same counts the later starts that ended earlier.
-    sides = "stack(2, true, start_rank, -ends, false, ~start_rank, ends) as (looks_back, rank, position)"
-    digits = ranked.selectExpr(*own, sides, f"explode(sequence(0, {levels - 1})) as level").selectExpr(
-        "* except (rank)",
-        f"shiftright(rank, {_DIGIT_BITS} * (level + 1)) as above",
-        f"{_DIGITS[-1]} - int(shiftright(rank, {_DIGIT_BITS} * level) & {_DIGITS[-1]}) as from_top",
+    # Another start has a rank that agrees with this one up to some digit, and differs there. So for each digit, the
+    # spans that agree above it are put in order of their ends, and each counts the digits before it. The larger ones
+    # started later and ended earlier. The smaller ones are the earlier starts that this span did not overtake.
+    digits = ranked.selectExpr("*", f"explode(sequence(0, {levels - 1})) as level").selectExpr(
+        *own,
+        "ends",
+        "level",
+        "if(level = 0, started_before, 0) as started_before",
+        f"shiftright(start_rank, {_DIGIT_BITS} * (level + 1)) as above",
+        f"int(shiftright(start_rank, {_DIGIT_BITS} * level) & {_DIGITS[-1]}) as digit",
     )
-    order = ["position", "from_top"]
-    slices = Slices.of(digits, *order, "process_id", keys=[*queue, "looks_back", "level", "above"])
-    smaller = {f"below_{digit}": f"int(from_top > {digit})" for digit in _DIGITS}
-    counted = slices.preceding(slices.assign(digits, *order, "process_id"), order, sums=smaller)
-    passed = F.array(*smaller)[F.col("from_top")]
+    order = ["ends", "digit"]
+    slices = Slices.of(digits, *order, "process_id", keys=[*queue, "level", "above"], row_count=span_count * levels)
+    up_to = {f"up_to_{digit}": f"int(digit <= {digit})" for digit in _DIGITS}
+    counted = slices.preceding(slices.assign(digits, *order, "process_id"), order, sums=up_to, sizes_tasks=True)
+    below = F.array(F.lit(0), *up_to)
+    smaller, larger = below[F.col("digit")], F.col(f"up_to_{_DIGITS[-1]}") - below[F.col("digit") + 1]
     return counted.groupBy(*own).agg(
-        F.sum(F.when(F.col("looks_back"), passed)).alias("overtook"),
-        F.sum(F.when(~F.col("looks_back"), passed)).alias("overtaken_by"),
+        F.sum(F.col("started_before") - smaller).alias("overtook"), F.sum(larger).alias("overtaken_by")
     )
 
 
 def _instants(spans: DataFrame, queue: Sequence[str]) -> DataFrame:
-    """Each distinct ``span_start`` of a queue with its ``start_rank`` and the spans that are under way then."""
+    """Each distinct ``span_start`` of a queue with its ``start_rank``, the spans that ``started_before`` it, and those
+    that are under way then."""
     lasts = "int(span_start < span_end)"
-    bounds = f"stack(2, span_start, 1, {lasts}, 0, span_end, 0, 0, {lasts}) as (at, is_start, begun, ended)"
-    totals = F.max("is_start").alias("is_start"), F.sum("begun").alias("begun"), F.sum("ended").alias("ended")
+    bounds = f"stack(2, span_start, 1, {lasts}, 0, span_end, 0, 0, {lasts}) as (at, starts, begun, ended)"
+    totals = [F.sum(name).alias(name) for name in ("starts", "begun", "ended")]
     moves = pin(spans.selectExpr(*queue, bounds).groupBy(*queue, "at").agg(*totals))
     slices = Slices.of(moves, "at", keys=queue)
-    so_far = {"start_rank": "is_start", "open": "begun - ended"}
-    starts = slices.preceding(slices.assign(moves, "at"), ["at"], sums=so_far).where("is_start = 1")
-    return starts.selectExpr(*queue, "at as span_start", "start_rank", "open - ended as ahead_at_start")
+    so_far = {"start_rank": "int(starts > 0)", "started_before": "starts", "open": "begun - ended"}
+    starts = slices.preceding(slices.assign(moves, "at"), ["at"], sums=so_far).where("starts > 0")
+    return starts.selectExpr(
+        *queue, "at as span_start", "start_rank", "started_before", "open - ended as ahead_at_start"
+    )

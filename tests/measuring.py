@@ -13,6 +13,12 @@ def shuffled_rows(result: DataFrame) -> list[int]:
     return [counter.get().value() for counter in counters if counter.isDefined()]
 
 
+def sorting_tasks(result: DataFrame) -> list[int]:
+    """Run a query, and return among how many tasks each of its sorts was divided."""
+    sorts = (node for node in _nodes_after_running(result) if node.getClass().getSimpleName() == "SortExec")
+    return [sort.outputPartitioning().numPartitions() for sort in sorts]
+
+
 def rows_read_by_bucket(result: DataFrame) -> int:
     """Run a query, and return how many rows were read by its scans that have one task per bucket."""
     scans = (node for node in _nodes_after_running(result) if node.getClass().getSimpleName() == "FileSourceScanExec")
