@@ -22,7 +22,7 @@ from netclock.operators.changes import EVENT_KEY, apply_changes, change_fault
 from netclock.operators.clock import WorkingClock
 from netclock.operators.events import process_ids
 from netclock.operators.kpis import kpi_fact
-from netclock.operators.salting import Lookup
+from netclock.operators.salting import Lanes, Lookup
 from netclock.operators.slices import Slices
 from netclock.session import pin, together
 from netclock.sources.feed import ACCEPTED, parse_lines
@@ -50,7 +50,8 @@ class NightlyWarehouse(States):
         with self.publishing(None, is_whole=True) as draft:
             writes = {name: partial(draft.write, name, given.get(name)) for name in TABLES if name != "fact"}
             stored = dict(zip(writes, together(self.spark, *writes.values())))
-            draft.write("fact", kpi_fact(stored["log"], WorkingClock(stored["calendar"]), run_date))
+            slices = Slices.of(stored["log"], "event_datetime", row_count=draft.row_count("log"))
+            draft.write("fact", kpi_fact(stored["log"], WorkingClock(stored["calendar"]), run_date, slices=slices))
         return self.current()
 
     def run(self, feed: DataFrame, changes: DataFrame, revisions: DataFrame, run_date: date) -> State:
@@ -176,11 +177,17 @@ def _merge(
         lambda: before.read("accepted_changes", events).union(delivery.corrections),
     )
     changed = Lookup(changes.select(*EVENT_KEY).distinct(), EVENT_KEY)
+    # Histories that were set aside are cheap to count. Counting the others would take another pass over the log.
+    row_bound = None if affected.is_small else before.row_bound("log") + delivery.arrivals.count() + changed.row_count
+    all_events = stored.union(delivery.arrivals).select(*EVENT_KEY).union(changed.table)
     (named, others), slices = together(
         before.spark,
         lambda: changed.split(stored),
-        lambda: Slices.of(stored.union(delivery.arrivals).select(*EVENT_KEY).union(changed.table), "event_datetime"),
+        lambda: Slices.of(all_events, "event_datetime", row_count=row_bound),
     )
-    corrected = apply_changes(pin(changed.matching(named.union(delivery.arrivals))), changes)
-    added = draft.write("log", corrected.unionByName(changed.not_matching(delivery.arrivals)), changed.table)
-    return others.union(changed.not_matching(named)).union(added), slices
+    # All three joins are on parts of the same rows, so one search for hot keys serves them.
+    candidates = named.union(delivery.arrivals)
+    lanes = None if changed.is_small else Lanes.of(candidates, EVENT_KEY, None if changed.spares_others else row_bound)
+    corrected = apply_changes(pin(changed.matching(candidates, lanes)), changes)
+    added = draft.write("log", corrected.unionByName(changed.not_matching(delivery.arrivals, lanes)), changed.table)
+    return others.union(changed.not_matching(named, lanes)).union(added), slices

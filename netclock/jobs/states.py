@@ -2,7 +2,8 @@
 
 A state is one folder, published in one rename. It holds only what its run added to each table, and the keys whose
 earlier rows that replaces, so that a night's run writes in proportion to its deliveries. A *whole* state has all rows
-as plain Parquet; the folders before it are no longer read and can be expired.
+as plain Parquet; the folders before it are no longer read and can be expired. Rows are counted as they are written,
+so that planning a later step takes no pass over them.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from netclock.operators.changes import EVENT_KEY
-from netclock.operators.salting import Lookup
+from netclock.operators.salting import Lanes, Lookup
 from netclock.sources import schemas
 from netclock.sources.folders import Folder
 from netclock.sources.inputs import empty_table, read_parquet, require_columns
@@ -34,6 +35,7 @@ TABLES = {
 }
 
 _REPLACED_BY = {"log": EVENT_KEY, "calendar": ("day_id",), "fact": ("process_id",)}
+_ROW_COUNT = "_row_count"
 
 
 @dataclass(frozen=True)
@@ -52,9 +54,14 @@ class State:
             keys = _REPLACED_BY[table]
             replaced = self._stacked(f"{table}_replaced", StructType([TABLES[table][key] for key in keys]), first=1)
             latest = Lookup(replaced.groupBy(*keys).agg(F.max("state_no").alias("replaced_in")), keys)
-            rows = latest.join(rows, "left").where("state_no >= coalesce(replaced_in, 0)")
+            lanes = None if among or latest.is_small else Lanes.of(rows, keys, self.row_bound(table))
+            rows = latest.join(rows, "left", lanes).where("state_no >= coalesce(replaced_in, 0)")
         return rows.select(*TABLES[table].names)
 
+    def row_bound(self, table: str) -> int:
+        """A bound on a table's rows that takes no scan, since replaced ones count too."""
+        return sum(_rows_written(self.spark, folder, table) for folder in self.folders)
+
     def added(self, table: str) -> DataFrame:
         """The rows that this state's own run wrote to a table."""
         return read_parquet(self.spark, f"{self.folders[-1]}/{table}", TABLES[table])
@@ -79,9 +86,15 @@ class Draft:
             # A night's few rows come from many tasks. Gathered first, they make few files for every later reader.
             rows = rows.hint("rebalance")
             replacing.select(*_REPLACED_BY[table]).hint("rebalance").write.parquet(f"{path}_replaced")
-        rows.write.parquet(path)
+        written = Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+        Folder(self.spark, path).write_file(_ROW_COUNT, str(written.get["rows"]).encode())
         return read_parquet(self.spark, path, schema)
 
+    def row_count(self, table: str) -> int:
+        """How many rows have been written to a table."""
+        return _rows_written(self.spark, self.folder, table)
+
 
 class States:
     """The states under one folder. It expects one writer at a time."""
@@ -108,3 +121,11 @@ class States:
             yield Draft(self.spark, staging)
             if is_whole:
                 Folder(self.spark, f"{staging}/_whole").create()
+
+
+def _rows_written(spark: SparkSession, state_folder: str, table: str) -> int:
+    """The rows that one state added to a table. Those of a state that has no record of them are counted."""
+    folder = Folder(spark, f"{state_folder}/{table}")
+    if (folder / _ROW_COUNT).exists():
+        return int(folder.read_file(_ROW_COUNT))
+    return read_parquet(spark, folder.path, TABLES[table]).count()

@@ -28,9 +28,10 @@ class Lanes:
     hot: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str] = ("process_id",)) -> Lanes:
-        """Give each key about one lane per slice of rows, judging by a bounded sample."""
-        row_count = rows.count()
+    def of(cls, rows: DataFrame, keys: Sequence[str] = ("process_id",), row_count: int | None = None) -> Lanes:
+        """Give each key about one lane per slice of rows, judging by a bounded sample. ``row_count``, or a bound on
+        it, saves a count."""
+        row_count = rows.count() if row_count is None else row_count
         sampled = sample_per_slice(rows.select(key_hash(keys).alias("_key_hash")), row_count)
         if not sampled:
             return cls(tuple(keys), row_count)
@@ -86,13 +87,13 @@ class Lookup:
         joined = self._shuffled_join(rows.toDF(*neutral), how, lanes or Lanes.of(rows, self.keys))
         return joined.toDF(*rows.columns, *joined.columns[len(neutral) :])
 
-    def matching(self, rows: DataFrame) -> DataFrame:
+    def matching(self, rows: DataFrame, lanes: Lanes | None = None) -> DataFrame:
         """The rows whose key is in this table."""
-        return self.join(rows, "left_semi")
+        return self.join(rows, "left_semi", lanes)
 
-    def not_matching(self, rows: DataFrame) -> DataFrame:
+    def not_matching(self, rows: DataFrame, lanes: Lanes | None = None) -> DataFrame:
         """The rows whose key is not in this table."""
-        return self.join(rows, "left_anti")
+        return self.join(rows, "left_anti", lanes)
 
     def extract(self, rows: DataFrame) -> DataFrame:
         """The ``matching`` rows, pinned, for when they are few among ``rows`` and are needed several times."""

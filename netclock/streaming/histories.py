@@ -22,11 +22,12 @@ from netclock.operators.kpis import Chain, in_minutes, measure_milestones, spans
 from netclock.operators.runs import AT_EDGE, rejoin_runs
 from netclock.operators.salting import Lookup
 from netclock.operators.slices import Slices
+from netclock.session import SLICE_ROWS, pin, setting
 from netclock.sources.inputs import empty_table
 from netclock.sources.schemas import EVENT_COLUMNS, EVENT_LOG, INT, extend
 from netclock.sources.tables import AppendTable, GroupedTable, append_routed
 from netclock.streaming.job import StreamJob
-from netclock.streaming.periods import PeriodTable
+from netclock.streaming.periods import EventHistory
 
 _PROCESS = ("process_id",)
 _PROCESS_PERIOD = ("process_id", "period")
@@ -45,7 +46,7 @@ class HistoryJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, *basis: object):
         super().__init__(spark, folder)
-        self.history = PeriodTable(spark, f"{folder}/history", EVENT_LOG, "event_datetime")
+        self.history = EventHistory(spark, f"{folder}/history")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", EVENT_LOG)
         blank = self.summarize(empty_table(spark, extend(EVENT_LOG, period=INT)), Slices(_PROCESS_PERIOD, 0))
         summary_folder = f"{folder}/summaries-{fingerprint(*basis)}"
@@ -63,8 +64,9 @@ class HistoryJob(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.current.has(batch_id):
             return
-        has_id = F.isnotnull("process_id")
-        append_routed(batch, {self.history: has_id, self.quarantine: ~has_id}, batch_id)
+        # Spark cannot push a filter into a batch, so every write from it would read all of it again.
+        self.history.append(batch.select(*EVENT_LOG.names), batch_id)
+        append_routed(self.history.untimed(batch_id), {self.quarantine: F.isnull("process_id")}, batch_id)
         previous = self.current.version()
         if previous is not None and previous == self.summaries.version(up_to=batch_id - 1):
             self._update(batch_id)
@@ -80,30 +82,42 @@ class HistoryJob(StreamJob):
 
     def _update(self, batch_id: int) -> None:
         if not self.summaries.has(batch_id):
-            self.summaries.upsert(self._summaries_of(self._touched_events(batch_id)), batch_id)
+            self.summaries.upsert(self._summaries_of(*self._touched_events(batch_id)), batch_id)
         processes = process_ids(self.summaries.written(batch_id))
         derived = self.derive(self.summaries.read_among(processes, self.chained))
         self.current.upsert(derived, batch_id, remove=processes if self.withdraws else None)
 
-    def _touched_events(self, batch_id: int) -> DataFrame:
-        """A batch's events, and the earlier ones of the summaries that it reopens. Only those need looking up."""
+    def _touched_events(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """A batch's events and the earlier ones of the summaries that it reopens, with the ``_sizes`` of both parts.
+
+        Only the reopened summaries need looking up.
+        """
         load, period, columns = F.col("load_id"), F.col("period"), [*EVENT_COLUMNS, "period"]
         arrived = self.history.read_where(load == batch_id).select(*columns)
         known = self.summaries.stored_keys(batch_id - 1).where(period.isin(self.history.periods(batch_id)))
-        touched = arrived.select(*_PROCESS_PERIOD).distinct()
-        reopened = Lookup(known.join(touched, list(_PROCESS_PERIOD), "left_semi").distinct(), _PROCESS_PERIOD)
+        is_known = known.distinct().withColumn("is_known", F.lit(True))
+        touched = pin(_sizes(arrived).join(is_known, list(_PROCESS_PERIOD), "left"))
+        reopened = Lookup(touched.where("is_known").select(*_PROCESS_PERIOD), _PROCESS_PERIOD)
+        sizes = touched.drop("is_known")
         if not reopened.row_count:
-            return arrived
+            return arrived, sizes
         periods = reopened.table.agg(F.collect_set("period")).first()[0]
-        earlier = self.history.read_where((load < batch_id) & period.isin(periods))
-        return arrived.unionByName(reopened.extract(earlier.select(*columns)))
+        earlier = reopened.extract(self.history.read_where((load < batch_id) & period.isin(periods)).select(*columns))
+        return arrived.unionByName(earlier), sizes.unionByName(_sizes(earlier))
 
     def _rebuild(self, batch_id: int) -> None:
-        self.summaries.upsert(self._summaries_of(self.history.read_where(F.lit(True))), batch_id, self.summaries.read())
+        events = self.history.read_where(F.lit(True))
+        self.summaries.upsert(self._summaries_of(events, _sizes(events)), batch_id, self.summaries.read())
         self.current.upsert(self.derive(self.summaries.read()), batch_id, remove=self.current.read())
 
-    def _summaries_of(self, events: DataFrame) -> DataFrame:
-        return self.summarize(events, Slices.of(events, "event_datetime", keys=_PROCESS_PERIOD))
+    def _summaries_of(self, events: DataFrame, sizes: DataFrame) -> DataFrame:
+        """Only the periods in which a process may need cutting are sampled, going by the ``sizes`` of the events."""
+        # A reopened summary has its events in two parts, of which one holds at least half.
+        is_large = F.col("count") > setting(self.spark, SLICE_ROWS) // 2
+        row_count, periods = sizes.agg(F.sum("count"), F.collect_set(F.when(is_large, F.col("period")))).first()
+        crowded = events.where(F.col("period").isin(periods))
+        slices = Slices.of(crowded, "event_datetime", keys=_PROCESS_PERIOD, row_count=row_count or 0)
+        return self.summarize(events, slices)
 
 
 class LiveMeasures(HistoryJob):
@@ -168,3 +182,8 @@ class LiveBlocks(HistoryJob):
         if version is None:
             return self.current.read()
         return self.current.read(version).union(blocks_among(self.summaries.read(version).where(f"not {AT_EDGE}")))
+
+
+def _sizes(events: DataFrame) -> DataFrame:
+    """The ``count`` of each process's events in each period."""
+    return events.groupBy(*_PROCESS_PERIOD).count()

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from netclock.functions.sql import as_column
 from netclock.sources.inputs import read_parquet
-from netclock.sources.schemas import INT, LONG, extend
+from netclock.sources.schemas import EVENT_LOG, INT, LONG, extend
 from netclock.sources.tables import AppendTable
 
 PERIOD_DAYS = 7
@@ -48,5 +48,24 @@ class PeriodTable(AppendTable):
         dated.hint("rebalance", "period").write.partitionBy("period").parquet(path)
 
 
+class EventHistory(PeriodTable):
+    """Events by period. A load also keeps its rows without an id, so that one pass stores a whole batch. They lie in
+    the folder of the untimed events, and only ``untimed`` returns them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, EVENT_LOG, "if(process_id is null, null, event_datetime)")
+
+    def read(self, load_id: str | int | None = None) -> DataFrame:
+        return super().read(load_id).where("process_id is not null")
+
+    def read_where(self, folders: Column) -> DataFrame:
+        return super().read_where(folders).where("process_id is not null")
+
+    def untimed(self, load_id: int) -> DataFrame:
+        """The rows of a load that lack a time or an id."""
+        folder = self._load(load_id) / f"period={UNTIMED_PERIOD}"
+        return read_parquet(self.spark, [folder.path] if folder.exists() else [], self.schema)
+
+
 def _number(folder_name: str) -> int:
     return int(folder_name.partition("=")[2])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shuffled_rows(result: DataFrame) -> list[int]:
@@ -25,6 +26,20 @@ def rows_read_by_bucket(result: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if scan.bucketedScan())
 
 
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and return how many rows all its jobs read from files. Here the session may plan adaptively."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, counters = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(counters.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def rows_looked_up(result: DataFrame) -> int:
     """Run a query, and return how many rows came out of its broadcast joins."""
     nodes = _nodes_after_running(result)

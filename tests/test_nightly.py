@@ -9,13 +9,14 @@ import pytest
 
 from netclock.jobs import nightly
 from netclock.jobs.nightly import NightlyWarehouse, compare_states
-from netclock.jobs.states import TABLES
+from netclock.jobs.states import TABLES, State
 from netclock.operators import salting
 from netclock.operators.clock import WorkingClock
 from netclock.operators.kpis import kpi_fact
-from netclock.session import pin
+from netclock.session import SLICE_ROWS, pin
 from netclock.sources.schemas import CALENDAR_REVISIONS, CHANGES, EVENT_LOG, FEED
 from tests.building import RUN_DATE, at, event, history, log_of, office_hours, rows_of, table
+from tests.measuring import rows_read_by
 
 NEXT_DAY, THIRD = date(2024, 2, 2), date(2024, 1, 3)
 LOG = [
@@ -131,3 +132,30 @@ def test_a_run_that_affects_many_processes_does_not_copy_their_histories(spark,
     assert max(rows.count() for rows in pinned) < 500
     outcomes = compare_states(before, after).groupBy("outcome", "kpi_t1_t0", "insert_date", "log_rows").count()
     assert rows_of(outcomes) == [("changed", 4, NEXT_DAY, 21, 50), ("unchanged", 10, RUN_DATE, 20, 50)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["200", "-1"])
+def test_a_night_with_odd_rows_takes_no_pass_to_count_the_log(spark, tmp_path, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    session.conf.set(SLICE_ROWS, 1000)
+    warehouse, found = NightlyWarehouse(session, str(tmp_path)), []
+    log = [row for n in range(20) for row in history(f"{n}", "t0 t1" + " N" * 298)]
+    log += [*log[:2], event(None, "01 10:00", "t0"), event("0", None, "?")]
+
+    def night():
+        before = warehouse.start(log_of(session, log), office_hours(session), RUN_DATE)
+        after = run(warehouse, changes=[change(n, "D", event(f"{n}", "01 10:10", "t1")) for n in range(20)])
+        found.extend(rows_of(compare_states(before, after), "outcome", "kpi_t1_t0", "log_rows"))
+
+    assert rows_read_by(session, night) < 9 * len(log)
+    assert found == [("changed", None, 299)] * 19 + [("changed", None, 301)]
+
+
+def test_a_state_knows_its_rows_and_counts_them_only_if_it_has_no_record(warehouse):
+    state = run(warehouse, [csv_line(1, event("new", "02 09:00", "t0"))])
+    assert (state.row_bound("log"), state.row_bound("rejected_lines")) == (len(LOG) + 1, 0)
+    assert rows_read_by(warehouse.spark, lambda: state.row_bound("log")) == 0
+    unrecorded = f"{warehouse.folder.path}/_unrecorded"
+    state.read("log").write.parquet(f"{unrecorded}/log")
+    assert State(warehouse.spark, (unrecorded,)).row_bound("log") == len(LOG) + 1

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import itertools
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from netclock.operators.salting import Lanes
+from netclock.session import SLICE_ROWS
 from netclock.sources.schemas import EVENT_LOG, FEED, HOLDS
 from netclock.streaming.aggregates import HourlyActivity, ProcessState
 from netclock.streaming.histories import LiveAlerts, LiveBlocks, LiveFact
@@ -19,6 +21,7 @@ from netclock.streaming.job import read_stream, replay
 from netclock.streaming.journal import AlertJournal
 from netclock.streaming.periods import PERIOD_DAYS
 from tests.building import RUN_DATE, at, damage, event, history, log_of, office_hours, rows_of, table, write_table
+from tests.measuring import rows_read_by
 
 
 class Inbox:
@@ -99,6 +102,40 @@ def test_alerts_are_raised_updated_and_withdrawn(spark, inbox, folder):
     assert rows_of(standing) == [("q", "kpi_t1_t0", 241, False)]
 
 
+def test_a_batch_is_read_once_and_its_stored_events_twice(spark, tmp_path, folder):
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS, 500)
+    job = LiveAlerts(office_hours(session), folder, now=date(2024, 1, 2))
+    odd = [event(None, "01 10:00", "t0"), event(None, "01 10:00", "t0"), event(None, None, "?"), event("p", None, "?")]
+    for batch_id in range(2):
+        rows = [row for n in range(10) for row in history(f"{batch_id}-{n}", "t0" + " N" * 99, minutes=1) * 2] + odd
+        batch = session.read.parquet(write_table(tmp_path / f"{batch_id}.parquet", EVENT_LOG, rows))
+        assert rows_read_by(session, partial(job.store, batch, batch_id)) < 3.5 * len(rows)
+    assert rows_of(job.result().drop("process_id")) == [("kpi_t1_t0", 420, True)] * 20
+    assert rows_of(job.quarantine.read()) == rows_of(log_of(session, odd[:3] * 2))
+    assert job.history.read().count() == 2 * (len(rows) - 3)
+
+
+def test_a_week_that_outgrows_a_slice_over_several_batches_is_cut(spark, folder):
+    session, cuts = spark.newSession(), []
+    session.conf.set(SLICE_ROWS, 20)
+    job = LiveAlerts(office_hours(session), folder, now=date(2024, 1, 2))
+    job.summarize = lambda events, slices: cuts.append(slices.any_cut) or LiveAlerts.summarize(job, events, slices)
+    job.store(log_of(session, history("p", "t0" + " N" * 14)), 0)
+    job.store(log_of(session, history("p", "N " * 9 + "t1", "01 14:00")), 1)
+    assert cuts == [False, True] and rows_of(job.result()) == [("p", "kpi_t1_t0", 270, False)]
+
+
+def test_a_stop_between_history_and_quarantine_loses_no_row_without_an_id(spark, folder):
+    batch, broken = log_of(spark, [*history("p", "B B"), event(None, "01 10:00", "B")]), LiveBlocks(spark, folder)
+    broken.quarantine = None
+    with pytest.raises(AttributeError):
+        broken.store(batch, 0)
+    job = LiveBlocks(spark, folder)
+    job.store(batch, 0)
+    assert rows_of(job.quarantine.read()) == [event(None, "01 10:00", "B")] and job.result().count() == 1
+
+
 def test_a_batch_reads_no_history_outside_its_own_periods(any_spark, tmp_path, folder):
     # The process is blocked from the 1st to the 21st, with an event every six hours.
     huge, late = history("p", "t0 " + "B " * 81 + "t1", minutes=360), [event("p", "12 11:00", "N")]
