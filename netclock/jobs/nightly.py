@@ -106,9 +106,8 @@ def fact_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def compare_states(before: State, after: State) -> DataFrame:
     """The ``fact_outcomes`` between any two states, with each process's ``log_rows`` in the later one."""
-    sizes = after.read("log").groupBy("process_id").agg(F.count("*").alias("log_rows"))
     outcomes = fact_outcomes(before.read("fact"), after.read("fact"))
-    return outcomes.join(sizes, "process_id", "left").fillna(0, "log_rows")
+    return outcomes.join(after.log_sizes(), "process_id", "left").fillna(0, "log_rows")
 
 
 @dataclass(frozen=True)

@@ -35,6 +35,7 @@ TABLES = {
 }
 
 _REPLACED_BY = {"log": EVENT_KEY, "calendar": ("day_id",), "fact": ("process_id",)}
+_IS_CURRENT = "state_no >= coalesce(replaced_in, 0)"
 _ROW_COUNT = "_row_count"
 
 
@@ -47,16 +48,20 @@ class State:
 
     def read(self, table: str, among: Lookup | None = None) -> DataFrame:
         """A table's rows. Those whose keys are ``among`` a lookup's are picked out in one pass, and pinned."""
-        rows = self._stacked(table, TABLES[table])
-        if among:
-            rows = among.extract(rows)
-        if table in _REPLACED_BY and len(self.folders) > 1:
-            keys = _REPLACED_BY[table]
-            replaced = self._stacked(f"{table}_replaced", StructType([TABLES[table][key] for key in keys]), first=1)
-            latest = Lookup(replaced.groupBy(*keys).agg(F.max("state_no").alias("replaced_in")), keys)
-            lanes = None if among or latest.is_small else Lanes.of(rows, keys, self.row_bound(table))
-            rows = latest.join(rows, "left", lanes).where("state_no >= coalesce(replaced_in, 0)")
-        return rows.select(*TABLES[table].names)
+        return self._current(table, self._replaced(table), among)
+
+    def log_sizes(self) -> DataFrame:
+        """Each process in the log with its number of ``log_rows``, repeats included."""
+        latest = self._replaced("log")
+        if latest is None or latest.is_small or not latest.spares_others:
+            return self._current("log", latest).groupBy("process_id").agg(F.count("*").alias("log_rows"))
+        # Rows that may have been replaced are counted by event, and in the same pass all others by process. Once
+        # counted, no key is hot. The others' blank keys match nothing, since a change names its event in full.
+        marked = latest.mark_possible_matches(self._stacked("log", TABLES["log"]), "may_be_replaced")
+        event = [F.when(F.col("may_be_replaced"), F.col(key)).alias(key) for key in EVENT_KEY if key != "process_id"]
+        counts = marked.groupBy("process_id", *event, "state_no").count()
+        current = counts.join(latest.table, list(EVENT_KEY), "left").where(_IS_CURRENT)
+        return current.groupBy("process_id").agg(F.sum("count").alias("log_rows"))
 
     def row_bound(self, table: str) -> int:
         """A bound on a table's rows that takes no scan, since replaced ones count too."""
@@ -66,6 +71,23 @@ class State:
         """The rows that this state's own run wrote to a table."""
         return read_parquet(self.spark, f"{self.folders[-1]}/{table}", TABLES[table])
 
+    def _replaced(self, table: str) -> Lookup | None:
+        """Each replaced key with the last state that it was ``replaced_in``; None if no row can have been replaced."""
+        if table not in _REPLACED_BY or len(self.folders) == 1:
+            return None
+        keys = _REPLACED_BY[table]
+        replaced = self._stacked(f"{table}_replaced", StructType([TABLES[table][key] for key in keys]), first=1)
+        return Lookup(replaced.groupBy(*keys).agg(F.max("state_no").alias("replaced_in")), keys)
+
+    def _current(self, table: str, latest: Lookup | None, among: Lookup | None = None) -> DataFrame:
+        rows = self._stacked(table, TABLES[table])
+        if among:
+            rows = among.extract(rows)
+        if latest:
+            lanes = None if among or latest.is_small else Lanes.of(rows, latest.keys, self.row_bound(table))
+            rows = latest.join(rows, "left", lanes).where(_IS_CURRENT)
+        return rows.select(*TABLES[table].names)
+
     def _stacked(self, name: str, schema: StructType, first: int = 0) -> DataFrame:
         parts = (read_parquet(self.spark, f"{folder}/{name}", schema) for folder in self.folders[first:])
         return reduce(DataFrame.union, (rows.withColumn("state_no", F.lit(no)) for no, rows in enumerate(parts, first)))

@@ -123,6 +123,13 @@ class Lookup:
         """
         return rows.join(*self._key_filter, "left_semi") if self._key_filter else rows
 
+    def mark_possible_matches(self, rows: DataFrame, name: str) -> DataFrame:
+        """All rows, with the column ``name`` telling which are ``possible_matches``."""
+        if not self._key_filter:
+            return rows.withColumn(name, F.lit(True))
+        marked = rows.join(*self._key_filter, "left")
+        return marked.select(*map(identifier, rows.columns), F.isnotnull("_word_no").alias(name))
+
     def _shuffled_join(self, rows: DataFrame, how: str, lanes: Lanes) -> DataFrame:
         """Only possible matches are shuffled. Where the join keeps the other rows, they go around it."""
         salted = lanes.assign(self.possible_matches(rows))

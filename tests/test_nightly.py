@@ -159,3 +159,23 @@ def test_a_state_knows_its_rows_and_counts_them_only_if_it_has_no_record(warehou
     unrecorded = f"{warehouse.folder.path}/_unrecorded"
     state.read("log").write.parquet(f"{unrecorded}/log")
     assert State(warehouse.spark, (unrecorded,)).row_bound("log") == len(LOG) + 1
+
+
+def test_comparing_states_reads_a_corrected_log_once_and_counts_its_odd_rows(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 200)
+    session.conf.set(SLICE_ROWS, 1000)
+    warehouse, found = NightlyWarehouse(session, str(tmp_path)), []
+    log = [row for n in range(20) for row in history(f"{n}", "t0 t1" + " N" * 298)]
+    log += [*log[:2], event(None, "01 10:00", "t0"), event("0", None, "?"), event("0", "02 10:00", "N")]
+    before = warehouse.start(log_of(session, log), office_hours(session), RUN_DATE)
+    deletes = [change(n, "D", event(f"{n}", "01 10:10", "t1")) for n in range(20)]
+    run(warehouse, changes=[*deletes, change(20, "U", log[0])])
+    after = run(warehouse, changes=[change(21, "I", event("1", "01 10:10", "t1"), "21 00:00")])
+
+    def compare():
+        found.extend(rows_of(compare_states(before, after), "log_rows"))
+
+    assert rows_read_by(session, compare) < 1.5 * len(log)
+    assert found == [(299,)] * 18 + [(300,), (302,)]
+    assert rows_of(after.log_sizes()) == rows_of(after.read("log").groupBy("process_id").count())
